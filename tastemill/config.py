@@ -21,6 +21,8 @@ MODEL_TYPES = ("dot", "concatenated", "deep", "hybrid")
 SPLIT_METHODS = ("user", "temporal")
 NEGATIVE_STRATEGIES = ("dissimilar", "dissimilar_to_liked", "uniform")
 COUNT_COLUMNS = ("user_count", "item_count")
+WHOLE_PARAMS = ("embedding_size", "batch_size", "epochs")
+FRACTION_PARAMS = ("test_size", "validation_split")
 
 
 def require(condition: bool, message: str) -> None:
@@ -103,10 +105,6 @@ class RunParams:
         return cls(**values)
 
 
-WHOLE_PARAMS = ("embedding_size", "batch_size", "epochs")
-FRACTION_PARAMS = ("test_size", "validation_split")
-
-
 @dataclass(frozen=True)
 class SearchSpace:
     """The model types and the inclusive (low, high) ranges that a search draws from."""
@@ -169,3 +167,15 @@ class RecommenderConfig:
         require_positive_int("max_k", self.max_k)
         require_positive_int("top_n", self.top_n)
         require(bool(self.title_pattern), "title_pattern must not be empty")
+
+    @classmethod
+    def from_dict(cls, settings: Mapping[str, Any]) -> RecommenderConfig:
+        """Build the settings from nested mappings and lists, as read from JSON."""
+
+        def with_tuples(values: Mapping[str, Any]) -> dict[str, Any]:
+            return {key: tuple(v) if isinstance(v, list) else v for key, v in values.items()}
+
+        search = dict(settings.get("search", {}))
+        search["space"] = SearchSpace(**with_tuples(search.get("space", {})))
+        datasets = DatasetConfig(**with_tuples(settings.get("datasets", {})))
+        return cls(**{**settings, "datasets": datasets, "search": SearchConfig(**search)})

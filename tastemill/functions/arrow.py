@@ -14,16 +14,10 @@ def to_array(column: ArrowColumn) -> np.ndarray:
     return column.to_numpy(zero_copy_only=False)
 
 
-def to_matrix(vectors: ArrowColumn, width: int | None = None, dtype=np.float64) -> np.ndarray:
-    """A list column as one row per list. Null lists become zeros and need ``width``."""
-    entries = to_array(pc.list_flatten(vectors))
-    if width is None:
-        width = len(entries) // max(1, len(vectors))
-    if not vectors.null_count:
-        return entries.astype(dtype).reshape(len(vectors), width)
-    matrix = np.zeros((len(vectors), width), dtype)
-    matrix[to_array(vectors.is_valid())] = entries.reshape(-1, width)
-    return matrix
+def to_matrix(vectors: ArrowColumn, dtype: str = "f8") -> np.ndarray:
+    """A column of equally long, non-null lists as one row per list."""
+    entries = to_array(pc.list_flatten(vectors)).astype(dtype, copy=False)
+    return entries.reshape(len(vectors), len(entries) // max(1, len(vectors)))
 
 
 def to_unit_matrix(vectors: ArrowColumn) -> np.ndarray:
@@ -43,3 +37,24 @@ def list_matches(lists: ArrowColumn, values: ArrowColumn) -> tuple[np.ndarray, n
     places = pc.index_in(pc.list_flatten(lists), value_set=values)
     rows = pc.list_parent_indices(lists).filter(places.is_valid())
     return to_array(rows), to_array(places.drop_null())
+
+
+def to_bytes(matrix: np.ndarray) -> pa.Array:
+    """A matrix as a binary column with the 32-bit floats of one row in each value."""
+    matrix = np.ascontiguousarray(matrix, "<f4")
+    offsets = np.arange(len(matrix) + 1, dtype=np.int32) * 4 * matrix.shape[1]
+    buffers = [None, pa.py_buffer(offsets), pa.py_buffer(matrix.ravel())]
+    return pa.Array.from_buffers(pa.binary(), len(matrix), buffers)
+
+
+def from_bytes(column: ArrowColumn, width: int) -> np.ndarray:
+    """The inverse of ``to_bytes``, without a copy where it can. Nulls become zeros."""
+    if isinstance(column, pa.ChunkedArray):
+        column = column.combine_chunks()
+    if column.null_count:
+        column = column.fill_null(bytes(4 * width))
+    if not len(column):
+        return np.empty((0, width), np.float32)
+    _, offsets, data = column.cast(pa.binary()).buffers()
+    start = np.frombuffer(offsets, np.int32, column.offset + 1)[-1]
+    return np.frombuffer(data, "<f4", len(column) * width, start).reshape(-1, width)

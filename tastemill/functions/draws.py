@@ -7,11 +7,17 @@ run again after an executor is lost makes the same draws. Each kind of draw name
 
 from __future__ import annotations
 
+import zlib
+
+import numpy as np
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 DRAW_BITS = 62
 
+# The increment and the two multipliers of the SplitMix64 generator.
+_GAMMA, _MIX_1, _MIX_2 = np.uint64([0x9E3779B97F4A7C15, 0xBF58476D1CE4E5B9, 0x94D049BB133111EB])
+
 
 def draw_key(seed: int, purpose: str, *key: Column | str) -> Column:
     """A uniform whole number in [0, 2 ** DRAW_BITS)."""
@@ -23,6 +29,12 @@ def draw_below(bound: Column | int, seed: int, purpose: str, *key: Column | str)
     return draw_key(seed, purpose, *key) % bound
 
 
-def draw_uniform(low: float, high: float, seed: int, purpose: str, *key: Column | str) -> Column:
-    """A uniform double between low and high."""
-    return low + draw_key(seed, purpose, *key) * ((high - low) / 2**DRAW_BITS)
+def draw_array(seed: int, purpose: str, *key: np.ndarray) -> np.ndarray:
+    """Like ``draw_key``, for arrays of whole numbers inside a task."""
+    state = np.uint64(zlib.crc32(f"{seed}:{purpose}".encode()))
+    for part in key:
+        state = state + (part.astype(np.uint64) + 1) * _GAMMA
+        state = (state ^ state >> 30) * _MIX_1
+        state = (state ^ state >> 27) * _MIX_2
+        state ^= state >> 31
+    return (state >> (64 - DRAW_BITS)).astype(np.int64)

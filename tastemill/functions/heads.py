@@ -73,13 +73,5 @@ class DenseHead:
 Head = DotHead | DenseHead
 
 
-def forward(inputs: np.ndarray, layers: Sequence[Layer]) -> np.ndarray:
-    """The output of dense layers for each row of already concatenated inputs."""
-    *hidden, (kernel, bias) = layers
-    for hidden_kernel, hidden_bias in hidden:
-        inputs = np.maximum(inputs @ hidden_kernel + hidden_bias, 0)
-    return (inputs @ kernel + bias)[:, 0]
-
-
 def _ordered_product(rows: np.ndarray, kernel: np.ndarray) -> np.ndarray:
     return np.einsum("ij,kj->ik", rows, np.ascontiguousarray(kernel.T))

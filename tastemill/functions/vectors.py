@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from tastemill.functions.arrow import from_bytes, to_bytes, to_lists, to_matrix
+
 
 def total(vector: Column | str) -> Column:
     """The sum of a vector's entries."""
@@ -34,6 +36,27 @@ def is_nonzero(vector: Column | str) -> Column:
     return (F.array_min(vector) != 0) | (F.array_max(vector) != 0)
 
 
+def packed(vector: Column | str) -> Column:
+    """A non-null float vector as bytes, which Spark hands to Python far faster than an array."""
+    return F.arrow_udf(lambda lists: to_bytes(to_matrix(lists, dtype="f4")), "binary")(vector)
+
+
+def unpacked(vector: Column | str, size: int) -> Column:
+    """The inverse of ``packed``."""
+    return F.arrow_udf(lambda values: to_lists(from_bytes(values, size)), "array<float>")(vector)
+
+
 def constant_array(values: Iterable[float], element_type: str) -> Column:
     """An array literal. It is sent as one string, since ``lit`` makes a JVM call per element."""
     return F.split(F.lit(",".join(map(str, values))), ",").cast(f"array<{element_type}>")
+
+
+def count_up_to(value: Column, ascending: Sequence[float], element_type: str) -> Column:
+    """How many of the ascending constants are at most ``value``, by binary search."""
+    table = constant_array(ascending, element_type)
+    steps = [1 << bit for bit in reversed(range(len(ascending).bit_length()))]
+    return F.aggregate(
+        constant_array(steps, "int"),
+        F.lit(0),
+        lambda n, step: F.when(F.try_element_at(table, n + step) <= value, n + step).otherwise(n),
+    )

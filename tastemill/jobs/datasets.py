@@ -13,12 +13,12 @@ from tastemill.operators.features import (
     class_counts,
     label_ratings,
 )
-from tastemill.operators.negatives import NegativePool, balance, keep_negatives
-from tastemill.operators.sampling import draw_timestamps, sample_exact
+from tastemill.operators.negatives import NegativePool, balance, keep_negatives, new_negatives
+from tastemill.operators.sampling import sample_exact
 from tastemill.operators.splits import assign_roles, split_by_time, split_by_user
 from tastemill.plans.datasets import prepare_datasets
 from tastemill.sources.delimited import read_inputs
-from tastemill.sources.storage import new_folder, stage
+from tastemill.sources.storage import new_folder
 from tastemill.sources.tables import read_table
 
 WORKING_SET_ROWS = 100_000
@@ -59,9 +59,9 @@ def fallback_negatives(spark: SparkSession, data_dir: str) -> DataFrame:
 def uniform_negatives(spark: SparkSession, data_dir: str) -> DataFrame:
     """The missing negatives, drawn from all unseen pairs, with times and features."""
     ratings, movies = read_table(spark, data_dir, "ratings"), read_table(spark, data_dir, "movies")
-    pairs = _pool(spark, data_dir, "uniform").draw(_deficit(spark, data_dir))
-    rows = stage(draw_timestamps(pairs.select(*PAIR, F.lit(0).alias("label")), ratings))
-    return attach_features(rows, ratings, movies).select(*rows.columns, *COUNT_COLUMNS, "title")
+    rows = new_negatives(label_ratings(ratings), movies, _deficit(spark, data_dir), "uniform")
+    rows = attach_features(rows, ratings, movies)
+    return rows.select(*PAIR, "label", "epoch_s", *COUNT_COLUMNS, "title")
 
 
 def liked_profile_negatives(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -137,5 +137,5 @@ def _score_pairs(spark: SparkSession, data_dir: str, model_type: str) -> DataFra
     pairs = ratings.select(PAIR).filter(F.lit(trial is not None)).distinct()
     if model.scaler:
         entities = [column.removesuffix("_count") for column in model.scaler.columns]
-        pairs = model.scaler.transform(attach_counts(pairs, ratings, entities))
+        pairs = attach_counts(pairs, ratings, entities, model.scaler)
     return model.raw_scores(pairs).withColumn("predicted", predicted_class())

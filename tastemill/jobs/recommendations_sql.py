@@ -64,7 +64,7 @@ SCORE_PAIRS_DENSE = f"({_dense_scores('concatenated')}) UNION ALL ({_dense_score
 
 SCORE_PAIRS_HYBRID = f"""
 WITH {best_run("hybrid")}, {_PAIRS}, {_UNITS}, {COUNTS},
-fitted AS (SELECT 'count' AS feature, user_count AS x FROM ratings JOIN user_counts USING (user_id)),
+fitted AS (SELECT '' AS feature, user_count AS x FROM ratings JOIN user_counts USING (user_id)),
 unscaled AS (SELECT DISTINCT * FROM fitted),
 {KNOTS}, {LEVELS},
 activities AS (SELECT user_id, scaled AS activity FROM user_counts JOIN levels ON x = user_count),
@@ -83,7 +83,9 @@ SELECT lists.*, title FROM lists LEFT JOIN movies USING (item_id)
 
 REFRESH_RECOMMENDATIONS = f"""
 WITH {best_run("dot")}, {RATING_LINES},
-seen AS (SELECT user_id, item_id FROM ratings UNION SELECT user_id, item_id FROM parsed WHERE valid),
+seen AS (
+    SELECT user_id, item_id FROM ratings UNION SELECT user_id, item_id FROM parsed WHERE valid
+),
 earlier AS ({dot_lists("ratings")}),
 later AS ({dot_lists("seen")})
 SELECT later.*, earlier.rank IS NULL AS is_new FROM later LEFT JOIN earlier USING (user_id, item_id)

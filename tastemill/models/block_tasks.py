@@ -1,36 +1,39 @@
-"""What a training task does with one block of rows: pack it, train on it or measure it."""
+"""What the tasks of a training job do: pack, train on and measure a block, and merge moves."""
 
 from __future__ import annotations
 
 import math
 from dataclasses import dataclass
-from types import ModuleType
 
 import numpy as np
 import pyarrow as pa
 
-from tastemill.functions.arrow import to_array, to_lists, to_matrix
+from tastemill.functions.arrow import from_bytes, to_array, to_bytes, to_matrix
+from tastemill.functions.draws import DRAW_BITS, draw_array
 from tastemill.functions.scores import SCORE_CLIP
-from tastemill.models.network import INITIAL_ENERGY, VECTOR_RATE, Network, train_pass
+from tastemill.models import network as nn
 
 ROLES = ("fit", "validation")
 
 # The parts of the training state. The dense weights and their moments are cut into rows of the
-# embedding size, so that they are stored and merged like the vectors.
-USER, ITEM, DENSE = range(3)
+# embedding size, so that they are stored and merged like the vectors. Tally rows carry the row
+# count, summed loss and right answers of each role, in their ``gain`` and then their ``energy``.
+USER, ITEM, DENSE, TALLY = range(4)
 
-BLOCK_SCHEMA = "block int, user_ids array<bigint>, item_ids array<bigint>, rows binary"
-MOVE_SCHEMA = "part int, id bigint, pull array<float>, gain double"
-TALLY_SCHEMA = "role string, n_rows bigint, loss double, n_right bigint"
-
-_ROWS_PER_PASS = 1024
+BLOCK_SCHEMA = "block int, keys array<struct<part: int, id: bigint, is_fit: boolean>>, rows binary"
+STATE_SCHEMA = "part int, id bigint, vec binary, energy double, blocks array<int>"
+MOVE_SCHEMA = "source int, part int, id bigint, way binary, gain double"
 
 
 @dataclass(frozen=True)
 class BlockTasks:
-    """``state`` arguments hold the state's row for each user and item of the block."""
+    """The tasks for one model. A *move* says where a block wants a row of the state to go.
+
+    Its ``way`` leads from the row's vector to that destination, and ``gain`` is the weight of the
+    block's opinion: the energy that the vector gained or, for dense weights, the rows trained on.
+    """
 
-    network: Network
+    network: nn.Network
     batch_size: int
     seed: int
 
@@ -43,81 +46,138 @@ class BlockTasks:
         packed["slots"] = np.column_stack([user_slots, len(users) + item_slots])
         packed["meta"] = to_matrix(rows["meta"])
         packed["label"], packed["is_fit"] = to_array(rows["label"]), to_array(rows["is_fit"])
-        ids = {"user_ids": to_lists(users[None]), "item_ids": to_lists(items[None])}
-        return pa.table({"block": rows["block"][:1], **ids, "rows": [packed.tobytes()]})
+        is_fit = np.zeros(len(users) + len(items), bool)
+        is_fit[packed["slots"][packed["is_fit"]]] = True
+        parts = np.repeat(np.int32([USER, ITEM]), [len(users), len(items)])
+        keys = pa.record_batch({"part": parts, "id": np.append(users, items), "is_fit": is_fit})
+        keys = pa.ListArray.from_arrays([0, len(keys)], keys.to_struct_array())
+        return pa.table({"block": rows["block"][:1], "keys": keys, "rows": [packed.tobytes()]})
+
+    def initial_vectors(self, parts: pa.Array, ids: pa.Array) -> pa.Array:
+        """Vectors of small uniform entries, fixed by the seed and each row's key."""
+        key = to_array(parts)[:, None], to_array(ids)[:, None], np.arange(self._width)
+        shares = draw_array(self.seed, "initial vector", *key) / 2**DRAW_BITS
+        return to_bytes((2 * shares - 1) * nn.INITIAL_SPREAD)
 
     def train(self, dense: np.ndarray, epoch: int, block: pa.Table, state: pa.Table) -> pa.Table:
-        """Run one pass over the fit rows and report where each row of the state wants to go.
-
-        ``gain`` is the weight of this block's opinion, and ``pull`` is that weight times the way
-        to the destination.
-        """
-        rows, state, before = self._unpack(block, state)
-        rng = np.random.default_rng([self.seed, epoch, block["block"][0].as_py()])
+        """The moves of one pass over the fit rows, and the tallies of the weights before it."""
+        rows, keys, before, old_energy = self._unpack(block, state)
+        source = block["block"][0].as_py()
+        moves = [self._tallies(source, rows, before, dense[0])]
+        rng = np.random.default_rng([self.seed, epoch, source])
         rows = rows[rng.permutation(np.flatnonzero(rows["is_fit"]))]
-        if not len(rows):
-            return pa.table({})
-        old_energy = to_array(state["energy"].fill_null(INITIAL_ENERGY))
         vectors, energy, trained = before.copy(), old_energy.copy(), dense.copy()
         # Merging can leave Adam's second moment a rounding error below zero.
         trained[2] = np.maximum(trained[2], 0)
-        steps_done = (epoch - 1) * math.ceil(len(rows) / self.batch_size)
-        train_pass(self.network, rows, vectors, energy, trained, self.batch_size, steps_done, rng)
+        steps = (epoch - 1) * math.ceil(len(rows) / self.batch_size)
+        nn.train_pass(self.network, rows, vectors, energy, trained, self.batch_size, steps, rng)
 
         moved = energy > old_energy
         gain = (energy - old_energy)[moved]
-        way = (vectors - before)[moved] / settled_share(old_energy[moved], gain, np)[:, None]
-        pieces = cut_dense(trained - dense, self.network.embedding_size)
-        gain = np.append(gain, np.full(len(pieces), len(rows)))
-        parts = np.append(to_array(state["part"])[moved], np.full(len(pieces), DENSE, np.int32))
-        ids = np.append(to_array(state["id"])[moved], np.arange(len(pieces)))
-        pull = (np.vstack([way, pieces]) * gain[:, None]).astype(np.float32)
-        return pa.table({"part": parts, "id": ids, "pull": to_lists(pull), "gain": gain})
-
-    def measure(self, weights: np.ndarray, block: pa.Table, state: pa.Table) -> pa.Table:
-        """Per role: the number of rows, their summed loss and how many are classified right."""
-        rows, _, vectors = self._unpack(block, state)
-        outputs = np.concatenate(
-            [
-                self.network.outputs(vectors.take(part["slots"], axis=0), part["meta"], weights)
-                for part in np.array_split(rows, math.ceil(len(rows) / _ROWS_PER_PASS))
-            ]
-        )
-        chance = (0.5 + 0.5 * np.tanh(0.5 * outputs.astype(float))).clip(SCORE_CLIP, 1 - SCORE_CLIP)
-        loss = -np.log(np.where(rows["label"], chance, 1 - chance))
-        right = (outputs >= 0) == rows["label"]
-        chosen = [rows["is_fit"], ~rows["is_fit"]]
-        return pa.table(
-            {
-                "role": list(ROLES),
-                "n_rows": [role.sum() for role in chosen],
-                "loss": [loss[role].sum() for role in chosen],
-                "n_right": [right[role].sum() for role in chosen],
-            }
-        )
+        way = (vectors - before)[moved] / settled_share(old_energy[moved], gain)[:, None]
+        moves.append(_moves(source, *keys[:, moved], way, gain))
+        pieces = self.cut_dense(trained - dense)
+        moves.append(_moves(source, DENSE, np.arange(len(pieces)), pieces, len(rows)))
+        return pa.concat_tables(moves)
+
+    def measure(self, dense: np.ndarray, block: pa.Table, state: pa.Table) -> pa.Table:
+        """Only the tallies of ``train``."""
+        rows, _, vectors, _ = self._unpack(block, state)
+        return self._tallies(block["block"][0].as_py(), rows, vectors, dense[0])
+
+    def add_up(self, moves: pa.Table) -> pa.Table:
+        """One move per key: the total gain and the ways' mean weighted by it."""
+        moves = moves.sort_by([(name, "ascending") for name in ("part", "id", "source")])
+        keys, gain = _keys(moves), to_array(moves["gain"])
+        firsts = np.flatnonzero(np.diff(keys, prepend=-1).any(axis=0))
+        pull = np.add.reduceat(from_bytes(moves["way"], self._width) * gain[:, None], firsts)
+        total = np.add.reduceat(gain, firsts)
+        way = pull / np.where(total > 0, total, 1)[:, None]
+        return _moves(to_array(moves["source"])[firsts], *keys[:, firsts], way, total)
+
+    def merge(self, state: pa.Table, moves: pa.Table) -> pa.Table:
+        """These rows of the state after all moves for them."""
+        moves = self.add_up(moves)
+        rows, gain = _places(_keys(moves), _keys(state)), to_array(moves["gain"])
+        parts = to_array(state["part"])
+        vectors = from_bytes(state["vec"], self._width).copy()
+        energy = np.where(parts == TALLY, 0, to_array(state["energy"]))
+        is_vector, share = parts[rows] <= ITEM, np.ones(len(rows))
+        share[is_vector] = settled_share(energy[rows[is_vector]], gain[is_vector])
+        vectors[rows] += from_bytes(moves["way"], self._width) * share[:, None]
+        energy[rows] += gain
+        columns = [state["part"], state["id"], to_bytes(vectors), energy, state["blocks"]]
+        return pa.table(columns, ["part", "id", "vec", "energy", "blocks"])
+
+    def cut_dense(self, dense: np.ndarray) -> np.ndarray:
+        """The dense weights and their moments as rows of the embedding size, padded with zeros."""
+        return np.pad(dense.ravel(), (0, -dense.size % self._width)).reshape(-1, self._width)
+
+    @property
+    def _width(self) -> int:
+        return self.network.embedding_size
 
     @property
     def _row_type(self) -> np.dtype:
         numbers = [("slots", "<i4", (2,)), ("meta", "<f4", (self.network.n_meta,))]
         return np.dtype([*numbers, ("label", "?"), ("is_fit", "?")], align=True)
 
-    def _unpack(self, block: pa.Table, state: pa.Table) -> tuple[np.ndarray, pa.Table, np.ndarray]:
-        """The rows, and the state and its vectors in slot order: users by id, then items by id."""
+    def _unpack(self, block: pa.Table, state: pa.Table) -> tuple[np.ndarray, ...]:
+        """The rows, and by slot the keys, vectors and energies. Ids without state get zeros."""
         rows = np.frombuffer(block["rows"][0].as_py(), self._row_type)
-        state = state.sort_by([("part", "ascending"), ("id", "ascending")])
-        return rows, state, to_matrix(state["vec"], self.network.embedding_size, np.float32)
+        keys = _keys(pa.RecordBatch.from_struct_array(block["keys"][0].values))
+        slots, n_slots = _places(_keys(state), keys), keys.shape[1]
+        vectors, energy = np.zeros((n_slots, self._width), np.float32), np.ones(n_slots)
+        vectors[slots] = from_bytes(state["vec"], self._width)
+        energy[slots] = to_array(state["energy"])
+        return rows, keys, vectors, energy
+
+    def _tallies(
+        self, source: int, rows: np.ndarray, vectors: np.ndarray, weights: np.ndarray
+    ) -> pa.Table:
+        layers, outputs = self.network.layers(weights), np.empty(len(rows))
+        for start in range(0, len(rows), nn.ROWS_PER_PASS):
+            part = slice(start, start + nn.ROWS_PER_PASS)
+            users, items = vectors.take(rows["slots"][part].T, axis=0)
+            outputs[part] = nn.raw_outputs(users, items, rows["meta"][part], layers)
+        chance = (0.5 + 0.5 * np.tanh(0.5 * outputs)).clip(SCORE_CLIP, 1 - SCORE_CLIP)
+        loss = -np.log(np.where(rows["label"], chance, 1 - chance))
+        right = (outputs >= 0) == rows["label"]
+        roles = [rows["is_fit"], ~rows["is_fit"]]
+        sums = np.ravel([[role.sum(), loss[role].sum(), right[role].sum()] for role in roles])
+        return _moves(source, TALLY, np.arange(len(sums)), np.zeros((len(sums), self._width)), sums)
 
 
-def settled_share(energy, gain, functions: ModuleType):
+def settled_share(energy: np.ndarray, gain: np.ndarray) -> np.ndarray:
     """The share of the way to its optimum that a vector covers while gaining so much energy.
 
     Adagrad's step sizes times the loss's curvature, which squared gradients estimate, add up to
-    the exponent. ``functions`` is NumPy for arrays and Spark's functions for columns.
+    the exponent.
     """
-    roots = functions.sqrt(energy + gain) + functions.sqrt(energy)
-    return -functions.expm1(-2 * VECTOR_RATE * gain / roots)
+    return -np.expm1(-2 * nn.VECTOR_RATE * gain / (np.sqrt(energy + gain) + np.sqrt(energy)))
+
+
+def _moves(source, part, ids: np.ndarray, way: np.ndarray, gain) -> pa.Table:
+    return pa.table(
+        {
+            "source": np.full(len(ids), source, np.int32),
+            "part": np.full(len(ids), part, np.int32),
+            "id": ids,
+            "way": to_bytes(way),
+            "gain": np.full(len(ids), gain, float),
+        }
+    )
+
+
+def _keys(rows: pa.Table | pa.RecordBatch) -> np.ndarray:
+    return np.stack([to_array(rows["part"]), to_array(rows["id"])])
 
 
-def cut_dense(dense: np.ndarray, width: int) -> np.ndarray:
-    """The dense weights and their moments as rows of ``width``, padded with zeros."""
-    return np.pad(dense.ravel(), (0, -dense.size % width)).reshape(-1, width)
+def _places(wanted: np.ndarray, among: np.ndarray) -> np.ndarray:
+    """Where each wanted key is among the distinct others, all of them being there."""
+    places = np.empty(wanted.shape[1], int)
+    for part in range(TALLY + 1):
+        own, chosen = np.flatnonzero(among[0] == part), wanted[0] == part
+        own = own[np.argsort(among[1, own])]
+        places[chosen] = own[np.searchsorted(among[1, own], wanted[1, chosen])]
+    return places

@@ -11,11 +11,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tastemill.config import ENTITIES, RunParams, require
-from tastemill.functions.arrow import to_matrix
-from tastemill.functions.heads import Layer, forward
+from tastemill.functions.arrow import from_bytes, to_matrix
+from tastemill.functions.heads import Layer
 from tastemill.functions.scores import logistic
-from tastemill.functions.vectors import dot
-from tastemill.models.network import Network
+from tastemill.functions.vectors import packed
+from tastemill.models.network import Network, raw_outputs
 from tastemill.operators.joins import lookup
 from tastemill.operators.scaling import QuantileScalerModel, rating_count_knots
 from tastemill.sources.runs import RunStore, Trial
@@ -26,7 +26,8 @@ class EmbeddingModel(Model):
     """Scores user-item pairs. An id without a vector is scored with a vector of zeros.
 
     ``factors`` maps 'user' and 'item' to a table of ``<entity>_id, vec``. A hybrid model also
-    has the ``scaler`` of its count features, and needs those columns on the rows it scores.
+    has the ``scaler`` of its count features, and needs those columns, raw or already scaled, on
+    the rows it scores.
     """
 
     def __init__(
@@ -102,8 +103,8 @@ class EmbeddingModel(Model):
         """Add the unsquashed output as ``score``, and ``known``: whether both ids have vectors."""
         rows = with_meta(pairs, self.required_scaler())
         for entity in ENTITIES:
-            vectors = self.factors[entity].withColumnRenamed("vec", f"_{entity}")
-            rows = lookup(rows, vectors, f"{entity}_id")
+            key, vector = f"{entity}_id", packed("vec").alias(f"_{entity}")
+            rows = lookup(rows, self.factors[entity].select(key, vector), key)
         known = F.isnotnull("_user") & F.isnotnull("_item")
         return rows.select(*pairs.columns, known.alias("known"), self._output().alias("score"))
 
@@ -118,16 +119,14 @@ class EmbeddingModel(Model):
         return self.raw_scores(dataset).drop("known").withColumn("score", chance)
 
     def _output(self) -> Column:
-        if not self.layers:
-            return F.coalesce(dot("_user", "_item"), F.lit(0.0))
-        layers, size = self.layers, self.network.embedding_size
+        network, layers = self.network, self.layers
 
         @F.arrow_udf("double")
-        def dense_output(user: pa.Array, item: pa.Array, meta: pa.Array) -> pa.Array:
-            inputs = np.hstack([to_matrix(user, size), to_matrix(item, size), to_matrix(meta)])
-            return pa.array(forward(inputs, layers))
+        def output(user: pa.Array, item: pa.Array, meta: pa.Array) -> pa.Array:
+            users, items = (from_bytes(side, network.embedding_size) for side in (user, item))
+            return pa.array(raw_outputs(users, items, to_matrix(meta), layers))
 
-        return dense_output("_user", "_item", "meta")
+        return output("_user", "_item", "meta")
 
 
 def with_meta(rows: DataFrame, scaler: QuantileScalerModel | None) -> DataFrame:
@@ -135,7 +134,9 @@ def with_meta(rows: DataFrame, scaler: QuantileScalerModel | None) -> DataFrame:
     require_columns(rows, ["user_id", "item_id"], "the model's input")
     if scaler is None:
         return rows.withColumn("meta", F.array().cast("array<double>"))
-    return scaler.transform(rows).withColumn("meta", scaled_array(scaler.columns))
+    if any(f"{column}_scaled" not in rows.columns for column in scaler.columns):
+        rows = scaler.transform(rows)
+    return rows.withColumn("meta", scaled_array(scaler.columns))
 
 
 def scaled_array(columns: Sequence[str]) -> Column:

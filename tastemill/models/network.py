@@ -9,11 +9,12 @@ hybrid         both vectors and scaled counts -> 64 -> 32 -> 1, with dropout exc
 from __future__ import annotations
 
 import math
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
 
-from tastemill.functions.heads import Layer, forward
+from tastemill.functions.heads import Layer
 
 # Output widths of the dense layers and the dropout rate of each model type.
 LAYER_WIDTHS = {"dot": (), "concatenated": (64, 1), "deep": (64, 1), "hybrid": (64, 32, 1)}
@@ -25,7 +26,8 @@ ADAM_RATE, ADAM_BETA_1, ADAM_BETA_2, ADAM_EPSILON = 0.001, 0.9, 0.999, 1e-7
 # Adagrad with one accumulator per vector, its "energy", for the embeddings.
 VECTOR_RATE, INITIAL_ENERGY, INITIAL_SPREAD = 0.2, 1.0, 0.05
 
-_ROWS_PER_CHUNK = 1024
+# Rows are handled in pieces whose temporary arrays stay in the CPU cache.
+ROWS_PER_PASS = 224
 
 
 @dataclass(frozen=True)
@@ -64,11 +66,22 @@ class Network:
             kernel[:] = rng.uniform(-1, 1, kernel.shape) * math.sqrt(6 / sum(kernel.shape))
         return flat
 
-    def outputs(self, pairs: np.ndarray, meta: np.ndarray, flat: np.ndarray) -> np.ndarray:
-        """Raw outputs for ``pairs``, which holds each row's user vector and item vector."""
-        if self.model_type == "dot":
-            return np.einsum("ij,ij->i", pairs[:, 0], pairs[:, 1])
-        return forward(np.hstack([pairs.reshape(len(pairs), -1), meta]), self.layers(flat))
+
+def raw_outputs(
+    users: np.ndarray, items: np.ndarray, meta: np.ndarray, layers: Sequence[Layer]
+) -> np.ndarray:
+    """The unsquashed output for each row, in the precision of ``meta`` and the layers."""
+    if not layers:
+        return np.einsum("ij,ij->i", users, items, dtype=meta.dtype)
+    outputs = np.empty(len(users), meta.dtype)
+    for start in range(0, len(users), ROWS_PER_PASS):
+        rows = slice(start, start + ROWS_PER_PASS)
+        units = np.hstack([users[rows], items[rows], meta[rows]])
+        for depth, (kernel, bias) in enumerate(layers):
+            units = (np.maximum(units, 0, out=units) if depth else units) @ kernel
+            units += bias
+        outputs[rows] = units[:, 0]
+    return outputs
 
 
 class Gradients:
@@ -129,7 +142,7 @@ def train_pass(
     weights, momentum, variance = dense
     gradients = Gradients(network, weights, batch_size)
     entries, within_vector = vectors.reshape(-1), np.arange(network.embedding_size)
-    chunk_rows = batch_size * math.ceil(_ROWS_PER_CHUNK / batch_size)
+    chunk_rows = batch_size * math.ceil(ROWS_PER_PASS / batch_size)
     for first in range(0, len(rows), chunk_rows):
         chunk = rows[first : first + chunk_rows]
         slots, meta = chunk["slots"].astype(np.intp), chunk["meta"]

@@ -1,10 +1,10 @@
 """Distributed training: local mini-batch passes whose results are merged after every epoch.
 
 Rows are packed once into blocks of bounded size, by user, so most user vectors are trained in
-one place. In each epoch a block receives only the vectors it uses and runs a pass over its rows
-(Zinkevich et al., 2010). A Spark aggregation then merges the blocks' moves into the state table
-``part, id, vec, energy``, which is written to shared storage. No embedding table is ever
-collected, and a stop or a lost executor costs at most the current epoch.
+one place. The state is a table with one row per vector, which also lists the blocks that use
+it. In each epoch a block receives only those vectors and runs a pass over its rows (Zinkevich et
+al., 2010). The blocks' moves are then merged into a new state on shared storage. No embedding
+table is ever collected, and a stop or a lost executor costs at most the current epoch.
 
 Averaging the moves would slow a rare item down by the number of blocks, and adding them up would
 make a popular one overshoot. So each move is first stretched to where it was heading, going by
@@ -17,37 +17,46 @@ from __future__ import annotations
 import hashlib
 import math
 from collections.abc import Callable
-from concurrent.futures import ThreadPoolExecutor
+from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
-from pyspark import inheritable_thread_target
+import pyarrow as pa
 from pyspark.ml import Estimator
-from pyspark.sql import Column, DataFrame, GroupedData
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from tastemill.config import ENTITIES, SEED, RunParams, require
-from tastemill.functions.arrow import to_matrix
-from tastemill.functions.draws import draw_below, draw_uniform
-from tastemill.models import block_tasks
-from tastemill.models.block_tasks import DENSE, ITEM, ROLES, USER, BlockTasks
+from tastemill.functions.arrow import from_bytes, to_array
+from tastemill.functions.draws import draw_below
+from tastemill.functions.vectors import packed, unpacked
+from tastemill.models.block_tasks import (
+    BLOCK_SCHEMA,
+    DENSE,
+    ITEM,
+    MOVE_SCHEMA,
+    ROLES,
+    STATE_SCHEMA,
+    TALLY,
+    USER,
+    BlockTasks,
+)
 from tastemill.models.model import EmbeddingModel, with_meta
-from tastemill.models.network import INITIAL_ENERGY, INITIAL_SPREAD, Network
-from tastemill.operators.blocks import hash_bucket
+from tastemill.models.network import INITIAL_ENERGY, Network
+from tastemill.operators.blocks import block_rows, hash_bucket
 from tastemill.operators.features import PAIR
 from tastemill.operators.joins import lookup, sized
 from tastemill.operators.sampling import with_draws
 from tastemill.operators.scaling import QuantileScalerModel
-from tastemill.session import concurrently, parallelism
+from tastemill.session import parallelism
 from tastemill.sources import storage
 from tastemill.sources.tables import require_columns, small_frame
 
 MAX_BLOCK_ROWS = 500_000
+HISTORY_SCHEMA = "epoch int, role string, n_rows bigint, loss double, accuracy double"
 
 _MIN_BLOCK_ROWS = 2_000
 _BLOCKS_PER_WAVE = 8
-_STATE_SCHEMA = "part int, id bigint, vec array<float>, energy double"
-_METRICS_SCHEMA = "epoch int, role string, n_rows bigint, loss double, accuracy double"
 _PARTS = dict(zip(ENTITIES, (USER, ITEM)))
 
 
@@ -87,34 +96,31 @@ class EmbeddingTrainer(Estimator):
 
     def _fit(self, dataset: DataFrame) -> EmbeddingModel:
         spark, rows = dataset.sparkSession, self._training_rows(dataset)
-        n_rows, checksum = _fingerprint(rows)
+        checksum = F.bit_xor(F.xxhash64(*rows.columns)).alias("checksum")
+        users = storage.stage(rows.groupBy("user_id").agg(F.count("*").alias("n"), checksum))
+        n_rows, checksum = users.selectExpr("nvl(sum(n), 0)", "bit_xor(checksum)").first()
         n_blocks = _count_blocks(n_rows, self.max_block_rows)
         root = self.state_folder or storage.new_folder(spark, "training")
         folder = f"{root}/{self._digest(n_blocks, n_rows, checksum)}"
         finished = storage.finished_tables(spark, folder)
 
-        def once(name: str, schema: str, compute: Callable[[], DataFrame]) -> DataFrame:
+        def stored(name: str, compute: Callable[[], DataFrame]) -> _State:
             if name not in finished:
                 storage.write_table(compute(), folder, name)
-            return spark.read.schema(schema).parquet(storage.table_path(folder, name))
-
-        blocks, table = concurrently(
-            spark,
-            lambda: storage.checkpoint(self._pack(rows, n_rows, n_blocks)),
-            lambda: once("state-0", _STATE_SCHEMA, partial(self._initial_state, rows)),
-        )
-        state, measured = _State(self.tasks, blocks, n_blocks, table, epoch=0), []
-        # An epoch is measured while the next one trains.
-        with ThreadPoolExecutor(1) as pool:
-            for epoch in range(1, self.epochs + 1):
-                table = once(f"state-{epoch}", _STATE_SCHEMA, state.trained)
-                state = _State(self.tasks, blocks, n_blocks, table, epoch)
-                measure = partial(once, f"metrics-{epoch}", _METRICS_SCHEMA, state.metrics)
-                measured.append(pool.submit(inheritable_thread_target(spark)(measure)))
-        files = [path for future in measured for path in future.result().inputFiles()]
-        history = spark.read.schema(_METRICS_SCHEMA).parquet(*files)
-        layers = self.network.layers(state.dense[0])
-        return EmbeddingModel(self.network, state.factors(), layers, self.scaler, history)
+            table = spark.read.schema(STATE_SCHEMA).parquet(storage.table_path(folder, name))
+            return _State.load(table, self.network)
+
+        blocks = _Blocks(self.tasks, self._pack(rows, users, n_rows, n_blocks), n_blocks)
+        states = [stored("epoch-0", partial(self._initial_state, blocks.table))]
+        for epoch in range(1, self.epochs + 1):
+            states.append(stored(f"epoch-{epoch}", partial(blocks.train, states[-1], epoch)))
+        # Each pass measures the weights it starts from, so only the last epoch needs its own.
+        last = states[-1]
+        states.append(stored(f"metrics-{self.epochs}", partial(blocks.measure, last)))
+        history = [row for epoch, state in enumerate(states[2:], 1) for row in state.metrics(epoch)]
+        layers = self.network.layers(last.dense[0])
+        history = small_frame(spark, HISTORY_SCHEMA, history)
+        return EmbeddingModel(self.network, last.factors(), layers, self.scaler, history)
 
     def _training_rows(self, rows: DataFrame) -> DataFrame:
         needed = [*PAIR, "label", *self.counts]
@@ -124,118 +130,122 @@ class EmbeddingTrainer(Estimator):
         rows = rows.filter(F.col("role").isin(*ROLES))
         if "draw" not in rows.columns:
             rows = storage.stage(with_draws(rows.select(*needed, "role"), self.seed, "training"))
-        is_fit = (F.col("role") == "fit").alias("is_fit")
-        return with_meta(rows, self.scaler).select(*PAIR, "label", "meta", "draw", is_fit)
+        return rows.selectExpr(*needed, "draw", "role = 'fit' AS is_fit")
 
     def _digest(self, *of_rows: int) -> str:
         """Names the state after all that shapes it, so other training is never mistaken for it."""
+        knots = [self.scaler.knots[column].tolist() for column in self.counts]
         start = self.start_from.artifacts() if self.start_from and self.state_folder else {}
-        identity = (self.tasks, of_rows, [_fingerprint(table) for table in start.values()])
-        return hashlib.sha256(repr(identity).encode()).hexdigest()[:16]
+        checksums = [rows.selectExpr("bit_xor(xxhash64(*))").first()[0] for rows in start.values()]
+        identity = repr((self.tasks, of_rows, knots, checksums))
+        return hashlib.sha256(identity.encode()).hexdigest()[:16]
 
-    def _pack(self, rows: DataFrame, n_rows: int, n_blocks: int) -> DataFrame:
+    def _pack(self, rows: DataFrame, users: DataFrame, n_rows: int, n_blocks: int) -> DataFrame:
         """One row per block. A user who would fill an eighth of one is dealt out over several."""
-        piece_rows, tasks = max(1, n_rows // (8 * n_blocks)), self.tasks
-        users = rows.groupBy("user_id").agg(F.ceil(F.count("*") / piece_rows).alias("n_pieces"))
-        rows = lookup(rows, sized(users.filter("n_pieces > 1")), "user_id")
+        n_pieces = F.ceil(F.col("n") / max(1, n_rows // (8 * n_blocks))).alias("n_pieces")
+        heavy = sized(users.select("user_id", n_pieces).filter("n_pieces > 1"))
+        rows = lookup(rows, heavy, "user_id")
         piece = draw_below(F.coalesce("n_pieces", F.lit(1)), self.seed, "piece", "draw")
-        block = ((hash_bucket(n_blocks, "user_id") + piece) % n_blocks).cast("int")
-        grouped = _by_block(rows.withColumn("block", block).drop("n_pieces"), n_blocks)
-        return grouped.applyInArrow(lambda table: tasks.pack(table), block_tasks.BLOCK_SCHEMA)
+        block = ((hash_bucket(n_blocks, "user_id") + piece) % n_blocks).cast("int").alias("block")
+        rows = with_meta(rows, self.scaler).select(block, *PAIR, "label", "meta", "is_fit", "draw")
+        pack = self.tasks.pack
+        blocks = _grouped(rows, "block", n_blocks).applyInArrow(lambda t: pack(t), BLOCK_SCHEMA)
+        return storage.checkpoint(blocks)
 
-    def _initial_state(self, rows: DataFrame) -> DataFrame:
-        size = self.network.embedding_size
+    def _initial_state(self, blocks: DataFrame) -> DataFrame:
         dense = np.zeros((3, self.network.n_weights), np.float32)
         dense[0] = self.network.initial_weights(np.random.default_rng(self.seed))
+        used = (
+            blocks.select("block", F.inline("keys"))
+            .groupBy("part", "id")
+            .agg(F.collect_list("block").alias("blocks"), F.bool_or("is_fit").alias("is_fit"))
+        )
+        draw = self.tasks.initial_vectors
+        vector = F.arrow_udf(lambda parts, ids: draw(parts, ids), "binary")("part", "id")
         if self.start_from:
             for matrix, layer in zip(self.network.matrices(dense[0]), self.start_from.layers):
                 matrix[:] = np.vstack(layer)
-        pieces = [(DENSE, *piece, 0.0) for piece in enumerate(block_tasks.cut_dense(dense, size))]
-        state = small_frame(rows.sparkSession, _STATE_SCHEMA, pieces).coalesce(1)
-        for entity, part in _PARTS.items():
-            key = f"{entity}_id"
-            vectors = initial_factors(rows.filter("is_fit"), entity, size, self.seed)
-            if self.start_from:
-                stored = self.start_from.factors[entity]
-                vectors = vectors.join(stored, key, "left_anti").unionByName(stored)
-            state = state.union(vectors.select(F.lit(part), key, "vec", F.lit(INITIAL_ENERGY)))
-        return state
-
-
-def initial_factors(rows: DataFrame, entity: str, size: int, seed: int = SEED) -> DataFrame:
-    """A small random vector for each distinct user or item, fixed by its id and the seed."""
-    key = f"{entity}_id"
-
-    def entry(place: Column) -> Column:
-        return draw_uniform(-INITIAL_SPREAD, INITIAL_SPREAD, seed, entity, key, place).cast("float")
-
-    vector = F.transform(F.sequence(F.lit(1), F.lit(size)), entry)
-    return rows.select(key).distinct().withColumn("vec", vector)
-
-
+            users, items = (
+                self.start_from.factors[entity].select(F.lit(part), f"{entity}_id", packed("vec"))
+                for entity, part in _PARTS.items()
+            )
+            used = used.join(users.union(items).toDF("part", "id", "vec"), ["part", "id"], "full")
+            used, vector = used.filter("is_fit OR vec IS NOT NULL"), F.coalesce("vec", vector)
+        else:
+            used = used.filter("is_fit")
+        pieces = enumerate(self.tasks.cut_dense(dense))
+        shared = [(DENSE, place, piece.tobytes(), 0.0, None) for place, piece in pieces]
+        shared += [(TALLY, place, None, 0.0, None) for place in range(3 * len(ROLES))]
+        shared = small_frame(blocks.sparkSession, STATE_SCHEMA, shared).coalesce(1)
+        return shared.union(used.select("part", "id", vector, F.lit(INITIAL_ENERGY), "blocks"))
+
+
+@dataclass(frozen=True)
 class _State:
-    """The weights after one epoch, and the jobs that start from them."""
+    """A stored state, with its few dense and tally rows at hand."""
 
-    def __init__(
-        self, tasks: BlockTasks, blocks: DataFrame, n_blocks: int, table: DataFrame, epoch: int
-    ):
-        self.tasks = tasks
-        self.table = table
-        self.epoch = epoch
-        self.dense = np.zeros((3, 0), np.float32)
-        if n_weights := tasks.network.n_weights:
-            pieces = table.filter(f"part = {DENSE}").toArrow().sort_by("id")
-            flat = to_matrix(pieces["vec"], dtype=np.float32).ravel()
-            self.dense = flat[: 3 * n_weights].reshape(3, -1)
-        vectors = (
-            blocks.selectExpr("block", "posexplode(array(user_ids, item_ids)) AS (part, ids)")
-            .selectExpr("block", "part", "explode(ids) AS id")
-            .join(table, ["part", "id"], "left")
-        )
-        # The two sides of a cogroup must not share a column, hence the alias.
-        rows = _by_block(blocks.selectExpr("block AS block", "rows"), n_blocks)
-        self._work = rows.cogroup(_by_block(vectors, n_blocks))
+    table: DataFrame
+    width: int
+    dense: np.ndarray
+    tallies: np.ndarray
+
+    @classmethod
+    def load(cls, table: DataFrame, network: Network) -> _State:
+        shared = table.filter(f"part >= {DENSE}").toArrow().sort_by("id")
+        is_dense, width = to_array(shared["part"]) == DENSE, network.embedding_size
+        dense = from_bytes(shared["vec"], width)[is_dense].ravel()[: 3 * network.n_weights]
+        tallies = to_array(shared["energy"])[~is_dense]
+        return cls(table, width, dense.reshape(3, -1), tallies.reshape(len(ROLES), 3))
 
     def factors(self) -> dict[str, DataFrame]:
+        vectors = self.table.withColumn("vec", unpacked("vec", self.width))
         return {
-            entity: self.table.filter(f"part = {part}").selectExpr(f"id AS {entity}_id", "vec")
+            entity: vectors.filter(f"part = {part}").selectExpr(f"id AS {entity}_id", "vec")
             for entity, part in _PARTS.items()
         }
 
-    def trained(self) -> DataFrame:
-        """The state table one epoch on."""
-        train = partial(self.tasks.train, self.dense, self.epoch + 1)
-        moves = self._work.applyInArrow(train, block_tasks.MOVE_SCHEMA)
-        sums = ", ".join(f"sum(get(pull, {n}))" for n in range(self.tasks.network.embedding_size))
-        merged = moves.groupBy("part", "id").agg(
-            F.expr(f"array({sums}) AS pull"), F.expr("sum(gain) AS gain")
-        )
-        share = block_tasks.settled_share(F.col("energy"), F.col("gain"), F)
-        return (
-            self.table.join(merged, ["part", "id"], "left")
-            .withColumn("share", share)
-            .selectExpr("*", f"if(part = {DENSE}, 1, share) / gain AS reach")
-            .selectExpr(
-                "part",
-                "id",
-                "if(reach IS NULL, vec, zip_with(vec, pull, (v, p) -> float(v + p * reach))) AS vec",
-                "energy + coalesce(gain, 0) AS energy",
-            )
-        )
-
-    def metrics(self) -> DataFrame:
-        """Loss and accuracy of these weights on the fit and the validation rows."""
-        measure = partial(self.tasks.measure, self.dense[0])
-        tallies = self._work.applyInArrow(measure, block_tasks.TALLY_SCHEMA)
-        return tallies.groupBy(F.lit(self.epoch).alias("epoch"), "role").agg(
-            F.expr("sum(n_rows) AS n_rows"),
-            F.expr("try_divide(sum(loss), sum(n_rows)) AS loss"),
-            F.expr("try_divide(sum(n_right), sum(n_rows)) AS accuracy"),
+    def metrics(self, epoch: int) -> list[tuple]:
+        return [
+            (epoch, role, int(n), loss / n if n else None, n_right / n if n else None)
+            for role, (n, loss, n_right) in zip(ROLES, self.tallies)
+        ]
+
+
+@dataclass(frozen=True)
+class _Blocks:
+    """The packed rows, and the jobs that run over them."""
+
+    tasks: BlockTasks
+    table: DataFrame
+    count: int
+
+    def train(self, state: _State, epoch: int) -> DataFrame:
+        """The state one epoch on."""
+        moves = self._moves(state, partial(self.tasks.train, state.dense, epoch))
+        return self._merge(state.table, moves)
+
+    def measure(self, state: _State) -> DataFrame:
+        """Just the tally rows for the weights of this state."""
+        moves = self._moves(state, partial(self.tasks.measure, state.dense))
+        return self._merge(state.table.filter(f"part = {TALLY}"), moves)
+
+    def _moves(self, state: _State, task: Callable[[pa.Table, pa.Table], pa.Table]) -> DataFrame:
+        vectors = state.table.selectExpr("explode(blocks) AS block", "part", "id", "vec", "energy")
+        rows, vectors = (_grouped(side, "block", self.count) for side in (self.table, vectors))
+        return rows.cogroup(vectors).applyInArrow(lambda a, b: task(a, b), MOVE_SCHEMA)
+
+    def _merge(self, state: DataFrame, moves: DataFrame) -> DataFrame:
+        """A popular item has a move from every block, so many blocks are added up in two steps."""
+        tasks, fan_in = self.tasks, max(2, block_rows(state.sparkSession) // 8)
+        if self.count > fan_in:
+            teams = {"team": F.expr(f"source div {fan_in}"), "shard": hash_bucket(fan_in, "id")}
+            moves = moves.withColumns(teams).groupBy(*teams)
+            moves = moves.applyInArrow(lambda team: tasks.add_up(team), MOVE_SCHEMA)
+        state, moves = (
+            _grouped(side.withColumn("shard", hash_bucket(self.count, "id")), "shard", self.count)
+            for side in (state, moves)
         )
-
-
-def _fingerprint(rows: DataFrame) -> tuple[int, int]:
-    return tuple(rows.agg(F.count("*"), F.bit_xor(F.xxhash64(*rows.columns))).first())
+        return state.cogroup(moves).applyInArrow(lambda a, b: tasks.merge(a, b), STATE_SCHEMA)
 
 
 def _count_blocks(n_rows: int, max_block_rows: int) -> int:
@@ -245,7 +255,7 @@ def _count_blocks(n_rows: int, max_block_rows: int) -> int:
     return max(needed, min(in_waves, n_rows // _MIN_BLOCK_ROWS))
 
 
-def _by_block(rows: DataFrame, n_blocks: int) -> GroupedData:
-    """Group by block, dealing blocks out evenly; hashing would give some tasks several."""
-    n_tasks = min(n_blocks, 8 * parallelism(rows.sparkSession))
-    return rows.repartitionById(n_tasks, "block").groupBy("block")
+def _grouped(rows: DataFrame, number: str, count: int) -> GroupedData:
+    """Group by a number below ``count``, dealing groups out evenly, which hashing would not."""
+    n_tasks = min(count, 8 * parallelism(rows.sparkSession))
+    return rows.repartitionById(n_tasks, number).groupBy(number)

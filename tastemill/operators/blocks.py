@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tastemill.functions.arrow import to_array
+from tastemill.operators.joins import lookup
 from tastemill.sources.storage import stage
 
 BLOCK_ROWS_SETTING = "spark.tastemill.blockRows"
@@ -33,16 +34,18 @@ def block_rows(spark: SparkSession) -> int:
 
 @dataclass
 class Blocks:
-    """A table whose column ``block`` numbers ``count`` blocks of about ``block_rows`` at most."""
+    """A table whose column ``block`` numbers ``count`` blocks of about ``capacity`` rows."""
 
     table: DataFrame
     count: int
+    capacity: int
 
     @classmethod
-    def by_hash(cls, table: DataFrame, key: str) -> Blocks:
-        """Cut a table evenly by its unique ``key``."""
-        count = max(1, math.ceil(table.count() / block_rows(table.sparkSession)))
-        return cls(table.withColumn("block", hash_bucket(count, key)), count)
+    def by_hash(cls, table: DataFrame, key: str, capacity: int | None = None) -> Blocks:
+        """Cut a table evenly by its unique ``key``. Narrow rows allow a larger ``capacity``."""
+        capacity = capacity or block_rows(table.sparkSession)
+        count = max(1, math.ceil(table.count() / capacity))
+        return cls(table.withColumn("block", hash_bucket(count, key)), count, capacity)
 
     def address_all(self, rows: DataFrame) -> DataFrame:
         """Repeat each row for every block."""
@@ -69,21 +72,21 @@ class Blocks:
 
     def _apply_shuffled(self, rows: DataFrame, key: str, kernel: Kernel, schema: str) -> DataFrame:
         """Give each block as many copies as its rows need, so a popular block is no bottleneck."""
-        n_copies = F.ceil(F.count("*") / block_rows(rows.sparkSession)).cast("int")
-        demand = stage(rows.groupBy("block").agg(n_copies.alias("n_copies")))
-        spread = rows.join(demand, "block").withColumn("copy", hash_bucket(F.col("n_copies"), key))
-        copies = self.table.join(demand, "block").withColumn(
-            "copy", F.explode(F.sequence(F.lit(0), F.col("n_copies") - 1))
+        n_copies = F.ceil(F.count("*") / self.capacity).cast("int").alias("_copies")
+        demand = stage(rows.groupBy("block").agg(n_copies))
+        own_copy = hash_bucket(F.col("_copies"), key)
+        spread = lookup(rows, demand, "block").select(*rows.columns, own_copy.alias("_copy"))
+        copies = lookup(self.table, demand, "block", "inner").select(
+            *self.table.columns, F.expr("explode(sequence(0, _copies - 1)) AS _copy")
         )
 
         def run(block: pa.Table, addressed: pa.Table) -> pa.Table:
-            found = []
-            if block.num_rows:
-                found = list(kernel(block, addressed.to_batches(max_chunksize=10_000)))
+            batches = addressed.drop_columns("_copy").to_batches(max_chunksize=10_000)
+            found = list(kernel(block, batches)) if block.num_rows else []
             return pa.Table.from_batches(found) if found else pa.table({})
 
-        left, right = (side.drop("n_copies").groupBy("block", "copy") for side in (copies, spread))
-        return left.cogroup(right).applyInArrow(run, schema)
+        tiles = copies.groupBy("block", "_copy").cogroup(spread.groupBy("block", "_copy"))
+        return tiles.applyInArrow(run, schema)
 
 
 def hash_bucket(count: Column | int, *key: Column | str) -> Column:
@@ -91,9 +94,7 @@ def hash_bucket(count: Column | int, *key: Column | str) -> Column:
     return F.pmod(F.xxhash64(*key), count).cast("int")
 
 
-def sum_over_batches(
-    rows: DataFrame, terms: Callable[[pa.RecordBatch], np.ndarray]
-) -> np.ndarray:
+def sum_over_batches(rows: DataFrame, terms: Callable[[pa.RecordBatch], np.ndarray]) -> np.ndarray:
     """Add up a flat array of fixed size that ``terms`` computes from each batch of rows."""
 
     def partition_sum(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -127,7 +127,7 @@ def _pack_cells(indexed: DataFrame, n_cells: int, seed: int) -> tuple[Blocks, Co
     position = first + draw_below(end - first, seed, "block", "target_id")
     table = indexed.withColumn("block", block_at(position))
     blocks_of_probes = F.array_distinct(F.flatten(F.transform("probes", blocks_of)))
-    return Blocks(table, math.ceil(sizes.sum() / capacity)), blocks_of_probes
+    return Blocks(table, math.ceil(sizes.sum() / capacity), capacity), blocks_of_probes
 
 
 def _probes_needed(

@@ -59,18 +59,22 @@ def roc_auc(
     predictions: DataFrame, groups: Sequence[str] = (), threshold: float = DECISION_THRESHOLD
 ) -> DataFrame:
     """``n_positive``, ``n_negative``, ``accuracy`` and the ROC area ``auc``, ties counting half."""
-    positives, negatives = F.sum("positives"), F.sum("negatives")
-    outscored = F.col("negatives") * (F.col("positives_so_far") - F.col("positives") / 2)
-    right = F.when(F.col("threshold") >= threshold, F.col("positives")).otherwise(F.col("negatives"))
-    return (
-        _cumulative_counts(predictions, groups)
-        .groupBy(*groups)
-        .agg(
-            positives.alias("n_positive"),
-            negatives.alias("n_negative"),
-            (F.sum(right) / (positives + negatives)).alias("accuracy"),
-            F.try_divide(F.sum(outscored), positives.cast("double") * negatives).alias("auc"),
-        )
+    order = _best_first(groups)
+    right = f"if(threshold >= {threshold}D, positives, negatives) AS n_right"
+    tied = "positives / 2 * negatives AS won"
+    rows = order.bucketed(_counts_per_score(predictions, groups).selectExpr("*", right, tied))
+    # Won pairs are counted between the scores of each bucket first, then between whole buckets.
+    for keys, window in order.levels():
+        above = (F.sum("positives").over(window) - F.col("positives")).cast("double")
+        rows = rows.withColumn("won", F.col("won") + above * F.col("negatives"))
+        sums = [F.sum(name).alias(name) for name in ("positives", "negatives", "n_right", "won")]
+        rows = rows.groupBy(keys).agg(*sums)
+    return rows.selectExpr(
+        *groups,
+        "positives AS n_positive",
+        "negatives AS n_negative",
+        "n_right / (positives + negatives) AS accuracy",
+        "try_divide(won, double(positives) * negatives) AS auc",
     )
 
 
@@ -114,7 +118,8 @@ def thinned_curves(
     first = F.expr(f"({reached} - positives - negatives) * {steps} div {total} + 1").cast("int")
     last = F.expr(f"{reached} * {steps} div {total}").cast("int")
     return (
-        _cumulative_counts(predictions, groups)
+        _best_first(groups)
+        .running_totals(_counts_per_score(predictions, groups), "positives", "negatives")
         .filter(first <= last)
         .select(
             *groups,
@@ -138,11 +143,6 @@ def _counts_per_score(predictions: DataFrame, groups: Sequence[str]) -> DataFram
     )
 
 
-def _cumulative_counts(predictions: DataFrame, groups: Sequence[str]) -> DataFrame:
-    counts = _counts_per_score(predictions, groups)
-    return _best_first(groups).running_totals(counts, "positives", "negatives")
-
-
 def _best_first(groups: Sequence[str]) -> BucketedOrder:
     return BucketedOrder(groups, "threshold", magnitude_bucket("threshold"), descending=True)
 

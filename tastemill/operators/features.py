@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tastemill.config import ENTITIES, LIKE_THRESHOLD
 from tastemill.functions.ratings import event_date, like_label, stars, tag_set
 from tastemill.operators.joins import lookup, sized
+from tastemill.operators.scaling import QuantileScalerModel
 
 PAIR = ["user_id", "item_id"]
 
@@ -28,12 +29,20 @@ def rating_counts(ratings: DataFrame, entity: str) -> DataFrame:
 
 
 def attach_counts(
-    rows: DataFrame, ratings: DataFrame, entities: Sequence[str] = ENTITIES
+    rows: DataFrame,
+    ratings: DataFrame,
+    entities: Sequence[str] = ENTITIES,
+    scaler: QuantileScalerModel | None = None,
 ) -> DataFrame:
-    """Add ``user_count`` and ``item_count`` as found in ``ratings``; 0 for unknown ids."""
+    """Add ``user_count`` and ``item_count`` as found in ``ratings``; 0 for unknown ids.
+
+    A ``scaler`` adds their scaled values too, worked out once per id instead of once per row.
+    """
     for entity in entities:
-        rows = lookup(rows, sized(rating_counts(ratings, entity)), f"{entity}_id")
-        rows = rows.withColumn(f"{entity}_count", F.coalesce(f"{entity}_count", F.lit(0)))
+        counts = sized(rating_counts(ratings, entity))
+        if scaler:
+            counts = scaler.only(f"{entity}_count").transform(counts)
+        rows = lookup(rows, counts, f"{entity}_id").fillna(0, counts.columns[1:])
     return rows
 
 

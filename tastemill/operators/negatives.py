@@ -1,36 +1,40 @@
 """Synthetic negatives: unseen user-item pairs that even out the classes.
 
-The pool of candidates is described, never listed. Items are numbered by ``slot`` so that those
-with equal tags are neighbours, which makes a user's pool a few ranges of slots. A sample then
-takes one random slot from every stride of each range, so its cost follows the number of
-negatives wanted and not users times items.
+The pool of candidates is counted, never listed. One shuffle gathers what each user has seen in
+each block of items. The wanted number of negatives is then shared out among the users by the
+size of their pools, and each picks their share. The cost follows the ratings and the negatives
+drawn, not users times items.
 """
 
 from __future__ import annotations
 
-import math
-from collections.abc import Iterable, Iterator
-from functools import cached_property
+import random
+from functools import cached_property, partial
 
-import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tastemill.config import NEGATIVE_STRATEGIES, SEED, require_choice
-from tastemill.functions.arrow import list_matches
-from tastemill.functions.draws import draw_below, draw_key
-from tastemill.operators.blocks import Blocks
+from tastemill.functions.draws import DRAW_BITS, draw_key
+from tastemill.operators import eligibility
+from tastemill.operators.blocks import Blocks, hash_bucket
 from tastemill.operators.features import PAIR, attach_tags, class_counts
-from tastemill.operators.joins import lookup, sized
-from tastemill.operators.ordering import number_rows
-from tastemill.operators.sampling import Shuffled, draw_timestamps, repeat_rows, sample_exact
+from tastemill.operators.joins import lookup
+from tastemill.operators.ordering import BucketedOrder
+from tastemill.operators.sampling import ObservedTimes, sample_exact
 from tastemill.session import concurrently
 from tastemill.sources.storage import stage
 
-# A user's random items come from at least this many strides, which keeps their chances even.
-_MIN_STRIDES = 256
+# Which rows shape a user's profile. Rows of ``also_seen`` have no label.
+_IN_PROFILE = {
+    "dissimilar": "label IS NOT NULL",
+    "dissimilar_to_liked": "label = 1",
+    "uniform": "false",
+}
+_PROFILED = "user_id bigint, block int, n_rows bigint, seen array<bigint>, profile array<string>"
+_COUNTED = f"{_PROFILED}, n_unseen bigint, n_eligible bigint"
+_PICKED = "user_id bigint, draw_no int, item_id bigint, fallback boolean"
+_ORDER_BUCKET_BITS = 14
 
 
 class PoolTooSmall(ValueError):
@@ -55,55 +59,20 @@ class NegativePool:
         also_seen: DataFrame | None = None,
     ):
         require_choice("strategy", strategy, NEGATIVE_STRATEGIES)
-        self._movies = movies
-        self._strategy = strategy
         self._seed = seed
-        in_profile = {
-            "dissimilar": F.lit(True),
-            "dissimilar_to_liked": F.col("label") == 1,
-            "uniform": F.lit(False),
-        }[strategy]
-        rows = interactions.select(*PAIR, F.lit(1).alias("n_rows"), in_profile.alias("in_profile"))
-        items = attach_tags(rows.select("item_id").distinct(), movies)
-        tagged = attach_tags(rows, movies).select(
-            "user_id", F.explode_outer(F.when(F.col("in_profile"), F.col("tags"))).alias("tag")
-        )
-        profiles = tagged.distinct().groupBy("user_id").agg(F.collect_list("tag").alias("profile"))
-        (self._slots, self.n_items), self._profiles = concurrently(
-            rows.sparkSession,
-            lambda: number_rows(items, ["tags", "item_id"], "slot"),
-            lambda: stage(profiles),
-        )
+        items = stage(attach_tags(interactions.select("item_id").distinct(), movies))
+        self._items = Blocks.by_hash(items, "item_id")
+        rows = interactions.select(*PAIR, "label")
         if also_seen is not None:
-            others = lookup(also_seen, self._profiles.select("user_id"), "user_id", "left_semi")
-            others = lookup(others, self._slots.select("item_id"), "item_id", "left_semi")
-            rows = rows.union(others.select(*PAIR, F.lit(0), F.lit(False)))
-        self._rows = rows
-
-    def candidates(self) -> DataFrame:
-        """Every pair that qualifies by its tags; fallback items are not among them."""
-        return self._thinned_candidates(stride=1)
+            others = lookup(also_seen.select(PAIR), items, "item_id", "left_semi")
+            rows = rows.unionByName(others, allowMissingColumns=True)
+        self._users = stage(self._count_choices(self._profiles(rows, _IN_PROFILE[strategy])))
 
-    @cached_property
+    @property
     def sizes(self) -> DataFrame:
         """Per user: ``n_rows, n_unseen, n_dissimilar, fallback, pool_size``."""
-        seen = self._rows.groupBy(PAIR).agg(F.sum("n_rows").alias("n_rows"))
-        terms = [
-            seen.selectExpr("user_id", "n_rows", "1 AS n_seen", "0 AS n_dissimilar"),
-            self._ranges.selectExpr("user_id", "0", "0", "n_slots"),
-            self._seen_in_ranges.selectExpr("user_id", "0", "0", "-1"),
-        ]
-        users = terms[0].union(terms[1]).union(terms[2]).groupBy("user_id").agg(
-            F.sum("n_rows").alias("n_rows"),
-            (self.n_items - F.sum("n_seen")).alias("n_unseen"),
-            F.sum("n_dissimilar").alias("n_dissimilar"),
-        )
-        return stage(
-            users.selectExpr(
-                "*",
-                "n_dissimilar = 0 AS fallback",
-                "if(fallback, least(n_rows, n_unseen), n_dissimilar) AS pool_size",
-            )
+        return self._users.filter("block = 0").select(
+            "user_id", "n_rows", "n_unseen", "n_dissimilar", "fallback", "pool_size"
         )
 
     @cached_property
@@ -111,24 +80,10 @@ class NegativePool:
         """The number of pairs in all pools together."""
         return self.sizes.agg(F.sum("pool_size")).first()[0] or 0
 
-    def draw(self, n: int) -> DataFrame:
-        """Exactly ``n`` distinct ``user_id, item_id, fallback``, all pairs equally likely."""
-        if n <= 0:
-            return self._rows.select(*PAIR, F.lit(False).alias("fallback")).limit(0)
-        if n > self.size:
-            raise PoolTooSmall(f"{n} negatives are needed, but the pool has only {self.size} pairs")
-        # Thin the pool to eight standard deviations more than wanted, then cut it to size.
-        stride = max(1, self.size // (n + 8 * math.isqrt(n) + 64))
-        while True:
-            share = F.col("pool_size") + draw_below(stride, self._seed, "share", "user_id")
-            quotas = self._fallback_users.withColumn("quota", F.floor(share / stride))
-            by_tags = self._thinned_candidates(stride).withColumn("fallback", F.lit(False))
-            by_chance = self._random_unseen(quotas).select(*PAIR, F.lit(True).alias("fallback"))
-            thinned = by_tags.unionByName(by_chance)
-            shuffled = Shuffled(thinned.withColumn("draw", draw_key(self._seed, "cut", *PAIR)))
-            if shuffled.count >= n or stride == 1:
-                return shuffled.first(n)
-            stride //= 2
+    def candidates(self) -> DataFrame:
+        """Every pair that qualifies by its tags; fallback items are not among them."""
+        users = self._users.filter("NOT fallback").withColumn("quota", F.col("n_dissimilar"))
+        return self._pick(users).select(PAIR)
 
     def fallback_draws(self) -> DataFrame:
         """Random unseen items for users without candidates: ``user_id, draw_no, item_id``.
@@ -136,79 +91,109 @@ class NegativePool:
         Each draws one item per own row, but no more than there are items. Items repeat only
         for a user who has fewer unseen ones than that.
         """
-        quotas = self._fallback_users.withColumn("quota", F.least("n_rows", F.lit(self.n_items)))
-        again = draw_below(F.col("n_unseen"), self._seed, "replacement", "user_id", "index")
-        place = F.when(F.col("quota") <= F.col("n_unseen"), F.col("index")).otherwise(again)
-        draws = repeat_rows(quotas, "quota", "index").withColumn("place", place)
-        return draws.join(self._random_unseen(quotas), ["user_id", "place"]).select(
-            "user_id", (F.col("index") + 1).cast("int").alias("draw_no"), "item_id"
-        )
+        quota = F.least("n_rows", F.lit(self._items.table.count()))
+        users = self._users.filter("fallback").withColumn("quota", quota)
+        return self._pick(users).drop("fallback")
 
-    @property
-    def _fallback_users(self) -> DataFrame:
-        return self.sizes.filter("fallback AND n_unseen > 0")
+    def draw(self, n: int) -> DataFrame:
+        """Exactly ``n`` distinct ``user_id, item_id, fallback``, all pairs equally likely.
 
-    @cached_property
-    def _ranges(self) -> DataFrame:
-        """``user_id, first_slot, n_slots``: the items, seen or not, that miss the profile."""
-        if self._strategy == "uniform":
-            return self._profiles.select("user_id").withColumns(self._all_slots)
-        tag_sets = self._slots.groupBy("tags").agg(
-            F.min("slot").alias("first_slot"), F.count("*").alias("n_slots")
+        The pools are lined up in random order and ``n`` evenly spaced marks are laid over them
+        from a random start. A user's quota is the number of marks on their pool.
+        """
+        if n > self.size:
+            raise PoolTooSmall(f"{n} negatives are needed, but the pool has only {self.size} pairs")
+        length = max(1, self.size)
+        start = random.Random(self._seed).randrange(length)
+
+        def marks_before(end: str) -> str:
+            return f"(CAST({end} AS DECIMAL(18)) * {max(0, n)} + {start}) div {length}"
+
+        bucket = F.shiftright("place.draw", DRAW_BITS - _ORDER_BUCKET_BITS)
+        place = F.struct(draw_key(self._seed, "pools", "user_id").alias("draw"), "user_id")
+        pools = self.sizes.select(place.alias("place"), "pool_size")
+        lined_up = BucketedOrder([], "place", bucket).running_totals(pools, "pool_size")
+        after, before = map(marks_before, ("pool_size_so_far", "pool_size_so_far - pool_size"))
+        quotas = lined_up.selectExpr("place.user_id", f"{after} - {before} AS quota")
+        return self._pick(self._users.join(quotas, "user_id")).drop("draw_no")
+
+    def _profiles(self, rows: DataFrame, in_profile: str) -> DataFrame:
+        """One row per user and block. ``seen`` holds that block's items only, which bounds it."""
+        block = hash_bucket(self._items.count, "item_id").alias("block")
+        histories = rows.groupBy("user_id", block).agg(
+            F.expr("count(label) AS n_rows"),
+            F.expr("collect_set(item_id) AS seen"),
+            F.expr(f"collect_set(if({in_profile}, item_id, NULL)) AS profile_items"),
         )
-        blocks = Blocks.by_hash(tag_sets, "first_slot")
-        profiles = blocks.address_all(self._profiles)
-        schema = "user_id bigint, first_slot bigint, n_slots bigint"
-        return stage(blocks.apply(profiles, "user_id", _disjoint_tag_sets, schema))
-
-    @property
-    def _all_slots(self) -> dict[str, Column]:
-        return {"first_slot": F.lit(0).cast("long"), "n_slots": F.lit(self.n_items).cast("long")}
-
-    @property
-    def _seen_in_ranges(self) -> DataFrame:
-        """The seen pairs that lie in their user's ranges."""
-        if self._strategy == "uniform":
-            return self._rows.select(PAIR).distinct()
+        per_block = self._items.apply(histories, "user_id", eligibility.add_profiles, _PROFILED)
+        if self._items.count == 1:
+            return per_block
+        per_block = stage(per_block)
+        profile = F.array_distinct(F.flatten(F.collect_list("profile"))).alias("profile")
+        users = per_block.groupBy("user_id").agg(F.sum("n_rows").alias("n_rows"), profile)
+        seen_sets = per_block.select("user_id", "block", "seen")
+        everywhere = self._items.address_all(users).join(seen_sets, ["user_id", "block"], "left")
+        return everywhere.select(per_block.columns)
+
+    def _count_choices(self, profiled: DataFrame) -> DataFrame:
+        """Add each user's totals over all blocks, and where this block's choices start."""
+        counted = self._items.apply(profiled, "user_id", eligibility.add_counts, _COUNTED)
+        earlier_blocks = "ORDER BY block ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
         return (
-            attach_tags(self._rows, self._movies)
-            .filter("NOT in_profile OR size(tags) = 0")
-            .select(*PAIR, "tags")
-            .distinct()
-            .join(self._profiles, "user_id")
-            .filter(~F.arrays_overlap("tags", "profile"))
-            .select(PAIR)
+            counted.filter("n_rows > 0")
+            .withColumnsRenamed({"n_unseen": "unseen_here", "n_eligible": "eligible_here"})
+            .selectExpr(
+                "*",
+                "sum(unseen_here) OVER (PARTITION BY user_id) AS n_unseen",
+                "sum(eligible_here) OVER (PARTITION BY user_id) AS n_dissimilar",
+            )
+            .selectExpr(
+                "*",
+                "n_dissimilar = 0 AS fallback",
+                "if(fallback, least(n_rows, n_unseen), n_dissimilar) AS pool_size",
+                "if(fallback, n_unseen, n_dissimilar) AS n_choices",
+                "if(fallback, unseen_here, eligible_here) AS choices_here",
+            )
+            .selectExpr(
+                "* EXCEPT (profile, unseen_here, eligible_here)",
+                "if(fallback, array(), profile) AS profile",
+                f"nvl(sum(choices_here) OVER (PARTITION BY user_id {earlier_blocks}), 0) AS offset",
+            )
         )
 
-    def _thinned_candidates(self, stride: int) -> DataFrame:
-        picked = self._pick_items(self._ranges, F.lit(stride), "candidate")
-        return picked.select(PAIR).join(self._seen_in_ranges, PAIR, "left_anti")
+    def _pick(self, users: DataFrame) -> DataFrame:
+        requests = users.filter("quota > 0 AND choices_here > 0")
+        kernel = partial(eligibility.pick_items, self._seed)
+        return self._items.apply(requests, "user_id", kernel, _PICKED)
 
-    def _random_unseen(self, quotas: DataFrame) -> DataFrame:
-        """Up to ``quota`` distinct unseen items per user, in random ``place`` order from 0.
 
-        Strides are short enough that ``quota`` picks are left even if every seen item is picked.
-        """
-        quotas = quotas.filter("quota > 0")
-        needed = F.greatest(F.col("quota") + self.n_items - F.col("n_unseen"), F.lit(_MIN_STRIDES))
-        stride = F.greatest(F.floor(self.n_items / needed), F.lit(1))
-        seen = lookup(self._rows, quotas.select("user_id"), "user_id", "left_semi")
-        random_order = Window.partitionBy("user_id").orderBy(draw_key(self._seed, "order", *PAIR))
-        return (
-            self._pick_items(quotas.withColumns(self._all_slots), stride, "fallback")
-            .join(seen.select(PAIR).distinct(), PAIR, "left_anti")
-            .withColumn("place", F.row_number().over(random_order) - 1)
-            .filter("place < quota")
-            .select(*PAIR, "place")
-        )
+def new_negatives(
+    interactions: DataFrame,
+    movies: DataFrame,
+    n: int,
+    strategy: str = "dissimilar",
+    seed: int = SEED,
+    also_seen: DataFrame | None = None,
+) -> DataFrame:
+    """``n`` pairs from a ``NegativePool`` as interactions with label 0.
+
+    If the interactions have ``epoch_s``, each new row gets that of a random one of them.
+    """
 
-    def _pick_items(self, ranges: DataFrame, stride: Column, purpose: str) -> DataFrame:
-        """One random item from every ``stride`` slots of each range: each has 1 chance in stride."""
-        end = F.col("first_slot") + F.col("n_slots")
-        starts = ranges.withColumn("start", F.explode(F.sequence("first_slot", end - 1, stride)))
-        slot = F.col("start") + draw_below(stride, self._seed, purpose, "user_id", "start")
-        picked = starts.withColumn("slot", slot).filter(F.col("slot") < end)
-        return lookup(picked, self._slots.select("slot", "item_id"), "slot", "inner")
+    def draw() -> DataFrame:
+        return NegativePool(interactions, movies, strategy, seed, also_seen).draw(n).select(PAIR)
+
+    if "epoch_s" not in interactions.columns:
+        return stage(draw()).withColumn("label", F.lit(0))
+    spark = interactions.sparkSession
+    pairs, times = concurrently(spark, draw, partial(ObservedTimes, interactions))
+    return stage(times.assign(pairs, seed)).withColumn("label", F.lit(0))
+
+
+def keep_negatives(interactions: DataFrame, n: int, seed: int = SEED) -> DataFrame:
+    """All positives and ``n`` random negatives, or all negatives if there are fewer."""
+    negatives = sample_exact(interactions.filter("label = 0"), n, seed, "kept negatives")
+    return interactions.filter("label = 1").unionByName(negatives)
 
 
 def balance(
@@ -218,10 +203,9 @@ def balance(
     seed: int = SEED,
     also_seen: DataFrame | None = None,
 ) -> DataFrame:
-    """Make both classes equally large and add ``observed``. Positives always stay.
+    """Make both classes equally large and add ``observed``, which is false on added rows.
 
-    Surplus negatives are dropped at random; missing ones are drawn from a ``NegativePool``. If
-    the interactions have ``epoch_s``, each new row gets that of a random observed one.
+    Positives always stay. Surplus negatives are dropped at random and missing ones are drawn.
     """
     n_positive, _, deficit = class_counts(interactions).first()
     observed = interactions.withColumn("observed", F.lit(True))
@@ -229,34 +213,5 @@ def balance(
         return observed
     if deficit < 0:
         return keep_negatives(observed, n_positive, seed)
-    pairs = NegativePool(interactions, movies, strategy, seed, also_seen).draw(deficit).select(PAIR)
-    if "epoch_s" in interactions.columns:
-        pairs = stage(draw_timestamps(pairs, interactions, seed))
-    return observed.unionByName(pairs.withColumns({"label": F.lit(0), "observed": F.lit(False)}))
-
-
-def keep_negatives(interactions: DataFrame, n: int, seed: int = SEED) -> DataFrame:
-    """All positives and ``n`` random negatives, or all negatives if there are fewer."""
-    negatives = sample_exact(interactions.filter("label = 0"), n, seed, "kept negatives")
-    return interactions.filter("label = 1").unionByName(negatives)
-
-
-def _disjoint_tag_sets(
-    tag_sets: pa.Table, profiles: Iterable[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
-    """Pair users with the tag sets they share nothing with, by OR-ing one bitmap per tag."""
-    tags = pc.unique(pc.list_flatten(tag_sets["tags"]))
-    sets, codes = list_matches(tag_sets["tags"], tags)
-    bitmaps = np.zeros((len(tags), (len(tag_sets) + 7) // 8), np.uint8)
-    np.bitwise_or.at(bitmaps, (codes, sets // 8), (128 >> sets % 8).astype(np.uint8))
-    step = max(1, (1 << 24) // len(tag_sets))
-    for batch in profiles:
-        for start in range(0, len(batch), step):
-            users = batch.slice(start, step)
-            rows, codes = list_matches(users["profile"], tags)
-            tagged, first = np.unique(rows, return_index=True)
-            shared = np.zeros((len(users), bitmaps.shape[1]), np.uint8)
-            shared[tagged] = np.bitwise_or.reduceat(bitmaps[codes], first)
-            rows, sets = np.nonzero(np.unpackbits(~shared, axis=1, count=len(tag_sets)))
-            found = tag_sets.select(["first_slot", "n_slots"]).take(sets)
-            yield from found.add_column(0, "user_id", users["user_id"].take(rows)).to_batches()
+    added = new_negatives(interactions, movies, deficit, strategy, seed, also_seen)
+    return observed.unionByName(added.withColumn("observed", F.lit(False)))

@@ -69,18 +69,31 @@ class BucketedOrder:
     bucket: Column
     descending: bool = False
 
+    def bucketed(self, rows: DataFrame) -> DataFrame:
+        """The rows with their ``_bucket``, partitioned by it once for all later steps."""
+        if "_bucket" in rows.columns:
+            return rows
+        return rows.withColumn("_bucket", self.bucket).repartition(*self._keys)
+
+    def levels(self) -> list[tuple[list[str], WindowSpec]]:
+        """The partition keys and the ordered window within a bucket, then across buckets."""
+        direction = F.desc if self.descending else F.asc
+        nested = [(self._keys, self.column), (list(self.groups), "_bucket")]
+        return [(keys, Window.partitionBy(keys).orderBy(direction(by))) for keys, by in nested]
+
     def running_totals(self, rows: DataFrame, *weights: str) -> DataFrame:
         """Add ``<weight>_so_far``, up to and including the row, and ``<weight>_total``."""
-        rows = rows.withColumn("_bucket", self.bucket)
-        earlier = self._across_buckets().rowsBetween(Window.unboundedPreceding, -1)
-        whole = earlier.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+        rows = self.bucketed(rows)
+        (_, within), (_, across) = self.levels()
+        so_far = within.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        earlier = across.rowsBetween(Window.unboundedPreceding, -1)
+        whole = across.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
         sums = rows.groupBy(self._keys).agg(*[F.sum(name).alias(name) for name in weights])
         offsets = sums.select(
             *self._keys,
             *[F.sum(name).over(earlier).alias(f"{name}_so_far") for name in weights],
             *[F.sum(name).over(whole).alias(f"{name}_total") for name in weights],
         )
-        so_far = self._within_bucket().rowsBetween(Window.unboundedPreceding, Window.currentRow)
         return rows.join(offsets, self._keys).withColumns(
             {
                 f"{name}_so_far": F.coalesce(f"{name}_so_far", F.lit(0)) + F.sum(name).over(so_far)
@@ -90,8 +103,8 @@ class BucketedOrder:
 
     def with_next(self, rows: DataFrame, *columns: str) -> DataFrame:
         """Add ``is_first`` and the following row's non-null values as ``next_<column>``."""
-        rows = rows.withColumn("_bucket", self.bucket)
-        across, within = self._across_buckets(), self._within_bucket()
+        rows = self.bucketed(rows)
+        (_, within), (_, across) = self.levels()
         first = F.max_by if self.descending else F.min_by
         heads = rows.groupBy(self._keys).agg(*[first(c, self.column).alias(c) for c in columns])
         neighbours = heads.select(
@@ -106,12 +119,3 @@ class BucketedOrder:
     @property
     def _keys(self) -> list[str]:
         return [*self.groups, "_bucket"]
-
-    def _across_buckets(self) -> WindowSpec:
-        return Window.partitionBy(*self.groups).orderBy(self._directed("_bucket"))
-
-    def _within_bucket(self) -> WindowSpec:
-        return Window.partitionBy(self._keys).orderBy(self._directed(self.column))
-
-    def _directed(self, column: str) -> Column:
-        return F.desc(column) if self.descending else F.asc(column)

@@ -6,19 +6,25 @@ and the key where that ends is found from a few small histograms instead of a so
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Iterator
+
 import numpy as np
-from pyspark.sql import DataFrame, Window
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tastemill.config import SEED
 from tastemill.functions.arrow import to_array
 from tastemill.functions.draws import DRAW_BITS, draw_below, draw_key
-from tastemill.operators.ordering import BucketedOrder
+from tastemill.functions.vectors import count_up_to
+from tastemill.operators.blocks import Blocks, block_rows
 from tastemill.session import parallelism
 from tastemill.sources.storage import stage
 
 _HISTOGRAM_BITS = 13
 _CHUNK_ROWS = 1 << 16
+# So many counted times take no more memory than one vector.
+_TIMES_PER_VECTOR = 32
 
 
 def repeat_rows(rows: DataFrame, times: str, index: str) -> DataFrame:
@@ -86,30 +92,36 @@ def sample_exact(rows: DataFrame, n: int, seed: int = SEED, purpose: str = "samp
     return Shuffled(with_draws(rows, seed, purpose)).first(n)
 
 
-def draw_timestamps(pairs: DataFrame, observed: DataFrame, seed: int = SEED) -> DataFrame:
-    """Give each distinct pair the ``epoch_s`` of a random observed row, with replacement.
+class ObservedTimes:
+    """The ``epoch_s`` of some rows, to be drawn from with replacement.
 
-    In time order, each distinct time covers a stretch of row positions. A pair draws a position
-    and takes the time of the last stretch that starts at or before it. Positions are handled in
-    chunks of equal size, so a time shared by very many rows is spread over tasks.
+    Rows are counted per distinct time, so each time covers a stretch of row positions. A new
+    row draws a position, goes to the block of times that holds it and finds its stretch there.
     """
-    by_time = BucketedOrder([], "epoch_s", F.coalesce(F.shiftright("epoch_s", 16), F.lit(-2**62)))
-    times = observed.groupBy("epoch_s").agg(F.count("*").alias("n"))
-    first, last = F.col("n_so_far") - F.col("n"), F.col("n_so_far") - 1
-    chunks = F.sequence(F.floor(first / _CHUNK_ROWS), F.floor(last / _CHUNK_ROWS))
-    stretches = by_time.running_totals(times, "n").select(
-        F.explode(chunks).alias("_chunk"), first.alias("_at"), F.struct("epoch_s").alias("_time")
-    )
-    position = draw_below(max(1, observed.count()), seed, "timestamp", "user_id", "item_id")
-    drawn = pairs.withColumns({"_at": position, "_chunk": F.floor(position / _CHUNK_ROWS)})
-    so_far = (
-        Window.partitionBy("_chunk")
-        .orderBy("_at", F.isnull("_time"))
-        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    )
-    return (
-        drawn.unionByName(stretches, allowMissingColumns=True)
-        .withColumn("epoch_s", F.last("_time", ignorenulls=True).over(so_far)["epoch_s"])
-        .filter(F.isnull("_time"))
-        .select(*pairs.columns, "epoch_s")
-    )
+
+    def __init__(self, observed: DataFrame):
+        times = stage(observed.groupBy("epoch_s").agg(F.count("*").alias("n")))
+        capacity = _TIMES_PER_VECTOR * block_rows(observed.sparkSession)
+        self._blocks = Blocks.by_hash(times, "epoch_s", capacity)
+        sizes = dict(self._blocks.table.groupBy("block").agg(F.sum("n")).collect())
+        self._starts = np.cumsum([0, *[sizes.get(n, 0) for n in range(self._blocks.count)]])
+
+    def assign(self, rows: DataFrame, seed: int = SEED) -> DataFrame:
+        """Add the ``epoch_s`` of a random observed row to each of the distinct ``rows``."""
+        *starts, n_observed = self._starts.tolist()
+        position = draw_below(max(1, n_observed), seed, "time", *rows.columns)
+        addressed = rows.withColumn("position", position).withColumn(
+            "block", count_up_to(F.col("position"), starts, "bigint") - 1
+        )
+
+        def look_up(times: pa.Table, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            epochs = times["epoch_s"].combine_chunks()
+            order = np.argsort(to_array(epochs.fill_null(np.iinfo(np.int64).min)))
+            ends = starts[times["block"][0].as_py()] + to_array(times["n"])[order].cumsum()
+            for batch in batches:
+                found = order[np.searchsorted(ends, to_array(batch["position"]), side="right")]
+                batch = batch.drop_columns(["position", "block"])
+                yield batch.append_column("epoch_s", epochs.take(found))
+
+        schema = f"{rows.schema.toDDL()}, epoch_s bigint"
+        return self._blocks.apply(addressed, "position", look_up, schema)

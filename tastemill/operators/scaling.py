@@ -7,13 +7,12 @@ from functools import reduce
 
 import numpy as np
 from pyspark.ml import Estimator, Model
-from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tastemill.config import ENTITIES
 from tastemill.functions.ratings import stars
-from tastemill.functions.vectors import constant_array
+from tastemill.functions.vectors import constant_array, count_up_to
 from tastemill.operators.ordering import BucketedOrder, magnitude_bucket
 from tastemill.sources.tables import require_columns, small_frame
 
@@ -78,6 +77,10 @@ class QuantileScalerModel(Model):
         """The fitted columns, in alphabetical order."""
         return list(self.knots)
 
+    def only(self, column: str) -> QuantileScalerModel:
+        """The scaler for one column; it does nothing if that column was not fitted."""
+        return QuantileScalerModel({name: self.knots[name] for name in {column} & set(self.knots)})
+
     @classmethod
     def from_table(cls, table: DataFrame, columns: Sequence[str] = ()) -> QuantileScalerModel:
         """Load knots; ``columns`` names any that may have been fitted on no rows."""
@@ -107,25 +110,20 @@ class QuantileScalerModel(Model):
         steps = max(1, len(knots) - 1)
         lowest, highest = first / steps, (first + repeats - 1) / steps
         slopes = np.append((lowest[1:] - highest[:-1]) / np.diff(edges), 0.0)
-        segments = Bucketizer(
-            splits=[-np.inf, *edges, np.inf],
-            inputCol=column,
-            outputCol="_segment",
-            handleInvalid="keep",
-        )
+        value = F.col(column).cast("double")
         edge, middle, start, slope = (
-            F.get(constant_array(table, "double"), F.col("_segment").cast("int") - 1)
+            F.element_at(constant_array(table, "double"), F.col("_segment"))
             for table in (edges, (lowest + highest) / 2, highest, slopes)
         )
-        value = F.col(column).cast("double")
         level = (
-            F.when(F.isnan(value), None)
+            F.when(value.isNull() | F.isnan(value), None)
             .when(value <= edges[0], 0.0)
             .when(value >= edges[-1], 1.0)
             .when(value == edge, middle)
             .otherwise(start + (value - edge) * slope)
         )
-        return segments.transform(rows).withColumn(scaled, level).drop("_segment")
+        placed = rows.withColumn("_segment", count_up_to(value, edges, "double"))
+        return placed.withColumn(scaled, level).drop("_segment")
 
 
 def exact_knots(values: DataFrame, n_quantiles: int = N_QUANTILES) -> DataFrame:

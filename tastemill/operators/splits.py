@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 from fractions import Fraction
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -13,6 +14,7 @@ from tastemill.functions.draws import draw_key
 from tastemill.functions.ratings import SECONDS_PER_DAY
 from tastemill.operators.joins import flag_members
 from tastemill.operators.sampling import Shuffled, with_draws
+from tastemill.session import concurrently
 
 
 def in_last_days(rows: DataFrame, days: int = TEST_DAYS) -> Column:
@@ -64,11 +66,10 @@ def cut_roles(shuffled: Shuffled, test_size: float, validation_split: float) ->
     """
     n_kept = shuffled.count - math.ceil(_exact(test_size) * shuffled.count)
     n_fit = math.floor((1 - _exact(validation_split)) * n_kept)
-    role = (
-        F.when(F.col("draw") < shuffled.cut(n_fit), "fit")
-        .when(F.col("draw") < shuffled.cut(n_kept), "validation")
-        .otherwise("holdout")
-    )
+    cuts = [partial(shuffled.cut, n) for n in (n_fit, n_kept)]
+    fit_end, kept_end = concurrently(shuffled.rows.sparkSession, *cuts)
+    draw = F.col("draw")
+    role = F.when(draw < fit_end, "fit").when(draw < kept_end, "validation").otherwise("holdout")
     return shuffled.rows.withColumn("role", role)
 
 

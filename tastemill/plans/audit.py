@@ -62,7 +62,8 @@ def check_models(store: RunStore, ratings: DataFrame) -> DataFrame:
         parts.append(ids.select(lacking.alias("run_id"), F.lit(1).alias(f"unknown_{entity}s")))
         rows = lookup(rows, known_to, key, "inner")
     patterns = rows.groupBy(*ENTITIES).agg(F.count("*").alias("covered"))
-    parts.append(patterns.select(F.explode(F.array_intersect(*ENTITIES)).alias("run_id"), "covered"))
+    knowing_both = F.explode(F.array_intersect(*ENTITIES))
+    parts.append(patterns.select(knowing_both.alias("run_id"), "covered"))
     share = F.try_divide("covered", F.lit(ratings.count())).alias("covered_share")
     return _sum_per_run(runs.drop("size"), *parts).select(
         "run_id", "n_users", "n_items", "n_weights", "unknown_users", "unknown_items", share

@@ -12,8 +12,12 @@ from tests.odd_tables import write_odd_tables
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     settings = {
-        "spark.sql.shuffle.partitions": "8",
-        "spark.driver.memory": "6g",
+        "spark.sql.shuffle.partitions": "4",
+        "spark.default.parallelism": "4",
+        "spark.driver.memory": "4g",
+        # Thousands of tiny stages run faster with small pages and quick compilation.
+        "spark.buffer.pageSize": "1m",
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
         "spark.ui.showConsoleProgress": "false",
         # Not UTC, to show that no result depends on the session's time zone.
         "spark.sql.session.timeZone": "America/Los_Angeles",

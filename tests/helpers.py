@@ -37,6 +37,13 @@ def read_pandas(folder, name):
     return pd.read_parquet(f"{folder}/{name}.parquet")
 
 
+def vectors_of(folder, entity, run_id):
+    """The sorted ids and the matrix of one run's stored vectors."""
+    rows = read_pandas(folder, f"{entity}_factors").sort_values(f"{entity}_id")
+    rows = rows[rows.run_id == run_id]
+    return rows[f"{entity}_id"].to_numpy(), np.stack(rows.vec).astype(float)
+
+
 def query(folder, sql):
     """Run SQL in DuckDB over the tables of a folder."""
     with duckdb.connect() as connection:
@@ -85,6 +92,13 @@ def area_under_roc(labels, scores):
     return (rank_sum - n_positive * (n_positive + 1) / 2) / (n_positive * n_negative)
 
 
+def level_of(value, knots):
+    levels = np.linspace(0, 1, len(knots))
+    if value <= knots[0] or value >= knots[-1]:
+        return float(value > knots[0])
+    return levels[knots == value].mean() if value in knots else np.interp(value, knots, levels)
+
+
 def physical_plan(frame):
     return frame._jdf.queryExecution().executedPlan().toString()
 

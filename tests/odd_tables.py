@@ -69,7 +69,8 @@ HISTORIES = [
 
 def write_odd_tables(folder):
     rng = np.random.default_rng(7)
-    delivered = [f"{user}::{item}::4::1800000000" for user in (3, 4) for item in range(0, 48, user - 2)]
+    delivered = [f"3::{item}::4::1800000000" for item in [*range(N_ITEMS), 99]]
+    delivered += [f"4::{item}::2::1800000000" for item in range(0, N_ITEMS, 2)]
     lines = [(n, f"day-{n % 3}.dat", text) for n, text in enumerate(RATING_LINES + delivered)]
     tables = {
         "ratings": _ratings(rng),
