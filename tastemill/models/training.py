@@ -55,8 +55,11 @@ from tastemill.sources.tables import require_columns, small_frame
 MAX_BLOCK_ROWS = 500_000
 HISTORY_SCHEMA = "epoch int, role string, n_rows bigint, loss double, accuracy double"
 
-_MIN_BLOCK_ROWS = 2_000
+# A smaller block takes less time than starting its task, and slows the dense layers' learning.
+_MIN_BLOCK_ROWS = 8_000
 _BLOCKS_PER_WAVE = 8
+_SHARDS_PER_FULL_BLOCK = 3
+_TASKS_PER_CORE = 8
 _PARTS = dict(zip(ENTITIES, (USER, ITEM)))
 
 
@@ -110,7 +113,8 @@ class EmbeddingTrainer(Estimator):
             table = spark.read.schema(STATE_SCHEMA).parquet(storage.table_path(folder, name))
             return _State.load(table, self.network)
 
-        blocks = _Blocks(self.tasks, self._pack(rows, users, n_rows, n_blocks), n_blocks)
+        n_shards = min(n_blocks, 1 + _SHARDS_PER_FULL_BLOCK * n_rows // self.max_block_rows)
+        blocks = _Blocks(self.tasks, self._pack(rows, users, n_rows, n_blocks), n_blocks, n_shards)
         states = [stored("epoch-0", partial(self._initial_state, blocks.table))]
         for epoch in range(1, self.epochs + 1):
             states.append(stored(f"epoch-{epoch}", partial(blocks.train, states[-1], epoch)))
@@ -211,13 +215,16 @@ class _State:
         ]
 
 
-@dataclass(frozen=True)
 class _Blocks:
     """The packed rows, and the jobs that run over them."""
 
-    tasks: BlockTasks
-    table: DataFrame
-    count: int
+    def __init__(self, tasks: BlockTasks, table: DataFrame, count: int, n_shards: int):
+        self.tasks = tasks
+        self.table = table
+        self.count = count
+        self._n_shards = n_shards
+        self._rows = _grouped(table, "block", count)
+        self._fan_in = max(2, block_rows(table.sparkSession) // 8)
 
     def train(self, state: _State, epoch: int) -> DataFrame:
         """The state one epoch on."""
@@ -231,25 +238,24 @@ class _Blocks:
 
     def _moves(self, state: _State, task: Callable[[pa.Table, pa.Table], pa.Table]) -> DataFrame:
         vectors = state.table.selectExpr("explode(blocks) AS block", "part", "id", "vec", "energy")
-        rows, vectors = (_grouped(side, "block", self.count) for side in (self.table, vectors))
-        return rows.cogroup(vectors).applyInArrow(lambda a, b: task(a, b), MOVE_SCHEMA)
+        work = self._rows.cogroup(_grouped(vectors, "block", self.count))
+        return work.applyInArrow(lambda block, used: task(block, used), MOVE_SCHEMA)
 
     def _merge(self, state: DataFrame, moves: DataFrame) -> DataFrame:
         """A popular item has a move from every block, so many blocks are added up in two steps."""
-        tasks, fan_in = self.tasks, max(2, block_rows(state.sparkSession) // 8)
+        tasks, fan_in, n_shards = self.tasks, self._fan_in, self._n_shards
         if self.count > fan_in:
             teams = {"team": F.expr(f"source div {fan_in}"), "shard": hash_bucket(fan_in, "id")}
             moves = moves.withColumns(teams).groupBy(*teams)
             moves = moves.applyInArrow(lambda team: tasks.add_up(team), MOVE_SCHEMA)
-        state, moves = (
-            _grouped(side.withColumn("shard", hash_bucket(self.count, "id")), "shard", self.count)
-            for side in (state, moves)
-        )
-        return state.cogroup(moves).applyInArrow(lambda a, b: tasks.merge(a, b), STATE_SCHEMA)
+        shard = hash_bucket(n_shards, "id")
+        state, moves = state.withColumn("shard", shard), moves.withColumn("shard", shard)
+        shards = _grouped(state, "shard", n_shards).cogroup(_grouped(moves, "shard", n_shards))
+        return shards.applyInArrow(lambda rows, theirs: tasks.merge(rows, theirs), STATE_SCHEMA)
 
 
 def _count_blocks(n_rows: int, max_block_rows: int) -> int:
-    """Enough blocks to bound their size, in whole waves so small inputs run in parallel too."""
+    """Enough blocks to bound their size, in whole waves so mid-sized inputs run in parallel too."""
     needed = max(1, math.ceil(n_rows / max_block_rows))
     in_waves = _BLOCKS_PER_WAVE * math.ceil(needed / _BLOCKS_PER_WAVE)
     return max(needed, min(in_waves, n_rows // _MIN_BLOCK_ROWS))
@@ -257,5 +263,5 @@ def _count_blocks(n_rows: int, max_block_rows: int) -> int:
 
 def _grouped(rows: DataFrame, number: str, count: int) -> GroupedData:
     """Group by a number below ``count``, dealing groups out evenly, which hashing would not."""
-    n_tasks = min(count, 8 * parallelism(rows.sparkSession))
+    n_tasks = min(count, _TASKS_PER_CORE * parallelism(rows.sparkSession))
     return rows.repartitionById(n_tasks, number).groupBy(number)

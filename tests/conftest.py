@@ -2,10 +2,9 @@ import os
 
 import pytest
 
-from tastemill.operators.blocks import BLOCK_ROWS_SETTING
 from tastemill.session import build_session
 from tastemill.sources.tables import SCHEMAS
-from tests.helpers import session_settings, write_rows
+from tests.helpers import NOTHING_FITS, session_settings, write_rows
 from tests.odd_tables import write_odd_tables
 
 
@@ -57,9 +56,7 @@ def empty_dir(spark, tmp_path_factory):
 
 @pytest.fixture
 def nothing_fits(spark):
-    """Makes every table count as too large to broadcast, and blocks tiny."""
-    limits = {"spark.sql.autoBroadcastJoinThreshold": "-1", BLOCK_ROWS_SETTING: "16"}
-    with session_settings(spark, limits):
+    with session_settings(spark, NOTHING_FITS):
         yield
 
 

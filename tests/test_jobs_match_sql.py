@@ -6,7 +6,7 @@ from importlib.util import find_spec
 import pytest
 
 from tastemill.jobs.catalog import all_jobs
-from tests.helpers import assert_same_rows, physical_plan, query
+from tests.helpers import NOTHING_FITS, assert_same_rows, physical_plan, query, side_by_side
 
 JOBS = all_jobs()
 STATEMENTS = {
@@ -15,26 +15,28 @@ STATEMENTS = {
     if find_spec(f"{job.__module__}_sql")
     and (statement := getattr(import_module(f"{job.__module__}_sql"), name.upper(), None))
 }
+INPUTS = ["sample tables", "odd rows without broadcasts", "empty tables"]
 
 
-def check(spark, name, folder):
-    result = JOBS[name](spark, folder)
-    plan = physical_plan(result)
-    for costly in ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython"):
-        assert costly not in plan
-    assert_same_rows(result, query(folder, STATEMENTS[name]))
-
-
-@pytest.mark.parametrize("name", STATEMENTS)
-def test_on_the_sample_tables(spark, small_dir, name):
-    check(spark, name, small_dir)
+@pytest.fixture(scope="module")
+def outcomes(request, spark, small_dir, odd_dir, empty_dir):
+    cramped = spark.newSession()
+    for key, value in NOTHING_FITS.items():
+        cramped.conf.set(key, value)
+    setups = dict(zip(INPUTS, [(spark, small_dir), (cramped, odd_dir), (spark, empty_dir)]))
 
+    def run(name, inputs):
+        session, folder = setups[inputs]
+        result = JOBS[name](session, folder)
+        return physical_plan(result), result.toArrow(), query(folder, STATEMENTS[name])
 
-@pytest.mark.parametrize("name", STATEMENTS)
-def test_on_odd_rows_without_broadcasts(spark, odd_dir, nothing_fits, name):
-    check(spark, name, odd_dir)
+    yield from side_by_side(request, run)
 
 
+@pytest.mark.parametrize("inputs", INPUTS)
 @pytest.mark.parametrize("name", STATEMENTS)
-def test_on_empty_tables(spark, empty_dir, name):
-    check(spark, name, empty_dir)
+def test_job_matches_its_statement(outcomes, name, inputs):
+    plan, found, expected = outcomes(name=name, inputs=inputs)
+    assert_same_rows(found, expected)
+    for costly in ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython"):
+        assert costly not in plan

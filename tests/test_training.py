@@ -89,6 +89,13 @@ def test_each_type_learns_planted_tastes_and_survives_storage(spark, planted, tm
     assert_same_rows(EmbeddingModel.restore(store, trial).transform(planted), scored)
 
 
+def test_many_small_blocks_learn_planted_tastes_too(planted):
+    run = RunParams("hybrid", embedding_size=16, batch_size=8, epochs=14)
+    model = EmbeddingTrainer(run, SCALER, max_block_rows=2000).fit(planted)
+    held_out = model.transform(planted.filter("role = 'holdout'")).toPandas()
+    assert area_under_roc(held_out.label, held_out.score) > 0.95
+
+
 def test_resuming_repeats_no_epoch_and_changes_nothing(planted, tmp_path):
     EmbeddingTrainer(replace(SMALL_RUN, epochs=2), state_folder=str(tmp_path)).fit(planted)
     # As if the job had been stopped while it wrote its second epoch.
