@@ -51,17 +51,21 @@ class DenseHead:
         return _ordered_product(vectors, self._right_kernel)
 
     def grid(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        """As max(x + o, 0) is max(x, -o) + o, the left part and the biases are added only once."""
+        offsets, steps = left, []
+        for kernel, bias in self._later_layers:
+            steps.append((np.ascontiguousarray(kernel.T), -offsets[:, :, None]))
+            offsets = offsets @ kernel + bias
         scores = np.empty((len(left), len(right)))
         for start in range(0, len(right), _PAIRS_PER_PASS):
             columns = slice(start, start + _PAIRS_PER_PASS)
             right_units = np.ascontiguousarray(right[columns].T)
-            for row, left_units in enumerate(left[:, :, None]):
-                units = right_units + left_units
-                for kernel, bias in self._later_layers:
-                    units = kernel.T @ np.maximum(units, 0, out=units)
-                    units += bias[:, None]
+            for row in range(len(left)):
+                units = right_units
+                for kernel, floors in steps:
+                    units = np.dot(kernel, np.maximum(units, floors[row]))
                 scores[row, columns] = units[0]
-        return scores
+        return np.add(scores, offsets, out=scores)
 
     def pairs(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         units = left + right

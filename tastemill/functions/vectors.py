@@ -7,17 +7,7 @@ from collections.abc import Iterable, Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tastemill.functions.arrow import from_bytes, to_bytes, to_lists, to_matrix
-
-
-def total(vector: Column | str) -> Column:
-    """The sum of a vector's entries."""
-    return F.aggregate(vector, F.lit(0.0), lambda so_far, entry: so_far + entry)
-
-
-def dot(left: Column | str, right: Column | str) -> Column:
-    """The dot product of two vectors of equal size."""
-    return total(F.zip_with(left, right, lambda a, b: a.cast("double") * b))
+from tastemill.functions.arrow import from_bytes, to_bytes, to_lists, to_matrix, to_unit_matrix
 
 
 def length(vector: Column | str) -> Column:
@@ -26,9 +16,8 @@ def length(vector: Column | str) -> Column:
 
 
 def unit(vector: Column | str) -> Column:
-    """The vector scaled to length 1; all entries are null for a vector of zeros."""
-    lengths = F.array_repeat(length(vector), F.size(vector))
-    return F.zip_with(vector, lengths, lambda entry, divisor: F.try_divide(entry, divisor))
+    """A non-zero vector scaled to length 1."""
+    return F.arrow_udf(lambda lists: to_lists(to_unit_matrix(lists)), "array<double>")(vector)
 
 
 def is_nonzero(vector: Column | str) -> Column:

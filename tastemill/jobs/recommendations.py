@@ -10,42 +10,40 @@ from tastemill.functions.scores import predicted_class
 from tastemill.models.model import EmbeddingModel
 from tastemill.models.recommend import RANKED_COLUMNS, as_rows, recommend, recommend_approximately
 from tastemill.operators.features import PAIR, attach_counts, attach_titles, label_ratings
-from tastemill.operators.joins import lookup
+from tastemill.operators.joins import common_rows, lookup, sized
 from tastemill.operators.ranking_metrics import list_quality
 from tastemill.operators.splits import in_last_days
 from tastemill.plans import serving
 from tastemill.sources.delimited import parse_rating_lines
 from tastemill.sources.runs import RunStore
 from tastemill.sources.storage import new_folder, stage, write_table
-from tastemill.sources.tables import read_table
+from tastemill.sources.tables import read_table, small_frame
+
+_SCORED_PAIRS = (
+    "model_type string, user_id bigint, item_id bigint, known boolean, activity double, "
+    "score double, predicted int"
+)
 
 
 def score_pairs_dot(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every rated pair scored and classified by the best dot model."""
-    return _score_pairs(spark, data_dir, "dot")
+    return _score_pairs(spark, data_dir, "dot").drop("model_type", "activity")
 
 
 def score_pairs_dense(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every rated pair scored and classified by the best concatenated and the best deep model."""
-    concatenated, deep = (
-        _score_pairs(spark, data_dir, kind).select(F.lit(kind).alias("model_type"), "*")
-        for kind in ("concatenated", "deep")
-    )
-    return concatenated.union(deep)
+    return _score_pairs(spark, data_dir, "concatenated", "deep").drop("activity")
 
 
 def score_pairs_hybrid(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every rated pair scored by the best hybrid model, given the user's scaled rating count."""
-    scored = _score_pairs(spark, data_dir, "hybrid")
-    activity = F.col("user_count_scaled") if "user_count" in scored.columns else F.lit(None)
-    activity = activity.cast("double").alias("activity")
-    return scored.select(*PAIR, "known", activity, "score", "predicted")
+    return _score_pairs(spark, data_dir, "hybrid").drop("model_type")
 
 
 def recommend_dot(spark: SparkSession, data_dir: str, n: int = TOP_K) -> DataFrame:
     """Each user's ten best unseen items under the best dot model, with titles."""
     ranked = recommend(*_model_and_ratings(spark, data_dir, "dot"), n)
-    titled = attach_titles(ranked, read_table(spark, data_dir, "movies"))
+    titled = attach_titles(ranked, read_table(spark, data_dir, "movies"), costly=True)
     return titled.select(*RANKED_COLUMNS, "title")
 
 
@@ -116,10 +114,10 @@ def backtest_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
     for entity, factors in model.factors.items():
         liked = lookup(liked, factors.select(f"{entity}_id"), f"{entity}_id", "left_semi")
     liked = stage(liked.distinct())
-    rated_before = earlier.join(liked, PAIR, "left_semi").distinct()
-    relevant = stage(liked.join(rated_before, PAIR, "left_anti"))
-    users = relevant.select("user_id").distinct()
-    return list_quality(recommend(model.for_ids("user", users), earlier), relevant)
+    relevant = stage(liked.join(common_rows(earlier, liked), PAIR, "left_anti"))
+    users = sized(relevant.select("user_id").distinct())
+    seen = lookup(earlier, users, "user_id", "left_semi")
+    return list_quality(recommend(model.for_ids("user", users), seen), relevant)
 
 
 def _model_and_ratings(
@@ -129,13 +127,17 @@ def _model_and_ratings(
     return EmbeddingModel.restore(store, store.best(model_type), ratings), ratings
 
 
-def _score_pairs(spark: SparkSession, data_dir: str, model_type: str) -> DataFrame:
-    """The distinct rated pairs with ``known, score, predicted``; none without such a run."""
+def _score_pairs(spark: SparkSession, data_dir: str, *model_types: str) -> DataFrame:
+    """The distinct rated pairs, scored by the best run of each type that has one."""
     store, ratings = RunStore(spark, data_dir), read_table(spark, data_dir, "ratings")
-    trial = store.best(model_type)
-    model = EmbeddingModel.restore(store, trial, ratings)
-    pairs = ratings.select(PAIR).filter(F.lit(trial is not None)).distinct()
-    if model.scaler:
-        entities = [column.removesuffix("_count") for column in model.scaler.columns]
-        pairs = attach_counts(pairs, ratings, entities, model.scaler)
-    return model.raw_scores(pairs).withColumn("predicted", predicted_class())
+    pairs, result = sized(ratings.select(PAIR).distinct()), small_frame(spark, _SCORED_PAIRS)
+    for trial in filter(None, map(store.best, model_types)):
+        model = EmbeddingModel.restore(store, trial, ratings)
+        scored = (
+            model.chances(model.with_counts(pairs, ratings))
+            .withColumn("model_type", F.lit(trial.params.model_type))
+            .withColumn("predicted", predicted_class())
+            .withColumnRenamed("user_count_scaled", "activity")
+        )
+        result = result.unionByName(scored, allowMissingColumns=True).select(result.columns)
+    return result

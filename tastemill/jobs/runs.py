@@ -17,7 +17,7 @@ from tastemill.sources.tables import read_table, small_frame
 def archive_runs(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Archive every run in folders of its own, refresh the best one, and list what is stored."""
     source = RunStore(spark, data_dir)
-    archive = RunStore(spark, f"{out_dir or new_folder(spark, 'archive')}/runs")
+    archive = RunStore(spark, out_dir or new_folder(spark, "archive"))
     archive.copy_from(source)
     if best := source.best():
         archive.save(best, source.artifacts(best))
@@ -30,7 +30,7 @@ def load_best_run(spark: SparkSession, data_dir: str, out_dir: str | None = None
     best = store.best()
     if best is None:
         return store.log().drop("objective").join(store.table("predictions"), "run_id").limit(0)
-    published = RunStore(spark, f"{out_dir or new_folder(spark, 'best-run')}/runs")
+    published = RunStore(spark, out_dir or new_folder(spark, "best-run"))
     published.write_best_params(best.params)
     params = published.read_best_params()
     trial = store.find(params)

@@ -16,6 +16,7 @@ from tastemill.functions.heads import Layer
 from tastemill.functions.scores import logistic
 from tastemill.functions.vectors import packed
 from tastemill.models.network import Network, raw_outputs
+from tastemill.operators.features import attach_counts
 from tastemill.operators.joins import lookup
 from tastemill.operators.scaling import QuantileScalerModel, rating_count_knots
 from tastemill.sources.runs import RunStore, Trial
@@ -27,7 +28,7 @@ class EmbeddingModel(Model):
 
     ``factors`` maps 'user' and 'item' to a table of ``<entity>_id, vec``. A hybrid model also
     has the ``scaler`` of its count features, and needs those columns, raw or already scaled, on
-    the rows it scores.
+    the rows it scores. Without ``log_odds``, the raw output already is the chance of a like.
     """
 
     def __init__(
@@ -37,6 +38,7 @@ class EmbeddingModel(Model):
         layers: Sequence[Layer] = (),
         scaler: QuantileScalerModel | None = None,
         history: DataFrame | None = None,
+        log_odds: bool = True,
     ):
         super().__init__()
         found = [(np.shape(kernel), np.shape(bias)) for kernel, bias in layers]
@@ -47,6 +49,7 @@ class EmbeddingModel(Model):
         self.layers = [(np.array(kernel, float), np.array(bias, float)) for kernel, bias in layers]
         self.scaler = scaler
         self.history = history
+        self.log_odds = log_odds
 
     @classmethod
     def restore(
@@ -75,7 +78,7 @@ class EmbeddingModel(Model):
             entity: store.artifact(f"{entity}_factors", trial).withColumn("vec", checked)
             for entity in ENTITIES
         }
-        return cls(network, factors, layers, scaler)
+        return cls(network, factors, layers, scaler, log_odds=bool(trial and trial.log_odds))
 
     def artifacts(self) -> dict[str, DataFrame]:
         """The tables that ``RunStore.save`` needs for ``restore`` to work, and the history."""
@@ -96,8 +99,15 @@ class EmbeddingModel(Model):
         key, how = f"{entity}_id", "left" if keep_unknown else "inner"
         zeros = F.array_repeat(F.lit(0).cast("float"), self.network.embedding_size)
         chosen = ids.select(key).join(self.factors[entity], key, how)
-        factors = {**self.factors, entity: chosen.withColumn("vec", F.coalesce("vec", zeros))}
-        return EmbeddingModel(self.network, factors, self.layers, self.scaler, self.history)
+        model = self.copy()
+        model.factors = {**self.factors, entity: chosen.withColumn("vec", F.coalesce("vec", zeros))}
+        return model
+
+    def with_counts(self, pairs: DataFrame, ratings: DataFrame) -> DataFrame:
+        """Add the rating counts that this model reads, if any, as found in ``ratings``."""
+        counts = self.scaler.columns if self.scaler else []
+        entities = [entity for entity in ENTITIES if f"{entity}_count" in counts]
+        return attach_counts(pairs, ratings, entities, self.scaler)
 
     def raw_scores(self, pairs: DataFrame) -> DataFrame:
         """Add the unsquashed output as ``score``, and ``known``: whether both ids have vectors."""
@@ -108,15 +118,19 @@ class EmbeddingModel(Model):
         known = F.isnotnull("_user") & F.isnotnull("_item")
         return rows.select(*pairs.columns, known.alias("known"), self._output().alias("score"))
 
+    def chances(self, pairs: DataFrame) -> DataFrame:
+        """Like ``raw_scores``, with ``score`` as the chance that the user likes the item."""
+        scored = self.raw_scores(pairs)
+        return scored.withColumn("score", logistic(F.col("score"))) if self.log_odds else scored
+
     def required_scaler(self) -> QuantileScalerModel | None:
         """The scaler, which a model with count features cannot score without."""
         require(bool(self.scaler) == bool(self.network.n_meta), "the hybrid model has no scaler")
         return self.scaler
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
-        """Add ``score``, the estimated chance that the user likes the item, as a float."""
-        chance = logistic(F.col("score")).cast("float")
-        return self.raw_scores(dataset).drop("known").withColumn("score", chance)
+        """Add just the ``score`` of ``chances``, as the float that predictions are stored as."""
+        return self.chances(dataset).drop("known").withColumn("score", F.expr("float(score)"))
 
     def _output(self) -> Column:
         network, layers = self.network, self.layers

@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from tastemill.functions.arrow import to_array
 from tastemill.operators.joins import lookup
+from tastemill.session import parallelism
 from tastemill.sources.storage import stage
 
 BLOCK_ROWS_SETTING = "spark.tastemill.blockRows"
@@ -41,10 +42,12 @@ class Blocks:
     capacity: int
 
     @classmethod
-    def by_hash(cls, table: DataFrame, key: str, capacity: int | None = None) -> Blocks:
+    def by_hash(
+        cls, table: DataFrame, key: str, capacity: int | None = None, n_rows: int | None = None
+    ) -> Blocks:
         """Cut a table evenly by its unique ``key``. Narrow rows allow a larger ``capacity``."""
         capacity = capacity or block_rows(table.sparkSession)
-        count = max(1, math.ceil(table.count() / capacity))
+        count = max(1, math.ceil((n_rows or table.count()) / capacity))
         return cls(table.withColumn("block", hash_bucket(count, key)), count, capacity)
 
     def address_all(self, rows: DataFrame) -> DataFrame:
@@ -71,8 +74,8 @@ class Blocks:
         return self.table.sparkSession.sparkContext.broadcast(self.table.toArrow())
 
     def _apply_shuffled(self, rows: DataFrame, key: str, kernel: Kernel, schema: str) -> DataFrame:
-        """Give each block as many copies as its rows need, so a popular block is no bottleneck."""
-        n_copies = F.ceil(F.count("*") / self.capacity).cast("int").alias("_copies")
+        """Copy a block for every half ``capacity`` of rows, so a popular one is no bottleneck."""
+        n_copies = F.ceil(F.count("*") * 2 / self.capacity).cast("int").alias("_copies")
         demand = stage(rows.groupBy("block").agg(n_copies))
         own_copy = hash_bucket(F.col("_copies"), key)
         spread = lookup(rows, demand, "block").select(*rows.columns, own_copy.alias("_copy"))
@@ -85,8 +88,9 @@ class Blocks:
             found = list(kernel(block, batches)) if block.num_rows else []
             return pa.Table.from_batches(found) if found else pa.table({})
 
-        tiles = copies.groupBy("block", "_copy").cogroup(spread.groupBy("block", "_copy"))
-        return tiles.applyInArrow(run, schema)
+        tile, n_tasks = ["block", "_copy"], parallelism(rows.sparkSession)
+        copies, spread = (side.repartition(n_tasks, *tile) for side in (copies, spread))
+        return copies.groupBy(tile).cogroup(spread.groupBy(tile)).applyInArrow(run, schema)
 
 
 def hash_bucket(count: Column | int, *key: Column | str) -> Column:

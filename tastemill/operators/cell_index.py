@@ -100,10 +100,11 @@ def approximate_matches(
     addressed = addressed.withColumn("block", F.explode(blocks_of_probes))
     found = stage(matcher.in_blocks(addressed, blocks, hidden))
 
-    short = stage(queries.join(found.filter(F.col("rank") == matcher.k), "query_id", "left_anti"))
+    full = found.filter(F.col("rank") == matcher.k)
+    short = stage(queries.select("query_id").join(full, "query_id", "left_anti"))
     if short.isEmpty():
         return found
-    completed = _exact_for(matcher, short, blocks, hidden)
+    completed = _exact_for(matcher, queries.join(short, "query_id"), blocks, hidden)
     return found.join(short, "query_id", "left_anti").unionByName(completed)
 
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -11,6 +12,7 @@ from tastemill.config import ENTITIES, LIKE_THRESHOLD
 from tastemill.functions.ratings import event_date, like_label, stars, tag_set
 from tastemill.operators.joins import lookup, sized
 from tastemill.operators.scaling import QuantileScalerModel
+from tastemill.session import concurrently
 
 PAIR = ["user_id", "item_id"]
 
@@ -38,8 +40,8 @@ def attach_counts(
 
     A ``scaler`` adds their scaled values too, worked out once per id instead of once per row.
     """
-    for entity in entities:
-        counts = sized(rating_counts(ratings, entity))
+    tables = [partial(sized, rating_counts(ratings, entity)) for entity in entities]
+    for entity, counts in zip(entities, concurrently(rows.sparkSession, *tables)):
         if scaler:
             counts = scaler.only(f"{entity}_count").transform(counts)
         rows = lookup(rows, counts, f"{entity}_id").fillna(0, counts.columns[1:])
@@ -47,10 +49,14 @@ def attach_counts(
 
 
 def attach_titles(
-    rows: DataFrame, movies: DataFrame, key: str = "item_id", title: str = "title"
+    rows: DataFrame,
+    movies: DataFrame,
+    key: str = "item_id",
+    title: str = "title",
+    costly: bool = False,
 ) -> DataFrame:
     """Add the title of the item in column ``key``; null for items outside the catalogue."""
-    return lookup(rows, movies.select("item_id", "title").toDF(key, title), key)
+    return lookup(rows, movies.select("item_id", "title").toDF(key, title), key, costly=costly)
 
 
 def attach_features(rows: DataFrame, ratings: DataFrame, movies: DataFrame) -> DataFrame:

@@ -28,15 +28,19 @@ def sized(table: DataFrame) -> DataFrame:
     return table if fits_broadcast(table) else stage(table)
 
 
-def lookup(rows: DataFrame, table: DataFrame, key: str, how: str = "left") -> DataFrame:
+def lookup(
+    rows: DataFrame, table: DataFrame, key: str, how: str = "left", costly: bool = False
+) -> DataFrame:
     """Join ``rows`` to ``table`` on ``key`` without sending a hot key's rows to one task.
 
     A small table is broadcast. Otherwise the rows of hot keys stay where they are and receive
-    their few table rows by broadcast, and only the other rows are shuffled. ``how`` is any join
-    that keeps no unmatched rows of ``table``.
+    their few table rows by broadcast, and only the other rows are shuffled. That reads the rows
+    up to three times, so ``costly`` ones are staged first. ``how`` is any join that keeps no
+    unmatched rows of ``table``.
     """
     if fits_broadcast(table):
         return rows.join(F.broadcast(table), key, how)
+    rows = stage(rows) if costly else rows
     keys = hot_keys(rows, key)
     if not keys:
         return rows.join(table, key, how)
@@ -45,6 +49,14 @@ def lookup(rows: DataFrame, table: DataFrame, key: str, how: str = "left") -> Da
     return rows.filter(~is_hot).join(table, key, how).unionByName(hot)
 
 
+def common_rows(rows: DataFrame, table: DataFrame) -> DataFrame:
+    """The distinct rows of ``table`` that occur in ``rows``, which may hold very many copies."""
+    keys = table.columns
+    if fits_broadcast(table):
+        return rows.select(keys).join(F.broadcast(table), keys, "left_semi").distinct()
+    return rows.select(keys).distinct().join(table, keys, "left_semi")
+
+
 def hot_keys(rows: DataFrame, key: str) -> list:
     """The hot keys, judged from a sample. It decides where rows go, never which rows stay."""
     counts = rows.select(key).dropna().sample(_PROBE_FRACTION, seed=0).rollup(key).count()

@@ -22,7 +22,7 @@ from tastemill.operators.features import PAIR, attach_tags, class_counts
 from tastemill.operators.joins import lookup
 from tastemill.operators.ordering import BucketedOrder
 from tastemill.operators.sampling import ObservedTimes, sample_exact
-from tastemill.session import concurrently
+from tastemill.session import concurrently, parallelism
 from tastemill.sources.storage import stage
 
 # Which rows shape a user's profile. Rows of ``also_seen`` have no label.
@@ -34,7 +34,7 @@ _IN_PROFILE = {
 _PROFILED = "user_id bigint, block int, n_rows bigint, seen array<bigint>, profile array<string>"
 _COUNTED = f"{_PROFILED}, n_unseen bigint, n_eligible bigint"
 _PICKED = "user_id bigint, draw_no int, item_id bigint, fallback boolean"
-_ORDER_BUCKET_BITS = 14
+_ORDER_BUCKET_BITS = 12
 
 
 class PoolTooSmall(ValueError):
@@ -162,7 +162,9 @@ class NegativePool:
         )
 
     def _pick(self, users: DataFrame) -> DataFrame:
-        requests = users.filter("quota > 0 AND choices_here > 0")
+        # A few small rows turn into many picks, so their size is no guide to the number of tasks.
+        n_tasks = parallelism(users.sparkSession)
+        requests = users.filter("quota > 0 AND choices_here > 0").repartition(n_tasks, "user_id")
         kernel = partial(eligibility.pick_items, self._seed)
         return self._items.apply(requests, "user_id", kernel, _PICKED)
 

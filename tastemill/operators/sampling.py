@@ -101,9 +101,14 @@ class ObservedTimes:
 
     def __init__(self, observed: DataFrame):
         times = stage(observed.groupBy("epoch_s").agg(F.count("*").alias("n")))
-        capacity = _TIMES_PER_VECTOR * block_rows(observed.sparkSession)
-        self._blocks = Blocks.by_hash(times, "epoch_s", capacity)
-        sizes = dict(self._blocks.table.groupBy("block").agg(F.sum("n")).collect())
+        n_times, n_rows = times.selectExpr("count(*)", "nvl(sum(n), 0)").first()
+        capacity, sizes = _TIMES_PER_VECTOR * block_rows(observed.sparkSession), {0: n_rows}
+        if n_times > capacity:
+            # Beyond a broadcast, smaller blocks cost nothing extra and keep more tasks busy.
+            capacity //= 8
+        self._blocks = Blocks.by_hash(times, "epoch_s", capacity, n_times)
+        if self._blocks.count > 1:
+            sizes = dict(self._blocks.table.groupBy("block").agg(F.sum("n")).collect())
         self._starts = np.cumsum([0, *[sizes.get(n, 0) for n in range(self._blocks.count)]])
 
     def assign(self, rows: DataFrame, seed: int = SEED) -> DataFrame:

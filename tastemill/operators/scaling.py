@@ -86,16 +86,17 @@ class QuantileScalerModel(Model):
         """Load knots; ``columns`` names any that may have been fitted on no rows."""
         knots: dict[str, list[float]] = {column: [] for column in columns}
         for feature, _, value in sorted(table.select("feature", "knot", "value").collect()):
-            knots.setdefault(feature, []).append(value)
+            knots.setdefault(feature, []).extend([] if value is None else [value])
         return cls(knots)
 
     def to_table(self, spark: SparkSession) -> DataFrame:
-        """The knots as ``feature, knot, level, value``."""
+        """The knots as ``feature, knot, level, value``; a row of nulls for a column without any."""
         rows = [
             (column, knot, knot / max(1, len(values) - 1), value)
             for column, values in self.knots.items()
             for knot, value in enumerate(values)
         ]
+        rows += [(column, None, None, None) for column in self.knots if not len(self.knots[column])]
         return small_frame(spark, KNOTS_SCHEMA, rows)
 
     def _transform(self, dataset: DataFrame) -> DataFrame:

@@ -75,12 +75,11 @@ def cut_roles(shuffled: Shuffled, test_size: float, validation_split: float) ->
 
 def _mark(train: DataFrame, test: DataFrame, required: list[str]) -> DataFrame:
     """Label both sides; a test row is cold unless each required id occurs in ``train``."""
-    test = test.withColumn("split", F.lit("test"))
-    for key in required:
-        test = flag_members(test, train, key, "_known")
-        test = test.withColumn("split", F.when(test["_known"], test["split"]).otherwise("cold"))
-        test = test.drop("_known")
-    return train.withColumn("split", F.lit("train")).unionByName(test)
+    flags = [f"_known_{key}" for key in required]
+    for key, flag in zip(required, flags):
+        test = flag_members(test, train, key, flag)
+    test = test.withColumn("split", F.expr(f"if({' AND '.join(flags)}, 'test', 'cold')"))
+    return train.withColumn("split", F.lit("train")).unionByName(test.drop(*flags))
 
 
 def _exact(share: float) -> Fraction:

@@ -42,8 +42,8 @@ def train_run(
 
     Every epoch is kept in the store's folder, so after a stop the same call trains only the rest.
     """
-    trainer = EmbeddingTrainer(params, scaler, state_folder=f"{store.folder}/training", seed=seed)
-    model = trainer.fit(rows)
+    state_folder = f"{store.folder}/training/run-{run_id}"
+    model = EmbeddingTrainer(params, scaler, state_folder=state_folder, seed=seed).fit(rows)
     predictions = stage(model.transform(held_out).select(*PAIR, "label", "score"))
     accuracy = loss_and_accuracy(predictions).first().accuracy
     trial = Trial(run_id, params, None if accuracy is None else -accuracy)

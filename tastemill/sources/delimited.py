@@ -6,10 +6,12 @@ signed or non-ASCII numbers and lose the original bytes of a bad line.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tastemill.sources.storage import exists, table_path
+from tastemill.sources.storage import exists, stage, table_path
 from tastemill.sources.tables import conform
 
 SEPARATOR = "::"
@@ -30,12 +32,12 @@ def parse_rating_lines(lines: DataFrame) -> DataFrame:
     """Add ``valid`` and the typed fields of ``line_text``, which are null on invalid lines."""
     grammar = _whole_line(*[pattern for pattern, _ in _RATING_FIELDS])
     checked = lines.withColumn("valid", F.col("line_text").rlike(grammar))
-    split = checked.withColumn("_fields", F.when(F.col("valid"), F.split("line_text", SEPARATOR)))
-    typed = {
-        name: F.trim(F.get("_fields", place)).try_cast(kind)
-        for place, (name, (_, kind)) in enumerate(zip(RATING_COLUMNS, _RATING_FIELDS))
-    }
-    return split.withColumns(typed).drop("_fields")
+    typed = {}
+    for place, (name, (_, kind)) in enumerate(zip(RATING_COLUMNS, _RATING_FIELDS)):
+        # A valid line has colons only in its separators. Counting them is far faster than split.
+        field = F.substring_index(F.substring_index("line_text", ":", 2 * place + 1), ":", -1)
+        typed[name] = F.when(checked["valid"], F.trim(field).try_cast(kind))
+    return checked.withColumns(typed)
 
 
 def parse_movie_lines(lines: DataFrame) -> DataFrame:
@@ -73,12 +75,15 @@ def read_movies(spark: SparkSession, path: str, skip_malformed: bool = False) ->
 
 
 def read_inputs(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
-    """The ratings and the catalogue of a folder, each from ``<name>.parquet`` or ``<name>.dat``."""
+    """The ratings and the catalogue of a folder, each from ``<name>.parquet`` or ``<name>.dat``.
+
+    Text is parsed once, here, because later steps scan their input several times.
+    """
 
-    def read(name: str, read_text) -> DataFrame:
+    def read(name: str, read_text: Callable[[SparkSession, str], DataFrame]) -> DataFrame:
         if exists(spark, table_path(folder, name)):
             return conform(spark.read.parquet(table_path(folder, name)), name)
-        return read_text(spark, f"{folder}/{name}.dat")
+        return stage(read_text(spark, f"{folder}/{name}.dat"))
 
     return read("ratings", read_ratings), read("movies", read_movies)
 

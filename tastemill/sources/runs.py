@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
-from dataclasses import asdict, dataclass
+from dataclasses import asdict, astuple, dataclass
 from functools import partial
 
 from pyspark.sql import DataFrame, Row, SparkSession
@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tastemill.config import FRACTION_PARAMS, WHOLE_PARAMS, RunParams, require
 from tastemill.session import concurrently
-from tastemill.sources.storage import exists, table_path, write_json
+from tastemill.sources.storage import exists, holds_files, table_path, write_json
 from tastemill.sources.tables import SCHEMAS, conform, read_table, small_frame
 
 ARTIFACTS = (
@@ -32,22 +32,28 @@ _PARAMS_SCHEMA = (
 
 @dataclass(frozen=True)
 class Trial:
-    """One row of the trial log. A lower objective is better; a failed run has none."""
+    """One row of the trial log. A lower objective is better; a failed run has none.
+
+    ``log_odds`` says that the model's output is the log-odds of a like, as it is for all runs
+    trained here. In a log without that column, the output itself is read as the chance.
+    """
 
     run_id: int
     params: RunParams
     objective: float | None = None
+    log_odds: bool = True
 
     @classmethod
     def from_row(cls, row: Row) -> Trial:
-        return cls(row.run_id, RunParams.from_logged(row.asDict()), row.objective)
+        params = RunParams.from_logged(row.asDict())
+        return cls(row.run_id, params, row.objective, bool(row.log_odds))
 
 
 class RunStore:
     """A folder with the table ``trials`` and one table per kind of artifact.
 
     What the store writes is partitioned by ``run_id``, so one run is replaced or loaded without
-    touching the others. It also reads folders that hold the same tables as flat files.
+    touching the others. Folders that hold the same tables as flat files can only be read.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
@@ -82,6 +88,10 @@ class RunStore:
         require(len(rows) <= MAX_TRIALS, f"the log holds more than {MAX_TRIALS} trials")
         return [Trial.from_row(row) for row in rows]
 
+    def next_run_id(self) -> int:
+        """The id after the largest in the log."""
+        return max((trial.run_id for trial in self.trials()), default=0) + 1
+
     def best(self, model_type: str | None = None) -> Trial | None:
         """The run with the lowest objective, the earliest on ties, optionally of one type."""
         trials = self.table("trials").filter("objective IS NOT NULL")
@@ -96,14 +106,15 @@ class RunStore:
         for name in ("model_type", *WHOLE_PARAMS):
             trials = trials.filter(F.col(name) == getattr(params, name))
         gap = F.greatest(*[F.abs(F.col(name) - getattr(params, name)) for name in FRACTION_PARAMS])
-        row = trials.filter(gap < 0.0051).orderBy(gap, F.asc_nulls_last("objective"), "run_id")
-        found = row.first()
+        close = trials.filter(F.round(gap, 9) <= 0.005)
+        found = close.orderBy(gap, F.asc_nulls_last("objective"), "run_id").first()
         if found is None:
             raise LookupError(f"no run in {self.folder} has the parameters {params}")
         return Trial.from_row(found)
 
     def save(self, trial: Trial, artifacts: Mapping[str, DataFrame]) -> None:
         """Store or replace one run. The log is written last, so a logged run is complete."""
+        self._require_writable()
         stale = {
             name: self.artifact(name, None)
             for name in ARTIFACTS
@@ -111,13 +122,17 @@ class RunStore:
         }
         writes = [partial(self._write, trial, *entry) for entry in {**artifacts, **stale}.items()]
         concurrently(self.spark, *writes)
-        logged = {**asdict(trial.params), "objective": trial.objective}
-        row = small_frame(self.spark, f"{_PARAMS_SCHEMA}, objective double", [logged.values()])
-        self._write(trial, "trials", row)
+        row = (*astuple(trial.params), trial.objective, trial.log_odds)
+        schema = f"{_PARAMS_SCHEMA}, objective double, log_odds boolean"
+        self._write(trial, "trials", small_frame(self.spark, schema, [row]))
 
     def copy_from(self, source: RunStore, with_artifacts: bool = True) -> None:
         """Take over the runs of another store that this one lacks, in one pass per table."""
-        is_new = ~F.col("run_id").isin([trial.run_id for trial in self.trials()])
+        known = {trial.run_id for trial in self.trials()}
+        if known.issuperset(trial.run_id for trial in source.trials()):
+            return
+        self._require_writable()
+        is_new = ~F.col("run_id").isin(sorted(known))
 
         def copy(name: str) -> None:
             writer = source.table(name).filter(is_new).write.partitionBy("run_id")
@@ -138,6 +153,12 @@ class RunStore:
         row = reader.json(f"{self.folder}/best_params.json").first()
         return RunParams.from_logged(row.asDict())
 
+    def _require_writable(self) -> None:
+        """Folders of runs added beside flat files would hide those from every reader."""
+        for name in ("trials", *ARTIFACTS):
+            path = table_path(self.folder, name)
+            require(not holds_files(self.spark, path), f"{path} is flat; copy it to a new store")
+
     def _kept_artifacts(self) -> list[str]:
         return [name for name in ARTIFACTS if exists(self.spark, table_path(self.folder, name))]
 

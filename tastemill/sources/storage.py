@@ -77,6 +77,13 @@ def exists(spark: SparkSession, path: str) -> bool:
     return files.exists(location)
 
 
+def holds_files(spark: SparkSession, path: str) -> bool:
+    """Whether the path is a data file, or a folder with data files directly in it."""
+    files, location = _locate(spark, path)
+    entries = files.listStatus(location) if files.exists(location) else []
+    return any(entry.isFile() and entry.getPath().getName()[0] not in "._" for entry in entries)
+
+
 def write_json(spark: SparkSession, path: str, value: Any) -> None:
     """Write one small JSON document on one line."""
     files, location = _locate(spark, path)

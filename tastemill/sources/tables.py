@@ -19,7 +19,8 @@ SCHEMAS = {
     "movie_lines": "line_id bigint, line_bytes binary",
     "trials": (
         "run_id bigint, model_type string, embedding_size double, epochs double, "
-        "batch_size double, test_size double, validation_split double, objective double"
+        "batch_size double, test_size double, validation_split double, objective double, "
+        "log_odds boolean"
     ),
     "predictions": "run_id bigint, user_id bigint, item_id bigint, label int, score float",
     "user_factors": "run_id bigint, user_id bigint, vec array<float>",

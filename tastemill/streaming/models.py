@@ -19,7 +19,7 @@ from tastemill.streaming.live_table import LiveTable, start
 def follow_daily_quality(
     ratings: DataFrame, model: EmbeddingModel, folder: str, every: str | None = None
 ) -> LiveTable:
-    """The confusion matrix of the model's raw output per UTC date, to notice it going stale.
+    """The model's confusion matrix per UTC date, to notice it going stale.
 
     Rows whose user or item has no vector count as ``n_unknown``. Each batch adds its counts to
     the stored ones under its own batch id, so a replayed batch is not added twice.
@@ -30,7 +30,7 @@ def follow_daily_quality(
     table = KeyedTable(ratings.sparkSession, f"{folder}/daily_quality", schema, ["event_date"])
 
     def add(batch: DataFrame, batch_id: int) -> None:
-        scored = model.raw_scores(label_ratings(batch).filter(F.isnotnull("epoch_s")))
+        scored = model.chances(label_ratings(batch).filter(F.isnotnull("epoch_s")))
         arrived = (
             scored.withColumn("score", F.when(F.col("known"), F.col("score")))
             .groupBy(event_date().alias("event_date"))

@@ -1,9 +1,10 @@
 import json
+import shutil
 
 import pytest
 
 from tastemill.config import RunParams
-from tastemill.jobs import ingest, recommendations, runs
+from tastemill.jobs import ingest, recommendations, runs, training
 from tastemill.models.model import EmbeddingModel
 from tastemill.plans.audit import check_models
 from tastemill.sources.delimited import read_inputs, read_ratings
@@ -104,6 +105,20 @@ def test_saving_a_run_again_replaces_it_and_no_other(spark, odd_dir, tmp_path):
     assert sorted(tmp_path.glob("*/run_id=4/*")) == others
 
 
+def test_flat_tables_are_never_written_to(spark, odd_dir):
+    store = RunStore(spark, odd_dir)
+    with pytest.raises(ValueError, match="is flat"):
+        store.save(Trial(store.next_run_id(), RunParams("dot", 2, 8, 2)), {})
+
+
+def test_runs_trained_here_serve_the_other_jobs(spark, odd_dir, tmp_path):
+    shutil.copytree(f"{odd_dir}/ratings.parquet", tmp_path / "ratings.parquet")
+    trained = training.train_deep_model(spark, str(tmp_path), out_dir=str(tmp_path)).toPandas()
+    scored = recommendations.score_pairs_dense(spark, str(tmp_path)).toPandas()
+    both = trained.merge(scored, on=["user_id", "item_id"])
+    assert len(both) == len(trained) and list(both.score_x) == pytest.approx(list(both.score_y))
+
+
 @pytest.mark.parametrize(
     ("weights_of", "params", "complaint"),
     [

@@ -142,7 +142,7 @@ def test_warm_start_lowers_the_loss_and_leaves_other_vectors_alone(spark, odd_di
     assert after < before
     for entity in ("user", "item"):
         old = dict(zip(*vectors_of(odd_dir, entity, run_id=2)))
-        new = dict(zip(*vectors_of(tmp_path / "runs", entity, run_id=8)))
+        new = dict(zip(*vectors_of(tmp_path, entity, run_id=8)))
         trained = set(rows[f"{entity}_id"])
         assert new.keys() == old.keys() | trained
         assert all((new[id_] == old[id_]).all() for id_ in old.keys() - trained)
