@@ -14,7 +14,7 @@ from tastemill.config import ENTITIES, RunParams, require
 from tastemill.functions.arrow import from_bytes, to_matrix
 from tastemill.functions.heads import Layer
 from tastemill.functions.scores import logistic
-from tastemill.functions.vectors import packed
+from tastemill.functions.vectors import constant_array, packed
 from tastemill.models.network import Network, raw_outputs
 from tastemill.operators.features import attach_counts
 from tastemill.operators.joins import lookup
@@ -95,12 +95,18 @@ class EmbeddingModel(Model):
         return tables
 
     def for_ids(self, entity: str, ids: DataFrame, keep_unknown: bool = False) -> EmbeddingModel:
-        """The model for these distinct ids only; with ``keep_unknown``, even those it lacks."""
-        key, how = f"{entity}_id", "left" if keep_unknown else "inner"
-        zeros = F.array_repeat(F.lit(0).cast("float"), self.network.embedding_size)
-        chosen = ids.select(key).join(self.factors[entity], key, how)
+        """The model for these distinct users or items only.
+
+        With ``keep_unknown``, those it has no vector for take the mean of all its vectors.
+        """
+        key, factors = f"{entity}_id", self.factors[entity]
+        chosen = ids.select(key).join(factors, key, "left" if keep_unknown else "inner")
+        if keep_unknown:
+            means = dict(factors.select(F.posexplode("vec")).groupBy("pos").avg("col").collect())
+            mean = [means.get(place, 0.0) for place in range(self.network.embedding_size)]
+            chosen = chosen.withColumn("vec", F.coalesce("vec", constant_array(mean, "float")))
         model = self.copy()
-        model.factors = {**self.factors, entity: chosen.withColumn("vec", F.coalesce("vec", zeros))}
+        model.factors = {**self.factors, entity: chosen}
         return model
 
     def with_counts(self, pairs: DataFrame, ratings: DataFrame) -> DataFrame:

@@ -72,7 +72,7 @@ def raw_outputs(
 ) -> np.ndarray:
     """The unsquashed output for each row, in the precision of ``meta`` and the layers."""
     if not layers:
-        return np.einsum("ij,ij->i", users, items, dtype=meta.dtype)
+        return np.einsum("ij,ij->i", users.astype(meta.dtype), items.astype(meta.dtype))
     outputs = np.empty(len(users), meta.dtype)
     for start in range(0, len(users), ROWS_PER_PASS):
         rows = slice(start, start + ROWS_PER_PASS)

@@ -263,5 +263,6 @@ def _count_blocks(n_rows: int, max_block_rows: int) -> int:
 
 def _grouped(rows: DataFrame, number: str, count: int) -> GroupedData:
     """Group by a number below ``count``, dealing groups out evenly, which hashing would not."""
-    n_tasks = min(count, _TASKS_PER_CORE * parallelism(rows.sparkSession))
+    # At least two, because Spark shuffles a single partition once more before a cogroup.
+    n_tasks = max(2, min(count, _TASKS_PER_CORE * parallelism(rows.sparkSession)))
     return rows.repartitionById(n_tasks, number).groupBy(number)

@@ -8,7 +8,7 @@ the pairs that matter. A table of one block is broadcast; a larger one is joined
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import cached_property
 
@@ -22,6 +22,7 @@ from tastemill.functions.arrow import to_array
 from tastemill.operators.joins import lookup
 from tastemill.session import parallelism
 from tastemill.sources.storage import stage
+from tastemill.sources.tables import small_frame
 
 BLOCK_ROWS_SETTING = "spark.tastemill.blockRows"
 
@@ -42,25 +43,37 @@ class Blocks:
     capacity: int
 
     @classmethod
-    def by_hash(
-        cls, table: DataFrame, key: str, capacity: int | None = None, n_rows: int | None = None
-    ) -> Blocks:
+    def by_hash(cls, table: DataFrame, key: str, capacity: int | None = None) -> Blocks:
         """Cut a table evenly by its unique ``key``. Narrow rows allow a larger ``capacity``."""
         capacity = capacity or block_rows(table.sparkSession)
-        count = max(1, math.ceil((n_rows or table.count()) / capacity))
+        count = max(1, math.ceil(table.count() / capacity))
         return cls(table.withColumn("block", hash_bucket(count, key)), count, capacity)
 
     def address_all(self, rows: DataFrame) -> DataFrame:
         """Repeat each row for every block."""
         return rows.withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(self.count - 1))))
 
-    def apply(self, rows: DataFrame, key: str, kernel: Kernel, schema: str) -> DataFrame:
+    def apply(
+        self,
+        rows: DataFrame,
+        key: str,
+        kernel: Kernel,
+        schema: str,
+        expected_rows: Sequence[int] | None = None,
+    ) -> DataFrame:
         """Run ``kernel(block, batches)`` on the rows addressed to each non-empty block.
 
-        ``key`` tells apart the rows addressed to one block; it spreads them over tasks.
+        ``key`` tells apart the rows addressed to one block; it spreads them over tasks. Knowing
+        the ``expected_rows`` of each block spares counting them.
         """
         if self.count > 1:
-            return self._apply_shuffled(stage(rows), key, kernel, schema)
+            if expected_rows is None:
+                rows = stage(rows)
+                demand = stage(rows.groupBy("block").count())
+            else:
+                counts = enumerate(expected_rows)
+                demand = small_frame(rows.sparkSession, "block int, count bigint", counts)
+            return self._apply_shuffled(rows, demand, key, kernel, schema)
         shared = self._only_block
 
         def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -73,10 +86,11 @@ class Blocks:
     def _only_block(self) -> Broadcast:
         return self.table.sparkSession.sparkContext.broadcast(self.table.toArrow())
 
-    def _apply_shuffled(self, rows: DataFrame, key: str, kernel: Kernel, schema: str) -> DataFrame:
-        """Copy a block for every half ``capacity`` of rows, so a popular one is no bottleneck."""
-        n_copies = F.ceil(F.count("*") * 2 / self.capacity).cast("int").alias("_copies")
-        demand = stage(rows.groupBy("block").agg(n_copies))
+    def _apply_shuffled(
+        self, rows: DataFrame, demand: DataFrame, key: str, kernel: Kernel, schema: str
+    ) -> DataFrame:
+        """Copy a block for every ``capacity`` rows it serves, so a popular one is no bottleneck."""
+        demand = demand.selectExpr("block", f"int(count div {self.capacity}) + 1 AS _copies")
         own_copy = hash_bucket(F.col("_copies"), key)
         spread = lookup(rows, demand, "block").select(*rows.columns, own_copy.alias("_copy"))
         copies = lookup(self.table, demand, "block", "inner").select(

@@ -56,13 +56,17 @@ def pick_items(seed: int, block: pa.Table, requests: Batches) -> Iterator[pa.Rec
         ids, n_choices = to_array(users["user_id"])[rows], to_array(users["n_choices"])[rows]
         places = _random_places(seed, ids, turns, quotas[rows], n_choices)
         places -= to_array(users["offset"])[rows]
+        # Fallback picks are handed out by number, so the number must not tell the place.
+        fallback = to_array(users["fallback"])[rows]
+        lots = draw_array(seed, "order", ids[fallback], turns[fallback])
+        turns[fallback] = turns[fallback][np.lexsort((lots, rows[fallback]))]
         here = (places >= 0) & (places < choices.n_eligible[rows])
         yield pa.record_batch(
             {
                 "user_id": ids[here],
                 "draw_no": (turns[here] + 1).astype(np.int32),
                 "item_id": items.ids.take(choices.slots(rows[here], places[here])),
-                "fallback": users["fallback"].take(rows[here]),
+                "fallback": fallback[here],
             }
         )
 

@@ -189,7 +189,7 @@ def new_negatives(
         return stage(draw()).withColumn("label", F.lit(0))
     spark = interactions.sparkSession
     pairs, times = concurrently(spark, draw, partial(ObservedTimes, interactions))
-    return stage(times.assign(pairs, seed)).withColumn("label", F.lit(0))
+    return stage(times.assign(pairs, n, seed)).withColumn("label", F.lit(0))
 
 
 def keep_negatives(interactions: DataFrame, n: int, seed: int = SEED) -> DataFrame:

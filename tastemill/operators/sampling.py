@@ -7,6 +7,7 @@ and the key where that ends is found from a few small histograms instead of a so
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
@@ -23,8 +24,8 @@ from tastemill.sources.storage import stage
 
 _HISTOGRAM_BITS = 13
 _CHUNK_ROWS = 1 << 16
-# So many counted times take no more memory than one vector.
-_TIMES_PER_VECTOR = 32
+# Counted times are far smaller than vectors, so their blocks hold more rows.
+_TIMES_PER_VECTOR = 3
 
 
 def repeat_rows(rows: DataFrame, times: str, index: str) -> DataFrame:
@@ -101,19 +102,14 @@ class ObservedTimes:
 
     def __init__(self, observed: DataFrame):
         times = stage(observed.groupBy("epoch_s").agg(F.count("*").alias("n")))
-        n_times, n_rows = times.selectExpr("count(*)", "nvl(sum(n), 0)").first()
-        capacity, sizes = _TIMES_PER_VECTOR * block_rows(observed.sparkSession), {0: n_rows}
-        if n_times > capacity:
-            # Beyond a broadcast, smaller blocks cost nothing extra and keep more tasks busy.
-            capacity //= 8
-        self._blocks = Blocks.by_hash(times, "epoch_s", capacity, n_times)
-        if self._blocks.count > 1:
-            sizes = dict(self._blocks.table.groupBy("block").agg(F.sum("n")).collect())
-        self._starts = np.cumsum([0, *[sizes.get(n, 0) for n in range(self._blocks.count)]])
-
-    def assign(self, rows: DataFrame, seed: int = SEED) -> DataFrame:
-        """Add the ``epoch_s`` of a random observed row to each of the distinct ``rows``."""
-        *starts, n_observed = self._starts.tolist()
+        capacity = _TIMES_PER_VECTOR * block_rows(observed.sparkSession)
+        self._blocks = Blocks.by_hash(times, "epoch_s", capacity)
+        sizes = dict(self._blocks.table.groupBy("block").agg(F.sum("n")).collect())
+        self._sizes = [sizes.get(block, 0) for block in range(self._blocks.count)]
+
+    def assign(self, rows: DataFrame, n_rows: int, seed: int = SEED) -> DataFrame:
+        """Add a random observed row's ``epoch_s`` to each of about ``n_rows`` distinct rows."""
+        *starts, n_observed = accumulate(self._sizes, initial=0)
         position = draw_below(max(1, n_observed), seed, "time", *rows.columns)
         addressed = rows.withColumn("position", position).withColumn(
             "block", count_up_to(F.col("position"), starts, "bigint") - 1
@@ -129,4 +125,5 @@ class ObservedTimes:
                 yield batch.append_column("epoch_s", epochs.take(found))
 
         schema = f"{rows.schema.toDDL()}, epoch_s bigint"
-        return self._blocks.apply(addressed, "position", look_up, schema)
+        expected = [max(0, n_rows) * size // max(1, n_observed) for size in self._sizes]
+        return self._blocks.apply(addressed, "position", look_up, schema, expected)

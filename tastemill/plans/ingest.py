@@ -69,8 +69,10 @@ MOVIE_FEED = Feed("movies", ["line_id"], "line_bytes", MOVIE_COLUMNS)
 
 def latest_ratings(ratings: DataFrame) -> DataFrame:
     """The current rating of each pair, with NaN as null."""
-    rows = ratings.withColumn("rating", stars()).select(*RATING_COLUMNS)
-    return top_k(rows, PAIR, [F.desc_nulls_last(c) for c in RATING_PRECEDENCE], 1).drop("rank")
+    # Spark sorts fastest when the first key settles most comparisons, as a hash of the pair does.
+    rows = ratings.withColumns({"rating": stars(), "pair": F.hash(*PAIR)})
+    latest_first = [F.desc_nulls_last(column) for column in RATING_PRECEDENCE]
+    return top_k(rows, ["pair", *PAIR], latest_first, 1).select(*RATING_COLUMNS)
 
 
 def current_ratings(initial: DataFrame, folder: str) -> KeyedTable:

@@ -4,6 +4,8 @@ import math
 import os
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from importlib import import_module
+from importlib.util import find_spec
 from pathlib import Path
 
 import duckdb
@@ -14,12 +16,21 @@ import pyarrow.parquet as pq
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from tastemill.jobs.catalog import all_jobs
 from tastemill.operators.blocks import BLOCK_ROWS_SETTING
 from tastemill.sources.tables import SCHEMAS, small_frame
 
 NAN = float("nan")
 DAY = 86_400
 
+JOBS = all_jobs()
+STATEMENTS = {
+    name: statement
+    for name, job in JOBS.items()
+    if find_spec(f"{job.__module__}_sql")
+    and (statement := getattr(import_module(f"{job.__module__}_sql"), name.upper(), None))
+}
+
 # With these settings every table counts as too large to broadcast, and blocks are tiny.
 NOTHING_FITS = {"spark.sql.autoBroadcastJoinThreshold": "-1", BLOCK_ROWS_SETTING: "16"}
 

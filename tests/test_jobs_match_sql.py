@@ -1,20 +1,17 @@
 """Every job whose result SQL can state, against that statement."""
 
-from importlib import import_module
-from importlib.util import find_spec
-
 import pytest
 
-from tastemill.jobs.catalog import all_jobs
-from tests.helpers import NOTHING_FITS, assert_same_rows, physical_plan, query, side_by_side
+from tests.helpers import (
+    JOBS,
+    NOTHING_FITS,
+    STATEMENTS,
+    assert_same_rows,
+    physical_plan,
+    query,
+    side_by_side,
+)
 
-JOBS = all_jobs()
-STATEMENTS = {
-    name: statement
-    for name, job in JOBS.items()
-    if find_spec(f"{job.__module__}_sql")
-    and (statement := getattr(import_module(f"{job.__module__}_sql"), name.upper(), None))
-}
 INPUTS = ["sample tables", "odd rows without broadcasts", "empty tables"]
 
 
