@@ -52,12 +52,14 @@ SIMILAR_ITEMS = f"""
 WITH {best_run()}, {_DIRECTED},
 members AS (SELECT * FROM directed SEMI JOIN best USING (run_id)),
 nearest AS (
-    SELECT a.item_id, b.item_id AS neighbor_id, {_COSINE} AS cosine, row_number() OVER (
-        PARTITION BY a.item_id ORDER BY round(cosine, 9) DESC, b.item_id
-    )::INT AS rank
-    FROM members a JOIN members b ON a.item_id <> b.item_id
-    QUALIFY rank <= 10
+    SELECT item_id, generate_subscripts(ten, 1)::INT AS rank, unnest(ten, recursive := true)
+    FROM (
+        SELECT item_id, min({{distance: -round(cosine, 9), id: id, cosine: cosine}}, 10) AS ten
+        FROM (SELECT a.item_id, b.item_id AS id, {_COSINE} AS cosine FROM members a, members b)
+        WHERE item_id <> id
+        GROUP BY item_id
+    )
 )
-SELECT nearest.item_id, rank, neighbor_id, title AS neighbor_title, cosine
-FROM nearest LEFT JOIN movies ON movies.item_id = neighbor_id
+SELECT nearest.item_id, rank, id AS neighbor_id, title AS neighbor_title, cosine
+FROM nearest LEFT JOIN movies ON movies.item_id = id
 """

@@ -64,10 +64,8 @@ class EmbeddingModel(Model):
         params = trial.params if trial else RunParams("dot", 1, 1, 1)
         scaler, n_meta = None, 0
         if params.model_type == "hybrid":
-            scaler = QuantileScalerModel.from_table(store.artifact("scaler_knots", trial))
-            n_meta = len(scaler.columns) or 1
-            if not scaler.columns:
-                scaler = None if ratings is None else activity_scaler(ratings)
+            scaler = _restore_scaler(store.artifact("scaler_knots", trial), ratings)
+            n_meta = len(scaler.columns) if scaler else 1
         network = Network(params.model_type, params.embedding_size, n_meta)
         layers = []
         if network.shapes:
@@ -173,3 +171,10 @@ def sized_vector(size: Column | int) -> Column:
     """The column ``vec``, failing the job on a vector of another size."""
     message = F.format_string("a vector has %d entries instead of %d", F.size("vec"), F.lit(size))
     return F.when(F.size("vec") == size, F.col("vec")).otherwise(F.raise_error(message))
+
+
+def _restore_scaler(knots: DataFrame, ratings: DataFrame | None) -> QuantileScalerModel | None:
+    stored = QuantileScalerModel.from_table(knots)
+    if stored.columns:
+        return stored
+    return None if ratings is None else activity_scaler(ratings)

@@ -82,8 +82,9 @@ class NegativePool:
 
     def candidates(self) -> DataFrame:
         """Every pair that qualifies by its tags; fallback items are not among them."""
-        users = self._users.filter("NOT fallback").withColumn("quota", F.col("n_dissimilar"))
-        return self._pick(users).select(PAIR)
+        here = F.col("choices_here")
+        whole_block = {"quota": here, "n_choices": here, "offset": F.lit(0)}
+        return self._pick(self._users.filter("NOT fallback").withColumns(whole_block)).select(PAIR)
 
     def fallback_draws(self) -> DataFrame:
         """Random unseen items for users without candidates: ``user_id, draw_no, item_id``.

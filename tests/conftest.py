@@ -1,33 +1,81 @@
+"""Fixtures, and running Spark tests side by side.
+
+Jobs on small tables mostly wait for Spark's scheduler, so they overlap well. A test that needs
+only ``spark``, ``tmp_path``, the data folders and its parameters runs on a pool of threads. It
+has a session of its own, whose settings it may change. ``--workers 1`` turns the pool off.
+"""
+
+import inspect
 import os
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
 from tastemill.session import build_session
 from tastemill.sources.tables import SCHEMAS
-from tests.helpers import NOTHING_FITS, session_settings, write_rows
+from tests.helpers import write_rows
 from tests.odd_tables import write_odd_tables
 
+FOLDERS = {"small_dir", "medium_dir", "odd_dir", "empty_dir"}
+
+
+def pytest_addoption(parser):
+    parser.addoption("--workers", type=int, default=6, help="how many Spark tests run at once")
+
+
+@pytest.hookimpl(tryfirst=True)
+def pytest_pyfunc_call(pyfuncitem):
+    """Take the outcome of a test that runs on the pool, instead of calling it again."""
+    outcome = pyfuncitem.funcargs.get("pooled_tests", {}).get(pyfuncitem)
+    if outcome is None:
+        return None
+    outcome.result()
+    return True
+
+
+@pytest.fixture(scope="session")
+def pooled_tests(request, root_session, tmp_path_factory):
+    workers, outcomes = request.config.getoption("--workers"), {}
+    with ThreadPoolExecutor(workers) as pool:
+        for test in request.session.items if workers > 1 else []:
+            arguments = dict(test.callspec.params) if hasattr(test, "callspec") else {}
+            needed = inspect.signature(test.function).parameters.keys() - arguments.keys()
+            if "spark" in needed and needed <= {"spark", "tmp_path", *FOLDERS}:
+                arguments |= {name: request.getfixturevalue(name) for name in needed & FOLDERS}
+                if "tmp_path" in needed:
+                    arguments["tmp_path"] = tmp_path_factory.mktemp("test")
+                outcomes[test] = pool.submit(test.function, root_session.newSession(), **arguments)
+        yield outcomes
+        pool.shutdown(cancel_futures=True)
+
 
 @pytest.fixture(scope="session")
-def spark(tmp_path_factory):
+def root_session(tmp_path_factory):
     settings = {
-        "spark.sql.shuffle.partitions": "4",
-        "spark.default.parallelism": "4",
+        "spark.sql.shuffle.partitions": "3",
+        "spark.default.parallelism": "3",
         "spark.driver.memory": "4g",
         # Thousands of tiny stages run faster with small pages and quick compilation.
         "spark.buffer.pageSize": "1m",
+        "spark.sql.codegen.cache.maxEntries": "5000",
         "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
         "spark.ui.showConsoleProgress": "false",
-        "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         # Not UTC, to show that no result depends on the session's time zone.
         "spark.sql.session.timeZone": "America/Los_Angeles",
     }
     session = build_session("local[*]", settings)
     session.sparkContext.setLogLevel("ERROR")
+    if not session.sparkContext.getCheckpointDir():
+        session.sparkContext.setCheckpointDir(str(tmp_path_factory.mktemp("shared")))
     yield session
     session.stop()
 
 
+@pytest.fixture
+def spark(root_session, pooled_tests):
+    return root_session.newSession()
+
+
 @pytest.fixture(scope="session")
 def small_dir():
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
@@ -39,28 +87,15 @@ def medium_dir():
 
 
 @pytest.fixture(scope="session")
-def odd_dir(spark, tmp_path_factory):
+def odd_dir(root_session, tmp_path_factory):
     folder = tmp_path_factory.mktemp("odd")
     write_odd_tables(folder)
     return str(folder)
 
 
 @pytest.fixture(scope="session")
-def empty_dir(spark, tmp_path_factory):
+def empty_dir(root_session, tmp_path_factory):
     folder = tmp_path_factory.mktemp("empty")
     for name in SCHEMAS:
         write_rows(folder, name, [])
     return str(folder)
-
-
-@pytest.fixture
-def nothing_fits(spark):
-    with session_settings(spark, NOTHING_FITS):
-        yield
-
-
-@pytest.fixture(params=["broadcast", "shuffle"])
-def either_join(request):
-    """Runs a test once as it is and once with ``nothing_fits``."""
-    if request.param == "shuffle":
-        request.getfixturevalue("nothing_fits")

@@ -2,8 +2,6 @@
 
 import math
 import os
-from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
 from importlib import import_module
 from importlib.util import find_spec
 from pathlib import Path
@@ -31,9 +29,6 @@ STATEMENTS = {
     and (statement := getattr(import_module(f"{job.__module__}_sql"), name.upper(), None))
 }
 
-# With these settings every table counts as too large to broadcast, and blocks are tiny.
-NOTHING_FITS = {"spark.sql.autoBroadcastJoinThreshold": "-1", BLOCK_ROWS_SETTING: "16"}
-
 
 def table(spark, name, rows):
     """A frame with the schema of one of the input tables."""
@@ -119,33 +114,7 @@ def physical_plan(frame):
     return frame._jdf.queryExecution().executedPlan().toString()
 
 
-def side_by_side(request, run):
-    """The body of a module fixture that calls ``run`` with each selected test's parameters.
-
-    Jobs on small tables mostly wait for Spark's scheduler, so they overlap well. Yields a
-    function from a test's parameters to its result.
-    """
-    cases = [
-        item.callspec.params
-        for item in request.session.items
-        if item.module is request.module and request.fixturename in item.fixturenames
-    ]
-    with ThreadPoolExecutor(5) as pool:
-        running = {frozenset(case.items()): pool.submit(run, **case) for case in cases}
-        yield lambda **case: running[frozenset(case.items())].result()
-        pool.shutdown(cancel_futures=True)
-
-
-@contextmanager
-def session_settings(spark, settings):
-    before = {key: spark.conf.get(key, None) for key in settings}
-    for key, value in settings.items():
-        spark.conf.set(key, value)
-    try:
-        yield
-    finally:
-        for key, value in before.items():
-            if value is None:
-                spark.conf.unset(key)
-            else:
-                spark.conf.set(key, value)
+def let_nothing_fit(spark):
+    """Make every table count as too large to broadcast, and blocks tiny."""
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    spark.conf.set(BLOCK_ROWS_SETTING, "16")

@@ -12,7 +12,16 @@ from tastemill.operators.splits import assign_roles, split_by_user
 from tastemill.plans.datasets import load_datasets, prepare_datasets
 from tastemill.sources.delimited import read_inputs
 from tastemill.sources.tables import small_frame
-from tests.helpers import DAY, NAN, assert_fair_counts, level_of, query, read_pandas, rows_of
+from tests.helpers import (
+    DAY,
+    NAN,
+    assert_fair_counts,
+    let_nothing_fit,
+    level_of,
+    query,
+    read_pandas,
+    rows_of,
+)
 
 
 def test_user_split_holds_out_whole_users(spark, small_dir):
@@ -106,7 +115,10 @@ def test_monthly_estimates_are_close(spark, tmp_path):
         assert found[2:] == pytest.approx(wanted[2:], rel=0.03)
 
 
-def test_ids_are_numbered_densely_in_order(spark, odd_dir, tmp_path, either_join):
+@pytest.mark.parametrize("fits", [True, False])
+def test_ids_are_numbered_densely_in_order(spark, odd_dir, tmp_path, fits):
+    if not fits:
+        let_nothing_fit(spark)
     rows = features.reindex_ids(spark, odd_dir, str(tmp_path)).toPandas()
     assert len(rows) == len(read_pandas(odd_dir, "ratings"))
     for entity in ("user", "item"):

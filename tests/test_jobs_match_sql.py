@@ -2,38 +2,27 @@
 
 import pytest
 
-from tests.helpers import (
-    JOBS,
-    NOTHING_FITS,
-    STATEMENTS,
-    assert_same_rows,
-    physical_plan,
-    query,
-    side_by_side,
-)
-
-INPUTS = ["sample tables", "odd rows without broadcasts", "empty tables"]
-
-
-@pytest.fixture(scope="module")
-def outcomes(request, spark, small_dir, odd_dir, empty_dir):
-    cramped = spark.newSession()
-    for key, value in NOTHING_FITS.items():
-        cramped.conf.set(key, value)
-    setups = dict(zip(INPUTS, [(spark, small_dir), (cramped, odd_dir), (spark, empty_dir)]))
-
-    def run(name, inputs):
-        session, folder = setups[inputs]
-        result = JOBS[name](session, folder)
-        return physical_plan(result), result.toArrow(), query(folder, STATEMENTS[name])
-
-    yield from side_by_side(request, run)
-
-
-@pytest.mark.parametrize("inputs", INPUTS)
-@pytest.mark.parametrize("name", STATEMENTS)
-def test_job_matches_its_statement(outcomes, name, inputs):
-    plan, found, expected = outcomes(name=name, inputs=inputs)
-    assert_same_rows(found, expected)
+from tests.helpers import JOBS, STATEMENTS, assert_same_rows, let_nothing_fit, physical_plan, query
+
+pytestmark = pytest.mark.parametrize("name", STATEMENTS)
+
+
+def check(spark, name, folder):
+    result = JOBS[name](spark, folder)
+    plan = physical_plan(result)
     for costly in ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython"):
         assert costly not in plan
+    assert_same_rows(result, query(folder, STATEMENTS[name]))
+
+
+def test_on_the_sample_tables(spark, small_dir, name):
+    check(spark, name, small_dir)
+
+
+def test_on_odd_rows_without_broadcasts(spark, odd_dir, name):
+    let_nothing_fit(spark)
+    check(spark, name, odd_dir)
+
+
+def test_on_empty_tables(spark, empty_dir, name):
+    check(spark, name, empty_dir)

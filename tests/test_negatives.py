@@ -10,7 +10,7 @@ from tastemill.operators import eligibility
 from tastemill.operators.features import label_ratings
 from tastemill.operators.negatives import NegativePool, PoolTooSmall, balance
 from tastemill.sources.tables import read_table
-from tests.helpers import assert_fair_counts, read_pandas, rows_of, table
+from tests.helpers import assert_fair_counts, let_nothing_fit, read_pandas, rows_of, table
 
 MOVIES = [
     (1, "Orbit Run (1977)", "Action|SciFi"),
@@ -52,12 +52,12 @@ class BruteForcePool:
         assert_fair_counts(Counter(drawn.item_id), per_item)
 
 
-@pytest.fixture
-def tiny(spark):
+def tiny_tables(spark):
     return label_ratings(table(spark, "ratings", RATINGS)), table(spark, "movies", MOVIES)
 
 
-def test_candidates_by_hand(tiny):
+def test_candidates_by_hand(spark):
+    tiny = tiny_tables(spark)
     unlike_all = [(10, 3), (10, 4), (10, 5), (30, 1), (30, 2)]
     assert rows_of(NegativePool(*tiny).candidates()) == unlike_all
     unlike_liked = rows_of(NegativePool(*tiny, "dissimilar_to_liked").candidates())
@@ -66,7 +66,8 @@ def test_candidates_by_hand(tiny):
     assert unseen == sorted([*unlike_liked, (20, 2), (30, 5)])
 
 
-def test_the_whole_pool_can_be_drawn_but_no_more(tiny):
+def test_the_whole_pool_can_be_drawn_but_no_more(spark):
+    tiny = tiny_tables(spark)
     pool = NegativePool(*tiny)
     drawn = Counter((row.user_id, row.fallback) for row in pool.draw(7).distinct().collect())
     assert drawn == {(10, False): 3, (20, True): 2, (30, False): 2}
@@ -75,26 +76,30 @@ def test_the_whole_pool_can_be_drawn_but_no_more(tiny):
         pool.draw(8)
 
 
-def test_pairs_seen_elsewhere_are_ruled_out_without_shaping_profiles(spark, tiny):
+def test_pairs_seen_elsewhere_are_ruled_out_without_shaping_profiles(spark):
+    tiny = tiny_tables(spark)
     elsewhere = table(spark, "ratings", [(10, 3, 5, 0), (99, 1, 5, 0), (30, 6, 5, 0)])
     pool = NegativePool(*tiny, also_seen=elsewhere)
     assert rows_of(pool.candidates()) == [(10, 4), (10, 5), (30, 1), (30, 2)]
 
 
 @pytest.mark.parametrize(("threshold", "n_rows", "n_added"), [(3, 10, 4), (5, 4, 0)])
-def test_balancing_adds_or_drops_negatives(spark, tiny, threshold, n_rows, n_added):
+def test_balancing_adds_or_drops_negatives(spark, threshold, n_rows, n_added):
+    tiny = tiny_tables(spark)
     rows = balance(label_ratings(table(spark, "ratings", RATINGS), threshold), tiny[1]).toPandas()
     assert (len(rows), rows.label.sum(), (~rows.observed).sum()) == (n_rows, n_rows / 2, n_added)
     assert set(rows.epoch_s) <= {0, 1, 2, 3, 4, 9}
 
 
-def test_equal_classes_pass_through(spark, tiny):
+def test_equal_classes_pass_through(spark):
+    tiny = tiny_tables(spark)
     rows = label_ratings(table(spark, "ratings", [(1, 1, 5, 0), (2, 2, None, None)]))
     assert rows_of(balance(rows, tiny[1])) == [(1, 1, 0, 1, True), (2, 2, None, 0, True)]
 
 
 @pytest.mark.parametrize("strategy", ["dissimilar", "dissimilar_to_liked", "uniform"])
-def test_draws_across_many_item_blocks(spark, odd_dir, nothing_fits, strategy):
+def test_draws_across_many_item_blocks(spark, odd_dir, strategy):
+    let_nothing_fit(spark)
     rows = label_ratings(read_table(spark, odd_dir, "ratings"))
     drawn = NegativePool(rows, read_table(spark, odd_dir, "movies"), strategy).draw(900).toPandas()
     expected = BruteForcePool(odd_dir, strategy)
@@ -140,7 +145,10 @@ def test_fallback_job_draws_each_quota(spark, small_dir):
         assert set(rows.item_id) <= pool.choices[user] and rows.item_id.is_unique
 
 
-def test_fallback_repeats_items_only_when_too_few_are_left(spark, either_join):
+@pytest.mark.parametrize("fits", [True, False])
+def test_fallback_repeats_items_only_when_too_few_are_left(spark, fits):
+    if not fits:
+        let_nothing_fit(spark)
     seen = {1: range(50), 2: range(47), 3: range(20)}
     ratings = table(spark, "ratings", [(user, i, 4, 0) for user in seen for i in seen[user]])
     movies = table(spark, "movies", [(item, "Film", "Drama") for item in range(50)])

@@ -13,7 +13,7 @@ from tastemill.operators.scaling import QuantileScalerModel
 from tastemill.operators.similarity import approximate_neighbors, group_similarity
 from tastemill.sources.runs import RunStore
 from tastemill.sources.tables import read_table, small_frame
-from tests.helpers import level_of, read_pandas, rows_of, session_settings, table, vectors_of
+from tests.helpers import let_nothing_fit, level_of, read_pandas, rows_of, table, vectors_of
 
 USERS = [(10, [1, 0]), (20, [0, 1]), (30, [1, 1])]
 ITEMS = [(1, [1, 0]), (2, [3, 4]), (3, [-1, 0]), (4, [0, 1]), (5, [0.5, 0.5])]
@@ -91,7 +91,8 @@ def test_group_similarity_by_hand(spark):
 
 
 @pytest.mark.parametrize("model_type", ["dot", "concatenated", "deep", "hybrid"])
-def test_every_model_type_across_many_blocks(spark, odd_dir, nothing_fits, model_type):
+def test_every_model_type_across_many_blocks(spark, odd_dir, model_type):
+    let_nothing_fit(spark)
     store, ratings = RunStore(spark, odd_dir), read_table(spark, odd_dir, "ratings")
     trial = store.best(model_type)
     lists = recommend(EmbeddingModel.restore(store, trial, ratings), ratings)
@@ -133,9 +134,9 @@ def test_approximate_lists_are_completed_for_users_who_have_seen_nearly_all(spar
     scores = users.astype(float) @ items.T
     scores[0, 7:] = -np.inf
     model = dot_model(spark, list(enumerate(users)), list(enumerate(items)))
-    with session_settings(spark, {BLOCK_ROWS_SETTING: "200"}):
-        lists = recommend_approximately(model, ratings)
-        assert recall_of(lists, range(300), range(900), scores) >= 0.9
+    spark.conf.set(BLOCK_ROWS_SETTING, "200")
+    lists = recommend_approximately(model, ratings)
+    assert recall_of(lists, range(300), range(900), scores) >= 0.9
 
 
 def test_similar_users_hold_most_true_neighbours(spark, medium_dir):
@@ -149,7 +150,7 @@ def test_neighbours_when_a_third_of_the_vectors_are_equal(spark):
     vectors = np.random.default_rng(0).normal(size=(900, 8)).astype(np.float32)
     vectors[::3] = vectors[0]
     factors = small_frame(spark, "id bigint, vec array<float>", enumerate(vectors))
-    with session_settings(spark, {BLOCK_ROWS_SETTING: "100"}):
-        found = approximate_neighbors(factors, "id")
-        assert recall_of(found, range(900), range(900), cosines(vectors.astype(float))) >= 0.8
+    spark.conf.set(BLOCK_ROWS_SETTING, "100")
+    found = approximate_neighbors(factors, "id")
+    assert recall_of(found, range(900), range(900), cosines(vectors.astype(float))) >= 0.8
     assert rows_of(found) == rows_of(approximate_neighbors(factors.repartition(3), "id"))

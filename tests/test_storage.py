@@ -12,16 +12,16 @@ from tastemill.sources.keyed_table import KeyedTable
 from tastemill.sources.runs import RunStore, Trial
 from tastemill.sources.storage import stage
 from tastemill.sources.tables import read_table, small_frame
-from tests.helpers import read_pandas, rows_of, session_settings
+from tests.helpers import read_pandas, rows_of
 from tests.odd_tables import MOVIE_LINES
 
 SCHEMA = "key int, value string, priority int"
 
 
 def test_scratch_tables_go_to_the_configured_folder(spark, tmp_path):
-    with session_settings(spark, {"spark.sql.legacy.setCommandRejectsSparkCoreConfs": "false"}):
-        with session_settings(spark, {"spark.checkpoint.dir": str(tmp_path)}):
-            files = stage(spark.range(3)).inputFiles()
+    spark.conf.set("spark.sql.legacy.setCommandRejectsSparkCoreConfs", "false")
+    spark.conf.set("spark.checkpoint.dir", str(tmp_path))
+    files = stage(spark.range(3)).inputFiles()
     assert files and all(str(tmp_path) in path for path in files)
 
 

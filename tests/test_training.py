@@ -14,21 +14,13 @@ from tastemill.operators.classification_metrics import loss_and_accuracy
 from tastemill.operators.scaling import QuantileScalerModel
 from tastemill.operators.splits import assign_roles
 from tastemill.sources.runs import RunStore, Trial
-from tests.helpers import (
-    area_under_roc,
-    assert_same_rows,
-    read_pandas,
-    rows_of,
-    session_settings,
-    vectors_of,
-)
+from tests.helpers import area_under_roc, assert_same_rows, read_pandas, rows_of, vectors_of
 
 SCALER = QuantileScalerModel({"user_count": [0, 50]})
 SMALL_RUN = RunParams("deep", embedding_size=4, batch_size=32, epochs=3)
 
 
-@pytest.fixture(scope="module")
-def planted(spark):
+def planted_tastes(spark):
     """Users like exactly the items of their own group, which no per-id average can tell."""
     rows = (
         spark.range(20_000)
@@ -72,7 +64,8 @@ def test_gradients_match_finite_differences(model_type):
 
 
 @pytest.mark.parametrize("model_type", MODEL_TYPES)
-def test_each_type_learns_planted_tastes_and_survives_storage(spark, planted, tmp_path, model_type):
+def test_each_type_learns_planted_tastes_and_survives_storage(spark, tmp_path, model_type):
+    planted = planted_tastes(spark)
     run = RunParams(model_type, embedding_size=16, batch_size=8, epochs=8)
     model = EmbeddingTrainer(run, SCALER).fit(planted)
     scored = model.transform(planted)
@@ -89,14 +82,16 @@ def test_each_type_learns_planted_tastes_and_survives_storage(spark, planted, tm
     assert_same_rows(EmbeddingModel.restore(store, trial).transform(planted), scored)
 
 
-def test_many_small_blocks_learn_planted_tastes_too(planted):
+def test_many_small_blocks_learn_planted_tastes_too(spark):
+    planted = planted_tastes(spark)
     run = RunParams("hybrid", embedding_size=16, batch_size=8, epochs=14)
     model = EmbeddingTrainer(run, SCALER, max_block_rows=2000).fit(planted)
     held_out = model.transform(planted.filter("role = 'holdout'")).toPandas()
     assert area_under_roc(held_out.label, held_out.score) > 0.95
 
 
-def test_resuming_repeats_no_epoch_and_changes_nothing(planted, tmp_path):
+def test_resuming_repeats_no_epoch_and_changes_nothing(spark, tmp_path):
+    planted = planted_tastes(spark)
     EmbeddingTrainer(replace(SMALL_RUN, epochs=2), state_folder=str(tmp_path)).fit(planted)
     # As if the job had been stopped while it wrote its second epoch.
     next(tmp_path.glob("*/epoch-2.parquet/_SUCCESS")).unlink()
@@ -109,25 +104,28 @@ def test_resuming_repeats_no_epoch_and_changes_nothing(planted, tmp_path):
     assert rows_of(resumed.factors["item"]) == rows_of(straight.factors["item"])
 
 
-def test_other_rows_never_resume_a_stored_state(planted, tmp_path):
+def test_other_rows_never_resume_a_stored_state(spark, tmp_path):
+    planted = planted_tastes(spark)
     trainer = EmbeddingTrainer(replace(SMALL_RUN, epochs=1), state_folder=str(tmp_path))
     flipped = planted.withColumn("label", 1 - F.col("label"))
     first, second = (rows_of(trainer.fit(rows).factors["user"]) for rows in (planted, flipped))
     assert first != second
 
 
-def test_only_fit_rows_shape_the_weights(planted):
+def test_only_fit_rows_shape_the_weights(spark):
+    planted = planted_tastes(spark)
     trainer = EmbeddingTrainer(replace(SMALL_RUN, epochs=1))
     flipped = planted.withColumn("label", F.expr("if(role = 'fit', label, 1 - label)"))
     first, second = (rows_of(trainer.fit(rows).factors["user"]) for rows in (planted, flipped))
     assert first == second
 
 
-def test_merging_many_blocks_in_two_steps_gives_the_same_weights(spark, planted):
+def test_merging_many_blocks_in_two_steps_gives_the_same_weights(spark):
+    planted = planted_tastes(spark)
     trainer = EmbeddingTrainer(replace(SMALL_RUN, epochs=1), max_block_rows=600)
     direct = trainer.fit(planted)
-    with session_settings(spark, {BLOCK_ROWS_SETTING: "24"}):
-        stepwise = trainer.fit(planted)
+    spark.conf.set(BLOCK_ROWS_SETTING, "24")
+    stepwise = trainer.fit(planted)
     vectors = [[vec for _, vec in rows_of(model.factors["item"])] for model in (direct, stepwise)]
     np.testing.assert_allclose(*vectors, atol=1e-6)
     np.testing.assert_allclose(direct.layers[0][0], stepwise.layers[0][0], atol=1e-6)
@@ -154,8 +152,8 @@ def test_folded_in_vectors_minimise_their_loss(spark, odd_dir, tmp_path, block_r
         rows = spark.read.parquet(f"{odd_dir}/{name}.parquet")
         rows = rows.filter("user_id > 0") if name == "user_factors" else rows
         rows.write.parquet(f"{tmp_path}/{name}.parquet")
-    with session_settings(spark, {BLOCK_ROWS_SETTING: block_rows}):
-        entries = fold_in_new_users(spark, str(tmp_path)).toPandas().sort_values("position")
+    spark.conf.set(BLOCK_ROWS_SETTING, block_rows)
+    entries = fold_in_new_users(spark, str(tmp_path)).toPandas().sort_values("position")
     items, ratings = dict(zip(*vectors_of(odd_dir, "item", 2))), read_pandas(odd_dir, "ratings")
     is_new = ~ratings.user_id.isin(vectors_of(tmp_path, "user", 2)[0])
     usable = ratings[is_new & ratings.item_id.isin(items)]
