@@ -34,12 +34,17 @@ def add_profiles(block: pa.Table, histories: Batches) -> Iterator[pa.RecordBatch
 
 
 def add_counts(block: pa.Table, profiled: Batches) -> Iterator[pa.RecordBatch]:
-    """Add each user's ``n_unseen`` and ``n_eligible`` items in the block."""
+    """Add each user's numbers of items in the block: ``unseen_here`` and ``eligible_here``."""
     items = _Items(block)
     for users in items.in_chunks(profiled):
         choices = _Choices(items, users)
-        users = users.append_column("n_unseen", pa.array(choices.n_unseen))
-        yield users.append_column("n_eligible", pa.array(choices.n_eligible))
+        users = users.append_column("unseen_here", pa.array(choices.n_unseen))
+        yield users.append_column("eligible_here", pa.array(choices.n_eligible))
+
+
+def add_both(block: pa.Table, histories: Batches) -> Iterator[pa.RecordBatch]:
+    """Both steps at once, for a block that holds all items."""
+    return add_counts(block, add_profiles(block, histories))
 
 
 def pick_items(seed: int, block: pa.Table, requests: Batches) -> Iterator[pa.RecordBatch]:

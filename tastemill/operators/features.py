@@ -42,9 +42,12 @@ def attach_counts(
     """
     tables = [partial(sized, rating_counts(ratings, entity)) for entity in entities]
     for entity, counts in zip(entities, concurrently(rows.sparkSession, *tables)):
-        if scaler:
-            counts = scaler.only(f"{entity}_count").transform(counts)
-        rows = lookup(rows, counts, f"{entity}_id").fillna(0, counts.columns[1:])
+        column = f"{entity}_count"
+        zero_if_unknown = [column]
+        if scaler and column in scaler.columns:
+            counts = QuantileScalerModel({column: scaler.knots[column]}).transform(counts)
+            zero_if_unknown += [f"{column}_scaled"] if len(scaler.knots[column]) else []
+        rows = lookup(rows, counts, f"{entity}_id").fillna(0, zero_if_unknown)
     return rows
 
 

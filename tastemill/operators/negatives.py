@@ -10,31 +10,29 @@ from __future__ import annotations
 
 import random
 from functools import cached_property, partial
+from itertools import accumulate
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tastemill.config import NEGATIVE_STRATEGIES, SEED, require_choice
-from tastemill.functions.draws import DRAW_BITS, draw_key
+from tastemill.functions.draws import draw_below
+from tastemill.functions.vectors import constant_array
 from tastemill.operators import eligibility
 from tastemill.operators.blocks import Blocks, hash_bucket
 from tastemill.operators.features import PAIR, attach_tags, class_counts
 from tastemill.operators.joins import lookup
-from tastemill.operators.ordering import BucketedOrder
 from tastemill.operators.sampling import ObservedTimes, sample_exact
 from tastemill.session import concurrently, parallelism
 from tastemill.sources.storage import stage
 
-# Which rows shape a user's profile. Rows of ``also_seen`` have no label.
-_IN_PROFILE = {
-    "dissimilar": "label IS NOT NULL",
-    "dissimilar_to_liked": "label = 1",
-    "uniform": "false",
-}
+# Which rows shape a user's profile.
+_IN_PROFILE = {"dissimilar": "true", "dissimilar_to_liked": "label = 1", "uniform": "false"}
 _PROFILED = "user_id bigint, block int, n_rows bigint, seen array<bigint>, profile array<string>"
-_COUNTED = f"{_PROFILED}, n_unseen bigint, n_eligible bigint"
+_COUNTED = f"{_PROFILED}, unseen_here bigint, eligible_here bigint"
 _PICKED = "user_id bigint, draw_no int, item_id bigint, fallback boolean"
-_ORDER_BUCKET_BITS = 12
+# Users are lined up by a random lot first, and only the totals of the lots are collected.
+_N_LOTS = 4096
 
 
 class PoolTooSmall(ValueError):
@@ -62,11 +60,12 @@ class NegativePool:
         self._seed = seed
         items = stage(attach_tags(interactions.select("item_id").distinct(), movies))
         self._items = Blocks.by_hash(items, "item_id")
-        rows = interactions.select(*PAIR, "label")
+        rows, in_profile = interactions.select(*PAIR, "label"), _IN_PROFILE[strategy]
         if also_seen is not None:
             others = lookup(also_seen.select(PAIR), items, "item_id", "left_semi")
             rows = rows.unionByName(others, allowMissingColumns=True)
-        self._users = stage(self._count_choices(self._profiles(rows, _IN_PROFILE[strategy])))
+            in_profile += " AND label IS NOT NULL"
+        self._users = stage(self._with_pool_sizes(self._histories(rows, in_profile)))
 
     @property
     def sizes(self) -> DataFrame:
@@ -75,16 +74,16 @@ class NegativePool:
             "user_id", "n_rows", "n_unseen", "n_dissimilar", "fallback", "pool_size"
         )
 
-    @cached_property
+    @property
     def size(self) -> int:
         """The number of pairs in all pools together."""
-        return self.sizes.agg(F.sum("pool_size")).first()[0] or 0
+        return self._lot_starts[-1]
 
     def candidates(self) -> DataFrame:
         """Every pair that qualifies by its tags; fallback items are not among them."""
         here = F.col("choices_here")
         whole_block = {"quota": here, "n_choices": here, "offset": F.lit(0)}
-        return self._pick(self._users.filter("NOT fallback").withColumns(whole_block)).select(PAIR)
+        return self._pick(self._spread("NOT fallback").withColumns(whole_block)).select(PAIR)
 
     def fallback_draws(self) -> DataFrame:
         """Random unseen items for users without candidates: ``user_id, draw_no, item_id``.
@@ -93,7 +92,7 @@ class NegativePool:
         for a user who has fewer unseen ones than that.
         """
         quota = F.least("n_rows", F.lit(self._items.table.count()))
-        users = self._users.filter("fallback").withColumn("quota", quota)
+        users = self._spread("fallback").withColumn("quota", quota)
         return self._pick(users).drop("fallback")
 
     def draw(self, n: int) -> DataFrame:
@@ -110,43 +109,44 @@ class NegativePool:
         def marks_before(end: str) -> str:
             return f"(CAST({end} AS DECIMAL(18)) * {max(0, n)} + {start}) div {length}"
 
-        bucket = F.shiftright("place.draw", DRAW_BITS - _ORDER_BUCKET_BITS)
-        place = F.struct(draw_key(self._seed, "pools", "user_id").alias("draw"), "user_id")
-        pools = self.sizes.select(place.alias("place"), "pool_size")
-        lined_up = BucketedOrder([], "place", bucket).running_totals(pools, "pool_size")
-        after, before = map(marks_before, ("pool_size_so_far", "pool_size_so_far - pool_size"))
-        quotas = lined_up.selectExpr("place.user_id", f"{after} - {before} AS quota")
-        return self._pick(self._users.join(quotas, "user_id")).drop("draw_no")
+        lot_start = F.get(constant_array(self._lot_starts, "bigint"), F.col("lot"))
+        within_lot = "sum(if(block = 0, pool_size, 0)) OVER (PARTITION BY lot ORDER BY user_id)"
+        quota = f"{marks_before('pool_end')} - {marks_before('pool_end - pool_size')}"
+        users = self._spread("pool_size > 0").withColumn("pool_end", lot_start + F.expr(within_lot))
+        return self._pick(users.withColumn("quota", F.expr(quota))).drop("draw_no")
 
-    def _profiles(self, rows: DataFrame, in_profile: str) -> DataFrame:
-        """One row per user and block. ``seen`` holds that block's items only, which bounds it."""
+    @cached_property
+    def _lot_starts(self) -> list[int]:
+        """How many pairs the pools of all earlier lots hold, for each lot and past the last."""
+        sizes = dict(self._users.filter("block = 0").groupBy("lot").sum("pool_size").collect())
+        return list(accumulate((sizes.get(lot, 0) for lot in range(_N_LOTS)), initial=0))
+
+    def _histories(self, rows: DataFrame, in_profile: str) -> DataFrame:
+        """One row per user and block. Its sets hold that block's items only, which bounds them."""
         block = hash_bucket(self._items.count, "item_id").alias("block")
-        histories = rows.groupBy("user_id", block).agg(
+        return rows.groupBy("user_id", block).agg(
             F.expr("count(label) AS n_rows"),
             F.expr("collect_set(item_id) AS seen"),
             F.expr(f"collect_set(if({in_profile}, item_id, NULL)) AS profile_items"),
         )
-        per_block = self._items.apply(histories, "user_id", eligibility.add_profiles, _PROFILED)
+
+    def _with_pool_sizes(self, histories: DataFrame) -> DataFrame:
+        """Add each user's totals, and this block's ``offset`` among their choices."""
         if self._items.count == 1:
-            return per_block
-        per_block = stage(per_block)
-        profile = F.array_distinct(F.flatten(F.collect_list("profile"))).alias("profile")
-        users = per_block.groupBy("user_id").agg(F.sum("n_rows").alias("n_rows"), profile)
-        seen_sets = per_block.select("user_id", "block", "seen")
-        everywhere = self._items.address_all(users).join(seen_sets, ["user_id", "block"], "left")
-        return everywhere.select(per_block.columns)
-
-    def _count_choices(self, profiled: DataFrame) -> DataFrame:
-        """Add each user's totals over all blocks, and where this block's choices start."""
-        counted = self._items.apply(profiled, "user_id", eligibility.add_counts, _COUNTED)
-        earlier_blocks = "ORDER BY block ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
+            counted = self._items.apply(histories, "user_id", eligibility.add_both, _COUNTED)
+            total = so_far = "{}"
+        else:
+            profiled = self._share_profiles(histories)
+            counted = self._items.apply(profiled, "user_id", eligibility.add_counts, _COUNTED)
+            total = "sum({}) OVER (PARTITION BY user_id)"
+            so_far = "sum({}) OVER (PARTITION BY user_id ORDER BY block)"
         return (
             counted.filter("n_rows > 0")
-            .withColumnsRenamed({"n_unseen": "unseen_here", "n_eligible": "eligible_here"})
+            .withColumn("lot", draw_below(_N_LOTS, self._seed, "lot", "user_id").cast("int"))
             .selectExpr(
                 "*",
-                "sum(unseen_here) OVER (PARTITION BY user_id) AS n_unseen",
-                "sum(eligible_here) OVER (PARTITION BY user_id) AS n_dissimilar",
+                total.format("unseen_here") + " AS n_unseen",
+                total.format("eligible_here") + " AS n_dissimilar",
             )
             .selectExpr(
                 "*",
@@ -158,14 +158,26 @@ class NegativePool:
             .selectExpr(
                 "* EXCEPT (profile, unseen_here, eligible_here)",
                 "if(fallback, array(), profile) AS profile",
-                f"nvl(sum(choices_here) OVER (PARTITION BY user_id {earlier_blocks}), 0) AS offset",
+                so_far.format("choices_here") + " - choices_here AS offset",
             )
         )
 
+    def _share_profiles(self, histories: DataFrame) -> DataFrame:
+        """A row for every user and block, with the user's row count and tags from all blocks."""
+        own = stage(self._items.apply(histories, "user_id", eligibility.add_profiles, _PROFILED))
+        profile = F.array_distinct(F.flatten(F.collect_list("profile"))).alias("profile")
+        users = own.groupBy("user_id").agg(F.sum("n_rows").alias("n_rows"), profile)
+        seen = own.select("user_id", "block", "seen")
+        everywhere = self._items.address_all(users).join(seen, ["user_id", "block"], "left")
+        return everywhere.select(own.columns)
+
+    def _spread(self, condition: str) -> DataFrame:
+        """Some users, over all tasks: their rows are small but turn into many picks."""
+        n_tasks = parallelism(self._users.sparkSession)
+        return self._users.filter(condition).repartition(n_tasks, "lot")
+
     def _pick(self, users: DataFrame) -> DataFrame:
-        # A few small rows turn into many picks, so their size is no guide to the number of tasks.
-        n_tasks = parallelism(users.sparkSession)
-        requests = users.filter("quota > 0 AND choices_here > 0").repartition(n_tasks, "user_id")
+        requests = users.filter("quota > 0 AND choices_here > 0")
         kernel = partial(eligibility.pick_items, self._seed)
         return self._items.apply(requests, "user_id", kernel, _PICKED)
 

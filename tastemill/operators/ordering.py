@@ -31,7 +31,7 @@ def top_k(
 
 
 def number_rows(
-    rows: DataFrame, order: Sequence[str], name: str, start: int = 0
+    rows: DataFrame, order: Sequence[Column | str], name: str, start: int = 0
 ) -> tuple[DataFrame, int]:
     """Number rows consecutively by ``order``, which must not tie; also return their count.
 

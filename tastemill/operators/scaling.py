@@ -77,10 +77,6 @@ class QuantileScalerModel(Model):
         """The fitted columns, in alphabetical order."""
         return list(self.knots)
 
-    def only(self, column: str) -> QuantileScalerModel:
-        """The scaler for one column; it does nothing if that column was not fitted."""
-        return QuantileScalerModel({name: self.knots[name] for name in {column} & set(self.knots)})
-
     @classmethod
     def from_table(cls, table: DataFrame, columns: Sequence[str] = ()) -> QuantileScalerModel:
         """Load knots; ``columns`` names any that may have been fitted on no rows."""

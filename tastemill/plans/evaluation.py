@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable
 from functools import partial
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tastemill.config import MAX_K, MODEL_TYPES, TITLE_PATTERN, TOP_K
@@ -13,6 +13,7 @@ from tastemill.operators import classification_metrics as classes
 from tastemill.operators import ranking_metrics as ranking
 from tastemill.operators.features import matching_titles, popularity
 from tastemill.operators.joins import sized
+from tastemill.operators.ordering import number_rows
 from tastemill.operators.projection import principal_map
 from tastemill.operators.similarity import group_similarity
 from tastemill.session import concurrently
@@ -65,29 +66,30 @@ def write_report(
     Returns the table ``summary``: ``metric, run_id, value``, null where a metric is undefined.
     """
     spark, folder = store.spark, f"{folder}/{report_name(trial)}"
-    predictions = store.artifact("predictions", trial)
+    predictions = store.table("predictions").filter(F.col("run_id") == trial.run_id)
     vectors = store.artifact("item_factors", trial)
     items = stage(popularity(ratings, movies))
 
-    def write(name: str, build: Callable[..., DataFrame], *arguments) -> DataFrame:
-        return write_table(build(*arguments), folder, name)
+    def write(name: str, metric: Callable[..., DataFrame], **options) -> DataFrame:
+        return write_table(metric(predictions, groups=["run_id"], **options), folder, name)
 
     curve, cells, quality, similarity, *_ = concurrently(
         spark,
-        lambda: write("map_curve", ranking.map_curve, predictions, max_k).collect(),
-        lambda: write("confusion_matrix", classes.confusion_matrix, predictions).collect(),
-        lambda: classes.roc_auc(predictions).first(),
+        lambda: write("map_curve", ranking.map_curve, max_k=max_k).collect(),
+        lambda: write("confusion_matrix", classes.confusion_matrix).collect(),
+        lambda: classes.roc_auc(predictions, ["run_id"]).first(),
         lambda: group_similarity(series_members(vectors, items, pattern)).first(),
-        partial(write, "roc_curve", classes.roc_curve, predictions),
-        partial(write, "precision_recall", classes.precision_recall_curve, predictions),
-        partial(write, "item_map", item_map, vectors, items, pattern),
+        partial(write, "roc_curve", classes.roc_curve),
+        partial(write, "precision_recall", classes.precision_recall_curve),
+        lambda: write_table(item_map(vectors, items, pattern), folder, "item_map"),
     )
-    map_at = {row.k: row.map_at_k for row in curve}
     values = {
-        **{f"map_{k}": map_at.get(k) for k in range(1, max_k + 1)},
+        **{f"map_{k}": None for k in range(1, max_k + 1)},
+        **{f"map_{row.k}": row.map_at_k for row in curve},
+        **dict.fromkeys(classes.CELLS, 0.0),
         **{row.cell: float(row.n_rows) for row in cells},
-        "accuracy": quality.accuracy,
-        "auc": quality.auc,
+        "accuracy": quality.accuracy if quality else None,
+        "auc": quality.auc if quality else None,
         "title_similarity": similarity.mean_abs_cosine,
     }
     rows = [(metric, trial.run_id, value) for metric, value in values.items()]
@@ -111,15 +113,11 @@ def headline_metrics(predictions: DataFrame, group: str, k: int = TOP_K) -> Data
 def export_leaderboard(store: RunStore, folder: str, k: int = TOP_K) -> DataFrame:
     """Write every run's MAP@k, worst first, to ``leaderboard.csv`` and return it as written."""
     scores = ranking.map_at_k(store.table("predictions"), k, ["run_id"])
+    runs = store.log().select("run_id", "model_type", "embedding_size").join(scores, "run_id")
     # The last digits of a mean depend on the order of adding, and must not decide a tie.
-    position = F.row_number().over(Window.orderBy(F.round("map_at_k", 12), "run_id"))
-    board = (
-        store.log()
-        .select("run_id", "model_type", "embedding_size")
-        .join(scores, "run_id")
-        .withColumn("position", position)
-        .withColumnRenamed("map_at_k", f"map_at_{k}")
-    )
+    board, _ = number_rows(runs, [F.round("map_at_k", 12), "run_id"], "position", start=1)
+    board = board.withColumn("position", F.expr("int(position)"))
+    board = board.withColumnRenamed("map_at_k", f"map_at_{k}")
     path = f"{folder}/leaderboard.csv"
     board.coalesce(1).sortWithinPartitions("position").write.csv(path, "overwrite", header=True)
     return store.spark.read.csv(path, board.schema, header=True)

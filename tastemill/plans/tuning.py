@@ -16,7 +16,7 @@ from tastemill.operators.features import PAIR
 from tastemill.operators.scaling import QuantileScalerModel
 from tastemill.operators.splits import cut_roles, shuffle_for_roles
 from tastemill.plans.datasets import Datasets
-from tastemill.session import concurrently
+from tastemill.session import in_turn
 from tastemill.sources.runs import RunStore, Trial
 from tastemill.sources.storage import stage
 
@@ -69,7 +69,7 @@ def tune(
             return train_run(store, run_id, params, rows, held_out, datasets.scaler, search.seed)
 
         while upcoming := [partial(run_trial, *entry) for entry in _next_trials(log, search)]:
-            for run in concurrently(store.spark, *upcoming):
+            for run in in_turn(store.spark, *upcoming):
                 store.save(run.trial, run.artifacts)
                 log.append(run.trial)
     best = store.best()

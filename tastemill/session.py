@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from typing import Any
 
@@ -19,6 +19,7 @@ RECOMMENDED_SETTINGS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
+_SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 
 
 def build_session(
@@ -28,18 +29,31 @@ def build_session(
     builder = SparkSession.builder.appName("tastemill")
     if master:
         builder = builder.master(master)
-    return builder.config(map={**RECOMMENDED_SETTINGS, **(settings or {})}).getOrCreate()
+    spark = builder.config(map={**RECOMMENDED_SETTINGS, **(settings or {})}).getOrCreate()
+    if is_local(spark) and spark.conf.get(_SHUFFLE_PARTITIONS, None) is None:
+        spark.conf.set(_SHUFFLE_PARTITIONS, spark.sparkContext.defaultParallelism)
+    return spark
+
+
+def is_local(spark: SparkSession) -> bool:
+    """Whether all tasks run inside this application's own JVM."""
+    return spark.sparkContext.master.split("[")[0] == "local"
 
 
 def parallelism(spark: SparkSession) -> int:
     """How many partitions keep every core busy, going by the session's own settings."""
-    configured = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    configured = int(spark.conf.get(_SHUFFLE_PARTITIONS))
     return max(configured, spark.sparkContext.defaultParallelism)
 
 
 def concurrently(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """Submit independent actions at once and return their results in order."""
+    return list(in_turn(spark, *actions))
+
+
+def in_turn(spark: SparkSession, *actions: Callable[[], Any]) -> Iterator[Any]:
+    """Like ``concurrently``, but yields each result as soon as those before it are in."""
     inherit = inheritable_thread_target(spark)
     with ThreadPoolExecutor(max(1, len(actions))) as pool:
-        running = [pool.submit(inherit(action)) for action in actions]
-        return [future.result() for future in running]
+        for future in [pool.submit(inherit(action)) for action in actions]:
+            yield future.result()

@@ -21,6 +21,7 @@ from tests.helpers import (
     query,
     read_pandas,
     rows_of,
+    write_rows,
 )
 
 
@@ -69,6 +70,12 @@ def test_knots_match_numpy(spark, n_rows):
     np.testing.assert_allclose(scaler.knots["x"], expected, atol=1e-8)
 
 
+def test_counts_scale_to_null_without_train_rows(spark, tmp_path):
+    write_rows(tmp_path, "ratings", [(1, 2, 4.0, 5 * DAY)])
+    scaled = features.quantile_scale_counts(spark, str(tmp_path))
+    assert rows_of(scaled) == [(1, 2, "test", 1, 1, None, None)]
+
+
 def assert_small_rank_error(values, knots):
     values, levels = np.sort(values), np.linspace(0, 1, len(knots))
     allowed = 0.001 + 1 / len(values)

@@ -187,7 +187,7 @@ def test_counting_and_picking_agree_with_listing(items, users):
             "fallback": [False] * len(users),
         }
     )
-    assert next(eligibility.add_counts(block, [requests]))["n_eligible"].to_pylist() == sizes
+    assert next(eligibility.add_counts(block, [requests]))["eligible_here"].to_pylist() == sizes
     picked = next(eligibility.pick_items(1, block, [requests])).to_pydict()
     pairs = sorted(zip(picked["user_id"], picked["item_id"]))
     assert pairs == sorted((user, item) for user, own in enumerate(expected) for item in own)
