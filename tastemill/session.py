@@ -53,7 +53,8 @@ def concurrently(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
 
 def in_turn(spark: SparkSession, *actions: Callable[[], Any]) -> Iterator[Any]:
     """Like ``concurrently``, but yields each result as soon as those before it are in."""
-    inherit = inheritable_thread_target(spark)
+    # Each thread needs its own copy of the local properties, and so its own decorator.
+    actions = [inheritable_thread_target(spark)(action) for action in actions]
     with ThreadPoolExecutor(max(1, len(actions))) as pool:
-        for future in [pool.submit(inherit(action)) for action in actions]:
+        for future in [pool.submit(action) for action in actions]:
             yield future.result()
