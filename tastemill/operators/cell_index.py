@@ -104,7 +104,7 @@ def approximate_matches(
     short = stage(queries.select("query_id").join(full, "query_id", "left_anti"))
     if short.isEmpty():
         return found
-    completed = _exact_for(matcher, queries.join(short, "query_id"), blocks, hidden)
+    completed = _exact_for(matcher, stage(queries.join(short, "query_id")), blocks, hidden)
     return found.join(short, "query_id", "left_anti").unionByName(completed)
 
 

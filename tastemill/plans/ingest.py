@@ -14,12 +14,11 @@ from pyspark.sql import functions as F
 
 from tastemill.functions.ratings import stars
 from tastemill.operators.features import PAIR
-from tastemill.operators.joins import sized
 from tastemill.operators.ordering import top_k
 from tastemill.session import concurrently
 from tastemill.sources.delimited import MOVIE_COLUMNS, RATING_COLUMNS, latest_movies
 from tastemill.sources.keyed_table import KeyedTable
-from tastemill.sources.storage import exists, table_path
+from tastemill.sources.storage import exists, stage, table_path
 from tastemill.sources.tables import SCHEMAS
 
 # Of two ratings of one pair the later wins, then the higher; null is smallest in both.
@@ -107,7 +106,7 @@ def _open(initial: DataFrame, folder: str, name: str, keys: list[str]) -> KeyedT
 
 def _merge(table: KeyedTable, delivered: DataFrame, compared: Column, replaces: Column) -> None:
     """Write the delivered rows that are new, or for which ``replaces`` holds against ``stored``."""
-    delivered = sized(delivered)
+    delivered = stage(delivered)
     touched = table.read().join(delivered, table.keys, "left_semi")
     stored = touched.select(*table.keys, compared.alias("stored"))
     outcome = F.when(F.isnull("stored"), "inserted").when(replaces, "updated")

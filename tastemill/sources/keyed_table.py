@@ -80,19 +80,22 @@ class KeyedTable:
         if not later:
             return snapshot
         changed_keys = reduce(DataFrame.union, [part.select(self.keys) for part in later])
-        contested = [snapshot.join(changed_keys, self.keys, "left_semi"), *later]
-        numbered = [part.withColumn("_part", F.lit(n)) for n, part in enumerate(contested)]
-        best_first = Window.partitionBy(self.keys).orderBy(
-            *[F.desc_nulls_last(column) for column in [*self.precedence, "_part"]]
-        )
-        winners = (
-            reduce(DataFrame.unionByName, numbered if self.precedence else numbered[1:])
-            .withColumn("_place", F.row_number().over(best_first))
+        if self.precedence:
+            later = [snapshot.join(changed_keys, self.keys, "left_semi"), *later]
+        untouched = snapshot.join(changed_keys, self.keys, "left_anti")
+        return untouched.unionByName(self._winners(later)).select(snapshot.columns)
+
+    def _winners(self, parts: list[DataFrame]) -> DataFrame:
+        if len(parts) == 1:
+            return parts[0]
+        numbered = [part.withColumn("_part", F.lit(n)) for n, part in enumerate(parts)]
+        order = [F.desc_nulls_last(column) for column in [*self.precedence, "_part"]]
+        return (
+            reduce(DataFrame.unionByName, numbered)
+            .withColumn("_place", F.row_number().over(Window.partitionBy(self.keys).orderBy(order)))
             .filter("_place = 1")
             .drop("_part", "_place")
         )
-        untouched = snapshot.join(changed_keys, self.keys, "left_anti")
-        return untouched.unionByName(winners).select(snapshot.columns)
 
 
 def _version_of(name: str) -> int:

@@ -69,4 +69,6 @@ def small_frame(spark: SparkSession, schema: str, rows: Iterable[Sequence] = ())
     """A frame of a few literal rows. Going through Arrow spares it a Python task."""
     struct = StructType.fromDDL(schema)
     records = [dict(zip(struct.names, row, strict=True)) for row in rows]
-    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)
+    frame = spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)
+    # The limit tells the optimizer that there are no rows, so it drops joins with them.
+    return frame if records else frame.limit(0)
