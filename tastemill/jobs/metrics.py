@@ -61,6 +61,11 @@ def top_k_running_precision(spark: SparkSession, data_dir: str, k: int = TOP_K)
     )
 
 
+def map_at_k(spark: SparkSession, data_dir: str, k: int = TOP_K) -> DataFrame:
+    """Each run's mean average precision over its users' ten best-scored rows."""
+    return ranking.map_at_k(read_table(spark, data_dir, "predictions"), k, _RUN)
+
+
 def map_at_k_tied(spark: SparkSession, data_dir: str, k: int = TOP_K) -> DataFrame:
     """Each run's MAP@10 with equal scores treated as one threshold."""
     scores = ranking.map_at_k(read_table(spark, data_dir, "predictions"), k, _RUN, tied=True)

@@ -72,6 +72,11 @@ SELECT run_id, user_id, rank, item_id, label, score, hits, hits / rank AS precis
 FROM ranked WHERE rank <= 10
 """
 
+MAP_AT_K = f"""
+WITH {RANKED_PREDICTIONS}
+SELECT run_id, count(*) AS n_users, avg(ap) AS map_at_k FROM user_ap WHERE k = 10 GROUP BY run_id
+"""
+
 MAP_AT_K_TIED = f"""
 WITH {RANKED_PREDICTIONS},
 kept AS (

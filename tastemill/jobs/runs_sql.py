@@ -1,8 +1,14 @@
 """The results of the jobs on stored runs, stated in DuckDB's SQL."""
 
-from tastemill.jobs.common_sql import RANKED_PREDICTIONS, best_run
+from tastemill.jobs.common_sql import best_run
 from tastemill.jobs.embeddings_sql import TITLE_GROUP_SIMILARITY
-from tastemill.jobs.metrics_sql import CONFUSION_MATRIX, LOSS_AND_ACCURACY, MAP_CURVE, ROC_AUC
+from tastemill.jobs.metrics_sql import (
+    CONFUSION_MATRIX,
+    LOSS_AND_ACCURACY,
+    MAP_AT_K,
+    MAP_CURVE,
+    ROC_AUC,
+)
 
 _WEIGHTS = """
 weights AS (
@@ -72,13 +78,9 @@ FROM metrics LEFT JOIN figures USING (run_id, metric)
 """
 
 RUN_LEADERBOARD = f"""
-WITH {RANKED_PREDICTIONS},
-scores AS (
-    SELECT run_id, count(*) AS n_users, avg(ap) AS map_at_10 FROM user_ap WHERE k = 10 GROUP BY ALL
-)
-SELECT run_id, model_type, embedding_size::INT AS embedding_size, n_users, map_at_10,
-       row_number() OVER (ORDER BY round(map_at_10, 12), run_id)::INT AS position
-FROM scores JOIN trials USING (run_id)
+SELECT run_id, model_type, embedding_size::INT AS embedding_size, n_users, map_at_k AS map_at_10,
+       row_number() OVER (ORDER BY round(map_at_k, 12), run_id)::INT AS position
+FROM ({MAP_AT_K}) JOIN trials USING (run_id)
 """
 
 LEARNING_CURVES = r"""

@@ -5,6 +5,9 @@ from __future__ import annotations
 import json
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,6 +16,7 @@ from tastemill.session import is_local
 
 _MARK_SUCCESS = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
 _MARKER = "_SUCCESS"
+_SCOPED_SCRATCH: ContextVar[list[tuple] | None] = ContextVar("scoped_scratch", default=None)
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -35,19 +39,36 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
 
 
 def stage(frame: DataFrame) -> DataFrame:
-    """Compute a frame once into a scratch table, which goes when the application ends.
+    """Compute a frame once into a new scratch table, which goes when the application ends.
 
     Unlike a cache, the table outlives lost executors, lets later steps read single columns and
     tells the optimizer its true size.
     """
     spark = frame.sparkSession
     path = new_folder(spark, "scratch")
-    frame.write.option(_MARK_SUCCESS, False).parquet(path)
+    frame.write.mode("errorifexists").option(_MARK_SUCCESS, False).parquet(path)
     files, location = _locate(spark, path)
-    files.deleteOnExit(location)
+    made_in_scope = _SCOPED_SCRATCH.get()
+    if made_in_scope is None:
+        files.deleteOnExit(location)
+    else:
+        made_in_scope.append((files, location))
     return spark.read.schema(frame.schema).parquet(path)
 
 
+@contextmanager
+def short_lived_scratch() -> Iterator[None]:
+    """Remove the tables that this thread stages within the block as soon as the block ends."""
+    made_in_scope: list[tuple] = []
+    token = _SCOPED_SCRATCH.set(made_in_scope)
+    try:
+        yield
+    finally:
+        _SCOPED_SCRATCH.reset(token)
+        for files, location in made_in_scope:
+            files.delete(location, True)
+
+
 def checkpoint(frame: DataFrame) -> DataFrame:
     """Like ``stage``, for rows that are too large for a columnar file."""
     shared_folder(frame.sparkSession)

@@ -8,6 +8,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from tastemill.sources.storage import short_lived_scratch
+
 
 @dataclass(frozen=True)
 class LiveTable:
@@ -35,3 +37,13 @@ def start(writer: DataStreamWriter, checkpoint: str, every: str | None) -> Strea
     """Run a batch at each interval, such as '1 minute'; without one, catch up and end."""
     trigger = {"processingTime": every} if every else {"availableNow": True}
     return writer.option("checkpointLocation", checkpoint).trigger(**trigger).start()
+
+
+def for_each_batch(stream: DataFrame, handle: Callable[[DataFrame, int], None]) -> DataStreamWriter:
+    """Hand over the new or changed rows of each batch, leaving no scratch tables behind."""
+
+    def run(batch: DataFrame, batch_id: int) -> None:
+        with short_lived_scratch():
+            handle(batch, batch_id)
+
+    return stream.writeStream.outputMode("update").foreachBatch(run)

@@ -13,7 +13,7 @@ from tastemill.operators.classification_metrics import CELLS, cell_counts
 from tastemill.operators.features import PAIR, label_ratings
 from tastemill.plans.serving import outdated_users, replace_lists, stored_lists
 from tastemill.sources.keyed_table import KeyedTable
-from tastemill.streaming.live_table import LiveTable, start
+from tastemill.streaming.live_table import LiveTable, for_each_batch, start
 
 
 def follow_daily_quality(
@@ -39,7 +39,7 @@ def follow_daily_quality(
         days = arrived.unionByName(table.read()).groupBy("event_date")
         table.upsert(days.agg(*[F.sum(name).alias(name) for name in counters]), batch_id)
 
-    writer = ratings.writeStream.foreachBatch(add)
+    writer = for_each_batch(ratings, add)
     return LiveTable([start(writer, f"{folder}/checkpoints/daily_quality", every)], table.read)
 
 
@@ -62,5 +62,5 @@ def follow_recommendations(
         newcomers = batch.select("user_id").distinct().join(current, "user_id", "left_anti")
         replace_lists(lists, model, newcomers.union(outdated_users(current, batch)), seen.read(), n)
 
-    query = start(ratings.writeStream.foreachBatch(update), f"{folder}/checkpoints/lists", every)
+    query = start(for_each_batch(ratings, update), f"{folder}/checkpoints/lists", every)
     return LiveTable([query], lambda: as_rows(lists.read()))

@@ -17,7 +17,7 @@ from tastemill.sources.delimited import RATING_COLUMNS, parse_rating_lines
 from tastemill.sources.keyed_table import KeyedTable
 from tastemill.sources.storage import stage, table_path
 from tastemill.sources.tables import SCHEMAS
-from tastemill.streaming.live_table import LiveTable, start
+from tastemill.streaming.live_table import LiveTable, for_each_batch, start
 
 
 def follow_rating_lines(lines: DataFrame, folder: str, every: str | None = None) -> LiveTable:
@@ -68,7 +68,7 @@ def follow_rating_counts(ratings: DataFrame, folder: str, every: str | None = No
     )
     table = KeyedTable(ratings.sparkSession, f"{folder}/counts", counts.schema.toDDL(), keys)
     # Spark keeps the running totals and hands over those that changed, so a replay is harmless.
-    writer = counts.writeStream.outputMode("update").foreachBatch(lambda new, _: table.upsert(new))
+    writer = for_each_batch(counts, lambda changed, _: table.upsert(changed))
     return LiveTable([start(writer, f"{folder}/checkpoints/counts", every)], table.read)
 
 
@@ -84,7 +84,7 @@ def follow_latest_ratings(ratings: DataFrame, folder: str, every: str | None = N
     def upsert(batch: DataFrame, batch_id: int) -> None:
         table.upsert(latest_ratings(batch).withColumn("label", like_label()), batch_id)
 
-    writer = ratings.writeStream.foreachBatch(upsert)
+    writer = for_each_batch(ratings, upsert)
     return LiveTable([start(writer, f"{folder}/checkpoints/latest", every)], table.read)
 
 
@@ -106,5 +106,5 @@ def follow_tag_profiles(
             arrived = profiles(arrived.union(table.read().join(arrived, "user_id", "left_semi")))
         table.upsert(arrived, batch_id)
 
-    writer = ratings.writeStream.foreachBatch(extend)
+    writer = for_each_batch(ratings, extend)
     return LiveTable([start(writer, f"{folder}/checkpoints/profiles", every)], table.read)

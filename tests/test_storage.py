@@ -10,7 +10,7 @@ from tastemill.plans.audit import check_models
 from tastemill.sources.delimited import read_inputs, read_ratings
 from tastemill.sources.keyed_table import KeyedTable
 from tastemill.sources.runs import RunStore, Trial
-from tastemill.sources.storage import stage
+from tastemill.sources.storage import exists, short_lived_scratch, stage
 from tastemill.sources.tables import read_table, small_frame
 from tests.helpers import read_pandas, rows_of
 from tests.odd_tables import MOVIE_LINES
@@ -25,6 +25,14 @@ def test_scratch_tables_go_to_the_configured_folder(spark, tmp_path):
     assert files and all(str(tmp_path) in path for path in files)
 
 
+def test_only_scratch_made_in_a_scope_goes_with_it(spark):
+    kept = stage(spark.range(3))
+    with short_lived_scratch():
+        files = stage(kept).inputFiles()
+    assert files and not any(exists(spark, path) for path in files)
+    assert kept.count() == 3
+
+
 @pytest.mark.parametrize(("precedence", "winner"), [((), "v4"), (("priority",), "v1")])
 def test_upserts_survive_snapshots(spark, tmp_path, precedence, winner):
     table = KeyedTable(spark, str(tmp_path), SCHEMA, ["key"], precedence, max_changes=2)
