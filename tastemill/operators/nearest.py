@@ -64,13 +64,23 @@ class Matcher:
             sets = placed.groupBy(address).agg(F.collect_set("target_id").alias("hidden"))
             queries = queries.join(sets, address, "left")
             queries = queries.withColumn("hidden", F.coalesce(F.concat("hidden", own_id), own_id))
-        matches = blocks.apply(queries, "query_id", self._match_block, MATCH_SCHEMA)
+        kernel = _BlockSearch(self.k, self.head, self.decimals)
+        matches = blocks.apply(queries, "query_id", kernel, MATCH_SCHEMA)
         if blocks.count == 1:
             return matches
         score = F.col("score") if self.decimals is None else F.bround("score", self.decimals)
         return top_k(matches, ["query_id"], [score.desc(), "target_id"], self.k)
 
-    def _match_block(
+
+@dataclass(frozen=True)
+class _BlockSearch:
+    """What a task does: the ranked best matches of its queries within one block."""
+
+    k: int
+    head: Head
+    decimals: int | None
+
+    def __call__(
         self, block: pa.Table, batches: Iterable[pa.RecordBatch]
     ) -> Iterator[pa.RecordBatch]:
         order = [name for name in ("cell", "target_id") if name in block.column_names]

@@ -2,8 +2,8 @@
 
 The pool of candidates is counted, never listed. One shuffle gathers what each user has seen in
 each block of items. The wanted number of negatives is then shared out among the users by the
-size of their pools, and each picks their share. The cost follows the ratings and the negatives
-drawn, not users times items.
+size of their pools, and each picks their share. Apart from one bit per user and distinct tag set,
+the cost follows the ratings and the negatives drawn, not users times items.
 """
 
 from __future__ import annotations

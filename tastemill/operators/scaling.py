@@ -166,8 +166,8 @@ def rating_count_knots(
     weight = F.count("*") if fit_on is None else F.count_if(fit_on)
     counts = [
         ratings.groupBy(f"{entity}_id")
-        .agg(F.count(stars()).alias("value"), weight.alias("weight"))
-        .select(F.lit(f"{entity}_count").alias("feature"), "value", "weight")
+        .agg(F.count(stars()).alias(f"{entity}_count"), weight.alias("weight"))
+        .unpivot("weight", f"{entity}_count", "feature", "value")
         for entity in entities
     ]
     return exact_knots(reduce(DataFrame.union, counts))
