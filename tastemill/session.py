@@ -30,8 +30,8 @@ def build_session(
     if master:
         builder = builder.master(master)
     spark = builder.config(map={**RECOMMENDED_SETTINGS, **(settings or {})}).getOrCreate()
-    if is_local(spark) and spark.conf.get(_SHUFFLE_PARTITIONS, None) is None:
-        spark.conf.set(_SHUFFLE_PARTITIONS, spark.sparkContext.defaultParallelism)
+    if _is_untuned_local(spark):
+        spark.conf.set(_SHUFFLE_PARTITIONS, parallelism(spark))
     return spark
 
 
@@ -42,7 +42,7 @@ def is_local(spark: SparkSession) -> bool:
 
 def parallelism(spark: SparkSession) -> int:
     """How many partitions keep every core busy, going by the session's own settings."""
-    configured = int(spark.conf.get(_SHUFFLE_PARTITIONS))
+    configured = 1 if _is_untuned_local(spark) else int(spark.conf.get(_SHUFFLE_PARTITIONS))
     return max(configured, spark.sparkContext.defaultParallelism)
 
 
@@ -58,3 +58,8 @@ def in_turn(spark: SparkSession, *actions: Callable[[], Any]) -> Iterator[Any]:
     with ThreadPoolExecutor(max(1, len(actions))) as pool:
         for future in [pool.submit(action) for action in actions]:
             yield future.result()
+
+
+def _is_untuned_local(spark: SparkSession) -> bool:
+    """Spark's default of 200 shuffle partitions is far too many for one machine."""
+    return is_local(spark) and spark.conf.get(_SHUFFLE_PARTITIONS, None) is None
