@@ -70,7 +70,8 @@ def refresh_recommendations(
 ) -> DataFrame:
     """Stored lists brought up to date with delivered rating lines, with the new entries marked."""
     model, ratings = _model_and_ratings(spark, data_dir, "dot")
-    table = serving.stored_lists(spark, out_dir or new_folder(spark, "lists"))
+    folder = out_dir or new_folder(spark, "recommendations")
+    table = serving.stored_lists(spark, f"{folder}/lists")
     table.upsert(serving.all_lists(model, ratings), version=0)
     lines = parse_rating_lines(read_table(spark, data_dir, "rating_lines"))
     delivered = lines.filter("valid").select(PAIR)

@@ -7,10 +7,10 @@ from dataclasses import asdict
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tastemill.config import RunParams
+from tastemill.config import RunParams, require
 from tastemill.plans import audit, evaluation
 from tastemill.sources.runs import RunStore
-from tastemill.sources.storage import new_folder, write_table
+from tastemill.sources.storage import is_same_path, new_folder, write_table
 from tastemill.sources.tables import read_table, small_frame
 
 
@@ -18,6 +18,7 @@ def archive_runs(spark: SparkSession, data_dir: str, out_dir: str | None = None)
     """Archive every run in folders of its own, refresh the best one, and list what is stored."""
     source = RunStore(spark, data_dir)
     archive = RunStore(spark, out_dir or new_folder(spark, "archive"))
+    require(not is_same_path(spark, data_dir, archive.folder), "an archive needs its own folder")
     archive.copy_from(source)
     if best := source.best():
         archive.save(best, source.artifacts(best))

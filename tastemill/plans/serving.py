@@ -14,8 +14,11 @@ from tastemill.sources.storage import stage
 
 
 def stored_lists(spark: SparkSession, folder: str) -> KeyedTable:
-    """One row per user, so that a list is replaced whole and leaves no stale rank behind."""
-    return KeyedTable(spark, f"{folder}/lists", LIST_SCHEMA, ["user_id"])
+    """One row per user, so that a list is replaced whole and leaves no stale rank behind.
+
+    The folder belongs to one model: lists are replaced when ratings arrive, not when it changes.
+    """
+    return KeyedTable(spark, folder, LIST_SCHEMA, ["user_id"])
 
 
 def all_lists(model: EmbeddingModel, seen: DataFrame, n: int = TOP_K) -> DataFrame:

@@ -100,6 +100,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return files.exists(location)
 
 
+def is_same_path(spark: SparkSession, first: str, second: str) -> bool:
+    """Whether two spellings name the same file or folder."""
+    (files, location), (other_files, other) = _locate(spark, first), _locate(spark, second)
+    return files.makeQualified(location).equals(other_files.makeQualified(other))
+
+
 def holds_files(spark: SparkSession, path: str) -> bool:
     """Whether the path is a data file, or a folder with data files directly in it."""
     files, location = _locate(spark, path)

@@ -54,7 +54,7 @@ def follow_recommendations(
     require(not model.network.n_meta, "a stream carries no rating counts for a hybrid model")
     spark = ratings.sparkSession
     seen = KeyedTable(spark, f"{folder}/seen", "user_id bigint, item_id bigint", PAIR)
-    lists = stored_lists(spark, folder)
+    lists = stored_lists(spark, f"{folder}/live_lists")
 
     def update(batch: DataFrame, batch_id: int) -> None:
         seen.upsert(batch.select(PAIR).distinct(), batch_id)

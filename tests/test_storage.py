@@ -119,6 +119,11 @@ def test_flat_tables_are_never_written_to(spark, odd_dir):
         store.save(Trial(store.next_run_id(), RunParams("dot", 2, 8, 2)), {})
 
 
+def test_a_store_is_not_archived_onto_itself(spark, tmp_path):
+    with pytest.raises(ValueError, match="its own folder"):
+        runs.archive_runs(spark, str(tmp_path), f"file:{tmp_path}/")
+
+
 def test_runs_trained_here_serve_the_other_jobs(spark, odd_dir, tmp_path):
     shutil.copytree(f"{odd_dir}/ratings.parquet", tmp_path / "ratings.parquet")
     trained = training.train_deep_model(spark, str(tmp_path), out_dir=str(tmp_path)).toPandas()
