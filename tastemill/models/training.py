@@ -59,7 +59,7 @@ HISTORY_SCHEMA = "epoch int, role string, n_rows bigint, loss double, accuracy d
 _MIN_BLOCK_ROWS = 8_000
 _BLOCKS_PER_WAVE = 8
 _SHARDS_PER_FULL_BLOCK = 3
-_TASKS_PER_CORE = 8
+_MAX_TASKS_PER_PARTITION = 8
 _PARTS = dict(zip(ENTITIES, (USER, ITEM)))
 
 
@@ -67,7 +67,9 @@ class EmbeddingTrainer(Estimator):
     """Fits an ``EmbeddingModel`` by binary cross-entropy to ``user_id, item_id, label`` rows.
 
     If the rows have a ``role``, only 'fit' rows are trained on, 'validation' rows are measured
-    too and others are ignored. A hybrid model needs the ``scaler`` of its count columns.
+    too and others are ignored. Rows from ``assign_roles`` bring their random ``draw`` key, which
+    saves a shuffle. A hybrid model needs the ``scaler`` of its count columns.
+
     ``start_from`` supplies the initial weights. A second fit with the same ``state_folder``,
     rows and settings continues after the last complete epoch. The result depends on the rows,
     the seed and ``max_block_rows``, but not on the cluster.
@@ -264,5 +266,5 @@ def _count_blocks(n_rows: int, max_block_rows: int) -> int:
 def _grouped(rows: DataFrame, number: str, count: int) -> GroupedData:
     """Group by a number below ``count``, dealing groups out evenly, which hashing would not."""
     # At least two, because Spark shuffles a single partition once more before a cogroup.
-    n_tasks = max(2, min(count, _TASKS_PER_CORE * parallelism(rows.sparkSession)))
+    n_tasks = max(2, min(count, _MAX_TASKS_PER_PARTITION * parallelism(rows.sparkSession)))
     return rows.repartitionById(n_tasks, number).groupBy(number)

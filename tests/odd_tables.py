@@ -18,7 +18,7 @@ TRIALS = [
     (7, "concatenated", 2.0, 4.0, 16.0, 0.153, 0.276, -0.5),
 ]
 
-# Deliberately damaged lines, next to good ones.
+# Good and deliberately damaged lines, all made up for the tests.
 RATING_LINES = [
     "1::2::4.5::1700000500",
     " 007 :: 3 :: 05.50 :: 0012 ",

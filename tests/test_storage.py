@@ -67,6 +67,7 @@ def test_delimited_files_are_read_as_tables(spark, tmp_path):
 
 def test_a_malformed_line_fails_the_read_unless_skipped(spark, tmp_path):
     path = tmp_path / "ratings.dat"
+    # The damaged second line is made up for the test.
     path.write_text("1::2::4::100\n1,2,4,100\n")
     assert read_ratings(spark, str(path), skip_malformed=True).count() == 1
     with pytest.raises(Exception, match="malformed line: 1,2,4,100"):
