@@ -93,7 +93,8 @@ class _Items:
     """A block of ``item_id, tags`` in slot order, with bitmaps between tag sets and tags."""
 
     def __init__(self, block: pa.Table):
-        block = block.append_column("key", pc.binary_join(block["tags"], "|"))
+        genres = pc.binary_join(block["tags"].cast(pa.list_(pa.string())), "|")
+        block = block.append_column("key", genres)
         block = block.sort_by([("key", "ascending"), ("item_id", "ascending")])
         self.ids = block["item_id"].combine_chunks()
         self.set_of = to_array(block["key"].combine_chunks().dictionary_encode().indices)

@@ -107,11 +107,14 @@ def test_draws_across_many_item_blocks(spark, odd_dir, strategy):
     assert list(drawn.fallback) == [expected.fallback[user] for user in drawn.user_id]
 
 
-def test_balancing_ignores_row_order_and_partitioning(spark, odd_dir):
+def test_balancing_ignores_row_order_partitioning_and_batching(spark, odd_dir):
     rows = label_ratings(read_table(spark, odd_dir, "ratings"))
     movies = read_table(spark, odd_dir, "movies")
     reordered = rows.repartition(5, "item_id").sortWithinPartitions("epoch_s")
-    assert rows_of(balance(rows, movies)) == rows_of(balance(reordered, movies))
+    expected = rows_of(balance(rows, movies))
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "7")
+    spark.conf.set("spark.sql.execution.arrow.useLargeVarTypes", "true")
+    assert rows_of(balance(reordered, movies)) == expected
 
 
 @pytest.mark.parametrize(
