@@ -60,10 +60,10 @@ class BlockTasks:
         return to_bytes((2 * shares - 1) * nn.INITIAL_SPREAD)
 
     def train(self, dense: np.ndarray, epoch: int, block: pa.Table, state: pa.Table) -> pa.Table:
-        """The moves of one pass over the fit rows, and the tallies of the weights before it."""
+        """The moves of one pass over the fit rows, and the tallies of the epoch before it."""
         rows, keys, before, old_energy = self._unpack(block, state)
         source = block["block"][0].as_py()
-        moves = [self._tallies(source, rows, before, dense[0])]
+        moves = [self._tallies(source, rows, before, dense[0])] if epoch > 1 else []
         rng = np.random.default_rng([self.seed, epoch, source])
         rows = rows[rng.permutation(np.flatnonzero(rows["is_fit"]))]
         vectors, energy, trained = before.copy(), old_energy.copy(), dense.copy()

@@ -19,6 +19,8 @@ from tastemill.functions.draws import draw_array
 Batches = Iterable[pa.RecordBatch]
 
 _CELLS_PER_CHUNK = 1 << 22
+# Spark may send large strings, but accepts only plain ones back.
+_TAGS = pa.list_(pa.string())
 
 
 def add_profiles(block: pa.Table, histories: Batches) -> Iterator[pa.RecordBatch]:
@@ -37,7 +39,8 @@ def add_counts(block: pa.Table, profiled: Batches) -> Iterator[pa.RecordBatch]:
     """Add each user's numbers of items in the block: ``unseen_here`` and ``eligible_here``."""
     items = _Items(block)
     for users in items.in_chunks(profiled):
-        choices = _Choices(items, users)
+        choices, profiles = _Choices(items, users), users["profile"].cast(_TAGS)
+        users = users.drop_columns(["profile"]).append_column("profile", profiles)
         users = users.append_column("unseen_here", pa.array(choices.n_unseen))
         yield users.append_column("eligible_here", pa.array(choices.n_eligible))
 
@@ -93,8 +96,9 @@ class _Items:
     """A block of ``item_id, tags`` in slot order, with bitmaps between tag sets and tags."""
 
     def __init__(self, block: pa.Table):
-        genres = pc.binary_join(block["tags"].cast(pa.list_(pa.string())), "|")
-        block = block.append_column("key", genres)
+        own = block["tags"].cast(_TAGS)
+        key = pc.binary_join(own, "|")
+        block = pa.table({"item_id": block["item_id"], "tags": own, "key": key})
         block = block.sort_by([("key", "ascending"), ("item_id", "ascending")])
         self.ids = block["item_id"].combine_chunks()
         self.set_of = to_array(block["key"].combine_chunks().dictionary_encode().indices)

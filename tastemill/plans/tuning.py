@@ -72,6 +72,11 @@ def tune(
             for run in in_turn(store.spark, *upcoming):
                 store.save(run.trial, run.artifacts)
                 log.append(run.trial)
+    return publish_best(store)
+
+
+def publish_best(store: RunStore) -> Trial | None:
+    """Write the best trial's parameters as JSON and return it; None if every trial failed."""
     best = store.best()
     if best:
         store.write_best_params(best.params)

@@ -100,6 +100,7 @@ def test_equal_classes_pass_through(spark):
 @pytest.mark.parametrize("strategy", ["dissimilar", "dissimilar_to_liked", "uniform"])
 def test_draws_across_many_item_blocks(spark, odd_dir, strategy):
     let_nothing_fit(spark)
+    spark.conf.set("spark.sql.execution.arrow.useLargeVarTypes", strategy == "dissimilar")
     rows = label_ratings(read_table(spark, odd_dir, "ratings"))
     drawn = NegativePool(rows, read_table(spark, odd_dir, "movies"), strategy).draw(900).toPandas()
     expected = BruteForcePool(odd_dir, strategy)
