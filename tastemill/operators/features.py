@@ -47,7 +47,7 @@ def attach_counts(
         if scaler and column in scaler.columns:
             counts = QuantileScalerModel({column: scaler.knots[column]}).transform(counts)
             zero_if_unknown += [f"{column}_scaled"] if len(scaler.knots[column]) else []
-        rows = lookup(rows, counts, f"{entity}_id").fillna(0, zero_if_unknown)
+        rows = lookup(rows, counts, f"{entity}_id", count=column).fillna(0, zero_if_unknown)
     return rows
 
 

@@ -6,11 +6,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tastemill.sources.storage import stage
+from tastemill.sources.tables import small_frame
 
-# A key is hot above one part in this many of the rows, so there are never more hot keys.
-MAX_HOT_KEYS = 500
+_SALTS_PER_TASK = 4
 _PROBE_FRACTION = 0.02
-_MIN_PROBE_ROWS = 8
+_MIN_HOT_ROWS = 8
 
 
 def fits_broadcast(table: DataFrame) -> bool:
@@ -29,24 +29,34 @@ def sized(table: DataFrame) -> DataFrame:
 
 
 def lookup(
-    rows: DataFrame, table: DataFrame, key: str, how: str = "left", costly: bool = False
+    rows: DataFrame,
+    table: DataFrame,
+    key: str,
+    how: str = "left",
+    costly: bool = False,
+    count: str | None = None,
 ) -> DataFrame:
     """Join ``rows`` to ``table`` on ``key`` without sending a hot key's rows to one task.
 
-    A small table is broadcast. Otherwise the rows of hot keys stay where they are and receive
-    their few table rows by broadcast, and only the other rows are shuffled. That reads the rows
-    up to three times, so ``costly`` ones are staged first. ``how`` is any join that keeps no
-    unmatched rows of ``table``.
+    A small table is broadcast. Otherwise there is one shuffled join, in which the rows of a hot key
+    are salted by the partition they come from and its table row is copied for each salt. ``how`` is
+    any join that keeps no unmatched rows of ``table``.
+
+    ``count`` names a column of ``table`` that is about proportional to each key's rows. Without it
+    the keys of ``rows`` are sampled first, so ``costly`` rows are staged.
     """
     if fits_broadcast(table):
         return rows.join(F.broadcast(table), key, how)
-    rows = stage(rows) if costly else rows
-    keys = hot_keys(rows, key)
-    if not keys:
+    rows = stage(rows) if costly and not count else rows
+    shares = hot_keys(table, key, count) if count else hot_keys(rows, key)
+    if not shares:
         return rows.join(table, key, how)
-    is_hot = F.col(key).isin(keys)
-    hot = rows.filter(is_hot | F.isnull(key)).join(F.broadcast(table.filter(is_hot)), key, how)
-    return rows.filter(~is_hot).join(table, key, how).unionByName(hot)
+    salts = F.broadcast(_salts(rows, key, shares))
+    own_salts = F.coalesce("_salts", F.array(F.lit(0)))
+    salt = F.get(own_salts, F.spark_partition_id() % F.size(own_salts))
+    salted = rows.join(salts, key, "left").withColumn("_salt", salt).drop("_salts")
+    copies = table.join(salts, key, "left").withColumn("_salt", F.explode(own_salts)).drop("_salts")
+    return salted.join(copies, [key, "_salt"], how).drop("_salt")
 
 
 def common_rows(rows: DataFrame, table: DataFrame) -> DataFrame:
@@ -57,15 +67,41 @@ def common_rows(rows: DataFrame, table: DataFrame) -> DataFrame:
     return rows.select(keys).distinct().join(table, keys, "left_semi")
 
 
-def hot_keys(rows: DataFrame, key: str) -> list:
-    """The hot keys, judged from a sample. It decides where rows go, never which rows stay."""
-    counts = rows.select(key).dropna().sample(_PROBE_FRACTION, seed=0).rollup(key).count()
-    heaviest = dict(counts.orderBy(F.desc("count")).take(MAX_HOT_KEYS + 1))
-    floor = max(_MIN_PROBE_ROWS, heaviest.pop(None, 0) / MAX_HOT_KEYS)
-    return [value for value, count in heaviest.items() if count > floor]
+def hot_keys(rows: DataFrame, key: str, count: str | None = None) -> dict:
+    """The share of each key that would fill over a quarter of a task, by ``count`` or a sample.
+
+    That bounds their number by the partitions. They decide where rows go, never which rows stay.
+    """
+    most = _SALTS_PER_TASK * _shuffle_tasks(rows)
+    rows = rows.select(key, (F.col(count) if count else F.lit(1)).alias("_n")).dropna()
+    counts = (rows if count else rows.sample(_PROBE_FRACTION, seed=0)).rollup(key)
+    heaviest = dict(counts.agg(F.sum("_n").alias("_n")).orderBy(F.desc("_n")).take(most + 1))
+    total = heaviest.pop(None, 0)
+    floor = max(_MIN_HOT_ROWS, total / most)
+    return {value: n_rows / total for value, n_rows in heaviest.items() if n_rows > floor}
 
 
 def flag_members(rows: DataFrame, members: DataFrame, key: str, flag: str) -> DataFrame:
     """Add the boolean ``flag``: whether the row's key occurs in ``members``."""
     table = sized(members.select(key).distinct()).withColumn(flag, F.lit(True))
     return lookup(rows, table, key).withColumn(flag, F.col(flag).isNotNull())
+
+
+def _salts(rows: DataFrame, key: str, shares: dict) -> DataFrame:
+    """Salts for each hot key in proportion to its share, no two of which meet in one task."""
+    n_tasks = _shuffle_tasks(rows)
+    last_salts = [(value, int(share * _SALTS_PER_TASK * n_tasks)) for value, share in shares.items()]
+    schema = f"{rows.select(key).schema.toDDL()}, _salt int"
+    return (
+        small_frame(rows.sparkSession, schema, last_salts)
+        .coalesce(1)
+        .withColumn("_salt", F.explode(F.sequence(F.lit(0), "_salt")))
+        .groupBy(key, F.pmod(F.hash(key, "_salt"), n_tasks))
+        .agg(F.min("_salt").alias("_salt"))
+        .groupBy(key)
+        .agg(F.sort_array(F.collect_list("_salt")).alias("_salts"))
+    )
+
+
+def _shuffle_tasks(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
