@@ -25,6 +25,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tastemill.config import require
 from tastemill.functions.arrow import to_array
 from tastemill.functions.draws import draw_below
 from tastemill.llm.batches import expand, text_slices
@@ -37,7 +38,7 @@ _SHARED_SLOTS = 512
 _PHASE_GROWTH = 4
 _MERGE_TASKS = 16
 # Mini-batches grow with what the model has seen, so that a small corpus still gets many steps.
-_SMALLEST_BATCH, _LARGEST_BATCH, _STEPS_PER_SIZE = 256, 4096, 256
+_SMALLEST_BATCH, _LARGEST_BATCH, _STEPS_PER_SIZE = 256, 8192, 256
 
 
 @dataclass(frozen=True)
@@ -49,6 +50,10 @@ class LanguageModelSettings:
     phases: int = 3
     seed: int = 0
 
+    def __post_init__(self) -> None:
+        require(min(self.context, self.size, self.phases) > 0, "the settings must be positive")
+        require(self.size % 2 == 0, "the embedding size must be even")
+
 
 class Slots(NamedTuple):
     """The frequent words' keys; their slots followed by the endings'; every slot's total count."""

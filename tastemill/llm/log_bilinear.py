@@ -9,20 +9,24 @@ Both choices are trained by noise-contrastive estimation, which needs no normali
 from __future__ import annotations
 
 import math
+from typing import NamedTuple
 
 import numpy as np
 
-from tastemill.llm.batches import offsets
+from tastemill.llm.batches import expand, offsets
 
 FAN_OUT = 64
 N_SLOTS = FAN_OUT * FAN_OUT
 # The slot of the places before a text's first word. It is read but never predicted.
 START_SLOT = N_SLOTS
 
+_TILE_ROWS = 16
 _NOISE_SAMPLES = 8
 _LEARNING_RATE = 0.1
 _FIRST_SQUARE = 1.0
 _IMPOSSIBLE = 1e-20
+# Scores are confined to where their exponentials fit single precision.
+_MAX_SCORE = 40.0
 
 
 def initial_state(context: int, size: int, seed: int) -> np.ndarray:
@@ -38,86 +42,111 @@ def initial_state(context: int, size: int, seed: int) -> np.ndarray:
     return state
 
 
+class Tiles(NamedTuple):
+    """A mini-batch cut into tiles of examples of one group, for batched matrix products.
+
+    A tile lists the examples' ``rows``, padded where not ``filled``. It faces two ``nodes``: node 0
+    chooses the group and node 1 + g a slot of group g. ``choices`` are the right answers of both.
+    """
+
+    rows: np.ndarray
+    filled: np.ndarray
+    nodes: np.ndarray
+    choices: np.ndarray
+
+    @classmethod
+    def of(cls, slots: np.ndarray) -> Tiles:
+        """The tiles for examples with these true slots."""
+        order = np.argsort(slots.astype(np.uint16), kind="stable")
+        sizes = np.bincount(slots // FAN_OUT, minlength=FAN_OUT)
+        group, number = expand(-(-sizes // _TILE_ROWS))
+        places = _TILE_ROWS * number[:, None] + np.arange(_TILE_ROWS)
+        filled = places < sizes[group, None]
+        rows = order[offsets(sizes)[group, None] + places * filled]
+        nodes = np.stack([np.zeros_like(group), 1 + group])
+        return cls(rows, filled, nodes, np.stack(np.divmod(slots[rows], FAN_OUT)))
+
+
 class LogBilinear:
-    """A model over a ``state`` that training changes in place. ``masses`` fix the slots' biases."""
+    """A model over a ``state`` that training changes in place. ``masses`` fix the slots' priors."""
 
     def __init__(self, state: np.ndarray, masses: np.ndarray, context: int, size: int):
         self.state, self._dimensions = state, (context, size)
         self._inputs, self._positions, self._outputs = _split(state[0], context, size)
-        # Node 0 chooses the group, and node 1 + g a slot of group g.
         members = masses.reshape(FAN_OUT, FAN_OUT) + _IMPOSSIBLE
         nodes = np.vstack([members.sum(axis=1), members])
-        self._biases = np.log(nodes / nodes.sum(axis=1, keepdims=True)).astype(state.dtype)
+        self._priors = (nodes / nodes.sum(axis=1, keepdims=True)).astype(state.dtype)
+        self._biases = np.log(self._priors).ravel()
 
     def log_probabilities(self, contexts: np.ndarray, slots: np.ndarray) -> np.ndarray:
         """The natural logarithm of each slot's normalised probability after its context."""
-        order, choices, blocks = _arrange(slots)
-        logits = self._forward(contexts[order], blocks)[2]
-        chosen = logits[choices, np.arange(len(choices))]
-        highest = logits.max(axis=0)
-        logits -= highest
-        steps = chosen - highest - np.log(np.exp(logits, out=logits).sum(axis=0))
+        tiles = Tiles.of(slots)
+        predicted = self._predict(contexts, tiles)[1].mT.copy()
+        by_node, logs = self._outputs.reshape(len(self._priors), FAN_OUT, -1), 0.0
+        for nodes, choices in zip(tiles.nodes, tiles.choices):
+            scores = by_node[nodes] @ predicted
+            scores.clip(-_MAX_SCORE, _MAX_SCORE, out=scores)
+            chosen = np.take_along_axis(scores, choices[:, None], axis=1)
+            totals = self._priors[nodes, None] @ np.exp(scores, out=scores)
+            logs += (chosen - np.log(totals))[:, 0] + self._biases[FAN_OUT * nodes[:, None] + choices]
         result = np.empty(len(slots))
-        result[order] = steps.reshape(2, -1).sum(axis=0)
+        result[tiles.rows[tiles.filled]] = logs[tiles.filled]
         return result
 
     def learn(self, contexts: np.ndarray, slots: np.ndarray, random: np.random.Generator) -> None:
-        """Take one Adagrad step."""
-        noise = random.integers(FAN_OUT, size=(_NOISE_SAMPLES, 2 * len(slots)), dtype=np.uint8)
-        gradient = self.gradient(contexts, slots, noise)
+        """Take one Adagrad step. The examples of a tile share their uniformly drawn noise."""
+        tiles = Tiles.of(slots)
+        noise = random.integers(FAN_OUT, size=(*tiles.nodes.shape, _NOISE_SAMPLES))
+        gradient = self.gradient(contexts, tiles, noise)
         self.state[1] += gradient * gradient
-        self.state[0] -= _LEARNING_RATE * gradient / np.sqrt(self.state[1])
-
-    def gradient(self, contexts: np.ndarray, slots: np.ndarray, noise: np.ndarray) -> np.ndarray:
-        """The gradient of the logistic loss of telling each true choice from uniform ``noise``."""
-        order, choices, blocks = _arrange(slots)
-        contexts = contexts[order]
-        features, predicted, logits = self._forward(contexts, blocks)
-        cells = (np.vstack([choices, noise]) * len(choices) + np.arange(len(choices))).ravel()
-        log_odds = logits.take(cells) - math.log(len(noise) / FAN_OUT)
-        errors = 0.5 + 0.5 * np.tanh(0.5 * log_odds)
-        errors[: len(choices)] -= 1
-        by_logit = np.zeros_like(logits)
-        np.add.at(by_logit.ravel(), cells, errors)
+        gradient *= _LEARNING_RATE
+        gradient /= np.sqrt(self.state[1])
+        self.state[0] -= gradient
 
+    def gradient(self, contexts: np.ndarray, tiles: Tiles, noise: np.ndarray) -> np.ndarray:
+        """The gradient of the logistic loss of telling the true choices from the ``noise``."""
+        features, predicted = self._predict(contexts, tiles)
         gradient, by_predicted = np.zeros_like(self.state[0]), np.zeros_like(predicted)
         by_input, by_position, by_output = _split(gradient, *self._dimensions)
-        for node, rows, columns in blocks:
-            np.matmul(by_logit[:, columns], predicted[rows], out=by_output[node])
-            by_predicted[rows] += by_logit[:, columns].T @ self._outputs[node]
+        head_starts = self._biases - math.log(noise.shape[-1] / FAN_OUT)
+        for nodes, choices, drawn in zip(tiles.nodes, tiles.choices, noise):
+            true, false = FAN_OUT * nodes[:, None] + choices, FAN_OUT * nodes[:, None] + drawn
+            true_vectors, false_vectors = (self._outputs.take(ids, axis=0) for ids in (true, false))
+            true_odds = np.einsum("trd,trd->tr", predicted, true_vectors) + head_starts[true]
+            false_odds = predicted @ false_vectors.mT.copy() + head_starts[false][:, None]
+            true_errors = -(_logistic(-true_odds) * tiles.filled)[:, :, None]
+            false_errors = _logistic(false_odds) * tiles.filled[:, :, None]
+            by_predicted += true_errors * true_vectors + false_errors @ false_vectors
+            _add_rows(by_output, true, true_errors * predicted)
+            _add_rows(by_output, false, false_errors.mT @ predicted)
+        by_predicted = by_predicted.reshape(len(features), -1)
         np.matmul(features.T, by_predicted, out=by_position)
-        entries = np.arange(by_input.size).reshape(by_input.shape).take(contexts, axis=0)
-        np.add.at(by_input.ravel(), entries.ravel(), (by_predicted @ self._positions.T).ravel())
+        _add_rows(by_input, contexts.take(tiles.rows, axis=0), by_predicted @ self._positions.T)
         return gradient
 
-    def _forward(self, contexts: np.ndarray, blocks: list) -> tuple[np.ndarray, ...]:
-        """The joined embeddings, the predicted vectors, and a column of logits per choice."""
-        features = self._inputs.take(contexts, axis=0).reshape(len(contexts), -1)
-        predicted = features @ self._positions
-        logits = np.empty((FAN_OUT, 2 * len(contexts)), predicted.dtype)
-        for node, rows, columns in blocks:
-            scores = self._outputs[node] @ predicted[rows].T
-            np.add(scores, self._biases[node, :, None], out=logits[:, columns])
-        return features, predicted, logits
+    def _predict(self, contexts: np.ndarray, tiles: Tiles) -> tuple[np.ndarray, np.ndarray]:
+        """The joined embeddings of each example's context, and by tile the predicted vectors."""
+        read = contexts.take(tiles.rows.ravel(), axis=0)
+        features = self._inputs.take(read, axis=0).reshape(len(read), -1)
+        return features, (features @ self._positions).reshape(*tiles.rows.shape, -1)
+
+
+def _logistic(values: np.ndarray) -> np.ndarray:
+    return 0.5 + 0.5 * np.tanh(0.5 * values)
 
 
-def _arrange(slots: np.ndarray) -> tuple[np.ndarray, np.ndarray, list]:
-    """Sort a batch by group, so that each node has a block of rows and one matrix product.
+def _add_rows(matrix: np.ndarray, rows: np.ndarray, values: np.ndarray) -> None:
+    """``matrix[rows] += values`` for rows that repeat.
 
-    Returns the order, the choices of group followed by those of slot, and each node's block.
+    NumPy is fast at that only on flat arrays, and viewed as complex numbers they are half as long.
     """
-    order = np.argsort(slots.astype(np.uint16), kind="stable")
-    groups, members = np.divmod(slots[order], FAN_OUT)
-    bounds, n = offsets(np.bincount(groups, minlength=FAN_OUT)).tolist(), len(slots)
-    blocks = [(0, slice(0, n), slice(0, n))]
-    for node, (start, end) in enumerate(zip(bounds, bounds[1:]), 1):
-        if start < end:
-            blocks.append((node, slice(start, end), slice(n + start, n + end)))
-    return order, np.concatenate([groups, members]), blocks
+    pairs = matrix.view(np.result_type(matrix, 1j))
+    entries = np.arange(pairs.size).reshape(pairs.shape).take(rows, axis=0)
+    np.add.at(pairs.ravel(), entries.ravel(), values.ravel().view(pairs.dtype))
 
 
 def _shapes(context: int, size: int) -> list[tuple[int, ...]]:
-    return [(N_SLOTS + 1, size), (context * size, size), (FAN_OUT + 1, FAN_OUT, size)]
+    return [(N_SLOTS + 1, size), (context * size, size), (FAN_OUT + N_SLOTS, size)]
 
 
 def _split(weights: np.ndarray, context: int, size: int) -> list[np.ndarray]:
