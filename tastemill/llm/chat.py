@@ -1,8 +1,8 @@
 """Conversations as training windows that fit a token budget.
 
-Prefix sums of the turns' tokens choose spans of whole turns. Every window after the first begins with
-the conversation's system turn and a little history. Those repeated turns are masked, so that each
-assistant text is a target exactly once.
+Prefix sums of the turns' tokens choose spans of whole turns. Every window after the first begins
+with the conversation's system turn and a little history. Those repeated turns are masked, so that
+each assistant text is a target exactly once.
 """
 
 from __future__ import annotations
@@ -112,7 +112,9 @@ def choose_spans(
         first = end
 
 
-def _windows(turns: list[dict], count: Callable[[str], int], budget: WindowBudget) -> Iterator[tuple]:
+def _windows(
+    turns: list[dict], count: Callable[[str], int], budget: WindowBudget
+) -> Iterator[tuple]:
     """The windows of one chapter, whose rows begin with those it only borrows."""
     rendered = [render(turn["role"], turn["text"]) for turn in turns]
     sizes = [count(body) + 2 for _, body, _ in rendered]

@@ -12,7 +12,9 @@ from collections.abc import Iterator
 
 BEGIN = "<s>"
 _END = "</s>"
-_MARKERS = {"system": ("[SYS]", "[/SYS]"), "user": ("[INST]", "[/INST]"), "assistant": ("[REPLY]", _END)}
+_MARKERS = {
+    "system": ("[SYS]", "[/SYS]"), "user": ("[INST]", "[/INST]"), "assistant": ("[REPLY]", _END)
+}
 _NAME_OPEN, _NAME_CLOSE = "[ROLE]", "[/ROLE]"
 _ROLES = {opening: role for role, (opening, _) in _MARKERS.items()}
 

@@ -36,4 +36,5 @@ def _lowest_neighbours(edges: DataFrame) -> DataFrame:
 def _are_stars(edges: DataFrame) -> bool:
     """Whether no node that has a lower neighbour has any other."""
     ends = edges.select(F.posexplode(F.array("root", "node")).alias("is_higher", "id"))
-    return ends.groupBy("id").agg(F.expr("max(is_higher) * count(*) AS n")).filter("n > 1").isEmpty()
+    nodes = ends.groupBy("id").agg(F.max("is_higher").alias("is_higher"), F.count("*").alias("n"))
+    return nodes.filter("is_higher = 1 AND n > 1").isEmpty()

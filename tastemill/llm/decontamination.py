@@ -159,7 +159,9 @@ class _Scanner:
         hit = np.flatnonzero(is_hit)
         row = np.searchsorted(words.bounds, hit, "right") - 1
         origin = words.origins[row]
-        fields = np.int32([hit - words.bounds[row], words.starts[hit] - origin, words.ends[hit] - origin])
+        fields = np.int32(
+            [hit - words.bounds[row], words.starts[hit] - origin, words.ends[hit] - origin]
+        )
         hits = pa.StructArray.from_arrays(list(fields), ["word", "start", "end"])
         bounds = offsets(np.bincount(row, minlength=len(texts)))
         return [words.counts, item_ids, pa.ListArray.from_arrays(bounds, hits)]

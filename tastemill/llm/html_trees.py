@@ -31,9 +31,9 @@ _CLOSES = {
 # Elements, and words of a class, id or role, by which a page itself says "not the article".
 _FURNITURE = frozenset("aside button dialog footer menu nav select".split())
 _FURNITURE_WORDS = frozenset(
-    "ad ads advert advertisement alert banner breadcrumb breadcrumbs comment comments complementary "
-    "consent contentinfo cookie cookies footer masthead menu nav navbar navigation newsletter "
-    "notice popup promo related share sidebar social sponsor sponsored subscribe".split()
+    "ad ads advert advertisement alert banner breadcrumb breadcrumbs comment comments "
+    "complementary consent contentinfo cookie cookies footer masthead menu nav navbar navigation "
+    "newsletter notice popup promo related share sidebar social sponsor sponsored subscribe".split()
 )
 # Elements nested deeper are merged into their ancestor, as browsers do.
 _MAX_DEPTH = 100
@@ -53,8 +53,8 @@ _LETTERS = re.compile("[a-z]+")
 class Outline(NamedTuple):
     """A page's ``shape``, its blocks' texts and link characters, and the blocks of each leaf.
 
-    A shape is ``[label, children]``. Of a run of equal siblings it keeps the first, the last and one
-    for all in between, so articles of any length share their shape.
+    A shape is ``[label, children]``. Of a run of equal siblings it keeps the first, the last and
+    one for all in between, so articles of any length share their shape.
     """
 
     shape: list

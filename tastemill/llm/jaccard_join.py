@@ -68,8 +68,9 @@ class JaccardJoin:
         postings = self._sets.select("doc_id", "size", F.explode("lists").alias("list"))
         probed = stage(self._probes.groupBy("list").count())
         self._postings = stage(lookup(postings, probed, "list", "left_semi"))
-        heads = self._postings.groupBy("list").agg(F.min("doc_id").alias("head")).join(probed, "list")
-        probers = lookup(self._probes, stage(heads), "list", "inner", count="count")
+        heads = self._postings.groupBy("list").agg(F.min("doc_id").alias("head"))
+        heads = stage(heads.join(probed, "list"))
+        probers = lookup(self._probes, heads, "list", "inner", count="count")
         self._probers = stage(probers.groupBy("doc_id", "size").agg(F.min("head").alias("group")))
         involved = self._probers.select("doc_id").union(self._postings.select("doc_id")).distinct()
         self._candidates = stage(filter_documents(texts, involved)).join(self._sets, "doc_id")
@@ -115,7 +116,9 @@ class JaccardJoin:
         settled = F.isnotnull("total")
         group = F.when(settled, F.xxhash64("root")).otherwise(F.col("group"))
         regrouped = lookup(probers, large, "root", count="total")
-        return stage(regrouped.select("doc_id", "size", group.alias("group"), settled.alias("settled")))
+        return stage(
+            regrouped.select("doc_id", "size", group.alias("group"), settled.alias("settled"))
+        )
 
     def _verify(
         self,
@@ -152,7 +155,9 @@ class JaccardJoin:
             F.expr("if(is_prober, own, other) AS probing_tile"),
             F.expr("if(is_prober, other, own) AS listed_tile"),
         )
-        cells = cells.agg(F.expr("any(is_prober) AS is_prober"), F.expr("any(!is_prober) AS is_listed"))
+        cells = cells.agg(
+            F.expr("any(is_prober) AS is_prober"), F.expr("any(!is_prober) AS is_listed")
+        )
         rows = _with_roots(cells, roots).join(self._candidates, "doc_id")
         threshold, width = self._threshold, self._width
         links = (

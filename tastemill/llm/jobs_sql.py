@@ -1,19 +1,32 @@
 """What some corpus jobs return, as DuckDB SQL over the same tables."""
 
-_LOWERED = "translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz')"
+from string import ascii_lowercase, ascii_uppercase
+
+_LOWERED = f"translate(coalesce(text, ''), '{ascii_uppercase}', '{ascii_lowercase}')"
 _WORDS = rf"regexp_extract_all({_LOWERED}, '[^\x20\x09-\x0D]+')"
 _BARE_WORDS = rf"regexp_extract_all({_LOWERED}, '[^\x00-\x2F\x3A-\x60\x7B-\x7F]+')"
 
+
+def _runs(table: str, key: str, words: str, length: int) -> str:
+    """For every word: its ``place``, and as ``run`` up to ``length`` words from there on."""
+    return f"""
+    SELECT {key}, n_words, place, list(word) OVER (
+        PARTITION BY text_no ORDER BY place ROWS BETWEEN CURRENT ROW AND {length - 1} FOLLOWING
+    ) AS run
+    FROM (
+        SELECT {key}, text_no, len(w) AS n_words, unnest(w) AS word, unnest(range(len(w))) AS place
+        FROM (SELECT {key}, row_number() OVER () AS text_no, {words} AS w FROM {table})
+    )"""
+
+
 NEAR_DUPLICATE_GROUPS = f"""
-WITH RECURSIVE words AS (SELECT doc_id, {_WORDS} AS w FROM documents),
-shingles AS (
-    SELECT doc_id, unnest(list_distinct(list_transform(
-        range(greatest(1, len(w) - 4)), lambda i: array_to_string(w[i + 1:i + 5], ' ')))) AS shingle
-    FROM words WHERE len(w) > 0
+WITH RECURSIVE shingles AS (
+    SELECT DISTINCT doc_id, array_to_string(run, ' ') AS shingle
+    FROM ({_runs("documents", "doc_id", _WORDS, 5)}) WHERE len(run) = least(5, n_words)
 ),
 sizes AS (SELECT doc_id, count(*) AS n FROM shingles GROUP BY doc_id),
 sized AS (SELECT * FROM shingles JOIN sizes USING (doc_id)),
-links AS (
+links AS MATERIALIZED (
     SELECT a.doc_id, b.doc_id AS other_id FROM sized a JOIN sized b USING (shingle)
     GROUP BY a.doc_id, b.doc_id, a.n, b.n HAVING 100 * count(*) >= 80 * (a.n + b.n - count(*))
 ),
@@ -28,26 +41,25 @@ JOIN (SELECT doc_id, min(root) AS component_id FROM reached GROUP BY doc_id) USI
 """
 
 BENCHMARK_OVERLAP = f"""
-WITH items AS (SELECT item_id, {_BARE_WORDS} AS w, least(10, len(w)) AS n FROM benchmark),
-windows AS (
-    SELECT item_id, unnest(list_transform(
-        range(len(w) - n + 1), lambda i: array_to_string(w[i + 1:i + n], ' '))) AS phrase
-    FROM items WHERE n > 0
+WITH windows AS (
+    SELECT item_id, len(run) AS n, array_to_string(run, ' ') AS phrase
+    FROM ({_runs("benchmark", "item_id", _BARE_WORDS, 10)}) WHERE len(run) = least(10, n_words)
 ),
-words AS (SELECT doc_id, {_BARE_WORDS} AS w FROM documents),
 phrases AS (
-    SELECT doc_id, n, unnest(range(len(w) - n + 1)) AS place, unnest(list_transform(
-        range(len(w) - n + 1), lambda i: array_to_string(w[i + 1:i + n], ' '))) AS phrase
-    FROM words, (SELECT DISTINCT n FROM items WHERE n > 0)
+    SELECT doc_id, place, array_to_string(run[:n], ' ') AS phrase
+    FROM ({_runs("documents", "doc_id", _BARE_WORDS, 10)}), (SELECT DISTINCT n FROM windows)
 ),
 hits AS (
     SELECT doc_id, count(DISTINCT word) AS n_hit, count(DISTINCT item_id) AS n_items,
            array_to_string(list_sort(list_distinct(list(item_id::VARCHAR))), ',') AS names
-    FROM (SELECT doc_id, item_id, unnest(range(place, place + n)) AS word
-          FROM phrases JOIN windows USING (phrase))
+    FROM (
+        SELECT doc_id, item_id, unnest(range(place, place + n)) AS word
+        FROM phrases JOIN windows USING (phrase)
+    )
     GROUP BY doc_id
 )
-SELECT doc_id, len(w) AS n_words, coalesce(n_hit, 0) AS n_hit, coalesce(n_items, 0) AS n_items,
-       sha256(coalesce(names, '')) AS items_sha256, hits.n_hit IS NOT NULL AS contaminated
-FROM words LEFT JOIN hits USING (doc_id)
+SELECT doc_id, len({_BARE_WORDS}) AS n_words, coalesce(n_hit, 0) AS n_hit,
+       coalesce(n_items, 0) AS n_items, sha256(coalesce(names, '')) AS items_sha256,
+       hits.n_hit IS NOT NULL AS contaminated
+FROM documents LEFT JOIN hits USING (doc_id)
 """

@@ -37,7 +37,7 @@ def filter_documents(docs: DataFrame, ids: DataFrame, keep: bool = True) -> Data
 
 
 def one_row_per_id(docs: DataFrame) -> DataFrame:
-    """The rows that have a ``doc_id``, the first by text of each. Only repeated ids are shuffled."""
+    """For each ``doc_id`` but null, its first row by text. Only repeated ids are shuffled."""
     docs = docs.filter(F.isnotnull("doc_id"))
     repeated = stage(docs.groupBy("doc_id").count().filter("count > 1"))
     if repeated.isEmpty():

@@ -4,12 +4,12 @@
 
 ``a`` is the count of the longest n-grams and the number of distinct left neighbours of shorter
 ones. ``D`` has three values per length, and below the unigrams lies the uniform distribution over
-the vocabulary and one unknown word. Taking logarithms turns the recursion into a sum with one weight
-for each n-gram that was seen, so scoring is a single join and no row needs its neighbours.
+the vocabulary and one unknown word. Taking logarithms turns the recursion into a sum with one
+weight for each n-gram that was seen, so scoring is a single join and no row needs its neighbours.
 
 Tokens are the words between ASCII white space, with A-Z lower-cased, and one end per text. A word
-that repeats its predecessor is a new token at each repetition, so that stuffing a page with a common
-word does not pass for fluent text.
+that repeats its predecessor is a new token at each repetition, so that stuffing a page with a
+common word does not pass for fluent text.
 """
 
 from __future__ import annotations
@@ -50,7 +50,7 @@ class KneserNeyModel:
         require(order >= 2, "the order must be at least 2")
         words = [f"w{place}" for place in range(order)]
         schema = ", ".join(f"{word} bigint" for word in words)
-        grams = docs.select("text").mapInArrow(partial(_longest_ngrams, names=words), schema)
+        grams = docs.select("text").mapInArrow(partial(_full_ngrams, names=words), schema)
         levels = [stage(grams.groupBy(words).count().withColumn("adjusted", F.col("count")))]
         for length in range(order - 1, 0, -1):
             totals = F.sum("count").alias("count"), F.count("*").alias("adjusted")
@@ -124,7 +124,9 @@ def _with_probability(counts: DataFrame, inherited: Column) -> DataFrame:
 
 def _weights(rows: DataFrame, gram: list[str], factor: Column) -> DataFrame:
     turns = [(word, _ROTATION * age % 64) for age, word in enumerate(reversed(gram))]
-    rotated = [f"(shiftleft({word}, {n}) | shiftrightunsigned({word}, {-n % 64}))" for word, n in turns]
+    rotated = [
+        f"(shiftleft({word}, {n}) | shiftrightunsigned({word}, {-n % 64}))" for word, n in turns
+    ]
     key = F.expr(" ^ ".join(rotated))
     return rows.select(key.alias("key"), "count", F.log10(factor).alias("weight"))
 
@@ -139,7 +141,7 @@ def _tokens(texts: pa.Array, order: int) -> tuple[np.ndarray, np.ndarray]:
     return tokens, words.counts
 
 
-def _longest_ngrams(batches: Iterator[pa.RecordBatch], names: list[str]) -> Iterator[pa.RecordBatch]:
+def _full_ngrams(batches: Iterator[pa.RecordBatch], names: list[str]) -> Iterator[pa.RecordBatch]:
     order = len(names)
     for batch in text_slices(batches):
         tokens, _ = _tokens(batch["text"], order)

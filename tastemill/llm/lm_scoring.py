@@ -1,10 +1,10 @@
 """Training a log-bilinear language model on a corpus, and scoring documents with it.
 
 Tokens are the words between ASCII white space, with A-Z lower-cased, and one end per text. All of
-them are counted into a table. The most frequent have a slot of the network to themselves; the others
-share slots by their last two bytes, and split their slot's probability by their counts plus one.
-Each shared slot has one more outcome for unseen words, so the model is normalised over the whole
-vocabulary while the network keeps a fixed size.
+them are counted into a table. The most frequent have a slot of the network to themselves; the
+others share slots by their last two bytes, and split their slot's probability by their counts plus
+one. Each shared slot has one more outcome for unseen words, so the model is normalised over the
+whole vocabulary while the network keeps a fixed size.
 
 Training makes one pass over all documents, in a few phases of growing size. In a phase every task
 runs mini-batches over its own texts from the same broadcast weights, and the results are averaged.
@@ -183,7 +183,9 @@ def _train_phase(
             waiting = random.permutation(len(targets))
             while len(waiting):
                 size = (seen + n_tokens) // _STEPS_PER_SIZE
-                chosen, waiting = np.split(waiting, [np.clip(size, _SMALLEST_BATCH, _LARGEST_BATCH)])
+                chosen, waiting = np.split(
+                    waiting, [np.clip(size, _SMALLEST_BATCH, _LARGEST_BATCH)]
+                )
                 network.learn(contexts[chosen], targets[chosen], random)
                 n_tokens += len(chosen)
         yield from _as_row(n_tokens, network.state.astype(float) * n_tokens)

@@ -1,9 +1,10 @@
 """The arithmetic of a log-bilinear language model, for one mini-batch at a time.
 
-The embeddings of the previous tokens, each through the matrix of its position, add up to a predicted
-vector, and a token's score is that vector times its own (Mnih and Teh, 2012). The output is factored
-into ``FAN_OUT`` groups of ``FAN_OUT`` slots, so that exact normalisation takes two small softmaxes.
-Both choices are trained by noise-contrastive estimation, which needs no normalisation at all.
+The embeddings of the previous tokens, each through the matrix of its position, add up to a
+predicted vector, and a token's score is that vector times its own (Mnih and Teh, 2012). The output
+is factored into ``FAN_OUT`` groups of ``FAN_OUT`` slots, so that exact normalisation takes two
+small softmaxes. Both choices are trained by noise-contrastive estimation, which needs no
+normalisation at all.
 """
 
 from __future__ import annotations
@@ -88,7 +89,8 @@ class LogBilinear:
             scores.clip(-_MAX_SCORE, _MAX_SCORE, out=scores)
             chosen = np.take_along_axis(scores, choices[:, None], axis=1)
             totals = self._priors[nodes, None] @ np.exp(scores, out=scores)
-            logs += (chosen - np.log(totals))[:, 0] + self._biases[FAN_OUT * nodes[:, None] + choices]
+            logs += (chosen - np.log(totals))[:, 0]
+            logs += self._biases[FAN_OUT * nodes[:, None] + choices]
         result = np.empty(len(slots))
         result[tiles.rows[tiles.filled]] = logs[tiles.filled]
         return result

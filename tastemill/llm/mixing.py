@@ -39,7 +39,9 @@ class Mix:
     def apply(self, docs: DataFrame) -> DataFrame:
         """The rows of the mixed ``docs``, each as often as it is taken, with unchanged columns."""
         taken = self.documents.filter("copies > 0").select(_document_key(), "copies").distinct()
-        rows = attach(docs.select(_document_key(), F.struct("*").alias("row")), taken, "key", "inner")
+        rows = attach(
+            docs.select(_document_key(), F.struct("*").alias("row")), taken, "key", "inner"
+        )
         return rows.select(F.inline(F.array_repeat("row", F.col("copies").cast("int"))))
 
 

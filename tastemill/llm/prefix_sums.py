@@ -21,7 +21,9 @@ def with_totals_before(rows: DataFrame, order: Sequence[Column | str], **totals:
     placed = stage(rows.repartitionByRange(*order).withColumn("_range", F.spark_partition_id()))
     summary = placed.groupBy("_range").agg(*[F.sum(c).alias(name) for name, c in totals.items()])
     ranges = {row["_range"]: row for row in summary.collect()}
-    earlier = Window.partitionBy("_range").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+    earlier = Window.partitionBy("_range").orderBy(*order).rowsBetween(
+        Window.unboundedPreceding, -1
+    )
 
     def total_before(name: str) -> Column:
         sums = [ranges[i][name] if i in ranges else 0 for i in range(max(ranges, default=0))]

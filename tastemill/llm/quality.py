@@ -88,7 +88,9 @@ def _thresholds(scored: DataFrame, quantile: float) -> tuple[DataFrame, float |
 
     def quantiles(counts: DataFrame) -> DataFrame:
         language = Window.partitionBy("lang")
-        sums = {"so_far": F.sum("n").over(language.orderBy("level")), "all": F.sum("n").over(language)}
+        sums = {
+            "so_far": F.sum("n").over(language.orderBy("level")), "all": F.sum("n").over(language)
+        }
         beyond = counts.withColumns(sums).filter(F.col("so_far") >= quantile * F.col("all"))
         threshold = F.pow(10.0, F.min("level") / _BINS_PER_DECADE)
         return beyond.groupBy("lang", "all").agg(threshold.alias("threshold"))

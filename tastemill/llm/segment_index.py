@@ -93,7 +93,9 @@ def _send(
         order = np.argsort(shards, kind="stable")
         starts = np.flatnonzero(run_starts(shards[order]))
         packed = [_pack(column[order], starts) for column in (doc_ids, signatures, slots)]
-        yield pa.record_batch([shards[order[starts]].astype(np.int32), *packed], ["shard", *_PACKED])
+        yield pa.record_batch(
+            [shards[order[starts]].astype(np.int32), *packed], ["shard", *_PACKED]
+        )
 
 
 def _pack(values: np.ndarray, starts: np.ndarray) -> pa.Array:
@@ -128,4 +130,6 @@ def _allocate(batches: Iterator[pa.RecordBatch], threshold: Fraction) -> Iterato
             for size, (start, end) in zip(sizes.tolist(), pairwise(bounds))
         ]
         lists = [pa.array(side, pa.list_(pa.int64())) for side in zip(*chosen)]
-        yield pa.record_batch([batch["doc_id"], sizes, *lists], ["doc_id", "size", "probes", "lists"])
+        yield pa.record_batch(
+            [batch["doc_id"], sizes, *lists], ["doc_id", "size", "probes", "lists"]
+        )

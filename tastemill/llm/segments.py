@@ -1,13 +1,13 @@
 """Pigeonhole signatures for exact Jaccard joins (Deng, Li, Wen and Feng, 2015).
 
-Two similar sets differ in at most H elements. Hash the universe into segments, and allot each segment
-0, 1 or 2 units, H + 1 in all. Then in some segment the sets differ in fewer elements than it has
-units: their subsets there are equal, or equal after deleting one element from either. A set may spend
-its units as it likes, so it spends them where the fewest other sets match. That steers around empty
-segments and those that hold only boilerplate.
-
-Sets are grouped into bands of size, and the band fixes the number of segments. A set is indexed in its
-own band and looks for partners that are no larger, there and in the lower bands within reach.
+Two similar sets differ in at most H elements. Hash the universe into segments, and allot each
+segment 0, 1 or 2 units, H + 1 in all. Then in some segment the sets differ in fewer elements than
+it has units: their subsets there are equal, or equal after deleting one element from either. A set
+may spend its units as it likes, so it spends them where the fewest other sets match. That steers
+around empty segments and those that hold only boilerplate.
+
+Sets are grouped into bands of size, and the band fixes the number of segments. A set is indexed in
+its own band and looks for partners that are no larger, there and in the lower bands within reach.
 """
 
 from __future__ import annotations
@@ -27,8 +27,8 @@ FLAG_BITS = 4
 # What is assumed of the lists that are too long to be counted in one place.
 _CROWDED_COST, _EMPTY_COST = 1 << 20, 1 << 30
 
-# A segment's deletion neighbourhood costs one entry per element, so only the first segments have one
-# and can take a second unit: this share of them, and at least this many.
+# A segment's deletion neighbourhood costs one entry per element, so only the first segments have
+# one and can take a second unit: this share of them, and at least this many.
 _DEEP_SHARE, _MIN_DEEP = 8, 12
 
 

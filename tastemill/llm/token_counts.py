@@ -97,7 +97,9 @@ class PieceCounter:
         """The number of tokens on the best path through the word."""
         matches, unknown_score = self._automaton.iter(word), self._unknown_score
         if not self._characters.issuperset(word):
-            gaps = [(i, (1, unknown_score)) for i, c in enumerate(word) if c not in self._characters]
+            gaps = [
+                (i, (1, unknown_score)) for i, c in enumerate(word) if c not in self._characters
+            ]
             matches = sorted([*matches, *gaps], key=lambda match: match[0])
         # Entries are indexed by a path's last character; the empty path takes the spare place -1.
         best = [-math.inf] * len(word) + [0.0]

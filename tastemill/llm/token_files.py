@@ -34,7 +34,9 @@ class TokenLayout:
     """How the files are cut and encoded.
 
     ``encoding`` is ``dictionary``, which bit-packs the ids that occur, or ``delta``. Smaller row
-    groups and pages make selective reads cheaper and files slightly larger.
+    groups and pages make selective reads cheaper and files slightly larger. Parquet writers in one
+    JVM share their choice of encodings, so a job that writes at the same time can change it. The
+    content is the same either way.
     """
 
     encoding: str = "dictionary"

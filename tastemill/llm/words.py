@@ -70,7 +70,9 @@ class Words:
 
     def phrase(self, first: int, length: int) -> bytes:
         """Consecutive words, joined by single spaces."""
-        starts, ends = (edges[first : first + length].tolist() for edges in (self.starts, self.ends))
+        starts, ends = (
+            edges[first : first + length].tolist() for edges in (self.starts, self.ends)
+        )
         return b" ".join([self.buffer[start:end] for start, end in zip(starts, ends)])
 
     def framed(self, values: np.ndarray, n_before: int, before, after) -> np.ndarray:

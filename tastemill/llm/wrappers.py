@@ -1,8 +1,8 @@
 """The main text of web pages, by wrappers that are induced from all pages of each host.
 
 1. Every page is reduced to its shape and a digest of each leaf's text.
-2. Each distinct shape of a host, its layout, is aligned by simple tree matching with the host's most
-   common similar shape. Leaves that align with the same leaf are one slot.
+2. Each distinct shape of a host, its layout, is aligned by simple tree matching with the host's
+   most common similar shape. Leaves that align with the same leaf are one slot.
 3. Slots are measured over all their pages. A constant slot is template. The varying slots of the
    article are content; where the markup names no article, it is the subtree with most varying text.
 4. The layouts' wrappers are joined back to the pages.
@@ -50,8 +50,12 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
     site = F.when(host != "", F.xxhash64(host)).otherwise(F.xxhash64("html"))
     pages = pages.select("page_id", "url", site.alias("site"), F.col("html").alias("text"))
     wrappers = _induce(pages.select("site", "text"))
-    parsed = annotate(pages, "shape string, blocks array<struct<leaf: int, text: string>>", lambda: _blocks)
-    wrapped = attach(parsed.withColumn("layout", _layout()), wrappers, "layout", "left", F.size("content") + 1)
+    parsed = annotate(
+        pages, "shape string, blocks array<struct<leaf: int, text: string>>", lambda: _blocks
+    )
+    wrapped = attach(
+        parsed.withColumn("layout", _layout()), wrappers, "layout", "left", F.size("content") + 1
+    )
     kept = F.filter("blocks", lambda block: F.get("content", block["leaf"]))
     return wrapped.select("page_id", "url", F.array_join(kept["text"], "\n").alias("text"))
 
@@ -65,7 +69,9 @@ def _induce(pages: DataFrame) -> DataFrame:
 
     common = top_k(layouts, ["site"], [F.desc("n"), "layout"], _EXEMPLARS)
     exemplar = F.struct("rank", "layout", "shape")
-    exemplars = common.groupBy("site").agg(F.sort_array(F.collect_list(exemplar)).alias("exemplars"))
+    exemplars = common.groupBy("site").agg(
+        F.sort_array(F.collect_list(exemplar)).alias("exemplars")
+    )
     slots = lookup(layouts, stage(exemplars), "site").mapInArrow(
         _align, "layout bigint, n bigint, slots array<struct<layout: bigint, leaf: bigint>>"
     )
