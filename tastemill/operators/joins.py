@@ -90,7 +90,9 @@ def flag_members(rows: DataFrame, members: DataFrame, key: str, flag: str) -> Da
 def _salts(rows: DataFrame, key: str, shares: dict) -> DataFrame:
     """Salts for each hot key in proportion to its share, no two of which meet in one task."""
     n_tasks = _shuffle_tasks(rows)
-    last_salts = [(value, int(share * _SALTS_PER_TASK * n_tasks)) for value, share in shares.items()]
+    last_salts = [
+        (value, int(share * _SALTS_PER_TASK * n_tasks)) for value, share in shares.items()
+    ]
     schema = f"{rows.select(key).schema.toDDL()}, _salt int"
     return (
         small_frame(rows.sparkSession, schema, last_salts)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from typing import Any
 
 from pyspark import inheritable_thread_target
@@ -56,7 +57,7 @@ def in_turn(spark: SparkSession, *actions: Callable[[], Any]) -> Iterator[Any]:
     # Each thread needs its own copy of the local properties, and so its own decorator.
     actions = [inheritable_thread_target(spark)(action) for action in actions]
     with ThreadPoolExecutor(max(1, len(actions))) as pool:
-        for future in [pool.submit(action) for action in actions]:
+        for future in [pool.submit(copy_context().run, action) for action in actions]:
             yield future.result()
 
 

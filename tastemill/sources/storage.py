@@ -3,11 +3,11 @@
 from __future__ import annotations
 
 import json
-import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
+from dataclasses import dataclass
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,17 +16,41 @@ from tastemill.session import is_local
 
 _MARK_SUCCESS = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
 _MARKER = "_SUCCESS"
-_SCOPED_SCRATCH: ContextVar[list[tuple] | None] = ContextVar("scoped_scratch", default=None)
+_SCOPED_SCRATCH: ContextVar[list[OwnFolder] | None] = ContextVar("scoped_scratch", default=None)
+
+
+@dataclass(frozen=True)
+class OwnFolder:
+    """A folder that this application has written, and may therefore remove."""
+
+    _files: Any
+    _location: Any
+
+    def remove(self) -> None:
+        """Remove it now."""
+        self._files.delete(self._location, True)
+
+    def remove_at_exit(self) -> None:
+        """Remove it when the application ends."""
+        self._files.deleteOnExit(self._location)
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The folder named by ``spark.checkpoint.dir``. Only a local session may leave it unset."""
+    """The folder named by ``spark.checkpoint.dir``.
+
+    Only a local session may leave that unset. It gets a new folder in the scratch space of its
+    default file system, which goes when the application ends.
+    """
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not folder:
         if not is_local(spark):
             raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
-        folder = "file://" + tempfile.mkdtemp(prefix="tastemill-")
+        scratch_space = spark._jsc.hadoopConfiguration().get("hadoop.tmp.dir")
+        files, location = _locate(spark, f"{scratch_space}/tastemill-{uuid.uuid4().hex}")
+        files.mkdirs(location)
+        OwnFolder(files, location).remove_at_exit()
+        folder = files.makeQualified(location).toString()
     if not context.getCheckpointDir():
         context.setCheckpointDir(folder)
     return folder.rstrip("/")
@@ -47,26 +71,25 @@ def stage(frame: DataFrame) -> DataFrame:
     spark = frame.sparkSession
     path = new_folder(spark, "scratch")
     frame.write.mode("errorifexists").option(_MARK_SUCCESS, False).parquet(path)
-    files, location = _locate(spark, path)
-    made_in_scope = _SCOPED_SCRATCH.get()
+    written, made_in_scope = OwnFolder(*_locate(spark, path)), _SCOPED_SCRATCH.get()
     if made_in_scope is None:
-        files.deleteOnExit(location)
+        written.remove_at_exit()
     else:
-        made_in_scope.append((files, location))
+        made_in_scope.append(written)
     return spark.read.schema(frame.schema).parquet(path)
 
 
 @contextmanager
 def short_lived_scratch() -> Iterator[None]:
-    """Remove the tables that this thread stages within the block as soon as the block ends."""
-    made_in_scope: list[tuple] = []
+    """Remove the tables that the block stages, also ``concurrently``, as soon as it ends."""
+    made_in_scope: list[OwnFolder] = []
     token = _SCOPED_SCRATCH.set(made_in_scope)
     try:
         yield
     finally:
         _SCOPED_SCRATCH.reset(token)
-        for files, location in made_in_scope:
-            files.delete(location, True)
+        for written in made_in_scope:
+            written.remove()
 
 
 def checkpoint(frame: DataFrame) -> DataFrame:
@@ -80,18 +103,30 @@ def table_path(folder: str, name: str) -> str:
     return f"{folder.rstrip('/')}/{name}.parquet"
 
 
-def write_table(frame: DataFrame, folder: str, name: str) -> DataFrame:
+def write_table(frame: DataFrame, folder: str, name: str, *partition_by: str) -> DataFrame:
     """Write or replace the table ``name`` in ``folder`` and return it as stored."""
     path = table_path(folder, name)
-    frame.write.mode("overwrite").option(_MARK_SUCCESS, True).parquet(path)
+    writer = frame.write.mode("overwrite").option(_MARK_SUCCESS, True)
+    writer.option("partitionOverwriteMode", "static").partitionBy(*partition_by).parquet(path)
     return frame.sparkSession.read.schema(frame.schema).parquet(path)
 
 
+def write_temporary_table(frame: DataFrame, folder: str, name: str) -> OwnFolder:
+    """Like ``write_table``, for a table that the caller removes once it is spent."""
+    write_table(frame, folder, name)
+    return OwnFolder(*_locate(frame.sparkSession, table_path(folder, name)))
+
+
 def finished_tables(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names of the tables in ``folder`` that ``write_table`` wrote to the end."""
-    files, pattern = _locate(spark, f"{table_path(folder, '*')}/{_MARKER}")
-    found = [marker.getPath().getParent().getName() for marker in files.globStatus(pattern) or []]
-    return sorted(name.removesuffix(".parquet") for name in found)
+    markers = matching_paths(spark, f"{table_path(folder, '*')}/{_MARKER}")
+    return sorted(path.split("/")[-2].removesuffix(".parquet") for path in markers)
+
+
+def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
+    """The files and folders that match a glob pattern."""
+    files, location = _locate(spark, pattern)
+    return [entry.getPath().toString() for entry in files.globStatus(location) or []]
 
 
 def exists(spark: SparkSession, path: str) -> bool:

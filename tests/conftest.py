@@ -76,14 +76,20 @@ def spark(root_session, pooled_tests):
     return root_session.newSession()
 
 
+def sample_tables(scale):
+    if not os.environ.get("TEST_DATA_DIR"):
+        pytest.exit("set TEST_DATA_DIR to the folder that holds sf0.001 and sf0.01", returncode=4)
+    return os.path.join(os.environ["TEST_DATA_DIR"], scale)
+
+
 @pytest.fixture(scope="session")
 def small_dir():
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    return sample_tables("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def medium_dir():
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    return sample_tables("sf0.01")
 
 
 @pytest.fixture(scope="session")
