@@ -59,7 +59,9 @@ class BlockTasks:
         shares = draw_array(self.seed, "initial vector", *key) / 2**DRAW_BITS
         return to_bytes((2 * shares - 1) * nn.INITIAL_SPREAD)
 
-    def train(self, dense: np.ndarray, epoch: int, block: pa.Table, state: pa.Table) -> pa.Table:
+    def train(
+        self, dense: np.ndarray, epoch: int, n_blocks: int, block: pa.Table, state: pa.Table
+    ) -> pa.Table:
         """The moves of one pass over the fit rows, and the tallies of the epoch before it."""
         rows, keys, before, old_energy = self._unpack(block, state)
         source = block["block"][0].as_py()
@@ -70,7 +72,10 @@ class BlockTasks:
         # Merging can leave Adam's second moment a rounding error below zero.
         trained[2] = np.maximum(trained[2], 0)
         steps = (epoch - 1) * math.ceil(len(rows) / self.batch_size)
-        nn.train_pass(self.network, rows, vectors, energy, trained, self.batch_size, steps, rng)
+        rate = min(nn.ADAM_RATE * math.sqrt(n_blocks), nn.MAX_ADAM_RATE)
+        nn.train_pass(
+            self.network, rows, vectors, energy, trained, self.batch_size, steps, rate, rng
+        )
 
         moved = energy > old_energy
         gain = (energy - old_energy)[moved]

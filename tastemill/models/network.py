@@ -22,9 +22,11 @@ DROPOUT = {"dot": 0.0, "concatenated": 0.0, "deep": 0.3, "hybrid": 0.3}
 
 # Adam, for the dense layers.
 ADAM_RATE, ADAM_BETA_1, ADAM_BETA_2, ADAM_EPSILON = 0.001, 0.9, 0.999, 1e-7
+# Beyond this rate a single pass is no longer stable.
+MAX_ADAM_RATE = 0.008
 
 # Adagrad with one accumulator per vector, its "energy", for the embeddings.
-VECTOR_RATE, INITIAL_ENERGY, INITIAL_SPREAD = 0.2, 1.0, 0.05
+VECTOR_RATE, INITIAL_ENERGY, INITIAL_SPREAD = 0.2, 1.0, 0.015
 
 # Rows are handled in pieces whose temporary arrays stay in the CPU cache.
 ROWS_PER_PASS = 224
@@ -59,11 +61,16 @@ class Network:
         """Views of ``flat`` as (kernel, bias)."""
         return [(matrix[:-1], matrix[-1]) for matrix in self.matrices(flat)]
 
-    def initial_weights(self, rng: np.random.Generator) -> np.ndarray:
-        """Glorot-uniform kernels and zero biases."""
+    def initial_weights(self, rng: np.random.Generator, log_odds: float = 0.0) -> np.ndarray:
+        """Glorot-uniform kernels and zero biases, but for the output's, which is ``log_odds``.
+
+        A network that has to learn the share of likes first does so by switching its hidden units
+        on or off for good, and is then too linear to learn tastes.
+        """
         flat = np.zeros(self.n_weights, np.float32)
         for kernel, _ in self.layers(flat):
             kernel[:] = rng.uniform(-1, 1, kernel.shape) * math.sqrt(6 / sum(kernel.shape))
+        flat[-1:] = log_odds
         return flat
 
 
@@ -132,15 +139,16 @@ def train_pass(
     dense: np.ndarray,
     batch_size: int,
     step: int,
+    rate: float,
     rng: np.random.Generator,
 ) -> None:
     """One pass of mini-batch updates over ``rows``, in their order and in place.
 
     ``rows`` has the fields ``slots`` (the user's and the item's row in ``vectors``), ``meta`` and
-    ``label``. ``dense`` stacks the flat weights and Adam's two moments, ``step`` steps old.
+    ``label``. ``dense`` stacks the flat weights and Adam's two moments, ``step`` steps old, and
+    ``rate`` is Adam's.
     """
-    weights, momentum, variance = dense
-    gradients = Gradients(network, weights, batch_size)
+    gradients = Gradients(network, dense[0], batch_size)
     entries, within_vector = vectors.reshape(-1), np.arange(network.embedding_size)
     chunk_rows = batch_size * math.ceil(ROWS_PER_PASS / batch_size)
     for first in range(0, len(rows), chunk_rows):
@@ -159,8 +167,8 @@ def train_pass(
             slope *= (VECTOR_RATE / np.sqrt(energy[used])).astype(np.float32)[:, :, None]
             np.subtract.at(entries, (starts[batch] + within_vector).ravel(), slope.ravel())
             step += 1
-            if len(weights):
-                _adam_step(weights, momentum, variance, gradients.for_weights, step, batch_size)
+            if dense.size:
+                _adam_step(dense, gradients.for_weights, step, rate, batch_size)
         # The moments of idle units decay into denormal numbers, which are very slow to work with.
         dense[np.abs(dense) < 1e-20] = 0
 
@@ -178,14 +186,10 @@ def _dropout_masks(network: Network, n_rows: int, rng: np.random.Generator) -> l
 
 
 def _adam_step(
-    weights: np.ndarray,
-    momentum: np.ndarray,
-    variance: np.ndarray,
-    slope: np.ndarray,
-    step: int,
-    batch_size: int,
+    dense: np.ndarray, slope: np.ndarray, step: int, rate: float, batch_size: int
 ) -> None:
     """Adam with the moments kept as decayed sums, which saves two passes. Overwrites ``slope``."""
+    weights, momentum, variance = dense
     to_mean = (1 - ADAM_BETA_1) / (1 - ADAM_BETA_1**step)
     to_deviation = math.sqrt((1 - ADAM_BETA_2) / (1 - ADAM_BETA_2**step))
     momentum *= ADAM_BETA_1
@@ -195,5 +199,5 @@ def _adam_step(
     np.sqrt(variance, out=slope)
     slope += ADAM_EPSILON * batch_size / to_deviation
     np.divide(momentum, slope, out=slope)
-    slope *= ADAM_RATE * to_mean / to_deviation
+    slope *= rate * to_mean / to_deviation
     weights -= slope

@@ -10,6 +10,8 @@ Averaging the moves would slow a rare item down by the number of blocks, and add
 make a popular one overshoot. So each move is first stretched to where it was heading, going by
 ``settled_share``. The merged vector then goes towards the mean of these destinations by the
 share that one pass over all rows would have covered. Dense layers are averaged by row count.
+To them, n blocks are like batches n times as large, so their rate grows by the root of n, the
+scaling rule for Adam (Malladi et al., 2022).
 """
 
 from __future__ import annotations
@@ -55,12 +57,13 @@ from tastemill.sources.tables import require_columns, small_frame
 MAX_BLOCK_ROWS = 500_000
 HISTORY_SCHEMA = "epoch int, role string, n_rows bigint, loss double, accuracy double"
 
-# A smaller block takes less time than starting its task, and slows the dense layers' learning.
+# A smaller block takes less time than starting its task.
 _MIN_BLOCK_ROWS = 8_000
 _BLOCKS_PER_WAVE = 8
 _SHARDS_PER_FULL_BLOCK = 3
 _MAX_TASKS_PER_PARTITION = 8
 _PARTS = dict(zip(ENTITIES, (USER, ITEM)))
+_COUNTED = {"n": "true", "n_liked": "is_fit AND label = 1", "n_disliked": "is_fit AND label = 0"}
 
 
 class EmbeddingTrainer(Estimator):
@@ -71,8 +74,9 @@ class EmbeddingTrainer(Estimator):
     saves a shuffle. A hybrid model needs the ``scaler`` of its count columns.
 
     ``start_from`` supplies the initial weights. A second fit with the same ``state_folder``,
-    rows and settings continues after the last complete epoch. The result depends on the rows,
-    the seed and ``max_block_rows``, but not on the cluster.
+    rows and settings continues after the last complete epoch; a fit removes each state that it
+    wrote once the next is complete. The weights depend on the rows, the seed and
+    ``n_blocks``, which by default follows from ``max_block_rows``, but not on the cluster.
     """
 
     def __init__(
@@ -82,6 +86,7 @@ class EmbeddingTrainer(Estimator):
         start_from: EmbeddingModel | None = None,
         state_folder: str | None = None,
         max_block_rows: int = MAX_BLOCK_ROWS,
+        n_blocks: int | None = None,
         seed: int = SEED,
     ):
         super().__init__()
@@ -97,36 +102,51 @@ class EmbeddingTrainer(Estimator):
         self.start_from = start_from
         self.state_folder = state_folder
         self.max_block_rows = max_block_rows
+        self.n_blocks = n_blocks
         self.seed = seed
 
     def _fit(self, dataset: DataFrame) -> EmbeddingModel:
         spark, rows = dataset.sparkSession, self._training_rows(dataset)
         checksum = F.bit_xor(F.xxhash64(*rows.columns)).alias("checksum")
-        users = storage.stage(rows.groupBy("user_id").agg(F.count("*").alias("n"), checksum))
-        n_rows, checksum = users.selectExpr("nvl(sum(n), 0)", "bit_xor(checksum)").first()
-        n_blocks = _count_blocks(n_rows, self.max_block_rows)
+        totals = [F.expr(f"count_if({rule}) AS {name}") for name, rule in _COUNTED.items()]
+        users = storage.stage(rows.groupBy("user_id").agg(*totals, checksum))
+        sums = users.selectExpr(*[f"nvl(sum({name}), 0)" for name in _COUNTED], "bit_xor(checksum)")
+        n_rows, n_liked, n_disliked, checksum = sums.first()
+        n_blocks = self.n_blocks or _count_blocks(n_rows, self.max_block_rows)
         root = self.state_folder or storage.new_folder(spark, "training")
         folder = f"{root}/{self._digest(n_blocks, n_rows, checksum)}"
-        finished = storage.finished_tables(spark, folder)
-
-        def stored(name: str, compute: Callable[[], DataFrame]) -> _State:
-            if name not in finished:
-                storage.write_table(compute(), folder, name)
-            table = spark.read.schema(STATE_SCHEMA).parquet(storage.table_path(folder, name))
-            return _State.load(table, self.network)
-
         n_shards = min(n_blocks, 1 + _SHARDS_PER_FULL_BLOCK * n_rows // self.max_block_rows)
         blocks = _Blocks(self.tasks, self._pack(rows, users, n_rows, n_blocks), n_blocks, n_shards)
-        states = [stored("epoch-0", partial(self._initial_state, blocks.table))]
-        for epoch in range(1, self.epochs + 1):
-            states.append(stored(f"epoch-{epoch}", partial(blocks.train, states[-1], epoch)))
+        state = self._train(blocks, folder, math.log((n_liked + 1) / (n_disliked + 1)))
+        paths = [_history_path(folder, epoch) for epoch in range(1, self.epochs + 1)]
         # Each pass measures the weights it starts from, so only the last epoch needs its own.
-        last = states[-1]
-        states.append(stored(f"metrics-{self.epochs}", partial(blocks.measure, last)))
-        history = [row for epoch, state in enumerate(states[2:], 1) for row in state.metrics(epoch)]
-        layers = self.network.layers(last.dense[0])
+        if storage.read_json(spark, paths[-1]) is None:
+            storage.write_json(spark, paths[-1], _metrics(blocks.measure(state), self.epochs))
+        history = [row for path in paths for row in storage.read_json(spark, path)]
         history = small_frame(spark, HISTORY_SCHEMA, history)
-        return EmbeddingModel(self.network, last.factors(), layers, self.scaler, history)
+        layers = self.network.layers(state.dense[0])
+        return EmbeddingModel(self.network, state.factors(), layers, self.scaler, history)
+
+    def _train(self, blocks: _Blocks, folder: str, log_odds: float) -> _State:
+        """The state after the last epoch, going on from the latest one in ``folder``."""
+        spark = blocks.table.sparkSession
+        finished = storage.finished_tables(spark, folder)
+        latest = max((e for e in range(self.epochs + 1) if f"epoch-{e}" in finished), default=0)
+        state = spent = None
+        for epoch in range(latest, self.epochs + 1):
+            name, written = f"epoch-{epoch}", None
+            if name not in finished:
+                rows = blocks.train(state, epoch) if epoch else self._initial(blocks, log_odds)
+                written = storage.write_temporary_table(rows, folder, name)
+            table = spark.read.schema(STATE_SCHEMA).parquet(storage.table_path(folder, name))
+            state = _State.load(table, self.network)
+            if epoch > 1:
+                measured = _metrics(state.tallies, epoch - 1)
+                storage.write_json(spark, _history_path(folder, epoch - 1), measured)
+            if spent:
+                spent.remove()
+            spent = written
+        return state
 
     def _training_rows(self, rows: DataFrame) -> DataFrame:
         needed = [*PAIR, "label", *self.counts]
@@ -158,11 +178,11 @@ class EmbeddingTrainer(Estimator):
         blocks = _grouped(rows, "block", n_blocks).applyInArrow(lambda t: pack(t), BLOCK_SCHEMA)
         return storage.checkpoint(blocks)
 
-    def _initial_state(self, blocks: DataFrame) -> DataFrame:
+    def _initial(self, blocks: _Blocks, log_odds: float) -> DataFrame:
         dense = np.zeros((3, self.network.n_weights), np.float32)
-        dense[0] = self.network.initial_weights(np.random.default_rng(self.seed))
+        dense[0] = self.network.initial_weights(np.random.default_rng(self.seed), log_odds)
         used = (
-            blocks.select("block", F.inline("keys"))
+            blocks.table.select("block", F.inline("keys"))
             .groupBy("part", "id")
             .agg(F.collect_list("block").alias("blocks"), F.bool_or("is_fit").alias("is_fit"))
         )
@@ -182,7 +202,7 @@ class EmbeddingTrainer(Estimator):
         pieces = enumerate(self.tasks.cut_dense(dense))
         shared = [(DENSE, place, piece.tobytes(), 0.0, None) for place, piece in pieces]
         shared += [(TALLY, place, None, 0.0, None) for place in range(3 * len(ROLES))]
-        shared = small_frame(blocks.sparkSession, STATE_SCHEMA, shared).coalesce(1)
+        shared = small_frame(used.sparkSession, STATE_SCHEMA, shared).coalesce(1)
         return shared.union(used.select("part", "id", vector, F.lit(INITIAL_ENERGY), "blocks"))
 
 
@@ -201,7 +221,7 @@ class _State:
         is_dense, width = to_array(shared["part"]) == DENSE, network.embedding_size
         dense = from_bytes(shared["vec"], width)[is_dense].ravel()[: 3 * network.n_weights]
         tallies = to_array(shared["energy"])[~is_dense]
-        return cls(table, width, dense.reshape(3, -1), tallies.reshape(len(ROLES), 3))
+        return cls(table, width, dense.reshape(3, -1), tallies)
 
     def factors(self) -> dict[str, DataFrame]:
         vectors = self.table.withColumn("vec", unpacked("vec", self.width))
@@ -210,12 +230,6 @@ class _State:
             for entity, part in _PARTS.items()
         }
 
-    def metrics(self, epoch: int) -> list[tuple]:
-        return [
-            (epoch, role, int(n), loss / n if n else None, n_right / n if n else None)
-            for role, (n, loss, n_right) in zip(ROLES, self.tallies)
-        ]
-
 
 class _Blocks:
     """The packed rows, and the jobs that run over them."""
@@ -230,13 +244,14 @@ class _Blocks:
 
     def train(self, state: _State, epoch: int) -> DataFrame:
         """The state one epoch on."""
-        moves = self._moves(state, partial(self.tasks.train, state.dense, epoch))
+        moves = self._moves(state, partial(self.tasks.train, state.dense, epoch, self.count))
         return self._merge(state.table, moves)
 
-    def measure(self, state: _State) -> DataFrame:
-        """Just the tally rows for the weights of this state."""
+    def measure(self, state: _State) -> np.ndarray:
+        """Just the tallies for the weights of this state."""
         moves = self._moves(state, partial(self.tasks.measure, state.dense))
-        return self._merge(state.table.filter(f"part = {TALLY}"), moves)
+        merged = self._merge(state.table.filter(f"part = {TALLY}"), moves)
+        return to_array(merged.toArrow().sort_by("id")["energy"])
 
     def _moves(self, state: _State, task: Callable[[pa.Table, pa.Table], pa.Table]) -> DataFrame:
         vectors = state.table.selectExpr("explode(blocks) AS block", "part", "id", "vec", "energy")
@@ -256,6 +271,17 @@ class _Blocks:
         return shards.applyInArrow(lambda rows, theirs: tasks.merge(rows, theirs), STATE_SCHEMA)
 
 
+def _metrics(tallies: np.ndarray, epoch: int) -> list[tuple]:
+    return [
+        (epoch, role, int(n), loss / n if n else None, n_right / n if n else None)
+        for role, (n, loss, n_right) in zip(ROLES, tallies.reshape(len(ROLES), 3))
+    ]
+
+
+def _history_path(folder: str, epoch: int) -> str:
+    return f"{folder}/history-{epoch}.json"
+
+
 def _count_blocks(n_rows: int, max_block_rows: int) -> int:
     """Enough blocks to bound their size, in whole waves so mid-sized inputs run in parallel too."""
     needed = max(1, math.ceil(n_rows / max_block_rows))
