@@ -14,6 +14,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 DRAW_BITS = 62
+_FEISTEL_STEPS = 4
 
 # The increment and the two multipliers of the SplitMix64 generator.
 _GAMMA, _MIX_1, _MIX_2 = np.uint64([0x9E3779B97F4A7C15, 0xBF58476D1CE4E5B9, 0x94D049BB133111EB])
@@ -38,3 +39,24 @@ def draw_array(seed: int, purpose: str, *key: np.ndarray) -> np.ndarray:
         state = (state ^ state >> 27) * _MIX_2
         state ^= state >> 31
     return (state >> (64 - DRAW_BITS)).astype(np.int64)
+
+
+def draw_places(
+    seed: int, purpose: str, key: np.ndarray, turns: np.ndarray, sizes: np.ndarray
+) -> np.ndarray:
+    """Where each turn lands in its key's own random permutation of [0, size).
+
+    A Feistel network permutes the smallest square that holds the range, and is applied again to
+    what it moves outside. A last random rotation makes every place equally likely even in a tiny
+    range.
+    """
+    places, waiting = turns.copy(), np.arange(len(turns))
+    secrets, sides = draw_array(seed, purpose, key), np.ceil(np.sqrt(sizes)).astype(np.int64)
+    while len(waiting):
+        secret, side = secrets[waiting], sides[waiting]
+        left, right = np.divmod(places[waiting], side)
+        for step in range(_FEISTEL_STEPS):
+            left, right = right, (left + draw_array(step, purpose, secret + right)) % side
+        places[waiting] = left * side + right
+        waiting = waiting[places[waiting] >= sizes[waiting]]
+    return (places + secrets) % sizes

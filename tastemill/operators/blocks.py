@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from tastemill.functions.arrow import to_array
 from tastemill.operators.joins import lookup
+from tastemill.operators.ordering import number_rows
 from tastemill.session import parallelism
 from tastemill.sources.storage import stage
 from tastemill.sources.tables import small_frame
@@ -49,6 +50,21 @@ class Blocks:
         count = max(1, math.ceil(table.count() / capacity))
         return cls(table.withColumn("block", hash_bucket(count, key)), count, capacity)
 
+    @classmethod
+    def by_range(
+        cls, table: DataFrame, order: Sequence[Column | str], capacity: int | None = None
+    ) -> Blocks:
+        """Cut a table into ranges of an ``order`` without ties.
+
+        A row's place among all rows is then the same for every capacity.
+        """
+        capacity = capacity or block_rows(table.sparkSession)
+        count = max(1, math.ceil(table.count() / capacity))
+        if count == 1:
+            return cls(table.withColumn("block", F.lit(0)), count, capacity)
+        table, _ = number_rows(table, order, "block")
+        return cls(table.withColumn("block", F.expr(f"int(block div {capacity})")), count, capacity)
+
     def address_all(self, rows: DataFrame) -> DataFrame:
         """Repeat each row for every block."""
         return rows.withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(self.count - 1))))

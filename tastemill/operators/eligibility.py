@@ -8,17 +8,19 @@ holes. They are counted and picked by their place in those ranges, and never lis
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from tastemill.functions.arrow import list_matches, to_array
-from tastemill.functions.draws import draw_array
+from tastemill.functions.arrow import list_matches, to_array, to_matrix
+from tastemill.functions.draws import draw_array, draw_places
 
 Batches = Iterable[pa.RecordBatch]
 
 _CELLS_PER_CHUNK = 1 << 22
+_PICKS_PER_CHUNK = 1 << 18
 # Spark may send large strings, but accepts only plain ones back.
 _TAGS = pa.list_(pa.string())
 
@@ -36,13 +38,13 @@ def add_profiles(block: pa.Table, histories: Batches) -> Iterator[pa.RecordBatch
 
 
 def add_counts(block: pa.Table, profiled: Batches) -> Iterator[pa.RecordBatch]:
-    """Add each user's numbers of items in the block: ``unseen_here`` and ``eligible_here``."""
+    """Add ``eligible_here``, and ``holes_here``: seen items that would else be eligible."""
     items = _Items(block)
     for users in items.in_chunks(profiled):
         choices, profiles = _Choices(items, users), users["profile"].cast(_TAGS)
         users = users.drop_columns(["profile"]).append_column("profile", profiles)
-        users = users.append_column("unseen_here", pa.array(choices.n_unseen))
-        yield users.append_column("eligible_here", pa.array(choices.n_eligible))
+        users = users.append_column("eligible_here", pa.array(choices.n_eligible))
+        yield users.append_column("holes_here", pa.array(choices.n_holes))
 
 
 def add_both(block: pa.Table, histories: Batches) -> Iterator[pa.RecordBatch]:
@@ -50,46 +52,64 @@ def add_both(block: pa.Table, histories: Batches) -> Iterator[pa.RecordBatch]:
     return add_counts(block, add_profiles(block, histories))
 
 
-def pick_items(seed: int, block: pa.Table, requests: Batches) -> Iterator[pa.RecordBatch]:
-    """Emit the picks that fall in this block as ``user_id, draw_no, item_id, fallback``.
+def route_picks(seed: int, requests: Batches) -> Iterator[pa.RecordBatch]:
+    """Draw each user's ``quota``, and emit their row once for each block that a pick falls in.
 
-    A user picks ``quota`` places among their ``n_choices`` eligible items in all blocks, of which
-    this block's start at ``offset``.
+    ``choices`` lists a user's eligible items per block. It and ``quota`` give way to ``block``, the
+    picks' ``places`` among the eligible items there, and their ``turns``.
     """
+    for batch in requests:
+        loads = to_array(batch["quota"]).cumsum() // _PICKS_PER_CHUNK
+        for start, end in pairwise([*np.flatnonzero(np.diff(loads, prepend=-1)), len(batch)]):
+            yield _route(seed, batch.slice(start, end - start))
+
+
+def find_picks(block: pa.Table, routed: Batches) -> Iterator[pa.RecordBatch]:
+    """The picks that were routed to this block, as ``user_id, draw_no, item_id, fallback``."""
     items = _Items(block)
-    for users in items.in_chunks(requests):
-        choices, quotas = _Choices(items, users), to_array(users["quota"])
-        rows = np.repeat(np.arange(len(users)), quotas)
-        turns = np.arange(len(rows)) - (quotas.cumsum() - quotas)[rows]
-        ids, n_choices = to_array(users["user_id"])[rows], to_array(users["n_choices"])[rows]
-        places = _random_places(seed, ids, turns, quotas[rows], n_choices)
-        places -= to_array(users["offset"])[rows]
-        # Fallback picks are handed out by number, so the number must not tell the place.
-        fallback = to_array(users["fallback"])[rows]
-        lots = draw_array(seed, "order", ids[fallback], turns[fallback])
-        turns[fallback] = turns[fallback][np.lexsort((lots, rows[fallback]))]
-        here = (places >= 0) & (places < choices.n_eligible[rows])
+    for users in items.in_chunks(routed):
+        rows = to_array(pc.list_parent_indices(users["places"]))
+        slots = _Choices(items, users).slots(rows, to_array(users["places"].flatten()))
         yield pa.record_batch(
             {
-                "user_id": ids[here],
-                "draw_no": (turns[here] + 1).astype(np.int32),
-                "item_id": items.ids.take(choices.slots(rows[here], places[here])),
-                "fallback": fallback[here],
+                "user_id": users["user_id"].take(rows),
+                "draw_no": (to_array(users["turns"].flatten()) + 1).astype(np.int32),
+                "item_id": items.ids.take(slots),
+                "fallback": users["fallback"].take(rows),
             }
         )
 
 
-def _random_places(
-    seed: int, users: np.ndarray, turns: np.ndarray, quotas: np.ndarray, n_choices: np.ndarray
-) -> np.ndarray:
-    """Equally likely places below ``n_choices``; a user's repeat only if the quota exceeds it.
-
-    The places form a ring, which is cut into one arc per pick and turned at random.
-    """
-    draws = draw_array(seed, "pick", users, turns)
-    first, end = turns * n_choices // quotas, (turns + 1) * n_choices // quotas
-    on_arc = first + draws % np.maximum(end - first, 1) + draw_array(seed, "turn", users)
-    return np.where(quotas > n_choices, draws, on_arc) % n_choices
+def pick_items(seed: int, block: pa.Table, requests: Batches) -> Iterator[pa.RecordBatch]:
+    """Routing and finding at once, for a block that holds all items."""
+    return find_picks(block, route_picks(seed, requests))
+
+
+def _route(seed: int, users: pa.RecordBatch) -> pa.RecordBatch:
+    """A user's places repeat only if their quota exceeds their choices."""
+    quotas, choices = to_array(users["quota"]), to_matrix(users["choices"], "i8")
+    rows = np.repeat(np.arange(len(users)), quotas)
+    turns = np.arange(len(rows)) - (quotas.cumsum() - quotas)[rows]
+    ids, n_choices = to_array(users["user_id"])[rows], choices.sum(axis=1)[rows]
+    places = draw_places(seed, "pick", ids, turns % n_choices, n_choices)
+    short = np.flatnonzero(quotas[rows] > n_choices)
+    places[short] = draw_array(seed, "pick again", ids[short], turns[short]) % n_choices[short]
+
+    starts = choices.cumsum() - choices.ravel()
+    places += starts[rows * choices.shape[1]]
+    cells = np.searchsorted(starts, places, side="right") - 1
+    order = np.argsort(cells, kind="stable")
+    firsts = np.flatnonzero(np.diff(cells[order], prepend=-1))
+    owners, blocks = np.divmod(cells[order[firsts]], choices.shape[1])
+    routed = users.drop_columns(["choices", "quota"]).take(owners)
+    routed = routed.drop_columns(["profile"]).append_column(
+        "profile", routed["profile"].cast(_TAGS)
+    )
+    routed = routed.append_column("block", pa.array(blocks, pa.int32()))
+    for name, values in {"places": places - starts[cells], "turns": turns}.items():
+        lists = pa.ListArray.from_arrays(np.append(firsts, len(order)), values[order])
+        routed = routed.append_column(name, lists)
+    return routed
 
 
 class _Items:
@@ -136,7 +156,7 @@ class _Choices:
         user_starts = self._starts[np.searchsorted(ranges, np.arange(n_users + 1) * n_sets)]
         self._eligible_before_user = user_starts - np.searchsorted(holes, user_starts)
         self.n_eligible = np.diff(self._eligible_before_user)
-        self.n_unseen = len(items.ids) - np.bincount(rows, minlength=n_users)
+        self.n_holes = np.diff(user_starts) - self.n_eligible
 
     def slots(self, rows: np.ndarray, places: np.ndarray) -> np.ndarray:
         """The slot of each user's eligible item at the given place."""

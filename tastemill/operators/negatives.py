@@ -2,8 +2,9 @@
 
 The pool of candidates is counted, never listed. One shuffle gathers what each user has seen in
 each block of items. The wanted number of negatives is then shared out among the users by the
-size of their pools, and each picks their share. Apart from one bit per user and distinct tag set,
-the cost follows the ratings and the negatives drawn, not users times items.
+size of their pools, and each pick is sent to the one block that holds it. Apart from counting each
+distinct profile against the tag sets, the cost follows the ratings and the negatives drawn, not
+users times items. Blocks are ranges of one order of all items, so their size changes no draw.
 """
 
 from __future__ import annotations
@@ -16,10 +17,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tastemill.config import NEGATIVE_STRATEGIES, SEED, require_choice
-from tastemill.functions.draws import draw_below
+from tastemill.functions.draws import DRAW_BITS, draw_key
 from tastemill.functions.vectors import constant_array
 from tastemill.operators import eligibility
-from tastemill.operators.blocks import Blocks, hash_bucket
+from tastemill.operators.blocks import Blocks
 from tastemill.operators.features import PAIR, attach_tags, class_counts
 from tastemill.operators.joins import lookup
 from tastemill.operators.sampling import ObservedTimes, sample_exact
@@ -29,10 +30,14 @@ from tastemill.sources.storage import stage
 # Which rows shape a user's profile.
 _IN_PROFILE = {"dissimilar": "true", "dissimilar_to_liked": "label = 1", "uniform": "false"}
 _PROFILED = "user_id bigint, block int, n_rows bigint, seen array<bigint>, profile array<string>"
-_COUNTED = f"{_PROFILED}, unseen_here bigint, eligible_here bigint"
+_COUNTS = "eligible_here bigint, holes_here bigint"
+_ROUTED = (
+    "user_id bigint, fallback boolean, profile array<string>, block int, places array<bigint>, "
+    "turns array<bigint>"
+)
 _PICKED = "user_id bigint, draw_no int, item_id bigint, fallback boolean"
-# Users are lined up by a random lot first, and only the totals of the lots are collected.
-_N_LOTS = 4096
+# The line of users is cut into lots, and only the totals of the lots are collected.
+_LOTS_PER_TASK = 16
 
 
 class PoolTooSmall(ValueError):
@@ -59,18 +64,22 @@ class NegativePool:
         require_choice("strategy", strategy, NEGATIVE_STRATEGIES)
         self._seed = seed
         items = stage(attach_tags(interactions.select("item_id").distinct(), movies))
-        self._items = Blocks.by_hash(items, "item_id")
+        self._items = Blocks.by_range(items, [F.array_join("tags", "|"), "item_id"])
+        self._n_items, self._n_tasks = items.count(), parallelism(items.sparkSession)
+        self._lot_bits = (_LOTS_PER_TASK * self._n_tasks).bit_length()
         rows, in_profile = interactions.select(*PAIR, "label"), _IN_PROFILE[strategy]
         if also_seen is not None:
             others = lookup(also_seen.select(PAIR), items, "item_id", "left_semi")
             rows = rows.unionByName(others, allowMissingColumns=True)
             in_profile += " AND label IS NOT NULL"
-        self._users = stage(self._with_pool_sizes(self._histories(rows, in_profile)))
+        layout = _OneBlock if self._items.count == 1 else _ManyBlocks
+        self._layout = layout(self._items, rows, in_profile)
+        self._users = stage(self._with_pool_sizes(self._layout.users))
 
     @property
     def sizes(self) -> DataFrame:
         """Per user: ``n_rows, n_unseen, n_dissimilar, fallback, pool_size``."""
-        return self._users.filter("block = 0").select(
+        return self._users.select(
             "user_id", "n_rows", "n_unseen", "n_dissimilar", "fallback", "pool_size"
         )
 
@@ -81,9 +90,8 @@ class NegativePool:
 
     def candidates(self) -> DataFrame:
         """Every pair that qualifies by its tags; fallback items are not among them."""
-        here = F.col("choices_here")
-        whole_block = {"quota": here, "n_choices": here, "offset": F.lit(0)}
-        return self._pick(self._spread("NOT fallback").withColumns(whole_block)).select(PAIR)
+        users = self._spread("NOT fallback").withColumn("quota", F.col("n_dissimilar"))
+        return self._pick(users).select(PAIR)
 
     def fallback_draws(self) -> DataFrame:
         """Random unseen items for users without candidates: ``user_id, draw_no, item_id``.
@@ -91,7 +99,7 @@ class NegativePool:
         Each draws one item per own row, but no more than there are items. Items repeat only
         for a user who has fewer unseen ones than that.
         """
-        quota = F.least("n_rows", F.lit(self._items.table.count()))
+        quota = F.least("n_rows", F.lit(self._n_items))
         users = self._spread("fallback").withColumn("quota", quota)
         return self._pick(users).drop("fallback")
 
@@ -110,7 +118,7 @@ class NegativePool:
             return f"(CAST({end} AS DECIMAL(18)) * {max(0, n)} + {start}) div {length}"
 
         lot_start = F.get(constant_array(self._lot_starts, "bigint"), F.col("lot"))
-        within_lot = "sum(if(block = 0, pool_size, 0)) OVER (PARTITION BY lot ORDER BY user_id)"
+        within_lot = "sum(pool_size) OVER (PARTITION BY lot ORDER BY draw, user_id)"
         quota = f"{marks_before('pool_end')} - {marks_before('pool_end - pool_size')}"
         users = self._spread("pool_size > 0").withColumn("pool_end", lot_start + F.expr(within_lot))
         return self._pick(users.withColumn("quota", F.expr(quota))).drop("draw_no")
@@ -118,68 +126,116 @@ class NegativePool:
     @cached_property
     def _lot_starts(self) -> list[int]:
         """How many pairs the pools of all earlier lots hold, for each lot and past the last."""
-        sizes = dict(self._users.filter("block = 0").groupBy("lot").sum("pool_size").collect())
-        return list(accumulate((sizes.get(lot, 0) for lot in range(_N_LOTS)), initial=0))
-
-    def _histories(self, rows: DataFrame, in_profile: str) -> DataFrame:
-        """One row per user and block. Its sets hold that block's items only, which bounds them."""
-        block = hash_bucket(self._items.count, "item_id").alias("block")
-        return rows.groupBy("user_id", block).agg(
-            F.expr("count(label) AS n_rows"),
-            F.expr("collect_set(item_id) AS seen"),
-            F.expr(f"collect_set(if({in_profile}, item_id, NULL)) AS profile_items"),
-        )
+        sizes = dict(self._users.groupBy("lot").sum("pool_size").collect())
+        lots = range(1 << self._lot_bits)
+        return list(accumulate((sizes.get(lot, 0) for lot in lots), initial=0))
 
-    def _with_pool_sizes(self, histories: DataFrame) -> DataFrame:
-        """Add each user's totals, and this block's ``offset`` among their choices."""
-        if self._items.count == 1:
-            counted = self._items.apply(histories, "user_id", eligibility.add_both, _COUNTED)
-            total = so_far = "{}"
-        else:
-            profiled = self._share_profiles(histories)
-            counted = self._items.apply(profiled, "user_id", eligibility.add_counts, _COUNTED)
-            total = "sum({}) OVER (PARTITION BY user_id)"
-            so_far = "sum({}) OVER (PARTITION BY user_id ORDER BY block)"
+    def _with_pool_sizes(self, users: DataFrame) -> DataFrame:
         return (
-            counted.filter("n_rows > 0")
-            .withColumn("lot", draw_below(_N_LOTS, self._seed, "lot", "user_id").cast("int"))
-            .selectExpr(
-                "*",
-                total.format("unseen_here") + " AS n_unseen",
-                total.format("eligible_here") + " AS n_dissimilar",
-            )
+            users.filter("n_rows > 0")
+            .withColumn("draw", draw_key(self._seed, "line", "user_id"))
             .selectExpr(
-                "*",
+                "* EXCEPT (n_seen)",
+                f"int(shiftright(draw, {DRAW_BITS - self._lot_bits})) AS lot",
+                f"{self._n_items} - n_seen AS n_unseen",
                 "n_dissimilar = 0 AS fallback",
-                "if(fallback, least(n_rows, n_unseen), n_dissimilar) AS pool_size",
-                "if(fallback, n_unseen, n_dissimilar) AS n_choices",
-                "if(fallback, unseen_here, eligible_here) AS choices_here",
             )
             .selectExpr(
-                "* EXCEPT (profile, unseen_here, eligible_here)",
+                "* EXCEPT (profile)",
                 "if(fallback, array(), profile) AS profile",
-                so_far.format("choices_here") + " - choices_here AS offset",
+                "if(fallback, least(n_rows, n_unseen), n_dissimilar) AS pool_size",
             )
         )
 
-    def _share_profiles(self, histories: DataFrame) -> DataFrame:
-        """A row for every user and block, with the user's row count and tags from all blocks."""
-        own = stage(self._items.apply(histories, "user_id", eligibility.add_profiles, _PROFILED))
-        profile = F.array_distinct(F.flatten(F.collect_list("profile"))).alias("profile")
-        users = own.groupBy("user_id").agg(F.sum("n_rows").alias("n_rows"), profile)
-        seen = own.select("user_id", "block", "seen")
-        everywhere = self._items.address_all(users).join(seen, ["user_id", "block"], "left")
-        return everywhere.select(own.columns)
-
     def _spread(self, condition: str) -> DataFrame:
         """Some users, over all tasks: their rows are small but turn into many picks."""
-        n_tasks = parallelism(self._users.sparkSession)
-        return self._users.filter(condition).repartition(n_tasks, "lot")
+        return self._users.filter(condition).repartition(self._n_tasks, "lot")
 
     def _pick(self, users: DataFrame) -> DataFrame:
-        requests = users.filter("quota > 0 AND choices_here > 0")
-        kernel = partial(eligibility.pick_items, self._seed)
-        return self._items.apply(requests, "user_id", kernel, _PICKED)
+        return self._layout.pick(users.filter("quota > 0 AND n_unseen > 0"), self._seed)
+
+
+class _OneBlock:
+    """All items fit a task, so a user's one row is counted and picked from where it lies."""
+
+    def __init__(self, items: Blocks, rows: DataFrame, in_profile: str):
+        self._items = items
+        histories = _histories(rows.withColumn("block", F.lit(0)), in_profile)
+        counted = items.apply(histories, "user_id", eligibility.add_both, f"{_PROFILED}, {_COUNTS}")
+        totals = "bigint(size(seen)) AS n_seen", "eligible_here AS n_dissimilar"
+        self.users = counted.selectExpr("user_id", "n_rows", "profile", "seen", *totals)
+
+    def pick(self, users: DataFrame, seed: int) -> DataFrame:
+        choices = "array(if(fallback, n_unseen, n_dissimilar)) AS choices"
+        requests = users.selectExpr("user_id", "fallback", "profile", "seen", "quota", choices)
+        return self._items.apply(
+            requests, "user_id", partial(eligibility.pick_items, seed), _PICKED
+        )
+
+
+class _ManyBlocks:
+    """Choices per block are counted once per distinct profile, less each user's own holes."""
+
+    def __init__(self, items: Blocks, rows: DataFrame, in_profile: str):
+        self._items = items
+        rows = lookup(rows, items.table.select("item_id", "block"), "item_id", "inner")
+        histories = _histories(rows, in_profile)
+        own = stage(items.apply(histories, "user_id", eligibility.add_profiles, _PROFILED))
+        self._seen = own.select("user_id", "block", "seen")
+        users = own.groupBy("user_id").agg(
+            F.expr("sum(n_rows) AS n_rows"),
+            F.expr("sum(size(seen)) AS n_seen"),
+            F.expr("sort_array(array_distinct(flatten(collect_list(profile)))) AS profile"),
+        )
+        users = stage(users)
+        self._pools = stage(self._count_pools(users))
+
+        profiled = self._seen.join(users.select("user_id", "profile"), "user_id")
+        holes = self._count(profiled, "user_id").groupBy("user_id")
+        holes = holes.agg(
+            F.expr("sum(holes_here) AS n_holes"),
+            F.expr("map_from_entries(collect_list((block, holes_here))) AS holes"),
+            F.expr("map_from_entries(collect_list((block, size(seen)))) AS all_holes"),
+        )
+        users = self._with_pools(users.join(holes, "user_id"), "total")
+        self.users = users.selectExpr(
+            "* EXCEPT (total, n_holes)", "total - n_holes AS n_dissimilar"
+        )
+
+    def pick(self, users: DataFrame, seed: int) -> DataFrame:
+        holes = "nvl(if(fallback, all_holes[block], holes[block]), 0)"
+        choices = f"transform(by_block, (n, block) -> n - {holes}) AS choices"
+        requests = self._with_pools(stage(users), "by_block")
+        requests = requests.selectExpr("user_id", "fallback", "profile", "quota", choices)
+        routed = requests.mapInArrow(partial(eligibility.route_picks, seed), _ROUTED)
+        routed = routed.join(self._seen, ["user_id", "block"], "left")
+        return self._items.apply(routed, "user_id", eligibility.find_picks, _PICKED)
+
+    def _count_pools(self, users: DataFrame) -> DataFrame:
+        """The items left by each profile and the empty one: ``by_block`` and ``total``."""
+        profiles = users.selectExpr("explode(array(profile, array())) AS profile").distinct()
+        rows = self._items.address_all(profiles).withColumn("pool", F.xxhash64("profile"))
+        rows = rows.selectExpr("pool", "block", "CAST(array() AS array<bigint>) AS seen", "profile")
+        in_order = F.sort_array(F.collect_list(F.struct("block", "eligible_here")))
+        sums = in_order["eligible_here"].alias("by_block"), F.sum("eligible_here").alias("total")
+        return self._count(rows, "pool").groupBy("pool").agg(*sums)
+
+    def _count(self, rows: DataFrame, key: str) -> DataFrame:
+        schema = f"{rows.schema.toNullable().toDDL()}, {_COUNTS}"
+        return self._items.apply(rows, key, eligibility.add_counts, schema)
+
+    def _with_pools(self, users: DataFrame, column: str) -> DataFrame:
+        keyed = users.withColumn("pool", F.xxhash64("profile"))
+        return lookup(keyed, self._pools.select("pool", column), "pool").drop("pool")
+
+
+def _histories(rows: DataFrame, in_profile: str) -> DataFrame:
+    """One row per user and block they have seen. Its sets hold only that block's items."""
+    return rows.groupBy("user_id", "block").agg(
+        F.expr("count(label) AS n_rows"),
+        F.expr("collect_set(item_id) AS seen"),
+        F.expr(f"collect_set(if({in_profile}, item_id, NULL)) AS profile_items"),
+    )
 
 
 def new_negatives(

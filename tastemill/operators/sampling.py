@@ -6,6 +6,7 @@ and the key where that ends is found from a few small histograms instead of a so
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterable, Iterator
 from itertools import accumulate
 
@@ -24,6 +25,7 @@ from tastemill.sources.storage import stage
 
 _HISTOGRAM_BITS = 13
 _CHUNK_ROWS = 1 << 16
+_SPARE_DEVIATIONS = 6
 # Counted times are far smaller than vectors, so their blocks hold more rows.
 _TIMES_PER_VECTOR = 3
 
@@ -89,8 +91,20 @@ class Shuffled:
 
 
 def sample_exact(rows: DataFrame, n: int, seed: int = SEED, purpose: str = "sample") -> DataFrame:
-    """Exactly ``n`` rows drawn uniformly without replacement, or all if there are fewer."""
-    return Shuffled(with_draws(rows, seed, purpose)).first(n)
+    """Exactly ``n`` rows drawn uniformly without replacement, or all if there are fewer.
+
+    Only rows whose keys are low enough to stand a chance are kept for the cut.
+    """
+    drawn, n_rows = with_draws(rows, seed, purpose), rows.count()
+    n_kept = n + _SPARE_DEVIATIONS * (math.isqrt(n) + 1)
+    while n < n_rows:
+        contenders = Shuffled(
+            drawn.filter(F.col("draw") < (min(n_kept, n_rows) << DRAW_BITS) // n_rows)
+        )
+        if contenders.count >= n:
+            return contenders.first(n)
+        n_kept *= 2
+    return rows
 
 
 class ObservedTimes:
@@ -103,7 +117,7 @@ class ObservedTimes:
     def __init__(self, observed: DataFrame):
         times = stage(observed.groupBy("epoch_s").agg(F.count("*").alias("n")))
         capacity = _TIMES_PER_VECTOR * block_rows(observed.sparkSession)
-        self._blocks = Blocks.by_hash(times, "epoch_s", capacity)
+        self._blocks = Blocks.by_range(times, ["epoch_s"], capacity)
         sizes = dict(self._blocks.table.groupBy("block").agg(F.sum("n")).collect())
         self._sizes = [sizes.get(block, 0) for block in range(self._blocks.count)]
 

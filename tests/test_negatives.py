@@ -1,16 +1,27 @@
+import math
 from collections import Counter
 
+import numpy as np
 import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from tastemill.functions.draws import draw_places
 from tastemill.jobs import datasets
 from tastemill.operators import eligibility
+from tastemill.operators.blocks import BLOCK_ROWS_SETTING
 from tastemill.operators.features import label_ratings
 from tastemill.operators.negatives import NegativePool, PoolTooSmall, balance
 from tastemill.sources.tables import read_table
-from tests.helpers import assert_fair_counts, let_nothing_fit, read_pandas, rows_of, table
+from tests.helpers import (
+    assert_fair_counts,
+    let_nothing_fit,
+    read_pandas,
+    rows_of,
+    table,
+    write_rows,
+)
 
 MOVIES = [
     (1, "Orbit Run (1977)", "Action|SciFi"),
@@ -118,6 +129,48 @@ def test_balancing_ignores_row_order_partitioning_and_batching(spark, odd_dir):
     assert rows_of(balance(reordered, movies)) == expected
 
 
+@pytest.mark.parametrize("strategy", ["dissimilar", "dissimilar_to_liked"])
+def test_the_block_size_changes_neither_negatives_nor_times(spark, odd_dir, strategy):
+    rows = label_ratings(read_table(spark, odd_dir, "ratings"))
+    movies = read_table(spark, odd_dir, "movies")
+    expected = rows_of(balance(rows, movies, strategy))
+    spark.conf.set(BLOCK_ROWS_SETTING, "11")
+    spark.conf.set("spark.sql.shuffle.partitions", "5")
+    assert rows_of(balance(rows, movies, strategy)) == expected
+
+
+@pytest.mark.parametrize("share", [0.1, 0.4, 2 / 3, 0.9])
+def test_large_draws_favour_no_remainder_of_the_item_id(spark, tmp_path, share):
+    """User 1 has seen everything and half liked it, so all negatives are user 2's."""
+    n = round(3000 * share)
+    everything = [(1, item, 2.0 + item % 2, 0) for item in range(-2, 3000)]
+    write_rows(tmp_path, "ratings", everything + [(2, -1 - row % 2, 5.0, 0) for row in range(n)])
+    write_rows(tmp_path, "movies", [(item, "Film", "Drama") for item in range(-2, 3000)])
+    for name in (
+        "uniform_negatives", "fallback_negatives", "liked_profile_negatives", "balance_classes"
+    ):
+        drawn = getattr(datasets, name)(spark, str(tmp_path)).filter("user_id = 2 AND item_id >= 0")
+        items = drawn.toPandas().item_id
+        assert len(items) == items.nunique() == n
+        for m in range(2, 8):
+            deviation = math.sqrt(n / m * (1 - 1 / m) * (1 - share))
+            assert np.abs(np.bincount(items % m) - n / m).max() < 6 * deviation
+
+
+@given(st.integers(1, 300), st.integers(-(2**63), 2**63 - 1))
+@settings(deadline=None, database=None)
+def test_drawn_places_are_a_permutation(size, key):
+    places = draw_places(1, "test", np.full(size, key), np.arange(size), np.full(size, size))
+    assert sorted(places) == list(range(size))
+
+
+@pytest.mark.parametrize("size", [2, 3, 5, 10, 50])
+def test_every_place_is_equally_likely_to_come_first(size):
+    n = 20_000 * size
+    places = draw_places(1, "test", np.arange(n), np.zeros(n, int), np.full(n, size))
+    assert_fair_counts(dict(enumerate(np.bincount(places))), dict.fromkeys(range(size), 20_000))
+
+
 @pytest.mark.parametrize(
     ("job", "strategy"),
     [
@@ -135,8 +188,9 @@ def test_jobs_fill_the_deficit_fairly(spark, small_dir, job, strategy):
     if "title" in rows:
         titles = read_pandas(small_dir, "movies").set_index("item_id").title
         assert (rows.item_id.map(titles).fillna("") == rows.title.fillna("")).all()
-        counts = ratings.groupby("user_id").rating.count()
-        assert (rows.user_id.map(counts) == rows.user_count).all()
+        for entity in ("user", "item"):
+            counts = ratings.groupby(f"{entity}_id").rating.count()
+            assert (rows[f"{entity}_id"].map(counts) == rows[f"{entity}_count"]).all()
         assert rows.epoch_s.dropna().isin(ratings.epoch_s).all() and not rows.label.any()
 
 
@@ -186,8 +240,7 @@ def test_counting_and_picking_agree_with_listing(items, users):
             "profile": pa.array(profiles, strings),
             "seen": pa.array(seen, ids),
             "quota": sizes,
-            "n_choices": sizes,
-            "offset": [0] * len(users),
+            "choices": [[size] for size in sizes],
             "fallback": [False] * len(users),
         }
     )
