@@ -13,8 +13,8 @@ import numpy as np
 
 Layer = tuple[np.ndarray, np.ndarray]
 
-# Pairs per pass through the layers, so that the hidden units stay in the CPU cache.
-_PAIRS_PER_PASS = 768
+# The tile of pairs in one pass through the layers, whose hidden units stay in the CPU cache.
+_LEFT_PER_PASS, _RIGHT_PER_PASS = 8, 160
 
 
 class DotHead:
@@ -57,14 +57,14 @@ class DenseHead:
             steps.append((np.ascontiguousarray(kernel.T), -offsets[:, :, None]))
             offsets = offsets @ kernel + bias
         scores = np.empty((len(left), len(right)))
-        for start in range(0, len(right), _PAIRS_PER_PASS):
-            columns = slice(start, start + _PAIRS_PER_PASS)
+        for start in range(0, len(right), _RIGHT_PER_PASS):
+            columns = slice(start, start + _RIGHT_PER_PASS)
             right_units = np.ascontiguousarray(right[columns].T)
-            for row in range(len(left)):
-                units = right_units
+            for first in range(0, len(left), _LEFT_PER_PASS):
+                rows, units = slice(first, first + _LEFT_PER_PASS), right_units
                 for kernel, floors in steps:
-                    units = np.dot(kernel, np.maximum(units, floors[row]))
-                scores[row, columns] = units[0]
+                    units = kernel @ np.maximum(units, floors[rows])
+                scores[rows, columns] = units[:, 0]
         return np.add(scores, offsets, out=scores)
 
     def pairs(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:

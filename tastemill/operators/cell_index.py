@@ -2,7 +2,7 @@
 
 Targets are clustered into about sqrt(n) cells, and a query is compared with the targets of the
 cells whose centres suit it best. How many cells that takes depends on the data, so it is
-measured: a fixed number of queries are answered exactly, and all queries then probe as many
+measured: a given number of queries are answered exactly, and all queries then probe as many
 cells as those needed to reach the wanted recall.
 """
 
@@ -20,15 +20,18 @@ from tastemill.config import SEED
 from tastemill.functions.arrow import to_array, to_lists, to_matrix
 from tastemill.functions.draws import draw_below, draw_key
 from tastemill.functions.vectors import constant_array, is_nonzero
-from tastemill.operators.blocks import Blocks, block_rows
+from tastemill.operators.blocks import Blocks, block_rows, hash_bucket, sum_over_batches
 from tastemill.operators.joins import lookup
-from tastemill.operators.nearest import Matcher
+from tastemill.operators.nearest import MATCH_SCHEMA, Matcher
 from tastemill.sources.storage import stage
+from tastemill.sources.tables import small_frame
 
-MAX_CELLS = 16_384
-_SAMPLES_PER_CELL = 16
-_CLUSTERING_STEPS = 6
-_CALIBRATION_QUERIES = 512
+CALIBRATION_QUERIES = 512
+
+_CLUSTERING_STEPS = 4
+# Vectors are rounded to multiples of this before they are added, so that no order of adding
+# matters.
+_RESOLUTION = 2.0**-20
 _SCORES_PER_PASS = 1 << 22
 
 
@@ -40,15 +43,16 @@ class Cells:
     by_distance: bool = True
 
     @classmethod
-    def fit(cls, sample: np.ndarray, count: int) -> Cells:
-        """k-means on a sample in random order."""
-        cells = cls(np.unique(sample[:count], axis=0))
+    def fit(cls, targets: DataFrame, count: int, seed: int = SEED) -> Cells:
+        """k-means over all targets, of which there must be some. Only the centres are collected."""
+        first = F.min_by("vec", draw_key(seed, "cells", "target_id")).alias("vec")
+        seeds = targets.groupBy(hash_bucket(count, "target_id")).agg(first).toArrow()
+        cells = cls(np.unique(to_matrix(seeds["vec"]), axis=0))
         for _ in range(_CLUSTERING_STEPS):
-            nearest = cells.best(sample, 1)[:, 0]
-            sums = np.zeros_like(cells.centres)
-            np.add.at(sums, nearest, sample)
-            sizes = np.bincount(nearest, minlength=len(sums))
-            cells = cls(sums[sizes > 0] / sizes[sizes > 0, None])
+            sums = sum_over_batches(targets.select("vec"), cells._sums)
+            sums = sums.reshape(len(cells.centres), -1)
+            sums = sums[sums[:, -1] > 0]
+            cells = cls(sums[:, :-1] / sums[:, -1:])
         return cells
 
     def affinity(self, vectors: np.ndarray) -> np.ndarray:
@@ -71,6 +75,16 @@ class Cells:
         # Marked so that the optimizer does not repeat the call in filters it derives.
         return best_cells.asNondeterministic()(vectors)
 
+    def _sums(self, batch: pa.RecordBatch) -> np.ndarray:
+        """Per cell, the sum of the batch's vectors in it, followed by their number."""
+        vectors = to_matrix(batch["vec"])
+        counted = np.column_stack(
+            [np.round(vectors / _RESOLUTION) * _RESOLUTION, np.ones(len(batch))]
+        )
+        sums = np.zeros((len(self.centres), counted.shape[1]))
+        np.add.at(sums, self.best(vectors, 1)[:, 0], counted)
+        return sums.ravel()
+
 
 def approximate_matches(
     matcher: Matcher,
@@ -79,23 +93,25 @@ def approximate_matches(
     recall: float,
     hidden: DataFrame | None = None,
     unit_vectors: bool = False,
+    calibration_queries: int = CALIBRATION_QUERIES,
     seed: int = SEED,
 ) -> DataFrame:
     """Matches by dot product that hold about ``recall`` of the true ones, with exact scores.
 
-    A query whose cells yield fewer than k matches is answered exactly, so no list is cut short.
+    The number of probes is measured on a seeded sample of ``calibration_queries``. A query whose
+    cells yield fewer than k matches goes on to all cells, so no list is cut short.
     """
-    n_cells = min(MAX_CELLS, math.isqrt(targets.count()))
-    if n_cells <= matcher.k:
-        return matcher.exact(queries, targets, hidden)
-    sample = targets.orderBy(draw_key(seed, "cells", "target_id"))
-    sample = to_matrix(sample.limit(n_cells * _SAMPLES_PER_CELL).toArrow()["vec"])
-    cells = Cells.fit(sample, n_cells)
+    n_cells = math.isqrt(targets.count())
+    if not n_cells:
+        return small_frame(targets.sparkSession, MATCH_SCHEMA)
+    cells = Cells.fit(targets, n_cells, seed)
     indexed = stage(targets.withColumn("cell", cells.best_for_column("vec", 1)[0]))
     blocks, blocks_of_probes = _pack_cells(indexed, len(cells.centres), seed)
 
     probing = Cells(cells.centres, by_distance=unit_vectors)
-    n_probes = _probes_needed(matcher, queries, blocks, hidden, probing, recall, seed)
+    sample = queries.filter(is_nonzero("vec")).orderBy(draw_key(seed, "calibration", "query_id"))
+    sample = stage(sample.limit(calibration_queries))
+    n_probes = _probes_needed(matcher, sample, blocks, hidden, probing, recall)
     addressed = queries.withColumn("probes", probing.best_for_column("vec", n_probes))
     addressed = addressed.withColumn("block", F.explode(blocks_of_probes))
     found = stage(matcher.in_blocks(addressed, blocks, hidden))
@@ -133,16 +149,13 @@ def _pack_cells(indexed: DataFrame, n_cells: int, seed: int) -> tuple[Blocks, Co
 
 def _probes_needed(
     matcher: Matcher,
-    queries: DataFrame,
+    sample: DataFrame,
     blocks: Blocks,
     hidden: DataFrame | None,
     probing: Cells,
     recall: float,
-    seed: int,
 ) -> int:
-    """The fewest cells per query that hold ``recall`` of a sample's true matches."""
-    sample = queries.filter(is_nonzero("vec")).orderBy(draw_key(seed, "calibration", "query_id"))
-    sample = stage(sample.limit(_CALIBRATION_QUERIES))
+    """The fewest cells per query that hold ``recall`` of the sample's true matches."""
     truth = _exact_for(matcher, sample, blocks, hidden).join(F.broadcast(sample), "query_id")
     located = blocks.table.select("target_id", "cell").join(F.broadcast(truth), "target_id")
     located = located.select("vec", "cell").toArrow()
