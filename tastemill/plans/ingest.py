@@ -107,7 +107,7 @@ def _open(initial: DataFrame, folder: str, name: str, keys: list[str]) -> KeyedT
 def _merge(table: KeyedTable, delivered: DataFrame, compared: Column, replaces: Column) -> None:
     """Write the delivered rows that are new, or for which ``replaces`` holds against ``stored``."""
     delivered = stage(delivered)
-    touched = table.read().join(delivered, table.keys, "left_semi")
+    touched = table.read(near=delivered).join(delivered, table.keys, "left_semi")
     stored = touched.select(*table.keys, compared.alias("stored"))
     outcome = F.when(F.isnull("stored"), "inserted").when(replaces, "updated")
     changes = delivered.join(stored, table.keys, "left").withColumn("outcome", outcome)

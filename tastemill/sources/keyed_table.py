@@ -5,22 +5,26 @@ from __future__ import annotations
 import uuid
 from collections.abc import Sequence
 from functools import reduce
+from itertools import takewhile
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from tastemill.sources.storage import finished_tables, stage, table_path, write_table
+from tastemill.session import parallelism
+from tastemill.sources import storage
 from tastemill.sources.tables import small_frame
 
 
 class KeyedTable:
-    """Numbered versions in one folder, each holding either changed rows or a full snapshot.
+    """Numbered versions in one folder, each holding either changed rows or a snapshot.
 
     An upsert writes only its own rows and never touches an earlier file, so its cost follows the
-    change and a stop halfway leaves the table whole. Readers apply the changes since the last
-    snapshot; after ``max_changes`` of those, the next upsert writes a new snapshot. Among rows
-    with one key, the largest ``precedence`` values win (null is smallest), then the latest
-    version. There must be one writer at a time.
+    change and a stop halfway leaves the table whole. Rows lie in buckets by their first key column,
+    as many as the session has tasks at the first upsert. Readers apply the changes since the last
+    snapshot; after ``max_changes`` of those, the next upsert writes a snapshot of the buckets that
+    they touched. Among rows with one key, the largest ``precedence`` values win (null is
+    smallest), then the latest version. There must be one writer at a time.
     """
 
     def __init__(
@@ -41,12 +45,17 @@ class KeyedTable:
 
     def version(self) -> int:
         """The latest version number; -1 before the first upsert."""
-        return max(map(_version_of, finished_tables(self.spark, self.folder)), default=-1)
+        return max(map(_version_of, self._names()), default=-1)
 
-    def read(self, version: int | None = None) -> DataFrame:
-        """The table as it is, or as it was at ``version``."""
-        parts = self._parts(version)
-        return self._combine(parts) if parts else small_frame(self.spark, self.schema)
+    def read(self, version: int | None = None, near: DataFrame | None = None) -> DataFrame:
+        """The table as it is, or as it was at ``version``.
+
+        With ``near``, only the buckets of those rows' first key column are read.
+        """
+        names = self._names(version)
+        if not names:
+            return small_frame(self.spark, self.schema)
+        return self._combine(self._parts(names, None if near is None else self._buckets_of([near])))
 
     def upsert(self, rows: DataFrame, version: int | None = None) -> None:
         """Insert or replace rows, at most one per key.
@@ -59,20 +68,52 @@ class KeyedTable:
             version = latest + 1
         elif version <= latest:
             return
-        parts = self._parts()
-        kind = "changes" if parts else "snapshot"
-        if len(parts) > self.max_changes:
-            kind, rows = "snapshot", self._combine([*parts, stage(rows)])
-        write_table(rows, self.folder, f"{version:010d}-{kind}-{uuid.uuid4().hex}")
-
-    def _parts(self, version: int | None = None) -> list[DataFrame]:
-        """The last snapshot, followed by the changes since."""
-        names: list[str] = []
-        for name in finished_tables(self.spark, self.folder):
-            if version is None or _version_of(name) <= version:
-                names = [name] if "-snapshot-" in name else [*names, name]
-        reader = self.spark.read.schema(self.schema)
-        return [reader.parquet(table_path(self.folder, name)) for name in names]
+        names = self._names()
+        changes, kind, buckets = _since_snapshot(names), "changes", None
+        if not names:
+            kind, buckets = "snapshot", list(range(parallelism(self.spark)))
+            storage.write_json(self.spark, f"{self.folder}/buckets.json", len(buckets))
+        elif len(changes) >= self.max_changes:
+            rows = storage.stage(rows)
+            kind, buckets = "snapshot", self._buckets_of([rows, *map(self._scan, changes)])
+            rows = self._combine([*self._parts(names, buckets), rows])
+        name = f"{version:010d}-{kind}-{uuid.uuid4().hex}"
+        if buckets is not None:
+            storage.write_json(self.spark, f"{self.folder}/{name}.json", buckets)
+        bucketed = rows.withColumn("_bucket", self._bucket()).hint("rebalance", "_bucket")
+        storage.write_table(bucketed, self.folder, name, "_bucket")
+
+    def _names(self, version: int | None = None) -> list[str]:
+        names = storage.finished_tables(self.spark, self.folder)
+        return [name for name in names if version is None or _version_of(name) <= version]
+
+    def _bucket(self) -> Column:
+        key = StructType.fromDDL(self.schema)[self.keys[0]]
+        count = storage.read_json(self.spark, f"{self.folder}/buckets.json")
+        return F.pmod(F.xxhash64(F.col(key.name).cast(key.dataType)), count)
+
+    def _buckets_of(self, frames: list[DataFrame]) -> list[int]:
+        keys = reduce(DataFrame.union, [frame.select(self.keys[0]) for frame in frames])
+        return sorted(row[0] for row in keys.select(self._bucket()).distinct().collect())
+
+    def _scan(self, name: str, buckets: list[int] | None = None) -> DataFrame:
+        reader = self.spark.read.schema(f"{self.schema}, _bucket int")
+        rows = reader.parquet(storage.table_path(self.folder, name))
+        if buckets is not None:
+            rows = rows.filter(f"_bucket IN ({', '.join(map(str, [-1, *buckets]))})")
+        return rows.drop("_bucket")
+
+    def _parts(self, names: list[str], buckets: list[int] | None) -> list[DataFrame]:
+        """The buckets' latest snapshots as one frame, followed by the changes since."""
+        count = storage.read_json(self.spark, f"{self.folder}/buckets.json")
+        missing, snapshots = set(range(count) if buckets is None else buckets), []
+        for name in reversed(names):
+            if "-snapshot-" in name and (missing or not snapshots):
+                held = missing & set(storage.read_json(self.spark, f"{self.folder}/{name}.json"))
+                snapshots += [self._scan(name, sorted(held))] if held or not snapshots else []
+                missing -= held
+        changes = [self._scan(name, buckets) for name in _since_snapshot(names)]
+        return [reduce(DataFrame.union, snapshots), *changes]
 
     def _combine(self, parts: list[DataFrame]) -> DataFrame:
         """Resolve the keys that changed; the rest of the snapshot passes through."""
@@ -100,3 +141,7 @@ class KeyedTable:
 
 def _version_of(name: str) -> int:
     return int(name.split("-")[0])
+
+
+def _since_snapshot(names: list[str]) -> list[str]:
+    return sorted(takewhile(lambda name: "-changes-" in name, reversed(names)))

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tastemill.config import TOP_K, require
+from tastemill.config import DECISION_THRESHOLD, TOP_K, require
 from tastemill.functions.ratings import event_date
 from tastemill.models.model import EmbeddingModel
 from tastemill.models.recommend import as_rows
@@ -13,14 +13,20 @@ from tastemill.operators.classification_metrics import CELLS, cell_counts
 from tastemill.operators.features import PAIR, label_ratings
 from tastemill.plans.serving import outdated_users, replace_lists, stored_lists
 from tastemill.sources.keyed_table import KeyedTable
+from tastemill.sources.storage import stage
 from tastemill.streaming.live_table import LiveTable, for_each_batch, start
 
 
 def follow_daily_quality(
-    ratings: DataFrame, model: EmbeddingModel, folder: str, every: str | None = None
+    ratings: DataFrame,
+    model: EmbeddingModel,
+    folder: str,
+    every: str | None = None,
+    threshold: float = DECISION_THRESHOLD,
 ) -> LiveTable:
     """The model's confusion matrix per UTC date, to notice it going stale.
 
+    A like is predicted from a raw output of ``threshold`` up; for log-odds, 0 means an even chance.
     Rows whose user or item has no vector count as ``n_unknown``. Each batch adds its counts to
     the stored ones under its own batch id, so a replayed batch is not added twice.
     """
@@ -30,11 +36,11 @@ def follow_daily_quality(
     table = KeyedTable(ratings.sparkSession, f"{folder}/daily_quality", schema, ["event_date"])
 
     def add(batch: DataFrame, batch_id: int) -> None:
-        scored = model.chances(label_ratings(batch).filter(F.isnotnull("epoch_s")))
+        scored = model.raw_scores(label_ratings(batch).filter(F.isnotnull("epoch_s")))
         arrived = (
             scored.withColumn("score", F.when(F.col("known"), F.col("score")))
             .groupBy(event_date().alias("event_date"))
-            .agg(F.count_if(~F.col("known")).alias("n_unknown"), *cell_counts())
+            .agg(F.count_if(~F.col("known")).alias("n_unknown"), *cell_counts(threshold))
         )
         days = arrived.unionByName(table.read()).groupBy("event_date")
         table.upsert(days.agg(*[F.sum(name).alias(name) for name in counters]), batch_id)
@@ -57,10 +63,12 @@ def follow_recommendations(
     lists = stored_lists(spark, f"{folder}/live_lists")
 
     def update(batch: DataFrame, batch_id: int) -> None:
-        seen.upsert(batch.select(PAIR).distinct(), batch_id)
-        current = lists.read()
+        batch = stage(batch.select(PAIR).distinct())
+        seen.upsert(batch, batch_id)
+        current = lists.read(near=batch)
         newcomers = batch.select("user_id").distinct().join(current, "user_id", "left_anti")
-        replace_lists(lists, model, newcomers.union(outdated_users(current, batch)), seen.read(), n)
+        users = newcomers.union(outdated_users(current, batch))
+        replace_lists(lists, model, users, seen.read(near=batch), n)
 
     query = start(for_each_batch(ratings, update), f"{folder}/checkpoints/lists", every)
     return LiveTable([query], lambda: as_rows(lists.read()))

@@ -103,7 +103,8 @@ def follow_tag_profiles(
         arrived = profiles(attach_tags(batch.select(PAIR), movies))
         if table.version() >= 0:
             arrived = stage(arrived)
-            arrived = profiles(arrived.union(table.read().join(arrived, "user_id", "left_semi")))
+            stored = table.read(near=arrived).join(arrived, "user_id", "left_semi")
+            arrived = profiles(arrived.union(stored))
         table.upsert(arrived, batch_id)
 
     writer = for_each_batch(ratings, extend)
