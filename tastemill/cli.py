@@ -8,13 +8,17 @@ import json
 from collections.abc import Callable, Sequence
 from pathlib import Path
 
-from tastemill.config import RecommenderConfig, RunParams
+from tastemill.config import DatasetConfig, RecommenderConfig, RunParams
 from tastemill.jobs.catalog import all_jobs
 from tastemill.session import build_session
 from tastemill.sources.storage import write_table
 
 # Job arguments that are given as a JSON file, and what builds them from its content.
-_FROM_JSON = {"config": RecommenderConfig.from_dict, "params": RunParams.from_logged}
+_FROM_JSON = {
+    "config": RecommenderConfig.from_dict,
+    "datasets": DatasetConfig.from_dict,
+    "params": RunParams.from_logged,
+}
 
 
 def main(argv: Sequence[str] | None = None) -> None:
@@ -45,6 +49,8 @@ def build_parser() -> argparse.ArgumentParser:
             if argument.name in _FROM_JSON:
                 read = _json_file(_FROM_JSON[argument.name])
                 command.add_argument(flag, type=read, metavar="FILE", help="a JSON file")
+            elif isinstance(default, bool):
+                command.add_argument(flag, action=argparse.BooleanOptionalAction)
             elif isinstance(default, int | float | str):
                 command.add_argument(flag, type=type(default), help=f"default: {default}")
     return parser

@@ -75,6 +75,11 @@ class DatasetConfig:
             require_positive_int("sample_size", self.sample_size)
         require(isinstance(self.seed, int) and self.seed >= 0, "seed must be an int from 0 up")
 
+    @classmethod
+    def from_dict(cls, settings: Mapping[str, Any]) -> DatasetConfig:
+        """Build the settings from a mapping, as read from JSON."""
+        return cls(**_with_tuples(settings))
+
 
 @dataclass(frozen=True)
 class RunParams:
@@ -94,6 +99,12 @@ class RunParams:
         for name in FRACTION_PARAMS:
             require_fraction(name, getattr(self, name))
 
+    @property
+    def name(self) -> str:
+        """The parameters as one word, such as ``dot_38_5_25_0.30_0.29``."""
+        sizes = f"{self.embedding_size}_{self.epochs}_{self.batch_size}"
+        return f"{self.model_type}_{sizes}_{self.test_size:.2f}_{self.validation_split:.2f}"
+
     @classmethod
     def from_logged(cls, logged: Mapping[str, Any]) -> RunParams:
         """Read parameters from a log row or JSON object, where whole numbers may be floats."""
@@ -171,11 +182,11 @@ class RecommenderConfig:
     @classmethod
     def from_dict(cls, settings: Mapping[str, Any]) -> RecommenderConfig:
         """Build the settings from nested mappings and lists, as read from JSON."""
-
-        def with_tuples(values: Mapping[str, Any]) -> dict[str, Any]:
-            return {key: tuple(v) if isinstance(v, list) else v for key, v in values.items()}
-
         search = dict(settings.get("search", {}))
-        search["space"] = SearchSpace(**with_tuples(search.get("space", {})))
-        datasets = DatasetConfig(**with_tuples(settings.get("datasets", {})))
+        search["space"] = SearchSpace(**_with_tuples(search.get("space", {})))
+        datasets = DatasetConfig.from_dict(settings.get("datasets", {}))
         return cls(**{**settings, "datasets": datasets, "search": SearchConfig(**search)})
+
+
+def _with_tuples(values: Mapping[str, Any]) -> dict[str, Any]:
+    return {key: tuple(v) if isinstance(v, list) else v for key, v in values.items()}

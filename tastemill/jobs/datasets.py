@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -95,17 +97,23 @@ def holdout_validation_split(
 
 
 def prepare_datasets_by_user(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    datasets: DatasetConfig = DatasetConfig(),
 ) -> DataFrame:
     """Store balanced, train and test sets, holding out whole users; returns their rows."""
-    return _prepare(spark, data_dir, out_dir, DatasetConfig(split_method="user"))
+    return _prepare(spark, data_dir, out_dir, replace(datasets, split_method="user"))
 
 
 def prepare_datasets_by_time(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    datasets: DatasetConfig = DatasetConfig(),
 ) -> DataFrame:
     """Store balanced, train and test sets, holding out the last 180 days; returns their rows."""
-    return _prepare(spark, data_dir, out_dir, DatasetConfig(split_method="temporal"))
+    return _prepare(spark, data_dir, out_dir, replace(datasets, split_method="temporal"))
 
 
 def _pool(spark: SparkSession, data_dir: str, strategy: str) -> NegativePool:

@@ -9,6 +9,7 @@ from tastemill.config import MAX_K, TOP_K
 from tastemill.operators import classification_metrics as classes
 from tastemill.operators import ranking_metrics as ranking
 from tastemill.operators.features import explode_tags, rating_counts
+from tastemill.sources.runs import RunStore
 from tastemill.sources.tables import read_table
 
 _RUN = ["run_id"]
@@ -16,37 +17,37 @@ _RUN = ["run_id"]
 
 def loss_and_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each run's cross-entropy and accuracy."""
-    return classes.loss_and_accuracy(read_table(spark, data_dir, "predictions"), _RUN)
+    return classes.loss_and_accuracy(_predictions(spark, data_dir), _RUN)
 
 
 def confusion_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each run's true and false positives and negatives at the 0.5 threshold, with shares."""
-    return classes.confusion_matrix(read_table(spark, data_dir, "predictions"), _RUN)
+    return classes.confusion_matrix(_predictions(spark, data_dir), _RUN)
 
 
 def roc_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each run's exact ROC curve, without redundant points."""
-    return classes.roc_curve(read_table(spark, data_dir, "predictions"), _RUN)
+    return classes.roc_curve(_predictions(spark, data_dir), _RUN)
 
 
 def roc_auc(spark: SparkSession, data_dir: str) -> DataFrame:
     """The exact area under each run's ROC curve."""
-    return classes.roc_auc(read_table(spark, data_dir, "predictions"), _RUN).drop("accuracy")
+    return classes.roc_auc(_predictions(spark, data_dir), _RUN).drop("accuracy")
 
 
 def precision_recall_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each run's precision and recall at every distinct score."""
-    return classes.precision_recall_curve(read_table(spark, data_dir, "predictions"), _RUN)
+    return classes.precision_recall_curve(_predictions(spark, data_dir), _RUN)
 
 
 def approx_roc_curve(spark: SparkSession, data_dir: str, steps: int = 100) -> DataFrame:
     """Each run's ROC and precision-recall curves, thinned to 100 points for plotting."""
-    return classes.thinned_curves(read_table(spark, data_dir, "predictions"), _RUN, steps)
+    return classes.thinned_curves(_predictions(spark, data_dir), _RUN, steps)
 
 
 def metrics_by_tag(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each run's accuracy and ROC area per genre, to find where it is weak."""
-    predictions = read_table(spark, data_dir, "predictions")
+    predictions = _predictions(spark, data_dir)
     tagged = explode_tags(predictions, read_table(spark, data_dir, "movies"))
     return classes.roc_auc(tagged, [*_RUN, "tag"]).selectExpr(
         *_RUN, "tag", "n_positive + n_negative AS n_rows", "accuracy", "auc"
@@ -55,7 +56,7 @@ def metrics_by_tag(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def top_k_running_precision(spark: SparkSession, data_dir: str, k: int = TOP_K) -> DataFrame:
     """Each user's ten best-scored rows in every run, with the precision at each rank."""
-    ranked = ranking.running_precision(read_table(spark, data_dir, "predictions"), k, _RUN)
+    ranked = ranking.running_precision(_predictions(spark, data_dir), k, _RUN)
     return ranked.select(
         *_RUN, "user_id", "rank", "item_id", "label", "score", "hits", "precision_at_rank"
     )
@@ -63,23 +64,23 @@ def top_k_running_precision(spark: SparkSession, data_dir: str, k: int = TOP_K)
 
 def map_at_k(spark: SparkSession, data_dir: str, k: int = TOP_K) -> DataFrame:
     """Each run's mean average precision over its users' ten best-scored rows."""
-    return ranking.map_at_k(read_table(spark, data_dir, "predictions"), k, _RUN)
+    return ranking.map_at_k(_predictions(spark, data_dir), k, _RUN)
 
 
 def map_at_k_tied(spark: SparkSession, data_dir: str, k: int = TOP_K) -> DataFrame:
     """Each run's MAP@10 with equal scores treated as one threshold."""
-    scores = ranking.map_at_k(read_table(spark, data_dir, "predictions"), k, _RUN, tied=True)
+    scores = ranking.map_at_k(_predictions(spark, data_dir), k, _RUN, tied=True)
     return scores.withColumnRenamed("map_at_k", "map_tied")
 
 
 def map_curve(spark: SparkSession, data_dir: str, max_k: int = MAX_K) -> DataFrame:
     """Each run's MAP@k for every k from 1 to 25."""
-    return ranking.map_curve(read_table(spark, data_dir, "predictions"), max_k, _RUN)
+    return ranking.map_curve(_predictions(spark, data_dir), max_k, _RUN)
 
 
 def map_by_user_activity(spark: SparkSession, data_dir: str, k: int = TOP_K) -> DataFrame:
     """Each run's MAP@10 for light and heavy users, banded by powers of two of their ratings."""
-    per_user = ranking.average_precision(read_table(spark, data_dir, "predictions"), k, _RUN)
+    per_user = ranking.average_precision(_predictions(spark, data_dir), k, _RUN)
     counts = rating_counts(read_table(spark, data_dir, "ratings"), "user")
     band = F.expr("if(user_count > 0, shiftleft(1L, length(bin(user_count)) - 1), 0) AS band")
     return (
@@ -91,4 +92,8 @@ def map_by_user_activity(spark: SparkSession, data_dir: str, k: int = TOP_K) ->
 
 def compare_runs_by_user(spark: SparkSession, data_dir: str, k: int = TOP_K) -> DataFrame:
     """Every two runs compared user by user, to see whether one's lead is broad."""
-    return ranking.compare_runs(read_table(spark, data_dir, "predictions"), k)
+    return ranking.compare_runs(_predictions(spark, data_dir), k)
+
+
+def _predictions(spark: SparkSession, data_dir: str) -> DataFrame:
+    return RunStore(spark, data_dir).table("predictions")

@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tastemill.config import TOP_K
+from tastemill.config import MAX_K, TITLE_PATTERN, TOP_K, RunParams
 from tastemill.functions.scores import predicted_class
 from tastemill.models.model import EmbeddingModel
 from tastemill.models.recommend import RANKED_COLUMNS, as_rows, recommend, recommend_approximately
@@ -14,6 +16,8 @@ from tastemill.operators.joins import common_rows, lookup, sized
 from tastemill.operators.ranking_metrics import list_quality
 from tastemill.operators.splits import in_last_days
 from tastemill.plans import serving
+from tastemill.plans.evaluation import report_name, write_report
+from tastemill.session import concurrently
 from tastemill.sources.delimited import parse_rating_lines
 from tastemill.sources.runs import RunStore
 from tastemill.sources.storage import new_folder, stage, write_table
@@ -23,21 +27,25 @@ _SCORED_PAIRS = (
     "model_type string, user_id bigint, item_id bigint, known boolean, activity double, "
     "score double, predicted int"
 )
+_SERVED = "run_id bigint, run_name string, user_id bigint, rank int, item_id bigint, score double"
+
 
+def score_pairs_dot(spark: SparkSession, data_dir: str, as_chance: bool = False) -> DataFrame:
+    """Every rated pair scored and classified by the best dot model.
 
-def score_pairs_dot(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every rated pair scored and classified by the best dot model."""
-    return _score_pairs(spark, data_dir, "dot").drop("model_type", "activity")
+    Here and in the other ``score_pairs`` jobs the score is the raw output, unless ``as_chance``.
+    """
+    return _score_pairs(spark, data_dir, ["dot"], as_chance).drop("model_type", "activity")
 
 
-def score_pairs_dense(spark: SparkSession, data_dir: str) -> DataFrame:
+def score_pairs_dense(spark: SparkSession, data_dir: str, as_chance: bool = False) -> DataFrame:
     """Every rated pair scored and classified by the best concatenated and the best deep model."""
-    return _score_pairs(spark, data_dir, "concatenated", "deep").drop("activity")
+    return _score_pairs(spark, data_dir, ["concatenated", "deep"], as_chance).drop("activity")
 
 
-def score_pairs_hybrid(spark: SparkSession, data_dir: str) -> DataFrame:
+def score_pairs_hybrid(spark: SparkSession, data_dir: str, as_chance: bool = False) -> DataFrame:
     """Every rated pair scored by the best hybrid model, given the user's scaled rating count."""
-    return _score_pairs(spark, data_dir, "hybrid").drop("model_type")
+    return _score_pairs(spark, data_dir, ["hybrid"], as_chance).drop("model_type")
 
 
 def recommend_dot(spark: SparkSession, data_dir: str, n: int = TOP_K) -> DataFrame:
@@ -60,6 +68,33 @@ def recommend_best_run(
     return as_rows(write_table(lists, out_dir or new_folder(spark, "lists"), "recommended_lists"))
 
 
+def serve_named_run(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    params: RunParams | None = None,
+    n: int = TOP_K,
+    max_k: int = MAX_K,
+    pattern: str = TITLE_PATTERN,
+    map_kind: str = "tsne",
+) -> DataFrame:
+    """Store the report and the lists of the run named by ``params``, by default the latest."""
+    store, folder = RunStore(spark, data_dir), out_dir or new_folder(spark, "served")
+    params = params or next((trial.params for trial in reversed(store.finished())), None)
+    if params is None:
+        return small_frame(spark, _SERVED)
+    trial = store.named(params.name)
+    ratings, movies = read_table(spark, data_dir, "ratings"), read_table(spark, data_dir, "movies")
+    lists = serving.all_lists(EmbeddingModel.restore(store, trial, ratings), ratings, n)
+    lists, _ = concurrently(
+        spark,
+        partial(write_table, lists, f"{folder}/{report_name(trial)}", "recommended_lists"),
+        partial(write_report, store, trial, ratings, movies, folder, max_k, pattern, map_kind),
+    )
+    run_id = F.lit(trial.run_id).cast("bigint").alias("run_id")
+    return as_rows(lists).select(run_id, F.lit(params.name).alias("run_name"), "*")
+
+
 def approx_recommendations(spark: SparkSession, data_dir: str, n: int = TOP_K) -> DataFrame:
     """Ten nearly best unseen items per user, without scoring every user against every item."""
     return recommend_approximately(*_model_and_ratings(spark, data_dir, "dot"), n)
@@ -128,14 +163,17 @@ def _model_and_ratings(
     return EmbeddingModel.restore(store, store.best(model_type), ratings), ratings
 
 
-def _score_pairs(spark: SparkSession, data_dir: str, *model_types: str) -> DataFrame:
+def _score_pairs(
+    spark: SparkSession, data_dir: str, model_types: list[str], as_chance: bool
+) -> DataFrame:
     """The distinct rated pairs, scored by the best run of each type that has one."""
     store, ratings = RunStore(spark, data_dir), read_table(spark, data_dir, "ratings")
     pairs, result = sized(ratings.select(PAIR).distinct()), small_frame(spark, _SCORED_PAIRS)
     for trial in filter(None, map(store.best, model_types)):
         model = EmbeddingModel.restore(store, trial, ratings)
+        score = model.chances if as_chance else model.raw_scores
         scored = (
-            model.chances(model.with_counts(pairs, ratings))
+            score(model.with_counts(pairs, ratings))
             .withColumn("model_type", F.lit(trial.params.model_type))
             .withColumn("predicted", predicted_class())
             .withColumnRenamed("user_count_scaled", "activity")

@@ -7,8 +7,9 @@ from dataclasses import asdict
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tastemill.config import RunParams, require
+from tastemill.config import MAX_K, TITLE_PATTERN, RunParams, require
 from tastemill.plans import audit, evaluation
+from tastemill.sources.delimited import parse_rating_lines
 from tastemill.sources.runs import RunStore
 from tastemill.sources.storage import is_same_path, new_folder, write_table
 from tastemill.sources.tables import read_table, small_frame
@@ -46,8 +47,21 @@ def check_stored_models(spark: SparkSession, data_dir: str) -> DataFrame:
     return audit.check_models(RunStore(spark, data_dir), read_table(spark, data_dir, "ratings"))
 
 
+def reselect_best_run(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Score every stored model on newly delivered ratings, and publish the most accurate."""
+    delivered = parse_rating_lines(read_table(spark, data_dir, "rating_lines")).filter("valid")
+    store, ratings = RunStore(spark, data_dir), read_table(spark, data_dir, "ratings")
+    return audit.reselect(store, ratings, delivered, out_dir or new_folder(spark, "reselection"))
+
+
 def evaluate_best_run(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, params: RunParams | None = None
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    params: RunParams | None = None,
+    max_k: int = MAX_K,
+    pattern: str = TITLE_PATTERN,
+    map_kind: str = "linear",
 ) -> DataFrame:
     """Write the full report of the best run, or of the run with ``params``; returns its summary."""
     store = RunStore(spark, data_dir)
@@ -56,7 +70,7 @@ def evaluate_best_run(
         return small_frame(spark, evaluation.SUMMARY_SCHEMA)
     ratings, movies = read_table(spark, data_dir, "ratings"), read_table(spark, data_dir, "movies")
     folder = out_dir or new_folder(spark, "reports")
-    return evaluation.write_report(store, trial, ratings, movies, folder)
+    return evaluation.write_report(store, trial, ratings, movies, folder, max_k, pattern, map_kind)
 
 
 def run_leaderboard(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

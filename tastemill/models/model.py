@@ -57,10 +57,12 @@ class EmbeddingModel(Model):
     ) -> EmbeddingModel:
         """Rebuild a stored run's model; without a run, a model that knows nobody.
 
-        Layers that contradict the run's parameters are rejected at once, and vectors when they
-        are read. A hybrid run stored without its scaler gets one for the user's rating count,
-        fitted on ``ratings``.
+        Missing embeddings and layers that contradict the run's parameters are rejected at once,
+        and such vectors when they are read. A hybrid run stored without its scaler gets one for
+        the user's rating count, fitted on ``ratings``.
         """
+        if trial:
+            require(not store.lacks_vectors(trial), f"run {trial.run_id} has no stored vectors")
         params = trial.params if trial else RunParams("dot", 1, 1, 1)
         scaler, n_meta = None, 0
         if params.model_type == "hybrid":
@@ -103,8 +105,12 @@ class EmbeddingModel(Model):
             means = dict(factors.select(F.posexplode("vec")).groupBy("pos").avg("col").collect())
             mean = [means.get(place, 0.0) for place in range(self.network.embedding_size)]
             chosen = chosen.withColumn("vec", F.coalesce("vec", constant_array(mean, "float")))
+        return self.with_factors(entity, chosen)
+
+    def with_factors(self, entity: str, factors: DataFrame) -> EmbeddingModel:
+        """The model with other vectors for its users or items."""
         model = self.copy()
-        model.factors = {**self.factors, entity: chosen}
+        model.factors = {**self.factors, entity: factors}
         return model
 
     def with_counts(self, pairs: DataFrame, ratings: DataFrame) -> DataFrame:

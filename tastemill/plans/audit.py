@@ -10,11 +10,21 @@ from pyspark.sql import functions as F
 from tastemill.config import ENTITIES, require
 from tastemill.functions.scores import is_scored
 from tastemill.models.model import EmbeddingModel, sized_vector
-from tastemill.operators.features import PAIR
-from tastemill.operators.joins import lookup, sized
-from tastemill.sources.runs import RunStore
+from tastemill.operators.classification_metrics import roc_auc
+from tastemill.operators.features import PAIR, label_ratings
+from tastemill.operators.joins import common_rows, lookup, sized
+from tastemill.session import concurrently
+from tastemill.sources.runs import RunStore, Trial
+from tastemill.sources.storage import stage, write_table
 from tastemill.sources.tables import small_frame
 
+_RESCORED = "run_id bigint, user_id bigint, item_id bigint, label int, known boolean, score double"
+_RESELECTED = (
+    "run_id bigint, n_rows bigint, n_known bigint, accuracy double, auc double, is_best boolean"
+)
+_SCORE_DECIMALS = 9
+_RUNS_AT_ONCE = 8
+
 
 def inventory(store: RunStore) -> DataFrame:
     """Per logged run: how many rows each artifact has, and a checksum of its weights."""
@@ -40,7 +50,7 @@ def check_models(store: RunStore, ratings: DataFrame) -> DataFrame:
     Weights whose shapes contradict the run's parameters fail the job. The number of passes over
     the ratings does not grow with the runs, because each id carries the runs that know it.
     """
-    trials = [trial for trial in store.trials() if trial.objective is not None]
+    trials = store.finished()
     networks = {trial.run_id: EmbeddingModel.restore(store, trial).network for trial in trials}
     without_layers = [run_id for run_id, network in networks.items() if not network.shapes]
     stray = store.table("dense_layers").filter(F.col("run_id").isin(without_layers))
@@ -70,6 +80,40 @@ def check_models(store: RunStore, ratings: DataFrame) -> DataFrame:
     )
 
 
+def reselect(store: RunStore, ratings: DataFrame, delivered: DataFrame, folder: str) -> DataFrame:
+    """Measure every finished run on the ``delivered`` ratings of pairs that ``ratings`` lacks.
+
+    ``folder`` receives each run's raw scores and the parameters of the most accurate, earliest run.
+    Without such ratings the logged objective decides. The store itself is not changed.
+    """
+    spark, trials, arrived = store.spark, store.finished(), stage(label_ratings(delivered))
+    rated_before = common_rows(ratings, sized(arrived.select(PAIR).distinct()))
+    fresh = stage(arrived.drop("epoch_s").join(rated_before, PAIR, "left_anti"))
+
+    def rescore(trial: Trial) -> DataFrame:
+        model = EmbeddingModel.restore(store, trial, ratings)
+        scored = model.raw_scores(model.with_counts(fresh, ratings)).select(
+            F.lit(trial.run_id).cast("bigint").alias("run_id"),
+            *fresh.columns,
+            "known",
+            F.round("score", _SCORE_DECIMALS).alias("score"),
+        )
+        return write_table(scored, f"{folder}/new_predictions", f"run-{trial.run_id}")
+
+    scored = small_frame(spark, _RESCORED)
+    for first in range(0, len(trials), _RUNS_AT_ONCE):
+        wave = [partial(rescore, trial) for trial in trials[first : first + _RUNS_AT_ONCE]]
+        scored = reduce(DataFrame.union, concurrently(spark, *wave), scored)
+    counts = scored.groupBy("run_id").agg(F.count("*"), F.count_if("known"))
+    quality = roc_auc(scored, ["run_id"]).select("run_id", "accuracy", "auc")
+    measured = {row.run_id: row for row in counts.join(quality, "run_id").collect()}
+    best = min(trials, key=lambda t: -measured[t.run_id].accuracy) if measured else store.best()
+    if best:
+        RunStore(spark, folder).write_best_params(best.params)
+    rows = [(*measured.get(t.run_id, (t.run_id, 0, 0, None, None)), t == best) for t in trials]
+    return small_frame(spark, _RESELECTED, rows)
+
+
 def _sum_per_run(runs: DataFrame, *parts: DataFrame) -> DataFrame:
     """Add up the other columns of all frames for each of ``runs``; what is absent counts 0."""
     stacked = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), parts, runs)

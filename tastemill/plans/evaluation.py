@@ -8,20 +8,23 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tastemill.config import MAX_K, MODEL_TYPES, TITLE_PATTERN, TOP_K
+from tastemill.config import MAX_K, MODEL_TYPES, TITLE_PATTERN, TOP_K, require_choice
+from tastemill.models.model import EmbeddingModel
 from tastemill.operators import classification_metrics as classes
 from tastemill.operators import ranking_metrics as ranking
-from tastemill.operators.features import matching_titles, popularity
+from tastemill.operators.features import PAIR, matching_titles, popularity
 from tastemill.operators.joins import sized
 from tastemill.operators.ordering import number_rows
 from tastemill.operators.projection import principal_map
 from tastemill.operators.similarity import group_similarity
+from tastemill.operators.tsne import tsne_map
 from tastemill.session import concurrently
 from tastemill.sources.runs import RunStore, Trial
 from tastemill.sources.storage import stage, write_table
 from tastemill.sources.tables import small_frame
 
 SUMMARY_SCHEMA = "metric string, run_id bigint, value double"
+ITEM_MAPS = {"tsne": tsne_map, "linear": principal_map}
 
 # history_{model_type}_{embedding_size}_{epochs}_{batch_size}_{test_size}_{validation_split}.pkl
 _HISTORY_NAME = (
@@ -60,12 +63,14 @@ def write_report(
     folder: str,
     max_k: int = MAX_K,
     pattern: str = TITLE_PATTERN,
+    map_kind: str = "linear",
 ) -> DataFrame:
     """Write all diagnostics of one run to a subfolder named after its parameters.
 
     Returns the table ``summary``: ``metric, run_id, value``, null where a metric is undefined.
     """
-    spark, folder = store.spark, f"{folder}/{report_name(trial)}"
+    require_choice("map_kind", map_kind, tuple(ITEM_MAPS))
+    spark, folder, layout = store.spark, f"{folder}/{report_name(trial)}", ITEM_MAPS[map_kind]
     predictions = store.table("predictions").filter(F.col("run_id") == trial.run_id)
     vectors = store.artifact("item_factors", trial)
     items = stage(popularity(ratings, movies))
@@ -81,7 +86,7 @@ def write_report(
         lambda: group_similarity(series_members(vectors, items, pattern)).first(),
         partial(write, "roc_curve", classes.roc_curve),
         partial(write, "precision_recall", classes.precision_recall_curve),
-        lambda: write_table(item_map(vectors, items, pattern), folder, "item_map"),
+        lambda: write_table(item_map(vectors, items, pattern, layout), folder, "item_map"),
     )
     values = {
         **{f"map_{k}": None for k in range(1, max_k + 1)},
@@ -98,9 +103,28 @@ def write_report(
 
 def report_name(trial: Trial) -> str:
     """A folder name made of the run's parameters and, to keep it unique, its id."""
-    p = trial.params
-    sizes = f"{p.embedding_size}_{p.epochs}_{p.batch_size}"
-    return f"{p.model_type}_{sizes}_{p.test_size:.2f}_{p.validation_split:.2f}_run{trial.run_id}"
+    return f"{trial.params.name}_run{trial.run_id}"
+
+
+def write_test_report(
+    store: RunStore, trial: Trial | None, test: DataFrame, folder: str
+) -> tuple[DataFrame, DataFrame]:
+    """Store a run's ``test_predictions``, and its ``test_metrics`` beside the hold-out figures.
+
+    The hold-out rows chose the winner, so only the test set gives an unbiased figure.
+    """
+    scored = EmbeddingModel.restore(store, trial).transform(test)
+    scored = write_table(
+        scored.select(*PAIR, "label", "observed", "score"), folder, "test_predictions"
+    )
+    run_id = F.lit(trial.run_id if trial else 0).cast("bigint")
+    on_test, on_holdout = (
+        headline_metrics(rows.withColumn("run_id", run_id), "run_id")
+        for rows in (scored, store.artifact("predictions", trial))
+    )
+    prefixed = {name: f"holdout_{name}" for name in on_holdout.columns[1:]}
+    both = on_test.join(on_holdout.withColumnsRenamed(prefixed), "run_id", "left")
+    return scored, write_table(both, folder, "test_metrics")
 
 
 def headline_metrics(predictions: DataFrame, group: str, k: int = TOP_K) -> DataFrame:

@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import logging
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import partial
 
+from pyspark.errors import PythonException
 from pyspark.sql import DataFrame
 
 from tastemill.config import SEED, RunParams, SearchConfig
+from tastemill.models.model import EmbeddingModel
 from tastemill.models.proposals import informed_params, random_params
 from tastemill.models.training import EmbeddingTrainer
 from tastemill.operators.classification_metrics import loss_and_accuracy
@@ -18,7 +21,10 @@ from tastemill.operators.splits import cut_roles, shuffle_for_roles
 from tastemill.plans.datasets import Datasets
 from tastemill.session import in_turn
 from tastemill.sources.runs import RunStore, Trial
-from tastemill.sources.storage import stage
+from tastemill.sources.storage import short_lived_scratch, stage
+
+# What a trial's own parameters can cause. Anything else, such as a lost cluster, ends the search.
+_TRIAL_FAILURES = (PythonException, ArithmeticError, MemoryError, ValueError)
 
 
 @dataclass(frozen=True)
@@ -40,10 +46,17 @@ def train_run(
 ) -> TrainedRun:
     """Train on ``rows`` and score ``held_out``; the objective is minus the accuracy there.
 
-    Every epoch is kept in the store's folder, so after a stop the same call trains only the rest.
+    The latest epoch is kept in the store's folder, so after a stop the same call trains the rest.
     """
     state_folder = f"{store.folder}/training/run-{run_id}"
     model = EmbeddingTrainer(params, scaler, state_folder=state_folder, seed=seed).fit(rows)
+    return measure_run(run_id, params, model, held_out)
+
+
+def measure_run(
+    run_id: int, params: RunParams, model: EmbeddingModel, held_out: DataFrame
+) -> TrainedRun:
+    """A trained model as a run whose objective is minus its accuracy on ``held_out``."""
     predictions = stage(model.transform(held_out).select(*PAIR, "label", "score"))
     accuracy = loss_and_accuracy(predictions).first().accuracy
     trial = Trial(run_id, params, None if accuracy is None else -accuracy)
@@ -51,27 +64,37 @@ def train_run(
 
 
 def tune(
-    datasets: Datasets, store: RunStore, search: SearchConfig = SearchConfig()
+    datasets: Datasets,
+    store: RunStore,
+    search: SearchConfig = SearchConfig(),
+    train: Callable[..., TrainedRun] = train_run,
 ) -> Trial | None:
     """Run trials until the log holds ``search.max_evals``, then publish and return the best.
 
-    Each trial holds out its ``test_size`` of the train set. Trials are logged in the order of
-    their ids, so a search that was stopped ends with the same log as one that was not.
+    Each trial holds out its ``test_size`` of the train set. Trials are logged in the order of their
+    ids, so a search that was stopped ends with the same log as one that was not. A trial that fails
+    is logged without an objective, and the search goes on. ``train`` works like ``train_run``.
     """
     log = store.trials()
     if len(log) < search.max_evals:
-        columns = [*PAIR, "label", *datasets.scaler.columns]
+        scaler = datasets.scaler
+        columns = [*PAIR, "label", *scaler.columns]
         shuffled = shuffle_for_roles(datasets.train.select(columns), search.seed)
 
         def run_trial(run_id: int, params: RunParams) -> TrainedRun:
             rows = cut_roles(shuffled, params.test_size, params.validation_split)
             held_out = rows.filter("role = 'holdout'")
-            return train_run(store, run_id, params, rows, held_out, datasets.scaler, search.seed)
+            try:
+                return train(store, run_id, params, rows, held_out, scaler, search.seed)
+            except _TRIAL_FAILURES:
+                logging.getLogger(__name__).exception("trial %d failed: %s", run_id, params)
+                return TrainedRun(Trial(run_id, params), {})
 
         while upcoming := [partial(run_trial, *entry) for entry in _next_trials(log, search)]:
-            for run in in_turn(store.spark, *upcoming):
-                store.save(run.trial, run.artifacts)
-                log.append(run.trial)
+            with short_lived_scratch():
+                for run in in_turn(store.spark, *upcoming):
+                    store.save(run.trial, run.artifacts)
+                    log.append(run.trial)
     return publish_best(store)
 
 

@@ -8,10 +8,17 @@ from functools import partial
 
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tastemill.config import FRACTION_PARAMS, WHOLE_PARAMS, RunParams, require
 from tastemill.session import concurrently
-from tastemill.sources.storage import exists, holds_files, table_path, write_json
+from tastemill.sources.storage import (
+    exists,
+    holds_files,
+    matching_paths,
+    table_path,
+    write_json,
+)
 from tastemill.sources.tables import SCHEMAS, conform, read_table, small_frame
 
 ARTIFACTS = (
@@ -24,6 +31,7 @@ ARTIFACTS = (
 )
 MAX_TRIALS = 100_000
 
+_FACTORS = ("user_factors", "item_factors")
 _PARAMS_SCHEMA = (
     "model_type string, embedding_size double, batch_size double, epochs double, "
     "test_size double, validation_split double"
@@ -53,7 +61,9 @@ class RunStore:
     """A folder with the table ``trials`` and one table per kind of artifact.
 
     What the store writes is partitioned by ``run_id``, so one run is replaced or loaded without
-    touching the others. Folders that hold the same tables as flat files can only be read.
+    touching the others. A replacement is a new ``version`` folder within the run's, which counts
+    once its log row is written; earlier versions stay until someone clears them out. Folders that
+    hold the same tables as flat files can only be read.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
@@ -62,9 +72,15 @@ class RunStore:
 
     def table(self, name: str) -> DataFrame:
         """The log or an artifact, of all runs. A table never written is empty."""
-        if not exists(self.spark, table_path(self.folder, name)):
+        path = table_path(self.folder, name)
+        if not exists(self.spark, path):
             return small_frame(self.spark, SCHEMAS[name])
-        return read_table(self.spark, self.folder, name)
+        if holds_files(self.spark, path):
+            return read_table(self.spark, self.folder, name)
+        replaced = [f"{run_id}L, {version}" for run_id, version in self._versions("[1-9]*").items()]
+        current = f"nvl(map({', '.join(replaced)})[run_id], 0)" if replaced else "0"
+        rows = self.spark.read.schema(f"{SCHEMAS[name]}, version int").parquet(path)
+        return rows.filter(f"version = {current}").select(StructType.fromDDL(SCHEMAS[name]).names)
 
     def artifact(self, name: str, trial: Trial | None) -> DataFrame:
         """An artifact of one run; no rows without a run."""
@@ -88,6 +104,10 @@ class RunStore:
         require(len(rows) <= MAX_TRIALS, f"the log holds more than {MAX_TRIALS} trials")
         return [Trial.from_row(row) for row in rows]
 
+    def finished(self) -> list[Trial]:
+        """The logged trials that have an objective, earliest first."""
+        return [trial for trial in self.trials() if trial.objective is not None]
+
     def next_run_id(self) -> int:
         """The id after the largest in the log."""
         return max((trial.run_id for trial in self.trials()), default=0) + 1
@@ -112,21 +132,42 @@ class RunStore:
             raise LookupError(f"no run in {self.folder} has the parameters {params}")
         return Trial.from_row(found)
 
+    def named(self, name: str) -> Trial:
+        """The latest finished run whose parameters have this ``RunParams.name``."""
+        found = [trial for trial in self.finished() if trial.params.name == name]
+        if not found:
+            raise LookupError(f"no finished run in {self.folder} is named {name}")
+        return found[-1]
+
+    def lacks_vectors(self, trial: Trial) -> bool:
+        """Whether the store has logged the run without any of its embeddings."""
+        kept = [
+            name for name in ("trials", *_FACTORS) if exists(self.spark, self._path(name, trial))
+        ]
+        return kept == ["trials"]
+
     def save(self, trial: Trial, artifacts: Mapping[str, DataFrame]) -> None:
-        """Store or replace one run. The log is written last, so a logged run is complete."""
+        """Store or replace one run. The log is written last, so a stop leaves it as it was."""
         self._require_writable()
-        stale = {
-            name: self.artifact(name, None)
-            for name in ARTIFACTS
-            if name not in artifacts and exists(self.spark, self._run_path(name, trial))
-        }
-        writes = [partial(self._write, trial, *entry) for entry in {**artifacts, **stale}.items()]
-        concurrently(self.spark, *writes)
+        version = self._versions("*", trial.run_id).get(trial.run_id, -1) + 1
+
+        def path(name: str) -> str:
+            return f"{self._path(name, trial)}/version={version}"
+
+        def write(name: str, rows: DataFrame) -> None:
+            typed = conform(rows.withColumn("run_id", F.lit(trial.run_id)), name).drop("run_id")
+            typed.write.mode("overwrite").parquet(path(name))
+
+        left_by_a_stop = [name for name in ARTIFACTS if exists(self.spark, path(name))]
+        tables = {name: small_frame(self.spark, SCHEMAS[name]) for name in left_by_a_stop}
+        concurrently(
+            self.spark, *[partial(write, *entry) for entry in {**tables, **artifacts}.items()]
+        )
         row = (*astuple(trial.params), trial.objective, trial.log_odds)
         schema = f"{_PARAMS_SCHEMA}, objective double, log_odds boolean"
-        self._write(trial, "trials", small_frame(self.spark, schema, [row]))
+        write("trials", small_frame(self.spark, schema, [row]).coalesce(1))
 
-    def copy_from(self, source: RunStore, with_artifacts: bool = True) -> None:
+    def copy_from(self, source: RunStore) -> None:
         """Take over the runs of another store that this one lacks, in one pass per table."""
         known = {trial.run_id for trial in self.trials()}
         if known.issuperset(trial.run_id for trial in source.trials()):
@@ -135,12 +176,12 @@ class RunStore:
         is_new = ~F.col("run_id").isin(sorted(known))
 
         def copy(name: str) -> None:
-            writer = source.table(name).filter(is_new).write.partitionBy("run_id")
+            rows = source.table(name).filter(is_new).withColumn("version", F.lit(0))
+            writer = rows.write.partitionBy("run_id", "version")
             writer = writer.mode("overwrite").option("partitionOverwriteMode", "dynamic")
             writer.parquet(table_path(self.folder, name))
 
-        if with_artifacts:
-            concurrently(self.spark, *[partial(copy, name) for name in source._kept_artifacts()])
+        concurrently(self.spark, *[partial(copy, name) for name in source._kept_artifacts()])
         copy("trials")
 
     def write_best_params(self, params: RunParams) -> None:
@@ -162,9 +203,11 @@ class RunStore:
     def _kept_artifacts(self) -> list[str]:
         return [name for name in ARTIFACTS if exists(self.spark, table_path(self.folder, name))]
 
-    def _run_path(self, name: str, trial: Trial) -> str:
+    def _path(self, name: str, trial: Trial) -> str:
         return f"{table_path(self.folder, name)}/run_id={trial.run_id}"
 
-    def _write(self, trial: Trial, name: str, rows: DataFrame) -> None:
-        typed = conform(rows.withColumn("run_id", F.lit(trial.run_id)), name).drop("run_id")
-        typed.write.mode("overwrite").parquet(self._run_path(name, trial))
+    def _versions(self, versions: str, run_ids: int | str = "*") -> dict[int, int]:
+        """Each run's latest logged version, among those that match the glob patterns."""
+        logs = f"{table_path(self.folder, 'trials')}/run_id={run_ids}/version={versions}/*.parquet"
+        folders = [path.split("/")[-3:-1] for path in matching_paths(self.spark, logs)]
+        return dict(sorted([int(folder.split("=")[1]) for folder in pair] for pair in folders))

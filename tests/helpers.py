@@ -110,6 +110,27 @@ def level_of(value, knots):
     return levels[knots == value].mean() if value in knots else np.interp(value, knots, levels)
 
 
+def outputs_of(folder, run_id, pairs):
+    """A stored run's raw output for each ``user_id, item_id`` row; unknown ids have zeros."""
+    sides = []
+    for entity in ("user", "item"):
+        ids, vectors = vectors_of(folder, entity, run_id)
+        sides.append(pd.DataFrame(vectors, ids).reindex(pairs[f"{entity}_id"], fill_value=0).values)
+    layers = read_pandas(folder, "dense_layers").sort_values("layer_no")
+    layers = layers[layers.run_id == run_id]
+    if layers.empty:
+        return (sides[0] * sides[1]).sum(axis=1)
+    ratings = read_pandas(folder, "ratings")
+    counts = ratings.groupby("user_id").rating.count()
+    levels = np.linspace(0, 1, min(1000, len(ratings)))
+    knots = np.quantile(ratings.user_id.map(counts), levels).round(8)
+    units = np.column_stack([*sides, [level_of(counts.get(u, 0), knots) for u in pairs.user_id]])
+    for depth, layer in enumerate(layers.itertuples()):
+        kernel = np.stack(layer.kernel).astype(float)
+        units = (units.clip(min=0) if depth else units[:, : len(kernel)]) @ kernel + layer.bias
+    return units[:, 0]
+
+
 def physical_plan(frame):
     return frame._jdf.queryExecution().executedPlan().toString()
 

@@ -3,7 +3,9 @@
 import numpy as np
 import pytest
 
-from tastemill.jobs import embeddings, recommendations
+from tastemill.config import RunParams
+from tastemill.jobs import embeddings, recommendations, runs
+from tastemill.jobs.ingest_sql import INGEST_RATINGS
 from tastemill.models.model import EmbeddingModel
 from tastemill.models.network import Network
 from tastemill.models.recommend import recommend, recommend_approximately
@@ -13,7 +15,17 @@ from tastemill.operators.scaling import QuantileScalerModel
 from tastemill.operators.similarity import approximate_neighbors, group_similarity
 from tastemill.sources.runs import RunStore
 from tastemill.sources.tables import read_table, small_frame
-from tests.helpers import let_nothing_fit, level_of, read_pandas, rows_of, table, vectors_of
+from tests.helpers import (
+    area_under_roc,
+    let_nothing_fit,
+    level_of,
+    outputs_of,
+    query,
+    read_pandas,
+    rows_of,
+    table,
+    vectors_of,
+)
 
 USERS = [(10, [1, 0]), (20, [0, 1]), (30, [1, 1])]
 ITEMS = [(1, [1, 0]), (2, [3, 4]), (3, [-1, 0]), (4, [0, 1]), (5, [0.5, 0.5])]
@@ -110,6 +122,35 @@ def test_best_run_job_stores_one_list_per_user(spark, small_dir, tmp_path):
     assert sorted(read_pandas(tmp_path, "recommended_lists").user_id) == list(scores[0])
 
 
+@pytest.mark.parametrize(("model_type", "map_kind"), [("hybrid", "tsne"), ("dot", "linear")])
+def test_a_run_is_served_by_its_name(spark, odd_dir, tmp_path, model_type, map_kind):
+    trial, options = RunStore(spark, odd_dir).best(model_type), {"max_k": 3, "map_kind": map_kind}
+    rows = recommendations.serve_named_run(spark, odd_dir, str(tmp_path), trial.params, **options)
+    assert rows_of(rows.select("run_id", "run_name").distinct()) == [
+        (trial.run_id, trial.params.name)
+    ]
+    assert_best_lists(rows.drop("run_id", "run_name"), *all_scores(odd_dir, trial.run_id))
+    (report,) = tmp_path.glob(f"{trial.params.name}*")
+    assert len(read_pandas(report, "map_curve")) == 3 and len(read_pandas(report, "item_map"))
+    with pytest.raises(LookupError, match="is named dot_99_2_8_0.00_0.00"):
+        recommendations.serve_named_run(spark, odd_dir, params=RunParams("dot", 99, 8, 2))
+
+
+def test_runs_are_reselected_on_ratings_that_none_has_seen(spark, small_dir, tmp_path):
+    found = runs.reselect_best_run(spark, small_dir, str(tmp_path)).toPandas().set_index("run_id")
+    unseen = f"FROM ({INGEST_RATINGS}) ANTI JOIN ratings USING (user_id, item_id) WHERE valid"
+    lines, trials = query(small_dir, unseen).to_pandas(), RunStore(spark, small_dir).finished()
+    labels = (lines.rating >= 3).astype(int)
+    assert list(found.index) == [trial.run_id for trial in trials]
+    for run_id, row in found.iterrows():
+        scores = outputs_of(small_dir, run_id, lines).round(9)
+        expected = len(lines), ((scores >= 0.5) == labels).mean(), area_under_roc(labels, scores)
+        assert (row.n_rows, row.accuracy, row.auc) == pytest.approx(expected)
+    assert list(found.index[found.is_best]) == [found.accuracy.idxmax()]
+    published = RunStore(spark, str(tmp_path)).read_best_params()
+    assert published == trials[found.accuracy.argmax()].params
+
+
 def test_lists_and_pair_scores_agree_with_two_count_features(spark):
     network = Network("hybrid", 2, n_meta=2)
     layers = network.layers(network.initial_weights(np.random.default_rng(0)))

@@ -12,7 +12,7 @@ from tastemill.sources.keyed_table import KeyedTable
 from tastemill.sources.runs import RunStore, Trial
 from tastemill.sources.storage import exists, short_lived_scratch, stage
 from tastemill.sources.tables import read_table, small_frame
-from tests.helpers import read_pandas, rows_of
+from tests.helpers import outputs_of, read_pandas, rows_of
 from tests.odd_tables import MOVIE_LINES
 
 SCHEMA = "key int, value string, priority int"
@@ -39,7 +39,7 @@ def test_upserts_survive_snapshots(spark, tmp_path, precedence, winner):
     assert table.version() == -1 and table.read().isEmpty()
     for n, priority in enumerate([1, 9, None, 3, 2]):
         table.upsert(small_frame(spark, SCHEMA, [(-1, f"v{n}", priority), (n, "own", 0)]))
-    assert len(list(tmp_path.glob("*-snapshot-*"))) == 2
+    assert len(list(tmp_path.glob("*-snapshot-*.parquet"))) == 2
     assert [value for _, value, _ in rows_of(table.read())] == [winner] + ["own"] * 5
     assert rows_of(table.read(version=0)) == [(-1, "v0", 1), (0, "own", 0)]
 
@@ -56,6 +56,19 @@ def test_failed_and_replayed_upserts_leave_the_table_whole(spark, tmp_path):
     assert rows_of(table.read()) == [(1, "second", 0)]
 
 
+def test_small_batches_read_and_rewrite_only_their_buckets(spark, tmp_path):
+    spark.conf.set("spark.sql.shuffle.partitions", "8")
+    table = KeyedTable(spark, str(tmp_path), SCHEMA, ["key"], max_changes=1)
+    table.upsert(small_frame(spark, SCHEMA, [(key, "old", 0) for key in range(400)]))
+    batch = small_frame(spark, SCHEMA, [(7, "new", 0)])
+    near = rows_of(table.read(near=batch).selectExpr("key", "input_file_name()"))
+    assert 7 in dict(near) and len(near) < 100 and len(set(dict(near).values())) == 1
+    table.upsert(batch)
+    table.upsert(batch)
+    assert len(list(tmp_path.glob("*2-snapshot-*/_bucket=*"))) == 1
+    assert rows_of(table.read()) == [(key, "new" if key == 7 else "old", 0) for key in range(400)]
+
+
 def test_delimited_files_are_read_as_tables(spark, tmp_path):
     (tmp_path / "ratings.dat").write_bytes(b"1::2::4.5::100\r\n\n 3 ::4::::\n")
     movies = '2::Old::Drama\n4::"Small" Talk::\n2::Café: Night, Day::Drama|Comedy\n'
@@ -114,6 +127,30 @@ def test_saving_a_run_again_replaces_it_and_no_other(spark, odd_dir, tmp_path):
     assert sorted(tmp_path.glob("*/run_id=4/*")) == others
 
 
+def test_a_stop_while_replacing_a_run_leaves_it_as_it_was(spark, odd_dir, tmp_path):
+    source, store = RunStore(spark, odd_dir), RunStore(spark, str(tmp_path))
+    store.copy_from(source)
+    old, other = source.best("deep"), source.best("hybrid")
+    new, artifacts = Trial(old.run_id, other.params, -0.99), source.artifacts(other)
+    stopping = artifacts["item_factors"].filter("assert_true(item_id IS NULL, 'stopped') IS NULL")
+    with pytest.raises(Exception, match="stopped"):
+        store.save(new, {**artifacts, "item_factors": stopping})
+    assert store.trials() == source.trials()
+    assert rows_of(store.table("user_factors")) == rows_of(source.table("user_factors"))
+
+    dot = source.best("dot")
+    new = Trial(old.run_id, dot.params, -0.99)
+    store.save(new, EmbeddingModel.restore(source, dot).artifacts())
+    assert store.best() == new and store.artifact("dense_layers", new).isEmpty()
+
+
+def test_a_logged_run_without_vectors_is_not_served(spark, tmp_path):
+    store = RunStore(spark, str(tmp_path))
+    store.save(Trial(1, RunParams("dot", 2, 8, 2), -0.9), {})
+    with pytest.raises(ValueError, match="no stored vectors"):
+        EmbeddingModel.restore(store, store.best())
+
+
 def test_flat_tables_are_never_written_to(spark, odd_dir):
     store = RunStore(spark, odd_dir)
     with pytest.raises(ValueError, match="is flat"):
@@ -128,10 +165,15 @@ def test_a_store_is_not_archived_onto_itself(spark, tmp_path):
 def test_runs_trained_here_serve_the_other_jobs(spark, odd_dir, tmp_path):
     shutil.copytree(f"{odd_dir}/ratings.parquet", tmp_path / "ratings.parquet")
     trained = training.train_deep_model(spark, str(tmp_path), out_dir=str(tmp_path)).toPandas()
-    scored = recommendations.score_pairs_dense(spark, str(tmp_path)).toPandas()
+    scored = recommendations.score_pairs_dense(spark, str(tmp_path), as_chance=True).toPandas()
     both = trained.merge(scored, on=["user_id", "item_id"])
     assert len(both) == len(trained) and list(both.score_x) == pytest.approx(list(both.score_y))
 
+    raw = recommendations.score_pairs_dense(spark, str(tmp_path)).toPandas()
+    expected = outputs_of(tmp_path, 1, raw)
+    assert list(raw.score) == pytest.approx(list(expected))
+    assert list(raw.predicted) == list(expected >= 0.5)
+
 
 @pytest.mark.parametrize(
     ("weights_of", "params", "complaint"),

@@ -1,3 +1,4 @@
+import shutil
 from dataclasses import replace
 
 import numpy as np
@@ -5,27 +6,32 @@ import pytest
 from pyspark.sql import functions as F
 
 from tastemill.config import MODEL_TYPES, RunParams
+from tastemill.jobs.recommendations import recommend_best_run
 from tastemill.jobs.training import fold_in_new_users, warm_start_training
+from tastemill.models.fold_in import fold_in_users
 from tastemill.models.model import EmbeddingModel
 from tastemill.models.network import Gradients, Network
 from tastemill.models.training import EmbeddingTrainer
 from tastemill.operators.blocks import BLOCK_ROWS_SETTING
 from tastemill.operators.classification_metrics import loss_and_accuracy
+from tastemill.operators.features import label_ratings
 from tastemill.operators.scaling import QuantileScalerModel
 from tastemill.operators.splits import assign_roles
 from tastemill.sources.runs import RunStore, Trial
+from tastemill.sources.tables import read_table
 from tests.helpers import area_under_roc, assert_same_rows, read_pandas, rows_of, vectors_of
 
 SCALER = QuantileScalerModel({"user_count": [0, 50]})
 SMALL_RUN = RunParams("deep", embedding_size=4, batch_size=32, epochs=3)
 
 
-def planted_tastes(spark):
+def planted_tastes(spark, n_users=200, n_items=100):
     """Users like exactly the items of their own group, which no per-id average can tell."""
     rows = (
-        spark.range(20_000)
+        spark.range(n_users * n_items)
         .filter("pmod(hash(id), 5) < 2")
-        .selectExpr("id div 100 AS user_id", "id % 100 AS item_id", "user_id % 37 AS user_count")
+        .selectExpr(f"id div {n_items} AS user_id", f"id % {n_items} AS item_id")
+        .withColumn("user_count", F.expr("user_id % 37"))
         .withColumn("label", F.expr("int(user_id % 4 = item_id % 4)"))
     )
     return assign_roles(rows, test_size=0.15, validation_split=0.1)
@@ -90,14 +96,36 @@ def test_many_small_blocks_learn_planted_tastes_too(spark):
     assert area_under_roc(held_out.label, held_out.score) > 0.95
 
 
+@pytest.mark.parametrize("model_type", MODEL_TYPES)
+def test_the_number_of_blocks_does_not_decide_what_is_learnt(spark, model_type):
+    planted = planted_tastes(spark, n_users=500, n_items=400)
+    run = RunParams(model_type, embedding_size=32, batch_size=32, epochs=5)
+
+    def area(n_blocks):
+        model = EmbeddingTrainer(run, SCALER, n_blocks=n_blocks).fit(planted)
+        held_out = model.transform(planted.filter("role = 'holdout'")).toPandas()
+        return area_under_roc(held_out.label, held_out.score)
+
+    # By default these rows make eight blocks.
+    areas = [area(n_blocks) for n_blocks in (1, None, 32)]
+    assert min(areas) > 0.95 and max(areas) - min(areas) < 0.02
+
+
+def test_a_finished_fit_leaves_one_state_and_the_whole_history(spark, tmp_path):
+    model = EmbeddingTrainer(SMALL_RUN, state_folder=str(tmp_path)).fit(planted_tastes(spark))
+    assert [path.name for path in tmp_path.glob("*/*.parquet")] == ["epoch-3.parquet"]
+    assert [row[0] for row in rows_of(model.history)] == [1, 1, 2, 2, 3, 3]
+
+
 def test_resuming_repeats_no_epoch_and_changes_nothing(spark, tmp_path):
     planted = planted_tastes(spark)
-    EmbeddingTrainer(replace(SMALL_RUN, epochs=2), state_folder=str(tmp_path)).fit(planted)
+    for epochs in (1, 2):
+        EmbeddingTrainer(replace(SMALL_RUN, epochs=epochs), state_folder=str(tmp_path)).fit(planted)
     # As if the job had been stopped while it wrote its second epoch.
     next(tmp_path.glob("*/epoch-2.parquet/_SUCCESS")).unlink()
     first_epoch = sorted(tmp_path.glob("*/epoch-1.parquet/*"))
     resumed = EmbeddingTrainer(SMALL_RUN, state_folder=str(tmp_path)).fit(planted)
-    assert sorted(tmp_path.glob("*/epoch-1.parquet/*")) == first_epoch
+    assert first_epoch and sorted(tmp_path.glob("*/epoch-1.parquet/*")) == first_epoch
 
     straight = EmbeddingTrainer(SMALL_RUN).fit(planted.repartition(3))
     assert rows_of(resumed.history) == rows_of(straight.history)
@@ -138,6 +166,14 @@ def test_warm_start_lowers_the_loss_and_leaves_other_vectors_alone(spark, odd_di
         for score in (rows.score_before, rows.score_after)
     )
     assert after < before
+    users, items = (dict(zip(*vectors_of(odd_dir, entity, 2))) for entity in ("user", "item"))
+    pairs = zip(rows.user_id, rows.item_id)
+    stored = [users[u] @ items[i] if u in users and i in items else 0 for u, i in pairs]
+    assert list(rows.score_before) == pytest.approx(stored)
+    refreshed = RunStore(spark, str(tmp_path)).best()
+    assert refreshed.objective == pytest.approx(-((rows.score_after >= 0) == rows.label).mean())
+    shutil.copytree(f"{odd_dir}/ratings.parquet", tmp_path / "ratings.parquet")
+    assert not recommend_best_run(spark, str(tmp_path)).isEmpty()
     for entity in ("user", "item"):
         old = dict(zip(*vectors_of(odd_dir, entity, run_id=2)))
         new = dict(zip(*vectors_of(tmp_path, entity, run_id=8)))
@@ -166,3 +202,30 @@ def test_folded_in_vectors_minimise_their_loss(spark, odd_dir, tmp_path, block_r
         loss = (np.logaddexp(0, outputs) - labels * outputs).sum() + vector @ vector / 2
         assert np.abs(gradient).max() < 1e-4
         assert (own.n_rows.iloc[0], own.loss.iloc[0]) == (len(rows), pytest.approx(loss))
+
+
+def stranger_rows(spark, folder, model_type):
+    store, ratings = RunStore(spark, folder), read_table(spark, folder, "ratings")
+    model = EmbeddingModel.restore(store, store.best(model_type), ratings)
+    knows_nobody = model.with_factors("user", model.factors["user"].limit(0))
+    return knows_nobody, model.with_counts(label_ratings(ratings), ratings)
+
+
+@pytest.mark.parametrize("model_type", ["deep", "hybrid"])
+def test_folding_into_a_dense_model_lowers_the_loss_as_reported(spark, odd_dir, model_type):
+    model, rows = stranger_rows(spark, odd_dir, model_type)
+    folded = fold_in_users(model, rows)
+    fitted = model.with_factors("user", folded.selectExpr("user_id", "CAST(vec AS array<float>)"))
+    rows, found = rows.join(model.factors["item"], "item_id", "left_semi"), folded.toPandas()
+    for name, scorer in {"loss_before": model, "loss_after": fitted}.items():
+        scored = scorer.raw_scores(rows).toPandas()
+        losses = np.logaddexp(0, scored.score) - scored.label * scored.score
+        means = losses.groupby(scored.user_id).mean()[found.user_id]
+        np.testing.assert_allclose(found[name], means, atol=1e-5)
+    assert (found.loss_after <= found.loss_before).all()
+    assert (found.loss_after < found.loss_before).mean() > 0.9
+
+
+def test_a_vector_that_does_not_converge_fails_the_job(spark, odd_dir):
+    with pytest.raises(Exception, match="did not converge"):
+        fold_in_users(*stranger_rows(spark, odd_dir, "dot"), max_steps=2)
