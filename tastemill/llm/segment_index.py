@@ -40,6 +40,8 @@ def index_sets(texts: DataFrame, n_bytes: int, width: int, threshold: Fraction)
     n_tasks = parallelism(texts.sparkSession)
     n_shards = max(4 * n_tasks, n_bytes // _TEXT_BYTES_PER_SHARD)
     send = partial(_send, n_shards=n_shards, width=width, threshold=threshold)
+    # Where an entry goes depends on its slice, so a task that is run again must see the same order.
+    texts = texts.sortWithinPartitions("doc_id")
     packed = texts.mapInArrow(send, "shard int, doc_id binary, signature binary, slot binary")
     schema = ", ".join(f"{name} bigint" for name in ["doc_id", *_MATCH])
     matches = packed.repartition(n_tasks, "shard").groupBy("shard").applyInArrow(_sieve, schema)
