@@ -23,7 +23,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from tastemill.config import require
-from tastemill.llm.chat_template import BEGIN, read_turns, render, unescape
+from tastemill.llm.chat_template import BEGIN, count_tokens, read_turns, render, unescape
 from tastemill.llm.joins import attach
 from tastemill.llm.prefix_sums import with_totals_before
 from tastemill.session import parallelism
@@ -117,7 +117,7 @@ def _windows(
 ) -> Iterator[tuple]:
     """The windows of one chapter, whose rows begin with those it only borrows."""
     rendered = [render(turn["role"], turn["text"]) for turn in turns]
-    sizes = [count(body) + 2 for _, body, _ in rendered]
+    sizes = [count_tokens("".join(pieces), count) for pieces in rendered]
     n_borrowed = sum(turn["borrowed"] for turn in turns)
     turns_before = turns[0]["chapter"] * budget.chapter_turns - n_borrowed
     has_system = turns[0]["role"] == "system" and turns[0]["may_lead"]

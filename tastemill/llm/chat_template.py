@@ -8,7 +8,7 @@ Inside a text, a backslash is doubled and a control string gets one after its fi
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 BEGIN = "<s>"
 _END = "</s>"
@@ -39,6 +39,12 @@ def render(role: str, text: str) -> tuple[str, str, str]:
     return opening, escape(text), closing
 
 
+def count_tokens(formatted: str, count_text: Callable[[str], int]) -> int:
+    """One token for each control string, and ``count_text`` for what lies between them."""
+    between = _CONTROL.split(formatted)[::2]
+    return len(between) - 1 + sum(map(count_text, filter(None, between)))
+
+
 def read_turns(formatted: str) -> Iterator[tuple[str, str]]:
     """The role and the original text of each turn of a formatted window."""
     pieces = _CONTROL.split(formatted)

@@ -83,7 +83,7 @@ class _Element:
 def outline(html: str) -> Outline:
     """Parse any string as HTML, leaving out what the markup itself marks as no part of the article.
 
-    References are decoded, and white space within a block becomes one space.
+    Entities are decoded, and white space within a block becomes one space.
     """
     builder = _TreeBuilder()
     pieces = _MARKUP.split(html)
