@@ -11,7 +11,7 @@ from tastemill.llm import jobs, quality
 from tastemill.llm.decontamination import drop_contaminated
 from tastemill.llm.jaccard_join import JaccardJoin
 from tastemill.llm.tables import read_table
-from tastemill.sources.storage import stage
+from tastemill.sources.storage import new_folder, short_lived_scratch, write_table
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -50,7 +50,8 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to ``documents``. Each reads what the one before it wrote as Parquet."""
-    docs = read_table(spark, sf_dir, "documents")
-    for _, apply in STAGES:
-        docs = stage(apply(spark, docs, sf_dir))
+    docs, folder = read_table(spark, sf_dir, "documents"), new_folder(spark, "corpus")
+    for name, apply in STAGES:
+        with short_lived_scratch():
+            docs = write_table(apply(spark, docs, sf_dir), folder, name)
     return docs
