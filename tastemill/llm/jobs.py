@@ -59,7 +59,7 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's perplexity under a model of the well-labelled ones, and whether it stays."""
     trusted = quality.trusted_ids(read_table(spark, data_dir, "labels"))
     return quality.classify(read_table(spark, data_dir, "documents"), trusted)

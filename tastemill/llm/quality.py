@@ -53,8 +53,9 @@ def classify(
     are pooled. Without any, the threshold is null and nothing is rejected by it.
 
     Null and empty texts are one token and are rejected. Long texts are scored whole. Rows that
-    share a ``doc_id``, null or not, are parts of one document with the first of their languages, so
-    a repeated row keeps its perplexity. Other columns play no part, and no rows give no rows.
+    share a ``doc_id`` are parts of one document with the first of their languages, so a repeated
+    row keeps its perplexity; those without an id form one without a language. Other columns play no
+    part, whatever their names, and no rows give no rows.
     """
     languages = stage(docs.groupBy("doc_id").agg(F.min("lang").alias("lang")))
     known = stage(languages.join(trusted.select("doc_id"), "doc_id", "left_semi").select("doc_id"))

@@ -110,7 +110,7 @@ def test_a_repeated_row_keeps_its_perplexity(spark):
 
 
 def test_the_job_keeps_good_documents_and_rejects_junk(spark, medium_dir):
-    found = jobs.quality_verdicts(spark, medium_dir).toPandas()
+    found = jobs.quality_scores(spark, medium_dir).toPandas()
     kept = found.merge(read_pandas(medium_dir, "labels")).groupby("quality").keep.mean()
     assert len(found) == len(read_pandas(medium_dir, "documents"))
     assert kept[1] > 0.98 and kept[0] < 0.1 and found.keep.mean() > 0.8
