@@ -40,10 +40,10 @@ def annotate(
     """
     fields = StructType.fromDDL(added)
     types = [to_arrow_type(field.dataType) for field in fields]
-    rows = rows.drop(*fields.names)
-    blanked = rows.withColumn("text", F.lit("")).schema.toNullable()
-    carried = F.struct("*") if keep_text else F.struct("*").withField("text", F.lit(""))
-    schema = StructType().add("row", blanked).add("added", fields)
+    others = F.struct("*").withField("text", F.lit("")).alias("row")
+    packed = rows.drop(*fields.names).select(others, F.col("text").alias("text"))
+    returned = ["row", "text"] if keep_text else ["row"]
+    schema = packed.select(returned).schema.toNullable().add("added", fields)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         kernel = None
@@ -51,11 +51,17 @@ def annotate(
             kernel = kernel or make_kernel()
             columns = list(map(pa.array, kernel(batch["text"]), types))
             results = pa.StructArray.from_arrays(columns, fields.names)
-            yield pa.record_batch({"row": batch["row"], "added": results})
+            yield batch.select(returned).append_column("added", results)
 
-    done = rows.select(carried.alias("row"), F.col("text").alias("text")).mapInArrow(run, schema)
-    done = done.select("row.*", "added.*")
-    return done if keep_text else done.drop("text")
+    done = packed.mapInArrow(run, schema)
+    if keep_text:
+        return done.withColumn("row", row_with_text()).select("row.*", "added.*")
+    return done.select("row.*", "added.*").drop("text")
+
+
+def row_with_text() -> Column:
+    """The struct ``row`` with the column ``text`` put back into it."""
+    return F.col("row").withField("text", F.col("text"))
 
 
 def offsets(sizes: np.ndarray | Sequence[int]) -> np.ndarray:

@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tastemill.config import require
-from tastemill.llm.batches import annotate, offsets
+from tastemill.llm.batches import annotate, offsets, row_with_text
 from tastemill.llm.prefix_sums import with_totals_before
 from tastemill.llm.words import NOT_ALPHANUMERIC, Words, window_hashes
 from tastemill.sources.storage import stage
@@ -50,13 +50,13 @@ def find_contamination(
     """
     found = _scan(docs, benchmark, window, max_index_bytes)
     added = ["n_words", "n_hit", "item_ids", "spans"]
-    return found.withColumn("row", _restored_row().dropFields(*added)).select("row.*", *added)
+    return found.withColumn("row", row_with_text().dropFields(*added)).select("row.*", *added)
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW) -> DataFrame:
     """The unchanged rows in which ``find_contamination`` finds nothing."""
     clean = _scan(docs, benchmark, window, MAX_INDEX_BYTES).filter(F.col("n_hit") == 0)
-    return clean.withColumn("row", _restored_row()).select("row.*")
+    return clean.withColumn("row", row_with_text()).select("row.*")
 
 
 def cut_contaminated(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW) -> DataFrame:
@@ -70,7 +70,7 @@ def cut_contaminated(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW
 
     pieces = F.flatten(F.transform(F.array(F.col("text").cast("binary")), between_spans))
     text = F.when(F.col("n_hit") > 0, F.array_join(pieces, "")).otherwise(F.col("text"))
-    return found.withColumn("text", text).withColumn("row", _restored_row()).select("row.*")
+    return found.withColumn("text", text).withColumn("row", row_with_text()).select("row.*")
 
 
 def _scan(docs: DataFrame, benchmark: DataFrame, window: int, max_index_bytes: int) -> DataFrame:
@@ -103,10 +103,6 @@ def _scan(docs: DataFrame, benchmark: DataFrame, window: int, max_index_bytes: i
     return found.withColumns({"n_hit": n_hit, "spans": spans})
 
 
-def _restored_row() -> Column:
-    return F.col("row").withField("text", F.col("text"))
-
-
 def _far_from_neighbour(side: int, distance: int) -> Column:
     """The hits whose neighbour in the list, if any, is at least ``distance`` words away."""
 
