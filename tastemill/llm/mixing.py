@@ -10,6 +10,8 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -39,9 +41,8 @@ class Mix:
     def apply(self, docs: DataFrame) -> DataFrame:
         """The rows of the mixed ``docs``, each as often as it is taken, with unchanged columns."""
         taken = self.documents.filter("copies > 0").select(_document_key(), "copies").distinct()
-        rows = attach(
-            docs.select(_document_key(), F.struct("*").alias("row")), taken, "key", "inner"
-        )
+        rows = docs.select(_document_key(), F.struct("*").alias("row"))
+        rows = attach(rows, taken, "key", "inner", width=F.lit(3))
         return rows.select(F.inline(F.array_repeat("row", F.col("copies").cast("int"))))
 
 
@@ -122,7 +123,7 @@ def _closing_time(queues: DataFrame, budget: float) -> float:
     return queues.agg(F.max(times)).first()[0] or 0.0
 
 
-def _count_words(texts):
+def _count_words(texts: pa.Array) -> list[np.ndarray]:
     return [Words.of(texts).counts]
 
 
@@ -131,4 +132,5 @@ def _queue_key() -> Column:
 
 
 def _document_key() -> Column:
-    return F.xxhash64(_queue_key(), "doc_id", F.isnull("doc_id")).alias("key")
+    """A struct, because structs are equal even where their fields are null."""
+    return F.struct(_queue_key(), "doc_id").alias("key")

@@ -72,6 +72,13 @@ def test_only_the_seed_decides_and_rows_come_back_unchanged(spark):
     assert rows_of(mix.apply(docs)) == rows_of(docs.join(mix.schedule.select("doc_id"), "doc_id"))
 
 
+def test_a_row_repeated_very_often_is_spread_and_kept_whole(spark):
+    forbid_broadcasts(spark)
+    docs = documents(spark, ["a b"] * 3000, [None] * 2000 + list(range(1000)))
+    weights = small_frame(spark, "source string, weight int", [(None, 1)])
+    assert rows_of(SourceMixer(docs).mix(weights, 6000).apply(docs)) == rows_of(docs)
+
+
 def test_odd_and_empty_tables(spark):
     docs = documents(spark, ODD_TEXTS, [None, 0, 1, 2, 3, 4, 5, 5, 6, 7])
     mixer, weights = SourceMixer(docs), small_frame(spark, "source string, weight int", [(None, 1)])
