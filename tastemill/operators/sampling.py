@@ -12,7 +12,7 @@ from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tastemill.config import SEED
@@ -20,12 +20,14 @@ from tastemill.functions.arrow import to_array
 from tastemill.functions.draws import DRAW_BITS, draw_below, draw_key
 from tastemill.functions.vectors import count_up_to
 from tastemill.operators.blocks import Blocks, block_rows
+from tastemill.operators.joins import flag_members
 from tastemill.session import parallelism
 from tastemill.sources.storage import stage
 
 _HISTOGRAM_BITS = 13
 _CHUNK_ROWS = 1 << 16
 _SPARE_DEVIATIONS = 6
+_EXPECTED_SIGHTINGS, _MIN_SIGHTINGS = 60, 10
 # Counted times are far smaller than vectors, so their blocks hold more rows.
 _TIMES_PER_VECTOR = 3
 
@@ -45,11 +47,8 @@ def repeat_rows(rows: DataFrame, times: str, index: str) -> DataFrame:
 
 def with_draws(rows: DataFrame, seed: int, purpose: str) -> DataFrame:
     """Add a random ``draw`` key to every row. Copies of one row draw independently."""
-    counted = rows.groupBy(rows.columns).agg(F.count("*").alias("_copies"))
-    # The hash skips nulls, so it is also told which columns are null.
-    key = [*rows.columns, *map(F.isnull, rows.columns), "_copy"]
-    copies = repeat_rows(counted, "_copies", "_copy")
-    return copies.select(*rows.columns, draw_key(seed, purpose, *key).alias("draw"))
+    draw = draw_key(seed, purpose, *_identity(rows), "_copy")
+    return _numbered_copies(rows).select(*rows.columns, draw.alias("draw"))
 
 
 class Shuffled:
@@ -93,20 +92,52 @@ class Shuffled:
 def sample_exact(rows: DataFrame, n: int, seed: int = SEED, purpose: str = "sample") -> DataFrame:
     """Exactly ``n`` rows drawn uniformly without replacement, or all if there are fewer.
 
-    Only rows whose keys are low enough to stand a chance are kept for the cut.
+    Only rows whose keys are low enough to stand a chance are shuffled and kept for the cut.
     """
-    drawn, n_rows = with_draws(rows, seed, purpose), rows.count()
-    n_kept = n + _SPARE_DEVIATIONS * (math.isqrt(n) + 1)
+    n_rows, n_kept = rows.count(), n + _SPARE_DEVIATIONS * (math.isqrt(n) + 1)
     while n < n_rows:
-        contenders = Shuffled(
-            drawn.filter(F.col("draw") < (min(n_kept, n_rows) << DRAW_BITS) // n_rows)
-        )
+        contenders = Shuffled(_drawn_below(rows, n_kept / n_rows, seed, purpose))
         if contenders.count >= n:
             return contenders.first(n)
         n_kept *= 2
     return rows
 
 
+def _drawn_below(rows: DataFrame, share: float, seed: int, purpose: str) -> DataFrame:
+    """The rows whose ``draw`` lies in the lowest ``share`` of all keys.
+
+    A row's hash fixes the lowest draw among its copies, and their other draws lie above that. So
+    the hash alone rules out most rows before the shuffle, unless they have very many copies. Those
+    rows show in a thin sample; the chance of missing one is below 1e-15.
+    """
+
+    def uniform(*key: str) -> Column:
+        return draw_key(seed, purpose, *_identity(rows), *key) / 2.0**DRAW_BITS
+
+    thinned, passing = rows, math.sqrt(_EXPECTED_SIGHTINGS * share)
+    if passing < 0.5:
+        hashed = rows.withColumn("_hash", uniform())
+        sighted = hashed.sample(passing, seed=seed).groupBy("_hash").count()
+        frequent = sighted.filter(F.col("count") >= _MIN_SIGHTINGS)
+        flagged = flag_members(hashed, frequent, "_hash", "_frequent")
+        thinned = flagged.filter(f"_frequent OR _hash < {passing}D").select(rows.columns)
+    lowest = -F.expm1(F.log1p(-uniform()) / F.col("_copies"))
+    draw = F.when(F.col("_copy") == 0, lowest).otherwise(lowest + (1 - lowest) * uniform("_copy"))
+    kept = _numbered_copies(thinned).filter(draw < share)
+    return kept.select(*rows.columns, (draw * 2.0**DRAW_BITS).cast("bigint").alias("draw"))
+
+
+def _numbered_copies(rows: DataFrame) -> DataFrame:
+    """Add ``_copies``, how often the row occurs, and ``_copy``, which of those it is."""
+    counted = rows.groupBy(rows.columns).agg(F.count("*").alias("_copies"))
+    return repeat_rows(counted, "_copies", "_copy")
+
+
+def _identity(rows: DataFrame) -> list[Column | str]:
+    """A hash skips nulls, so it is also told which columns are null."""
+    return [*rows.columns, *map(F.isnull, rows.columns)]
+
+
 class ObservedTimes:
     """The ``epoch_s`` of some rows, to be drawn from with replacement.
 
