@@ -83,6 +83,20 @@ class JaccardJoin:
         links, _ = self._verify(self._probers.withColumn("settled", F.lit(False)), every_link=True)
         return links.drop("root").distinct()
 
+    def link_counts(self) -> DataFrame:
+        """Per document: ``n_links``, the number of others that it is similar to, copies included.
+
+        Like ``pairs``, this verifies every link, which is quadratic in a family of near copies.
+        """
+        pairs = stage(self.pairs().drop("jaccard"))
+        partners = pairs.union(pairs.select("other_id", "doc_id"))
+        partners = lookup(partners, self._classes.selectExpr("doc_id AS other_id", "n"), "other_id")
+        near = partners.groupBy("doc_id").agg(F.sum("n").alias("near"))
+        classes = self._classes.join(self._sets, "doc_id").join(near, "doc_id", "left")
+        n_links = "if(size > 0, n - 1 + nvl(near, 0), 0) AS n_links"
+        classes = stage(classes.selectExpr("digest", "n", n_links))
+        return lookup(self._digests, classes, "digest", count="n").select("doc_id", "n_links")
+
     def components(self) -> DataFrame:
         """Per document: ``n_shingles``, and the lowest id of its component and of its text.
 

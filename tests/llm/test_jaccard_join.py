@@ -106,6 +106,7 @@ def test_odd_rows(spark):
     join = JaccardJoin(docs)
     expected = query(NEAR_DUPLICATE_GROUPS, documents=documents(spark, texts[:11]))
     assert_same_rows(join.components(), expected)
+    assert [n for _, n in rows_of(join.link_counts())] == [0, 0, 0, 1, 1, 0, 1, 1, 0, 1, 1]
     assert rows_of(join.survivors()) == rows_of(docs.limit(10).filter("doc_id NOT IN (4, 7)"))
 
 
