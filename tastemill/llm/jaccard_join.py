@@ -68,10 +68,12 @@ class JaccardJoin:
         postings = self._sets.select("doc_id", "size", F.explode("lists").alias("list"))
         probed = stage(self._probes.groupBy("list").count())
         self._postings = stage(lookup(postings, probed, "list", "left_semi"))
+        # Near copies probe lists with the same lowest member, which therefore names their group.
         heads = self._postings.groupBy("list").agg(F.min("doc_id").alias("head"))
         heads = stage(heads.join(probed, "list"))
         probers = lookup(self._probes, heads, "list", "inner", count="count")
-        self._probers = stage(probers.groupBy("doc_id", "size").agg(F.min("head").alias("group")))
+        probers = probers.groupBy("doc_id", "size").agg(F.min("head").alias("group"))
+        self._probers = stage(probers).withColumn("settled", F.lit(False))
         involved = self._probers.select("doc_id").union(self._postings.select("doc_id")).distinct()
         self._candidates = stage(filter_documents(texts, involved)).join(self._sets, "doc_id")
 
@@ -80,7 +82,7 @@ class JaccardJoin:
 
         Each text appears under its lowest id, the ``text_id`` of ``components``.
         """
-        links, _ = self._verify(self._probers.withColumn("settled", F.lit(False)), every_link=True)
+        links = self._verify(self._groups(self._probers).cells(), every_link=True)
         return links.drop("root").distinct()
 
     def link_counts(self) -> DataFrame:
@@ -104,13 +106,12 @@ class JaccardJoin:
         of its partners, which joins up a large family of near copies in linear time. Only what is
         then still apart is compared with all its partners.
         """
-        probers = self._probers.withColumn("settled", F.lit(False))
-        links, tiles = self._verify(probers, first_tile_only=True)
-        roots = connect(_to_roots(links))
-        unfinished = tiles.filter("n_listed > 1").select("group")
+        groups = self._groups(self._probers)
+        roots = connect(_to_roots(self._verify(groups.cells(first_tile_only=True))))
+        unfinished = groups.beyond_first_tile()
         if not unfinished.isEmpty():
-            probers = self._regroup(lookup(probers, unfinished, "group", "left_semi"), roots)
-            links, _ = self._verify(probers, roots)
+            probers = self._regroup(lookup(self._probers, unfinished, "group", "left_semi"), roots)
+            links = self._verify(self._groups(probers, roots).cells(), roots)
             roots = connect(roots.union(_to_roots(links)))
         sets = _with_roots(self._sets.select("doc_id", "size"), roots).join(self._classes, "doc_id")
         classes = stage(sets.withColumnRenamed("doc_id", "text_id"))
@@ -128,61 +129,63 @@ class JaccardJoin:
         totals = probers.groupBy("root").agg(F.sum("size").alias("total"))
         large = stage(totals.filter(F.col("total") > self._tile))
         settled = F.isnotnull("total")
-        group = F.when(settled, F.xxhash64("root")).otherwise(F.col("group"))
+        group = F.when(settled, F.xxhash64("root")).otherwise(F.col("group")).alias("group")
         regrouped = lookup(probers, large, "root", count="total")
-        return stage(
-            regrouped.select("doc_id", "size", group.alias("group"), settled.alias("settled"))
-        )
+        return stage(regrouped.select("doc_id", "size", group, settled.alias("settled")))
 
-    def _verify(
-        self,
-        probers: DataFrame,
-        roots: DataFrame | None = None,
-        first_tile_only: bool = False,
-        every_link: bool = False,
-    ) -> tuple[DataFrame, DataFrame]:
-        """The links from groups of probers, and how many tiles each group has on either side."""
+    def _groups(self, probers: DataFrame, roots: DataFrame | None = None) -> _Groups:
+        """The probers, and the members of their lists outside their own settled component."""
         wanted = self._probes.join(probers, "doc_id").select("list", "group", "settled").distinct()
         listed = lookup(self._postings, stage(wanted), "list", "inner").drop("list").distinct()
         listed = _with_roots(listed, roots).filter("NOT (settled AND xxhash64(root) = group)")
-        sides = [
-            rows.select("group", "doc_id", "size", F.lit(is_prober).alias("is_prober"))
-            for rows, is_prober in ((probers, True), (listed, False))
-        ]
-        sides = stage(sides[0].union(sides[1]))
-        tiles = sides.groupBy("group").agg(
-            F.expr(f"ceil(sum(if(is_prober, size, 0)) / {self._tile}) AS n_probing"),
-            F.expr(f"ceil(sum(if(is_prober, 0, size)) / {self._tile}) AS n_listed"),
+        return _Groups(probers, listed, self._tile)
+
+    def _verify(
+        self, cells: DataFrame, roots: DataFrame | None = None, every_link: bool = False
+    ) -> DataFrame:
+        rows = _with_roots(cells, roots).join(self._candidates, "doc_id")
+        by_cell = rows.repartition(parallelism(rows.sparkSession), *_CELL).groupBy(_CELL)
+        threshold, width = self._threshold, self._width
+        return by_cell.applyInArrow(
+            lambda cell: _verify_cell(cell, threshold, width, every_link),
+            "doc_id bigint, other_id bigint, jaccard double, root bigint",
+        )
+
+
+class _Groups:
+    """Groups of probers and of the sets that they face, each side cut into tiles by hash."""
+
+    def __init__(self, probers: DataFrame, listed: DataFrame, tile_shingles: int):
+        columns = ["group", "doc_id", "size"]
+        probers = probers.selectExpr(*columns, "true AS is_prober")
+        self._members = stage(probers.union(listed.selectExpr(*columns, "false")))
+        tiles = self._members.groupBy("group").agg(
+            F.expr(f"ceil(sum(if(is_prober, size, 0)) / {tile_shingles}) AS n_probing"),
+            F.expr(f"ceil(sum(if(is_prober, 0, size)) / {tile_shingles}) AS n_listed"),
             F.count("*").alias("n"),
         )
-        tiles = stage(tiles.filter("n_listed > 0"))
+        self._tiles = stage(tiles.filter("n_listed > 0"))
+
+    def beyond_first_tile(self) -> DataFrame:
+        """The groups that face more than one tile."""
+        return self._tiles.filter("n_listed > 1").select("group")
 
+    def cells(self, first_tile_only: bool = False) -> DataFrame:
+        """One row for each set and pair of tiles that it is in, on either side or on both."""
         last_listed = "0" if first_tile_only else "n_listed - 1"
-        cells = lookup(sides, tiles, "group", "inner", count="n").selectExpr(
+        placed = lookup(self._members, self._tiles, "group", "inner", count="n").selectExpr(
             "*",
             "pmod(xxhash64(doc_id), if(is_prober, n_probing, n_listed)) AS own",
             f"explode(sequence(0, if(is_prober, {last_listed}, n_probing - 1))) AS other",
         )
-        cells = cells.filter(f"is_prober OR own <= {last_listed}").groupBy(
+        by_cell = placed.filter(f"is_prober OR own <= {last_listed}").groupBy(
             "doc_id",
             "group",
             F.expr("if(is_prober, own, other) AS probing_tile"),
             F.expr("if(is_prober, other, own) AS listed_tile"),
         )
-        cells = cells.agg(
-            F.expr("any(is_prober) AS is_prober"), F.expr("any(!is_prober) AS is_listed")
-        )
-        rows = _with_roots(cells, roots).join(self._candidates, "doc_id")
-        threshold, width = self._threshold, self._width
-        links = (
-            rows.repartition(parallelism(rows.sparkSession), *_CELL)
-            .groupBy(_CELL)
-            .applyInArrow(
-                lambda cell: _verify_cell(cell, threshold, width, every_link),
-                "doc_id bigint, other_id bigint, jaccard double, root bigint",
-            )
-        )
-        return links, tiles
+        sides = F.expr("any(is_prober) AS is_prober"), F.expr("any(NOT is_prober) AS is_listed")
+        return by_cell.agg(*sides)
 
 
 def _with_roots(rows: DataFrame, roots: DataFrame | None) -> DataFrame:

@@ -37,6 +37,10 @@ _MAX_LINK_SHARE = 0.5
 _HEADINGS = frozenset(["h1", "h2", "h3"])
 _RUNNING_TEXT = _HEADINGS | {TEXT, "p", "ul", "ol", "dl", "pre", "blockquote"}
 
+_HOST = r"^(?:[A-Za-z][\w+.-]*:)?//(?:[^/?#]*@)?([^/:?#]+)"
+_DIGESTS = "shape string, leaves array<struct<digest: bigint, chars: bigint, links: bigint>>"
+_BLOCKS = "shape string, blocks array<struct<leaf: int, text: string>>"
+
 
 def extract_main_text(pages: DataFrame) -> DataFrame:
     """``page_id, url, text`` for every row of ``page_id, url, html``, with one block per line.
@@ -46,47 +50,47 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
     get their row but count once as evidence. Of equally heavy regions the first wins. Other columns
     play no part, whatever their names, and no rows give no rows.
     """
-    host = F.lower(F.regexp_extract("url", r"^(?:[A-Za-z][\w+.-]*:)?//(?:[^/?#]*@)?([^/:?#]+)", 1))
+    host = F.lower(F.regexp_extract("url", _HOST, 1))
     site = F.when(host != "", F.xxhash64(host)).otherwise(F.xxhash64("html"))
     pages = pages.select("page_id", "url", site.alias("site"), F.col("html").alias("text"))
     wrappers = _induce(pages.select("site", "text"))
-    parsed = annotate(
-        pages, "shape string, blocks array<struct<leaf: int, text: string>>", lambda: _blocks
-    )
-    wrapped = attach(
-        parsed.withColumn("layout", _layout()), wrappers, "layout", "left", F.size("content") + 1
-    )
+    parsed = annotate(pages, _BLOCKS, lambda: _blocks).withColumn("layout", _layout())
+    wrapped = attach(parsed, wrappers, "layout", "left", width=F.size("content") + 1)
     kept = F.filter("blocks", lambda block: F.get("content", block["leaf"]))
     return wrapped.select("page_id", "url", F.array_join(kept["text"], "\n").alias("text"))
 
 
 def _induce(pages: DataFrame) -> DataFrame:
     """``layout, content``: for each leaf of each layout, whether it belongs to the main text."""
-    schema = "shape string, leaves array<struct<digest: bigint, chars: bigint, links: bigint>>"
-    digests = annotate(pages, schema, lambda: _digests).withColumn("layout", _layout())
+    digests = annotate(pages, _DIGESTS, lambda: _digests).withColumn("layout", _layout())
     digests = stage(digests.distinct())
     layouts = stage(digests.groupBy("site", "layout", "shape").agg(F.count("*").alias("n")))
+    slots = stage(_find_slots(layouts))
+    leaves = slots.select("layout", F.posexplode("slots").alias("leaf", "slot"))
+    leaves = lookup(leaves, stage(_measure_slots(digests, slots)), "slot")
+    facts = F.sort_array(F.collect_list(F.struct("leaf", "n_pages", "n_texts", "chars", "links")))
+    described = leaves.groupBy("layout").agg(facts.alias("facts")).join(layouts, "layout")
+    return described.mapInArrow(_wrap, "layout bigint, content array<boolean>")
+
 
+def _find_slots(layouts: DataFrame) -> DataFrame:
+    """``layout, n, slots``, with a number for the slot of each leaf."""
     common = top_k(layouts, ["site"], [F.desc("n"), "layout"], _EXEMPLARS)
-    exemplar = F.struct("rank", "layout", "shape")
-    exemplars = common.groupBy("site").agg(
-        F.sort_array(F.collect_list(exemplar)).alias("exemplars")
-    )
-    slots = lookup(layouts, stage(exemplars), "site").mapInArrow(
+    in_order = F.sort_array(F.collect_list(F.struct("rank", "layout", "shape")))
+    exemplars = stage(common.groupBy("site").agg(in_order.alias("exemplars")))
+    aligned = lookup(layouts, exemplars, "site").mapInArrow(
         _align, "layout bigint, n bigint, slots array<struct<layout: bigint, leaf: bigint>>"
     )
-    slots = stage(slots.withColumn("slots", F.transform("slots", lambda slot: F.xxhash64(slot))))
+    return aligned.withColumn("slots", F.transform("slots", lambda slot: F.xxhash64(slot)))
+
 
+def _measure_slots(digests: DataFrame, slots: DataFrame) -> DataFrame:
+    """Per ``slot``: its pages, its different texts, and its characters in all and in links."""
     fillings = lookup(digests.select("layout", "leaves"), slots, "layout", count="n")
     fillings = fillings.select(F.inline(F.arrays_zip("slots", "leaves"))).toDF("slot", "leaf")
     sums = [F.sum(name).alias(name) for name in ("n_pages", "chars", "links")]
     texts = fillings.select("slot", "leaf.*", F.lit(1).alias("n_pages")).groupBy("slot", "digest")
-    measured = texts.agg(*sums).groupBy("slot").agg(F.count("*").alias("n_texts"), *sums)
-
-    leaves = slots.select("layout", F.posexplode("slots").alias("leaf", "slot"))
-    facts = F.sort_array(F.collect_list(F.struct("leaf", "n_pages", "n_texts", "chars", "links")))
-    leaves = lookup(leaves, stage(measured), "slot").groupBy("layout").agg(facts.alias("facts"))
-    return leaves.join(layouts, "layout").mapInArrow(_wrap, "layout bigint, content array<boolean>")
+    return texts.agg(*sums).groupBy("slot").agg(F.count("*").alias("n_texts"), *sums)
 
 
 def _layout() -> Column:
