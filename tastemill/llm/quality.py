@@ -53,11 +53,12 @@ def classify(
     are pooled. Without any, the threshold is null and nothing is rejected by it.
 
     Null and empty texts are one token and are rejected. Long texts are scored whole. Rows that
-    share a ``doc_id`` are parts of one document with the first of their languages, so a repeated
-    row keeps its perplexity; those without an id form one without a language. Other columns play no
-    part, whatever their names, and no rows give no rows.
+    share a ``doc_id``, null or not, are parts of one document with the first of their languages, so
+    a repeated row keeps its perplexity. Other columns play no part, whatever their names, and no
+    rows give no rows.
     """
-    languages = stage(docs.groupBy("doc_id").agg(F.min("lang").alias("lang")))
+    facts = F.min("lang").alias("lang"), F.count("*").alias("n_texts")
+    languages = stage(docs.groupBy("doc_id").agg(*facts))
     known = stage(languages.join(trusted.select("doc_id"), "doc_id", "left_semi").select("doc_id"))
     n_training = min(settings.max_training_documents, math.ceil(known.count() / 2))
     draw = draw_key(settings.seed, "quality", "doc_id")
@@ -65,11 +66,13 @@ def classify(
     texts = filter_documents(docs.select("doc_id", "text"), training).select("text").distinct()
 
     scores = KneserNeyModel.fit(texts, settings.order).score(docs)
-    scored = stage(scores.join(languages, "doc_id", "left"))
+    same_id = F.col("doc_id").eqNullSafe(F.col("id"))
+    scored = stage(scores.join(languages.withColumnRenamed("doc_id", "id"), same_id))
     unseen = scored.join(known, "doc_id", "left_semi").join(training, "doc_id", "left_anti")
     by_language, pooled = _thresholds(unseen, settings.quantile)
     threshold = F.coalesce("threshold", F.lit(pooled).cast("double"))
-    keep = (F.col("n_tokens") > 1) & F.coalesce(F.col("perplexity") <= threshold, F.lit(True))
+    has_words = F.col("n_tokens") > F.col("n_texts")
+    keep = has_words & F.coalesce(F.col("perplexity") <= threshold, F.lit(True))
     return lookup(scored, by_language, "lang").select(
         "doc_id", "lang", "n_tokens", "perplexity", threshold.alias("threshold"), keep.alias("keep")
     )

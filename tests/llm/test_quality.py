@@ -94,6 +94,7 @@ def test_odd_rows_and_no_trusted_text(spark):
         spark, "labels", [(3, 1, 1), (4, None, 0), (5, 0, 0), (99, 1, None), (None, 1, 0)]
     )
     assert rows_of(trusted_ids(labels)) == [(None,), (99,)]
+    docs = docs.union(docs)
     assert rows_of(drop_low_quality(docs, trusted_ids(labels))) == rows_of(
         docs.filter("doc_id > 2")
     )
