@@ -7,6 +7,8 @@ Lengths and metadata are columns of their own and can be read without touching a
 
 from __future__ import annotations
 
+import re
+from array import array
 from collections.abc import Sequence
 from dataclasses import dataclass
 from itertools import chain, pairwise
@@ -24,8 +26,11 @@ from tastemill.functions.arrow import to_array
 from tastemill.llm.batches import annotate, offsets
 from tastemill.llm.prefix_sums import with_totals_before
 from tastemill.llm.word_cache import WordCache
+from tastemill.sources.storage import stage
 
 _WORDS_PER_CALL = 256
+_LATIN_LETTERS = "".join(filter(str.isalpha, map(chr, range(0x250))))
+_CLOSING_MARKS = ".,;:!?"
 _SPACING_PROBE = " One two,\tthree\n 4 "
 
 
@@ -121,7 +126,7 @@ def read_tokens(spark: SparkSession, path: str) -> DataFrame:
 
 def with_starts(stored: DataFrame) -> DataFrame:
     """Add ``start``, the number of ids before the row, to all stored rows without their tokens."""
-    rows = stored.drop("token_ids")
+    rows = stage(stored.drop("token_ids"))
     return with_totals_before(rows, ["doc_id", "place"], start="n_tokens")
 
 
@@ -134,6 +139,7 @@ class _Encoder:
             # No word holds a line break, so as a token of its own it can part many in one call.
             self._tokenizer.add_tokens([AddedToken("\n", normalized=False)])
             self._cache = WordCache(self._packed_ids, pa.large_binary())
+            self._plain = _PlainWords(self._tokenizer, self._cache)
 
     def __call__(self, texts: pa.Array) -> list:
         encode_slice = self._by_word if self._encoding.by_word else self._by_text
@@ -152,6 +158,11 @@ class _Encoder:
         return np.frombuffer(packed.buffers()[2], np.int32, ends[-1]), ends[bounds]
 
     def _packed_ids(self, words: list[str]) -> list[bytes]:
+        plain = list(map(self._plain.packed_ids, words))
+        others = iter(self._full_encoding([word for word, ids in zip(words, plain) if ids is None]))
+        return [next(others) if ids is None else ids for ids in plain]
+
+    def _full_encoding(self, words: list[str]) -> list[bytes]:
         firsts = range(0, len(words), _WORDS_PER_CALL)
         lines = ["\n".join(words[first : first + _WORDS_PER_CALL]) + "\n" for first in firsts]
         ids = np.fromiter(chain.from_iterable(_ids(self._tokenizer, lines)), np.int32)
@@ -160,6 +171,48 @@ class _Encoder:
         return [packed[before + 4 : after] for before, after in pairwise([-4, *breaks.tolist()])]
 
 
+class _PlainWords:
+    """Words of Latin letters and one closing mark at most, given straight to the tokenizer's model.
+
+    Normalising and splitting cost three times as much as the model. What they do to each letter and
+    mark is asked once, and only those that they map on their own count as plain.
+    """
+
+    def __init__(self, tokenizer: Tokenizer, cache: WordCache):
+        self._tokenizer, self._model, self._cache = tokenizer, tokenizer.model, cache
+        self._letters, self._marks = {}, {"": b""}
+        for letter in _LATIN_LETTERS:
+            alone = "".join(self._pieces(letter))
+            if self._pieces(f"a{letter}{alone}a") == [f"a{alone}{alone}a"]:
+                self._letters[ord(letter)] = alone
+        for mark in _CLOSING_MARKS:
+            if self._pieces(f"a{mark}") == ["a", mark]:
+                self._marks[mark] = self._pack(mark)
+        added = [
+            re.escape(token.content) for token in tokenizer.get_added_tokens_decoder().values()
+        ]
+        self._added = re.compile("|".join(added), re.IGNORECASE)
+        self._alphabet = frozenset(map(chr, self._letters))
+
+    def packed_ids(self, word: str) -> bytes | None:
+        """The ids of a plain word; None for any other."""
+        stem = word.rstrip(_CLOSING_MARKS)
+        mark = self._marks.get(word[len(stem) :])
+        is_plain = stem and mark is not None and self._alphabet.issuperset(stem)
+        if not is_plain or self._added.search(word):
+            return None
+        piece = stem.translate(self._letters)
+        return (self._cache.peek(piece) or self._pack(piece)) + mark
+
+    def _pack(self, piece: str) -> bytes:
+        return array("i", [token.id for token in self._model.tokenize(piece)]).tobytes()
+
+    def _pieces(self, text: str) -> list[str]:
+        normalizer, splitter = self._tokenizer.normalizer, self._tokenizer.pre_tokenizer
+        text = normalizer.normalize_str(text) if normalizer else text
+        return [piece for piece, _ in splitter.pre_tokenize_str(text)] if splitter else [text]
+
+
 def _load(definition: str) -> Tokenizer:
     tokenizer = Tokenizer.from_str(definition)
     tokenizer.no_truncation()

@@ -21,6 +21,10 @@ class WordCache:
     def __init__(self, compute: Callable[[list[str]], Sequence], kind: pa.DataType):
         self._compute, self._kind, self._known = compute, kind, {}
 
+    def peek(self, word: str):
+        """The word's value if it is remembered, or else None."""
+        return self._known.get(word)
+
     def apply(self, texts: pa.ListArray) -> tuple[pa.Array, np.ndarray]:
         """The value of every word of the texts, and the offsets of the texts among the words."""
         coded = texts.flatten().dictionary_encode()

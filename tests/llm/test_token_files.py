@@ -1,3 +1,4 @@
+import random
 import zlib
 from concurrent.futures import wait
 from itertools import accumulate
@@ -9,7 +10,7 @@ from tokenizers import Tokenizer
 
 from tastemill.llm import jobs
 from tastemill.llm.tables import read_table, tokenizer_file
-from tastemill.llm.token_files import TokenEncoding, TokenLayout, with_starts, write_tokens
+from tastemill.llm.token_files import TokenEncoding, TokenLayout, encode, with_starts, write_tokens
 from tests.helpers import physical_plan, read_pandas, rows_of
 from tests.llm.helpers import ODD_TEXTS, documents, forbid_broadcasts, with_clashing_columns
 
@@ -36,6 +37,18 @@ def test_odd_rows_read_back_in_order(spark, tmp_path, name, by_word):
     assert rows_of(with_starts(stored).select("doc_id", "start")) == list(zip(ids, starts))
 
 
+def test_every_letter_and_mark_is_encoded_by_word_as_in_a_whole_text(spark):
+    draw, signs = random.Random(0), [*map(chr, range(0x400)), *".,;:!? ab" * 50]
+    texts = [
+        "".join(draw.choices(signs[: draw.choice([0x100, 0x250])] + signs[0x400:], k=500))
+        for _ in range(200)
+    ]
+    texts += [f"{sign} a{sign}. {sign}b," for sign in signs]
+    encoding = TokenEncoding(tokenizer_file(jobs.WORD_TOKENIZER), 2, by_word=True)
+    found = encode(documents(spark, texts), encoding).collect()
+    assert [row.token_ids for row in found] == expected_ids(jobs.WORD_TOKENIZER, texts)
+
+
 def test_word_by_word_encoding_is_refused_where_it_would_differ(spark, tmp_path):
     encoding = TokenEncoding(tokenizer_file("byte_bpe_50k.json"), 2, by_word=True)
     with pytest.raises(ValueError, match="keeps white space"):
