@@ -28,6 +28,8 @@ def text_slices(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         cuts = np.flatnonzero(np.diff(offsets(sizes)[:-1] // SLICE_BYTES)) + 1
         for start, end in pairwise([0, *cuts, len(batch)]):
             yield batch.slice(start, end - start)
+            # Workers outlive their tasks, and Arrow would keep what the largest slice needed.
+            pa.default_memory_pool().release_unused()
 
 
 def annotate(

@@ -65,12 +65,12 @@ def count_tokens(docs: DataFrame, vocabulary: UnigramVocabulary) -> DataFrame:
 
     def make_kernel() -> Kernel:
         counter = PieceCounter(UnigramVocabulary(scores.value, byte_fallback))
-        cache = WordCache(lambda words: [counter.count(SPACE + w) for w in words], pa.int64())
+        cache = WordCache(pa.int64())
 
         def count(texts: pa.Array) -> list[np.ndarray]:
             marked = pc.replace_substring(texts.fill_null(""), SPACE, " ")
             words = pc.split_pattern(marked, " ")
-            counts, bounds = cache.apply(words)
+            counts, bounds = cache.apply(words, lambda new: [counter.count(SPACE + w) for w in new])
             # Splitting puts an empty word before a leading space, and finds one in an empty text.
             surplus = to_array(pc.equal(pc.list_element(words, 0), ""))
             totals = offsets(to_array(counts))

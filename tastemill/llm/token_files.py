@@ -138,8 +138,7 @@ class _Encoder:
         if encoding.by_word:
             # No word holds a line break, so as a token of its own it can part many in one call.
             self._tokenizer.add_tokens([AddedToken("\n", normalized=False)])
-            self._cache = WordCache(self._packed_ids, pa.large_binary())
-            self._plain = _PlainWords(self._tokenizer, self._cache)
+            self._cache, self._plain = WordCache(pa.binary()), _PlainWords(self._tokenizer)
 
     def __call__(self, texts: pa.Array) -> list:
         encode_slice = self._by_word if self._encoding.by_word else self._by_text
@@ -153,14 +152,17 @@ class _Encoder:
         return np.fromiter(chain.from_iterable(lists), np.int32), offsets(list(map(len, lists)))
 
     def _by_word(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        packed, bounds = self._cache.apply(pc.ascii_split_whitespace(texts))
+        packed, bounds = self._cache.apply(pc.ascii_split_whitespace(texts), self._packed_ids)
         ends = offsets(to_array(pc.binary_length(packed))) // 4
         return np.frombuffer(packed.buffers()[2], np.int32, ends[-1]), ends[bounds]
 
     def _packed_ids(self, words: list[str]) -> list[bytes]:
-        plain = list(map(self._plain.packed_ids, words))
-        others = iter(self._full_encoding([word for word, ids in zip(words, plain) if ids is None]))
-        return [next(others) if ids is None else ids for ids in plain]
+        splits = list(map(self._plain.split, words))
+        stems = list({split[0] for split in splits if split})
+        remembered = to_array(self._cache.find(pa.array(stems, pa.string())))
+        ids = {stem: known or self._plain.pack(stem) for stem, known in zip(stems, remembered)}
+        others = iter(self._full_encoding([w for w, split in zip(words, splits) if not split]))
+        return [ids[split[0]] + split[1] if split else next(others) for split in splits]
 
     def _full_encoding(self, words: list[str]) -> list[bytes]:
         firsts = range(0, len(words), _WORDS_PER_CALL)
@@ -178,8 +180,8 @@ class _PlainWords:
     mark is asked once, and only those that they map on their own count as plain.
     """
 
-    def __init__(self, tokenizer: Tokenizer, cache: WordCache):
-        self._tokenizer, self._model, self._cache = tokenizer, tokenizer.model, cache
+    def __init__(self, tokenizer: Tokenizer):
+        self._tokenizer, self._model = tokenizer, tokenizer.model
         self._letters, self._marks = {}, {"": b""}
         for letter in _LATIN_LETTERS:
             alone = "".join(self._pieces(letter))
@@ -187,24 +189,22 @@ class _PlainWords:
                 self._letters[ord(letter)] = alone
         for mark in _CLOSING_MARKS:
             if self._pieces(f"a{mark}") == ["a", mark]:
-                self._marks[mark] = self._pack(mark)
-        added = [
-            re.escape(token.content) for token in tokenizer.get_added_tokens_decoder().values()
-        ]
-        self._added = re.compile("|".join(added), re.IGNORECASE)
+                self._marks[mark] = self.pack(mark)
+        added = [token.content for token in tokenizer.get_added_tokens_decoder().values()]
+        self._added = re.compile("|".join(map(re.escape, added)), re.IGNORECASE)
         self._alphabet = frozenset(map(chr, self._letters))
 
-    def packed_ids(self, word: str) -> bytes | None:
-        """The ids of a plain word; None for any other."""
+    def split(self, word: str) -> tuple[str, bytes] | None:
+        """A plain word's normalised letters and the ids of its mark; None for any other word."""
         stem = word.rstrip(_CLOSING_MARKS)
         mark = self._marks.get(word[len(stem) :])
         is_plain = stem and mark is not None and self._alphabet.issuperset(stem)
         if not is_plain or self._added.search(word):
             return None
-        piece = stem.translate(self._letters)
-        return (self._cache.peek(piece) or self._pack(piece)) + mark
+        return stem.translate(self._letters), mark
 
-    def _pack(self, piece: str) -> bytes:
+    def pack(self, piece: str) -> bytes:
+        """The ids that the model gives to one normalised piece."""
         return array("i", [token.id for token in self._model.tokenize(piece)]).tobytes()
 
     def _pieces(self, text: str) -> list[str]:

@@ -6,36 +6,39 @@ from collections.abc import Callable, Sequence
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 from tastemill.functions.arrow import to_array
 from tastemill.llm.batches import offsets
 
-# At most about 100 MB. Frequent words come early, so a full cache simply takes no more.
-_MAX_WORDS = 650_000
-_MAX_WORD_CHARS = 32
+# Frequent words come early, so a full cache simply takes no more.
+_MAX_BYTES = 24 << 20
 
 
 class WordCache:
-    """Remembers what ``compute`` returns for each of a list of words."""
+    """Remembers a value for each word, in two arrays that take a fifth of a dictionary's room."""
 
-    def __init__(self, compute: Callable[[list[str]], Sequence], kind: pa.DataType):
-        self._compute, self._kind, self._known = compute, kind, {}
+    def __init__(self, kind: pa.DataType):
+        self._words, self._values = pa.array([], pa.string()), pa.array([], kind)
 
-    def peek(self, word: str):
-        """The word's value if it is remembered, or else None."""
-        return self._known.get(word)
+    def find(self, distinct: pa.Array) -> pa.Array:
+        """The remembered value of each of some distinct words, or null."""
+        asked = pc.index_in(self._words, value_set=distinct)
+        places = np.full(len(distinct), -1)
+        places[to_array(asked.drop_null())] = np.flatnonzero(to_array(asked.is_valid()))
+        return self._values.take(pa.array(places, mask=places < 0))
 
-    def apply(self, texts: pa.ListArray) -> tuple[pa.Array, np.ndarray]:
+    def apply(
+        self, texts: pa.ListArray, compute: Callable[[list[str]], Sequence]
+    ) -> tuple[pa.Array, np.ndarray]:
         """The value of every word of the texts, and the offsets of the texts among the words."""
         coded = texts.flatten().dictionary_encode()
-        distinct = to_array(coded.dictionary).tolist()
-        values = list(map(self._known.get, distinct))
-        missing = [place for place, value in enumerate(values) if value is None]
-        words = [distinct[place] for place in missing]
-        has_room = len(self._known) + len(words) <= _MAX_WORDS
-        for place, word, value in zip(missing, words, self._compute(words), strict=True):
-            values[place] = value
-            if has_room and len(word) <= _MAX_WORD_CHARS:
-                self._known[word] = value
-        bounds = offsets(to_array(texts.value_lengths()))
-        return pa.array(values, self._kind).take(coded.indices), bounds
+        distinct = coded.dictionary.cast(pa.string())
+        values = self.find(distinct)
+        new_words = distinct.filter(values.is_null())
+        new_values = pa.array(compute(to_array(new_words).tolist()), values.type)
+        if self._words.nbytes + self._values.nbytes < _MAX_BYTES:
+            self._words = pa.concat_arrays([self._words, new_words])
+            self._values = pa.concat_arrays([self._values, new_values])
+        values = pc.replace_with_mask(values, values.is_null(), new_values)
+        return values.take(coded.indices), offsets(to_array(texts.value_lengths()))
