@@ -4,7 +4,7 @@ import pytest
 
 from tastemill.cli import build_parser, main
 from tastemill.config import RecommenderConfig, RunParams
-from tests.helpers import read_pandas
+from tests.helpers import JOBS, read_pandas
 
 
 def test_a_job_takes_options_and_stores_its_result(spark, odd_dir, tmp_path, capsys):
@@ -13,6 +13,20 @@ def test_a_job_takes_options_and_stores_its_result(spark, odd_dir, tmp_path, cap
     assert sorted(read_pandas(tmp_path / "results", "match_titles").item_id) == [10, 12]
 
 
+def test_single_stages_take_their_own_settings(spark, odd_dir, tmp_path):
+    path = tmp_path / "sets.json"
+    path.write_text(json.dumps({"rating_threshold": 4.5, "test_user_ratio": 0.5}))
+    parse, ratings = build_parser().parse_args, read_pandas(odd_dir, "ratings")
+    config = parse(["prepare_datasets_by_user", odd_dir, "--datasets", str(path)]).datasets
+    rows = JOBS["prepare_datasets_by_user"](spark, odd_dir, datasets=config).toPandas()
+    assert rows.label.sum() == (ratings.rating >= 4.5).sum()
+    assert rows.user_id[rows.split != "train"].nunique() == round(rows.user_id.nunique() / 2)
+
+    summary = JOBS["evaluate_best_run"](spark, odd_dir, max_k=2, pattern="no such film").toPandas()
+    assert len(summary) == 2 + 7 and "title_similarity" not in set(summary.dropna().metric)
+    assert parse(["score_pairs_dot", odd_dir, "--as-chance"]).as_chance is True
+
+
 def test_settings_come_from_json(tmp_path):
     path = tmp_path / "settings.json"
     search = {"max_evals": 5, "space": {"model_types": ["dot"], "epochs": [1, 3]}}

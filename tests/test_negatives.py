@@ -217,6 +217,14 @@ def test_fallback_repeats_items_only_when_too_few_are_left(spark, fits):
     assert len(set(items[3])) == 20 and min(items[3]) >= 20
 
 
+def test_picks_are_sent_only_to_the_blocks_that_hold_them():
+    choices = [[0, 2, 0, 1, *[0] * 96], [5] * 100]
+    users = {"user_id": [1, 2], "profile": [["a"], []], "quota": [3, 1], "choices": choices}
+    routed = next(eligibility.route_picks(1, [pa.record_batch(users)])).to_pydict()
+    assert routed["user_id"] == [1, 1, 2] and routed["block"][:2] == [1, 3]
+    assert [sorted(places) for places in routed["places"][:2]] == [[0, 1], [0]]
+
+
 tag_sets = st.sets(st.sampled_from("abcdefghij"), max_size=3).map(sorted)
 
 

@@ -180,6 +180,11 @@ def test_approximate_lists_are_completed_for_users_who_have_seen_nearly_all(spar
     assert recall_of(lists, range(300), range(900), scores) >= 0.9
 
 
+def test_approximate_lists_may_be_longer_than_the_cells_are_many(spark):
+    model, ratings = dot_model(spark, USERS, ITEMS), table(spark, "ratings", [(10, 2, 4, 0)])
+    assert rows_of(recommend_approximately(model, ratings)) == rows_of(recommend(model, ratings))
+
+
 def test_similar_users_hold_most_true_neighbours(spark, medium_dir):
     ids, vectors = vectors_of(medium_dir, "user", RunStore(spark, medium_dir).best().run_id)
     ids, vectors = ids[vectors.any(axis=1)], vectors[vectors.any(axis=1)]

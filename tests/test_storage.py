@@ -2,11 +2,14 @@ import json
 import shutil
 
 import pytest
+from pyspark.sql import functions as F
 
 from tastemill.config import RunParams
 from tastemill.jobs import ingest, recommendations, runs, training
 from tastemill.models.model import EmbeddingModel
 from tastemill.plans.audit import check_models
+from tastemill.plans.datasets import load_or_prepare
+from tastemill.session import concurrently
 from tastemill.sources.delimited import read_inputs, read_ratings
 from tastemill.sources.keyed_table import KeyedTable
 from tastemill.sources.runs import RunStore, Trial
@@ -28,7 +31,7 @@ def test_scratch_tables_go_to_the_configured_folder(spark, tmp_path):
 def test_only_scratch_made_in_a_scope_goes_with_it(spark):
     kept = stage(spark.range(3))
     with short_lived_scratch():
-        files = stage(kept).inputFiles()
+        files = stage(kept).inputFiles() + concurrently(spark, lambda: stage(kept))[0].inputFiles()
     assert files and not any(exists(spark, path) for path in files)
     assert kept.count() == 3
 
@@ -104,6 +107,16 @@ def test_a_second_delivery_changes_nothing(spark, odd_dir, tmp_path, job):
         assert read_pandas(tmp_path, quarantine.stem).line_id.is_unique
 
 
+def test_stored_sets_are_reused_only_while_the_ratings_stay_the_same(spark, odd_dir, tmp_path):
+    ratings, movies = read_inputs(spark, odd_dir)
+    load_or_prepare(ratings, movies, str(tmp_path))
+    files = sorted(tmp_path.glob("*/part-*"))
+    load_or_prepare(ratings.repartition(3), movies, str(tmp_path))
+    assert files and sorted(tmp_path.glob("*/part-*")) == files
+    more = ratings.union(ratings.limit(1).withColumn("user_id", F.lit(777_777)))
+    assert load_or_prepare(more, movies, str(tmp_path)).user_map.filter("id = 777777").count() == 1
+
+
 def test_rejected_lines_keep_their_bytes(spark, odd_dir, tmp_path):
     ingest.ingest_catalogue(spark, odd_dir, str(tmp_path))
     rejected = read_pandas(tmp_path, "rejected_movies").sort_values("line_id")
