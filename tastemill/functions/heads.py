@@ -14,7 +14,7 @@ import numpy as np
 Layer = tuple[np.ndarray, np.ndarray]
 
 # The tile of pairs in one pass through the layers, whose hidden units stay in the CPU cache.
-_LEFT_PER_PASS, _RIGHT_PER_PASS = 8, 160
+_LEFT_PER_PASS, _RIGHT_PER_PASS = 2, 768
 
 
 class DotHead:
