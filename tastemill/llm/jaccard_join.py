@@ -18,14 +18,14 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tastemill.config import require
 from tastemill.functions.arrow import to_array
 from tastemill.llm.batches import expand, offsets, run_starts
 from tastemill.llm.components import connect
-from tastemill.llm.joins import filter_documents, one_row_per_id
+from tastemill.llm.joins import broadcast_values, filter_documents, is_frequent, one_row_per_id
 from tastemill.llm.segment_index import index_sets
 from tastemill.llm.words import Words
 from tastemill.operators.joins import lookup
@@ -33,6 +33,7 @@ from tastemill.session import parallelism
 from tastemill.sources.storage import stage
 
 TILE_SHINGLES = 200_000
+_VALUES_PER_DIGEST = 5
 _CELL = ["group", "probing_tile", "listed_tile"]
 
 
@@ -56,13 +57,13 @@ class JaccardJoin:
         self._threshold, self._width, self._tile = Fraction(str(threshold)), width, tile_shingles
         self._docs = one_row_per_id(docs)
         texts = self._docs.select(F.col("doc_id").cast("bigint"), "text").fillna("", "text")
-        digest = F.unhex(F.sha2("text", 256)).alias("digest")
-        self._digests = stage(texts.select("doc_id", digest, F.octet_length("text").alias("bytes")))
+        n_bytes = F.octet_length("text").alias("bytes")
+        self._digests = stage(texts.select("doc_id", _digest(), n_bytes))
         totals = [F.min(name).alias(name) for name in ("doc_id", "bytes")]
         self._classes = stage(self._digests.groupBy("digest").agg(*totals, F.count("*").alias("n")))
-        n_bytes = self._classes.agg(F.sum("bytes")).first()[0] or 0
-        distinct = filter_documents(texts, self._classes)
-        self._sets = stage(index_sets(distinct, n_bytes, width, self._threshold))
+        total_bytes = self._classes.agg(F.sum("bytes")).first()[0] or 0
+        sets = index_sets(self._without_common_copies(texts), total_bytes, width, self._threshold)
+        self._sets = stage(sets.join(self._classes, "doc_id", "left_semi"))
 
         self._probes = self._sets.select("doc_id", "size", F.explode("probes").alias("list"))
         postings = self._sets.select("doc_id", "size", F.explode("lists").alias("list"))
@@ -123,6 +124,17 @@ class JaccardJoin:
         """The unchanged input row of each component's lowest id."""
         return filter_documents(self._docs, self.components().filter("doc_id = component_id"))
 
+    def _without_common_copies(self, texts: DataFrame) -> DataFrame:
+        """Drop the copies of as many texts as a broadcast holds, the most copied first.
+
+        Indexing the few copies of any other text costs less than shuffling all texts to drop them.
+        """
+        max_texts = broadcast_values(texts.sparkSession) // _VALUES_PER_DIGEST
+        common = self._classes.filter(is_frequent(self._classes, "n", max_texts))
+        firsts = F.broadcast(common.selectExpr("digest", "doc_id AS first_id"))
+        rows = texts.select("*", _digest()).join(firsts, "digest", "left")
+        return rows.filter("doc_id = nvl(first_id, doc_id)").select(texts.columns)
+
     def _regroup(self, probers: DataFrame, roots: DataFrame) -> DataFrame:
         """Make every component beyond one tile a settled group, which needs no look within."""
         probers = stage(_with_roots(probers, roots))
@@ -188,6 +200,10 @@ class _Groups:
         return by_cell.agg(*sides)
 
 
+def _digest() -> Column:
+    return F.unhex(F.sha2("text", 256)).alias("digest")
+
+
 def _with_roots(rows: DataFrame, roots: DataFrame | None) -> DataFrame:
     if roots is None:
         return rows.withColumn("root", F.col("doc_id"))

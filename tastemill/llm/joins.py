@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tastemill.operators.joins import lookup
@@ -13,19 +13,32 @@ BROADCAST_VALUES_SETTING = "spark.tastemill.llm.broadcastValues"
 _BROADCAST_VALUES = 1_000_000
 
 
+def broadcast_values(spark: SparkSession) -> int:
+    """How many numbers may be broadcast to spare texts a shuffle."""
+    return int(spark.conf.get(BROADCAST_VALUES_SETTING, str(_BROADCAST_VALUES)))
+
+
+def is_frequent(table: DataFrame, count: str, max_rows: int) -> Column:
+    """Whether ``count`` reaches the lowest power of two, from 2 up, that ``max_rows`` allows."""
+    sizes = dict(table.groupBy(F.length(F.bin(count)) - 1).count().collect())
+    power = 1
+    while sum(size for level, size in sizes.items() if level >= power) > max(0, max_rows):
+        power += 1
+    return F.col(count) >= 1 << power
+
+
 def attach(
     rows: DataFrame, table: DataFrame, key: str, how: str, width: Column | None = None
 ) -> DataFrame:
     """Join ``rows`` to a table of numbers, without moving the rows if the table is small.
 
     Shuffling texts costs far more than Spark's own threshold assumes, so the table is counted and
-    broadcast up to ``BROADCAST_VALUES_SETTING`` numbers. ``width`` says how many one of its rows
+    broadcast up to ``broadcast_values`` numbers. ``width`` says how many one of its rows
     holds, if it has lists. A larger table is joined by a shuffle in which hot keys are salted.
     """
     table = stage(table)
-    limit = int(rows.sparkSession.conf.get(BROADCAST_VALUES_SETTING, str(_BROADCAST_VALUES)))
     n_values = table.agg(F.sum(F.lit(len(table.columns)) if width is None else width)).first()[0]
-    if (n_values or 0) <= limit:
+    if (n_values or 0) <= broadcast_values(rows.sparkSession):
         return rows.join(F.broadcast(table), key, how)
     return lookup(rows, table, key, how)
 

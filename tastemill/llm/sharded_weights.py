@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from tastemill.functions.arrow import to_array
 from tastemill.llm.batches import text_slices
+from tastemill.llm.joins import is_frequent
 
 MAX_HOT_KEYS = 1 << 19
 _FILTER_WORDS = 1 << 19
@@ -46,7 +47,7 @@ def sum_weights(
     once per task, lists the keys of a slice of texts and gives the last two figures for each text.
     """
     context = docs.sparkSession.sparkContext
-    is_hot = F.col("count") >= _hot_count(weights, max_hot_keys)
+    is_hot = is_frequent(weights, "count", max_hot_keys)
     hot, tail = (weights.filter(side).select("key", "weight") for side in (is_hot, ~is_hot))
     shared = context.broadcast([*map(to_array, hot.toArrow().columns), _bloom_filter(tail)])
 
@@ -85,15 +86,6 @@ def sum_weights(
     )
 
 
-def _hot_count(weights: DataFrame, max_keys: int) -> int:
-    """The lowest power of two, from 2 up, that the counts of at most ``max_keys`` keys reach."""
-    sizes = dict(weights.groupBy(F.length(F.bin("count")) - 1).count().collect())
-    power = 1
-    while sum(size for level, size in sizes.items() if level >= power) > max_keys:
-        power += 1
-    return 1 << power
-
-
 def _bloom_filter(table: DataFrame) -> np.ndarray:
     bits = [f"shiftleft(1L, int(shiftright(key, {shift}) & 63))" for shift in _FILTER_SHIFTS]
     words = table.groupBy(F.pmod("key", _FILTER_WORDS)).agg(F.bit_or(F.expr(" | ".join(bits))))
