@@ -7,12 +7,12 @@ Lengths and metadata are columns of their own and can be read without touching a
 
 from __future__ import annotations
 
-import re
 from array import array
 from collections.abc import Sequence
 from dataclasses import dataclass
 from itertools import chain, pairwise
 from pathlib import Path
+from string import punctuation
 
 import numpy as np
 import pyarrow as pa
@@ -30,7 +30,6 @@ from tastemill.sources.storage import stage
 
 _WORDS_PER_CALL = 256
 _LATIN_LETTERS = "".join(filter(str.isalpha, map(chr, range(0x250))))
-_CLOSING_MARKS = ".,;:!?"
 _SPACING_PROBE = " One two,\tthree\n 4 "
 
 
@@ -152,17 +151,19 @@ class _Encoder:
         return np.fromiter(chain.from_iterable(lists), np.int32), offsets(list(map(len, lists)))
 
     def _by_word(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        packed, bounds = self._cache.apply(pc.ascii_split_whitespace(texts), self._packed_ids)
+        words = pc.ascii_split_whitespace(texts)
+        coded = words.flatten().dictionary_encode()
+        parts, bounds = self._cache.apply(self._plain.split(coded.dictionary), self._packed_ids)
+        stems, marks = parts.take(bounds[:-1]), parts.take(bounds[:-1] + 1)
+        packed = pc.binary_join_element_wise(stems, marks, b"").take(coded.indices)
         ends = offsets(to_array(pc.binary_length(packed))) // 4
-        return np.frombuffer(packed.buffers()[2], np.int32, ends[-1]), ends[bounds]
+        ids = np.frombuffer(packed.buffers()[2], np.int32, ends[-1])
+        return ids, ends[offsets(to_array(words.value_lengths()))]
 
     def _packed_ids(self, words: list[str]) -> list[bytes]:
-        splits = list(map(self._plain.split, words))
-        stems = list({split[0] for split in splits if split})
-        remembered = to_array(self._cache.find(pa.array(stems, pa.string())))
-        ids = {stem: known or self._plain.pack(stem) for stem, known in zip(stems, remembered)}
-        others = iter(self._full_encoding([w for w, split in zip(words, splits) if not split]))
-        return [ids[split[0]] + split[1] if split else next(others) for split in splits]
+        plain = list(map(self._plain.packed_ids, words))
+        others = iter(self._full_encoding([word for word, ids in zip(words, plain) if ids is None]))
+        return [next(others) if ids is None else ids for ids in plain]
 
     def _full_encoding(self, words: list[str]) -> list[bytes]:
         firsts = range(0, len(words), _WORDS_PER_CALL)
@@ -174,38 +175,44 @@ class _Encoder:
 
 
 class _PlainWords:
-    """Words of Latin letters and one closing mark at most, given straight to the tokenizer's model.
+    """Words of Latin letters, which can go straight to the tokenizer's model.
 
     Normalising and splitting cost three times as much as the model. What they do to each letter and
-    mark is asked once, and only those that they map on their own count as plain.
+    punctuation mark is asked once, and only those that they treat on their own take the short way.
     """
 
     def __init__(self, tokenizer: Tokenizer):
-        self._tokenizer, self._model = tokenizer, tokenizer.model
-        self._letters, self._marks = {}, {"": b""}
+        self._tokenizer, self._model, self._normalized = tokenizer, tokenizer.model, {}
         for letter in _LATIN_LETTERS:
             alone = "".join(self._pieces(letter))
-            if self._pieces(f"a{letter}{alone}a") == [f"a{alone}{alone}a"]:
-                self._letters[ord(letter)] = alone
-        for mark in _CLOSING_MARKS:
-            if self._pieces(f"a{mark}") == ["a", mark]:
-                self._marks[mark] = self.pack(mark)
+            if self._pieces(f"a{letter}{letter}a") == [f"a{alone}{alone}a"]:
+                self._normalized[ord(letter)] = alone
+        self._letters = frozenset(map(chr, self._normalized))
+        self._marks = "".join(m for m in punctuation if self._pieces(f"a{m}") == ["a", m])
         added = [token.content for token in tokenizer.get_added_tokens_decoder().values()]
-        self._added = re.compile("|".join(map(re.escape, added)), re.IGNORECASE)
-        self._alphabet = frozenset(map(chr, self._letters))
-
-    def split(self, word: str) -> tuple[str, bytes] | None:
-        """A plain word's normalised letters and the ids of its mark; None for any other word."""
-        stem = word.rstrip(_CLOSING_MARKS)
-        mark = self._marks.get(word[len(stem) :])
-        is_plain = stem and mark is not None and self._alphabet.issuperset(stem)
-        if not is_plain or self._added.search(word):
+        # An added token is found before all else, so none may fit inside such a word.
+        if self._is_plain(pa.array(added)).true_count:
+            self._letters = frozenset()
+
+    def split(self, words: pa.Array) -> pa.ListArray:
+        """Each word in two parts that can be encoded apart: its letters and their closing marks."""
+        is_plain = self._is_plain(words)
+        stems = pc.if_else(is_plain, pc.ascii_rtrim(words, self._marks), words)
+        marks = pc.if_else(is_plain, pc.utf8_ltrim(words, "".join(self._letters)), "")
+        in_turn = np.arange(2 * len(words)).reshape(2, -1).T.ravel()
+        parts = pa.concat_arrays([stems, marks]).take(in_turn)
+        return pa.ListArray.from_arrays(2 * np.arange(len(words) + 1), parts)
+
+    def packed_ids(self, word: str) -> bytes | None:
+        """The ids of a word of such letters alone; None for any other."""
+        if not word or not self._letters.issuperset(word):
             return None
-        return stem.translate(self._letters), mark
+        tokens = self._model.tokenize(word.translate(self._normalized))
+        return array("i", [token.id for token in tokens]).tobytes()
 
-    def pack(self, piece: str) -> bytes:
-        """The ids that the model gives to one normalised piece."""
-        return array("i", [token.id for token in self._model.tokenize(piece)]).tobytes()
+    def _is_plain(self, words: pa.Array) -> pa.Array:
+        after_letters = pc.utf8_ltrim(words, "".join(self._letters))
+        return pc.equal(pc.ascii_rtrim(after_letters, self._marks), "")
 
     def _pieces(self, text: str) -> list[str]:
         normalizer, splitter = self._tokenizer.normalizer, self._tokenizer.pre_tokenizer
