@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
 
 from tastemill.operators.joins import lookup
 from tastemill.operators.ordering import top_k
@@ -43,10 +44,30 @@ def attach(
     return lookup(rows, table, key, how)
 
 
+def attach_small_number(rows: DataFrame, table: DataFrame, name: str, largest: int) -> DataFrame:
+    """Add each ``doc_id``'s number ``name``, from 0 to ``largest``; 0 where the table has none.
+
+    The numbers travel as bitmaps over runs of 64 ids, one bitmap for each binary digit. Where ids
+    are close together, a broadcast thus holds the decisions on tens of millions of documents.
+    """
+    is_whole = all(isinstance(f.schema["doc_id"].dataType, IntegralType) for f in (rows, table))
+    run = F.shiftright(F.col("doc_id").cast("bigint"), 6) if is_whole else F.col("doc_id")
+    place = "int(doc_id & 63)" if is_whole else "0"
+    digits = {f"_digit{digit}": digit for digit in range(max(1, largest.bit_length()))}
+    bitmaps = [
+        F.expr(f"bit_or(shiftleft(bigint(getbit({name}, {digit})), {place})) AS {column}")
+        for column, digit in digits.items()
+    ]
+    table = table.filter(F.col(name) > 0).groupBy(run.alias("_run")).agg(*bitmaps)
+    number = " + ".join(f"getbit({column}, {place}) * {1 << d}" for column, d in digits.items())
+    joined = attach(rows.withColumn("_run", run), table, "_run", "left")
+    return joined.select(*rows.columns, F.expr(f"nvl({number}, 0)").alias(name))
+
+
 def filter_documents(docs: DataFrame, ids: DataFrame, keep: bool = True) -> DataFrame:
     """The rows whose ``doc_id`` is in ``ids``, or else those whose ``doc_id`` is not."""
-    how = "left_semi" if keep else "left_anti"
-    return attach(_packed(docs), ids.select("doc_id"), "doc_id", how).select("row.*")
+    rows = attach_small_number(_packed(docs), ids.selectExpr("doc_id", "1 AS listed"), "listed", 1)
+    return rows.filter(F.col("listed") == int(keep)).select("row.*")
 
 
 def one_row_per_id(docs: DataFrame) -> DataFrame:

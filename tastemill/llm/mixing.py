@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from tastemill.config import require
 from tastemill.functions.draws import draw_key
 from tastemill.llm.batches import annotate
-from tastemill.llm.joins import attach
+from tastemill.llm.joins import attach, attach_small_number
 from tastemill.llm.prefix_sums import with_totals_before
 from tastemill.llm.words import Words
 from tastemill.operators.joins import lookup
@@ -39,11 +39,18 @@ class Mix:
     schedule: DataFrame
 
     def apply(self, docs: DataFrame) -> DataFrame:
-        """The rows of the mixed ``docs``, each as often as it is taken, with unchanged columns."""
-        taken = self.documents.filter("copies > 0").select(_document_key(), "copies").distinct()
-        rows = docs.select(_document_key(), F.struct("*").alias("row"))
-        rows = attach(rows, taken, "key", "inner", width=F.lit(3))
-        return rows.select(F.inline(F.array_repeat("row", F.col("copies").cast("int"))))
+        """The rows of the mixed ``docs``, each as often as it is taken, with unchanged columns.
+
+        The id alone settles that for nearly all rows. Only where it is null, or shared by sources
+        that take it unequally often, does a row have to be looked up with its source.
+        """
+        copies = stage(self.documents.select(_document_key(), "doc_id", "copies").distinct())
+        by_id = stage(copies.groupBy("doc_id").agg(F.min("copies").alias("n")))
+        exceptions = lookup(copies, by_id, "doc_id").filter("copies > nvl(n, 0)")
+        rows = docs.select(_document_key(), "doc_id", F.struct("*").alias("row"))
+        rows = attach_small_number(rows, by_id, "n", by_id.agg(F.max("n")).first()[0] or 0)
+        rows = attach(rows, exceptions.select("key", "copies"), "key", "left", width=F.lit(3))
+        return rows.select(F.inline(F.array_repeat("row", F.coalesce("copies", "n").cast("int"))))
 
 
 class SourceMixer:
