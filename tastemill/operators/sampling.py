@@ -12,6 +12,7 @@ from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -30,6 +31,7 @@ _SPARE_DEVIATIONS = 6
 _EXPECTED_SIGHTINGS, _MIN_SIGHTINGS = 60, 10
 # Counted times are far smaller than vectors, so their blocks hold more rows.
 _TIMES_PER_VECTOR = 3
+_TIME_KEY_BITS = 31
 
 
 def repeat_rows(rows: DataFrame, times: str, index: str) -> DataFrame:
@@ -143,14 +145,18 @@ class ObservedTimes:
 
     Rows are counted per distinct time, so each time covers a stretch of row positions. A new
     row draws a position, goes to the block of times that holds it and finds its stretch there.
+    Times are lined up by their hash, which gives even blocks of any size without a global sort.
     """
 
     def __init__(self, observed: DataFrame):
-        times = stage(observed.groupBy("epoch_s").agg(F.count("*").alias("n")))
         capacity = _TIMES_PER_VECTOR * block_rows(observed.sparkSession)
-        self._blocks = Blocks.by_range(times, ["epoch_s"], capacity)
-        sizes = dict(self._blocks.table.groupBy("block").agg(F.sum("n")).collect())
-        self._sizes = [sizes.get(block, 0) for block in range(self._blocks.count)]
+        n_blocks = observed.agg(F.approx_count_distinct("epoch_s")).first()[0] // capacity + 1
+        key = F.shiftright(draw_key(SEED, "times", "epoch_s"), DRAW_BITS - _TIME_KEY_BITS)
+        placed = {"key": key, "block": F.shiftright(key * n_blocks, _TIME_KEY_BITS).cast("int")}
+        times = observed.groupBy("epoch_s").agg(F.count("*").alias("n")).withColumns(placed)
+        self._blocks = Blocks(times, n_blocks, capacity)
+        sizes = dict(observed.groupBy(placed["block"]).count().collect())
+        self._sizes = [sizes.get(block, 0) for block in range(n_blocks)]
 
     def assign(self, rows: DataFrame, n_rows: int, seed: int = SEED) -> DataFrame:
         """Add a random observed row's ``epoch_s`` to each of about ``n_rows`` distinct rows."""
@@ -162,7 +168,7 @@ class ObservedTimes:
 
         def look_up(times: pa.Table, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             epochs = times["epoch_s"].combine_chunks()
-            order = np.argsort(to_array(epochs.fill_null(np.iinfo(np.int64).min)))
+            order = to_array(pc.sort_indices(times, [(c, "ascending") for c in ("key", "epoch_s")]))
             ends = starts[times["block"][0].as_py()] + to_array(times["n"])[order].cumsum()
             for batch in batches:
                 found = order[np.searchsorted(ends, to_array(batch["position"]), side="right")]
