@@ -30,8 +30,8 @@ STRICT_THRESHOLD = 4.0
 def sample_interactions(spark: SparkSession, data_dir: str, n: int = WORKING_SET_ROWS) -> DataFrame:
     """A working set of exactly 100,000 interactions that keep the counts of the full data."""
     ratings = read_table(spark, data_dir, "ratings")
-    sample = sample_exact(label_ratings(ratings), n)
-    return attach_counts(sample, ratings).select(*sample.columns, *COUNT_COLUMNS)
+    rows = attach_counts(lambda: sample_exact(label_ratings(ratings), n), ratings)
+    return rows.select(*PAIR, "epoch_s", "label", *COUNT_COLUMNS)
 
 
 def downsample_negatives(
@@ -74,7 +74,7 @@ def liked_profile_negatives(spark: SparkSession, data_dir: str) -> DataFrame:
 def balance_classes(spark: SparkSession, data_dir: str) -> DataFrame:
     """All interactions, with genre-dissimilar negatives added or surplus negatives dropped."""
     ratings, movies = read_table(spark, data_dir, "ratings"), read_table(spark, data_dir, "movies")
-    rows = attach_features(balance(label_ratings(ratings), movies), ratings, movies)
+    rows = attach_features(lambda: balance(label_ratings(ratings), movies), ratings, movies)
     return rows.select(*PAIR, "label", "observed", "epoch_s", *COUNT_COLUMNS, "title")
 
 

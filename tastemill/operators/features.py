@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, Window
@@ -31,7 +31,7 @@ def rating_counts(ratings: DataFrame, entity: str) -> DataFrame:
 
 
 def attach_counts(
-    rows: DataFrame,
+    rows: DataFrame | Callable[[], DataFrame],
     ratings: DataFrame,
     entities: Sequence[str] = ENTITIES,
     scaler: QuantileScalerModel | None = None,
@@ -39,9 +39,12 @@ def attach_counts(
     """Add ``user_count`` and ``item_count`` as found in ``ratings``; 0 for unknown ids.
 
     A ``scaler`` adds their scaled values too, worked out once per id instead of once per row.
+    Rows that take jobs of their own can be given as a function, which runs beside the counting.
     """
-    tables = [partial(sized, rating_counts(ratings, entity)) for entity in entities]
-    for entity, counts in zip(entities, concurrently(rows.sparkSession, *tables)):
+    make_rows = rows if callable(rows) else lambda: rows
+    make_tables = [partial(sized, rating_counts(ratings, entity)) for entity in entities]
+    rows, *tables = concurrently(ratings.sparkSession, make_rows, *make_tables)
+    for entity, counts in zip(entities, tables):
         column = f"{entity}_count"
         zero_if_unknown = [column]
         if scaler and column in scaler.columns:
@@ -62,8 +65,10 @@ def attach_titles(
     return lookup(rows, movies.select("item_id", "title").toDF(key, title), key, costly=costly)
 
 
-def attach_features(rows: DataFrame, ratings: DataFrame, movies: DataFrame) -> DataFrame:
-    """Add both rating counts and the title."""
+def attach_features(
+    rows: DataFrame | Callable[[], DataFrame], ratings: DataFrame, movies: DataFrame
+) -> DataFrame:
+    """Add both rating counts, as ``attach_counts`` does, and the title."""
     return attach_titles(attach_counts(rows, ratings), movies)
 
 
