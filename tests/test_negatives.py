@@ -4,7 +4,7 @@ from collections import Counter
 import numpy as np
 import pyarrow as pa
 import pytest
-from hypothesis import given, settings
+from hypothesis import example, given, settings
 from hypothesis import strategies as st
 
 from tastemill.functions.draws import draw_places
@@ -233,6 +233,7 @@ tag_sets = st.sets(st.sampled_from("abcdefghij"), max_size=3).map(sorted)
     st.dictionaries(st.integers(-5, 30), tag_sets, min_size=1),
     st.lists(st.tuples(tag_sets, st.sets(st.integers(-5, 30)).map(list)), min_size=1),
 )
+@example(items={0: []}, users=[([], [0])])
 def test_counting_and_picking_agree_with_listing(items, users):
     strings, ids = pa.list_(pa.string()), pa.list_(pa.int64())
     block = pa.table({"item_id": list(items), "tags": pa.array(items.values(), strings)})
@@ -253,6 +254,10 @@ def test_counting_and_picking_agree_with_listing(items, users):
         }
     )
     assert next(eligibility.add_counts(block, [requests]))["eligible_here"].to_pylist() == sizes
-    picked = next(eligibility.pick_items(1, block, [requests])).to_pydict()
+    batches = list(eligibility.pick_items(1, block, [requests]))
+    picked = {
+        name: [value for batch in batches for value in batch[name].to_pylist()]
+        for name in ("user_id", "item_id")
+    }
     pairs = sorted(zip(picked["user_id"], picked["item_id"]))
     assert pairs == sorted((user, item) for user, own in enumerate(expected) for item in own)
