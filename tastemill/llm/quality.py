@@ -5,7 +5,7 @@ from __future__ import annotations
 import math
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tastemill.config import require
@@ -17,14 +17,17 @@ from tastemill.sources.storage import stage
 
 # Quantiles come from a histogram with this many bins per power of ten, so they are within 0.25%.
 _BINS_PER_DECADE = 1000
+# The spread of a language's upper tail is the mean excess over this quantile. One more document,
+# this many bins above it, counts in, so that even a single document has a spread.
+_TAIL_START, _PRIOR_EXCESS = 0.75, 100
 
 
 @dataclass(frozen=True)
 class QualitySettings:
     """The model's ``order``, and the ``quantile`` of trusted documents that it should accept.
 
-    The model is fitted on a seeded sample of half the trusted documents, and on at most
-    ``max_training_documents``. All other trusted documents set the thresholds.
+    The model is fitted on a seeded sample of up to half of each language's trusted documents, and
+    on at most ``max_training_documents``. All other trusted documents set the thresholds.
     """
 
     order: int = 3
@@ -49,8 +52,9 @@ def classify(
 
     A document is kept if its perplexity under a Kneser-Ney model of the ``trusted`` ids' texts is
     at most the threshold: the quantile among the trusted documents of its language that the model
-    has not seen. Where a language has too few for that quantile, or is null, those of all languages
-    are pooled. Without any, the threshold is null and nothing is rejected by it.
+    has not seen, with a margin that widens as they get fewer. Null is a language like any other.
+    Only a language without trusted documents gets the threshold of all languages pooled. Without
+    any, the threshold is null and nothing is rejected by it.
 
     Null and empty texts are one token and are rejected. Long texts are scored whole. Rows that
     share a ``doc_id``, null or not, are parts of one document with the first of their languages, so
@@ -58,11 +62,9 @@ def classify(
     rows give no rows.
     """
     facts = F.min("lang").alias("lang"), F.count("*").alias("n_texts")
-    languages = stage(docs.groupBy("doc_id").agg(*facts))
-    known = stage(languages.join(trusted.select("doc_id"), "doc_id", "left_semi").select("doc_id"))
-    n_training = min(settings.max_training_documents, math.ceil(known.count() / 2))
-    draw = draw_key(settings.seed, "quality", "doc_id")
-    training = stage(known.orderBy(draw, "doc_id").limit(n_training))
+    languages = stage(docs.groupBy("doc_id").agg(*facts)).withColumn("language", F.xxhash64("lang"))
+    known = stage(languages.join(trusted.select("doc_id"), "doc_id", "left_semi"))
+    training = stage(_training_ids(known, settings))
     texts = filter_documents(docs.select("doc_id", "text"), training).select("text").distinct()
 
     scores = KneserNeyModel.fit(texts, settings.order).score(docs)
@@ -73,7 +75,7 @@ def classify(
     threshold = F.coalesce("threshold", F.lit(pooled).cast("double"))
     has_words = F.col("n_tokens") > F.col("n_texts")
     keep = has_words & F.coalesce(F.col("perplexity") <= threshold, F.lit(True))
-    return lookup(scored, by_language, "lang").select(
+    return lookup(scored, by_language, "language").select(
         "doc_id", "lang", "n_tokens", "perplexity", threshold.alias("threshold"), keep.alias("keep")
     )
 
@@ -85,21 +87,44 @@ def drop_low_quality(
     return filter_documents(docs, classify(docs, trusted, settings).filter("keep"))
 
 
+def _training_ids(known: DataFrame, settings: QualitySettings) -> DataFrame:
+    """A sample that leaves every language at least half of its documents for its threshold."""
+    order = draw_key(settings.seed, "quality", "doc_id"), "doc_id"
+    drawn = known.orderBy(*order).limit(settings.max_training_documents)
+    rank = F.row_number().over(Window.partitionBy("language").orderBy(*order))
+    ranked = drawn.withColumn("rank", rank).join(known.groupBy("language").count(), "language")
+    return ranked.filter(2 * F.col("rank") <= F.col("count")).select("doc_id")
+
+
 def _thresholds(scored: DataFrame, quantile: float) -> tuple[DataFrame, float | None]:
-    """The table ``lang, threshold`` of the languages with enough documents, and the pooled one."""
+    """The table ``language, threshold`` of all languages that occur, and the pooled threshold."""
     level = F.ceil(F.log10("perplexity") * _BINS_PER_DECADE).alias("level")
-    histogram = stage(scored.groupBy("lang", level).agg(F.count("*").alias("n")))
-
-    def quantiles(counts: DataFrame) -> DataFrame:
-        language = Window.partitionBy("lang")
-        sums = {
-            "so_far": F.sum("n").over(language.orderBy("level")), "all": F.sum("n").over(language)
-        }
-        beyond = counts.withColumns(sums).filter(F.col("so_far") >= quantile * F.col("all"))
-        threshold = F.pow(10.0, F.min("level") / _BINS_PER_DECADE)
-        return beyond.groupBy("lang", "all").agg(threshold.alias("threshold"))
-
-    together = histogram.withColumn("lang", F.lit("")).groupBy("lang", "level")
-    pooled = quantiles(stage(together.agg(F.sum("n").alias("n")))).first()
-    enough = F.col("all") >= round(1 / (1 - quantile))
-    return stage(quantiles(histogram).filter(enough).drop("all")), pooled and pooled["threshold"]
+    histogram = stage(scored.groupBy("language", level).agg(F.count("*").alias("n")))
+    together = histogram.withColumn("language", F.lit(0)).groupBy("language", "level")
+    pooled = _upper_bounds(stage(together.agg(F.sum("n").alias("n"))), quantile).first()
+    return stage(_upper_bounds(histogram, quantile)), pooled and pooled["threshold"]
+
+
+def _upper_bounds(histogram: DataFrame, quantile: float) -> DataFrame:
+    """Per ``language``: the ``threshold`` that a share ``quantile`` of new documents should meet.
+
+    A new document exceeds the k-th lowest of n with a chance of (n + 1 - k) / (n + 1), which for
+    few documents is far more than 1 - quantile. The margin closes that gap along an exponential
+    tail of log perplexities, and vanishes as n grows.
+    """
+    language, n, level = Window.partitionBy("language"), F.col("n"), F.col("level")
+    counts = histogram.withColumns(
+        {"so_far": F.sum(n).over(language.orderBy(level)), "all": F.sum(n).over(language)}
+    )
+    total = F.col("all")
+
+    def level_at(share: float) -> Column:
+        return F.min(F.when(F.col("so_far") >= share * total, level))
+
+    counts = counts.withColumn("excess", level - level_at(_TAIL_START).over(language))
+    in_tail = F.when(F.col("excess") > 0, n).otherwise(0)
+    spread = (F.sum(in_tail * F.col("excess")) + _PRIOR_EXCESS) / (F.sum(in_tail) + 1)
+    chance = (total + 1 - F.ceil(quantile * total)) / (total + 1)
+    margin = spread * F.greatest(F.log(chance / (1 - quantile)), F.lit(0.0))
+    threshold = F.pow(10.0, (level_at(quantile) + margin) / _BINS_PER_DECADE)
+    return counts.groupBy("language", "all").agg(threshold.alias("threshold")).drop("all")

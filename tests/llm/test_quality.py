@@ -86,6 +86,25 @@ def test_each_language_has_its_own_threshold(spark):
     assert found.keep.mean()[["plain", "rich"]].between(0.89, 0.94).all()
 
 
+def test_a_language_with_a_hundredth_of_the_labels_keeps_its_clean_documents(spark):
+    common = [(i, prose(i, 60, 30), "common", None, 0) for i in range(1980)]
+    rare = [(i, prose(i, 60, 150).replace("w", "v"), "rare", None, 0) for i in range(1980, 2200)]
+    # Made-up junk: words that neither language has.
+    junk = [(i, prose(i, 60).replace("w", "x"), "rare", None, 0) for i in range(2200, 2220)]
+    docs = table(spark, "documents", common + rare + junk)
+    found = classify(docs, docs.filter("doc_id < 2000")).toPandas().sort_values("doc_id")
+    kept = found.keep.to_numpy()
+    assert kept[:1980].mean() > 0.99 and kept[2000:2200].mean() > 0.98 and not kept[2200:].any()
+
+
+def test_only_languages_without_trusted_documents_share_a_threshold(spark):
+    languages = ["many"] * 40 + ["one", "two", "two", None, "none", "neither"]
+    rows = [(i, prose(i, 60, 30 + i), lang, None, 0) for i, lang in enumerate(languages)]
+    docs = table(spark, "documents", rows)
+    found = dict(classify(docs, docs.filter("doc_id < 44")).select("lang", "threshold").collect())
+    assert found["none"] == found["neither"] > 1 and len(set(found.values())) == 5
+
+
 def test_odd_rows_and_no_trusted_text(spark):
     docs = with_clashing_columns(
         documents(spark, [*ODD_TEXTS, "no id"], [*range(7), 6, 8, 9, None])
