@@ -2,7 +2,8 @@
 
 1. Every page is reduced to its shape and a digest of each leaf's text.
 2. Each distinct shape of a host, its layout, is aligned by simple tree matching with the host's
-   most common similar shape. Leaves that align with the same leaf are one slot.
+   most common similar shape. Layouts unlike the common ones are aligned among themselves in
+   further passes, until none is left. Leaves that align with the same leaf are one slot.
 3. Slots are measured over all their pages. A constant slot is template. The varying slots of the
    article are content; where the markup names no article, it is the subtree with most varying text.
 4. The layouts' wrappers are joined back to the pages.
@@ -15,6 +16,7 @@ from __future__ import annotations
 import json
 import zlib
 from collections.abc import Iterator
+from functools import reduce
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -27,8 +29,9 @@ from tastemill.operators.joins import lookup
 from tastemill.operators.ordering import top_k
 from tastemill.sources.storage import stage
 
-# A layout that is unlike the host's most common ones has slots of its own.
-_EXEMPLARS, _MIN_SIMILARITY = 8, 0.5
+# How many exemplars a host gets in one pass. The number doubles, so varied hosts take few passes.
+_FIRST_EXEMPLARS, _EXEMPLARS_PER_PASS = 8, 128
+_MIN_SIMILARITY = 0.5
 # A slot is constant if it has one text, or rotates a few over at least ten times as many pages.
 _PAGES_PER_CONSTANT = 10
 # How many different pages must agree on a constant, outside and inside of a marked article.
@@ -40,6 +43,10 @@ _RUNNING_TEXT = _HEADINGS | {TEXT, "p", "ul", "ol", "dl", "pre", "blockquote"}
 _HOST = r"^(?:[A-Za-z][\w+.-]*:)?//(?:[^/?#]*@)?([^/:?#]+)"
 _DIGESTS = "shape string, leaves array<struct<digest: bigint, chars: bigint, links: bigint>>"
 _BLOCKS = "shape string, blocks array<struct<leaf: int, text: string>>"
+_ALIGNED = (
+    "site bigint, layout bigint, shape string, n bigint, "
+    "slots array<struct<layout: bigint, leaf: bigint>>"
+)
 
 
 def extract_main_text(pages: DataFrame) -> DataFrame:
@@ -65,7 +72,7 @@ def _induce(pages: DataFrame) -> DataFrame:
     digests = annotate(pages, _DIGESTS, lambda: _digests).withColumn("layout", _layout())
     digests = stage(digests.distinct())
     layouts = stage(digests.groupBy("site", "layout", "shape").agg(F.count("*").alias("n")))
-    slots = stage(_find_slots(layouts))
+    slots = _find_slots(layouts)
     leaves = slots.select("layout", F.posexplode("slots").alias("leaf", "slot"))
     leaves = lookup(leaves, stage(_measure_slots(digests, slots)), "slot")
     facts = F.sort_array(F.collect_list(F.struct("leaf", "n_pages", "n_texts", "chars", "links")))
@@ -75,12 +82,21 @@ def _induce(pages: DataFrame) -> DataFrame:
 
 def _find_slots(layouts: DataFrame) -> DataFrame:
     """``layout, n, slots``, with a number for the slot of each leaf."""
-    common = top_k(layouts, ["site"], [F.desc("n"), "layout"], _EXEMPLARS)
+    waiting, n_exemplars, placed = layouts, _FIRST_EXEMPLARS, []
+    while not placed or not waiting.isEmpty():
+        aligned = stage(_align_with_commonest(waiting, n_exemplars))
+        placed.append(aligned.filter(F.isnotnull("slots")).select("layout", "n", "slots"))
+        waiting = aligned.filter(F.isnull("slots")).drop("slots")
+        n_exemplars = min(2 * n_exemplars, _EXEMPLARS_PER_PASS)
+    return reduce(DataFrame.union, placed)
+
+
+def _align_with_commonest(layouts: DataFrame, n_exemplars: int) -> DataFrame:
+    """Add ``slots``: null for a layout that is neither among its host's exemplars nor like one."""
+    common = top_k(layouts, ["site"], [F.desc("n"), "layout"], n_exemplars)
     in_order = F.sort_array(F.collect_list(F.struct("rank", "layout", "shape")))
     exemplars = stage(common.groupBy("site").agg(in_order.alias("exemplars")))
-    aligned = lookup(layouts, exemplars, "site").mapInArrow(
-        _align, "layout bigint, n bigint, slots array<struct<layout: bigint, leaf: bigint>>"
-    )
+    aligned = lookup(layouts, exemplars, "site").mapInArrow(_align, _ALIGNED)
     return aligned.withColumn("slots", F.transform("slots", lambda slot: F.xxhash64(slot)))
 
 
@@ -119,24 +135,30 @@ def _blocks(pages: pa.Array) -> list[list]:
 def _align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     kind = pa.list_(pa.struct({"layout": pa.int64(), "leaf": pa.int64()}))
     for batch in batches:
-        slots = pa.array([_slots(layout) for layout in batch.to_pylist()], kind)
-        yield batch.select(["layout", "n"]).append_column("slots", slots)
+        known = {}
+        slots = pa.array([_slots(row, row["exemplars"], known) for row in batch.to_pylist()], kind)
+        yield batch.select(["site", "layout", "shape", "n"]).append_column("slots", slots)
 
 
-def _slots(layout: dict) -> list[tuple[int, int]]:
-    """For each leaf, its partner in the first similar exemplar, or else the leaf itself."""
+def _slots(layout: dict, exemplars: list[dict], known: dict) -> list[tuple[int, int]] | None:
+    """For each leaf, its partner's slot in the first similar exemplar, or else the leaf itself.
+
+    None if the layout has to wait for other exemplars. ``known`` keeps the exemplars' own slots.
+    """
     tree = Node.of(json.loads(layout["shape"]))
     slots = [(layout["layout"], leaf) for leaf in tree.leaves]
-    for exemplar in layout["exemplars"]:
+    for exemplar in exemplars:
         if exemplar["layout"] == layout["layout"]:
-            break
+            return slots
         other = Node.of(json.loads(exemplar["shape"]))
         n_matched, pairs = match_trees(tree, other)
-        if n_matched >= _MIN_SIMILARITY * min(tree.size, other.size):
+        if pairs and n_matched >= _MIN_SIMILARITY * min(tree.size, other.size):
+            if exemplar["layout"] not in known:
+                known[exemplar["layout"]] = _slots(exemplar, exemplars, known)
             for leaf, partner in pairs:
-                slots[leaf] = (exemplar["layout"], partner)
-            break
-    return slots
+                slots[leaf] = known[exemplar["layout"]][partner]
+            return slots
+    return None
 
 
 def _wrap(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -66,6 +66,34 @@ def test_a_template_without_any_hints_is_learnt_from_its_host(spark, fits):
     assert texts_of(spark, [*pages, elsewhere]) == [*expected, "Thanks for reading."]
 
 
+def templated(template, variant, n):
+    """A page with a long constant block, whose layout depends on the template and the variant."""
+    return "//a.example", (
+        f"<div class={template}><div class=about>{prose(template, 200)}</div>"
+        f"<div class=story>{markup(article(5 * n))}</div>"
+        f"<div class={'v' * (variant + 1)}><a href=/>More</a></div></div>"
+    )
+
+
+@pytest.mark.parametrize("fits", [True, False])
+def test_templates_outside_the_commonest_layouts_are_learnt(spark, fits):
+    if not fits:
+        forbid_broadcasts(spark)
+    kinds = [
+        (template, variant)
+        for template, n_variants, n_pages in [("news", 9, 3), ("blog", 20, 2), ("forum", 10, 1)]
+        for variant in [*range(n_variants)] * n_pages
+    ]
+    pages = [templated(*kind, n) for n, kind in enumerate(kinds)]
+    assert texts_of(spark, pages) == ["\n".join(article(5 * n)) for n in range(len(pages))]
+
+
+def test_a_common_layout_without_partners_does_not_end_the_search(spark):
+    errors = [f"Error {n}" for n in range(5)]
+    pages = [templated("blog", n, n) for n in range(4)] + [("//a.example", e) for e in errors]
+    assert texts_of(spark, pages) == ["\n".join(article(5 * n)) for n in range(4)] + errors
+
+
 def test_only_constants_of_the_whole_host_leave_a_marked_article(spark):
     texts = [
         [*article(n), "A line that some articles share." if n % 3 else f"End {n}."]
