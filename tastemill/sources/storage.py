@@ -117,6 +117,21 @@ def write_temporary_table(frame: DataFrame, folder: str, name: str) -> OwnFolder
     return OwnFolder(*_locate(frame.sparkSession, table_path(folder, name)))
 
 
+def write_raw_files(frame: DataFrame, path: str, suffix: str, terminator: str) -> None:
+    """Write the only column's bytes, each value followed by ``terminator``, to a new folder.
+
+    Each partition with rows gives one file whose name ends with ``suffix``.
+    """
+    spark, values = frame.sparkSession, frame.select(frame[0].cast("string"))
+    values.write.mode("errorifexists").option(_MARK_SUCCESS, False).text(path, "none", terminator)
+    files, folder = _locate(spark, path)
+    for written in (entry.getPath() for entry in files.listStatus(folder)):
+        stem, _, extension = written.toString().rpartition(".")
+        if extension == "txt" and not files.rename(written, _locate(spark, stem + suffix)[1]):
+            raise OSError(f"could not give a file the name {stem}{suffix}")
+    files.createNewFile(_locate(spark, f"{path}/{_MARKER}")[1])
+
+
 def finished_tables(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names of the tables in ``folder`` that ``write_table`` wrote to the end."""
     markers = matching_paths(spark, f"{table_path(folder, '*')}/{_MARKER}")
