@@ -8,7 +8,7 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
@@ -21,10 +21,12 @@ SLICE_BYTES = 2 << 20
 Kernel = Callable[[pa.Array], Sequence]
 
 
-def text_slices(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Cut batches into slices with about ``SLICE_BYTES`` of ``text``. Texts stay whole."""
+def text_slices(
+    batches: Iterable[pa.RecordBatch], column: str = "text"
+) -> Iterator[pa.RecordBatch]:
+    """Cut batches into slices with about ``SLICE_BYTES`` in the column. Its values stay whole."""
     for batch in filter(len, batches):
-        sizes = to_array(pc.binary_length(batch["text"]).fill_null(0))
+        sizes = to_array(pc.binary_length(batch[column]).fill_null(0))
         cuts = np.flatnonzero(np.diff(offsets(sizes)[:-1] // SLICE_BYTES)) + 1
         for start, end in pairwise([0, *cuts, len(batch)]):
             yield batch.slice(start, end - start)
