@@ -8,8 +8,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tastemill.llm import quality, token_files
+from tastemill.llm import quality, token_files, warc
+from tastemill.llm.collocations import find_collocations
 from tastemill.llm.decontamination import find_contamination
+from tastemill.llm.infilling import Infilling
 from tastemill.llm.jaccard_join import JaccardJoin
 from tastemill.llm.lm_scoring import LanguageModel
 from tastemill.llm.mixing import Mix, SourceMixer
@@ -17,7 +19,7 @@ from tastemill.llm.tables import read_table, tokenizer_file
 from tastemill.llm.token_counts import UnigramVocabulary, count_tokens
 from tastemill.llm.wrappers import extract_main_text
 from tastemill.operators.ordering import number_rows
-from tastemill.sources.storage import new_folder
+from tastemill.sources.storage import new_folder, stage
 
 PIECE_MODEL = "piece_bpe_32k.model"
 WORD_TOKENIZER, END_ID = "word_bpe_49k.json", 2
@@ -93,6 +95,46 @@ def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def archived_pages(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write all pages as deduplicated web archives, and list what those hold for each page."""
+    path = out_dir or new_folder(spark, "archives")
+    responses = warc.as_responses(read_table(spark, data_dir, "pages"))
+    warc.write_archives(warc.deduplicate(responses), path)
+    headers = stage(warc.read_archives(spark, path, payloads=False))
+    return warc.resolve_revisits(headers).selectExpr(
+        "page_id", "payload_bytes", "payload_digest", "record_type", "original.page_id AS refers_to"
+    )
+
+
+def top_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each language's 2,000 strongest phrases: their count ``a``, and ``l, r`` of their parts."""
+    return find_collocations(read_table(spark, data_dir, "documents")).selectExpr(
+        "lang",
+        "bigint(rank) AS rank",
+        "phrase",
+        "count AS a",
+        "left_count AS l",
+        "right_count AS r",
+        "n",
+        "score",
+    )
+
+
+def infilling_examples(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How every document is cut for infilling, with digests of the result and of its inverse."""
+    infilling = Infilling()
+    examples = infilling.transform(read_table(spark, data_dir, "documents"))
+    return examples.select(
+        "doc_id",
+        F.col("n_units").alias("n"),
+        "form",
+        "prefix_chars",
+        "middle_chars",
+        F.sha2("output", 256).alias("output_sha256"),
+        F.sha2(infilling.restore(F.col("output"), F.col("form")), 256).alias("restored_sha256"),
+    )
+
+
 def standard_mix(docs: DataFrame) -> Mix:
     """The mix of any documents under ``MIX_WEIGHTS``, ``MIX_BUDGET`` and ``MIX_EPOCHS``."""
     mixer = SourceMixer(docs)

@@ -63,3 +63,80 @@ SELECT doc_id, len({_BARE_WORDS}) AS n_words, coalesce(n_hit, 0) AS n_hit,
        hits.n_hit IS NOT NULL AS contaminated
 FROM documents LEFT JOIN hits USING (doc_id)
 """
+
+ARCHIVED_PAGES = """
+WITH payloads AS (SELECT page_id, coalesce(html, '') AS html FROM pages),
+linked AS (
+    SELECT *, if(strlen(html) >= 1000, max(page_id) OVER (PARTITION BY html), page_id) AS original
+    FROM payloads
+)
+SELECT page_id, strlen(html) AS payload_bytes, sha1(html) AS payload_digest,
+       if(original = page_id, 'response', 'revisit') AS record_type,
+       nullif(original, page_id) AS refers_to
+FROM linked
+"""
+
+_PIECES = rf"""(
+    SELECT coalesce(lang, 'und') AS lang,
+           unnest(regexp_split_to_array({_LOWERED}, '[.,;:!?\x0A-\x0D]')) AS piece
+    FROM documents
+)"""
+_PIECE_WORDS = r"regexp_extract_all(piece, '[^\x20\x09]+')"
+
+TOP_COLLOCATIONS = f"""
+WITH runs AS MATERIALIZED ({_runs(_PIECES, "lang", _PIECE_WORDS, 5)}),
+totals AS (SELECT lang, count(*) AS n FROM runs GROUP BY lang),
+counts AS MATERIALIZED (
+    SELECT lang, run[:size] AS words, count(*) AS f
+    FROM (SELECT lang, run, unnest(range(1, len(run) + 1)) AS size FROM runs)
+    GROUP BY ALL HAVING f >= 100
+),
+nested AS (
+    SELECT lang, words[first:last] AS words, f
+    FROM counts, range(1, 5) a(first), range(2, 6) b(last)
+    WHERE last <= len(words) AND last - first + 1 BETWEEN 2 AND len(words) - 1
+),
+cuts AS (
+    SELECT *, unnest(range(1, len(words))) AS cut
+    FROM counts ANTI JOIN nested USING (lang, words, f)
+),
+scored AS (
+    SELECT c.lang, array_to_string(c.words, ' ') AS phrase, c.f AS a, x.f AS l, y.f AS r, n,
+           (1000 * c.f::HUGEINT * n // (x.f::HUGEINT * y.f))::BIGINT AS score
+    FROM cuts c JOIN totals USING (lang)
+    JOIN counts x ON x.lang = c.lang AND x.words = c.words[:cut]
+    JOIN counts y ON y.lang = c.lang AND y.words = c.words[cut + 1:]
+    QUALIFY row_number() OVER (PARTITION BY c.lang, c.words ORDER BY score, cut) = 1
+)
+SELECT lang, row_number() OVER (PARTITION BY lang ORDER BY score DESC, a DESC, phrase) AS rank,
+       phrase, a, l, r, n, score
+FROM scored QUALIFY rank <= 2000
+"""
+
+INFILLING_EXAMPLES = r"""
+WITH drawn AS (
+    SELECT doc_id, coalesce(text, '') AS whole,
+           regexp_extract_all(whole, '[\x20\x09-\x0D]*[^\x20\x09-\x0D]+|[\x20\x09-\x0D]+') AS units,
+           [('0x' || sha256('42:' || doc_id)[i:i + 7])::BIGINT FOR i IN [1, 9, 17, 25]] AS h
+    FROM documents
+),
+cut AS (
+    SELECT doc_id, whole, len(units) AS n,
+           least(h[1] % (n + 1), h[2] % (n + 1)) AS a,
+           greatest(h[1] % (n + 1), h[2] % (n + 1)) AS b,
+           coalesce(array_to_string(units[:a], ''), '') AS prefix,
+           coalesce(array_to_string(units[a + 1:b], ''), '') AS middle,
+           coalesce(array_to_string(units[b + 1:], ''), '') AS suffix,
+           CASE WHEN whole = '' OR regexp_matches(whole, '<[PSM]>') OR h[3] % 100 >= 50 THEN 'plain'
+                WHEN h[4] % 100 < 80 THEN 'spm' ELSE 'psm' END AS form
+    FROM drawn
+)
+SELECT doc_id, n, form,
+       if(form = 'plain', NULL, length(prefix)) AS prefix_chars,
+       if(form = 'plain', NULL, length(middle)) AS middle_chars,
+       sha256(CASE form WHEN 'psm' THEN '<P>' || prefix || '<S>' || suffix || '<M>' || middle
+                        WHEN 'spm' THEN '<S>' || suffix || '<P>' || prefix || '<M>' || middle
+                        ELSE whole END) AS output_sha256,
+       sha256(whole) AS restored_sha256
+FROM cut
+"""
