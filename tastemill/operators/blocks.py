@@ -15,7 +15,7 @@ from functools import cached_property
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 
 from tastemill.functions.arrow import to_array
@@ -27,6 +27,10 @@ from tastemill.sources.tables import small_frame
 
 BLOCK_ROWS_SETTING = "spark.tastemill.blockRows"
 
+_MAX_TASKS_PER_PARTITION = 8
+# Fewer rows are not worth a copy of their block, even if a core is idle.
+_MIN_ROWS_PER_COPY = 128
+
 Kernel = Callable[[pa.Table, Iterable[pa.RecordBatch]], Iterator[pa.RecordBatch]]
 
 
@@ -105,22 +109,46 @@ class Blocks:
     def _apply_shuffled(
         self, rows: DataFrame, demand: DataFrame, key: str, kernel: Kernel, schema: str
     ) -> DataFrame:
-        """Copy a block for every ``capacity`` rows it serves, so a popular one is no bottleneck."""
-        demand = demand.selectExpr("block", f"int(count div {self.capacity}) + 1 AS _copies")
+        """Copy a block for every ``capacity`` rows it serves, so a popular one is no bottleneck.
+
+        A few blocks are copied more often, until every core has one.
+        """
+        per_block = math.ceil(parallelism(rows.sparkSession) / self.count)
+        for_cores = f"least({2 * per_block - 1}, count div {_MIN_ROWS_PER_COPY})"
+        n_copies = f"int(greatest(count div {self.capacity}, {for_cores})) + 1 AS _copies"
+        demand = demand.selectExpr("block", n_copies)
+
+        def tile(copy: Column) -> Column:
+            return (copy.cast("bigint") * self.count + F.col("block")).alias("_tile")
+
         own_copy = hash_bucket(F.col("_copies"), key)
-        spread = lookup(rows, demand, "block").select(*rows.columns, own_copy.alias("_copy"))
-        copies = lookup(self.table, demand, "block", "inner").select(
-            *self.table.columns, F.expr("explode(sequence(0, _copies - 1)) AS _copy")
+        spread = lookup(rows, demand, "block").select(*rows.columns, tile(own_copy))
+        copies = (
+            lookup(self.table, demand, "block", "inner")
+            .withColumn("_copy", F.expr("explode(sequence(0, _copies - 1))"))
+            .select(*self.table.columns, tile(F.col("_copy")))
         )
 
         def run(block: pa.Table, addressed: pa.Table) -> pa.Table:
-            batches = addressed.drop_columns("_copy").to_batches(max_chunksize=10_000)
+            batches = addressed.drop_columns(["_tile", "_task"]).to_batches(max_chunksize=10_000)
             found = list(kernel(block, batches)) if block.num_rows else []
             return pa.Table.from_batches(found) if found else pa.table({})
 
-        tile, n_tasks = ["block", "_copy"], parallelism(rows.sparkSession)
-        copies, spread = (side.repartition(n_tasks, *tile) for side in (copies, spread))
-        return copies.groupBy(tile).cogroup(spread.groupBy(tile)).applyInArrow(run, schema)
+        keys, n_tasks = ["_task", "_tile"], max(2, parallelism(rows.sparkSession))
+        copies, spread = (
+            side.withColumn("_task", F.expr(f"int(_tile % {n_tasks})"))
+            .repartitionById(n_tasks, "_task")
+            .groupBy(keys)
+            for side in (copies, spread)
+        )
+        return copies.cogroup(spread).applyInArrow(run, schema)
+
+
+def dealt_out(rows: DataFrame, number: str, count: int) -> GroupedData:
+    """Group by a number below ``count``, dealing groups out evenly, which hashing would not."""
+    # At least two, because Spark shuffles a single partition once more before a cogroup.
+    n_tasks = max(2, min(count, _MAX_TASKS_PER_PARTITION * parallelism(rows.sparkSession)))
+    return rows.repartitionById(n_tasks, number).groupBy(number)
 
 
 def hash_bucket(count: Column | int, *key: Column | str) -> Column:
