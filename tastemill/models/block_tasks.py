@@ -12,17 +12,20 @@ from tastemill.functions.arrow import from_bytes, to_array, to_bytes, to_matrix
 from tastemill.functions.draws import DRAW_BITS, draw_array
 from tastemill.functions.scores import SCORE_CLIP
 from tastemill.models import network as nn
+from tastemill.models.schedule import Leg
 
 ROLES = ("fit", "validation")
 
 # The parts of the training state. The dense weights and their moments are cut into rows of the
 # embedding size, so that they are stored and merged like the vectors. Tally rows carry the row
 # count, summed loss and right answers of each role, in their ``gain`` and then their ``energy``.
+# A last one counts the passes that ended with weights that are not finite.
 USER, ITEM, DENSE, TALLY = range(4)
+N_TALLIES = 3 * len(ROLES) + 1
 
 BLOCK_SCHEMA = "block int, keys array<struct<part: int, id: bigint, is_fit: boolean>>, rows binary"
 STATE_SCHEMA = "part int, id bigint, vec binary, energy double, blocks array<int>"
-MOVE_SCHEMA = "source int, part int, id bigint, way binary, gain double"
+MOVE_SCHEMA = "source int, part int, id bigint, way binary, gain double, blocks array<int>"
 
 
 @dataclass(frozen=True)
@@ -31,6 +34,7 @@ class BlockTasks:
 
     Its ``way`` leads from the row's vector to that destination, and ``gain`` is the weight of the
     block's opinion: the energy that the vector gained or, for dense weights, the rows trained on.
+    A move with ``blocks`` is instead the old row itself, which one of its blocks hands on.
     """
 
     network: nn.Network
@@ -59,23 +63,32 @@ class BlockTasks:
         shares = draw_array(self.seed, "initial vector", *key) / 2**DRAW_BITS
         return to_bytes((2 * shares - 1) * nn.INITIAL_SPREAD)
 
-    def train(
-        self, dense: np.ndarray, epoch: int, n_blocks: int, block: pa.Table, state: pa.Table
-    ) -> pa.Table:
-        """The moves of one pass over the fit rows, and the tallies of the epoch before it."""
-        rows, keys, before, old_energy = self._unpack(block, state)
-        source = block["block"][0].as_py()
-        moves = [self._tallies(source, rows, before, dense[0])] if epoch > 1 else []
-        rng = np.random.default_rng([self.seed, epoch, source])
-        rows = rows[rng.permutation(np.flatnonzero(rows["is_fit"]))]
+    def train(self, leg: Leg, n_blocks: int, block: pa.Table, state: pa.Table) -> pa.Table:
+        """The moves of one leg. That which begins an epoch also tallies the epoch before it."""
+        source = state["block"][0].as_py()
+        moves = [self._handed_on(source, state)]
+        if not len(block):
+            return moves[0]
+        rows, keys, before, old_energy, dense = self._unpack(block, state)
+        if leg.epoch > 1 and not leg.start:
+            moves.append(self._tallies(source, rows, before, dense[0]))
+        order = np.flatnonzero(rows["is_fit"])
+        np.random.default_rng([self.seed, leg.epoch, source]).shuffle(order)
+        n_steps = math.ceil(len(order) / self.batch_size)
+        first, end = round(leg.start * n_steps), round(leg.end * n_steps)
+        rows = rows[order[first * self.batch_size : end * self.batch_size]]
         vectors, energy, trained = before.copy(), old_energy.copy(), dense.copy()
         # Merging can leave Adam's second moment a rounding error below zero.
         trained[2] = np.maximum(trained[2], 0)
-        steps = (epoch - 1) * math.ceil(len(rows) / self.batch_size)
+        step = (leg.epoch - 1) * n_steps + first
         rate = min(nn.ADAM_RATE * math.sqrt(n_blocks), nn.MAX_ADAM_RATE)
-        nn.train_pass(
-            self.network, rows, vectors, energy, trained, self.batch_size, steps, rate, rng
-        )
+        rng = np.random.default_rng([self.seed, leg.epoch, source, first + 1])
+        with np.errstate(over="ignore", invalid="ignore"):
+            nn.train_pass(
+                self.network, rows, vectors, energy, trained, self.batch_size, step, rate, rng
+            )
+        if not all(np.isfinite(values).all() for values in (vectors, energy, trained)):
+            return pa.concat_tables([*moves, self._tally_moves(source, np.eye(N_TALLIES)[-1])])
 
         moved = energy > old_energy
         gain = (energy - old_energy)[moved]
@@ -85,35 +98,37 @@ class BlockTasks:
         moves.append(_moves(source, DENSE, np.arange(len(pieces)), pieces, len(rows)))
         return pa.concat_tables(moves)
 
-    def measure(self, dense: np.ndarray, block: pa.Table, state: pa.Table) -> pa.Table:
+    def measure(self, block: pa.Table, state: pa.Table) -> pa.Table:
         """Only the tallies of ``train``."""
-        rows, _, vectors, _ = self._unpack(block, state)
+        if not len(block):
+            return self._tally_moves(0, np.zeros(0))
+        rows, _, vectors, _, dense = self._unpack(block, state)
         return self._tallies(block["block"][0].as_py(), rows, vectors, dense[0])
 
     def add_up(self, moves: pa.Table) -> pa.Table:
-        """One move per key: the total gain and the ways' mean weighted by it."""
-        moves = moves.sort_by([(name, "ascending") for name in ("part", "id", "source")])
-        keys, gain = _keys(moves), to_array(moves["gain"])
-        firsts = np.flatnonzero(np.diff(keys, prepend=-1).any(axis=0))
-        pull = np.add.reduceat(from_bytes(moves["way"], self._width) * gain[:, None], firsts)
-        total = np.add.reduceat(gain, firsts)
-        way = pull / np.where(total > 0, total, 1)[:, None]
-        return _moves(to_array(moves["source"])[firsts], *keys[:, firsts], way, total)
-
-    def merge(self, state: pa.Table, moves: pa.Table) -> pa.Table:
-        """These rows of the state after all moves for them."""
-        moves = self.add_up(moves)
-        rows, gain = _places(_keys(moves), _keys(state)), to_array(moves["gain"])
-        parts = to_array(state["part"])
-        vectors = from_bytes(state["vec"], self._width).copy()
-        energy = np.where(parts == TALLY, 0, to_array(state["energy"]))
-        is_vector, share = parts[rows] <= ITEM, np.ones(len(rows))
+        """The old rows, and one move per key."""
+        total = self._total(moves)
+        old = moves.select(total.column_names).filter(moves["blocks"].is_valid())
+        return pa.concat_tables([old.cast(total.schema), total])
+
+    def merge(self, moves: pa.Table) -> pa.Table:
+        """The old rows after all moves for them, as rows of the state."""
+        old, moves = moves.filter(moves["blocks"].is_valid()), self._total(moves)
+        rows, gain = _places(_keys(moves), _keys(old)), to_array(moves["gain"])
+        vectors, energy = from_bytes(old["way"], self._width).copy(), to_array(old["gain"]).copy()
+        is_vector, share = to_array(moves["part"]) <= ITEM, np.ones(len(rows))
         share[is_vector] = settled_share(energy[rows[is_vector]], gain[is_vector])
         vectors[rows] += from_bytes(moves["way"], self._width) * share[:, None]
         energy[rows] += gain
-        columns = [state["part"], state["id"], to_bytes(vectors), energy, state["blocks"]]
+        columns = [old["part"], old["id"], to_bytes(vectors), energy, old["blocks"]]
         return pa.table(columns, ["part", "id", "vec", "energy", "blocks"])
 
+    def join_dense(self, state: pa.Table) -> np.ndarray:
+        """The inverse of ``cut_dense``, from rows of the state that include all dense ones."""
+        pieces = state.select(["id", "vec"]).filter(to_array(state["part"]) == DENSE).sort_by("id")
+        flat = from_bytes(pieces["vec"], self._width).ravel()
+        return flat[: 3 * self.network.n_weights].reshape(3, -1)
+
     def cut_dense(self, dense: np.ndarray) -> np.ndarray:
         """The dense weights and their moments as rows of the embedding size, padded with zeros."""
         return np.pad(dense.ravel(), (0, -dense.size % self._width)).reshape(-1, self._width)
@@ -128,14 +143,34 @@ class BlockTasks:
         return np.dtype([*numbers, ("label", "?"), ("is_fit", "?")], align=True)
 
     def _unpack(self, block: pa.Table, state: pa.Table) -> tuple[np.ndarray, ...]:
-        """The rows, and by slot the keys, vectors and energies. Ids without state get zeros."""
-        rows = np.frombuffer(block["rows"][0].as_py(), self._row_type)
+        """The rows; by slot the keys, vectors and energies; and the dense weights.
+
+        Ids without state get zeros.
+        """
+        rows = np.frombuffer(block["rows"][0].as_buffer(), self._row_type)
         keys = _keys(pa.RecordBatch.from_struct_array(block["keys"][0].values))
-        slots, n_slots = _places(_keys(state), keys), keys.shape[1]
+        own = state.drop_columns("blocks").filter(to_array(state["part"]) <= ITEM)
+        slots, n_slots = _places(_keys(own), keys), keys.shape[1]
         vectors, energy = np.zeros((n_slots, self._width), np.float32), np.ones(n_slots)
-        vectors[slots] = from_bytes(state["vec"], self._width)
-        energy[slots] = to_array(state["energy"])
-        return rows, keys, vectors, energy
+        vectors[slots] = from_bytes(own["vec"], self._width)
+        energy[slots] = to_array(own["energy"])
+        return rows, keys, vectors, energy, self.join_dense(state)
+
+    def _handed_on(self, source: int, state: pa.Table) -> pa.Table:
+        old = state.filter(state["blocks"].is_valid())
+        vectors, energy = from_bytes(old["vec"], self._width), to_array(old["energy"])
+        return _moves(source, *_keys(old), vectors, energy, old["blocks"])
+
+    def _total(self, moves: pa.Table) -> pa.Table:
+        """One move per key: the total gain and the ways' mean weighted by it."""
+        moves = moves.drop_columns("blocks").filter(moves["blocks"].is_null())
+        moves = moves.sort_by([(name, "ascending") for name in ("part", "id", "source")])
+        keys, gain = _keys(moves), to_array(moves["gain"])
+        firsts = np.flatnonzero(np.diff(keys, prepend=-1).any(axis=0))
+        pull = np.add.reduceat(from_bytes(moves["way"], self._width) * gain[:, None], firsts)
+        total = np.add.reduceat(gain, firsts)
+        way = pull / np.where(total > 0, total, 1)[:, None]
+        return _moves(to_array(moves["source"])[firsts], *keys[:, firsts], way, total)
 
     def _tallies(
         self, source: int, rows: np.ndarray, vectors: np.ndarray, weights: np.ndarray
@@ -150,6 +185,9 @@ class BlockTasks:
         right = (outputs >= 0) == rows["label"]
         roles = [rows["is_fit"], ~rows["is_fit"]]
         sums = np.ravel([[role.sum(), loss[role].sum(), right[role].sum()] for role in roles])
+        return self._tally_moves(source, sums)
+
+    def _tally_moves(self, source: int, sums: np.ndarray) -> pa.Table:
         return _moves(source, TALLY, np.arange(len(sums)), np.zeros((len(sums), self._width)), sums)
 
 
@@ -162,7 +200,8 @@ def settled_share(energy: np.ndarray, gain: np.ndarray) -> np.ndarray:
     return -np.expm1(-2 * nn.VECTOR_RATE * gain / (np.sqrt(energy + gain) + np.sqrt(energy)))
 
 
-def _moves(source, part, ids: np.ndarray, way: np.ndarray, gain) -> pa.Table:
+def _moves(source, part, ids: np.ndarray, way: np.ndarray, gain, blocks=None) -> pa.Table:
+    blocks = pa.nulls(len(ids)) if blocks is None else blocks
     return pa.table(
         {
             "source": np.full(len(ids), source, np.int32),
@@ -170,6 +209,7 @@ def _moves(source, part, ids: np.ndarray, way: np.ndarray, gain) -> pa.Table:
             "id": ids,
             "way": to_bytes(way),
             "gain": np.full(len(ids), gain, float),
+            "blocks": blocks.cast(pa.list_(pa.int32())),
         }
     )
 

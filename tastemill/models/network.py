@@ -24,6 +24,8 @@ DROPOUT = {"dot": 0.0, "concatenated": 0.0, "deep": 0.3, "hybrid": 0.3}
 ADAM_RATE, ADAM_BETA_1, ADAM_BETA_2, ADAM_EPSILON = 0.001, 0.9, 0.999, 1e-7
 # Beyond this rate a single pass is no longer stable.
 MAX_ADAM_RATE = 0.008
+# The share of that rate at which hidden biases and the weights of the counts move.
+OFFSET_PACE = 0.03
 
 # Adagrad with one accumulator per vector, its "energy", for the embeddings.
 VECTOR_RATE, INITIAL_ENERGY, INITIAL_SPREAD = 0.2, 1.0, 0.015
@@ -65,14 +67,28 @@ class Network:
         """Glorot-uniform kernels and zero biases, but for the output's, which is ``log_odds``.
 
         A network that has to learn the share of likes first does so by switching its hidden units
-        on or off for good, and is then too linear to learn tastes.
+        on or off for good, and is then too linear to learn tastes. The counts would do the same,
+        being far larger than the entries of a new vector, so their weights start at zero.
         """
         flat = np.zeros(self.n_weights, np.float32)
         for kernel, _ in self.layers(flat):
             kernel[:] = rng.uniform(-1, 1, kernel.shape) * math.sqrt(6 / sum(kernel.shape))
+        if self.n_meta:
+            self.layers(flat)[0][0][-self.n_meta :] = 0
         flat[-1:] = log_odds
         return flat
 
+    def paces(self) -> np.ndarray:
+        """Each weight's share of Adam's rate.
+
+        Adam moves all weights equally fast, however large their inputs. Biases and counts would
+        therefore drown the vectors within a few steps, before those have learnt anything.
+        """
+        flat = np.ones(self.n_weights, np.float32)
+        for matrix, n_counts in zip(self.matrices(flat)[:-1], (self.n_meta, 0)):
+            matrix[-1 - n_counts :] = OFFSET_PACE
+        return flat
+
 
 def raw_outputs(
     users: np.ndarray, items: np.ndarray, meta: np.ndarray, layers: Sequence[Layer]
@@ -148,7 +164,7 @@ def train_pass(
     ``label``. ``dense`` stacks the flat weights and Adam's two moments, ``step`` steps old, and
     ``rate`` is Adam's.
     """
-    gradients = Gradients(network, dense[0], batch_size)
+    gradients, rates = Gradients(network, dense[0], batch_size), rate * network.paces()
     entries, within_vector = vectors.reshape(-1), np.arange(network.embedding_size)
     chunk_rows = batch_size * math.ceil(ROWS_PER_PASS / batch_size)
     for first in range(0, len(rows), chunk_rows):
@@ -168,7 +184,7 @@ def train_pass(
             np.subtract.at(entries, (starts[batch] + within_vector).ravel(), slope.ravel())
             step += 1
             if dense.size:
-                _adam_step(dense, gradients.for_weights, step, rate, batch_size)
+                _adam_step(dense, gradients.for_weights, step, rates, batch_size)
         # The moments of idle units decay into denormal numbers, which are very slow to work with.
         dense[np.abs(dense) < 1e-20] = 0
 
@@ -186,7 +202,7 @@ def _dropout_masks(network: Network, n_rows: int, rng: np.random.Generator) -> l
 
 
 def _adam_step(
-    dense: np.ndarray, slope: np.ndarray, step: int, rate: float, batch_size: int
+    dense: np.ndarray, slope: np.ndarray, step: int, rates: np.ndarray, batch_size: int
 ) -> None:
     """Adam with the moments kept as decayed sums, which saves two passes. Overwrites ``slope``."""
     weights, momentum, variance = dense
@@ -199,5 +215,6 @@ def _adam_step(
     np.sqrt(variance, out=slope)
     slope += ADAM_EPSILON * batch_size / to_deviation
     np.divide(momentum, slope, out=slope)
-    slope *= rate * to_mean / to_deviation
+    slope *= rates
+    slope *= to_mean / to_deviation
     weights -= slope

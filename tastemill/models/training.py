@@ -1,10 +1,12 @@
-"""Distributed training: local mini-batch passes whose results are merged after every epoch.
+"""Distributed training: local mini-batch passes that are merged after a bounded number of steps.
 
 Rows are packed once into blocks of bounded size, by user, so most user vectors are trained in
 one place. The state is a table with one row per vector, which also lists the blocks that use
-it. In each epoch a block receives only those vectors and runs a pass over its rows (Zinkevich et
-al., 2010). The blocks' moves are then merged into a new state on shared storage. No embedding
-table is ever collected, and a stop or a lost executor costs at most the current epoch.
+it. In each leg of an epoch a block receives only those vectors and the dense layers, and trains on
+the next part of its rows (local SGD; Stich, 2019). The blocks' moves are then merged by key. The
+legs of an epoch form one Spark job, in which the rows are shuffled once, and which ends with a new
+state on shared storage. No embedding table is ever collected, and a stop or a lost executor costs
+at most the current epoch.
 
 Averaging the moves would slow a rare item down by the number of blocks, and adding them up would
 make a popular one overshoot. So each move is first stretched to where it was heading, going by
@@ -25,11 +27,11 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 from pyspark.ml import Estimator
-from pyspark.sql import DataFrame, GroupedData
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tastemill.config import ENTITIES, SEED, RunParams, require
-from tastemill.functions.arrow import from_bytes, to_array
+from tastemill.functions.arrow import to_array
 from tastemill.functions.draws import draw_below
 from tastemill.functions.vectors import packed, unpacked
 from tastemill.models.block_tasks import (
@@ -37,6 +39,7 @@ from tastemill.models.block_tasks import (
     DENSE,
     ITEM,
     MOVE_SCHEMA,
+    N_TALLIES,
     ROLES,
     STATE_SCHEMA,
     TALLY,
@@ -45,27 +48,27 @@ from tastemill.models.block_tasks import (
 )
 from tastemill.models.model import EmbeddingModel, with_meta
 from tastemill.models.network import INITIAL_ENERGY, Network
-from tastemill.operators.blocks import block_rows, hash_bucket
+from tastemill.models.schedule import Leg, MergeSchedule, count_blocks
+from tastemill.operators.blocks import block_rows, dealt_out, hash_bucket
 from tastemill.operators.features import PAIR
 from tastemill.operators.joins import lookup, sized
 from tastemill.operators.sampling import with_draws
 from tastemill.operators.scaling import QuantileScalerModel
-from tastemill.session import parallelism
 from tastemill.sources import storage
 from tastemill.sources.tables import require_columns, small_frame
 
 MAX_BLOCK_ROWS = 500_000
 HISTORY_SCHEMA = "epoch int, role string, n_rows bigint, loss double, accuracy double"
 
-# A smaller block takes less time than starting its task.
-_MIN_BLOCK_ROWS = 8_000
-_BLOCKS_PER_WAVE = 8
 _SHARDS_PER_FULL_BLOCK = 3
-_MAX_TASKS_PER_PARTITION = 8
 _PARTS = dict(zip(ENTITIES, (USER, ITEM)))
 _COUNTED = {"n": "true", "n_liked": "is_fit AND label = 1", "n_disliked": "is_fit AND label = 0"}
 
 
+class Diverged(FloatingPointError):
+    """Training led to weights or losses that are not finite."""
+
+
 class EmbeddingTrainer(Estimator):
     """Fits an ``EmbeddingModel`` by binary cross-entropy to ``user_id, item_id, label`` rows.
 
@@ -75,8 +78,9 @@ class EmbeddingTrainer(Estimator):
 
     ``start_from`` supplies the initial weights. A second fit with the same ``state_folder``,
     rows and settings continues after the last complete epoch; a fit removes each state that it
-    wrote once the next is complete. The weights depend on the rows, the seed and
-    ``n_blocks``, which by default follows from ``max_block_rows``, but not on the cluster.
+    wrote once the next is complete. The weights depend on the rows, the seed, the ``schedule``
+    and ``n_blocks``, which by default follows from ``max_block_rows``, but not on the cluster.
+    A fit whose numbers overflow raises ``Diverged``.
     """
 
     def __init__(
@@ -88,6 +92,7 @@ class EmbeddingTrainer(Estimator):
         max_block_rows: int = MAX_BLOCK_ROWS,
         n_blocks: int | None = None,
         seed: int = SEED,
+        schedule: MergeSchedule = MergeSchedule(),
     ):
         super().__init__()
         is_hybrid = run.model_type == "hybrid"
@@ -104,6 +109,7 @@ class EmbeddingTrainer(Estimator):
         self.max_block_rows = max_block_rows
         self.n_blocks = n_blocks
         self.seed = seed
+        self.schedule = schedule
 
     def _fit(self, dataset: DataFrame) -> EmbeddingModel:
         spark, rows = dataset.sparkSession, self._training_rows(dataset)
@@ -112,12 +118,14 @@ class EmbeddingTrainer(Estimator):
         users = storage.stage(rows.groupBy("user_id").agg(*totals, checksum))
         sums = users.selectExpr(*[f"nvl(sum({name}), 0)" for name in _COUNTED], "bit_xor(checksum)")
         n_rows, n_liked, n_disliked, checksum = sums.first()
-        n_blocks = self.n_blocks or _count_blocks(n_rows, self.max_block_rows)
+        n_blocks = self.n_blocks or count_blocks(n_rows, self.max_block_rows)
         root = self.state_folder or storage.new_folder(spark, "training")
         folder = f"{root}/{self._digest(n_blocks, n_rows, checksum)}"
         n_shards = min(n_blocks, 1 + _SHARDS_PER_FULL_BLOCK * n_rows // self.max_block_rows)
         blocks = _Blocks(self.tasks, self._pack(rows, users, n_rows, n_blocks), n_blocks, n_shards)
-        state = self._train(blocks, folder, math.log((n_liked + 1) / (n_disliked + 1)))
+        # A single block has nothing to be merged with.
+        n_steps = (n_liked + n_disliked) / (n_blocks * self.tasks.batch_size) if n_blocks > 1 else 0
+        state = self._train(blocks, folder, n_steps, math.log((n_liked + 1) / (n_disliked + 1)))
         paths = [_history_path(folder, epoch) for epoch in range(1, self.epochs + 1)]
         # Each pass measures the weights it starts from, so only the last epoch needs its own.
         if storage.read_json(spark, paths[-1]) is None:
@@ -127,7 +135,7 @@ class EmbeddingTrainer(Estimator):
         layers = self.network.layers(state.dense[0])
         return EmbeddingModel(self.network, state.factors(), layers, self.scaler, history)
 
-    def _train(self, blocks: _Blocks, folder: str, log_odds: float) -> _State:
+    def _train(self, blocks: _Blocks, folder: str, n_steps: float, log_odds: float) -> _State:
         """The state after the last epoch, going on from the latest one in ``folder``."""
         spark = blocks.table.sparkSession
         finished = storage.finished_tables(spark, folder)
@@ -136,10 +144,15 @@ class EmbeddingTrainer(Estimator):
         for epoch in range(latest, self.epochs + 1):
             name, written = f"epoch-{epoch}", None
             if name not in finished:
-                rows = blocks.train(state, epoch) if epoch else self._initial(blocks, log_odds)
+                if epoch:
+                    rows = blocks.train(state, self.schedule.legs(epoch, n_steps))
+                else:
+                    rows = self._initial(blocks, log_odds)
                 written = storage.write_temporary_table(rows, folder, name)
             table = spark.read.schema(STATE_SCHEMA).parquet(storage.table_path(folder, name))
-            state = _State.load(table, self.network)
+            state = _State.load(table, self.tasks)
+            if state.tallies[-1]:
+                raise Diverged(f"the weights overflowed in epoch {epoch}")
             if epoch > 1:
                 measured = _metrics(state.tallies, epoch - 1)
                 storage.write_json(spark, _history_path(folder, epoch - 1), measured)
@@ -163,7 +176,7 @@ class EmbeddingTrainer(Estimator):
         knots = [self.scaler.knots[column].tolist() for column in self.counts]
         start = self.start_from.artifacts() if self.start_from and self.state_folder else {}
         checksums = [rows.selectExpr("bit_xor(xxhash64(*))").first()[0] for rows in start.values()]
-        identity = repr((self.tasks, of_rows, knots, checksums))
+        identity = repr((self.tasks, self.schedule, of_rows, knots, checksums))
         return hashlib.sha256(identity.encode()).hexdigest()[:16]
 
     def _pack(self, rows: DataFrame, users: DataFrame, n_rows: int, n_blocks: int) -> DataFrame:
@@ -175,7 +188,7 @@ class EmbeddingTrainer(Estimator):
         block = ((hash_bucket(n_blocks, "user_id") + piece) % n_blocks).cast("int").alias("block")
         rows = with_meta(rows, self.scaler).select(block, *PAIR, "label", "meta", "is_fit", "draw")
         pack = self.tasks.pack
-        blocks = _grouped(rows, "block", n_blocks).applyInArrow(lambda t: pack(t), BLOCK_SCHEMA)
+        blocks = dealt_out(rows, "block", n_blocks).applyInArrow(lambda t: pack(t), BLOCK_SCHEMA)
         return storage.checkpoint(blocks)
 
     def _initial(self, blocks: _Blocks, log_odds: float) -> DataFrame:
@@ -201,7 +214,7 @@ class EmbeddingTrainer(Estimator):
             used = used.filter("is_fit")
         pieces = enumerate(self.tasks.cut_dense(dense))
         shared = [(DENSE, place, piece.tobytes(), 0.0, None) for place, piece in pieces]
-        shared += [(TALLY, place, None, 0.0, None) for place in range(3 * len(ROLES))]
+        shared += [(TALLY, place, None, 0.0, None) for place in range(N_TALLIES)]
         shared = small_frame(used.sparkSession, STATE_SCHEMA, shared).coalesce(1)
         return shared.union(used.select("part", "id", vector, F.lit(INITIAL_ENERGY), "blocks"))
 
@@ -216,12 +229,10 @@ class _State:
     tallies: np.ndarray
 
     @classmethod
-    def load(cls, table: DataFrame, network: Network) -> _State:
+    def load(cls, table: DataFrame, tasks: BlockTasks) -> _State:
         shared = table.filter(f"part >= {DENSE}").toArrow().sort_by("id")
-        is_dense, width = to_array(shared["part"]) == DENSE, network.embedding_size
-        dense = from_bytes(shared["vec"], width)[is_dense].ravel()[: 3 * network.n_weights]
-        tallies = to_array(shared["energy"])[~is_dense]
-        return cls(table, width, dense.reshape(3, -1), tallies)
+        tallies = to_array(shared["energy"])[to_array(shared["part"]) == TALLY]
+        return cls(table, tasks.network.embedding_size, tasks.join_dense(shared), tallies)
 
     def factors(self) -> dict[str, DataFrame]:
         vectors = self.table.withColumn("vec", unpacked("vec", self.width))
@@ -239,58 +250,54 @@ class _Blocks:
         self.table = table
         self.count = count
         self._n_shards = n_shards
-        self._rows = _grouped(table, "block", count)
+        self._rows = dealt_out(table, "block", count)
         self._fan_in = max(2, block_rows(table.sparkSession) // 8)
 
-    def train(self, state: _State, epoch: int) -> DataFrame:
-        """The state one epoch on."""
-        moves = self._moves(state, partial(self.tasks.train, state.dense, epoch, self.count))
-        return self._merge(state.table, moves)
+    def train(self, state: _State, legs: list[Leg]) -> DataFrame:
+        """The state after these legs. Vectors that no block uses stay aside."""
+        is_idle = f"part <= {ITEM} AND blocks IS NULL"
+        rows = state.table.filter(f"NOT ({is_idle})")
+        rows = rows.withColumn("energy", F.expr(f"if(part = {TALLY}, 0, energy)"))
+        for leg in legs:
+            rows = self._merge(self._moves(rows, partial(self.tasks.train, leg, self.count)))
+        return rows.union(state.table.filter(is_idle))
 
     def measure(self, state: _State) -> np.ndarray:
-        """Just the tallies for the weights of this state."""
-        moves = self._moves(state, partial(self.tasks.measure, state.dense))
-        merged = self._merge(state.table.filter(f"part = {TALLY}"), moves)
-        return to_array(merged.toArrow().sort_by("id")["energy"])
-
-    def _moves(self, state: _State, task: Callable[[pa.Table, pa.Table], pa.Table]) -> DataFrame:
-        vectors = state.table.selectExpr("explode(blocks) AS block", "part", "id", "vec", "energy")
-        work = self._rows.cogroup(_grouped(vectors, "block", self.count))
+        """Just the tallies for the weights of this state. Decimals add up alike in any order."""
+        total = F.sum(F.col("gain").try_cast("decimal(38, 12)")).cast("double")
+        moves = self._moves(state.table, self.tasks.measure)
+        sums = dict(moves.groupBy("id").agg(F.when(~F.bool_or(F.isnan("gain")), total)).collect())
+        return np.array([sums.get(place, 0) for place in range(N_TALLIES)], float)
+
+    def _moves(self, state: DataFrame, task: Callable[[pa.Table, pa.Table], pa.Table]) -> DataFrame:
+        """Send each row to its blocks, and the shared ones to all. One copy keeps the list."""
+        users = f"if(part <= {ITEM}, blocks, sequence(0, {self.count - 1})) AS users"
+        listed = "if(place = pmod(hash(id), size(users)), nvl(blocks, array()), NULL) AS blocks"
+        copies = state.selectExpr("*", users).selectExpr("*", "posexplode(users) AS (place, block)")
+        copies = copies.selectExpr("block", "part", "id", "vec", "energy", listed)
+        work = self._rows.cogroup(dealt_out(copies, "block", self.count))
         return work.applyInArrow(lambda block, used: task(block, used), MOVE_SCHEMA)
 
-    def _merge(self, state: DataFrame, moves: DataFrame) -> DataFrame:
+    def _merge(self, moves: DataFrame) -> DataFrame:
         """A popular item has a move from every block, so many blocks are added up in two steps."""
         tasks, fan_in, n_shards = self.tasks, self._fan_in, self._n_shards
         if self.count > fan_in:
             teams = {"team": F.expr(f"source div {fan_in}"), "shard": hash_bucket(fan_in, "id")}
             moves = moves.withColumns(teams).groupBy(*teams)
             moves = moves.applyInArrow(lambda team: tasks.add_up(team), MOVE_SCHEMA)
-        shard = hash_bucket(n_shards, "id")
-        state, moves = state.withColumn("shard", shard), moves.withColumn("shard", shard)
-        shards = _grouped(state, "shard", n_shards).cogroup(_grouped(moves, "shard", n_shards))
-        return shards.applyInArrow(lambda rows, theirs: tasks.merge(rows, theirs), STATE_SCHEMA)
+        moves = moves.withColumn("shard", hash_bucket(n_shards, "id"))
+        shards = dealt_out(moves, "shard", n_shards)
+        return shards.applyInArrow(lambda shard: tasks.merge(shard), STATE_SCHEMA)
 
 
 def _metrics(tallies: np.ndarray, epoch: int) -> list[tuple]:
+    if not np.isfinite(tallies).all():
+        raise Diverged(f"the loss after epoch {epoch} is not finite")
     return [
         (epoch, role, int(n), loss / n if n else None, n_right / n if n else None)
-        for role, (n, loss, n_right) in zip(ROLES, tallies.reshape(len(ROLES), 3))
+        for role, (n, loss, n_right) in zip(ROLES, tallies[:-1].reshape(len(ROLES), 3))
     ]
 
 
 def _history_path(folder: str, epoch: int) -> str:
     return f"{folder}/history-{epoch}.json"
-
-
-def _count_blocks(n_rows: int, max_block_rows: int) -> int:
-    """Enough blocks to bound their size, in whole waves so mid-sized inputs run in parallel too."""
-    needed = max(1, math.ceil(n_rows / max_block_rows))
-    in_waves = _BLOCKS_PER_WAVE * math.ceil(needed / _BLOCKS_PER_WAVE)
-    return max(needed, min(in_waves, n_rows // _MIN_BLOCK_ROWS))
-
-
-def _grouped(rows: DataFrame, number: str, count: int) -> GroupedData:
-    """Group by a number below ``count``, dealing groups out evenly, which hashing would not."""
-    # At least two, because Spark shuffles a single partition once more before a cogroup.
-    n_tasks = max(2, min(count, _MAX_TASKS_PER_PARTITION * parallelism(rows.sparkSession)))
-    return rows.repartitionById(n_tasks, number).groupBy(number)

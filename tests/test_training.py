@@ -1,3 +1,4 @@
+import math
 import shutil
 from dataclasses import replace
 
@@ -11,7 +12,8 @@ from tastemill.jobs.training import fold_in_new_users, warm_start_training
 from tastemill.models.fold_in import fold_in_users
 from tastemill.models.model import EmbeddingModel
 from tastemill.models.network import Gradients, Network
-from tastemill.models.training import EmbeddingTrainer
+from tastemill.models.schedule import MergeSchedule, count_blocks
+from tastemill.models.training import Diverged, EmbeddingTrainer
 from tastemill.operators.blocks import BLOCK_ROWS_SETTING
 from tastemill.operators.classification_metrics import loss_and_accuracy
 from tastemill.operators.features import label_ratings
@@ -22,6 +24,7 @@ from tastemill.sources.tables import read_table
 from tests.helpers import area_under_roc, assert_same_rows, read_pandas, rows_of, vectors_of
 
 SCALER = QuantileScalerModel({"user_count": [0, 50]})
+SLOW = pytest.mark.slow
 SMALL_RUN = RunParams("deep", embedding_size=4, batch_size=32, epochs=3)
 
 
@@ -37,6 +40,16 @@ def planted_tastes(spark, n_users=200, n_items=100):
     return assign_roles(rows, test_size=0.15, validation_split=0.1)
 
 
+def held_out_areas(spark, n_users, model_type, block_counts):
+    planted, areas = planted_tastes(spark, n_users, n_items=400), []
+    run = RunParams(model_type, embedding_size=32, batch_size=32, epochs=5)
+    for n_blocks in block_counts:
+        model = EmbeddingTrainer(run, SCALER, n_blocks=n_blocks).fit(planted)
+        held_out = model.transform(planted.filter("role = 'holdout'")).toPandas()
+        areas.append(area_under_roc(held_out.label, held_out.score))
+    return areas
+
+
 @pytest.mark.parametrize("model_type", MODEL_TYPES)
 def test_gradients_match_finite_differences(model_type):
     rng, n = np.random.default_rng(0), 5
@@ -97,18 +110,58 @@ def test_many_small_blocks_learn_planted_tastes_too(spark):
 
 
 @pytest.mark.parametrize("model_type", MODEL_TYPES)
-def test_the_number_of_blocks_does_not_decide_what_is_learnt(spark, model_type):
-    planted = planted_tastes(spark, n_users=500, n_items=400)
-    run = RunParams(model_type, embedding_size=32, batch_size=32, epochs=5)
+@pytest.mark.parametrize("n_users", [500, *[pytest.param(n, marks=SLOW) for n in (2000, 8000)]])
+def test_the_number_of_blocks_does_not_decide_what_is_learnt(spark, n_users, model_type):
+    # By default these rows make 8 or 16 blocks.
+    areas = held_out_areas(spark, n_users, model_type, block_counts=(1, None, 32))
+    assert min(areas) > 0.95 and max(areas) - min(areas) < 0.02
 
-    def area(n_blocks):
-        model = EmbeddingTrainer(run, SCALER, n_blocks=n_blocks).fit(planted)
-        held_out = model.transform(planted.filter("role = 'holdout'")).toPandas()
-        return area_under_roc(held_out.label, held_out.score)
 
-    # By default these rows make eight blocks.
-    areas = [area(n_blocks) for n_blocks in (1, None, 32)]
-    assert min(areas) > 0.95 and max(areas) - min(areas) < 0.02
+def test_blocks_of_a_thousand_steps_learn_all_there_is(spark):
+    assert held_out_areas(spark, 2000, "hybrid", block_counts=[None])[0] > 0.98
+
+
+@pytest.mark.parametrize("n_steps", [0, 0.3, 128, 129, 1470.5, 62_500])
+def test_legs_cover_every_epoch_and_stay_within_their_bounds(n_steps):
+    taken = 0
+    for epoch in range(1, 6):
+        legs = MergeSchedule().legs(epoch, n_steps)
+        assert [0, *[leg.end for leg in legs]] == [*[leg.start for leg in legs], 1]
+        for length in ((leg.end - leg.start) * n_steps for leg in legs):
+            assert length <= min(4096, max(128, taken / 2)) + 1e-6
+            taken += length
+    assert len(legs) == max(1, math.ceil(n_steps / 4096))
+
+
+def test_blocks_grow_in_number_long_before_they_are_full():
+    counts = [count_blocks(n_rows, 500_000) for n_rows in (0, 20_000, 600_000, 4_000_000, 10**9)]
+    assert counts == [1, 2, 8, 24, 2000]
+
+
+def test_legs_train_on_every_row_once(spark):
+    """No two rows share an id, so no merge can change anything."""
+    rows = spark.range(300).selectExpr("id AS user_id", "id AS item_id", "int(id % 2) AS label")
+    run = RunParams("dot", embedding_size=4, batch_size=8, epochs=2)
+    models = [
+        EmbeddingTrainer(run, n_blocks=3, schedule=MergeSchedule(steps, 0)).fit(rows)
+        for steps in (4, 1000)
+    ]
+    vectors = [[vec for _, vec in rows_of(model.factors["user"])] for model in models]
+    np.testing.assert_allclose(*vectors, atol=1e-8)
+
+
+def test_blocks_without_rows_lose_no_weights(spark):
+    rows = planted_tastes(spark, n_users=2, n_items=8)
+    model = EmbeddingTrainer(replace(SMALL_RUN, epochs=2), n_blocks=20).fit(rows)
+    assert model.transform(rows).toPandas().score.between(0, 1).all()
+
+
+def test_overflowing_weights_raise(spark):
+    planted, run = planted_tastes(spark, 20, 20), replace(SMALL_RUN, epochs=1)
+    model = EmbeddingTrainer(run).fit(planted)
+    model.layers = [(1e30 * kernel, bias) for kernel, bias in model.layers]
+    with pytest.raises(Diverged, match="epoch 1"):
+        EmbeddingTrainer(run, start_from=model).fit(planted)
 
 
 def test_a_finished_fit_leaves_one_state_and_the_whole_history(spark, tmp_path):
