@@ -20,6 +20,7 @@ ENTITIES = ("user", "item")
 MODEL_TYPES = ("dot", "concatenated", "deep", "hybrid")
 SPLIT_METHODS = ("user", "temporal")
 NEGATIVE_STRATEGIES = ("dissimilar", "dissimilar_to_liked", "uniform")
+MAP_KINDS = ("tsne", "linear")
 COUNT_COLUMNS = ("user_count", "item_count")
 WHOLE_PARAMS = ("embedding_size", "batch_size", "epochs")
 FRACTION_PARAMS = ("test_size", "validation_split")
@@ -147,9 +148,9 @@ class SearchSpace:
 class SearchConfig:
     """The budget and method of a hyperparameter search.
 
-    ``max_evals`` counts every trial in the log, earlier and failed ones included. The first
-    ``random_trials`` are drawn at random, ``parallel_trials`` at a time; each later one is
-    proposed from the results before it.
+    ``max_evals`` counts every logged trial on the same train set, earlier and diverged ones
+    included. The first ``random_trials`` are drawn at random, ``parallel_trials`` at a time; each
+    later one is proposed from the results before it. Outages may cost a trial ``max_attempts``.
     """
 
     space: SearchSpace = field(default_factory=SearchSpace)
@@ -157,9 +158,10 @@ class SearchConfig:
     random_trials: int = 20
     parallel_trials: int = 2
     seed: int = SEED
+    max_attempts: int = 3
 
     def __post_init__(self) -> None:
-        for name in ("max_evals", "random_trials", "parallel_trials"):
+        for name in ("max_evals", "random_trials", "parallel_trials", "max_attempts"):
             require_positive_int(name, getattr(self, name))
         require(isinstance(self.seed, int) and self.seed >= 0, "seed must be an int from 0 up")
 
@@ -173,8 +175,10 @@ class RecommenderConfig:
     max_k: int = MAX_K
     title_pattern: str = TITLE_PATTERN
     top_n: int = TOP_K
+    map_kind: str = "tsne"
 
     def __post_init__(self) -> None:
+        require_choice("map_kind", self.map_kind, MAP_KINDS)
         require_positive_int("max_k", self.max_k)
         require_positive_int("top_n", self.top_n)
         require(bool(self.title_pattern), "title_pattern must not be empty")

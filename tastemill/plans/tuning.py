@@ -2,12 +2,10 @@
 
 from __future__ import annotations
 
-import logging
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import partial
 
-from pyspark.errors import PythonException
 from pyspark.sql import DataFrame
 
 from tastemill.config import SEED, RunParams, SearchConfig
@@ -18,13 +16,16 @@ from tastemill.operators.classification_metrics import loss_and_accuracy
 from tastemill.operators.features import PAIR
 from tastemill.operators.scaling import QuantileScalerModel
 from tastemill.operators.splits import cut_roles, shuffle_for_roles
+from tastemill.plans.attempts import diagnose, with_retries
 from tastemill.plans.datasets import Datasets
-from tastemill.session import in_turn
-from tastemill.sources.runs import RunStore, Trial
+from tastemill.session import concurrently, in_turn
+from tastemill.sources.runs import Basis, RunStore, Trial, best_of
 from tastemill.sources.storage import short_lived_scratch, stage
+from tastemill.sources.tables import checksum
 
-# What a trial's own parameters can cause. Anything else, such as a lost cluster, ends the search.
-_TRIAL_FAILURES = (PythonException, ArithmeticError, MemoryError, ValueError)
+
+class NoFinishedTrial(RuntimeError):
+    """A search had rows to train on, but all its trials failed."""
 
 
 @dataclass(frozen=True)
@@ -43,74 +44,111 @@ def train_run(
     held_out: DataFrame,
     scaler: QuantileScalerModel | None = None,
     seed: int = SEED,
+    basis: Basis | None = None,
 ) -> TrainedRun:
-    """Train on ``rows`` and score ``held_out``; the objective is minus the accuracy there.
+    """Train on ``rows`` and measure on ``held_out``, as in ``measure_run``.
 
     The latest epoch is kept in the store's folder, so after a stop the same call trains the rest.
     """
     state_folder = f"{store.folder}/training/run-{run_id}"
     model = EmbeddingTrainer(params, scaler, state_folder=state_folder, seed=seed).fit(rows)
-    return measure_run(run_id, params, model, held_out)
+    return measure_run(run_id, params, model, held_out, basis)
 
 
 def measure_run(
-    run_id: int, params: RunParams, model: EmbeddingModel, held_out: DataFrame
+    run_id: int,
+    params: RunParams,
+    model: EmbeddingModel,
+    rows: DataFrame,
+    basis: Basis | None = None,
 ) -> TrainedRun:
-    """A trained model as a run whose objective is minus its accuracy on ``held_out``."""
-    predictions = stage(model.transform(held_out).select(*PAIR, "label", "score"))
-    accuracy = loss_and_accuracy(predictions).first().accuracy
-    trial = Trial(run_id, params, None if accuracy is None else -accuracy)
+    """A trained model as a run whose objective is minus its accuracy on ``rows``.
+
+    ``basis`` says what those rows are; by default they are a test set.
+    """
+    predictions = stage(model.transform(rows).select(*PAIR, "label", "score"))
+    accuracy, basis = concurrently(
+        rows.sparkSession,
+        lambda: loss_and_accuracy(predictions).first().accuracy,
+        lambda: basis or basis_of("test", predictions),
+    )
+    if accuracy is None:
+        trial = Trial(run_id, params, basis=basis, failure="no rows to measure on")
+    else:
+        trial = Trial(run_id, params, -accuracy, basis=basis)
     return TrainedRun(trial, {**model.artifacts(), "predictions": predictions})
 
 
+def basis_of(measured_on: str, rows: DataFrame, counts: Sequence[str] = ()) -> Basis:
+    """The basis of objectives on these labelled rows, or for 'holdout' on a share of them."""
+    return Basis(measured_on, checksum(rows.select(*PAIR, "label", *counts)))
+
+
+def search_basis(datasets: Datasets) -> Basis:
+    """What all runs share that hold out a part of this train set."""
+    return basis_of("holdout", datasets.train, datasets.scaler.columns)
+
+
 def tune(
     datasets: Datasets,
     store: RunStore,
     search: SearchConfig = SearchConfig(),
     train: Callable[..., TrainedRun] = train_run,
+    inherited: Sequence[Trial] = (),
 ) -> Trial | None:
-    """Run trials until the log holds ``search.max_evals``, then publish and return the best.
+    """Run trials until this train set has ``search.max_evals``, then publish and return the best.
 
-    Each trial holds out its ``test_size`` of the train set. Trials are logged in the order of their
-    ids, so a search that was stopped ends with the same log as one that was not. A trial that fails
-    is logged without an objective, and the search goes on. ``train`` works like ``train_run``.
+    Each trial holds out its ``test_size`` of the train set and is logged with that set's checksum.
+    Runs of other data stay in the store, but neither use up the budget, nor guide proposals, nor
+    win, unless the caller names them as ``inherited``. ``RunStore.searched`` then lists the search.
+
+    Trials are logged in the order of their ids, so a search that was stopped ends with the same log
+    as one that was not. A trial that diverges is logged with that cause, and the search goes on.
+    After an outage it is attempted again from its last epoch. Any other failure ends the search and
+    costs no trial. ``NoFinishedTrial`` is raised if none succeeded; without train rows the result
+    is None. ``train`` works like ``train_run``.
     """
-    log = store.trials()
+    basis, everything = search_basis(datasets), store.trials()
+    log = [trial for trial in everything if trial.basis == basis or trial in inherited]
     if len(log) < search.max_evals:
-        scaler = datasets.scaler
+        scaler, first_id = datasets.scaler, max((t.run_id for t in everything), default=0) + 1
         columns = [*PAIR, "label", *scaler.columns]
         shuffled = shuffle_for_roles(datasets.train.select(columns), search.seed)
 
-        def run_trial(run_id: int, params: RunParams) -> TrainedRun:
+        def attempt(run_id: int, params: RunParams) -> TrainedRun:
             rows = cut_roles(shuffled, params.test_size, params.validation_split)
             held_out = rows.filter("role = 'holdout'")
+            return train(store, run_id, params, rows, held_out, scaler, search.seed, basis)
+
+        def run_trial(run_id: int, params: RunParams) -> TrainedRun:
+            work = partial(attempt, run_id, params)
             try:
-                return train(store, run_id, params, rows, held_out, scaler, search.seed)
-            except _TRIAL_FAILURES:
-                logging.getLogger(__name__).exception("trial %d failed: %s", run_id, params)
-                return TrainedRun(Trial(run_id, params), {})
+                return with_retries(store, run_id, search.max_attempts, work)
+            except FloatingPointError as divergence:
+                failure = ": ".join(diagnose(divergence))
+                return TrainedRun(Trial(run_id, params, basis=basis, failure=failure), {})
 
-        while upcoming := [partial(run_trial, *entry) for entry in _next_trials(log, search)]:
+        while upcoming := _next_trials(log, first_id, search):
             with short_lived_scratch():
-                for run in in_turn(store.spark, *upcoming):
-                    store.save(run.trial, run.artifacts)
+                for run in in_turn(store.spark, *[partial(run_trial, *one) for one in upcoming]):
+                    save = partial(store.save, run.trial, run.artifacts)
+                    with_retries(store, run.trial.run_id, search.max_attempts, save)
                     log.append(run.trial)
-    return publish_best(store)
-
-
-def publish_best(store: RunStore) -> Trial | None:
-    """Write the best trial's parameters as JSON and return it; None if every trial failed."""
-    best = store.best()
-    if best:
-        store.write_best_params(best.params)
+            first_id += len(upcoming)
+    store.publish(log)
+    best = best_of(log)
+    if best is None and not datasets.train.isEmpty():
+        causes = "; ".join(f"run {trial.run_id}: {trial.failure}" for trial in log[-5:])
+        raise NoFinishedTrial(f"all {len(log)} trials failed, so raise max_evals ({causes})")
     return best
 
 
-def _next_trials(log: Sequence[Trial], search: SearchConfig) -> list[tuple[int, RunParams]]:
+def _next_trials(
+    log: Sequence[Trial], first_id: int, search: SearchConfig
+) -> list[tuple[int, RunParams]]:
     """Several random trials, which are independent, or one that builds on all results so far."""
     if len(log) >= search.max_evals:
         return []
-    first_id = max((trial.run_id for trial in log), default=0) + 1
     n_random = min(search.random_trials, search.max_evals) - len(log)
     if n_random <= 0:
         return [(first_id, informed_params(search, first_id, log))]

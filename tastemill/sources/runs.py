@@ -2,20 +2,23 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+import uuid
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import asdict, astuple, dataclass
+from datetime import datetime, timezone
 from functools import partial
 
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tastemill.config import FRACTION_PARAMS, WHOLE_PARAMS, RunParams, require
+from tastemill.config import FRACTION_PARAMS, WHOLE_PARAMS, RunParams, require, require_choice
 from tastemill.session import concurrently
 from tastemill.sources.storage import (
     exists,
     holds_files,
     matching_paths,
+    read_json,
     table_path,
     write_json,
 )
@@ -30,31 +33,60 @@ ARTIFACTS = (
     "epoch_metrics",
 )
 MAX_TRIALS = 100_000
+INCIDENT_SCHEMA = "run_id bigint, attempt int, cause string, message string, at timestamp"
 
 _FACTORS = ("user_factors", "item_factors")
 _PARAMS_SCHEMA = (
     "model_type string, embedding_size double, batch_size double, epochs double, "
     "test_size double, validation_split double"
 )
+_OUTCOME_SCHEMA = (
+    "objective double, log_odds boolean, measured_on string, data_id string, failure string"
+)
+
+
+@dataclass(frozen=True)
+class Basis:
+    """The rows behind an objective. Only objectives of one basis can be compared.
+
+    ``data_id`` is a checksum of rows. The objective was ``measured_on`` a random 'holdout' share of
+    them, on all of them as a 'test' set, or on all of them although the model was 'fit' to them.
+    """
+
+    measured_on: str
+    data_id: str
+
+    def __post_init__(self) -> None:
+        require_choice("measured_on", self.measured_on, ("holdout", "test", "fit"))
 
 
 @dataclass(frozen=True)
 class Trial:
-    """One row of the trial log. A lower objective is better; a failed run has none.
+    """One row of the trial log. A lower objective is better; a failed run has a ``failure``.
 
     ``log_odds`` says that the model's output is the log-odds of a like, as it is for all runs
-    trained here. In a log without that column, the output itself is read as the chance.
+    trained here. In a log without that column, the output itself is read as the chance. Such a log
+    also knows neither a run's ``basis`` nor why it failed.
     """
 
     run_id: int
     params: RunParams
     objective: float | None = None
     log_odds: bool = True
+    basis: Basis | None = None
+    failure: str | None = None
 
     @classmethod
     def from_row(cls, row: Row) -> Trial:
         params = RunParams.from_logged(row.asDict())
-        return cls(row.run_id, params, row.objective, bool(row.log_odds))
+        basis = row.measured_on and Basis(row.measured_on, row.data_id)
+        return cls(row.run_id, params, row.objective, bool(row.log_odds), basis, row.failure)
+
+
+def best_of(trials: Iterable[Trial]) -> Trial | None:
+    """The one with the lowest objective, the earliest on ties; None if all failed."""
+    finished = [trial for trial in trials if trial.objective is not None]
+    return min(finished, key=lambda trial: (trial.objective, trial.run_id), default=None)
 
 
 class RunStore:
@@ -112,13 +144,25 @@ class RunStore:
         """The id after the largest in the log."""
         return max((trial.run_id for trial in self.trials()), default=0) + 1
 
+    def searched(self) -> list[Trial]:
+        """The trials of the search that was published last."""
+        run_ids = set(self._published().get("run_ids", ()))
+        return [trial for trial in self.trials() if trial.run_id in run_ids]
+
     def best(self, model_type: str | None = None) -> Trial | None:
-        """The run with the lowest objective, the earliest on ties, optionally of one type."""
-        trials = self.table("trials").filter("objective IS NOT NULL")
-        if model_type:
-            trials = trials.filter(F.col("model_type") == model_type)
-        row = trials.orderBy("objective", "run_id").first()
-        return Trial.from_row(row) if row else None
+        """The best of the runs, optionally of one type, that were measured on the current rows.
+
+        Those are the rows of the latest run, or of the search that was published after it. Runs of
+        unknown basis always compete. Accuracy on a run's own fit rows says nothing about other
+        rows, so such a run is chosen only if there is no other.
+        """
+        runs = [run for run in self.finished() if model_type in (None, run.params.model_type)]
+        runs = [run for run in runs if not run.basis or run.basis.measured_on != "fit"] or runs
+        search = self._published() if any(run.basis for run in runs) else {}
+        confirmed = dict.fromkeys(search.get("run_ids", ()), search.get("last_run_id", 0) + 0.5)
+        dated = {confirmed.get(run.run_id, run.run_id): run.basis for run in runs if run.basis}
+        current = dated[max(dated)] if dated else None
+        return best_of(run for run in runs if run.basis in (None, current))
 
     def find(self, params: RunParams) -> Trial:
         """The best run with these parameters. The fractions may be given to two decimals."""
@@ -163,10 +207,24 @@ class RunStore:
         concurrently(
             self.spark, *[partial(write, *entry) for entry in {**tables, **artifacts}.items()]
         )
-        row = (*astuple(trial.params), trial.objective, trial.log_odds)
-        schema = f"{_PARAMS_SCHEMA}, objective double, log_odds boolean"
+        basis = astuple(trial.basis) if trial.basis else (None, None)
+        row = (*astuple(trial.params), trial.objective, trial.log_odds, *basis, trial.failure)
+        schema = f"{_PARAMS_SCHEMA}, {_OUTCOME_SCHEMA}"
         write("trials", small_frame(self.spark, schema, [row]).coalesce(1))
 
+    def record_incident(self, run_id: int, attempt: int, cause: str, message: str) -> None:
+        """Note a failed attempt at a run. That takes no Spark job, and is not a trial."""
+        values = run_id, attempt, cause, message, datetime.now(timezone.utc).isoformat()
+        incident = dict(zip(StructType.fromDDL(INCIDENT_SCHEMA).names, values))
+        write_json(self.spark, f"{self.folder}/incidents/{uuid.uuid4().hex}.json", incident)
+
+    def incidents(self) -> DataFrame:
+        """Every failed attempt at a run, also those that a later attempt made good."""
+        path = f"{self.folder}/incidents"
+        if not exists(self.spark, path):
+            return small_frame(self.spark, INCIDENT_SCHEMA)
+        return self.spark.read.schema(INCIDENT_SCHEMA).json(path)
+
     def copy_from(self, source: RunStore) -> None:
         """Take over the runs of another store that this one lacks, in one pass per table."""
         known = {trial.run_id for trial in self.trials()}
@@ -184,9 +242,16 @@ class RunStore:
         concurrently(self.spark, *[partial(copy, name) for name in source._kept_artifacts()])
         copy("trials")
 
-    def write_best_params(self, params: RunParams) -> None:
-        """Publish the winning parameters as one JSON object."""
-        write_json(self.spark, f"{self.folder}/best_params.json", asdict(params))
+    def publish(self, search: Sequence[Trial]) -> None:
+        """Make these logged trials the current search, and write the parameters of their best."""
+        best, run_ids = best_of(search), [trial.run_id for trial in search]
+        self.write_best_params(best and best.params)
+        published = {"run_ids": run_ids, "last_run_id": max(self._versions("*"), default=0)}
+        write_json(self.spark, f"{self.folder}/search.json", published)
+
+    def write_best_params(self, params: RunParams | None) -> None:
+        """Publish the winning parameters as one JSON object, which is empty without a winner."""
+        write_json(self.spark, f"{self.folder}/best_params.json", asdict(params) if params else {})
 
     def read_best_params(self) -> RunParams:
         """Read the published parameters; whole numbers may have been written as floats."""
@@ -194,6 +259,9 @@ class RunStore:
         row = reader.json(f"{self.folder}/best_params.json").first()
         return RunParams.from_logged(row.asDict())
 
+    def _published(self) -> dict:
+        return read_json(self.spark, f"{self.folder}/search.json") or {}
+
     def _require_writable(self) -> None:
         """Folders of runs added beside flat files would hide those from every reader."""
         for name in ("trials", *ARTIFACTS):

@@ -6,6 +6,7 @@ from collections.abc import Iterable, Sequence
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -20,7 +21,7 @@ SCHEMAS = {
     "trials": (
         "run_id bigint, model_type string, embedding_size double, epochs double, "
         "batch_size double, test_size double, validation_split double, objective double, "
-        "log_odds boolean"
+        "log_odds boolean, measured_on string, data_id string, failure string"
     ),
     "predictions": "run_id bigint, user_id bigint, item_id bigint, label int, score float",
     "user_factors": "run_id bigint, user_id bigint, vec array<float>",
@@ -65,6 +66,14 @@ def require_columns(frame: DataFrame, columns: Iterable[str], what: str) -> None
     require(not missing, f"{what} lacks the columns {missing}")
 
 
+def checksum(rows: DataFrame) -> str:
+    """The row count and a digest of the content, whatever the order or partitioning."""
+    # A hash skips nulls, so it is also told which columns are null.
+    hashes = F.xxhash64(*rows.columns, *map(F.isnull, rows.columns)).cast("decimal(20)")
+    n_rows, total = rows.agg(F.count("*"), F.sum(hashes)).first()
+    return f"{n_rows}-{int(total or 0) % 2**64:016x}"
+
+
 def small_frame(spark: SparkSession, schema: str, rows: Iterable[Sequence] = ()) -> DataFrame:
     """A frame of a few literal rows. Going through Arrow spares it a Python task."""
     struct = StructType.fromDDL(schema)

@@ -77,7 +77,7 @@ def write_odd_tables(folder):
         "movies": _movies(),
         "rating_lines": lines,
         "movie_lines": list(enumerate(MOVIE_LINES)),
-        "trials": [(*trial, None) for trial in TRIALS],
+        "trials": [(*trial, None, None, None, None) for trial in TRIALS],
         "predictions": _predictions(rng),
         "user_factors": _factors(rng, [*range(N_USERS - 4), 77, HUGE_ID]),
         "item_factors": _factors(rng, [*range(N_ITEMS - 2), 99]),

@@ -14,7 +14,7 @@ def run(spark, folder, job, **tables):
 def model_preferring_high_ids(n_items):
     """A dot run in which users 1 and 2 score every item by its id."""
     return {
-        "trials": [(1, "dot", 1.0, 2.0, 8.0, 0.1, 0.1, -0.7, False)],
+        "trials": [(1, "dot", 1.0, 2.0, 8.0, 0.1, 0.1, -0.7, False, None, None, None)],
         "user_factors": [(1, user, [1.0]) for user in (1, 2)],
         "item_factors": [(1, item, [float(item)]) for item in range(1, n_items + 1)],
     }
