@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tastemill.config import MAX_K, MODEL_TYPES, TITLE_PATTERN, TOP_K, require_choice
+from tastemill.config import MAP_KINDS, MAX_K, MODEL_TYPES, TITLE_PATTERN, TOP_K, require_choice
 from tastemill.models.model import EmbeddingModel
 from tastemill.operators import classification_metrics as classes
 from tastemill.operators import ranking_metrics as ranking
@@ -24,7 +24,7 @@ from tastemill.sources.storage import stage, write_table
 from tastemill.sources.tables import small_frame
 
 SUMMARY_SCHEMA = "metric string, run_id bigint, value double"
-ITEM_MAPS = {"tsne": tsne_map, "linear": principal_map}
+ITEM_MAPS = dict(zip(MAP_KINDS, (tsne_map, principal_map)))
 
 # history_{model_type}_{embedding_size}_{epochs}_{batch_size}_{test_size}_{validation_split}.pkl
 _HISTORY_NAME = (
@@ -69,7 +69,7 @@ def write_report(
 
     Returns the table ``summary``: ``metric, run_id, value``, null where a metric is undefined.
     """
-    require_choice("map_kind", map_kind, tuple(ITEM_MAPS))
+    require_choice("map_kind", map_kind, MAP_KINDS)
     spark, folder, layout = store.spark, f"{folder}/{report_name(trial)}", ITEM_MAPS[map_kind]
     predictions = store.table("predictions").filter(F.col("run_id") == trial.run_id)
     vectors = store.artifact("item_factors", trial)
@@ -134,9 +134,11 @@ def headline_metrics(predictions: DataFrame, group: str, k: int = TOP_K) -> Data
     return quality.join(ranked, group)
 
 
-def export_leaderboard(store: RunStore, folder: str, k: int = TOP_K) -> DataFrame:
-    """Write every run's MAP@k, worst first, to ``leaderboard.csv`` and return it as written."""
-    scores = ranking.map_at_k(store.table("predictions"), k, ["run_id"])
+def export_leaderboard(
+    store: RunStore, folder: str, k: int = TOP_K, run_ids: Sequence[int] | None = None
+) -> DataFrame:
+    """Write the MAP@k of all or some runs, worst first, to ``leaderboard.csv`` and return it."""
+    scores = ranking.map_at_k(store.table("predictions").filter(_among(run_ids)), k, ["run_id"])
     runs = store.log().select("run_id", "model_type", "embedding_size").join(scores, "run_id")
     # The last digits of a mean depend on the order of adding, and must not decide a tie.
     board, _ = number_rows(runs, [F.round("map_at_k", 12), "run_id"], "position", start=1)
@@ -159,13 +161,17 @@ def curves_from_files(histories: DataFrame) -> DataFrame:
     )
 
 
-def curves_from_runs(store: RunStore) -> DataFrame:
-    """Validation curves per stored run, labelled from the trial log."""
+def curves_from_runs(store: RunStore, run_ids: Sequence[int] | None = None) -> DataFrame:
+    """Validation curves of all or some stored runs, labelled from the trial log."""
     return (
         store.table("epoch_metrics")
-        .filter("role = 'validation'")
+        .filter((F.col("role") == "validation") & _among(run_ids))
         .withColumnsRenamed({"loss": "val_loss", "accuracy": "val_accuracy"})
         .unpivot(["run_id", "epoch"], ["val_loss", "val_accuracy"], "metric", "value")
         .join(store.log(), "run_id")
         .select("run_id", "metric", "epoch", "value", *_CURVE_LABELS)
     )
+
+
+def _among(run_ids: Sequence[int] | None) -> Column:
+    return F.lit(True) if run_ids is None else F.col("run_id").isin(list(run_ids))
