@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from functools import partial
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,7 +19,7 @@ from tastemill.plans import serving
 from tastemill.plans.evaluation import report_name, write_report
 from tastemill.session import concurrently
 from tastemill.sources.delimited import parse_rating_lines
-from tastemill.sources.runs import RunStore
+from tastemill.sources.runs import RunStore, Trial
 from tastemill.sources.storage import new_folder, stage, write_table
 from tastemill.sources.tables import read_table, small_frame
 
@@ -27,7 +27,9 @@ _SCORED_PAIRS = (
     "model_type string, user_id bigint, item_id bigint, known boolean, activity double, "
     "score double, predicted int"
 )
-_SERVED = "run_id bigint, run_name string, user_id bigint, rank int, item_id bigint, score double"
+_RANKED = "user_id bigint, rank int, item_id bigint, score double"
+_RERANKED = f"model_type string, run_id bigint, {_RANKED}"
+_SERVED = f"run_id bigint, run_name string, {_RANKED}"
 
 
 def score_pairs_dot(spark: SparkSession, data_dir: str, as_chance: bool = False) -> DataFrame:
@@ -100,6 +102,25 @@ def approx_recommendations(spark: SparkSession, data_dir: str, n: int = TOP_K) -
     return recommend_approximately(*_model_and_ratings(spark, data_dir, "dot"), n)
 
 
+def retrieve_and_rerank(
+    spark: SparkSession, data_dir: str, n: int = TOP_K, recall: float = 0.97
+) -> DataFrame:
+    """Ten nearly best unseen items per user under the best run of each network type.
+
+    Each network ranks only a shortlist per user, which pays off on a large catalogue.
+    """
+    store, ratings = RunStore(spark, data_dir), read_table(spark, data_dir, "ratings")
+
+    def serve(trial: Trial) -> DataFrame:
+        model = EmbeddingModel.restore(store, trial, ratings)
+        origin = F.lit(trial.params.model_type), F.lit(trial.run_id)
+        return recommend_approximately(model, ratings, n, recall).select(*origin, "*")
+
+    trials = filter(None, map(store.best, ["concatenated", "deep", "hybrid"]))
+    served = concurrently(spark, *[partial(serve, trial) for trial in trials])
+    return reduce(DataFrame.union, served, small_frame(spark, _RERANKED))
+
+
 def refresh_recommendations(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:

@@ -9,7 +9,8 @@ cells as those needed to reach the wanted recall.
 from __future__ import annotations
 
 import math
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -23,12 +24,14 @@ from tastemill.functions.vectors import constant_array, is_nonzero
 from tastemill.operators.blocks import Blocks, block_rows, hash_bucket, sum_over_batches
 from tastemill.operators.joins import lookup
 from tastemill.operators.nearest import MATCH_SCHEMA, Matcher
+from tastemill.session import concurrently
 from tastemill.sources.storage import stage
 from tastemill.sources.tables import small_frame
 
 CALIBRATION_QUERIES = 512
 
 _CLUSTERING_STEPS = 4
+_SHORTLIST_GROWTH = 3
 # Vectors are rounded to multiples of this before they are added, so that no order of adding
 # matters.
 _RESOLUTION = 2.0**-20
@@ -96,34 +99,89 @@ def approximate_matches(
     calibration_queries: int = CALIBRATION_QUERIES,
     seed: int = SEED,
 ) -> DataFrame:
-    """Matches by dot product that hold about ``recall`` of the true ones, with exact scores.
+    """Matches that hold about ``recall`` of the true ones, with exact scores.
 
-    The number of probes is measured on a seeded sample of ``calibration_queries``. A query whose
-    cells yield fewer than k matches goes on to all cells, so no list is cut short.
+    A matcher with a shortlist has its targets indexed by their towers; any other must score by dot
+    product. The number of probes, and the length of a shortlist, are measured on a seeded sample of
+    ``calibration_queries``. A query whose cells yield fewer than k matches is answered exactly, so
+    no list is cut short.
     """
-    n_cells = math.isqrt(targets.count())
-    if not n_cells:
-        return small_frame(targets.sparkSession, MATCH_SCHEMA)
-    cells = Cells.fit(targets, n_cells, seed)
-    indexed = stage(targets.withColumn("cell", cells.best_for_column("vec", 1)[0]))
-    blocks, blocks_of_probes = _pack_cells(indexed, len(cells.centres), seed)
-
-    probing = Cells(cells.centres, by_distance=unit_vectors)
-    sample = queries.filter(is_nonzero("vec")).orderBy(draw_key(seed, "calibration", "query_id"))
-    sample = stage(sample.limit(calibration_queries))
-    n_probes = _probes_needed(matcher, sample, blocks, hidden, probing, recall)
-    addressed = queries.withColumn("probes", probing.best_for_column("vec", n_probes))
-    addressed = addressed.withColumn("block", F.explode(blocks_of_probes))
-    found = stage(matcher.in_blocks(addressed, blocks, hidden))
+    spark, n_targets = targets.sparkSession, targets.count()
+    if not n_targets:
+        return small_frame(spark, MATCH_SCHEMA)
+
+    def draw_sample() -> tuple[DataFrame, DataFrame | None]:
+        drawn = queries.filter(is_nonzero("vec")).orderBy(draw_key(seed, "calibration", "query_id"))
+        drawn = stage(drawn.limit(calibration_queries))
+        return drawn, None if hidden is None else stage(_hidden_from(drawn, hidden).distinct())
+
+    space, exact = "tower" if matcher.shortlist else "vec", replace(matcher, shortlist=None)
+    index, (sample, unwanted) = concurrently(
+        spark, partial(_Index.build, targets, n_targets, space, unit_vectors, seed), draw_sample
+    )
+    truth = index.search(exact, sample, unwanted).toArrow()
+    # A shortlist loses some true matches too, so the cells may then lose only half as many.
+    n_probes = index.probes_needed(sample, truth, (1 + recall) / 2 if matcher.shortlist else recall)
+    while matcher.shortlist and matcher.shortlist < n_targets:
+        if _recall(index.search(matcher, sample, unwanted, n_probes).toArrow(), truth) >= recall:
+            break
+        matcher = replace(matcher, shortlist=_SHORTLIST_GROWTH * matcher.shortlist)
+    found = stage(index.search(matcher, queries, hidden, n_probes))
 
     full = found.filter(F.col("rank") == matcher.k)
-    short = stage(queries.select("query_id").join(full, "query_id", "left_anti"))
+    short = stage(queries.join(full, "query_id", "left_anti"))
     if short.isEmpty():
         return found
-    completed = _exact_for(matcher, stage(queries.join(short, "query_id")), blocks, hidden)
+    completed = index.search(exact, short, None if hidden is None else _hidden_from(short, hidden))
     return found.join(short, "query_id", "left_anti").unionByName(completed)
 
 
+@dataclass(frozen=True)
+class _Index:
+    """Targets in cells by their vector ``space``, and how queries choose among the cells."""
+
+    space: str
+    probing: Cells
+    blocks: Blocks
+    blocks_of_probes: Column
+
+    @classmethod
+    def build(
+        cls, targets: DataFrame, n_targets: int, space: str, by_distance: bool, seed: int
+    ) -> _Index:
+        placed = targets.select("target_id", F.col(space).alias("vec"))
+        cells = Cells.fit(placed, math.isqrt(n_targets), seed)
+        indexed = stage(targets.withColumn("cell", cells.best_for_column(space, 1)[0]))
+        probing = Cells(cells.centres, by_distance)
+        return cls(space, probing, *_pack_cells(indexed, len(cells.centres), seed))
+
+    def search(
+        self,
+        matcher: Matcher,
+        queries: DataFrame,
+        hidden: DataFrame | None,
+        n_probes: int | None = None,
+    ) -> DataFrame:
+        """The matches within each query's ``n_probes`` best cells, by default within all."""
+        if n_probes is None:
+            return matcher.in_blocks(self.blocks.address_all(queries), self.blocks, hidden)
+        addressed = queries.withColumn("probes", self.probing.best_for_column(self.space, n_probes))
+        addressed = addressed.withColumn("block", F.explode(self.blocks_of_probes))
+        return matcher.in_blocks(addressed, self.blocks, hidden)
+
+    def probes_needed(self, sample: DataFrame, truth: pa.Table, recall: float) -> int:
+        """The fewest cells per query that hold ``recall`` of the sample's true matches."""
+        if not len(truth):
+            return 1
+        matches = sample.sparkSession.createDataFrame(truth).join(F.broadcast(sample), "query_id")
+        cells = self.blocks.table.select("target_id", "cell")
+        located = cells.join(F.broadcast(matches), "target_id").select(self.space, "cell").toArrow()
+        vectors, of_match = np.unique(to_matrix(located[self.space]), axis=0, return_inverse=True)
+        places = np.argsort(np.argsort(-self.probing.affinity(vectors), axis=1), axis=1)
+        needed = 1 + places[of_match, to_array(located["cell"])]
+        return int(np.quantile(needed, recall, method="higher"))
+
+
 def _pack_cells(indexed: DataFrame, n_cells: int, seed: int) -> tuple[Blocks, Column]:
     """Lay the cells end to end and cut them into blocks, so an oversized cell spans several.
 
@@ -147,29 +205,13 @@ def _pack_cells(indexed: DataFrame, n_cells: int, seed: int) -> tuple[Blocks, Co
     return Blocks(table, math.ceil(sizes.sum() / capacity), capacity), blocks_of_probes
 
 
-def _probes_needed(
-    matcher: Matcher,
-    sample: DataFrame,
-    blocks: Blocks,
-    hidden: DataFrame | None,
-    probing: Cells,
-    recall: float,
-) -> int:
-    """The fewest cells per query that hold ``recall`` of the sample's true matches."""
-    truth = _exact_for(matcher, sample, blocks, hidden).join(F.broadcast(sample), "query_id")
-    located = blocks.table.select("target_id", "cell").join(F.broadcast(truth), "target_id")
-    located = located.select("vec", "cell").toArrow()
-    if not located.num_rows:
-        return 1
-    vectors, of_match = np.unique(to_matrix(located["vec"]), axis=0, return_inverse=True)
-    places = np.argsort(np.argsort(-probing.affinity(vectors), axis=1), axis=1)
-    needed = 1 + places[of_match, to_array(located["cell"])]
-    return int(np.quantile(needed, recall, method="higher"))
-
-
-def _exact_for(
-    matcher: Matcher, queries: DataFrame, blocks: Blocks, hidden: DataFrame | None
-) -> DataFrame:
-    if hidden is not None:
-        hidden = lookup(hidden, queries.select("query_id"), "query_id", "left_semi")
-    return matcher.in_blocks(blocks.address_all(queries), blocks, hidden)
+def _hidden_from(queries: DataFrame, hidden: DataFrame) -> DataFrame:
+    return lookup(hidden, queries.select("query_id"), "query_id", "left_semi")
+
+
+def _recall(found: pa.Table, truth: pa.Table) -> float:
+    """How many matches score as well as their query's last true one, as a share of the true."""
+    last = truth.group_by("query_id").aggregate([("score", "min")])
+    judged = found.join(last, "query_id")
+    n_good = np.count_nonzero(to_array(judged["score"]) >= to_array(judged["score_min"]))
+    return n_good / len(truth) if len(truth) else 1.0

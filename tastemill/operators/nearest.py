@@ -26,6 +26,9 @@ MATCH_SCHEMA = "query_id bigint, rank int, target_id bigint, score double"
 
 _SCORES_PER_TILE = 1 << 19
 _PAIRS_PER_PASS = 2048
+_KEPT_PER_PASS = 1 << 18
+# A row's k-th best is estimated from the maxima of up to so many scores, at least 8k of them.
+_SCORES_PER_MAXIMUM, _MAXIMA_PER_MATCH = 16, 8
 
 
 @dataclass(frozen=True)
@@ -33,13 +36,15 @@ class Matcher:
     """Finds ``k`` targets per query by the score of ``head``.
 
     ``skip_self`` hides the target that has the query's id. With ``decimals``, scores that are
-    equal to that many decimals count as tied.
+    equal to that many decimals count as tied. With a ``shortlist``, both sides also have a vector
+    ``tower``, and in each block ``head`` scores only that many targets: the best by their towers.
     """
 
     k: int
     head: Head = field(default_factory=DotHead)
     skip_self: bool = False
     decimals: int | None = None
+    shortlist: int | None = None
 
     def exact(
         self, queries: DataFrame, targets: DataFrame, hidden: DataFrame | None = None
@@ -51,7 +56,8 @@ class Matcher:
     def in_blocks(self, queries: DataFrame, blocks: Blocks, hidden: DataFrame | None) -> DataFrame:
         """The best matches within the blocks that each query is addressed to.
 
-        If queries have an array ``probes``, they look only at targets with such a ``cell``.
+        If queries have an array ``probes``, they look only at targets with such a ``cell``. If
+        they have a ``floor``, matches that score less may be left out.
         """
         address = ["query_id", "block"]
         queries = queries.repartition(parallelism(queries.sparkSession), *address)
@@ -64,7 +70,7 @@ class Matcher:
             sets = placed.groupBy(address).agg(F.collect_set("target_id").alias("hidden"))
             queries = queries.join(sets, address, "left")
             queries = queries.withColumn("hidden", F.coalesce(F.concat("hidden", own_id), own_id))
-        kernel = _BlockSearch(self.k, self.head, self.decimals)
+        kernel = _BlockSearch(self.k, self.head, self.decimals, self.shortlist)
         matches = blocks.apply(queries, "query_id", kernel, MATCH_SCHEMA)
         if blocks.count == 1:
             return matches
@@ -79,6 +85,7 @@ class _BlockSearch:
     k: int
     head: Head
     decimals: int | None
+    shortlist: int | None = None
 
     def __call__(
         self, block: pa.Table, batches: Iterable[pa.RecordBatch]
@@ -86,38 +93,55 @@ class _BlockSearch:
         order = [name for name in ("cell", "target_id") if name in block.column_names]
         block = block.sort_by([(name, "ascending") for name in order])
         target_ids, right = to_array(block["target_id"]), self.head.right(to_matrix(block["vec"]))
-        for batch in batches:
+        if self.shortlist:
+            screen = _BlockSearch(self.shortlist, DotHead(), None)
+            towers = to_matrix(block["tower"])
+        for batch in _pieces(batches, max(1, _KEPT_PER_PASS // (self.shortlist or self.k))):
             left = self.head.left(to_matrix(batch["vec"]))
-            hidden = _HiddenPairs(*list_matches(batch["hidden"], block["target_id"]), len(block))
-            found = [(np.empty(0, int), np.empty(0, int))]
-            for rows, columns in _tiles(batch, block):
-                scores = self._comparable(self.head.grid(left[rows], right[columns]))
-                scores[hidden.within(rows, columns)] = -np.inf
-                tile_rows, tile_columns = _best_per_row(scores, self.k)
-                found.append((rows[tile_rows], columns.start + tile_columns))
-            rows, columns = map(np.concatenate, zip(*found))
-            scores = self._rescore(left, rows, right, columns)
-            best_first = np.lexsort((target_ids[columns], -self._comparable(scores), rows))
-            ranks = np.arange(len(rows)) - np.searchsorted(rows[best_first], rows[best_first]) + 1
-            kept = best_first[ranks <= self.k]
-            yield pa.record_batch(
-                {
-                    "query_id": batch["query_id"].take(rows[kept]),
-                    "rank": ranks[ranks <= self.k].astype(np.int32),
-                    "target_id": target_ids[columns[kept]],
-                    "score": scores[kept],
-                }
-            )
-
-    def _rescore(
-        self, left: np.ndarray, rows: np.ndarray, right: np.ndarray, columns: np.ndarray
-    ) -> np.ndarray:
-        """Score the chosen pairs again, in a way that does not depend on their tile."""
+            if self.shortlist:
+                sides = to_matrix(batch["tower"]), towers
+                pairs = screen._rank(*sides, *screen._contenders(*sides, batch, block), target_ids)
+            else:
+                pairs = self._contenders(left, right, batch, block)
+            rows, columns, ranks, scores = self._rank(left, right, *pairs[:2], target_ids)
+            found = [batch["query_id"].take(rows), np.int32(ranks), target_ids[columns], scores]
+            yield pa.record_batch(found, ["query_id", "rank", "target_id", "score"])
+
+    def _contenders(
+        self, left: np.ndarray, right: np.ndarray, batch: pa.RecordBatch, block: pa.Table
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """The rows and columns of pairs that include each query's best. Each tile lifts a floor."""
+        hidden = _HiddenPairs(*list_matches(batch["hidden"], block["target_id"]), len(block))
+        floors = np.full(len(batch), -np.inf)
+        if "floor" in batch.column_names:
+            floors[:] = to_array(batch["floor"].fill_null(-np.inf))
+        found = [(np.empty(0, int), np.empty(0, int), np.empty(0))]
+        for rows, columns in _tiles(batch, block):
+            scores = self._comparable(self.head.grid(left[rows], right[columns]))
+            scores[hidden.within(rows, columns)] = -np.inf
+            down, across, floors[rows] = best_per_row(scores, self.k, floors[rows])
+            found.append((rows[down], columns.start + across, scores[down, across]))
+        rows, columns, scores = map(np.concatenate, zip(*found))
+        is_left = scores >= _a_hair_below(floors)[rows]
+        return rows[is_left], columns[is_left]
+
+    def _rank(
+        self,
+        left: np.ndarray,
+        right: np.ndarray,
+        rows: np.ndarray,
+        columns: np.ndarray,
+        target_ids: np.ndarray,
+    ) -> tuple[np.ndarray, ...]:
+        """The best of the pairs with their ranks and scores, which depend on no tile."""
         scores = np.empty(len(rows))
         for start in range(0, len(rows), _PAIRS_PER_PASS):
             part = slice(start, start + _PAIRS_PER_PASS)
             scores[part] = self.head.pairs(left[rows[part]], right[columns[part]])
-        return scores
+        best_first = np.lexsort((target_ids[columns], -self._comparable(scores), rows))
+        ranks = np.arange(len(rows)) - np.searchsorted(rows[best_first], rows[best_first]) + 1
+        kept = best_first[ranks <= self.k]
+        return rows[kept], columns[kept], ranks[ranks <= self.k], scores[kept]
 
     def _comparable(self, scores: np.ndarray) -> np.ndarray:
         return scores if self.decimals is None else scores.round(self.decimals)
@@ -138,6 +162,12 @@ class _HiddenPairs:
         return tile_rows, self._positions[places] % self._width - columns.start
 
 
+def _pieces(batches: Iterable[pa.RecordBatch], max_rows: int) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for start in range(0, len(batch), max_rows):
+            yield batch.slice(start, max_rows)
+
+
 def _tiles(queries: pa.RecordBatch, block: pa.Table) -> Iterator[tuple[np.ndarray, slice]]:
     """The query rows and target columns to score together, in pieces of bounded size."""
     regions = [(np.arange(len(queries)), slice(0, len(block)))]
@@ -153,17 +183,26 @@ def _tiles(queries: pa.RecordBatch, block: pa.Table) -> Iterator[tuple[np.ndarra
             yield rows[start : start + step], columns
 
 
-def _best_per_row(scores: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
-    """Positions that include each row's ``k`` best finite scores, leftmost first among equals.
+def best_per_row(scores: np.ndarray, k: int, floors: np.ndarray | float) -> tuple[np.ndarray, ...]:
+    """Rows and columns that include each row's ``k`` best finite scores from its floor up.
 
-    BLAS may give equal targets scores that differ in the last bits, so scores a hair below the
-    k-th best are kept as well. Of exactly equal ones only the first ``k`` can win, which keeps
-    the result small even when a whole row ties.
+    Also returns new floors, which k scores of the row reach unless they are the old ones. BLAS may
+    give equal targets scores that differ in the last bits, so scores a hair below are kept as well.
+    Of exactly equal ones only the first ``k`` can win, which keeps the result small even when a
+    whole row ties.
     """
-    kth = np.partition(scores, max(0, scores.shape[1] - k), axis=1)[:, -min(k, scores.shape[1])]
-    floor = np.maximum(kth - 1e-12 * np.abs(kth), np.finfo(float).min)
-    kept = scores >= floor[:, None]
+    n_rows, width = scores.shape
+    depth = min(_SCORES_PER_MAXIMUM, max(1, width // (_MAXIMA_PER_MATCH * k)))
+    maxima = scores[:, : width - width % depth].reshape(n_rows, depth, width // depth).max(axis=1)
+    if width >= k:
+        maxima.partition(maxima.shape[1] - k, axis=1)
+    floors = np.maximum(floors, maxima[:, -k] if width >= k else np.full(n_rows, -np.inf))
+    kept = scores >= _a_hair_below(floors)[:, None]
     crowded = np.flatnonzero(np.count_nonzero(kept, axis=1) > 2 * k)
-    tied = scores[crowded] == kth[crowded, None]
+    tied = scores[crowded] == floors[crowded, None]
     kept[crowded] &= ~tied | (tied.cumsum(axis=1) <= k)
-    return np.divmod(np.flatnonzero(kept), scores.shape[1])
+    return *np.divmod(np.flatnonzero(kept), width), floors
+
+
+def _a_hair_below(floors: np.ndarray) -> np.ndarray:
+    return np.maximum(floors - 1e-12 * np.abs(floors), np.finfo(float).min)

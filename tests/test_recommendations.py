@@ -2,8 +2,11 @@
 
 import numpy as np
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 
 from tastemill.config import RunParams
+from tastemill.functions.heads import DenseHead
 from tastemill.jobs import embeddings, recommendations, runs
 from tastemill.jobs.ingest_sql import INGEST_RATINGS
 from tastemill.models.model import EmbeddingModel
@@ -11,8 +14,11 @@ from tastemill.models.network import Network
 from tastemill.models.recommend import recommend, recommend_approximately
 from tastemill.operators.blocks import BLOCK_ROWS_SETTING
 from tastemill.operators.features import attach_counts
+from tastemill.operators.nearest import Matcher, best_per_row
+from tastemill.operators.norm_bounds import NormBlocks
 from tastemill.operators.scaling import QuantileScalerModel
 from tastemill.operators.similarity import approximate_neighbors, group_similarity
+from tastemill.operators.towers import Towers
 from tastemill.sources.runs import RunStore
 from tastemill.sources.tables import read_table, small_frame
 from tests.helpers import (
@@ -76,6 +82,9 @@ def recall_of(found, query_ids, target_ids, scores):
     lists = dict(list(lists.sort_values("rank").groupby("query")))
     for query_id, own in zip(query_ids, scores):
         n = min(10, np.isfinite(own).sum())
+        if not n:
+            assert query_id not in lists
+            continue
         rows = lists[query_id]
         assert list(rows["rank"]) == list(range(1, n + 1)) and rows.target.is_unique
         assert sorted(zip(-rows.score, rows.target)) == list(zip(-rows.score, rows.target))
@@ -185,6 +194,76 @@ def test_approximate_lists_may_be_longer_than_the_cells_are_many(spark):
     assert rows_of(recommend_approximately(model, ratings)) == rows_of(recommend(model, ratings))
 
 
+@settings(deadline=None, database=None)
+@given(st.integers(1, 700), st.integers(1, 12), st.sampled_from([1, 5, 10**6]), st.integers(-1, 4))
+def test_the_best_of_a_row_are_among_those_kept(width, k, n_values, floor):
+    scores = np.random.default_rng(width).integers(-1, n_values, (4, width)).astype(float)
+    scores[scores < 0] = -np.inf
+    rows, columns, _ = best_per_row(scores, k, floor)
+    for row, own in enumerate(scores):
+        best = [column for column in np.argsort(-own, kind="stable")[:k] if own[column] >= floor]
+        assert set(best) <= set(columns[rows == row]) and (rows == row).sum() <= 17 * k + 16
+    assert (scores[rows, columns] >= floor).all()
+
+
+def test_users_skip_blocks_of_short_items_and_get_the_same_lists(spark):
+    rng = np.random.default_rng(0)
+    users = rng.normal(size=(200, 8)).astype(np.float32)
+    items = (rng.normal(size=(2000, 8)) * rng.lognormal(size=(2000, 1))).astype(np.float32)
+    users[0], items[:3], items[50:250] = 0, 0, items[50]
+    longest = np.argsort(-np.linalg.norm(items, axis=1))[:995]
+    ratings = table(spark, "ratings", [(1, int(item), 4, 0) for item in longest])
+    scores = users.astype(float) @ items.T
+    scores[1, longest] = -np.inf
+    model = dot_model(spark, list(enumerate(users)), list(enumerate(items)))
+    spark.conf.set(BLOCK_ROWS_SETTING, "100")
+    assert_best_lists(recommend(model, ratings), range(200), range(2000), scores)
+
+    queries = model.factors["user"].toDF("query_id", "vec")
+    seen = ratings.selectExpr("user_id AS query_id", "item_id AS target_id")
+    by_norm = NormBlocks.of(model.factors["item"].toDF("target_id", "vec"))
+    first = by_norm.first_matches(10, queries, seen)
+    visits = by_norm.later_visits(10, queries, first).toPandas().query_id.value_counts()
+    assert by_norm.blocks.count == 20 and visits[0] == visits[1] == 19
+    assert visits.sum() < 0.1 * 19 * 200
+
+
+@pytest.mark.parametrize("fits", [True, False])
+def test_reranked_lists_hold_most_true_items(spark, medium_dir, odd_dir, fits):
+    folder = medium_dir if fits else odd_dir
+    if not fits:
+        let_nothing_fit(spark)
+    found, store = recommendations.retrieve_and_rerank(spark, folder), RunStore(spark, folder)
+    assert found.dtypes[:2] == [("model_type", "string"), ("run_id", "bigint")]
+    for model_type in ("concatenated", "deep", "hybrid"):
+        run_id = store.best(model_type).run_id
+        own = found.filter(f"model_type = '{model_type}' AND run_id = {run_id}")
+        assert recall_of(own.drop("model_type", "run_id"), *all_scores(folder, run_id)) >= 0.9
+
+
+def test_a_network_that_towers_imitate_badly_gets_a_longer_shortlist(spark):
+    rng, network = np.random.default_rng(0), Network("concatenated", 64)
+    users, items = (rng.normal(size=(n, 64)).astype(np.float32) for n in (700, 1500))
+    # Each unit has a twin of opposite sign, which leaves the network no linear part.
+    kernel, weights = rng.normal(size=(128, 32), scale=0.1), np.resize([1.0, -1.0], (32, 1))
+    layers = [(np.hstack([kernel, -kernel]), np.zeros(64)), (np.vstack([weights] * 2), np.zeros(1))]
+    factors = dot_model(spark, list(enumerate(users)), list(enumerate(items))).factors
+    model, ratings = EmbeddingModel(network, factors, layers), table(spark, "ratings", [])
+    scores = np.hstack([np.abs(u @ kernel[:64] + items @ kernel[64:]) @ weights for u in users]).T
+
+    head = DenseHead(layers, [*range(64)], [*range(64, 128)])
+    sides = factors["user"].toDF("query_id", "vec"), factors["item"].toDF("target_id", "vec")
+    towers = Towers.fit(head, *sides)
+    sides = towers.for_queries(sides[0]), towers.for_targets(sides[1])
+    unaided = Matcher(10, head, shortlist=30).exact(*sides)
+    assert recall_of(unaided, range(700), range(1500), scores) < 0.9
+
+    lists = recommend_approximately(model, ratings)
+    assert recall_of(lists, range(700), range(1500), scores) >= 0.95
+    shuffled = model.with_factors("user", factors["user"].repartition(5))
+    assert rows_of(recommend_approximately(shuffled, ratings)) == rows_of(lists)
+
+
 def test_similar_users_hold_most_true_neighbours(spark, medium_dir):
     ids, vectors = vectors_of(medium_dir, "user", RunStore(spark, medium_dir).best().run_id)
     ids, vectors = ids[vectors.any(axis=1)], vectors[vectors.any(axis=1)]
