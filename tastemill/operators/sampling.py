@@ -143,19 +143,21 @@ def _identity(rows: DataFrame) -> list[Column | str]:
 class ObservedTimes:
     """The ``epoch_s`` of some rows, to be drawn from with replacement.
 
-    Rows are counted per distinct time, so each time covers a stretch of row positions. A new
-    row draws a position, goes to the block of times that holds it and finds its stretch there.
+    One scan counts the rows per distinct time, and all else comes from that stored histogram. Each
+    time covers a stretch of row positions. A new row draws a position, goes to the block of times
+    that holds it and finds its stretch there.
     Times are lined up by their hash, which gives even blocks of any size without a global sort.
     """
 
     def __init__(self, observed: DataFrame):
         capacity = _TIMES_PER_VECTOR * block_rows(observed.sparkSession)
-        n_blocks = observed.agg(F.approx_count_distinct("epoch_s")).first()[0] // capacity + 1
         key = F.shiftright(draw_key(SEED, "times", "epoch_s"), DRAW_BITS - _TIME_KEY_BITS)
+        histogram = stage(observed.groupBy("epoch_s").agg(F.count("*").alias("n")))
+        n_blocks = histogram.count() // capacity + 1
         placed = {"key": key, "block": F.shiftright(key * n_blocks, _TIME_KEY_BITS).cast("int")}
-        times = observed.groupBy("epoch_s").agg(F.count("*").alias("n")).withColumns(placed)
+        times = histogram.withColumns(placed)
         self._blocks = Blocks(times, n_blocks, capacity)
-        sizes = dict(observed.groupBy(placed["block"]).count().collect())
+        sizes = dict(times.groupBy("block").sum("n").collect())
         self._sizes = [sizes.get(block, 0) for block in range(n_blocks)]
 
     def assign(self, rows: DataFrame, n_rows: int, seed: int = SEED) -> DataFrame:
