@@ -1,14 +1,20 @@
-"""Pages as trees of text blocks, and the alignment of two such trees."""
+"""Pages as trees of text blocks, without what their own markup declares to be no article."""
 
 from __future__ import annotations
 
 import re
+from collections import Counter
 from html import unescape
 from itertools import groupby
 from operator import itemgetter
 from typing import NamedTuple
 
-TEXT = "#text"
+from tastemill.llm.tree_matching import TEXT
+
+HEADINGS = frozenset(f"h{level}" for level in range(1, 7))
+RUNNING_TEXT = HEADINGS | {TEXT, "p", "ul", "ol", "dl", "pre", "blockquote"}
+# It ends the label of an element whose name only hints at furniture.
+HINTED = ".?"
 
 # HTML elements by kind: those that run within a line, hold nothing, or only frame the page.
 _INLINE = frozenset(
@@ -35,8 +41,18 @@ _FURNITURE_WORDS = frozenset(
     "complementary consent contentinfo cookie cookies footer masthead menu nav navbar navigation "
     "newsletter notice popup promo related share sidebar social sponsor sponsored subscribe".split()
 )
-# Elements nested deeper are merged into their ancestor, as browsers do.
-_MAX_DEPTH = 100
+# Of those words, the ones that count within a line, and the ones that never frame an article.
+_ADVERT_WORDS = frozenset("ad ads advert advertisement".split())
+_COMMENT_WORDS = frozenset(["comment", "comments"])
+# Words that only say where or in what form furniture comes, as in "left-sidebar" or "comment-list".
+_LAYOUT_WORDS = frozenset(
+    "area article articles bar block body bottom box button buttons container content form icons "
+    "inner item items left link links list main page panel post posts primary reader right section "
+    "site slot stories text thread tools top unit user widget wrap wrapper".split()
+)
+# Deeper down, plain elements are merged into their ancestor; from twice that depth, all are.
+_PLAIN_DEPTH = 64
+_LANDMARKS = frozenset(["article", "main", "header", "h1"])
 
 _MARKUP = re.compile(
     r"""<(?:!--.*?(?:-->|\Z)
@@ -64,20 +80,33 @@ class Outline(NamedTuple):
 
 
 class _Element:
-    __slots__ = ("tag", "label", "children", "is_hidden", "is_suspect", "holds_lead")
+    """``furniture`` has the words of the names that mean just that; ``is_hidden`` needs no name."""
+
+    __slots__ = ("tag", "label", "children", "depth", "is_hidden", "furniture", "holds", "prose")
 
     def __init__(self, tag: str, attributes: str = ""):
-        self.tag, self.label, self.children = tag, tag, []
-        self.is_hidden, self.is_suspect = tag in _FURNITURE, tag == "form"
-        self.holds_lead = tag in ("h1", "main")
+        self.tag, self.label, self.children, self.depth = tag, tag, [], 0
+        self.is_hidden, self.furniture = tag in _FURNITURE, {tag} & {"form"}
+        self.holds, self.prose = {tag} & _LANDMARKS, 0
         if attributes:
             values = dict(_ATTRIBUTE.findall(attributes.lower()))
             style = values.get("style", "").replace(" ", "")
-            classes = _LETTERS.findall(values.get("class", ""))
-            names = _LETTERS.findall(f"{values.get('id', '')} {values.get('role', '')}")
-            self.label = ".".join([tag, *(classes or names)[:1]])
             self.is_hidden |= "hidden" in values or "display:none" in style
-            self.is_suspect |= not _FURNITURE_WORDS.isdisjoint(classes + names)
+            names = " ".join(values.get(kind, "") for kind in ("class", "id", "role"))
+            words = _LETTERS.findall(names)
+            self.label = ".".join([tag, *words[:1]])
+            if not _FURNITURE_WORDS.isdisjoint(words) and tag not in HEADINGS:
+                self.label += HINTED
+                for name in (set(_LETTERS.findall(name)) for name in names.split()):
+                    if name & _FURNITURE_WORDS and name - _LAYOUT_WORDS <= _FURNITURE_WORDS:
+                        self.furniture |= name
+
+    def is_furniture(self, page_prose: int) -> bool:
+        """Frames around the article are often named after the furniture that lies beside it."""
+        if not self.furniture or self.holds & {"h1", "main"}:
+            return False
+        may_frame = "article" in self.holds or not self.furniture <= _FURNITURE_WORDS
+        return bool(self.furniture & _COMMENT_WORDS) or not may_frame or 2 * self.prose < page_prose
 
 
 def outline(html: str) -> Outline:
@@ -96,7 +125,8 @@ def outline(html: str) -> Outline:
         if text:
             builder.add_text(text)
     builder.end_block()
-    shape, leaves = _fold(builder.open_elements[0], in_article=False)
+    prose = [len(text) - linked for text, linked in zip(builder.texts, builder.link_chars)]
+    shape, leaves = _fold(builder.open_elements[0], prose, sum(prose), in_article=False)
     return Outline(shape, builder.texts, builder.link_chars, leaves)
 
 
@@ -106,12 +136,13 @@ class _TreeBuilder:
     def __init__(self):
         self.open_elements, self.texts, self.link_chars = [_Element("page")], [], []
         self._pieces, self._linked, self._in_link, self._muted = [], 0, False, []
+        self._n_open = Counter()
 
     def open(self, tag: str, attributes: str) -> None:
         if tag in _INLINE:
             self._in_link |= tag == "a" and "href" in attributes
             element = _Element(tag, attributes)
-            if self._muted or element.is_hidden or element.is_suspect:
+            if self._muted or element.is_hidden or element.furniture & _ADVERT_WORDS:
                 self._muted.append(tag)
         elif tag in _BREAKS:
             self.end_block()
@@ -119,10 +150,8 @@ class _TreeBuilder:
             self.end_block()
             path, closed = self.open_elements, _CLOSES.get(tag, ())
             while path[-1].tag == "p" or path[-1].tag in closed:
-                path.pop()
-            if len(path) < _MAX_DEPTH:
-                path[-1].children.append(_Element(tag, attributes))
-                path.append(path[-1].children[-1])
+                self._pop()
+            self._push(_Element(tag, attributes))
 
     def close(self, tag: str) -> None:
         if tag in _INLINE:
@@ -132,10 +161,8 @@ class _TreeBuilder:
         elif tag not in _IGNORED:
             self.end_block()
             self._in_link, self._muted = False, []
-            for depth in range(len(self.open_elements) - 1, 0, -1):
-                if self.open_elements[depth].tag == tag:
-                    del self.open_elements[depth:]
-                    break
+            while self._n_open[tag] and self._pop() != tag:
+                continue
 
     def add_text(self, text: str) -> None:
         if not self._muted:
@@ -150,22 +177,39 @@ class _TreeBuilder:
                 self.link_chars.append(min(self._linked, len(text)))
             self._pieces, self._linked = [], 0
 
-
-def _fold(element: _Element, in_article: bool) -> tuple[list, list[list[int]]]:
-    """An element's shape and its leaves' blocks. Furniture and empty elements have no leaves.
-
-    A suspect name does not count against an element that holds the page's headline or main part.
-    """
+    def _push(self, element: _Element) -> None:
+        parent, is_unwanted = self.open_elements[-1], element.is_hidden or element.furniture
+        limit = _PLAIN_DEPTH * (2 if is_unwanted or element.holds else 1)
+        element.depth = parent.depth + (parent.depth < limit)
+        if element.depth > parent.depth:
+            parent.children.append(element)
+        elif not is_unwanted:
+            element.children = parent.children
+        self.open_elements.append(element)
+        self._n_open[element.tag] += 1
+
+    def _pop(self) -> str:
+        tag = self.open_elements.pop().tag
+        self._n_open[tag] -= 1
+        return tag
+
+
+def _fold(
+    element: _Element, prose: list[int], page_prose: int, in_article: bool
+) -> tuple[list, list[list[int]]]:
+    """An element's shape and its leaves' blocks. Furniture and empty elements have no leaves."""
     shapes, leaves, children = [], [], []
     in_article |= element.tag in ("article", "main")
     if not element.is_hidden and (in_article or element.tag != "header"):
         for child in element.children:
             if isinstance(child, int):
                 children.append(([TEXT, []], [[child]]))
-            elif (folded := _fold(child, in_article))[1]:
+                element.prose += prose[child]
+            elif (folded := _fold(child, prose, page_prose, in_article))[1]:
                 children.append(folded)
-                element.holds_lead |= child.holds_lead
-    if element.holds_lead or not element.is_suspect:
+                element.holds |= child.holds
+                element.prose += child.prose
+    if not element.is_furniture(page_prose):
         for shape, run in groupby(children, itemgetter(0)):
             run = [blocks for _, blocks in run]
             if len(run) > 3:
@@ -174,53 +218,3 @@ def _fold(element: _Element, in_article: bool) -> tuple[list, list[list[int]]]:
             shapes += [shape] * len(run)
             leaves += [leaf for blocks in run for leaf in blocks]
     return [element.label, shapes], leaves
-
-
-class Node(NamedTuple):
-    """A node of a shape, with the numbers of the leaves below it and its count of nodes."""
-
-    label: str
-    children: list[Node]
-    leaves: range
-    size: int
-
-    @classmethod
-    def of(cls, shape: list, first_leaf: int = 0) -> Node:
-        """The tree of a shape."""
-        label, children, end = shape[0], [], first_leaf + (shape[0] == TEXT)
-        for child in shape[1]:
-            children.append(cls.of(child, end))
-            end = children[-1].leaves.stop
-        return cls(label, children, range(first_leaf, end), 1 + sum(c.size for c in children))
-
-    @property
-    def tag(self) -> str:
-        """The element's name."""
-        return self.label.partition(".")[0]
-
-
-def match_trees(one: Node, other: Node) -> tuple[float, list[tuple[int, int]]]:
-    """Simple tree matching (Yang, 1991): the most nodes that pair up in order, and the leaf pairs.
-
-    A fraction is added for pairs of first or last children, which decides between equal matchings.
-    """
-    if one.label != other.label:
-        return 0, []
-    if one.label == TEXT:
-        return 1, [(one.leaves.start, other.leaves.start)]
-    # A cell holds the best score so far, and its matched children as a linked list.
-    above = [(0, None)] * (len(other.children) + 1)
-    for i, left in enumerate(one.children):
-        row = above[:1]
-        for j, right in enumerate(other.children):
-            score, pairs = match_trees(left, right)
-            is_last = left is one.children[-1] and right is other.children[-1]
-            score += bool(score) * (2 * (i == j == 0) + is_last) / 1000
-            diagonal = (above[j][0] + score, (pairs, above[j][1]))
-            row.append(max(row[j], above[j + 1], diagonal, key=itemgetter(0)))
-        above = row
-    (total, chain), leaf_pairs = above[-1], []
-    while chain:
-        pairs, chain = chain
-        leaf_pairs += pairs
-    return 1 + total, leaf_pairs

@@ -4,8 +4,8 @@
 2. Each distinct shape of a host, its layout, is aligned by simple tree matching with the host's
    most common similar shape. Layouts unlike the common ones are aligned among themselves in
    further passes, until none is left. Leaves that align with the same leaf are one slot.
-3. Slots are measured over all their pages. A constant slot is template. The varying slots of the
-   article are content; where the markup names no article, it is the subtree with most varying text.
+3. Slots are measured over all their stories, however often each was fetched. A constant slot is
+   template, and the varying ones locate the article; see ``regions``.
 4. The layouts' wrappers are joined back to the pages.
 
 Pages are never grouped by host, only their aggregates, so a host may be of any size.
@@ -23,8 +23,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tastemill.llm.batches import annotate
-from tastemill.llm.html_trees import TEXT, Node, match_trees, outline
+from tastemill.llm.html_trees import Outline, outline
 from tastemill.llm.joins import attach
+from tastemill.llm.regions import Slot, main_text
+from tastemill.llm.tree_matching import Node, match_trees
 from tastemill.operators.joins import lookup
 from tastemill.operators.ordering import top_k
 from tastemill.sources.storage import stage
@@ -32,16 +34,13 @@ from tastemill.sources.storage import stage
 # How many exemplars a host gets in one pass. The number doubles, so varied hosts take few passes.
 _FIRST_EXEMPLARS, _EXEMPLARS_PER_PASS = 8, 128
 _MIN_SIMILARITY = 0.5
-# A slot is constant if it has one text, or rotates a few over at least ten times as many pages.
-_PAGES_PER_CONSTANT = 10
-# How many different pages must agree on a constant, outside and inside of a marked article.
-_SUPPORT, _SUPPORT_IN_ARTICLE = 2, 8
-_MAX_LINK_SHARE = 0.5
-_HEADINGS = frozenset(["h1", "h2", "h3"])
-_RUNNING_TEXT = _HEADINGS | {TEXT, "p", "ul", "ol", "dl", "pre", "blockquote"}
+# Pages tell the same story if they agree in their longest block and all others of this length.
+_STORY_CHARS = 80
 
 _HOST = r"^(?:[A-Za-z][\w+.-]*:)?//(?:[^/?#]*@)?([^/:?#]+)"
-_DIGESTS = "shape string, leaves array<struct<digest: bigint, chars: bigint, links: bigint>>"
+_DIGESTS = (
+    "shape string, story bigint, leaves array<struct<digest: bigint, chars: bigint, links: bigint>>"
+)
 _BLOCKS = "shape string, blocks array<struct<leaf: int, text: string>>"
 _ALIGNED = (
     "site bigint, layout bigint, shape string, n bigint, "
@@ -53,9 +52,9 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
     """``page_id, url, text`` for every row of ``page_id, url, html``, with one block per line.
 
     Null and empty pages give an empty text, and long or broken ones are read to their end. A page
-    without a host is judged alone, by its markup and the weight of its text. Repeated pages each
-    get their row but count once as evidence. Of equally heavy regions the first wins. Other columns
-    play no part, whatever their names, and no rows give no rows.
+    without a host is judged alone, by its markup and the weight of its text. Pages that repeat a
+    story each get their row, but count once as evidence. Of equally heavy regions the first wins.
+    Other columns play no part, whatever their names, and no rows give no rows.
     """
     host = F.lower(F.regexp_extract("url", _HOST, 1))
     site = F.when(host != "", F.xxhash64(host)).otherwise(F.xxhash64("html"))
@@ -75,7 +74,7 @@ def _induce(pages: DataFrame) -> DataFrame:
     slots = _find_slots(layouts)
     leaves = slots.select("layout", F.posexplode("slots").alias("leaf", "slot"))
     leaves = lookup(leaves, stage(_measure_slots(digests, slots)), "slot")
-    facts = F.sort_array(F.collect_list(F.struct("leaf", "n_pages", "n_texts", "chars", "links")))
+    facts = F.sort_array(F.collect_list(F.struct("leaf", *Slot._fields)))
     described = leaves.groupBy("layout").agg(facts.alias("facts")).join(layouts, "layout")
     return described.mapInArrow(_wrap, "layout bigint, content array<boolean>")
 
@@ -101,12 +100,15 @@ def _align_with_commonest(layouts: DataFrame, n_exemplars: int) -> DataFrame:
 
 
 def _measure_slots(digests: DataFrame, slots: DataFrame) -> DataFrame:
-    """Per ``slot``: its pages, its different texts, and its characters in all and in links."""
-    fillings = lookup(digests.select("layout", "leaves"), slots, "layout", count="n")
-    fillings = fillings.select(F.inline(F.arrays_zip("slots", "leaves"))).toDF("slot", "leaf")
-    sums = [F.sum(name).alias(name) for name in ("n_pages", "chars", "links")]
-    texts = fillings.select("slot", "leaf.*", F.lit(1).alias("n_pages")).groupBy("slot", "digest")
-    return texts.agg(*sums).groupBy("slot").agg(F.count("*").alias("n_texts"), *sums)
+    """Per ``slot``, the fields of ``Slot``. Each story fills it once, with one of its texts."""
+    fillings = lookup(digests.select("layout", "story", "leaves"), slots, "layout", count="n")
+    fillings = fillings.select("story", F.inline(F.arrays_zip("slots", "leaves")))
+    fields = ("digest", "chars", "links")
+    chosen = [F.min_by(f"leaves.{name}", "leaves.digest").alias(name) for name in fields]
+    stories = fillings.groupBy(F.col("slots").alias("slot"), "story").agg(*chosen)
+    texts = stories.groupBy("slot", *fields).count()
+    sums = {"n_stories": "count", "n_texts": F.lit(1), "chars": "chars", "links": "links"}
+    return texts.groupBy("slot").agg(*[F.sum(column).alias(name) for name, column in sums.items()])
 
 
 def _layout() -> Column:
@@ -114,13 +116,21 @@ def _layout() -> Column:
 
 
 def _digests(pages: pa.Array) -> list[list]:
-    shapes, digests = [], []
+    shapes, stories, digests = [], [], []
     for page in map(outline, pages.fill_null("").to_pylist()):
         texts = ["\n".join([page.texts[block] for block in leaf]) for leaf in page.leaves]
         links = [sum([page.link_chars[block] for block in leaf]) for leaf in page.leaves]
         shapes.append(json.dumps(page.shape))
+        stories.append(_story(page))
         digests.append([(zlib.crc32(t.encode()), len(t), n) for t, n in zip(texts, links)])
-    return [shapes, digests]
+    return [shapes, stories, digests]
+
+
+def _story(page: Outline) -> int:
+    prose = {n: len(page.texts[n]) - page.link_chars[n] for leaf in page.leaves for n in leaf}
+    least = min(_STORY_CHARS, max(prose.values(), default=0))
+    told = "\n".join(sorted({page.texts[n] for n, chars in prose.items() if chars >= least}))
+    return len(told) << 32 | zlib.crc32(told.encode())
 
 
 def _blocks(pages: pa.Array) -> list[list]:
@@ -162,44 +172,10 @@ def _slots(layout: dict, exemplars: list[dict], known: dict) -> list[tuple[int,
 
 
 def _wrap(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in filter(len, batches):
-        rows = batch.to_pylist()
-        content = [_content(Node.of(json.loads(row["shape"])), row["facts"]) for row in rows]
-        yield pa.record_batch({"layout": batch["layout"], "content": content})
-
-
-def _content(tree: Node, slots: list[dict]) -> list[bool]:
-    """Whether each leaf is main text, from what all pages of the host put into its slot."""
-
-    def varies(slot: dict, support: int) -> bool:
-        few = max(1, slot["n_pages"] // _PAGES_PER_CONSTANT)
-        return slot["n_pages"] < support or slot["n_texts"] > few
+    def content(layout: dict) -> list[bool]:
+        slots = [Slot(*map(facts.get, Slot._fields)) for facts in layout["facts"]]
+        return main_text(Node.of(json.loads(layout["shape"])), slots)
 
-    prose = [(slot["chars"] - slot["links"]) / slot["n_pages"] for slot in slots]
-    marked = list(_outermost(tree, "article")) or list(_outermost(tree, "main"))
-    if marked:
-        region = max(marked, key=lambda node: _weight(node, prose))
-        wanted = [varies(slot, _SUPPORT_IN_ARTICLE) for slot in slots]
-    else:
-        wanted = [varies(s, _SUPPORT) and s["links"] <= _MAX_LINK_SHARE * s["chars"] for s in slots]
-        region = _heaviest_region(tree, [chars * flag for chars, flag in zip(prose, wanted)])
-    return [flag and leaf in region.leaves for leaf, flag in enumerate(wanted)]
-
-
-def _heaviest_region(node: Node, weights: list[float]) -> Node:
-    """Descend while one container has most of the weight, and no heading would be left behind."""
-    heaviest = max(node.children, key=lambda child: _weight(child, weights))
-    has_heading = any(child.tag in _HEADINGS and _weight(child, weights) for child in node.children)
-    dominates = 2 * _weight(heaviest, weights) > _weight(node, weights)
-    if has_heading or not dominates or heaviest.tag in _RUNNING_TEXT:
-        return node
-    return _heaviest_region(heaviest, weights)
-
-
-def _outermost(node: Node, tag: str) -> Iterator[Node]:
-    for child in node.children:
-        yield from [child] if child.tag == tag else _outermost(child, tag)
-
-
-def _weight(node: Node, weights: list[float]) -> float:
-    return sum(weights[node.leaves.start : node.leaves.stop])
+    for batch in filter(len, batches):
+        contents = list(map(content, batch.to_pylist()))
+        yield pa.record_batch({"layout": batch["layout"], "content": contents})

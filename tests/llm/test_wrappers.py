@@ -1,12 +1,17 @@
 import html
 import re
+import time
+from itertools import combinations
 
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from tastemill.llm import jobs
-from tastemill.llm.html_trees import Node, match_trees, outline
+from tastemill.llm.html_trees import outline
+from tastemill.llm.tables import read_table
+from tastemill.llm.tree_matching import TEXT, Node, match_trees
 from tastemill.llm.wrappers import extract_main_text
 from tests.helpers import read_pandas, rows_of
 from tests.llm.helpers import LONG_TEXT, forbid_broadcasts, prose, table, with_clashing_columns
@@ -26,7 +31,18 @@ LONE_PAGES = {
         "T\na\nb"
     ),
     "<nav>only a menu</nav><p>cut <a href='off": "cut",
-    "<div>" * 5000 + "deep": "deep",
+    "<div>" * 5000 + "<nav><p>no</nav>deep<div class=ad>no</div>": "deep",
+    "<article>" * 500 + "<aside>no</aside>deep": "deep",
+    "<div class='content has-sidebar'><article><h2>T</h2><p>a</article></div>": "T\na",
+    "<h1>Site</h1><article class='post category-social'><h2>T</h2><p>a</article>": "T\na",
+    "<div class=sidebar-left><h2 id=comments>Title</h2><p>a b c</div><div class=sidebar>no</div>": (
+        "Title\na b c"
+    ),
+    "<article><p>See <a class=related href=/>the full report</a> today.<section id=related-work>b"
+    "</section><div class=share-this><a href=/>no</a></div></article>": (
+        "See the full report today.\nb"
+    ),
+    "<article>first</article><article>later</article>": "first",
     "".join(f"<p>{line}</p>" for line in LONG_TEXT.split("\n")): LONG_TEXT,
 }
 
@@ -105,6 +121,24 @@ def test_only_constants_of_the_whole_host_leave_a_marked_article(spark):
     ]
 
 
+@pytest.mark.parametrize("n_pages", [1, 2, 7, 8, 40])
+@pytest.mark.parametrize("tag", ["article", "div"])
+def test_an_articles_own_constants_stay_on_a_host_of_any_size(spark, n_pages, tag):
+    texts = [["Ingredients", prose(n, 20), "Serves 4.", prose(f"{n}", 20)] for n in range(n_pages)]
+    pages = [("//a.example", f"<{tag}>{markup(blocks)}</{tag}>") for blocks in texts]
+    assert texts_of(spark, pages) == list(map("\n".join, texts))
+
+
+@pytest.mark.parametrize(("tag", "n_stories", "n_fetches"), [("article", 3, 10), ("div", 1, 2)])
+def test_a_story_that_is_fetched_again_is_no_template(spark, tag, n_stories, n_fetches):
+    stories = [article(n) for n in range(n_stories)] * n_fetches
+    pages = [
+        ("//a.example", f"<{tag}>{markup(blocks)}</{tag}><div class=x>Served in {n} ms</div>")
+        for n, blocks in enumerate(stories)
+    ]
+    assert texts_of(spark, pages) == list(map("\n".join, stories))
+
+
 def test_odd_pages(spark):
     pages = [(url, page) for url in (None, "no host") for page in LONE_PAGES]
     copies = [("http://a.example", "<p>the same page</p>")] * 20
@@ -124,6 +158,38 @@ def test_tree_matching_pairs_nodes_in_order_and_ends_with_ends():
     assert pairs(heading + items, items + heading) == (6, [(1, 0), (2, 1)])
 
 
+def elements(children):
+    return st.tuples(st.sampled_from("ab"), st.lists(children, min_size=1, max_size=5))
+
+
+@settings(deadline=None, database=None, max_examples=300)
+@given(*[st.lists(st.recursive(st.just((TEXT, [])), elements, max_leaves=6), max_size=5)] * 2)
+def test_tree_matching_equals_trying_every_matching(left, right):
+    def most(one, other):
+        choices = [
+            zip(mine, theirs)
+            for n in range(6)
+            for mine in combinations(one[1], n)
+            for theirs in combinations(other[1], n)
+        ]
+        return one[0] == other[0] and 1 + max(sum(most(*p) for p in pairs) for pairs in choices)
+
+    def paths(shape):
+        return [()] if shape[0] == TEXT else [(shape[0], *p) for c in shape[1] for p in paths(c)]
+
+    one, other = ("page", left), ("page", right)
+    n_matched, pairs = match_trees(Node.of(one), Node.of(other))
+    assert n_matched == most(one, other)
+    assert all(paths(one)[i] == paths(other)[j] for i, j in pairs)
+    assert all(list(side) == sorted(set(side)) for side in zip(*pairs))
+
+
+def test_long_pages_align_in_under_a_second():
+    pages = ["<ul><li>a</ul>" + "<h2>a</h2><p>b" * 1000, "<h2>a</h2><p>b<pre>c</pre>" * 667]
+    trees, started = [Node.of(outline(page).shape) for page in pages], time.thread_time()
+    assert len(match_trees(*trees)[1]) == 2 * 667 and time.thread_time() - started < 1
+
+
 @settings(deadline=None, database=None)
 @given(st.lists(st.sampled_from(SHREDS)).map("".join))
 def test_any_string_has_an_outline(page):
@@ -142,3 +208,19 @@ def test_the_job_returns_exactly_the_articles(spark, medium_dir):
     texts = ["\n".join(blocks(page)) for page in pages.html]
     expected = sorted(zip(pages.page_id, pages.url, texts, map(len, texts)))
     assert rows_of(jobs.page_texts(spark, medium_dir)) == expected
+
+
+def test_wrappers_alone_find_the_articles_of_pages_without_any_hints(spark, medium_dir):
+    pages, html = read_table(spark, medium_dir, "pages"), F.col("html")
+    html = F.regexp_replace(html, r"(</?)(article|main|nav|header|footer|aside|form)\b", "$1div")
+    pages = pages.withColumn("html", F.regexp_replace(html, ' (class|id|role)="[^"]*"', ""))
+    right = set(rows_of(jobs.page_texts(spark, medium_dir).select("page_id", "text")))
+
+    def share_right(rows):
+        return len(right & set(rows_of(extract_main_text(rows).drop("url")))) / len(right)
+
+    assert share_right(pages) > 0.99
+    # With a blurb that outweighs the article, only the host's other pages can tell them apart.
+    blurb = F.lit(f"<body><div><p>{prose('about us', 3000)}</p></div>")
+    pages = pages.withColumn("html", F.regexp_replace("html", F.lit("(?i)<body[^>]*>"), blurb))
+    assert share_right(pages) > 0.9 and share_right(pages.withColumn("url", F.lit(""))) < 0.1
