@@ -1,7 +1,8 @@
 """Merkle fingerprints of texts, in built-in column functions alone.
 
-The root hashes the sections, a section its paragraphs, and a paragraph its sentences. Equal roots
-mean equal texts, and following the branches that differ leads to the edited paragraphs.
+The root hashes the sections, a section its paragraphs, and a paragraph its text. Equal roots mean
+equal texts, and following the branches that differ leads to the edited paragraphs. A paragraph also
+lists the hashes of its pieces of a few words, which tell how much of an edited one is left.
 
 A paragraph is a line. A section ends at a blank line, or at one of the paragraphs that their hash
 marks as an end, so that an insertion never moves the borders of later sections.
@@ -14,10 +15,17 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tastemill.sources.storage import stage
+
 _HASH_DIGITS = 32
 # A hash whose first hex digit is lower ends its section: one paragraph in four.
 _SECTION_END_BELOW = "4"
 
+# A piece has 3 to 9 words and ends with the first that closes a sentence or has 3 or 7 characters,
+# so pieces too fall back into step after an edit. A longer run than 16 counts as several words.
+_WORD, _LAST_WORD = r"(?:[^ ]{1,16}+ ?+| )", r"(?:[^ ]{3}|[^ ]{7}|[^ .]{0,15}+\.) "
+_PIECE = rf"{_WORD}{{1,2}}+(?:(?!{_LAST_WORD}){_WORD}){{0,6}}+{_WORD}?+"
+
 
 def fingerprint(docs: DataFrame) -> DataFrame:
     """Add ``tree``, the ``merkle_tree`` of ``text``, and ``fingerprint``, its root.
@@ -32,22 +40,22 @@ def fingerprint(docs: DataFrame) -> DataFrame:
 def merkle_tree(text: Column) -> Column:
     """The tree of a whole text of any length; null counts as empty.
 
-    Its shape is ``{hash, sections: [{hash, paragraphs: [{hash, line, n_chars, sentences}]}]}``,
-    with lines counted from 0 and the sentences given by their hashes.
+    Its shape is ``{hash, sections: [{hash, paragraphs: [{hash, line, n_chars, pieces}]}]}``,
+    with lines counted from 0 and the pieces given by their hashes.
     """
     paragraphs = F.transform(F.split(F.coalesce(text, F.lit("")), "\n"), _paragraph)
     return _branch(_once(paragraphs, _sections), "sections")
 
 
 def likeness(tree: Column, other: Column) -> Column:
-    """The Dice overlap of two trees' distinct leaves: 1 for equal texts, 0 if nothing is shared."""
+    """The Dice overlap of two trees' distinct pieces: 1 for equal texts, 0 if nothing is shared."""
 
     def leaves(root: Column) -> Column:
-        return F.array_distinct(F.flatten(_paragraphs_of(root)["sentences"]))
+        return F.array_distinct(F.flatten(_paragraphs_of(root)["pieces"]))
 
     def overlap(pair: Column) -> Column:
         shared = F.size(F.array_intersect(pair[0], pair[1]))
-        return 2 * shared / (F.size(pair[0]) + F.size(pair[1]))
+        return 2 * shared / F.greatest(F.size(pair[0]) + F.size(pair[1]), F.lit(1))
 
     unequal = _once(F.array(leaves(tree), leaves(other)), overlap)
     return F.when(tree["hash"] == other["hash"], 1.0).otherwise(unequal)
@@ -58,39 +66,43 @@ def locate_edits(before: DataFrame, after: DataFrame) -> DataFrame:
 
     Returns ``doc_id, change, section, line, n_chars``. A change is ``removed``, with its place in
     the old text, or ``added``, with its place in the new one; a rewritten paragraph is both, and
-    one that only moved or was repeated is neither. Only branches that the other version lacks are
-    opened. A document in just one version changes entirely, as does a row without ``doc_id``.
-    Repeated rows count once.
+    one that only moved or was repeated is neither. Edits are sought only in branches that the other
+    version lacks. A document in just one version changes entirely, as does a row without
+    ``doc_id``. Repeated rows count once.
     """
 
-    def unmatched(old: DataFrame, new: DataFrame) -> list[DataFrame]:
-        keys = ["doc_id", "hash"]
-        return [old.join(new, keys, "left_anti"), new.join(old, keys, "left_anti")]
+    def roots(version: DataFrame, change: str) -> DataFrame:
+        paragraphs = "transform(s.paragraphs, p -> struct(p.hash, p.line, p.n_chars)) AS paragraphs"
+        sections = f"transform(tree.sections, s -> struct(s.hash, {paragraphs})) AS sections"
+        return version.selectExpr("doc_id", f"'{change}' AS change", "tree.hash", sections)
+
+    def unmatched(nodes: DataFrame, among: DataFrame) -> DataFrame:
+        other = "if(change = 'added', 'removed', 'added') AS change"
+        keys = among.selectExpr("doc_id", "hash", other)
+        return nodes.join(keys, keys.columns, "left_anti")
 
-    def sections(roots: DataFrame) -> DataFrame:
-        opened = roots.select("doc_id", F.posexplode("sections").alias("section", "node"))
-        return opened.select("doc_id", "section", "node.*")
+    def sections(nodes: DataFrame) -> DataFrame:
+        opened = nodes.select("doc_id", "change", F.posexplode("sections").alias("section", "node"))
+        return opened.select("doc_id", "change", "section", "node.*")
 
     def paragraphs(nodes: DataFrame) -> DataFrame:
-        return nodes.select("doc_id", "section", F.inline("paragraphs"))
+        return nodes.select("doc_id", "change", "section", F.inline("paragraphs"))
 
-    roots = unmatched(*[version.select("doc_id", "tree.*") for version in (before, after)])
-    removed, added = unmatched(*map(paragraphs, unmatched(*map(sections, roots))))
-    removed = removed.withColumn("change", F.lit("removed"))
-    changes = removed.unionByName(added.withColumn("change", F.lit("added")))
-    return changes.select("doc_id", "change", "section", "line", "n_chars").distinct()
+    trees = roots(before, "removed").union(roots(after, "added"))
+    trees = stage(trees.dropDuplicates(["doc_id", "change", "hash"]))
+    branches = stage(sections(unmatched(trees, trees)))
+    edits = unmatched(paragraphs(unmatched(branches, branches)), paragraphs(branches))
+    return edits.select("doc_id", "change", "section", "line", "n_chars").distinct()
 
 
 def _paragraph(text: Column, line: Column) -> Column:
-    def node(sentences: Column) -> Column:
-        return F.struct(
-            _hash(F.array_join(sentences, "")).alias("hash"),
-            line.alias("line"),
-            F.length(text).alias("n_chars"),
-            sentences.alias("sentences"),
-        )
-
-    return _once(F.transform(F.split(text, r"\. "), _hash), node)
+    pieces = F.regexp_extract_all(text, F.lit(_PIECE), 0)
+    return F.struct(
+        _hash(text).alias("hash"),
+        line.alias("line"),
+        F.length(text).alias("n_chars"),
+        F.transform(pieces, lambda piece: F.xxhash64(piece)).alias("pieces"),
+    )
 
 
 def _sections(paragraphs: Column) -> Column:

@@ -1,11 +1,14 @@
 import hashlib
+import random
+import re
+from itertools import pairwise
 
 from pyspark.sql import functions as F
 
 from tastemill.llm.fingerprints import fingerprint, likeness, locate_edits, merkle_tree
 from tastemill.sources.tables import small_frame
 from tests.helpers import physical_plan, rows_of
-from tests.llm.helpers import ODD_TEXTS, documents, prose, with_clashing_columns
+from tests.llm.helpers import LONG_TEXT, ODD_TEXTS, documents, prose, with_clashing_columns
 
 
 def root_of(text):
@@ -14,7 +17,7 @@ def root_of(text):
 
     sections = [""]
     for paragraph in (text or "").split("\n"):
-        own = digest("".join(map(digest, paragraph.split(". "))))
+        own = digest(paragraph)
         sections[-1] += own
         sections += [""] if own < "4" or not paragraph else []
     return digest("".join(digest(section) for section in sections if section))
@@ -34,11 +37,56 @@ def test_fingerprints_need_neither_python_nor_a_shuffle(spark):
     assert not any(node in plan for node in ("Python", "Arrow", "Exchange"))
 
 
-def test_likeness_is_the_share_of_common_sentences(spark):
-    pairs = [(None, ""), ("a. b\nc", "a. b\nc"), ("a. b. c. d", "a. b. c\nx"), ("a", "b")]
+def likenesses(spark, pairs):
     rows = small_frame(spark, "one string, other string", pairs)
     found = rows.select(likeness(merkle_tree(F.col("one")), merkle_tree(F.col("other"))))
-    assert [row[0] for row in found.collect()] == [1.0, 1.0, 0.75, 0.0]
+    return [row[0] for row in found.collect()]
+
+
+def pieces_of(text):
+    pieces = set()
+    for line in (text or "").split("\n"):
+        piece = []
+        for word in re.findall("[^ ]{1,16} ?| ", line):
+            piece.append(word)
+            closes = word.endswith(". ") or (word.endswith(" ") and len(word) in (4, 8))
+            if len(piece) == 9 or (len(piece) >= 3 and closes):
+                pieces.add("".join(piece))
+                piece = []
+        pieces |= {"".join(piece)} - {""}
+    return pieces
+
+
+def test_likeness_is_the_share_of_common_pieces(spark):
+    draw = random.Random(0)
+    texts = [" ".join(draw.choices(["a", "the", "end.", "", "é😀é"], k=60)) for _ in range(20)]
+    pairs = list(pairwise([*texts, *ODD_TEXTS[2:], LONG_TEXT[:-99_999]]))
+    sets = [tuple(map(pieces_of, pair)) for pair in pairs]
+    assert likenesses(spark, pairs) == [2 * len(a & b) / (len(a) + len(b)) for a, b in sets]
+    assert likenesses(spark, [(None, ""), ("", "\n"), ("a", "b")]) == [1, 0, 0]
+
+
+def test_an_edit_within_one_long_sentence_leaves_most_of_it(spark):
+    sentence = prose(0, 400, n_distinct=300)
+    edits = f"one more {sentence}", sentence[: len(sentence) * 3 // 4], prose(1, 400, 300)
+    found = likenesses(spark, [(sentence, edited) for edited in edits])
+    assert found[0] > 0.9 and 0.8 < found[1] < 0.9 and found[2] == 0
+
+
+def test_edits_are_the_lines_that_the_other_version_lacks(spark):
+    draw = random.Random(0)
+    old = [[prose(draw.randrange(60), draw.randrange(2)) for _ in range(n)] for n in range(1, 40)]
+    new = [[prose(draw.random(), 1) if draw.random() < 0.1 else p for p in text] for text in old]
+    expected = [
+        (doc_id, change, line, len(paragraph))
+        for change, one, other in [("removed", old, new), ("added", new, old)]
+        for doc_id, text in enumerate(one)
+        for line, paragraph in enumerate(text)
+        if paragraph not in other[doc_id]
+    ]
+    before, after = (fingerprint(documents(spark, [*map("\n".join, v)])) for v in (old, new))
+    assert rows_of(locate_edits(before, after).drop("section")) == sorted(expected)
+    assert locate_edits(before.limit(0), after.limit(0)).isEmpty()
 
 
 def test_differing_branches_lead_to_the_edits(spark):
