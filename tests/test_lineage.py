@@ -6,7 +6,6 @@ import os
 from dataclasses import replace
 
 import pytest
-from pyspark.sql import functions as F
 
 from tastemill.config import RecommenderConfig, RunParams, SearchConfig, SearchSpace
 from tastemill.jobs import search
