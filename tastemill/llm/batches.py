@@ -18,9 +18,23 @@ from tastemill.functions.arrow import to_array
 # Kernels need some twenty times their input in working arrays, so this bounds a task's memory.
 SLICE_BYTES = 2 << 20
 
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 Kernel = Callable[[pa.Array], Sequence]
 
 
+def map_texts(rows: DataFrame, function: Callable, schema: StructType | str) -> DataFrame:
+    """``mapInArrow`` for rows of any size.
+
+    Spark's batches of 10,000 texts take some hundred MB outside the executor's heap and again in
+    its workers. So unless the session has its own bound on their bytes, it gets that of a slice.
+    """
+    settings = rows.sparkSession.conf
+    if settings.get(_BATCH_BYTES_SETTING, None) is None:
+        settings.set(_BATCH_BYTES_SETTING, SLICE_BYTES)
+    return rows.mapInArrow(function, schema)
+
+
 def text_slices(
     batches: Iterable[pa.RecordBatch], column: str = "text"
 ) -> Iterator[pa.RecordBatch]:
@@ -57,7 +71,7 @@ def annotate(
             results = pa.StructArray.from_arrays(columns, fields.names)
             yield batch.select(returned).append_column("added", results)
 
-    done = packed.mapInArrow(run, schema)
+    done = map_texts(packed, run, schema)
     if keep_text:
         return done.withColumn("row", row_with_text()).select("row.*", "added.*")
     return done.select("row.*", "added.*").drop("text")

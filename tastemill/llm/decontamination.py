@@ -3,13 +3,18 @@
 Words are the runs of ASCII letters and digits and of all other non-ASCII characters, with A-Z
 lower-cased. Every ``window`` consecutive words of a benchmark item form a window; an item with
 fewer, but some, is one window. The hashes of the windows are broadcast, every task slides over its
-documents, and each hash that matches is verified against the window's words. Nothing is shuffled.
+documents once, and each hash that matches is verified against the window's words.
+
+A small benchmark's words are broadcast too, and nothing is shuffled. Of a larger one only the
+hashes are, as a Bloom filter of bounded size, and the few matches are verified by a join.
 """
 
 from __future__ import annotations
 
+import hashlib
 from collections import defaultdict
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from functools import partial
 
 import numpy as np
 import pandas as pd
@@ -18,14 +23,21 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tastemill.config import require
-from tastemill.llm.batches import annotate, offsets, row_with_text
-from tastemill.llm.prefix_sums import with_totals_before
-from tastemill.llm.words import NOT_ALPHANUMERIC, Words, window_hashes
+from tastemill.llm import bloom
+from tastemill.llm.batches import annotate, expand, map_texts, offsets, row_with_text, text_slices
+from tastemill.llm.joins import attach
+from tastemill.llm.words import NOT_ALPHANUMERIC, Words, scramble, window_hashes
+from tastemill.operators.joins import lookup
 from tastemill.sources.storage import stage
 
 WINDOW = 10
 # This much benchmark text makes an index of about 100 MB in each Python worker.
 MAX_INDEX_BYTES = 4 << 20
+# A larger benchmark's filter has this many windows in a word, and at most 64 MB.
+_WINDOWS_PER_WORD, _MAX_FILTER_WORDS = 2, 1 << 23
+
+_WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
+_HITS = "array<struct<word: int, start: int, end: int>>"
 
 
 def find_contamination(
@@ -40,8 +52,7 @@ def find_contamination(
     - ``item_ids``: the sorted, distinct items whose windows occur;
     - ``spans``: each run of hit words as ``{start, end}``, in UTF-8 bytes of the text.
 
-    A benchmark beyond ``max_index_bytes`` is cut into parts of that size, plus at most one item,
-    and the documents are scanned once per part, with the same result.
+    ``max_index_bytes`` is the size up to which a benchmark counts as small; it changes no result.
 
     Null and empty texts have no words, on either side, and long ones are scanned whole. An item
     without id marks words but is not listed. Repeated items count once, while repeated documents
@@ -76,27 +87,11 @@ def cut_contaminated(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW
 def _scan(docs: DataFrame, benchmark: DataFrame, window: int, max_index_bytes: int) -> DataFrame:
     """The findings beside ``text``, with the document's other columns packed into ``row``."""
     require(window > 0, "a window needs at least one word")
-    id_list = f"array<{benchmark.schema['item_id'].dataType.simpleString()}>"
-    hit_list = "array<struct<word: int, start: int, end: int>>"
-    found = docs.select(
-        F.struct("*").withField("text", F.lit("")).alias("row"),
-        "text",
-        F.array().cast(id_list).alias("item_ids"),
-        F.array().cast(hit_list).alias("hits"),
-    )
-    for number, items in enumerate(_parts(benchmark, max_index_bytes)):
-        index = docs.sparkSession.sparkContext.broadcast(_index(items, window))
-        found = annotate(
-            stage(found) if number else found,
-            f"n_words bigint, new_ids {id_list}, new_hits {hit_list}",
-            lambda index=index: _Scanner(*index.value),
-            keep_text=True,
-        )
-        merged = {
-            "item_ids": F.sort_array(F.array_union("item_ids", "new_ids")),
-            "hits": F.sort_array(F.concat("hits", "new_hits")),
-        }
-        found = found.withColumns(merged).drop("new_ids", "new_hits")
+    rows = docs.select(F.struct("*").withField("text", F.lit("")).alias("row"), "text")
+    items = benchmark.select("item_id", "text").filter("text != ''").distinct()
+    is_small = (items.agg(F.sum(F.octet_length("text"))).first()[0] or 0) <= max_index_bytes
+    found = (_verify_in_place if is_small else _verify_by_join)(rows, items, window)
+    found = found.withColumn("item_ids", F.sort_array("item_ids"))
     firsts, lasts = _far_from_neighbour(-1, 2)["start"], _far_from_neighbour(1, 2)["end"]
     spans = F.zip_with(firsts, lasts, lambda a, b: F.struct(a.alias("start"), b.alias("end")))
     n_hit = F.size(_far_from_neighbour(1, 1)).cast("bigint")
@@ -113,60 +108,136 @@ def _far_from_neighbour(side: int, distance: int) -> Column:
     return F.filter("hits", is_far)
 
 
-def _parts(benchmark: DataFrame, max_bytes: int) -> Iterator[pa.Table]:
-    """The distinct items, in one or more parts of bounded size."""
-    items = benchmark.select("item_id", "text").dropna(subset="text").distinct()
-    items = items.withColumn("size", F.octet_length("text"))
-    items = with_totals_before(items, ["item_id", "text"], start="size")
-    last_start = items.agg(F.max("start")).first()[0] or 0
-    for start in range(0, last_start + 1, max_bytes):
-        yield items.filter(F.col("start").between(start, start + max_bytes - 1)).toArrow()
-
-
-def _index(items: pa.Table, window: int) -> tuple[dict[int, np.ndarray], dict[bytes, list]]:
-    """The hashes of the windows of each length, and the items that own each window."""
-    words = Words.of(items["text"], NOT_ALPHANUMERIC)
-    firsts, owners = defaultdict(list), {}
-    for item_id, begin, count in zip(items["item_id"].to_pylist(), words.bounds, words.counts):
-        length = min(window, int(count))
-        for first in range(begin, begin + count - length + 1) if count else ():
-            firsts[length].append(first)
-            owners.setdefault(words.phrase(first, length), []).append(item_id)
+def _verify_in_place(rows: DataFrame, items: DataFrame, window: int) -> DataFrame:
+    """Add ``n_words``, ``item_ids`` and ``hits``, the hit words in their order."""
+    index = rows.sparkSession.sparkContext.broadcast(_index(items.toArrow(), window))
+    added = f"n_words bigint, item_ids array<{items.dtypes[0][1]}>, hits {_HITS}"
+    return annotate(rows, added, lambda: _Scanner(*index.value), keep_text=True)
+
+
+def _verify_by_join(rows: DataFrame, items: DataFrame, window: int) -> DataFrame:
+    """The same. Findings depend on the text alone, so they come back to it by its digest."""
+    schema = f"item_id {items.dtypes[0][1]}, length int, key bigint, phrase string"
+    windows = stage(map_texts(items, partial(_list_windows, window=window), schema))
+    counts = dict(windows.groupBy("length").count().collect())
+    n_words = min(_MAX_FILTER_WORDS, 1 << (sum(counts.values()) // _WINDOWS_PER_WORD).bit_length())
+    known = rows.sparkSession.sparkContext.broadcast(bloom.build(windows, n_words))
+
+    def suspect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in text_slices(batches):
+            words = Words.of(batch["text"], NOT_ALPHANUMERIC)
+            tests = dict.fromkeys(counts, partial(bloom.may_hold, known.value))
+            for length, texts, firsts in _matches(words, tests):
+                yield _suspects(batch["text"], words, length, texts, firsts)
+
+    schema = f"digest binary, phrase string, hits {_HITS}"
+    suspects = stage(map_texts(rows.select("text"), suspect, schema).distinct())
+    asked = stage(suspects.groupBy("phrase").count())
+    owners = lookup(windows, asked, "phrase", "inner").groupBy("phrase", "count")
+    owners = stage(owners.agg(F.collect_set("item_id").alias("item_ids")))
+    findings = (
+        lookup(suspects, owners, "phrase", "inner", count="count")
+        .groupBy("digest")
+        .agg(
+            F.array_distinct(F.flatten(F.collect_set("item_ids"))).alias("item_ids"),
+            F.sort_array(F.flatten(F.collect_list("hits"))).alias("hits"),
+        )
+        .withColumn("hits", _far_from_neighbour(1, 1))
+    )
+    rows = rows.withColumn("digest", F.unhex(F.sha2(F.nvl("text", F.lit("")), 256)))
+    found = attach(rows, findings, "digest", "left", F.expr("8 + size(item_ids) + 4 * size(hits)"))
+    return found.select(
+        "row",
+        "text",
+        F.nvl(F.regexp_count("text", F.lit(_WORD)), F.lit(0)).cast("bigint").alias("n_words"),
+        *[F.nvl(name, F.array()).alias(name) for name in ("item_ids", "hits")],
+    )
+
+
+def _list_windows(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[pa.RecordBatch]:
+    """``item_id, length, key, phrase`` for every window of the items."""
+    for batch in text_slices(batches):
+        words = Words.of(batch["text"], NOT_ALPHANUMERIC)
+        hashes, lengths = words.hashes(), np.minimum(words.counts, window)
+        for length in np.unique(lengths[lengths > 0]).tolist():
+            item, step = expand(np.where(lengths == length, words.counts - length + 1, 0))
+            firsts = words.bounds[item] + step
+            yield pa.record_batch(
+                {
+                    "item_id": batch["item_id"].take(item),
+                    "length": np.full(len(item), length, np.int32),
+                    "key": scramble(window_hashes(hashes, length)[firsts]).view(np.int64),
+                    "phrase": words.phrases(firsts, np.full(len(item), length)),
+                }
+            )
+
+
+def _index(items: pa.Table, window: int) -> tuple[dict[int, np.ndarray], dict[str, list]]:
+    """The keys of the windows of each length, and the items that own each window."""
+    keys, owners = defaultdict(list), {}
+    for found in filter(len, _list_windows(items.to_batches(), window)):
+        keys[found["length"][0].as_py()].append(found["key"].to_numpy().view(np.uint64))
+        for phrase, item_id in zip(found["phrase"].to_pylist(), found["item_id"].to_pylist()):
+            owners.setdefault(phrase, []).append(item_id)
+    return {length: np.unique(np.concatenate(parts)) for length, parts in keys.items()}, owners
+
+
+def _matches(
+    words: Words, tests: dict[int, Callable[[np.ndarray], np.ndarray]]
+) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """For each length: the text and the first word of every window whose key passes its test."""
     hashes = words.hashes()
-    return {n: np.unique(window_hashes(hashes, n)[at]) for n, at in firsts.items()}, owners
+    for length, passes in tests.items():
+        firsts = np.flatnonzero(passes(scramble(window_hashes(hashes, length))))
+        texts = np.searchsorted(words.bounds, firsts, "right") - 1
+        within = firsts + length <= words.bounds[texts + 1]
+        yield length, texts[within], firsts[within]
+
+
+def _suspects(
+    whole: pa.Array, words: Words, length: int, texts: np.ndarray, firsts: np.ndarray
+) -> pa.RecordBatch:
+    distinct, places = np.unique(texts, return_inverse=True)
+    digests = [hashlib.sha256(text.as_buffer()).digest() for text in whole.take(distinct)]
+    lengths, covered = np.full(len(firsts), length), firsts[:, None] + np.arange(length)
+    return pa.record_batch(
+        {
+            "digest": pa.array(digests, pa.binary()).take(places),
+            "phrase": words.phrases(firsts, lengths),
+            "hits": pa.ListArray.from_arrays(offsets(lengths), _as_hits(words, covered.ravel())),
+        }
+    )
+
+
+def _as_hits(words: Words, chosen: np.ndarray) -> pa.StructArray:
+    """Some words by their number and their bytes within their own text."""
+    text = np.searchsorted(words.bounds, chosen, "right") - 1
+    edges = np.stack([words.starts[chosen], words.ends[chosen]]) - words.origins[text]
+    fields = np.int32([chosen - words.bounds[text], *edges])
+    return pa.StructArray.from_arrays(list(fields), ["word", "start", "end"])
 
 
 class _Scanner:
-    """Slides the windows of one index over slices of texts."""
+    """Slides the windows of a small benchmark over slices of texts."""
 
-    def __init__(self, hashes: dict[int, np.ndarray], owners: dict[bytes, list]):
-        self._hash_sets = {length: pd.Index(values) for length, values in hashes.items()}
+    def __init__(self, keys: dict[int, np.ndarray], owners: dict[str, list]):
+        self._tests = {length: partial(_is_among, pd.Index(own)) for length, own in keys.items()}
         self._owners = owners
 
     def __call__(self, texts: pa.Array) -> list:
         words = Words.of(texts, NOT_ALPHANUMERIC)
         is_hit, phrases = np.zeros(len(words.starts), bool), [set() for _ in range(len(texts))]
-        for row, first, length in self._candidates(words):
-            phrase = words.phrase(first, length)
-            if phrase in self._owners:
-                is_hit[first : first + length] = True
-                phrases[row].add(phrase)
+        for length, rows, firsts in _matches(words, self._tests):
+            spelt = words.phrases(firsts, np.full(len(firsts), length)).to_pylist()
+            for row, first, phrase in zip(rows.tolist(), firsts.tolist(), spelt):
+                if phrase in self._owners:
+                    is_hit[first : first + length] = True
+                    phrases[row].add(phrase)
         item_ids = [list(set().union(*map(self._owners.get, found)) - {None}) for found in phrases]
         hit = np.flatnonzero(is_hit)
-        row = np.searchsorted(words.bounds, hit, "right") - 1
-        origin = words.origins[row]
-        fields = np.int32(
-            [hit - words.bounds[row], words.starts[hit] - origin, words.ends[hit] - origin]
-        )
-        hits = pa.StructArray.from_arrays(list(fields), ["word", "start", "end"])
-        bounds = offsets(np.bincount(row, minlength=len(texts)))
-        return [words.counts, item_ids, pa.ListArray.from_arrays(bounds, hits)]
-
-    def _candidates(self, words: Words) -> Iterator[tuple[int, int, int]]:
-        hashes = words.hashes()
-        for length, known in self._hash_sets.items():
-            firsts = np.flatnonzero(known.get_indexer(window_hashes(hashes, length)) >= 0)
-            rows = np.searchsorted(words.bounds, firsts, "right") - 1
-            within = firsts + length <= words.bounds[rows + 1]
-            for row, first in zip(rows[within].tolist(), firsts[within].tolist()):
-                yield row, first, length
+        hits = pa.ListArray.from_arrays(np.searchsorted(hit, words.bounds), _as_hits(words, hit))
+        return [words.counts, item_ids, hits]
+
+
+def _is_among(known: pd.Index, keys: np.ndarray) -> np.ndarray:
+    return known.get_indexer(keys) >= 0

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from tastemill.functions.arrow import to_array
 from tastemill.llm import segments
-from tastemill.llm.batches import offsets, run_starts, text_slices
+from tastemill.llm.batches import map_texts, offsets, run_starts, text_slices
 from tastemill.llm.words import Words, scramble, window_hashes
 from tastemill.session import parallelism
 
@@ -42,7 +42,7 @@ def index_sets(texts: DataFrame, n_bytes: int, width: int, threshold: Fraction)
     send = partial(_send, n_shards=n_shards, width=width, threshold=threshold)
     # Where an entry goes depends on its slice, so a task that is run again must see the same order.
     texts = texts.sortWithinPartitions("doc_id")
-    packed = texts.mapInArrow(send, "shard int, doc_id binary, signature binary, slot binary")
+    packed = map_texts(texts, send, "shard int, doc_id binary, signature binary, slot binary")
     schema = ", ".join(f"{name} bigint" for name in ["doc_id", *_MATCH])
     matches = packed.repartition(n_tasks, "shard").groupBy("shard").applyInArrow(_sieve, schema)
     by_set = matches.repartition(n_tasks, "doc_id").groupBy("doc_id")

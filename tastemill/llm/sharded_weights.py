@@ -17,13 +17,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tastemill.functions.arrow import to_array
-from tastemill.llm.batches import text_slices
+from tastemill.llm import bloom
+from tastemill.llm.batches import map_texts, text_slices
 from tastemill.llm.joins import is_frequent
 
 MAX_HOT_KEYS = 1 << 19
 _FILTER_WORDS = 1 << 19
-# A key's low bits choose a word of the filter, and six bits from each of these places a bit in it.
-_FILTER_SHIFTS = (32, 40, 48, 56)
 
 
 class Terms(NamedTuple):
@@ -49,16 +48,17 @@ def sum_weights(
     context = docs.sparkSession.sparkContext
     is_hot = is_frequent(weights, "count", max_hot_keys)
     hot, tail = (weights.filter(side).select("key", "weight") for side in (is_hot, ~is_hot))
-    shared = context.broadcast([*map(to_array, hot.toArrow().columns), _bloom_filter(tail)])
+    tail_filter = bloom.build(tail, _FILTER_WORDS)
+    shared = context.broadcast([*map(to_array, hot.toArrow().columns), tail_filter])
 
     def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        hot_keys, hot_weights, bloom = shared.value
+        hot_keys, hot_weights, in_tail = shared.value
         kernel, places = make_kernel(), pd.Index(hot_keys)
         for batch in text_slices(batches):
             keys, rows, n_tokens, extra = kernel(batch["text"])
             place = places.get_indexer(keys.view(np.int64))
             found, missing = np.flatnonzero(place >= 0), np.flatnonzero(place < 0)
-            asked = missing[_may_hold(bloom, keys[missing])]
+            asked = missing[bloom.may_hold(in_tail, keys[missing])]
             sums = {
                 "weight": np.bincount(rows[found], hot_weights[place[found]], len(batch)) + 0.0,
                 "n_found": np.bincount(rows[found], minlength=len(batch)),
@@ -73,7 +73,7 @@ def sum_weights(
 
     sums = "struct<weight: double, n_found: bigint, n_tokens: bigint, extra: double>"
     texts = docs.select(F.col("doc_id").cast("bigint"), "text")
-    rows = texts.mapInArrow(look_up, f"doc_id bigint, key bigint, sums {sums}")
+    rows = map_texts(texts, look_up, f"doc_id bigint, key bigint, sums {sums}")
     # The sums over hot keys ride through the join unmatched, spread by their document.
     spread = F.coalesce(rows["key"], F.xxhash64(rows["doc_id"]))
     matches = (spread == tail["key"]) & rows["sums"].isNull()
@@ -84,20 +84,3 @@ def sum_weights(
         F.sum("sums.n_tokens").alias("n_tokens"),
         F.sum("sums.extra").alias("extra"),
     )
-
-
-def _bloom_filter(table: DataFrame) -> np.ndarray:
-    bits = [f"shiftleft(1L, int(shiftright(key, {shift}) & 63))" for shift in _FILTER_SHIFTS]
-    words = table.groupBy(F.pmod("key", _FILTER_WORDS)).agg(F.bit_or(F.expr(" | ".join(bits))))
-    places, values = map(to_array, words.toArrow().columns)
-    bloom = np.zeros(_FILTER_WORDS, np.uint64)
-    bloom[places] = values.view(np.uint64)
-    return bloom
-
-
-def _may_hold(bloom: np.ndarray, keys: np.ndarray) -> np.ndarray:
-    words = bloom[(keys & (_FILTER_WORDS - 1)).view(np.int64)]
-    present = np.ones(len(keys), np.uint64)
-    for shift in _FILTER_SHIFTS:
-        present &= words >> (keys >> shift & 63)
-    return present.astype(bool)

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tastemill.functions.arrow import to_array
-from tastemill.llm.batches import text_slices
+from tastemill.llm.batches import map_texts, text_slices
 from tastemill.session import parallelism
 
 BITMAP_WORDS = 1 << 21
@@ -54,7 +54,7 @@ class Sieve:
             cells = np.flatnonzero(_totals(batches, min_count) >= min_count)
             yield pa.record_batch({"cell": cells + (key[0].as_py() << _CELL_BITS)})
 
-        entries = docs.mapInArrow(count, "shard int, entries binary")
+        entries = map_texts(docs, count, "shard int, entries binary")
         shards = entries.repartitionById(n_shards, "shard").groupBy("shard")
         words = (
             shards.applyInArrow(full_cells, "cell bigint")

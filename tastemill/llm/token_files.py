@@ -17,17 +17,20 @@ from string import punctuation
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import AddedToken, Tokenizer
 
 from tastemill.config import require
 from tastemill.functions.arrow import to_array
+from tastemill.functions.vectors import count_up_to
 from tastemill.llm.batches import annotate, offsets
 from tastemill.llm.prefix_sums import with_totals_before
 from tastemill.llm.word_cache import WordCache
 from tastemill.sources.storage import stage
 
+# The columns of the stored rows, and what such a row weighs without its text.
+_OWN_COLUMNS, _ROW_BYTES = ("doc_id", "text", "n_tokens", "token_ids", "place", "start"), 64
 _WORDS_PER_CALL = 256
 _LATIN_LETTERS = "".join(filter(str.isalpha, map(chr, range(0x250))))
 _SPACING_PROBE = " One two,\tthree\n 4 "
@@ -40,11 +43,12 @@ class TokenLayout:
     ``encoding`` is ``dictionary``, which bit-packs the ids that occur, or ``delta``. Smaller row
     groups and pages make selective reads cheaper and files slightly larger. Parquet writers in one
     JVM share their choice of encodings, so a job that writes at the same time can change it. The
-    content is the same either way.
+    content is the same either way. A file holds ``text_bytes_per_file`` of text, plus at most one
+    document; by default twice as much as Spark reads in one task.
     """
 
     encoding: str = "dictionary"
-    documents_per_file: int = 25_000
+    text_bytes_per_file: int | None = None
     row_group_bytes: int = 16 << 20
     page_bytes: int = 128 << 10
     compression: str = "zstd"
@@ -103,12 +107,14 @@ def write_tokens(
 
     A null or empty text is just the end id, and a long one stays whole in one list. Repeated rows
     are all written. Rows that share a ``doc_id`` are ordered by a hash of their text, and those
-    without one come first. Null metadata stays null, other columns are left out whatever their
-    names, and no rows give a readable, empty table. An existing folder is an error.
+    without one come first. Null metadata stays null, and metadata named like a column of the files
+    gets the prefix ``meta_``. Other columns are left out whatever their names, and no rows give a
+    readable, empty table. An existing folder is an error.
     """
-    n_files = -(-docs.count() // layout.documents_per_file)
-    n_files = max(n_files, docs.sparkSession.sparkContext.defaultParallelism)
-    rows = docs.select("doc_id", *metadata, "text").repartitionByRange(n_files, "doc_id")
+    kept = [F.col(c).alias(f"meta_{c}" if c.lower() in _OWN_COLUMNS else c) for c in metadata]
+    first_ids = _first_ids(docs, layout)
+    file = count_up_to(F.col("doc_id"), first_ids, "bigint") if first_ids else F.lit(0)
+    rows = docs.select("doc_id", *kept, "text").repartitionById(len(first_ids) + 1, file)
     tokens = encode(rows.sortWithinPartitions("doc_id", F.xxhash64("text")), encoding)
     tokens.write.mode("errorifexists").options(**layout.writer_options()).parquet(path)
     return read_tokens(docs.sparkSession, path)
@@ -129,6 +135,30 @@ def with_starts(stored: DataFrame) -> DataFrame:
     return with_totals_before(rows, ["doc_id", "place"], start="n_tokens")
 
 
+def in_training_order(stored: DataFrame, schedule: DataFrame) -> DataFrame:
+    """One stored row for each ``doc_id, position`` of a ``Mix.training_order``, sorted by that.
+
+    The n-th copy of a document goes to its n-th position, so each id must name one text.
+    """
+    copy = F.row_number().over(Window.partitionBy("doc_id").orderBy("place"))
+    turn = F.row_number().over(Window.partitionBy("doc_id").orderBy("position"))
+    positions = schedule.select("doc_id", "position", turn.alias("_copy"))
+    placed = stored.drop("position").withColumn("_copy", copy).join(positions, ["doc_id", "_copy"])
+    return placed.drop("_copy").orderBy("position")
+
+
+def _first_ids(docs: DataFrame, layout: TokenLayout) -> list[int]:
+    """The ids at which the second and all later files begin. Every core gets a file."""
+    spark, n_bytes = docs.sparkSession, F.nvl(F.octet_length("text"), F.lit(0)).cast("bigint")
+    sizes = stage(docs.groupBy("doc_id").agg(F.sum(n_bytes + _ROW_BYTES).alias("size")))
+    per_core = (sizes.agg(F.sum("size")).first()[0] or 0) // spark.sparkContext.defaultParallelism
+    per_task = spark._jsparkSession.sessionState().conf().filesMaxPartitionBytes()
+    per_file = min(layout.text_bytes_per_file or 2 * per_task, per_core + 1)
+    files = with_totals_before(sizes, ["doc_id"], start="size").filter(f"start >= {per_file}")
+    firsts = files.groupBy(F.expr(f"start div {per_file}")).agg(F.min("doc_id"))
+    return sorted(first for _, first in firsts.collect())
+
+
 class _Encoder:
     """Turns slices of texts into their lengths and ids."""
 

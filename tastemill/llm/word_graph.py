@@ -22,13 +22,12 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tastemill.config import require
 from tastemill.functions.arrow import to_array
-from tastemill.llm.batches import expand, offsets, run_sizes, text_slices
+from tastemill.llm.batches import expand, map_texts, run_sizes, text_slices
 from tastemill.llm.sieve import BITMAP_WORDS, Sieve
 from tastemill.llm.words import Words, scramble, window_hashes
 from tastemill.sources.storage import stage
@@ -69,7 +68,7 @@ class WordGraph:
             for batch in text_slices(batches):
                 yield from _edges_and_ends(batch, sieve, order)
 
-        found = texts.mapInArrow(walk, "lang string, size int, phrase string, count bigint")
+        found = map_texts(texts, walk, "lang string, size int, phrase string, count bigint")
         found = stage(_added_up(found, "size").sortWithinPartitions("size"))
         sieve.bitmap.destroy()
         is_frequent = F.col("count") >= min_count
@@ -172,17 +171,12 @@ def _edges_and_ends(batch: pa.RecordBatch, sieve: Sieve, order: int) -> Iterator
     piece, step = expand(lengths - end_sizes)
     starts = np.concatenate([firsts[piece] + step, firsts + lengths - end_sizes])
     sizes = np.concatenate([np.full(len(piece), order), end_sizes])
-
-    phrase, place = expand(sizes)
-    words = pieces.words.spellings().take(starts[phrase] + place)
-    space = pa.scalar(b" ", pa.large_binary())
-    phrases = pc.binary_join(pa.LargeListArray.from_arrays(offsets(sizes), words), space)
+    phrases = pieces.words.phrases(starts, sizes)
     columns = {
         "lang": pa.concat_arrays([batch["lang"].take(pieces.rows[starts]), batch["lang"]]),
         "size": np.pad(sizes, (0, len(batch))).astype(np.int32),
-        "phrase": pa.concat_arrays([phrases.cast(pa.binary()), pa.repeat(b"", len(batch))]),
+        "phrase": pa.concat_arrays([phrases, pa.repeat("", len(batch))]),
         "count": np.append(np.ones(len(sizes), np.int64), pieces.words.counts),
     }
-    columns["phrase"] = columns["phrase"].view(pa.string())
     groups = pa.table(columns).group_by(["lang", "size", "phrase"], use_threads=False)
     yield from groups.aggregate([("count", "sum")]).rename_columns(list(columns)).to_batches()

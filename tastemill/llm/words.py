@@ -6,6 +6,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 from tastemill.llm.batches import expand, offsets
 
@@ -61,19 +62,19 @@ class Words:
         np.add.at(hashes, word, later)
         return hashes
 
-    def spellings(self) -> pa.Array:
-        """The bytes of each word."""
+    def spellings(self, chosen: np.ndarray | None = None) -> pa.Array:
+        """The bytes of each word, or of those with the ``chosen`` numbers."""
         edges = np.append(np.column_stack([self.starts, self.ends]), len(self.buffer))
         buffers = [None, pa.py_buffer(edges), pa.py_buffer(self.buffer)]
         words_and_gaps = pa.Array.from_buffers(pa.large_binary(), len(edges) - 1, buffers)
-        return words_and_gaps.take(np.arange(0, len(words_and_gaps), 2))
-
-    def phrase(self, first: int, length: int) -> bytes:
-        """Consecutive words, joined by single spaces."""
-        starts, ends = (
-            edges[first : first + length].tolist() for edges in (self.starts, self.ends)
-        )
-        return b" ".join([self.buffer[start:end] for start, end in zip(starts, ends)])
+        return words_and_gaps.take(2 * (np.arange(len(self.starts)) if chosen is None else chosen))
+
+    def phrases(self, firsts: np.ndarray, lengths: np.ndarray) -> pa.Array:
+        """Runs of consecutive words, each joined by single spaces."""
+        run, step = expand(lengths)
+        lists = pa.LargeListArray.from_arrays(offsets(lengths), self.spellings(firsts[run] + step))
+        joined = pc.binary_join(lists, pa.scalar(b" ", pa.large_binary()))
+        return joined.cast(pa.binary()).view(pa.string())
 
     def framed(self, values: np.ndarray, n_before: int, before, after) -> np.ndarray:
         """One value per word, with ``before`` repeated ahead of each text and ``after`` behind."""

@@ -1,3 +1,4 @@
+import pyarrow.parquet as pq
 import pytest
 
 from tastemill.llm import jobs
@@ -6,7 +7,15 @@ from tastemill.llm.jobs_sql import BENCHMARK_OVERLAP
 from tastemill.llm.tables import read_table
 from tastemill.sources.storage import write_table
 from tests.helpers import assert_same_rows, physical_plan, rows_of
-from tests.llm.helpers import ODD_TEXTS, documents, prose, query, table, with_clashing_columns
+from tests.llm.helpers import (
+    ODD_TEXTS,
+    documents,
+    forbid_broadcasts,
+    prose,
+    query,
+    table,
+    with_clashing_columns,
+)
 
 ITEMS = [
     (10, "B c, d É"), (9, "c d É"), (9, "c d É"), (3, "Zed!"), (4, None), (5, "?"), (None, "p q")
@@ -42,6 +51,22 @@ def test_spans_or_documents_are_removed_and_all_else_stays(spark):
     assert rows_of(drop_contaminated(docs.union(docs), benchmark, 3)) == rows_of(clean.union(clean))
 
 
+@pytest.mark.parametrize("fits", [True, False])
+def test_a_large_benchmark_gives_the_same_rows_and_stages_no_text(spark, small_dir, tmp_path, fits):
+    if not fits:
+        forbid_broadcasts(spark)
+    spark.conf.set("spark.sql.legacy.setCommandRejectsSparkCoreConfs", "false")
+    spark.conf.set("spark.checkpoint.dir", str(tmp_path))
+    odd = documents(spark, (ODD_TEXTS + TEXTS) * 2, [None] * 99)
+    docs = with_clashing_columns(read_table(spark, small_dir, "documents").union(odd))
+    items = table(spark, "benchmark", [*ITEMS, (7, prose(1199, 40)), (8, prose(1199, 12))])
+    benchmark = read_table(spark, small_dir, "benchmark").union(items)
+    joined, in_place = (find_contamination(docs, benchmark, 10, size) for size in (1000, 10**6))
+    assert rows_of(joined) == rows_of(in_place) and joined.dtypes == in_place.dtypes
+    staged = [pq.read_schema(path).names for path in tmp_path.rglob("*.parquet")]
+    assert staged and not any({"text", "row"} & set(names) for names in staged)
+
+
 def test_empty_tables(spark):
     docs = documents(spark, TEXTS, [None] * len(TEXTS))
     assert rows_of(drop_contaminated(docs, table(spark, "benchmark", []))) == rows_of(docs)

@@ -4,11 +4,13 @@ from concurrent.futures import wait
 from itertools import accumulate
 
 import numpy as np
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from tokenizers import Tokenizer
 
 from tastemill.llm import jobs
+from tastemill.llm.batches import SLICE_BYTES, map_texts
 from tastemill.llm.tables import read_table, tokenizer_file
 from tastemill.llm.token_files import TokenEncoding, TokenLayout, encode, with_starts, write_tokens
 from tests.helpers import physical_plan, read_pandas, rows_of
@@ -37,6 +39,24 @@ def test_odd_rows_read_back_in_order(spark, tmp_path, name, by_word):
     assert rows_of(with_starts(stored).select("doc_id", "start")) == list(zip(ids, starts))
 
 
+def test_files_are_cut_by_bytes_and_clashing_metadata_is_kept(spark, tmp_path):
+    docs = with_clashing_columns(documents(spark, ["long " * 2000] * 20 + ["short"] * 1000))
+    encoding = TokenEncoding(tokenizer_file(jobs.WORD_TOKENIZER), 2, by_word=True)
+    layout = TokenLayout(text_bytes_per_file=40_000)
+    stored = write_tokens(docs, str(tmp_path / "out"), encoding, ["n_tokens", "place"], layout)
+    files = stored.groupBy("place.file_name").sum("n_tokens").collect()
+    assert len(files) == 7 and max(n_tokens for _, n_tokens in files) == 4 * 2001
+    assert set(rows_of(stored.select("meta_n_tokens", "meta_place"))) == {("theirs", "theirs")}
+
+
+def test_texts_reach_python_in_batches_of_bounded_size(spark):
+    def sizes(batches):
+        yield pa.record_batch({"size": [batch.nbytes for batch in batches]})
+
+    texts = spark.range(300, numPartitions=1).selectExpr("repeat('x', 100000) || id AS text")
+    assert max(map_texts(texts, sizes, "size bigint").collect()).size < SLICE_BYTES + 200_000
+
+
 def test_every_letter_and_mark_is_encoded_by_word_as_in_a_whole_text(spark):
     draw, signs = random.Random(0), [*map(chr, range(0x400)), *".,;:!? ab" * 50]
     texts = [
