@@ -1,6 +1,8 @@
 """From raw documents to token files, in five stages.
 
-Each stage is a function of ``(spark, docs, sf_dir)``. All but the last return rows of ``docs``.
+Each stage is a function of ``(spark, docs, sf_dir)``. All but the last return unchanged rows of
+``docs``, whatever other columns those have and whatever these are named. Every stage reads texts
+whole, however long, and gives no rows for no rows.
 """
 
 from __future__ import annotations
@@ -15,28 +17,57 @@ from tastemill.sources.storage import new_folder, short_lived_scratch, write_tab
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The documents that read like the well-labelled ones of their language."""
+    """The documents that read like the well-labelled ones of their language.
+
+    Null and empty texts go, and so do rows without an id. Rows that share one stay or go together.
+    Null is a language like any other, a text just at its threshold stays, and without labels no
+    text is rejected for how it reads.
+    """
     return quality.drop_low_quality(docs, quality.trusted_ids(read_table(spark, sf_dir, "labels")))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The document with the lowest id in each group of exact and near copies."""
+    """The document with the lowest id in each group of exact and near copies.
+
+    Null and empty texts are copies of nothing and stay. Rows without an id go, and of rows that
+    share one, the first by text stays.
+    """
     return JaccardJoin(docs).survivors()
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The documents that hold no passage of the benchmark."""
+    """The documents that hold no passage of the benchmark.
+
+    Each row is judged by its text alone, so repeated rows stay or go together. Null and empty texts
+    stay, as does everything if the benchmark is empty.
+    """
     return drop_contaminated(docs, read_table(spark, sf_dir, "benchmark"))
 
 
-def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Each document as often as the standard mix takes it: never, once or twice."""
-    return jobs.standard_mix(docs).apply(docs)
+def mix_sources(
+    spark: SparkSession, docs: DataFrame, sf_dir: str, out_dir: str | None = None
+) -> DataFrame:
+    """Each document as often as the standard mix takes it: never, once or twice.
 
+    ``out_dir`` receives the fair queue's order as the table ``training_order``. A null source is a
+    source like any other, and null and empty texts weigh nothing. Rows that share their id and
+    source are taken together. Equal finish times go by source.
+    """
+    mix = jobs.standard_mix(docs)
+    if out_dir:
+        write_table(mix.training_order(), out_dir, "training_order")
+    return mix.apply(docs)
 
-def write_token_files(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Store every row's token ids, and list where each lies."""
-    return jobs.store_tokens(docs)
+
+def write_token_files(
+    spark: SparkSession, docs: DataFrame, sf_dir: str, out_dir: str | None = None
+) -> DataFrame:
+    """Store every row's token ids, as ``tokens`` in ``out_dir``, and list where each lies.
+
+    Repeated rows are all stored, those without an id first. A null or empty text is the end id
+    alone. Of the other columns only the language and the source are kept, null or not.
+    """
+    return jobs.store_tokens(docs, out_dir and f"{out_dir}/tokens")
 
 
 STAGES = [
@@ -48,10 +79,15 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to ``documents``. Each reads what the one before it wrote as Parquet."""
-    docs, folder = read_table(spark, sf_dir, "documents"), new_folder(spark, "corpus")
+def run(spark: SparkSession, sf_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Apply the stages to ``documents``. Each reads what the one before it wrote as Parquet.
+
+    The new folder ``out_dir`` gets one table per stage, the ``tokens`` and their
+    ``training_order``, which ``token_files.in_training_order`` puts together.
+    """
+    docs, folder = read_table(spark, sf_dir, "documents"), out_dir or new_folder(spark, "corpus")
     for name, apply in STAGES:
+        options = {"out_dir": folder} if apply in (mix_sources, write_token_files) else {}
         with short_lived_scratch():
-            docs = write_table(apply(spark, docs, sf_dir), folder, name)
+            docs = write_table(apply(spark, docs, sf_dir, **options), folder, name)
     return docs

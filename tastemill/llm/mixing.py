@@ -22,6 +22,7 @@ from tastemill.llm.joins import attach, attach_small_number
 from tastemill.llm.prefix_sums import with_totals_before
 from tastemill.llm.words import Words
 from tastemill.operators.joins import lookup
+from tastemill.operators.ordering import number_rows
 from tastemill.sources.storage import stage
 
 
@@ -38,6 +39,12 @@ class Mix:
     documents: DataFrame
     schedule: DataFrame
 
+    def training_order(self) -> DataFrame:
+        """``position, doc_id, source, epoch``: the schedule, numbered from 0 without ties."""
+        order = ["start", "size", "source", "epoch", "doc_id"]
+        numbered, _ = number_rows(self.schedule, order, "position")
+        return numbered.select("position", "doc_id", "source", "epoch")
+
     def apply(self, docs: DataFrame) -> DataFrame:
         """The rows of the mixed ``docs``, each as often as it is taken, with unchanged columns.
 

@@ -1,7 +1,9 @@
-from collections import Counter
+from collections import Counter, deque
 
 import pytest
+from pyspark.sql import functions as F
 
+from tastemill.functions.draws import draw_key
 from tastemill.llm import jobs
 from tastemill.llm.mixing import SourceMixer
 from tastemill.sources.tables import small_frame
@@ -64,6 +66,27 @@ def test_the_schedule_is_a_fair_queue_cut_at_the_budget(spark):
     assert copies == {"hot": {0, 1}, "mid": {1, 2}, "tiny": {2}, None: {0, 1}, "unwanted": {0}}
 
 
+def test_the_training_order_is_that_of_queues_served_one_document_at_a_time(spark):
+    docs = corpus(spark).filter("text != ''")
+    key = F.struct(F.xxhash64("source", F.isnull("source")), "doc_id")
+    copies = docs.withColumn("epoch", F.explode(F.lit([0, 1])))
+    queues = {source: deque() for source, weight in WEIGHTS.items() if weight}
+    for copy in copies.orderBy("epoch", draw_key(0, "mix", key, "epoch")).collect():
+        queues.get(copy.source, []).append((copy.doc_id, copy.epoch, len(copy.text.split())))
+
+    def finish(source):
+        time = (served[source] + queues[source][0][2]) / WEIGHTS[source]
+        return time, source or ""
+
+    served, expected = Counter(), []
+    while served.total() <= 4000:
+        source = min(filter(queues.get, queues), key=finish)
+        doc_id, epoch, size = queues[source].popleft()
+        served[source] += size
+        expected.append((len(expected), doc_id, source, epoch))
+    assert rows_of(mixed(docs).training_order()) == expected[:-1]
+
+
 def test_only_the_seed_decides_and_rows_come_back_unchanged(spark):
     docs = with_clashing_columns(corpus(spark))
     mix = mixed(docs)

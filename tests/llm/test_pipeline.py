@@ -3,6 +3,7 @@ from collections import Counter
 import corpus_pipeline
 from tastemill.llm.jobs_sql import BENCHMARK_OVERLAP, NEAR_DUPLICATE_GROUPS
 from tastemill.llm.tables import read_table
+from tastemill.llm.token_files import in_training_order, read_tokens
 from tastemill.sources.storage import stage, write_table
 from tests.helpers import rows_of
 from tests.llm.helpers import ODD_TEXTS, documents, query, table, with_clashing_columns
@@ -35,6 +36,14 @@ def test_every_stage_takes_effect_on_what_the_last_one_kept(spark, medium_dir):
     assert ids(stored) == ids(mix)
 
 
+def test_the_token_files_can_be_read_in_the_mixed_order(spark, small_dir, tmp_path):
+    listed = corpus_pipeline.run(spark, small_dir, str(tmp_path))
+    order = spark.read.parquet(str(tmp_path / "training_order.parquet"))
+    rows = in_training_order(read_tokens(spark, str(tmp_path / "tokens")), order).toPandas()
+    assert list(rows.position) == list(range(listed.count()))
+    assert Counter(rows.doc_id) == ids(listed) and (rows.doc_id.diff() == 0).mean() < 0.05
+
+
 def test_odd_rows_pass_through_all_stages(spark, tmp_path):
     write_table(table(spark, "labels", []), str(tmp_path), "labels")
     write_table(table(spark, "benchmark", [(1, "twice")]), str(tmp_path), "benchmark")
