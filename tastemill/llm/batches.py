@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import ctypes
+import sys
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from itertools import pairwise
 
@@ -28,23 +30,29 @@ def map_texts(rows: DataFrame, function: Callable, schema: StructType | str) ->
 
     Spark's batches of 10,000 texts take some hundred MB outside the executor's heap and again in
     its workers. So unless the session has its own bound on their bytes, it gets that of a slice.
+    Workers outlive their tasks, so each task ends by returning its memory to the system.
     """
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from function(batches)
+        _release_memory()
+
     settings = rows.sparkSession.conf
     if settings.get(_BATCH_BYTES_SETTING, None) is None:
         settings.set(_BATCH_BYTES_SETTING, SLICE_BYTES)
-    return rows.mapInArrow(function, schema)
+    return rows.mapInArrow(run, schema)
 
 
 def text_slices(
-    batches: Iterable[pa.RecordBatch], column: str = "text"
+    batches: Iterable[pa.RecordBatch], column: str = "text", n_bytes: int = SLICE_BYTES
 ) -> Iterator[pa.RecordBatch]:
-    """Cut batches into slices with about ``SLICE_BYTES`` in the column. Its values stay whole."""
+    """Cut batches into slices with about ``n_bytes`` in the column. Its values stay whole."""
     for batch in filter(len, batches):
         sizes = to_array(pc.binary_length(batch[column]).fill_null(0))
-        cuts = np.flatnonzero(np.diff(offsets(sizes)[:-1] // SLICE_BYTES)) + 1
+        cuts = np.flatnonzero(np.diff(offsets(sizes)[:-1] // n_bytes)) + 1
         for start, end in pairwise([0, *cuts, len(batch)]):
             yield batch.slice(start, end - start)
-            # Workers outlive their tasks, and Arrow would keep what the largest slice needed.
+            # Arrow would keep what the largest slice needed.
             pa.default_memory_pool().release_unused()
 
 
@@ -103,3 +111,10 @@ def run_starts(values: np.ndarray) -> np.ndarray:
 def run_sizes(starts: np.ndarray) -> np.ndarray:
     """The lengths of the runs that begin at the true places."""
     return np.diff(np.flatnonzero(starts), append=len(starts))
+
+
+def _release_memory() -> None:
+    """The GNU allocator keeps freed pages between live ones until it is asked for them."""
+    pa.default_memory_pool().release_unused()
+    if sys.platform == "linux" and hasattr(library := ctypes.CDLL(None), "malloc_trim"):
+        library.malloc_trim(0)

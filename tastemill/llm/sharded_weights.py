@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from tastemill.functions.arrow import to_array
 from tastemill.llm import bloom
-from tastemill.llm.batches import map_texts, text_slices
+from tastemill.llm.batches import SLICE_BYTES, map_texts, text_slices
 from tastemill.llm.joins import is_frequent
 
 MAX_HOT_KEYS = 1 << 19
@@ -54,7 +54,8 @@ def sum_weights(
     def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hot_keys, hot_weights, in_tail = shared.value
         kernel, places = make_kernel(), pd.Index(hot_keys)
-        for batch in text_slices(batches):
+        # A token may have several keys, so slices are smaller here.
+        for batch in text_slices(batches, n_bytes=SLICE_BYTES // 2):
             keys, rows, n_tokens, extra = kernel(batch["text"])
             place = places.get_indexer(keys.view(np.int64))
             found, missing = np.flatnonzero(place >= 0), np.flatnonzero(place < 0)

@@ -44,7 +44,7 @@ class TokenLayout:
     groups and pages make selective reads cheaper and files slightly larger. Parquet writers in one
     JVM share their choice of encodings, so a job that writes at the same time can change it. The
     content is the same either way. A file holds ``text_bytes_per_file`` of text, plus at most one
-    document; by default twice as much as Spark reads in one task.
+    document; by default four times as much as Spark reads in one task.
     """
 
     encoding: str = "dictionary"
@@ -153,7 +153,7 @@ def _first_ids(docs: DataFrame, layout: TokenLayout) -> list[int]:
     sizes = stage(docs.groupBy("doc_id").agg(F.sum(n_bytes + _ROW_BYTES).alias("size")))
     per_core = (sizes.agg(F.sum("size")).first()[0] or 0) // spark.sparkContext.defaultParallelism
     per_task = spark._jsparkSession.sessionState().conf().filesMaxPartitionBytes()
-    per_file = min(layout.text_bytes_per_file or 2 * per_task, per_core + 1)
+    per_file = min(layout.text_bytes_per_file or 4 * per_task, per_core + 1)
     files = with_totals_before(sizes, ["doc_id"], start="size").filter(f"start >= {per_file}")
     firsts = files.groupBy(F.expr(f"start div {per_file}")).agg(F.min("doc_id"))
     return sorted(first for _, first in firsts.collect())
