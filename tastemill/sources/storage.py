@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tastemill.session import is_local
 
 _MARK_SUCCESS = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
+_CLEAN_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 _MARKER = "_SUCCESS"
 _SCOPED_SCRATCH: ContextVar[list[OwnFolder] | None] = ContextVar("scoped_scratch", default=None)
 
@@ -92,6 +93,20 @@ def short_lived_scratch() -> Iterator[None]:
             written.remove()
 
 
+@contextmanager
+def short_lived_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Have Spark drop a query's shuffle files when it ends, not at some later garbage collection.
+
+    That suits steps whose results are all staged or collected, so that no shuffle is read twice.
+    """
+    before = spark.conf.get(_CLEAN_SHUFFLES)
+    spark.conf.set(_CLEAN_SHUFFLES, True)
+    try:
+        yield
+    finally:
+        spark.conf.set(_CLEAN_SHUFFLES, before)
+
+
 def checkpoint(frame: DataFrame) -> DataFrame:
     """Like ``stage``, for rows that are too large for a columnar file."""
     shared_folder(frame.sparkSession)
