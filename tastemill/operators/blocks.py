@@ -113,8 +113,8 @@ class Blocks:
 
         A few blocks are copied more often, until every core has one.
         """
-        per_block = math.ceil(parallelism(rows.sparkSession) / self.count)
-        for_cores = f"least({2 * per_block - 1}, count div {_MIN_ROWS_PER_COPY})"
+        per_block = 2 * rows.sparkSession.sparkContext.defaultParallelism // self.count
+        for_cores = f"least({per_block - 1}, count div {_MIN_ROWS_PER_COPY})"
         n_copies = f"int(greatest(count div {self.capacity}, {for_cores})) + 1 AS _copies"
         demand = demand.selectExpr("block", n_copies)
 
