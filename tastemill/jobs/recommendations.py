@@ -10,7 +10,13 @@ from pyspark.sql import functions as F
 from tastemill.config import MAX_K, TITLE_PATTERN, TOP_K, RunParams
 from tastemill.functions.scores import predicted_class
 from tastemill.models.model import EmbeddingModel
-from tastemill.models.recommend import RANKED_COLUMNS, as_rows, recommend, recommend_approximately
+from tastemill.models.recommend import (
+    RANKED_COLUMNS,
+    as_rows,
+    audiences,
+    recommend,
+    recommend_approximately,
+)
 from tastemill.operators.features import PAIR, attach_counts, attach_titles, label_ratings
 from tastemill.operators.joins import common_rows, lookup, sized
 from tastemill.operators.ranking_metrics import list_quality
@@ -70,6 +76,14 @@ def recommend_best_run(
     return as_rows(write_table(lists, out_dir or new_folder(spark, "lists"), "recommended_lists"))
 
 
+def item_audiences(spark: SparkSession, data_dir: str, n: int = TOP_K) -> DataFrame:
+    """For each item, the ten users without a rating of it whom the best dot model scores highest.
+
+    That is whom to tell about an item that reaches nobody's own list.
+    """
+    return audiences(*_model_and_ratings(spark, data_dir, "dot"), n)
+
+
 def serve_named_run(
     spark: SparkSession,
     data_dir: str,

@@ -81,6 +81,15 @@ WITH {best_run("dot")}, lists AS ({dot_lists("ratings")})
 SELECT lists.*, title FROM lists LEFT JOIN movies USING (item_id)
 """
 
+ITEM_AUDIENCES = f"""
+WITH {best_run("dot")}
+SELECT item_id, row_number() OVER (PARTITION BY item_id ORDER BY score DESC, user_id)::INT AS rank,
+       user_id, score
+FROM (SELECT user_id, item_id, list_dot_product(u, v) AS score FROM users, items)
+ANTI JOIN ratings USING (user_id, item_id)
+QUALIFY rank <= 10
+"""
+
 REFRESH_RECOMMENDATIONS = f"""
 WITH {best_run("dot")}, {RATING_LINES},
 seen AS (

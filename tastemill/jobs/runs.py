@@ -8,6 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tastemill.config import MAX_K, TITLE_PATTERN, RunParams, require
+from tastemill.operators.classification_metrics import compare_on_shared_rows
+from tastemill.operators.features import PAIR
 from tastemill.plans import audit, evaluation
 from tastemill.sources.delimited import parse_rating_lines
 from tastemill.sources.runs import RunStore
@@ -54,6 +56,19 @@ def reselect_best_run(spark: SparkSession, data_dir: str, out_dir: str | None =
     return audit.reselect(store, ratings, delivered, out_dir or new_folder(spark, "reselection"))
 
 
+def challenge_best_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every other run against the logged winner, on the hold-out rows that the two share.
+
+    Logged objectives come from different hold-out rows, so a small lead may be luck of the draw.
+    """
+    store = RunStore(spark, data_dir)
+    best = store.best()
+    best_run_id = F.lit(best and best.run_id).cast("bigint")
+    others = store.table("predictions").filter(F.col("run_id") != best_run_id)
+    compared = compare_on_shared_rows(others, store.artifact("predictions", best), PAIR, ["run_id"])
+    return compared.select(best_run_id.alias("rival_run_id"), "*")
+
+
 def evaluate_best_run(
     spark: SparkSession,
     data_dir: str,

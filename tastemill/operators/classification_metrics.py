@@ -32,6 +32,31 @@ def loss_and_accuracy(
     )
 
 
+def compare_on_shared_rows(
+    predictions: DataFrame, rival: DataFrame, keys: Sequence[str], groups: Sequence[str] = ()
+) -> DataFrame:
+    """Each group against the ``rival``, on just the labelled ``keys`` that both have scored.
+
+    Gives ``n_shared``, both accuracies, ``n_wins`` and ``n_losses``, where only the group or only
+    the rival is right, and McNemar's ``z``: beyond 2 either way, the lead is hardly chance. A
+    repeated row counts once, with its highest score.
+    """
+
+    def verdicts(rows: DataFrame, name: str, *by: str) -> DataFrame:
+        is_right = (F.max(predicted_class()) == F.col("label")).cast("int").alias(name)
+        return rows.filter(is_scored()).groupBy(*by, *keys, "label").agg(is_right)
+
+    shared = verdicts(predictions, "own", *groups).join(verdicts(rival, "rival"), [*keys, "label"])
+    counted = shared.groupBy(*groups).agg(
+        F.count("*").alias("n_shared"),
+        F.avg("own").alias("accuracy"),
+        F.avg("rival").alias("rival_accuracy"),
+        F.expr("count_if(own > rival) AS n_wins"),
+        F.expr("count_if(own < rival) AS n_losses"),
+    )
+    return counted.withColumn("z", F.expr("try_divide(n_wins - n_losses, sqrt(n_wins + n_losses))"))
+
+
 def cell_counts(threshold: float = DECISION_THRESHOLD) -> list[Column]:
     """The aggregates ``tn``, ``fp``, ``fn`` and ``tp``."""
     predicted = predicted_class(threshold)
