@@ -19,7 +19,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from tastemill.llm import warc_format
-from tastemill.llm.batches import SLICE_BYTES, text_slices
+from tastemill.llm.batches import SLICE_BYTES, map_texts, text_slices
 from tastemill.llm.joins import attach_small_number
 from tastemill.llm.warc_format import BLANK_LINE
 from tastemill.operators.joins import lookup
@@ -77,7 +77,7 @@ def deduplicate(records: DataFrame, min_bytes: int = MIN_REVISIT_BYTES) -> DataF
     Every row gives one record, so of repeated rows one stays and the rest revisit it. No rows give
     no rows. The ids depend on the content alone, not on row order or partitioning.
     """
-    headers = stage(_numbered(records.select(_CAPTURE), F.count("*")))
+    headers = _numbered(records.select(_CAPTURE), F.count("*"))
     is_spare = (F.col("record_type") == "revisit") | (F.col("payload_bytes") >= min_bytes)
     first_copies = headers.withColumn("record_type", F.expr("if(copy = 0, record_type, NULL)"))
     linked = _with_original(headers, first_copies, "date", "url", "record_id")
@@ -121,7 +121,7 @@ def write_archives(records: DataFrame, path: str) -> None:
             members = [warc_format.gzip_member(record)[:-1] for record in encoded]
             yield pa.record_batch({"member": pa.array(members, pa.binary())})
 
-    members = records.select(_COLUMNS).mapInArrow(compress, "member binary")
+    members = map_texts(records.select(_COLUMNS), compress, "member binary")
     write_raw_files(members, path, ".warc.gz", terminator="\0")
 
 
@@ -140,7 +140,7 @@ def read_archives(spark: SparkSession, path: str, payloads: bool = True) -> Data
 
     def parse(lines: DataFrame) -> DataFrame:
         chunks = lines.select("_metadata.file_path", F.col("value").cast("binary"))
-        return chunks.mapInArrow(lambda batches: _parse(batches, to_arrow_schema(schema)), schema)
+        return map_texts(chunks, lambda batches: _parse(batches, to_arrow_schema(schema)), schema)
 
     return parse(streamed).union(parse(whole))
 
@@ -201,7 +201,7 @@ def _without(
 
 def _numbered(rows: DataFrame, n_copies: Column) -> DataFrame:
     """Each distinct row as often as the aggregate says, every ``copy`` with an id of its own."""
-    counted = rows.groupBy(rows.columns).agg(n_copies.alias("n_copies"))
+    counted = stage(rows.groupBy(rows.columns).agg(n_copies.alias("n_copies")))
     copies = repeat_rows(counted, "n_copies", "copy")
     return _with_fresh_ids(copies, F.col("copy")).drop("n_copies")
 
