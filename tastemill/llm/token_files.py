@@ -66,6 +66,8 @@ class TokenLayout:
             "parquet.page.size.row.check.min": 1,
             "parquet.page.size.row.check.max": 100,
             "parquet.page.row.count.limit": 1000,
+            "parquet.column.statistics.enabled#token_ids.list.element": False,
+            "parquet.size.statistics.enabled": False,
             "parquet.enable.dictionary#doc_id": False,
             "parquet.enable.dictionary#token_ids.list.element": self.encoding == "dictionary",
         }

@@ -10,22 +10,29 @@ import pyarrow.compute as pc
 
 from tastemill.functions.arrow import to_array
 from tastemill.llm.batches import offsets
+from tastemill.llm.words import Words
 
 # Frequent words come early, so a full cache simply takes no more.
 _MAX_BYTES = 24 << 20
+# A word may lie in either of two slots. If both are taken it is simply computed again next time.
+_N_SLOTS = 1 << 21
 
 
 class WordCache:
-    """Remembers a value for each word, in two arrays that take a fifth of a dictionary's room."""
+    """Remembers a value for each word, in arrays that take a fifth of a dictionary's room."""
 
-    def __init__(self, kind: pa.DataType):
+    def __init__(self, kind: pa.DataType, n_slots: int = _N_SLOTS):
         self._words, self._values = pa.array([], pa.string()), pa.array([], kind)
+        self._slots = np.full(n_slots, -1, np.int32)
 
     def find(self, distinct: pa.Array) -> pa.Array:
         """The remembered value of each of some distinct words, or null."""
-        asked = pc.index_in(self._words, value_set=distinct)
-        places = np.full(len(distinct), -1)
-        places[to_array(asked.drop_null())] = np.flatnonzero(to_array(asked.is_valid()))
+        places, waiting = np.full(len(distinct), -1), np.arange(len(distinct))
+        for slots in self._slots_of(distinct):
+            held = self._slots[slots[waiting]]
+            waiting, held = waiting[held >= 0], held[held >= 0]
+            is_same = to_array(pc.equal(self._words.take(held), distinct.take(waiting)))
+            places[waiting[is_same]], waiting = held[is_same], waiting[~is_same]
         return self._values.take(pa.array(places, mask=places < 0))
 
     def apply(
@@ -38,7 +45,19 @@ class WordCache:
         new_words = distinct.filter(values.is_null())
         new_values = pa.array(compute(to_array(new_words).tolist()), values.type)
         if self._words.nbytes + self._values.nbytes < _MAX_BYTES:
-            self._words = pa.concat_arrays([self._words, new_words])
-            self._values = pa.concat_arrays([self._values, new_values])
+            self._remember(new_words, new_values)
         values = pc.replace_with_mask(values, values.is_null(), new_values)
         return values.take(coded.indices), offsets(to_array(texts.value_lengths()))
+
+    def _remember(self, words: pa.Array, values: pa.Array) -> None:
+        places, is_waiting = len(self._words) + np.arange(len(words)), np.ones(len(words), bool)
+        for slots in self._slots_of(words):
+            is_free = is_waiting & (self._slots[slots] < 0)
+            self._slots[slots[is_free]] = places[is_free]
+            is_waiting &= self._slots[slots] != places
+        self._words = pa.concat_arrays([self._words, words])
+        self._values = pa.concat_arrays([self._values, values])
+
+    def _slots_of(self, words: pa.Array) -> np.ndarray:
+        """Two rows: the first and the second slot of each word."""
+        return Words.whole(words).hashes().view(np.uint32).reshape(-1, 2).T % len(self._slots)

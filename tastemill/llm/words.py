@@ -46,6 +46,14 @@ class Words:
         origins = offsets([len(text) + 1 for text in encoded]) + 1
         return cls(buffer, origins, np.searchsorted(starts, origins), starts, ends)
 
+    @classmethod
+    def whole(cls, strings: pa.Array) -> Words:
+        """Each of some strings, none of them null, as a text of one word that keeps its case."""
+        joined = pc.binary_join(pa.ListArray.from_arrays([0, len(strings)], strings), "")
+        edges = offsets(pc.binary_length(strings).to_numpy())
+        buffer = joined[0].as_buffer().to_pybytes() + b" " * 8
+        return cls(buffer, edges, np.arange(len(edges)), edges[:-1], edges[1:])
+
     @property
     def counts(self) -> np.ndarray:
         """The number of words in each text."""

@@ -6,6 +6,7 @@ from hypothesis import strategies as st
 
 from tastemill.llm.batches import SLICE_BYTES, text_slices
 from tastemill.llm.prefix_sums import with_totals_before
+from tastemill.llm.word_cache import WordCache
 from tastemill.llm.words import Words
 from tests.helpers import physical_plan, rows_of
 from tests.llm.helpers import forbid_broadcasts, words_of
@@ -22,6 +23,20 @@ def test_words_are_split_and_hashed_by_their_spelling(texts):
     assert len(set(zip(spelled, words.hashes()))) == len(set(spelled)) == len(set(words.hashes()))
 
 
+def test_a_crowded_cache_gives_every_word_its_own_value():
+    cache, computed = WordCache(pa.string(), n_slots=256), []
+
+    def compute(words):
+        computed.append(len(words))
+        return [word[::-1] for word in words]
+
+    words = ["", "é", *[f"word number {n}" for n in range(200)]]
+    for texts in ([words, []], [words[::-1]], []):
+        values, _ = cache.apply(pa.array(texts, pa.list_(pa.string())), compute)
+        assert values.to_pylist() == [word[::-1] for text in texts for word in text]
+    assert computed[0] == 202 and 0 < computed[1] < 60
+
+
 def test_slices_are_bounded_and_keep_every_text_whole():
     texts = ["a" * (SLICE_BYTES // 3), None, "b" * 2 * SLICE_BYTES, ""] * 3
     slices = [part["text"].to_pylist() for part in text_slices([pa.record_batch({"text": texts})])]
