@@ -30,7 +30,7 @@ from tastemill.functions.arrow import to_array
 from tastemill.llm.batches import expand, map_texts, run_sizes, text_slices
 from tastemill.llm.sieve import BITMAP_WORDS, Sieve
 from tastemill.llm.words import Words, scramble, window_hashes
-from tastemill.sources.storage import stage
+from tastemill.sources.storage import short_lived_shuffles, stage
 
 UNKNOWN_LANGUAGE = "und"
 
@@ -62,17 +62,9 @@ class WordGraph:
         require(order >= 2 and min_count >= 1, "an edge needs two words, and a count of at least 1")
         texts = docs.select(F.nvl("lang", F.lit(UNKNOWN_LANGUAGE)).alias("lang"), "text")
         texts = texts.withColumn("salt", F.xxhash64("lang"))
-        sieve = Sieve.fit(texts, lambda batch: _Pieces.of(batch).keys(), min_count, bitmap_words)
-
-        def walk(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in text_slices(batches):
-                yield from _edges_and_ends(batch, sieve, order)
-
-        found = map_texts(texts, walk, "lang string, size int, phrase string, count bigint")
-        found = stage(_added_up(found, "size").sortWithinPartitions("size"))
-        sieve.bitmap.destroy()
-        is_frequent = F.col("count") >= min_count
-        edges, *levels = [level.filter(is_frequent) for level in _flows(found, order)]
+        with short_lived_shuffles(docs.sparkSession):
+            found = _count_edges_and_ends(texts, order, min_count, bitmap_words)
+            edges, *levels = [n.filter(F.col("count") >= min_count) for n in _flows(found, order)]
         totals = found.filter("size = 0").selectExpr("lang", "count AS n")
         nodes = stage(reduce(DataFrame.union, levels).hint("rebalance"))
         return cls(order, _compact(edges, levels[0], order), nodes, stage(totals.hint("rebalance")))
@@ -88,6 +80,21 @@ class WordGraph:
         return self.nodes.union(edges)
 
 
+def _count_edges_and_ends(
+    texts: DataFrame, order: int, min_count: int, bitmap_words: int
+) -> DataFrame:
+    sieve = Sieve.fit(texts, lambda batch: _Pieces.of(batch).keys(), min_count, bitmap_words)
+
+    def walk(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in text_slices(batches):
+            yield from _edges_and_ends(batch, sieve, order)
+
+    found = map_texts(texts, walk, "lang string, size int, phrase string, count bigint")
+    found = stage(_added_up(found, "size").sortWithinPartitions("size"))
+    sieve.bitmap.unpersist()
+    return found
+
+
 def _flows(found: DataFrame, order: int) -> Iterator[DataFrame]:
     """``lang, phrase, count`` for the edges, and then for each shorter size in turn."""
     level = found.filter(F.col("size") == order).drop("size")
