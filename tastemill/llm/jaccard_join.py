@@ -226,20 +226,30 @@ def _verify_cell(cell: pa.Table, threshold: Fraction, width: int, every_link: bo
     order = order[np.argsort(lists[order])]
     lists, owners = lists[order], owners[order]
 
+    # A shingle that occurs once in the cell is in no intersection. Without those, a set's size
+    # bounds what it can have in common, and so the sum of sizes of any pair that it is in.
+    is_repeated = np.bincount(np.concatenate(sets)) > 1
+    sets = [found[is_repeated[found]] for found in sets]
+    n_repeated = np.array([len(found) for found in sets])
+    max_sums = n_repeated * (whole + shared) // shared
+
     links, marks = [], np.zeros(n_shingles, bool)
     for row in np.flatnonzero(to_array(cell["is_prober"])):
+        is_candidate = sizes + sizes[row] <= np.minimum(max_sums, max_sums[row])
+        is_candidate &= (sizes <= sizes[row]) & (roots != roots[row])
+        if not is_candidate.any():
+            continue
         probes = to_array(cell["probes"][row].values)
         starts, ends = np.searchsorted(lists, probes), np.searchsorted(lists, probes, "right")
         run, place = expand(ends - starts)
-        is_candidate = np.bincount(owners[starts[run] + place], minlength=len(sets)) > 0
-        is_candidate &= (sizes <= sizes[row]) & (sizes * whole >= sizes[row] * shared)
-        others = np.flatnonzero(is_candidate & (roots != roots[row]))
+        is_candidate &= np.bincount(owners[starts[run] + place], minlength=len(sets)) > 0
+        others = np.flatnonzero(is_candidate)
         if not len(others):
             continue
         marks[sets[row]] = True
         is_common = marks[np.concatenate([sets[other] for other in others.tolist()])]
         marks[sets[row]] = False
-        common = np.add.reduceat(is_common, offsets(sizes[others])[:-1])
+        common = np.add.reduceat(is_common, offsets(n_repeated[others])[:-1])
         union = sizes[row] + sizes[others] - common
         linked = np.flatnonzero(common * whole >= union * shared)
         if len(linked) and not every_link:
