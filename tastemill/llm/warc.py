@@ -42,6 +42,8 @@ _CAPTURE = [name for name in _COLUMNS if name not in ("record_id", "payload")]
 _HTTP_HEAD = (
     "HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %s\r\n\r\n"
 )
+# About what a record weighs without its payload.
+_HEADER_BYTES = 1000
 # What a page's id says about its record.
 _STAYS, _GOES, _UNCLEAR = range(3)
 
@@ -98,7 +100,7 @@ def resolve_revisits(records: DataFrame) -> DataFrame:
 
     Adds ``original``, that response's ``page_id, date, url, record_id``. It is null for a response,
     and for a revisit whose payload is not among the records. Several responses with one digest are
-    told apart as in ``deduplicate``. ``records`` is read twice, so it should be a stored table.
+    told apart as in ``deduplicate``. ``records`` is read repeatedly, so it is best stored first.
     """
     carried = [name for name in ("payload_bytes", "payload") if name in records.columns]
     records, is_revisit = records.drop("original"), F.col("record_type").eqNullSafe("revisit")
@@ -154,7 +156,7 @@ def _parse(batches: Iterator[pa.RecordBatch], schema: pa.Schema) -> Iterator[pa.
         try:
             for record in warc_format.decode_records(chunk + BLANK_LINE for _, chunk in own):
                 rows.append(record | {"file": file})
-                size += MIN_REVISIT_BYTES + record.get("payload_bytes", 0)
+                size += _HEADER_BYTES + record.get("payload_bytes", 0)
                 if size >= SLICE_BYTES:
                     yield pa.RecordBatch.from_pylist(rows, schema)
                     rows, size = [], 0

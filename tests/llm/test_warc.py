@@ -1,5 +1,6 @@
 import gzip
 import hashlib
+import random
 import zlib
 from base64 import b32encode
 from collections import Counter
@@ -131,6 +132,18 @@ def test_a_record_of_over_16_mb_reads_back(spark, tmp_path):
     assert rows_of(found.select("payload_digest")) == rows_of(pages.select(F.sha1("html")))
 
 
+def test_line_breaks_of_every_kind_survive_the_readers_buffers(spark, tmp_path):
+    draw = random.Random(0)
+    texts = ["".join(draw.choices(["\r", "\n", "\r\n", "\0"], k=3000)) for _ in range(150)]
+    pages = table(spark, "pages", [(n, "u", text) for n, text in enumerate(texts)])
+    warc.write_archives(warc.as_responses(pages), str(tmp_path / "out"))
+    # One gzip member for a whole file fills the reader's buffers to the brim.
+    first = min(tmp_path.glob("out/*.warc.gz"))
+    (tmp_path / "out/whole.warc.gz").write_bytes(gzip.compress(gzip.decompress(first.read_bytes())))
+    found = warc.read_archives(spark, str(tmp_path / "out")).collect()
+    assert len(found) > 150 and all(row.payload.decode() == texts[row.page_id] for row in found)
+
+
 def test_no_pages_give_no_records(spark, tmp_path):
     write_table(table(spark, "pages", []), str(tmp_path), "pages")
     assert jobs.archived_pages(spark, str(tmp_path)).isEmpty()
