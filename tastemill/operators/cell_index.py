@@ -31,7 +31,8 @@ from tastemill.sources.tables import small_frame
 CALIBRATION_QUERIES = 512
 
 _CLUSTERING_STEPS = 4
-_SHORTLIST_GROWTH = 3
+_SHORTLIST_GROWTH, _MAX_SHORTLIST = 4, 2000
+_PAIR = ["query_id", "target_id"]
 # Vectors are rounded to multiples of this before they are added, so that no order of adding
 # matters.
 _RESOLUTION = 2.0**-20
@@ -66,6 +67,8 @@ class Cells:
         """Each vector's ``n`` best cells."""
         passes = 1 + len(vectors) * len(self.centres) // _SCORES_PER_PASS
         parts = np.array_split(vectors, passes)
+        if n == 1:
+            return np.vstack([self.affinity(part).argmax(axis=1, keepdims=True) for part in parts])
         return np.vstack([np.argpartition(-self.affinity(p), n - 1, axis=1)[:, :n] for p in parts])
 
     def best_for_column(self, vectors: str, n: int) -> Column:
@@ -102,37 +105,36 @@ def approximate_matches(
     """Matches that hold about ``recall`` of the true ones, with exact scores.
 
     A matcher with a shortlist has its targets indexed by their towers; any other must score by dot
-    product. The number of probes, and the length of a shortlist, are measured on a seeded sample of
-    ``calibration_queries``. A query whose cells yield fewer than k matches is answered exactly, so
-    no list is cut short.
+    product. The number of probes, and whether the shortlist must be longer, are measured on a
+    seeded sample of ``calibration_queries``. A query whose cells yield fewer than k matches is
+    answered exactly, so no list is cut short.
     """
     spark, n_targets = targets.sparkSession, targets.count()
     if not n_targets:
         return small_frame(spark, MATCH_SCHEMA)
+    space, exact = "tower" if matcher.shortlist else "vec", replace(matcher, shortlist=None)
+    # Cells and shortlist both lose true matches, so then each may lose only half as many.
+    recall = (1 + recall) / 2 if matcher.shortlist else recall
 
-    def draw_sample() -> tuple[DataFrame, DataFrame | None]:
+    def calibrate() -> tuple[DataFrame, pa.Table, Matcher]:
         drawn = queries.filter(is_nonzero("vec")).orderBy(draw_key(seed, "calibration", "query_id"))
         drawn = stage(drawn.limit(calibration_queries))
-        return drawn, None if hidden is None else stage(_hidden_from(drawn, hidden).distinct())
+        sides = drawn, targets, _hidden_from(drawn, hidden)
+        if not matcher.shortlist:
+            return drawn, exact.exact(*sides).toArrow(), matcher
+        return drawn, *_with_measured_shortlist(matcher, sides, recall)
 
-    space, exact = "tower" if matcher.shortlist else "vec", replace(matcher, shortlist=None)
-    index, (sample, unwanted) = concurrently(
-        spark, partial(_Index.build, targets, n_targets, space, unit_vectors, seed), draw_sample
+    index, (sample, truth, matcher) = concurrently(
+        spark, partial(_Index.build, targets, n_targets, space, unit_vectors, seed), calibrate
     )
-    truth = index.search(exact, sample, unwanted).toArrow()
-    # A shortlist loses some true matches too, so the cells may then lose only half as many.
-    n_probes = index.probes_needed(sample, truth, (1 + recall) / 2 if matcher.shortlist else recall)
-    while matcher.shortlist and matcher.shortlist < n_targets:
-        if _recall(index.search(matcher, sample, unwanted, n_probes).toArrow(), truth) >= recall:
-            break
-        matcher = replace(matcher, shortlist=_SHORTLIST_GROWTH * matcher.shortlist)
+    n_probes = index.probes_needed(sample, truth, recall)
     found = stage(index.search(matcher, queries, hidden, n_probes))
 
     full = found.filter(F.col("rank") == matcher.k)
     short = stage(queries.join(full, "query_id", "left_anti"))
     if short.isEmpty():
         return found
-    completed = index.search(exact, short, None if hidden is None else _hidden_from(short, hidden))
+    completed = index.search(exact, short, _hidden_from(short, hidden))
     return found.join(short, "query_id", "left_anti").unionByName(completed)
 
 
@@ -164,7 +166,7 @@ class _Index:
     ) -> DataFrame:
         """The matches within each query's ``n_probes`` best cells, by default within all."""
         if n_probes is None:
-            return matcher.in_blocks(self.blocks.address_all(queries), self.blocks, hidden)
+            return matcher.in_all(queries, self.blocks, hidden)
         addressed = queries.withColumn("probes", self.probing.best_for_column(self.space, n_probes))
         addressed = addressed.withColumn("block", F.explode(self.blocks_of_probes))
         return matcher.in_blocks(addressed, self.blocks, hidden)
@@ -205,13 +207,35 @@ def _pack_cells(indexed: DataFrame, n_cells: int, seed: int) -> tuple[Blocks, Co
     return Blocks(table, math.ceil(sizes.sum() / capacity), capacity), blocks_of_probes
 
 
-def _hidden_from(queries: DataFrame, hidden: DataFrame) -> DataFrame:
-    return lookup(hidden, queries.select("query_id"), "query_id", "left_semi")
+def _hidden_from(queries: DataFrame, hidden: DataFrame | None) -> DataFrame | None:
+    if hidden is None:
+        return None
+    return stage(lookup(hidden, queries.select("query_id"), "query_id", "left_semi"))
 
 
-def _recall(found: pa.Table, truth: pa.Table) -> float:
-    """How many matches score as well as their query's last true one, as a share of the true."""
-    last = truth.group_by("query_id").aggregate([("score", "min")])
-    judged = found.join(last, "query_id")
-    n_good = np.count_nonzero(to_array(judged["score"]) >= to_array(judged["score_min"]))
-    return n_good / len(truth) if len(truth) else 1.0
+def _with_measured_shortlist(
+    matcher: Matcher, sides: tuple[DataFrame, DataFrame, DataFrame | None], recall: float
+) -> tuple[pa.Table, Matcher]:
+    """A sample's true matches, and the matcher with a shortlist that holds ``recall`` of them.
+
+    Towers that would need a longer one than ``_MAX_SHORTLIST`` only choose the cells.
+    """
+    (sample, targets, hidden), depth = sides, _SHORTLIST_GROWTH * matcher.shortlist
+    left = sample.selectExpr("query_id", "tower AS vec")
+    right = targets.selectExpr("target_id", "tower AS vec")
+
+    def by_towers() -> pa.Table:
+        return Matcher(depth).exact(left, right, hidden).toArrow()
+
+    spark, exact = sample.sparkSession, replace(matcher, shortlist=None)
+    truth, retrieved = concurrently(spark, lambda: exact.exact(*sides).toArrow(), by_towers)
+    while len(truth):
+        places = truth.select(_PAIR).join(retrieved, _PAIR)["rank"].fill_null(depth + 1)
+        needed = int(np.quantile(to_array(places), recall, method="higher"))
+        if needed <= depth:
+            return truth, replace(matcher, shortlist=max(needed, matcher.shortlist))
+        depth *= _SHORTLIST_GROWTH
+        if depth > _MAX_SHORTLIST:
+            return truth, exact
+        retrieved = by_towers()
+    return truth, matcher

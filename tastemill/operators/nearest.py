@@ -7,7 +7,7 @@ at most k per query and block are ever emitted.
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass, field
 
 import numpy as np
@@ -50,10 +50,20 @@ class Matcher:
         self, queries: DataFrame, targets: DataFrame, hidden: DataFrame | None = None
     ) -> DataFrame:
         """The true best matches, leaving out the ``query_id, target_id`` pairs in ``hidden``."""
-        blocks = Blocks.by_hash(targets, "target_id")
-        return self.in_blocks(blocks.address_all(queries), blocks, hidden)
+        return self.in_all(queries, Blocks.by_hash(targets, "target_id"), hidden)
 
-    def in_blocks(self, queries: DataFrame, blocks: Blocks, hidden: DataFrame | None) -> DataFrame:
+    def in_all(self, queries: DataFrame, blocks: Blocks, hidden: DataFrame | None) -> DataFrame:
+        """The best matches within all the blocks."""
+        expected_rows = [queries.count()] * blocks.count if blocks.count > 1 else None
+        return self.in_blocks(blocks.address_all(queries), blocks, hidden, expected_rows)
+
+    def in_blocks(
+        self,
+        queries: DataFrame,
+        blocks: Blocks,
+        hidden: DataFrame | None,
+        expected_rows: Sequence[int] | None = None,
+    ) -> DataFrame:
         """The best matches within the blocks that each query is addressed to.
 
         If queries have an array ``probes``, they look only at targets with such a ``cell``. If
@@ -71,7 +81,7 @@ class Matcher:
             queries = queries.join(sets, address, "left")
             queries = queries.withColumn("hidden", F.coalesce(F.concat("hidden", own_id), own_id))
         kernel = _BlockSearch(self.k, self.head, self.decimals, self.shortlist)
-        matches = blocks.apply(queries, "query_id", kernel, MATCH_SCHEMA)
+        matches = blocks.apply(queries, "query_id", kernel, MATCH_SCHEMA, expected_rows)
         if blocks.count == 1:
             return matches
         score = F.col("score") if self.decimals is None else F.bround("score", self.decimals)
