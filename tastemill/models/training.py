@@ -3,8 +3,8 @@
 Rows are packed once into blocks of bounded size, by user, so most user vectors are trained in
 one place. The state is a table with one row per vector, which also lists the blocks that use
 it. In each leg of an epoch a block receives only those vectors and the dense layers, and trains on
-the next part of its rows (local SGD; Stich, 2019). The blocks' moves are then merged by key. The
-legs of an epoch form one Spark job, in which the rows are shuffled once, and which ends with a new
+the next part of its rows (local SGD; Stich, 2019). The blocks' moves are then merged by key. Several
+legs form one Spark query, in which the rows are shuffled once, and every epoch ends with a new
 state on shared storage. No embedding table is ever collected, and a stop or a lost executor costs
 at most the current epoch.
 
@@ -61,6 +61,8 @@ MAX_BLOCK_ROWS = 500_000
 HISTORY_SCHEMA = "epoch int, role string, n_rows bigint, loss double, accuracy double"
 
 _SHARDS_PER_FULL_BLOCK = 3
+# This bounds the depth of a plan, and the shuffle files that it keeps alive.
+_LEGS_PER_JOB = 8
 _PARTS = dict(zip(ENTITIES, (USER, ITEM)))
 _COUNTED = {"n": "true", "n_liked": "is_fit AND label = 1", "n_disliked": "is_fit AND label = 0"}
 
@@ -144,11 +146,12 @@ class EmbeddingTrainer(Estimator):
         for epoch in range(latest, self.epochs + 1):
             name, written = f"epoch-{epoch}", None
             if name not in finished:
-                if epoch:
-                    rows = blocks.train(state, self.schedule.legs(epoch, n_steps))
-                else:
-                    rows = self._initial(blocks, log_odds)
-                written = storage.write_temporary_table(rows, folder, name)
+                with storage.short_lived_scratch():
+                    if epoch:
+                        rows = blocks.train(state, self.schedule.legs(epoch, n_steps))
+                    else:
+                        rows = self._initial(blocks, log_odds)
+                    written = storage.write_temporary_table(rows, folder, name)
             table = spark.read.schema(STATE_SCHEMA).parquet(storage.table_path(folder, name))
             state = _State.load(table, self.tasks)
             if state.tallies[-1]:
@@ -258,7 +261,9 @@ class _Blocks:
         is_idle = f"part <= {ITEM} AND blocks IS NULL"
         rows = state.table.filter(f"NOT ({is_idle})")
         rows = rows.withColumn("energy", F.expr(f"if(part = {TALLY}, 0, energy)"))
-        for leg in legs:
+        for number, leg in enumerate(legs):
+            if number and number % _LEGS_PER_JOB == 0:
+                rows = storage.stage(rows)
             rows = self._merge(self._moves(rows, partial(self.tasks.train, leg, self.count)))
         return rows.union(state.table.filter(is_idle))
 

@@ -140,11 +140,11 @@ def test_blocks_grow_in_number_long_before_they_are_full():
 
 def test_legs_train_on_every_row_once(spark):
     """No two rows share an id, so no merge can change anything."""
-    rows = spark.range(300).selectExpr("id AS user_id", "id AS item_id", "int(id % 2) AS label")
-    run = RunParams("dot", embedding_size=4, batch_size=8, epochs=2)
+    rows = spark.range(240).selectExpr("id AS user_id", "id AS item_id", "int(id % 2) AS label")
+    run = RunParams("dot", embedding_size=4, batch_size=8, epochs=1)
     models = [
         EmbeddingTrainer(run, n_blocks=3, schedule=MergeSchedule(steps, 0)).fit(rows)
-        for steps in (4, 1000)
+        for steps in (1, 1000)
     ]
     vectors = [[vec for _, vec in rows_of(model.factors["user"])] for model in models]
     np.testing.assert_allclose(*vectors, atol=1e-8)
