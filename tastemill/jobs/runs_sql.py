@@ -101,7 +101,7 @@ FROM (SELECT *, generate_subscripts(curve, 1)::INT AS epoch, unnest(curve) AS po
 
 CHALLENGE_BEST_RUN = f"""
 WITH {best_run()},
-verdicts AS (
+outcomes AS (
     SELECT run_id, user_id, item_id, label, ((max(score) >= 0.5)::INT = label)::INT AS is_right
     FROM predictions WHERE NOT isnan(score) GROUP BY run_id, user_id, item_id, label
 )
@@ -110,7 +110,7 @@ SELECT rival.run_id AS rival_run_id, own.run_id, count(*) AS n_shared,
        count(*) FILTER (own.is_right > rival.is_right) AS n_wins,
        count(*) FILTER (own.is_right < rival.is_right) AS n_losses,
        (n_wins - n_losses) / nullif(sqrt(n_wins + n_losses), 0) AS z
-FROM verdicts own JOIN verdicts rival USING (user_id, item_id, label)
+FROM outcomes own JOIN outcomes rival USING (user_id, item_id, label)
 WHERE rival.run_id = (SELECT run_id FROM best) AND own.run_id <> rival.run_id
 GROUP BY rival.run_id, own.run_id
 """

@@ -3,10 +3,10 @@
 Rows are packed once into blocks of bounded size, by user, so most user vectors are trained in
 one place. The state is a table with one row per vector, which also lists the blocks that use
 it. In each leg of an epoch a block receives only those vectors and the dense layers, and trains on
-the next part of its rows (local SGD; Stich, 2019). The blocks' moves are then merged by key. Several
-legs form one Spark query, in which the rows are shuffled once, and every epoch ends with a new
-state on shared storage. No embedding table is ever collected, and a stop or a lost executor costs
-at most the current epoch.
+the next part of its rows (local SGD; Stich, 2019). The blocks' moves are then merged by key.
+Several legs form one Spark query, in which the rows are shuffled once, and every epoch ends with a
+new state on shared storage. No embedding table is ever collected, and a stop or a lost executor
+costs at most the current epoch.
 
 Averaging the moves would slow a rare item down by the number of blocks, and adding them up would
 make a popular one overshoot. So each move is first stretched to where it was heading, going by

@@ -42,11 +42,11 @@ def compare_on_shared_rows(
     repeated row counts once, with its highest score.
     """
 
-    def verdicts(rows: DataFrame, name: str, *by: str) -> DataFrame:
+    def outcomes(rows: DataFrame, name: str, *by: str) -> DataFrame:
         is_right = (F.max(predicted_class()) == F.col("label")).cast("int").alias(name)
         return rows.filter(is_scored()).groupBy(*by, *keys, "label").agg(is_right)
 
-    shared = verdicts(predictions, "own", *groups).join(verdicts(rival, "rival"), [*keys, "label"])
+    shared = outcomes(predictions, "own", *groups).join(outcomes(rival, "rival"), [*keys, "label"])
     counted = shared.groupBy(*groups).agg(
         F.count("*").alias("n_shared"),
         F.avg("own").alias("accuracy"),
