@@ -127,7 +127,7 @@ class LanguageModel:
 
         weights = self.counts.withColumn("weight", F.log10(F.col("count") + 1))
         unigram_total = math.log10(self.train_tokens + self.counts.count() + 1)
-        return sum_weights(docs, weights, lambda: terms, max_hot_keys).select(
+        return sum_weights(docs, weights, lambda: terms, max_hot_keys, spare_memory=False).select(
             "doc_id",
             "n_tokens",
             F.col("n_found").alias("n_known"),

@@ -39,11 +39,13 @@ def sum_weights(
     weights: DataFrame,
     make_kernel: Callable[[], Callable[[pa.Array], Terms]],
     max_hot_keys: int = MAX_HOT_KEYS,
+    spare_memory: bool = True,
 ) -> DataFrame:
     """Per ``doc_id``: the summed ``weight`` of its keys, ``n_found``, ``n_tokens`` and ``extra``.
 
     ``weights`` is a stored table of ``key, count, weight`` with one row per key. The kernel, made
     once per task, lists the keys of a slice of texts and gives the last two figures for each text.
+    ``spare_memory`` makes batches and slices smaller, which costs some CPU time.
     """
     context = docs.sparkSession.sparkContext
     is_hot = is_frequent(weights, "count", max_hot_keys)
@@ -54,8 +56,7 @@ def sum_weights(
     def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hot_keys, hot_weights, in_tail = shared.value
         kernel, places = make_kernel(), pd.Index(hot_keys)
-        # A token may have several keys, so slices are smaller here.
-        for batch in text_slices(batches, n_bytes=SLICE_BYTES // 2):
+        for batch in text_slices(batches, n_bytes=SLICE_BYTES // (2 if spare_memory else 1)):
             keys, rows, n_tokens, extra = kernel(batch["text"])
             place = places.get_indexer(keys.view(np.int64))
             found, missing = np.flatnonzero(place >= 0), np.flatnonzero(place < 0)
@@ -74,7 +75,8 @@ def sum_weights(
 
     sums = "struct<weight: double, n_found: bigint, n_tokens: bigint, extra: double>"
     texts = docs.select(F.col("doc_id").cast("bigint"), "text")
-    rows = map_texts(texts, look_up, f"doc_id bigint, key bigint, sums {sums}")
+    schema = f"doc_id bigint, key bigint, sums {sums}"
+    rows = map_texts(texts, look_up, schema) if spare_memory else texts.mapInArrow(look_up, schema)
     # The sums over hot keys ride through the join unmatched, spread by their document.
     spread = F.coalesce(rows["key"], F.xxhash64(rows["doc_id"]))
     matches = (spread == tail["key"]) & rows["sums"].isNull()
