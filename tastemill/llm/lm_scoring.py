@@ -1,77 +1,77 @@
 """Training a log-bilinear language model on a corpus, and scoring documents with it.
 
 Tokens are the words between ASCII white space, with A-Z lower-cased, and one end per text. All of
-them are counted into a table. The most frequent have a slot of the network to themselves; the
-others share slots by their last two bytes, and split their slot's probability by their counts plus
-one. Each shared slot has one more outcome for unseen words, so the model is normalised over the
-whole vocabulary while the network keeps a fixed size.
-
-Training makes one pass over all documents, in a few phases of growing size. In a phase every task
-runs mini-batches over its own texts from the same broadcast weights, and the results are averaged.
+them are counted into a table. Every word that reaches a minimum count has a slot of the network,
+and so vectors, to itself. The others share slots by their last two bytes, and split their slot's
+probability by their counts plus one. Each shared slot has one more outcome for unseen words, so the
+model is normalised over the whole vocabulary.
 """
 
 from __future__ import annotations
 
 import math
-import zlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
-from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tastemill.config import require
 from tastemill.functions.arrow import to_array
 from tastemill.functions.draws import draw_below
-from tastemill.llm.batches import expand, text_slices
-from tastemill.llm.log_bilinear import N_SLOTS, START_SLOT, LogBilinear, initial_state
+from tastemill.llm.batches import expand, map_texts, offsets, text_slices
+from tastemill.llm.lm_training import train
+from tastemill.llm.log_bilinear import LogBilinear, Weights
 from tastemill.llm.sharded_weights import MAX_HOT_KEYS, Terms, sum_weights
-from tastemill.llm.words import END, Words, scramble
+from tastemill.llm.words import END, Words
 from tastemill.sources.storage import stage
 
-_SHARED_SLOTS = 512
-_PHASE_GROWTH = 4
-_MERGE_TASKS = 16
-# Mini-batches grow with what the model has seen, so that a small corpus still gets many steps.
-_SMALLEST_BATCH, _LARGEST_BATCH, _STEPS_PER_SIZE = 256, 8192, 256
+# A longer text is learnt in several pieces, each with the context that precedes it.
+_PIECE_TOKENS = 2048
+_N_ENDINGS = 1 << 16
 
 
 @dataclass(frozen=True)
 class LanguageModelSettings:
-    """How many previous tokens are read, the embedding size, and how often tasks are averaged."""
+    """How many previous tokens are read, the embedding size, and which words get embeddings.
+
+    A word needs ``min_count`` occurrences and ``min_share`` of all tokens. At most the inverse of
+    that share can qualify, which bounds the broadcast weights. A task learns from about
+    ``block_tokens`` tokens, or fewer, before its weights are merged with those of the others.
+    """
 
     context: int = 4
     size: int = 16
-    phases: int = 3
+    min_count: int = 10
+    min_share: float = 1e-6
+    block_tokens: int = 2_000_000
     seed: int = 0
 
     def __post_init__(self) -> None:
-        require(min(self.context, self.size, self.phases) > 0, "the settings must be positive")
+        positive = self.context, self.size, self.min_count, self.min_share, self.block_tokens
+        require(min(positive) > 0, "the settings must be positive")
         require(self.size % 2 == 0, "the embedding size must be even")
 
 
 class Slots(NamedTuple):
     """The frequent words' keys; their slots followed by the endings'; every slot's total count."""
 
-    keys: np.ndarray
+    keys: pd.Index
     numbers: np.ndarray
     masses: np.ndarray
 
-    def examples(self, texts: pa.Array, context: int) -> tuple[np.ndarray, ...]:
-        """For every token: its key, its text's row, the slots before it, and its own slot."""
+    def encode(self, texts: pa.Array, context: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The tokens' keys, their number in each text, and the sequence that the network reads."""
         keys, endings, n_tokens = _tokens(texts)
-        place = pd.Index(self.keys).get_indexer(keys.view(np.int64))
+        place = self.keys.get_indexer(keys.view(np.int64))
         slots = self.numbers[np.where(place >= 0, place, len(self.keys) + endings)]
-        rows, _ = expand(n_tokens)
-        firsts = np.arange(len(slots)) + context * rows
-        padded = np.full(len(slots) + context * len(texts), START_SLOT, np.int16)
-        padded[firsts + context] = slots
-        return keys, rows, np.column_stack([padded[firsts + i] for i in range(context)]), slots
+        starts = np.repeat(offsets(n_tokens)[:-1], context)
+        return keys, n_tokens, np.insert(slots, starts, ~len(self.masses))
 
 
 @dataclass(frozen=True)
@@ -82,7 +82,7 @@ class LanguageModel:
     counts: DataFrame
     train_tokens: int
     slots: Slots
-    state: np.ndarray
+    weights: Weights
 
     @classmethod
     def fit(
@@ -90,20 +90,23 @@ class LanguageModel:
     ) -> LanguageModel:
         """Learn from the whole ``text`` of every row, repeated ones as often as they occur.
 
-        Null counts as empty, and no rows give a model that knows no word. The counts are exact; the
-        weights depend slightly on how the rows are partitioned.
+        Null counts as empty, and no rows give a model that knows no word. Words with equal counts
+        are ordered by their keys. Neither counts nor weights depend on the order of the rows, on
+        their partitions or on the number of executors.
         """
-        rows = docs.select("text").mapInArrow(_count_tokens, "key bigint, ending bigint, n bigint")
+        rows = map_texts(docs.select("text"), _count_tokens, "key bigint, ending bigint, n bigint")
         counts = stage(rows.groupBy("key", "ending").agg(F.sum("n").alias("count")))
-        train_tokens = counts.agg(F.sum("count")).first()[0] or 0
-        slots = _assign_slots(counts)
-        state, seen = initial_state(settings.context, settings.size, settings.seed), 0
-        ends = [_PHASE_GROWTH**phase for phase in range(settings.phases)]
-        lot = draw_below(ends[-1], settings.seed, "language model", "doc_id")
-        for first, end in pairwise([0, *ends]):
-            texts = docs.filter(lot.between(first, end - 1)).select("text")
-            state, seen = _train_phase(texts, slots, settings, state, seen)
-        return cls(settings, counts, train_tokens, slots, state)
+        n_tokens = counts.agg(F.sum("count")).first()[0] or 0
+        slots = _assign_slots(counts, max(settings.min_count, settings.min_share * n_tokens))
+
+        context, seed = settings.context, settings.seed
+        shared = docs.sparkSession.sparkContext.broadcast(slots)
+        lot = draw_below(max(1, n_tokens), seed, "language model", "origin", "number", "slots")
+        pieces = _pieces(docs, shared, context).select(lot.alias("lot"), "slots")
+        start = Weights.initial(len(slots.masses), context, settings.size, seed)
+        weights = train(pieces, n_tokens, start, slots.masses, context, settings.block_tokens, seed)
+        shared.destroy()
+        return cls(settings, counts, n_tokens, slots, weights)
 
     def score(self, docs: DataFrame, max_hot_keys: int = MAX_HOT_KEYS) -> DataFrame:
         """Per ``doc_id``: ``n_tokens``, ``n_known``, ``base_score`` and ``score``.
@@ -113,21 +116,24 @@ class LanguageModel:
         share a ``doc_id``, null or not, are parts of one document and add up. Other columns play
         no part, whatever their names, and no rows give no rows.
         """
-        slots, context, size = self.slots, self.settings.context, self.settings.size
-        shared = docs.sparkSession.sparkContext.broadcast(self.state)
-
-        def terms(texts: pa.Array) -> Terms:
-            network = LogBilinear(shared.value, slots.masses, context, size)
-            keys, rows, contexts, targets = slots.examples(texts, context)
-            logs = -np.log(slots.masses[targets])
-            for first in range(0, len(targets), _LARGEST_BATCH):
-                batch = slice(first, first + _LARGEST_BATCH)
-                logs[batch] += network.log_probabilities(contexts[batch], targets[batch])
-            return Terms(keys, rows, np.bincount(rows), np.bincount(rows, logs) / math.log(10))
+        shared = docs.sparkSession.sparkContext.broadcast((self.slots, self.weights))
+        context = self.settings.context
+
+        def make_kernel() -> Callable[[pa.Array], Terms]:
+            slots, trained = shared.value
+            network, log_masses = LogBilinear(trained, slots.masses, context), np.log(slots.masses)
+
+            def terms(texts: pa.Array) -> Terms:
+                keys, n_tokens, sequence = slots.encode(texts, context)
+                logs = network.log_probabilities(sequence) - log_masses[sequence[sequence >= 0]]
+                rows = np.repeat(np.arange(len(texts)), n_tokens)
+                return Terms(keys, rows, n_tokens, np.bincount(rows, logs) / math.log(10))
+
+            return terms
 
         weights = self.counts.withColumn("weight", F.log10(F.col("count") + 1))
         unigram_total = math.log10(self.train_tokens + self.counts.count() + 1)
-        return sum_weights(docs, weights, lambda: terms, max_hot_keys, spare_memory=False).select(
+        return sum_weights(docs, weights, make_kernel, max_hot_keys, spare_memory=False).select(
             "doc_id",
             "n_tokens",
             F.col("n_found").alias("n_known"),
@@ -140,9 +146,8 @@ def _tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Each token's key and ending, and the number of tokens in each text."""
     words = Words.of(texts)
     letters = np.frombuffer(words.buffer, np.uint8)
-    second_last = letters[np.maximum(words.ends - 2, words.starts)].astype(np.int64)
-    classes = (scramble(np.arange(1 << 16)) % _SHARED_SLOTS).view(np.int64)
-    endings = classes[second_last << 8 | letters[words.ends - 1]]
+    second_last = letters[np.maximum(words.ends - 2, words.starts)]
+    endings = letters[words.ends - 1].astype(np.int32) << 8 | second_last
     return words.framed(words.hashes(), 0, 0, END), words.framed(endings, 0, 0, 0), words.counts + 1
 
 
@@ -155,61 +160,40 @@ def _count_tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
         yield pa.record_batch({"key": distinct, "ending": ending, "n": np.bincount(codes)})
 
 
-def _assign_slots(counts: DataFrame) -> Slots:
-    """Number the slots by falling mass, so that a group's members are about equally frequent."""
-    frequent = counts.orderBy(F.desc("count"), "key").limit(N_SLOTS - _SHARED_SLOTS).toArrow()
-    own = to_array(frequent["count"]) + 1
-    shared = np.ones(_SHARED_SLOTS, np.int64)
-    for ending, mass in counts.groupBy("ending").agg(F.sum(F.col("count") + 1)).collect():
-        shared[ending] += mass
-    np.subtract.at(shared, to_array(frequent["ending"]), own)
-    masses = np.concatenate([own, shared, np.zeros(N_SLOTS - len(own) - len(shared))])
-    order = np.argsort(-masses, kind="stable")
-    return Slots(to_array(frequent["key"]), np.argsort(order), masses[order])
-
-
-def _train_phase(
-    texts: DataFrame, slots: Slots, settings: LanguageModelSettings, state: np.ndarray, seen: int
-) -> tuple[np.ndarray, int]:
-    """The tasks' states averaged by their tokens, and the number of tokens seen by then."""
-    shared = texts.sparkSession.sparkContext.broadcast(state)
-
-    def train(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        network = LogBilinear(shared.value.copy(), slots.masses, settings.context, settings.size)
-        n_tokens = 0
+def _assign_slots(counts: DataFrame, min_count: float) -> Slots:
+    """Number the slots by ending and falling mass, so that like words share nodes of the tree.
+
+    An ending that is itself below the minimum count uses the slot of the next lower one, though
+    never that of ending 0, which marks the end of a text.
+    """
+    frequent = counts.filter(F.col("count") >= math.ceil(min_count)).toArrow().sort_by("key")
+    totals = counts.groupBy("ending").agg(F.sum(F.col("count") + 1)).toArrow()
+    by_ending = np.zeros(_N_ENDINGS, np.int64)
+    by_ending[to_array(totals[0])] = to_array(totals[1])
+    classes = np.cumsum(np.append([0, 1], by_ending[2:] > min_count))
+    own, own_classes = to_array(frequent["count"]) + 1, classes[to_array(frequent["ending"])]
+    shared = 1 + np.bincount(classes, by_ending)
+    np.subtract.at(shared, own_classes, own)
+    masses = np.concatenate([own, shared])
+    order = np.lexsort([-masses, np.concatenate([own_classes, np.arange(len(shared))])])
+    numbers = np.argsort(order).astype(np.int32)
+    numbers = np.concatenate([numbers[: len(own)], numbers[len(own) + classes]])
+    return Slots(pd.Index(to_array(frequent["key"])), numbers, masses[order])
+
+
+def _pieces(docs: DataFrame, slots: Broadcast, context: int) -> DataFrame:
+    """``origin, number, slots``: every text's sequence, in pieces that overlap by the context."""
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches):
-            _, _, contexts, targets = slots.examples(batch["text"], settings.context)
-            random = np.random.default_rng([settings.seed, zlib.crc32(targets)])
-            waiting = random.permutation(len(targets))
-            while len(waiting):
-                size = (seen + n_tokens) // _STEPS_PER_SIZE
-                chosen, waiting = np.split(
-                    waiting, [np.clip(size, _SMALLEST_BATCH, _LARGEST_BATCH)]
-                )
-                network.learn(contexts[chosen], targets[chosen], random)
-                n_tokens += len(chosen)
-        yield from _as_row(n_tokens, network.state.astype(float) * n_tokens)
-
-    def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        yield from _as_row(*_add_rows(batches))
-
-    schema = "n_tokens bigint, total binary"
-    trained = texts.mapInArrow(train, schema).repartition(_MERGE_TASKS)
-    n_tokens, total = _add_rows(trained.mapInArrow(merge, schema).toArrow().to_batches())
-    shared.unpersist()
-    if n_tokens:
-        state = (total / n_tokens).astype(state.dtype).reshape(state.shape)
-    return state, seen + n_tokens
-
-
-def _as_row(n_tokens: int, total: np.ndarray) -> Iterator[pa.RecordBatch]:
-    if n_tokens:
-        yield pa.record_batch({"n_tokens": [n_tokens], "total": [total.tobytes()]})
-
-
-def _add_rows(batches: Iterator[pa.RecordBatch]) -> tuple[int, np.ndarray]:
-    n_tokens, total = 0, np.zeros(1)
-    for batch in batches:
-        n_tokens += sum(batch["n_tokens"].to_pylist())
-        total = sum((np.frombuffer(value.as_buffer()) for value in batch["total"]), total)
-    return n_tokens, total
+            _, n_tokens, sequence = slots.value.encode(batch["text"], context)
+            bounds = offsets(n_tokens + context)
+            rows, numbers = expand(-(-n_tokens // _PIECE_TOKENS))
+            firsts = bounds[rows] + numbers * _PIECE_TOKENS
+            ends = np.minimum(firsts + context + _PIECE_TOKENS, bounds[rows + 1])
+            packed = [sequence[first:end].tobytes() for first, end in zip(firsts, ends)]
+            columns = [batch["origin"].take(rows), numbers, packed]
+            yield pa.record_batch(columns, ["origin", "number", "slots"])
+
+    texts = docs.select(F.xxhash64("doc_id").alias("origin"), "text")
+    return map_texts(texts, cut, "origin bigint, number bigint, slots binary")

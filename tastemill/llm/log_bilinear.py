@@ -1,136 +1,211 @@
-"""The arithmetic of a log-bilinear language model, for one mini-batch at a time.
+"""The arithmetic of a log-bilinear language model, for the examples that one task holds.
 
 The embeddings of the previous tokens, each through the matrix of its position, add up to a
 predicted vector, and a token's score is that vector times its own (Mnih and Teh, 2012). The output
-is factored into ``FAN_OUT`` groups of ``FAN_OUT`` slots, so that exact normalisation takes two
-small softmaxes. Both choices are trained by noise-contrastive estimation, which needs no
-normalisation at all.
+is a tree of ``LEVELS`` choices, as wide as the vocabulary needs, so that exact normalisation takes
+a few small softmaxes. Each choice is trained by noise-contrastive estimation, which needs no
+normalisation at all. A step touches only the vectors of its own examples and their noise.
 """
 
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
+from itertools import count
 from typing import NamedTuple
 
 import numpy as np
 
 from tastemill.llm.batches import expand, offsets
 
-FAN_OUT = 64
-N_SLOTS = FAN_OUT * FAN_OUT
-# The slot of the places before a text's first word. It is read but never predicted.
-START_SLOT = N_SLOTS
+LEVELS = 3
 
 _TILE_ROWS = 16
-_NOISE_SAMPLES = 8
-_LEARNING_RATE = 0.1
-_FIRST_SQUARE = 1.0
+_SCORED_TILES = 128
+# Mini-batches grow with what the model has seen, so that a small corpus still gets many steps.
+_FEWEST_TILES, _MOST_TILES, _TOKENS_PER_TILE = 16, 256, 2048
+_NOISE_SAMPLES = 4
+_LEARNING_RATE = 0.4
+_FIRST_SQUARE = 4.0
 _IMPOSSIBLE = 1e-20
 # Scores are confined to where their exponentials fit single precision.
 _MAX_SCORE = 40.0
 
 
-def initial_state(context: int, size: int, seed: int) -> np.ndarray:
-    """Two rows: all weights, and Adagrad's sums of their squared gradients.
+class Weights(NamedTuple):
+    """The input embeddings, position matrices and output vectors as rows of one matrix.
 
-    The output vectors start at zero, so an untrained model is the unigram model.
+    ``squares`` is Adagrad's sum of squared gradients, one for each row.
     """
-    state = np.zeros((2, sum(map(math.prod, _shapes(context, size)))), np.float32)
-    inputs, positions, _ = _split(state[0], context, size)
-    inputs[:] = np.random.default_rng(seed).normal(0, 0.1, inputs.shape)
-    positions[:] = np.tile(np.eye(size), (context, 1)) / math.sqrt(context)
-    state[1] = _FIRST_SQUARE
-    return state
+
+    vectors: np.ndarray
+    squares: np.ndarray
+
+    @classmethod
+    def initial(cls, n_slots: int, context: int, size: int, seed: int) -> Weights:
+        """The output vectors start at zero, so an untrained model is the unigram model."""
+        n_edges = sum(fan_out(n_slots) ** level for level in range(1, LEVELS + 1))
+        inputs = np.random.default_rng(seed).normal(0, 0.05, (n_slots + 1, size))
+        positions = np.tile(np.eye(size), (context, 1)) / math.sqrt(context)
+        vectors = np.vstack([inputs, positions, np.zeros((n_edges, size))], dtype=np.float32)
+        return cls(vectors, np.full(len(vectors), _FIRST_SQUARE))
+
+    def copy(self) -> Weights:
+        """Weights that can be trained without changing these."""
+        return Weights(self.vectors.copy(), self.squares.copy())
+
+    def moves_to(self, trained: Weights) -> np.ndarray:
+        """What training made of these weights, in a form that adds up over blocks of examples.
+
+        The last column is the evidence that a row got, and the others are its weighted move.
+        """
+        evidence = trained.squares - self.squares
+        weight = (self._inertia() + evidence).astype(np.float32)[:, None]
+        moves = (trained.vectors - self.vectors) * weight
+        return np.hstack([moves, evidence[:, None]], dtype=np.float32)
+
+    def after(self, moves: np.ndarray) -> Weights:
+        """These weights after the summed moves of blocks that all started from them.
+
+        Every block takes a frequent word all the way, so its moves are averaged. Those of a rare
+        word add up, as they would have if the blocks had been trained one after the other.
+        """
+        evidence = moves[:, -1]
+        weight = (self._inertia() + evidence).astype(np.float32)[:, None]
+        return Weights(self.vectors + moves[:, :-1] / weight, self.squares + evidence)
+
+    def _inertia(self) -> np.ndarray:
+        return np.sqrt(self.squares) / _LEARNING_RATE
 
 
 class Tiles(NamedTuple):
-    """A mini-batch cut into tiles of examples of one group, for batched matrix products.
+    """Examples in tiles that share their path through the tree, for batched matrix products.
 
-    A tile lists the examples' ``rows``, padded where not ``filled``. It faces two ``nodes``: node 0
-    chooses the group and node 1 + g a slot of group g. ``choices`` are the right answers of both.
+    ``places`` index a sequence of slots. Where a tile is not ``filled`` it repeats its first one.
     """
 
-    rows: np.ndarray
+    places: np.ndarray
     filled: np.ndarray
-    nodes: np.ndarray
-    choices: np.ndarray
 
-    @classmethod
-    def of(cls, slots: np.ndarray) -> Tiles:
-        """The tiles for examples with these true slots."""
-        order = np.argsort(slots.astype(np.uint16), kind="stable")
-        sizes = np.bincount(slots // FAN_OUT, minlength=FAN_OUT)
-        group, number = expand(-(-sizes // _TILE_ROWS))
-        places = _TILE_ROWS * number[:, None] + np.arange(_TILE_ROWS)
-        filled = places < sizes[group, None]
-        rows = order[offsets(sizes)[group, None] + places * filled]
-        nodes = np.stack([np.zeros_like(group), 1 + group])
-        return cls(rows, filled, nodes, np.stack(np.divmod(slots[rows], FAN_OUT)))
+    def take(self, chosen: np.ndarray | slice) -> Tiles:
+        """Some of the tiles."""
+        return Tiles(self.places[chosen], self.filled[chosen])
 
 
 class LogBilinear:
-    """A model over a ``state`` that training changes in place. ``masses`` fix the slots' priors."""
-
-    def __init__(self, state: np.ndarray, masses: np.ndarray, context: int, size: int):
-        self.state, self._dimensions = state, (context, size)
-        self._inputs, self._positions, self._outputs = _split(state[0], context, size)
-        members = masses.reshape(FAN_OUT, FAN_OUT) + _IMPOSSIBLE
-        nodes = np.vstack([members.sum(axis=1), members])
-        self._priors = (nodes / nodes.sum(axis=1, keepdims=True)).astype(state.dtype)
-        self._biases = np.log(self._priors).ravel()
-
-    def log_probabilities(self, contexts: np.ndarray, slots: np.ndarray) -> np.ndarray:
-        """The natural logarithm of each slot's normalised probability after its context."""
-        tiles = Tiles.of(slots)
-        predicted = self._predict(contexts, tiles)[1].mT.copy()
-        by_node, logs = self._outputs.reshape(len(self._priors), FAN_OUT, -1), 0.0
-        for nodes, choices in zip(tiles.nodes, tiles.choices):
-            scores = by_node[nodes] @ predicted
-            scores.clip(-_MAX_SCORE, _MAX_SCORE, out=scores)
-            chosen = np.take_along_axis(scores, choices[:, None], axis=1)
-            totals = self._priors[nodes, None] @ np.exp(scores, out=scores)
-            logs += (chosen - np.log(totals))[:, 0]
-            logs += self._biases[FAN_OUT * nodes[:, None] + choices]
-        result = np.empty(len(slots))
-        result[tiles.rows[tiles.filled]] = logs[tiles.filled]
-        return result
-
-    def learn(self, contexts: np.ndarray, slots: np.ndarray, random: np.random.Generator) -> None:
-        """Take one Adagrad step. The examples of a tile share their uniformly drawn noise."""
-        tiles = Tiles.of(slots)
-        noise = random.integers(FAN_OUT, size=(*tiles.nodes.shape, _NOISE_SAMPLES))
-        gradient = self.gradient(contexts, tiles, noise)
-        self.state[1] += gradient * gradient
-        gradient *= _LEARNING_RATE
-        gradient /= np.sqrt(self.state[1])
-        self.state[0] -= gradient
-
-    def gradient(self, contexts: np.ndarray, tiles: Tiles, noise: np.ndarray) -> np.ndarray:
-        """The gradient of the logistic loss of telling the true choices from the ``noise``."""
-        features, predicted = self._predict(contexts, tiles)
-        gradient, by_predicted = np.zeros_like(self.state[0]), np.zeros_like(predicted)
-        by_input, by_position, by_output = _split(gradient, *self._dimensions)
-        head_starts = self._biases - math.log(noise.shape[-1] / FAN_OUT)
-        for nodes, choices, drawn in zip(tiles.nodes, tiles.choices, noise):
-            true, false = FAN_OUT * nodes[:, None] + choices, FAN_OUT * nodes[:, None] + drawn
-            true_vectors, false_vectors = (self._outputs.take(ids, axis=0) for ids in (true, false))
-            true_odds = np.einsum("trd,trd->tr", predicted, true_vectors) + head_starts[true]
-            false_odds = predicted @ false_vectors.mT.copy() + head_starts[false][:, None]
-            true_errors = -(_logistic(-true_odds) * tiles.filled)[:, :, None]
-            false_errors = _logistic(false_odds) * tiles.filled[:, :, None]
-            by_predicted += true_errors * true_vectors + false_errors @ false_vectors
-            _add_rows(by_output, true, true_errors * predicted)
-            _add_rows(by_output, false, false_errors.mT @ predicted)
-        by_predicted = by_predicted.reshape(len(features), -1)
-        np.matmul(features.T, by_predicted, out=by_position)
-        _add_rows(by_input, contexts.take(tiles.rows, axis=0), by_predicted @ self._positions.T)
-        return gradient
-
-    def _predict(self, contexts: np.ndarray, tiles: Tiles) -> tuple[np.ndarray, np.ndarray]:
-        """The joined embeddings of each example's context, and by tile the predicted vectors."""
-        read = contexts.take(tiles.rows.ravel(), axis=0)
-        features = self._inputs.take(read, axis=0).reshape(len(read), -1)
-        return features, (features @ self._positions).reshape(*tiles.rows.shape, -1)
+    """A model over ``weights`` that training changes in place. ``masses`` fix the slots' priors.
+
+    It reads sequences of slots. One that is only read and not predicted is stored as its
+    complement ``~slot``, and slot ``len(masses)`` stands for the places before a text.
+    """
+
+    def __init__(self, weights: Weights, masses: np.ndarray, context: int):
+        self.weights, self._context, self._fan = weights, context, fan_out(len(masses))
+        self._first_position = len(masses) + 1
+        self._first_output = self._first_position + context * weights.vectors.shape[1]
+        self._positions = weights.vectors[self._first_position : self._first_output]
+        # Nodes are numbered level by level. Edge ``fan * n + c`` leads from n to its child c.
+        leaves = np.pad(masses, (0, self._fan**LEVELS - len(masses))) + _IMPOSSIBLE
+        levels = [leaves.reshape(self._fan**level, self._fan, -1) for level in range(LEVELS)]
+        nodes = np.vstack([level.sum(axis=2) for level in levels])
+        priors = nodes / nodes.sum(axis=1, keepdims=True)
+        self._priors, self._biases = priors.astype(weights.vectors.dtype), np.log(priors).ravel()
+        self._noise_bounds = priors.cumsum()
+
+    def tiles(self, sequence: np.ndarray) -> Tiles:
+        """The tiles of all predicted places."""
+        places = np.flatnonzero(sequence >= 0)
+        n_leaves = self._fan ** (LEVELS - 1)
+        leaves = (sequence[places] // self._fan).astype(np.min_scalar_type(n_leaves))
+        places, sizes = places[np.argsort(leaves, kind="stable")], np.bincount(leaves)
+        leaf, number = expand(-(-sizes // _TILE_ROWS))
+        steps = np.arange(_TILE_ROWS, dtype=np.int8)
+        filled = steps < (sizes[leaf] - _TILE_ROWS * number)[:, None]
+        firsts = offsets(sizes)[leaf] + _TILE_ROWS * number
+        return Tiles(places[firsts[:, None] + steps * filled], filled)
+
+    def log_probabilities(self, sequence: np.ndarray) -> np.ndarray:
+        """The natural logarithm of each predicted slot's normalised probability."""
+        outputs = self.weights.vectors[self._first_output :]
+        by_node = outputs.reshape(len(self._priors), self._fan, -1)
+        all_places, result = self.tiles(sequence).places, np.zeros(len(sequence))
+        for first in range(0, len(all_places), _SCORED_TILES):
+            places = all_places[first : first + _SCORED_TILES]
+            predicted = self._predict(sequence, places)[1]
+            columns = predicted.mT.copy()
+            nodes, last_edges = self._path(sequence[places])
+            tile, row = np.indices(places.shape, sparse=True)
+            logs = np.zeros(places.shape)
+            for node, edges in zip(nodes.T, [*(nodes.T[1:, :, None] - 1), last_edges]):
+                scores = by_node.take(node, axis=0) @ columns
+                scores.clip(-_MAX_SCORE, _MAX_SCORE, out=scores)
+                logs += scores[tile, edges % self._fan, row] + self._biases[edges]
+                logs -= np.log(self._priors[node, None] @ np.exp(scores, out=scores))[:, 0]
+            result[places] = logs
+        return result[sequence >= 0]
+
+    def learn(self, sequence: np.ndarray, seen: int, random: np.random.Generator) -> None:
+        """Make one pass of Adagrad steps, for a model that has ``seen`` so many tokens before."""
+        tiles, (vectors, squares) = self.tiles(sequence), self.weights
+        waiting = random.permutation(len(tiles.places))
+        while len(waiting):
+            n_tiles = min(max(seen // _TOKENS_PER_TILE, _FEWEST_TILES), _MOST_TILES)
+            batch, waiting = tiles.take(np.sort(waiting[:n_tiles])), waiting[n_tiles:]
+            lots = random.random((len(batch.places), LEVELS, _NOISE_SAMPLES))
+            for rows, slopes in list(self.gradient(sequence, batch, lots)):
+                np.add.at(squares, rows, np.einsum("rd,rd->r", slopes, slopes).astype(float))
+                slopes *= (-_LEARNING_RATE / np.sqrt(squares[rows], dtype=slopes.dtype))[:, None]
+                _add_rows(vectors, rows, slopes)
+            seen += n_tiles * _TILE_ROWS
+
+    def gradient(
+        self, sequence: np.ndarray, tiles: Tiles, lots: np.ndarray
+    ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Rows, which may repeat, and their gradients in telling true choices from noise.
+
+        The examples of a tile share their noise. ``lots`` in [0, 1), by tile and level, draw it
+        from the priors, so that a choice's log-odds are its score less the log of their number.
+        """
+        vectors, size = self.weights.vectors, self.weights.vectors.shape[1]
+        (read, features), predicted = self._predict(sequence, tiles.places)
+        nodes, last_edges = self._path(sequence[tiles.places])
+        noise = self._noise_bounds.searchsorted(nodes.T[:, :, None] + lots.swapaxes(0, 1))
+        shared = np.hstack([nodes[:, 1:] - 1, *noise.clip(max=len(self._biases) - 1)])
+        shared, own = self._first_output + shared, self._first_output + last_edges
+        shared_vectors, own_vectors = vectors.take(shared, axis=0), vectors.take(own, axis=0)
+
+        handicap = math.log(lots.shape[-1])
+        errors = _logistic(shared_vectors @ predicted.mT - handicap)
+        errors[:, : LEVELS - 1] -= 1
+        errors *= tiles.filled[:, None].astype(errors.dtype)
+        own_errors = _logistic(np.einsum("trd,trd->tr", predicted, own_vectors) - handicap) - 1
+        own_errors = (own_errors * tiles.filled)[:, :, None]
+        by_predicted = (errors.mT @ shared_vectors + own_errors * own_vectors).reshape(-1, size)
+
+        yield shared.ravel(), (errors @ predicted).reshape(-1, size)
+        yield own.ravel(), (own_errors * predicted).reshape(-1, size)
+        yield np.arange(self._first_position, self._first_output), features.T @ by_predicted
+        yield read.ravel(), (by_predicted @ self._positions.T).reshape(-1, size)
+
+    def _path(self, slots: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """By tile, the nodes from the root down; by example, the edge from the last to its slot."""
+        last_edges = slots.astype(np.intp) + (len(self._biases) - self._fan**LEVELS)
+        nodes = [last_edges[:, 0] // self._fan]
+        while len(nodes) < LEVELS:
+            nodes.insert(0, (nodes[0] - 1) // self._fan)
+        return np.column_stack(nodes), last_edges
+
+    def _predict(self, sequence: np.ndarray, places: np.ndarray) -> tuple[tuple, np.ndarray]:
+        """Each example's context with its joined embeddings, and by tile the predicted vectors."""
+        read = sequence.take(places.reshape(-1, 1) + np.arange(-self._context, 0))
+        read = np.maximum(read, ~read).astype(np.intp)
+        features = self.weights.vectors.take(read, axis=0).reshape(len(read), -1)
+        return (read, features), (features @ self._positions).reshape(*places.shape, -1)
+
+
+def fan_out(n_slots: int) -> int:
+    """The number of children that each node needs for the tree to reach so many slots."""
+    return next(fan for fan in count(2) if fan**LEVELS >= n_slots)
 
 
 def _logistic(values: np.ndarray) -> np.ndarray:
@@ -143,16 +218,5 @@ def _add_rows(matrix: np.ndarray, rows: np.ndarray, values: np.ndarray) -> None:
     NumPy is fast at that only on flat arrays, and viewed as complex numbers they are half as long.
     """
     pairs = matrix.view(np.result_type(matrix, 1j))
-    entries = np.arange(pairs.size).reshape(pairs.shape).take(rows, axis=0)
+    entries = (rows * pairs.shape[1])[:, None] + np.arange(pairs.shape[1])
     np.add.at(pairs.ravel(), entries.ravel(), values.ravel().view(pairs.dtype))
-
-
-def _shapes(context: int, size: int) -> list[tuple[int, ...]]:
-    return [(N_SLOTS + 1, size), (context * size, size), (FAN_OUT + N_SLOTS, size)]
-
-
-def _split(weights: np.ndarray, context: int, size: int) -> list[np.ndarray]:
-    """Views of the input embeddings, the position matrices and the output vectors."""
-    shapes = _shapes(context, size)
-    parts = np.split(weights, np.cumsum([math.prod(shape) for shape in shapes])[:-1])
-    return [part.reshape(shape) for part, shape in zip(parts, shapes)]

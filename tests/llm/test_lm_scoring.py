@@ -4,11 +4,13 @@ import zlib
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from tastemill.llm import jobs
-from tastemill.llm.lm_scoring import LanguageModel
-from tastemill.llm.log_bilinear import FAN_OUT, N_SLOTS, LogBilinear, Tiles, initial_state
+from tastemill.llm.lm_scoring import LanguageModel, LanguageModelSettings
+from tastemill.llm.lm_training import phases
+from tastemill.llm.log_bilinear import LEVELS, LogBilinear, Weights, fan_out
 from tests.helpers import read_pandas, rows_of
 from tests.llm.helpers import (
     ODD_TEXTS,
@@ -19,6 +21,8 @@ from tests.llm.helpers import (
     words_of,
 )
 
+N_SLOTS = 200
+
 
 def unigram_rows(training, texts):
     counts = Counter(token for text in training for token in [*words_of(text), None])
@@ -29,45 +33,110 @@ def unigram_rows(training, texts):
 
 
 def random_network(draw, masses):
-    state = draw.normal(0, 0.7, initial_state(2, 4, 0).shape)
-    return LogBilinear(state, masses, context=2, size=4)
+    vectors, squares = Weights.initial(len(masses), context=2, size=4, seed=0)
+    return LogBilinear(Weights(draw.normal(0, 0.7, vectors.shape), squares), masses, context=2)
+
+
+def plain_choices(vectors, masses, read, slot):
+    """For each level of the tree: the siblings' scores, their priors, and the true one."""
+    fan, size = fan_out(len(masses)), vectors.shape[1]
+    inputs, positions, outputs = np.split(vectors, np.cumsum([len(masses) + 1, len(read) * size]))
+    predicted = inputs[list(read)].ravel() @ positions
+    below, node = np.pad(masses, (0, fan**LEVELS - len(masses))), 0
+    for choice in np.unravel_index(slot, [fan] * LEVELS):
+        below = below.reshape(fan, -1)
+        yield outputs[fan * node :][:fan] @ predicted, below.sum(axis=1) / below.sum(), choice
+        below, node = below[choice], fan * node + choice + 1
 
 
 def test_probabilities_sum_to_one():
     draw = np.random.default_rng(0)
     network = random_network(draw, draw.integers(0, 9, N_SLOTS))
-    logs = network.log_probabilities(np.tile([5, N_SLOTS], (N_SLOTS, 1)), draw.permutation(N_SLOTS))
-    assert np.exp(logs).sum() == pytest.approx(1)
+    sequence = np.ravel([[~5, ~N_SLOTS, slot] for slot in draw.permutation(N_SLOTS)])
+    assert np.exp(network.log_probabilities(sequence)).sum() == pytest.approx(1)
 
 
 def test_the_gradient_is_that_of_the_contrastive_loss():
     draw = np.random.default_rng(0)
-    network = random_network(draw, np.ones(N_SLOTS))
-    contexts, tiles = draw.integers(9, size=(50, 2)), Tiles.of(draw.integers(200, size=50))
-    noise = draw.integers(FAN_OUT, size=(*tiles.nodes.shape, 3))
+    masses, slots = draw.integers(1, 9, N_SLOTS), draw.integers(N_SLOTS, size=90)
+    network, sequence = random_network(draw, masses), np.append(~slots[:2], slots[2:])
+    tiles = network.tiles(sequence)
+    assert sorted(tiles.places[tiles.filled]) == list(range(2, 90))
+    lots = draw.random((len(tiles.places), LEVELS, 3))
 
-    def loss(weights):
-        inputs, positions, outputs = np.split(weights.reshape(-1, 4), [N_SLOTS + 1, N_SLOTS + 9])
+    def loss(vectors):
         total = 0
-        for level, tile, row in np.argwhere(np.stack([tiles.filled] * 2)):
-            predicted = inputs[contexts[tiles.rows[tile, row]]].ravel() @ positions
-            vectors = outputs.reshape(-1, FAN_OUT, 4)[tiles.nodes[level, tile]]
-            odds = vectors @ predicted - math.log(3)
-            total += np.logaddexp(0, -odds[tiles.choices[level, tile, row]])
-            total += np.logaddexp(0, odds[noise[level, tile]]).sum()
+        for (tile, _), place in zip(np.argwhere(tiles.filled), tiles.places[tiles.filled]):
+            levels = plain_choices(vectors, masses, slots[place - 2 : place], slots[place])
+            for (scores, priors, choice), drawn in zip(levels, lots[tile]):
+                odds = scores - math.log(3)
+                total += np.logaddexp(0, -odds[choice])
+                total += np.logaddexp(0, odds[priors.cumsum().searchsorted(drawn)]).sum()
+        return total
+
+    vectors = network.weights.vectors
+    way = draw.normal(0, 1e-6, vectors.shape)
+    slope = (loss(vectors + way) - loss(vectors - way)) / 2
+    parts = network.gradient(sequence, tiles, lots)
+    assert sum(np.vdot(way[rows], found) for rows, found in parts) == pytest.approx(slope, rel=1e-5)
+
+
+def test_scores_are_those_of_plain_softmaxes(spark):
+    training = [prose(seed, 50, 20 if seed % 2 else 3000) for seed in range(300)]
+    model = LanguageModel.fit(documents(spark, training))
+    counts = Counter(token for text in training for token in [*words_of(text), None])
+    assert len(model.slots.keys) == sum(n >= model.settings.min_count for n in counts.values())
+    vectors, masses = model.weights.vectors.astype(float), model.slots.masses
+
+    def plain_score(text):
+        read, total = [len(masses)] * model.settings.context, 0
+        for token in [*words_of(text), None]:
+            slot = model.slots.encode(pa.array([token], pa.string()), 0)[2][0]
+            chance = (counts[token] + 1) / masses[slot]
+            for scores, priors, choice in plain_choices(vectors, masses, read, slot):
+                chance *= priors[choice] * np.exp(scores[choice]) / (priors @ np.exp(scores))
+            read, total = [*read[1:], slot], total + math.log10(chance)
         return total
 
-    weights, way = network.state[0], draw.normal(0, 1e-6, network.state.shape[1])
-    slope = (loss(weights + way) - loss(weights - way)) / 2
-    assert network.gradient(contexts, tiles, noise) @ way == pytest.approx(slope, rel=1e-5)
+    texts = [*training[:4], prose("new", 80), *ODD_TEXTS[:-1]]
+    found = [row[4] for row in rows_of(model.score(documents(spark, texts), max_hot_keys=50))]
+    assert found == pytest.approx([plain_score(text) for text in texts], rel=1e-5)
+
+
+def test_weights_depend_on_neither_partitions_nor_order(spark):
+    docs = documents(spark, [prose(seed, 9000 if seed == 7 else 40, 300) for seed in range(800)])
+    settings = LanguageModelSettings(block_tokens=6000)
+    layouts = docs.coalesce(1), docs.repartition(64).sortWithinPartitions("text")
+    first, second = (LanguageModel.fit(layout, settings).weights for layout in layouts)
+    assert np.array_equal(first.vectors, second.vectors)
+    assert np.array_equal(first.squares, second.squares)
+
+
+@pytest.mark.parametrize("n_tokens", [0, 1, 1_000_001, 10**13])
+def test_few_phases_of_bounded_blocks_cover_all_lots(n_tokens):
+    found = list(phases(n_tokens, 2_000_000))
+    assert [0, *[phase.end for phase in found]] == [*[phase.first for phase in found], n_tokens]
+    assert len(found) < 15
+    assert all(0 < end - first <= n_blocks * 2_000_000 for first, end, n_blocks in found)
+
+
+def test_a_swollen_block_learns_from_all_its_rows(spark):
+    settings, text = LanguageModelSettings(block_tokens=20_000), prose(0, 99, 50)
+    scores = []
+    for n_copies in (300, 1200):
+        model = LanguageModel.fit(documents(spark, [text] * n_copies, [1] * n_copies), settings)
+        scores.append(model.score(documents(spark, [text])).first().score)
+    assert scores[0] < 1.5 * scores[1]
 
 
-def test_word_order_is_learnt(spark):
+@pytest.mark.parametrize("block_tokens", [1000, 2_000_000])
+def test_word_order_is_learnt(spark, block_tokens):
     def counting(seed):
         first = random.Random(seed).randrange(50)
         return [f"w{(first + step) % 50}" for step in range(60)]
 
-    model = LanguageModel.fit(documents(spark, [" ".join(counting(seed)) for seed in range(1500)]))
+    docs = documents(spark, [" ".join(counting(seed)) for seed in range(1500)])
+    model = LanguageModel.fit(docs, LanguageModelSettings(block_tokens=block_tokens))
     texts = [" ".join(counting(-1)), " ".join(reversed(counting(-1)))]
     forwards, backwards = model.score(documents(spark, texts)).orderBy("doc_id").collect()
     assert forwards.base_score == pytest.approx(backwards.base_score)
@@ -78,7 +147,7 @@ def test_a_one_word_text_is_at_most_certain_over_a_large_vocabulary(spark):
     texts = [prose(seed, 1, 9000) for seed in range(20_000)]
     model = LanguageModel.fit(documents(spark, texts))
     scores = model.score(documents(spark, sorted(set(texts)))).toPandas().score
-    assert len(scores) > N_SLOTS and 0.5 < (10**scores).sum() <= 1
+    assert len(scores) > 4096 and 0.5 < (10**scores).sum() <= 1
 
 
 @pytest.mark.parametrize("n_training", [0, 7])
