@@ -10,7 +10,6 @@ normalisation at all. A step touches only the vectors of its own examples and th
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
 from itertools import count
 from typing import NamedTuple
 
@@ -21,9 +20,10 @@ from tastemill.llm.batches import expand, offsets
 LEVELS = 3
 
 _TILE_ROWS = 16
-_SCORED_TILES = 128
-# Mini-batches grow with what the model has seen, so that a small corpus still gets many steps.
-_FEWEST_TILES, _MOST_TILES, _TOKENS_PER_TILE = 16, 256, 2048
+# So much is worked on at once that the arrays stay in a core's cache.
+_SCORED_TILES, _LEARNT_TILES, _CACHED_TOKENS = 128, 256, 2048
+# Spans grow with what the model has seen, so that a small corpus still gets many steps.
+_SHORTEST_SPAN, _LONGEST_SPAN, _SPANS_PER_SIZE = 256, 1 << 16, 64
 _NOISE_SAMPLES = 4
 _LEARNING_RATE = 0.4
 _FIRST_SQUARE = 4.0
@@ -31,6 +31,9 @@ _IMPOSSIBLE = 1e-20
 # Scores are confined to where their exponentials fit single precision.
 _MAX_SCORE = 40.0
 
+# Rows of the weights, which may repeat, each with its share of a gradient.
+Gradient = list[tuple[np.ndarray, np.ndarray]]
+
 
 class Weights(NamedTuple):
     """The input embeddings, position matrices and output vectors as rows of one matrix.
@@ -114,7 +117,7 @@ class LogBilinear:
 
     def tiles(self, sequence: np.ndarray) -> Tiles:
         """The tiles of all predicted places."""
-        places = np.flatnonzero(sequence >= 0)
+        places = self._context + np.flatnonzero(sequence[self._context :] >= 0)
         n_leaves = self._fan ** (LEVELS - 1)
         leaves = (sequence[places] // self._fan).astype(np.min_scalar_type(n_leaves))
         places, sizes = places[np.argsort(leaves, kind="stable")], np.bincount(leaves)
@@ -128,46 +131,65 @@ class LogBilinear:
         """The natural logarithm of each predicted slot's normalised probability."""
         outputs = self.weights.vectors[self._first_output :]
         by_node = outputs.reshape(len(self._priors), self._fan, -1)
-        all_places, result = self.tiles(sequence).places, np.zeros(len(sequence))
-        for first in range(0, len(all_places), _SCORED_TILES):
-            places = all_places[first : first + _SCORED_TILES]
-            predicted = self._predict(sequence, places)[1]
-            columns = predicted.mT.copy()
-            nodes, last_edges = self._path(sequence[places])
-            tile, row = np.indices(places.shape, sparse=True)
-            logs = np.zeros(places.shape)
-            for node, edges in zip(nodes.T, [*(nodes.T[1:, :, None] - 1), last_edges]):
+        places, predicted = self.tiles(sequence).places, self.predict(sequence)
+        nodes, last_edges = self._path(sequence[places])
+        choices, last_choices = (nodes[:, 1:] - 1) % self._fan, last_edges % self._fan
+        logs = self._biases[last_edges] + self._biases[nodes[:, 1:] - 1].sum(axis=1, keepdims=True)
+        for first in range(0, len(places), _SCORED_TILES):
+            part = slice(first, first + _SCORED_TILES)
+            columns = predicted.take(places[part], axis=0).mT.copy()
+            tile, row = np.arange(len(columns)), np.arange(_TILE_ROWS)
+            for level, node in enumerate(nodes[part].T):
                 scores = by_node.take(node, axis=0) @ columns
-                scores.clip(-_MAX_SCORE, _MAX_SCORE, out=scores)
-                logs += scores[tile, edges % self._fan, row] + self._biases[edges]
-                logs -= np.log(self._priors[node, None] @ np.exp(scores, out=scores))[:, 0]
-            result[places] = logs
+                if max(scores.max(), -scores.min()) > _MAX_SCORE:
+                    scores.clip(-_MAX_SCORE, _MAX_SCORE, out=scores)
+                if level < LEVELS - 1:
+                    chosen = scores[tile, choices[part, level]]
+                else:
+                    chosen = scores[tile[:, None], last_choices[part], row]
+                totals = self._priors[node, None] @ np.exp(scores, out=scores)
+                logs[part] += chosen - np.log(totals[:, 0])
+        result = np.empty(len(sequence))
+        result[places] = logs
         return result[sequence >= 0]
 
     def learn(self, sequence: np.ndarray, seen: int, random: np.random.Generator) -> None:
-        """Make one pass of Adagrad steps, for a model that has ``seen`` so many tokens before."""
-        tiles, (vectors, squares) = self.tiles(sequence), self.weights
-        waiting = random.permutation(len(tiles.places))
-        while len(waiting):
-            n_tiles = min(max(seen // _TOKENS_PER_TILE, _FEWEST_TILES), _MOST_TILES)
-            batch, waiting = tiles.take(np.sort(waiting[:n_tiles])), waiting[n_tiles:]
-            lots = random.random((len(batch.places), LEVELS, _NOISE_SAMPLES))
-            for rows, slopes in list(self.gradient(sequence, batch, lots)):
-                np.add.at(squares, rows, np.einsum("rd,rd->r", slopes, slopes).astype(float))
-                slopes *= (-_LEARNING_RATE / np.sqrt(squares[rows], dtype=slopes.dtype))[:, None]
-                _add_rows(vectors, rows, slopes)
-            seen += n_tiles * _TILE_ROWS
-
-    def gradient(
-        self, sequence: np.ndarray, tiles: Tiles, lots: np.ndarray
-    ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """Rows, which may repeat, and their gradients in telling true choices from noise.
+        """Make one pass of Adagrad steps, for a model that has ``seen`` so many tokens before.
+
+        The output vectors take a step for every few tiles. The input side takes one for a whole
+        span, in text order, so that a token's embedding is read and written once for all positions.
+        """
+        first = self._context
+        while first < len(sequence):
+            length = min(max((seen + first) // _SPANS_PER_SIZE, _SHORTEST_SPAN), _LONGEST_SPAN)
+            span = sequence[first - self._context : first + length]
+            tiles, predicted = self.tiles(span), self.predict(span)
+            by_predicted, order = np.zeros_like(predicted), random.permutation(len(tiles.places))
+            for start in range(0, len(order), _LEARNT_TILES):
+                batch = tiles.take(np.sort(order[start : start + _LEARNT_TILES]))
+                lots = random.random((len(batch.places), LEVELS, _NOISE_SAMPLES))
+                for part in self.output_gradient(span, batch, lots, predicted, by_predicted):
+                    self._step(*part)
+            for part in self.input_gradient(span, by_predicted):
+                self._step(*part)
+            first += length
+
+    def output_gradient(
+        self,
+        sequence: np.ndarray,
+        tiles: Tiles,
+        lots: np.ndarray,
+        predicted: np.ndarray,
+        by_predicted: np.ndarray,
+    ) -> Gradient:
+        """The gradient of the logistic loss of telling the true choices from noise.
 
         The examples of a tile share their noise. ``lots`` in [0, 1), by tile and level, draw it
         from the priors, so that a choice's log-odds are its score less the log of their number.
+        The gradient by the tiles' ``predicted`` vectors is put into ``by_predicted``.
         """
         vectors, size = self.weights.vectors, self.weights.vectors.shape[1]
-        (read, features), predicted = self._predict(sequence, tiles.places)
+        predicted = predicted.take(tiles.places, axis=0)
         nodes, last_edges = self._path(sequence[tiles.places])
         noise = self._noise_bounds.searchsorted(nodes.T[:, :, None] + lots.swapaxes(0, 1))
         shared = np.hstack([nodes[:, 1:] - 1, *noise.clip(max=len(self._biases) - 1)])
@@ -180,12 +202,49 @@ class LogBilinear:
         errors *= tiles.filled[:, None].astype(errors.dtype)
         own_errors = _logistic(np.einsum("trd,trd->tr", predicted, own_vectors) - handicap) - 1
         own_errors = (own_errors * tiles.filled)[:, :, None]
-        by_predicted = (errors.mT @ shared_vectors + own_errors * own_vectors).reshape(-1, size)
-
-        yield shared.ravel(), (errors @ predicted).reshape(-1, size)
-        yield own.ravel(), (own_errors * predicted).reshape(-1, size)
-        yield np.arange(self._first_position, self._first_output), features.T @ by_predicted
-        yield read.ravel(), (by_predicted @ self._positions.T).reshape(-1, size)
+        slopes = (errors.mT @ shared_vectors + own_errors * own_vectors).reshape(-1, size)
+        # Padding has no gradient, and leaves its zeros at place 0, which is never predicted.
+        _as_items(by_predicted).put(tiles.places * tiles.filled, _as_items(slopes))
+        return [
+            (shared.ravel(), (errors @ predicted).reshape(-1, size)),
+            (own.ravel(), (own_errors * predicted).reshape(-1, size)),
+        ]
+
+    def input_gradient(self, sequence: np.ndarray, by_predicted: np.ndarray) -> Gradient:
+        """What a gradient by the predicted vectors means for embeddings and position matrices."""
+        read, context = np.maximum(sequence, ~sequence), self._context
+        by_input, by_position = np.zeros_like(by_predicted), np.zeros_like(self._positions)
+        backwards = [matrix.T.copy() for matrix in np.split(self._positions, context)]
+        by_matrix = np.split(by_position, context)
+        for first in range(context, len(read), _CACHED_TOKENS):
+            window = slice(first - context, first + _CACHED_TOKENS)
+            embedded = self.weights.vectors.take(read[window], axis=0)
+            slopes = by_predicted[first : first + _CACHED_TOKENS]
+            for position, matrix in enumerate(backwards):
+                sources = slice(position, position + len(slopes))
+                by_input[window][sources] += slopes @ matrix
+                by_matrix[position] += embedded[sources].T @ slopes
+        position_rows = np.arange(self._first_position, self._first_output)
+        return [(read, by_input), (position_rows, by_position)]
+
+    def predict(self, sequence: np.ndarray) -> np.ndarray:
+        """The vector that is predicted at each place."""
+        vectors, context = self.weights.vectors, self._context
+        read, matrices = np.maximum(sequence, ~sequence), np.split(self._positions, context)
+        predicted = np.zeros((len(read), vectors.shape[1]), vectors.dtype)
+        for first in range(context, len(read), _CACHED_TOKENS):
+            embedded = vectors.take(read[first - context : first + _CACHED_TOKENS], axis=0)
+            part = predicted[first : first + _CACHED_TOKENS]
+            for position, matrix in enumerate(matrices):
+                part += embedded[position : position + len(part)] @ matrix
+        return predicted
+
+    def _step(self, rows: np.ndarray, slopes: np.ndarray) -> None:
+        (vectors, squares), (rows, slopes) = self.weights, _sum_by_row(rows, slopes)
+        squares[rows] = grown = squares[rows] + np.einsum("rd,rd->r", slopes, slopes)
+        slopes *= (-_LEARNING_RATE / np.sqrt(grown, dtype=slopes.dtype))[:, None]
+        slopes += vectors.take(rows, axis=0)
+        _as_items(vectors).put(rows, _as_items(slopes))
 
     def _path(self, slots: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """By tile, the nodes from the root down; by example, the edge from the last to its slot."""
@@ -195,13 +254,6 @@ class LogBilinear:
             nodes.insert(0, (nodes[0] - 1) // self._fan)
         return np.column_stack(nodes), last_edges
 
-    def _predict(self, sequence: np.ndarray, places: np.ndarray) -> tuple[tuple, np.ndarray]:
-        """Each example's context with its joined embeddings, and by tile the predicted vectors."""
-        read = sequence.take(places.reshape(-1, 1) + np.arange(-self._context, 0))
-        read = np.maximum(read, ~read).astype(np.intp)
-        features = self.weights.vectors.take(read, axis=0).reshape(len(read), -1)
-        return (read, features), (features @ self._positions).reshape(*places.shape, -1)
-
 
 def fan_out(n_slots: int) -> int:
     """The number of children that each node needs for the tree to reach so many slots."""
@@ -212,11 +264,21 @@ def _logistic(values: np.ndarray) -> np.ndarray:
     return 0.5 + 0.5 * np.tanh(0.5 * values)
 
 
-def _add_rows(matrix: np.ndarray, rows: np.ndarray, values: np.ndarray) -> None:
-    """``matrix[rows] += values`` for rows that repeat.
+def _sum_by_row(rows: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct rows and the sums of their values, as differences of one running total.
 
-    NumPy is fast at that only on flat arrays, and viewed as complex numbers they are half as long.
+    Viewed as complex numbers, two columns are added at once.
     """
-    pairs = matrix.view(np.result_type(matrix, 1j))
-    entries = (rows * pairs.shape[1])[:, None] + np.arange(pairs.shape[1])
-    np.add.at(pairs.ravel(), entries.ravel(), values.ravel().view(pairs.dtype))
+    packed = np.sort(rows.astype(np.int64) << 32 | np.arange(len(rows)))
+    rows, totals = packed >> 32, values.take(packed & 0xFFFFFFFF, axis=0)
+    pairs = totals.view(np.result_type(totals, 1j))
+    pairs.cumsum(axis=0, out=pairs)
+    lasts = np.flatnonzero(np.append(rows[1:] != rows[:-1], True))
+    sums = totals.take(lasts, axis=0)
+    sums[1:] -= sums[:-1].copy()
+    return rows[lasts], sums
+
+
+def _as_items(matrix: np.ndarray) -> np.ndarray:
+    """A view with one opaque item per row, which NumPy moves in one piece."""
+    return matrix.view(f"V{matrix.shape[1] * matrix.itemsize}")[:, 0]

@@ -77,10 +77,28 @@ def test_the_gradient_is_that_of_the_contrastive_loss():
     vectors = network.weights.vectors
     way = draw.normal(0, 1e-6, vectors.shape)
     slope = (loss(vectors + way) - loss(vectors - way)) / 2
-    parts = network.gradient(sequence, tiles, lots)
+    predicted, by_predicted = network.predict(sequence), np.zeros((len(sequence), 4))
+    parts = network.output_gradient(sequence, tiles, lots, predicted, by_predicted)
+    parts += network.input_gradient(sequence, by_predicted)
     assert sum(np.vdot(way[rows], found) for rows, found in parts) == pytest.approx(slope, rel=1e-5)
 
 
+def test_a_long_sequence_is_scored_like_its_single_places():
+    draw = np.random.default_rng(0)
+    masses, slots = draw.integers(1, 9, N_SLOTS), draw.integers(N_SLOTS, size=5000)
+    network = random_network(draw, masses)
+
+    def plain_log(place):
+        read, vectors = slots[place - 2 : place], network.weights.vectors
+        return sum(
+            scores[choice] + math.log(priors[choice] / (priors @ np.exp(scores)))
+            for scores, priors, choice in plain_choices(vectors, masses, read, slots[place])
+        )
+
+    found = network.log_probabilities(np.append(~slots[:2], slots[2:]))
+    assert found == pytest.approx([plain_log(place) for place in range(2, len(slots))])
+
+
 def test_scores_are_those_of_plain_softmaxes(spark):
     training = [prose(seed, 50, 20 if seed % 2 else 3000) for seed in range(300)]
     model = LanguageModel.fit(documents(spark, training))
