@@ -8,6 +8,7 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 from dataclasses import dataclass
+from threading import Lock
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,6 +19,9 @@ _MARK_SUCCESS = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
 _CLEAN_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 _MARKER = "_SUCCESS"
 _SCOPED_SCRATCH: ContextVar[list[OwnFolder] | None] = ContextVar("scoped_scratch", default=None)
+# By session: how many blocks of short-lived shuffles are open, and the setting before the first.
+_CLEANING: dict[SparkSession, tuple[int, str]] = {}
+_CLEANING_LOCK = Lock()
 
 
 @dataclass(frozen=True)
@@ -98,13 +102,21 @@ def short_lived_shuffles(spark: SparkSession) -> Iterator[None]:
     """Have Spark drop a query's shuffle files when it ends, not at some later garbage collection.
 
     That suits steps whose results are all staged or collected, so that no shuffle is read twice.
+    The setting is the session's, so where such blocks overlap, the last one to end restores it.
     """
-    before = spark.conf.get(_CLEAN_SHUFFLES)
-    spark.conf.set(_CLEAN_SHUFFLES, True)
+    with _CLEANING_LOCK:
+        n_open, before = _CLEANING.get(spark, (0, spark.conf.get(_CLEAN_SHUFFLES)))
+        spark.conf.set(_CLEAN_SHUFFLES, True)
+        _CLEANING[spark] = n_open + 1, before
     try:
         yield
     finally:
-        spark.conf.set(_CLEAN_SHUFFLES, before)
+        with _CLEANING_LOCK:
+            n_open, _ = _CLEANING.pop(spark)
+            if n_open > 1:
+                _CLEANING[spark] = n_open - 1, before
+            else:
+                spark.conf.set(_CLEAN_SHUFFLES, before)
 
 
 def checkpoint(frame: DataFrame) -> DataFrame:

@@ -1,5 +1,6 @@
 import json
 import shutil
+from contextlib import ExitStack
 
 import pytest
 from pyspark.sql import functions as F
@@ -13,7 +14,7 @@ from tastemill.session import concurrently
 from tastemill.sources.delimited import read_inputs, read_ratings
 from tastemill.sources.keyed_table import KeyedTable
 from tastemill.sources.runs import RunStore, Trial
-from tastemill.sources.storage import exists, short_lived_scratch, stage
+from tastemill.sources.storage import exists, short_lived_scratch, short_lived_shuffles, stage
 from tastemill.sources.tables import read_table, small_frame
 from tests.helpers import outputs_of, read_pandas, rows_of
 from tests.odd_tables import MOVIE_LINES
@@ -21,6 +22,17 @@ from tests.odd_tables import MOVIE_LINES
 SCHEMA = "key int, value string, priority int"
 
 
+def test_overlapping_blocks_of_short_lived_shuffles_restore_the_setting(spark):
+    setting = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    spark.conf.set(setting, False)
+    earlier = ExitStack()
+    earlier.enter_context(short_lived_shuffles(spark))
+    with short_lived_shuffles(spark):
+        earlier.close()
+        assert spark.conf.get(setting) == "true"
+    assert spark.conf.get(setting) == "false"
+
+
 def test_scratch_tables_go_to_the_configured_folder(spark, tmp_path):
     spark.conf.set("spark.sql.legacy.setCommandRejectsSparkCoreConfs", "false")
     spark.conf.set("spark.checkpoint.dir", str(tmp_path))
