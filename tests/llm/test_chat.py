@@ -48,6 +48,33 @@ def test_spans_by_hand():
     ]
 
 
+@settings(deadline=None, database=None, max_examples=500)
+@given(
+    st.lists(st.integers(1, 30), max_size=25),
+    st.booleans(),
+    st.builds(WindowBudget, st.integers(1, 80), st.integers(0, 4), st.integers(0, 40)),
+)
+def test_spans_equal_a_search_over_all_windows(sizes, has_system, budget):
+    def fits(turns):
+        return 1 + sum(sizes[turn] for turn in turns) <= budget.max_tokens
+
+    expected, first = [], 0
+    while first < len(sizes):
+        system = [0] if has_system and first else []
+        starts = [
+            start
+            for start in range(len(system), first)
+            if first - start <= budget.history_turns
+            and sum(sizes[start:first]) <= budget.history_tokens
+            and fits([*system, *range(start, first + 1)])
+        ]
+        repeated = [*system, *range(min(starts, default=first), first)]
+        ends = [end for end in range(first, len(sizes) + 1) if fits([*repeated, *range(first, end)])]
+        expected.append((repeated, range(first, max([first + 1, *ends]))))
+        first = expected[-1][1].stop
+    assert list(choose_spans(sizes, 0, has_system, budget)) == expected
+
+
 @pytest.mark.parametrize("chapter_turns", [7, 4096])
 def test_windows_keep_the_budget_the_system_turn_and_each_target_once(spark, chapter_turns):
     forbid_broadcasts(spark)

@@ -7,6 +7,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from tastemill.functions.draws import draw_key
 from tastemill.llm import jobs
 from tastemill.llm.kneser_ney import KneserNeyModel, estimate_discounts
 from tastemill.llm.quality import QualitySettings, classify, drop_low_quality, trusted_ids
@@ -74,6 +75,26 @@ def test_joined_weights_equal_the_textbook_recursion(spark, order, max_hot_keys)
         assert found == pytest.approx([len(logs), sum(logs), 10 ** -np.mean(logs)])
 
 
+def test_thresholds_are_the_sorted_perplexities_of_unseen_trusted_documents(spark):
+    settings, sizes = QualitySettings(quantile=0.8), {"en": 400, "de": 200}
+    languages = [lang for lang, size in sizes.items() for _ in range(size)]
+    rows = [
+        (n, skewed_prose(n, 40 if lang == "en" else 8), lang, None, None)
+        for n, lang in enumerate(languages)
+    ]
+    docs = table(spark, "documents", rows)
+    drawn = draw_key(settings.seed, "quality", "doc_id")
+    found = classify(docs, docs, settings).orderBy(drawn).toPandas()
+    for lang, members in found.groupby("lang"):
+        unseen = np.sort(members.perplexity.to_numpy()[sizes[lang] // 2 :])
+        rank, tail = math.ceil(0.8 * len(unseen)), math.ceil(0.75 * len(unseen))
+        spread = np.mean([0.1, *np.log10(unseen[tail:] / unseen[tail - 1])])
+        margin = spread * math.log((1 - rank / (len(unseen) + 1)) / 0.2)
+        exact = unseen[rank - 1] * 10**margin
+        assert members.threshold.unique() == pytest.approx([exact], rel=0.004)
+        assert (members.keep == (members.perplexity <= members.threshold)).all()
+
+
 def test_each_language_has_its_own_threshold(spark):
     sizes = {"plain": 30, "rich": 300, None: 100}
     rows = [(i, prose(i, 60, sizes[lang]), lang, None, 0) for i, lang in enumerate([*sizes] * 200)]
