@@ -60,6 +60,9 @@ def root_session(tmp_path_factory):
         "spark.sql.codegen.cache.maxEntries": "5000",
         "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
         "spark.ui.showConsoleProgress": "false",
+        # A test must still find its own jobs in the status tracker while others run beside it.
+        "spark.ui.retainedJobs": "5000",
+        "spark.ui.retainedStages": "10000",
         # Not UTC, to show that no result depends on the session's time zone.
         "spark.sql.session.timeZone": "America/Los_Angeles",
     }
