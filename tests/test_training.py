@@ -11,7 +11,7 @@ from tastemill.jobs.recommendations import recommend_best_run
 from tastemill.jobs.training import fold_in_new_users, warm_start_training
 from tastemill.models.fold_in import fold_in_users
 from tastemill.models.model import EmbeddingModel
-from tastemill.models.network import Gradients, Network
+from tastemill.models.network import VECTOR_RATE, Gradients, Network, Pass, train_passes
 from tastemill.models.schedule import MergeSchedule, count_blocks
 from tastemill.models.training import Diverged, EmbeddingTrainer
 from tastemill.operators.blocks import BLOCK_ROWS_SETTING
@@ -282,3 +282,32 @@ def test_folding_into_a_dense_model_lowers_the_loss_as_reported(spark, odd_dir,
 def test_a_vector_that_does_not_converge_fails_the_job(spark, odd_dir):
     with pytest.raises(Exception, match="did not converge"):
         fold_in_users(*stranger_rows(spark, odd_dir, "dot"), max_steps=2)
+
+
+@pytest.mark.parametrize("model_type", MODEL_TYPES)
+def test_passes_that_step_together_end_as_they_would_alone(model_type):
+    network = Network(model_type, 6, n_meta=int(model_type == "hybrid"))
+
+    def random_pass(n_rows):
+        rng = np.random.default_rng(n_rows)
+        fields = [("slots", "i4", (2,)), ("meta", "f4", (network.n_meta,)), ("label", "?")]
+        rows, dense = np.zeros(n_rows, fields), np.zeros((3, network.n_weights), "f4")
+        rows["slots"] = rng.integers([0, 9], [9, 20], (n_rows, 2))
+        rows["meta"], rows["label"] = rng.random(rows["meta"].shape), rng.random(n_rows) < 0.5
+        dense[0], vectors = network.initial_weights(rng), rng.normal(0, 0.1, (20, 6)).astype("f4")
+        return Pass(rows, vectors, np.ones(20), dense, n_rows % 7, rng)
+
+    together, alone = ([random_pass(n) for n in (500, 0, 3, 448, 731)] for _ in range(2))
+    train_passes(network, together, 8, 0.004)
+    for found, expected in zip(together, alone):
+        train_passes(network, [expected], 8, 0.004)
+        for name in ("vectors", "energy", "dense"):
+            np.testing.assert_array_equal(getattr(found, name), getattr(expected, name))
+
+
+def test_a_vector_moves_for_each_of_its_uses_in_a_batch():
+    rows = np.zeros(3, [("slots", "i4", (2,)), ("meta", "f4", (0,)), ("label", "?")])
+    rows["slots"], vectors = [0, 1], np.float32([[0], [1]])
+    one = Pass(rows, vectors, np.ones(2), np.zeros((3, 0), "f4"), 0, np.random.default_rng(0))
+    train_passes(Network("dot", 1), [one], 3, 0.004)
+    assert vectors.ravel() == pytest.approx([-3 * 0.5 * VECTOR_RATE / math.sqrt(1.75), 1])
