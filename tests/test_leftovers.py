@@ -1,7 +1,10 @@
 """Long jobs keep their results, and nothing that they only needed on the way."""
 
+from tastemill.config import RunParams
+from tastemill.models.training import EmbeddingTrainer
 from tastemill.plans.datasets import prepare_datasets
 from tastemill.sources.delimited import read_inputs
+from tastemill.sources.storage import checkpoint, exists, short_lived_scratch
 
 
 def keep_scratch_in(spark, folder):
@@ -19,3 +22,19 @@ def test_prepared_sets_leave_no_scratch(spark, small_dir, tmp_path):
     sets = prepare_datasets(*read_inputs(spark, small_dir), str(tmp_path / "sets"))
     assert not scratch_tables(tmp_path)
     assert sets.train.union(sets.test).union(sets.set_aside).count() == sets.balanced.count() > 0
+
+
+def test_a_fit_leaves_no_scratch(spark, tmp_path):
+    keep_scratch_in(spark, tmp_path)
+    rows = spark.range(60).selectExpr("id % 6 AS user_id", "id % 7 AS item_id", "int(id % 2) label")
+    model = EmbeddingTrainer(RunParams("dot", 4, batch_size=8, epochs=1)).fit(rows)
+    assert not scratch_tables(tmp_path)
+    assert model.transform(rows).toPandas().score.between(0, 1).all()
+
+
+def test_a_checkpoint_goes_with_the_scratch_around_it(spark):
+    with short_lived_scratch():
+        plan = checkpoint(spark.range(5))._jdf.queryExecution().analyzed()
+        path = plan.rdd().getCheckpointFile().get()
+        assert exists(spark, path)
+    assert not exists(spark, path)
