@@ -1,6 +1,7 @@
 """Long jobs keep their results, and nothing that they only needed on the way."""
 
 from tastemill.config import RunParams
+from tastemill.jobs.training import compare_negative_sampling
 from tastemill.models.training import EmbeddingTrainer
 from tastemill.plans.datasets import prepare_datasets
 from tastemill.sources.delimited import read_inputs
@@ -38,3 +39,10 @@ def test_a_checkpoint_goes_with_the_scratch_around_it(spark):
         path = plan.rdd().getCheckpointFile().get()
         assert exists(spark, path)
     assert not exists(spark, path)
+
+
+def test_comparing_negatives_leaves_no_scratch(spark, odd_dir, tmp_path):
+    keep_scratch_in(spark, tmp_path)
+    predictions = compare_negative_sampling(spark, odd_dir)
+    assert not scratch_tables(tmp_path)
+    assert predictions.toPandas().strategy.nunique() == 3
