@@ -1,10 +1,12 @@
 """Long jobs keep their results, and nothing that they only needed on the way."""
 
-from tastemill.config import RunParams
+from tastemill.config import RunParams, SearchConfig, SearchSpace
 from tastemill.jobs.training import compare_negative_sampling
 from tastemill.models.training import EmbeddingTrainer
 from tastemill.plans.datasets import prepare_datasets
+from tastemill.plans.tuning import tune
 from tastemill.sources.delimited import read_inputs
+from tastemill.sources.runs import RunStore
 from tastemill.sources.storage import checkpoint, exists, short_lived_scratch
 
 
@@ -46,3 +48,12 @@ def test_comparing_negatives_leaves_no_scratch(spark, odd_dir, tmp_path):
     predictions = compare_negative_sampling(spark, odd_dir)
     assert not scratch_tables(tmp_path)
     assert predictions.toPandas().strategy.nunique() == 3
+
+
+def test_a_search_leaves_no_scratch(spark, odd_dir, tmp_path):
+    sets = prepare_datasets(*read_inputs(spark, odd_dir), str(tmp_path / "sets"))
+    keep_scratch_in(spark, tmp_path)
+    store = RunStore(spark, str(tmp_path / "runs"))
+    best = tune(sets, store, SearchConfig(SearchSpace(epochs=(1, 1)), max_evals=1))
+    assert not scratch_tables(tmp_path)
+    assert not store.artifact("predictions", best).isEmpty()
