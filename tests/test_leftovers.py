@@ -4,6 +4,7 @@ from tastemill.config import RunParams, SearchConfig, SearchSpace
 from tastemill.jobs.training import compare_negative_sampling
 from tastemill.models.training import EmbeddingTrainer
 from tastemill.plans.datasets import prepare_datasets
+from tastemill.plans.evaluation import write_test_report
 from tastemill.plans.tuning import tune
 from tastemill.sources.delimited import read_inputs
 from tastemill.sources.runs import RunStore
@@ -57,3 +58,7 @@ def test_a_search_leaves_no_scratch(spark, odd_dir, tmp_path):
     best = tune(sets, store, SearchConfig(SearchSpace(epochs=(1, 1)), max_evals=1))
     assert not scratch_tables(tmp_path)
     assert not store.artifact("predictions", best).isEmpty()
+
+    scored, figures = write_test_report(store, best, sets.test, str(tmp_path / "reports"))
+    assert not scratch_tables(tmp_path)
+    assert (scored.count(), figures.count()) == (sets.test.count(), 1)
