@@ -4,6 +4,7 @@ import uuid
 from contextlib import contextmanager
 
 from tastemill.config import RunParams
+from tastemill.models.fold_in import _with_items
 from tastemill.models.model import EmbeddingModel
 from tastemill.models.network import Network
 from tastemill.models.schedule import MergeSchedule
@@ -52,3 +53,13 @@ def test_scored_rows_carry_no_vector_through_a_shuffle_for_a_small_catalogue(spa
     assert "hashpartitioning(item_id" not in physical_plan(scored)
     expected = [(u, i, i < 20, (u * i + 1.0) * (i < 20)) for u, i in rows_of(pairs)]
     assert rows_of(scored) == expected
+
+
+def test_folding_in_joins_item_vectors_after_the_shuffle(spark):
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "1")
+    rows = spark.range(40).selectExpr("id % 10 AS item_id", "int(id % 3) AS bucket")
+    items = spark.range(10).selectExpr("id AS item_id", "array(float(id)) AS item")
+    joined = _with_items(rows, items, 3)
+    plan = physical_plan(joined)
+    assert plan.index("BroadcastHashJoin") < plan.index("Exchange")
+    assert rows_of(joined.selectExpr("item[0]", "bucket")) == rows_of(rows)
