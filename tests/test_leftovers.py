@@ -62,3 +62,14 @@ def test_a_search_leaves_no_scratch(spark, odd_dir, tmp_path):
     scored, figures = write_test_report(store, best, sets.test, str(tmp_path / "reports"))
     assert not scratch_tables(tmp_path)
     assert (scored.count(), figures.count()) == (sets.test.count(), 1)
+
+
+def test_prepared_sets_take_less_room_than_plain_parquet(spark, medium_dir, tmp_path):
+    sets = prepare_datasets(*read_inputs(spark, medium_dir), str(tmp_path / "sets"))
+    for name in ("balanced", "train"):
+        getattr(sets, name).write.parquet(str(tmp_path / "plain" / f"{name}.parquet"))
+        stored, plain = (
+            sum(path.stat().st_size for path in tmp_path.glob(f"{kind}/{name}.parquet/part-*"))
+            for kind in ("sets", "plain")
+        )
+        assert 0 < stored < 0.85 * plain
