@@ -1,6 +1,7 @@
 """Long jobs keep their results, and nothing that they only needed on the way."""
 
-from tastemill.config import RunParams, SearchConfig, SearchSpace
+from tastemill.config import RecommenderConfig, RunParams, SearchConfig, SearchSpace
+from tastemill.jobs.search import retrain_on_new_ratings
 from tastemill.jobs.training import compare_negative_sampling
 from tastemill.models.training import EmbeddingTrainer
 from tastemill.plans.datasets import prepare_datasets
@@ -73,3 +74,12 @@ def test_prepared_sets_take_less_room_than_plain_parquet(spark, medium_dir, tmp_
             for kind in ("sets", "plain")
         )
         assert 0 < stored < 0.85 * plain
+
+
+def test_retraining_keeps_the_weights_of_a_logged_trial_only_once(spark, odd_dir, tmp_path):
+    search = SearchConfig(SearchSpace(epochs=(1, 1)), max_evals=1)
+    config = RecommenderConfig(search=search, map_kind="linear")
+    assert not retrain_on_new_ratings(spark, odd_dir, str(tmp_path), config).isEmpty()
+    assert {path.name for path in tmp_path.glob("training/*/*/[!.]*")} == {"history-1.json"}
+    store = RunStore(spark, str(tmp_path))
+    assert not any(store.artifact("user_factors", run).isEmpty() for run in store.finished())
