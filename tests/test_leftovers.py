@@ -4,12 +4,15 @@ from tastemill.config import RecommenderConfig, RunParams, SearchConfig, SearchS
 from tastemill.jobs.search import retrain_on_new_ratings
 from tastemill.jobs.training import compare_negative_sampling
 from tastemill.models.training import EmbeddingTrainer
+from tastemill.operators.sampling import with_draws
+from tastemill.operators.splits import assign_roles
 from tastemill.plans.datasets import prepare_datasets
 from tastemill.plans.evaluation import write_test_report
 from tastemill.plans.tuning import tune
 from tastemill.sources.delimited import read_inputs
 from tastemill.sources.runs import RunStore
 from tastemill.sources.storage import checkpoint, exists, short_lived_scratch
+from tests.helpers import rows_of
 
 
 def keep_scratch_in(spark, folder):
@@ -83,3 +86,13 @@ def test_retraining_keeps_the_weights_of_a_logged_trial_only_once(spark, odd_dir
     assert {path.name for path in tmp_path.glob("training/*/*/[!.]*")} == {"history-1.json"}
     store = RunStore(spark, str(tmp_path))
     assert not any(store.artifact("user_factors", run).isEmpty() for run in store.finished())
+
+
+def test_rows_with_roles_are_staged_without_their_random_keys(spark, tmp_path):
+    keep_scratch_in(spark, tmp_path)
+    rows = spark.range(20_000).selectExpr("id % 100 AS user_id", "nullif(id % 73, 0) AS item_id")
+    with_roles = assign_roles(rows, 0.2, 0.3, seed=5)
+    (table,) = scratch_tables(tmp_path)
+    assert sum(path.stat().st_size for path in table.iterdir()) < 4 * 20_000
+    expected = with_draws(rows, 5, "roles").select("draw", *rows.columns)
+    assert rows_of(with_roles.select(expected.columns)) == rows_of(expected)
