@@ -63,3 +63,11 @@ def test_folding_in_joins_item_vectors_after_the_shuffle(spark):
     plan = physical_plan(joined)
     assert plan.index("BroadcastHashJoin") < plan.index("Exchange")
     assert rows_of(joined.selectExpr("item[0]", "bucket")) == rows_of(rows)
+
+
+def test_rows_reach_their_blocks_in_few_bytes_besides_their_random_keys(spark):
+    ids = "id % 50 AS user_id", "pmod(xxhash64(id, 1), 200) AS item_id"
+    rows = spark.range(100_000).selectExpr(*ids, "int(id % 2) AS label", "xxhash64(id) AS draw")
+    with shuffled_bytes(spark) as written:
+        EmbeddingTrainer(RunParams("dot", 2, batch_size=1000, epochs=1), n_blocks=2).fit(rows)
+    assert 8 * 100_000 < max(written) < 13 * 100_000
