@@ -1,6 +1,6 @@
 """What a mini-batch step computes, and the work that it spares itself."""
 
-from types import SimpleNamespace
+from types import FunctionType, SimpleNamespace
 
 import numpy as np
 import pytest
@@ -17,3 +17,20 @@ def test_dropout_needs_only_random_bits_for_the_masks_of_uniform_floats(model_ty
         for mask, width in zip(masks, widths, strict=True):
             kept = np.stack([rng.random((n_rows, width), np.float32) >= 0.3 for rng in rngs])
             np.testing.assert_array_equal(mask, kept * np.float32(1 / 0.7), strict=True)
+
+
+def test_a_long_pass_sets_up_its_buffers_once():
+    network, made = nn.Network("concatenated", 4), []
+
+    def counted(*arguments):
+        made.append(nn.Gradients(*arguments))
+        return made[-1]
+
+    rng, fields = np.random.default_rng(0), [("slots", "i4", 2), ("meta", "f4", 0), ("label", "?")]
+    rows, dense = np.zeros(10 * nn.ROWS_PER_PASS, fields), np.zeros((3, network.n_weights), "f4")
+    rows["slots"], dense[0] = [0, 1], network.initial_weights(rng)
+    one = nn.Pass(rows, np.ones((2, 4), "f4"), np.ones(2), dense, 0, rng)
+    # Other tests run beside this one, so only a copy of the function sees the counter.
+    train = FunctionType(nn.train_passes.__code__, {**vars(nn), "Gradients": counted})
+    train(network, [one], 32, 0.004)
+    assert len(made) == 1 and (one.energy > 1).all()
